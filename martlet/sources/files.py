@@ -1,0 +1,57 @@
+"""The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
+
+from uuid import uuid4
+
+from pyspark.sql import SparkSession
+
+
+class Files:
+    """The file system that holds ``location``: local, HDFS or an object store."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
+        self._system = self._path(location).getFileSystem(spark._jsc.hadoopConfiguration())
+
+    def exists(self, path: str) -> bool:
+        return self._system.exists(self._path(path))
+
+    def names_in(self, folder: str) -> list[str]:
+        """The names of a folder's entries, sorted; none if the folder does not exist."""
+        if not self.exists(folder):
+            return []
+        entries = self._system.listStatus(self._path(folder))
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def read_text(self, path: str) -> str:
+        stream = self._system.open(self._path(path))
+        try:
+            return bytes(stream.readAllBytes()).decode()
+        finally:
+            stream.close()
+
+    def create_text(self, path: str, text: str) -> None:
+        """Make a new file appear whole. Raises ``FileExistsError`` rather than replace one."""
+        draft = f"{path}.{uuid4().hex}.draft"
+        stream = self._system.create(self._path(draft), False)
+        try:
+            stream.write(text.encode())
+        finally:
+            stream.close()
+        self.move(draft, path)
+
+    def move(self, source: str, target: str) -> None:
+        """Rename a file or folder. Raises ``FileExistsError`` rather than replace the target."""
+        destination = self._path(target)
+        self._system.mkdirs(destination.getParent())
+        if not self.exists(target) and self._system.rename(self._path(source), destination):
+            return
+        if self.exists(target):
+            raise FileExistsError(target)
+        raise OSError(f"could not move {source} to {target}")
+
+    def create_temporary_folder(self, parent: str, prefix: str) -> str:
+        """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
+        folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
+        self._system.mkdirs(self._path(folder))
+        self._system.deleteOnExit(self._path(folder))
+        return folder

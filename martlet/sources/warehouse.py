@@ -1,0 +1,199 @@
+"""Parquet tables that are published together or not at all.
+
+Spark writes every change into a new folder. A small numbered manifest then names the folders that
+make up each table, and readers open nothing else. So a job that stops halfway leaves nothing to
+clean up, and a reader keeps a consistent view while a load runs. Nothing is overwritten or removed.
+
+    <location>/_versions/0000000002.json
+    <location>/<table>/0000000002-<unique suffix>/part-*.parquet
+"""
+
+from __future__ import annotations
+
+import json
+from bisect import bisect_left
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
+from dataclasses import asdict, dataclass, field, replace
+from itertools import count
+from typing import Any
+from uuid import uuid4
+
+from pyspark.sql import DataFrame, SparkSession
+
+from martlet.operators.dedupe import keep_last
+from martlet.session import scratch_folder
+from martlet.sources.files import Files
+
+
+class UnknownTableError(LookupError):
+    """The warehouse has not published a table of that name."""
+
+
+class SchemaMismatchError(ValueError):
+    """Rows do not have the columns of the table they are added to."""
+
+
+class ConcurrentWriteError(RuntimeError):
+    """Another job published first. Nothing of this one is visible, and it can be run again."""
+
+
+@dataclass(frozen=True)
+class StoredTable:
+    """A table's entry in the manifest. Rows in ``patches`` supersede earlier rows by ``key``."""
+
+    schema: str
+    folders: list[str]
+    key: list[str] = field(default_factory=list)
+    patches: list[str] = field(default_factory=list)
+
+
+@dataclass
+class Snapshot:
+    """The tables as of one version. ``marks`` holds small facts about progress, such as batch ids."""
+
+    spark: SparkSession
+    location: str
+    version: int = 0
+    tables: dict[str, StoredTable] = field(default_factory=dict)
+    marks: dict[str, Any] = field(default_factory=dict)
+
+    def has(self, name: str) -> bool:
+        return name in self.tables
+
+    def read(self, name: str) -> DataFrame:
+        if not self.has(name):
+            raise UnknownTableError(f"no table {name} is published in {self.location}")
+        table = self.tables[name]
+        rows = self._scan(table.schema, table.folders)
+        if not table.patches:
+            return rows
+        patched = self._scan(table.schema, table.patches)
+        if len(table.patches) > 1:
+            # Folder names sort in the order in which they were written.
+            by_age = patched.selectExpr("*", "_metadata.file_path AS patch_file")
+            patched = keep_last(by_age, table.key, "patch_file").drop("patch_file")
+        return rows.join(patched, table.key, "left_anti").unionByName(patched).select(rows.columns)
+
+    def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
+        paths = (f"{self.location}/{folder}" for folder in folders)
+        return self.spark.read.schema(schema).parquet(*paths)
+
+
+@dataclass
+class Transaction(Snapshot):
+    """The next version in the making. It reads its own writes, which no one else sees yet.
+
+    Each write returns the rows it stored. Different tables may be written from different threads.
+    """
+
+    _write_numbers: Iterator[int] = field(default_factory=count)
+
+    def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Make ``rows`` the whole table."""
+        table = StoredTable(_schema_of(rows), [self._write(name, rows, partition_by)])
+        self.tables[name] = table
+        return self._scan(table.schema, table.folders)
+
+    def append(self, name: str, rows: DataFrame) -> DataFrame:
+        """Add ``rows`` to the table without rewriting it."""
+        if not self.has(name):
+            return self.replace(name, rows)
+        table, folder = self.tables[name], self._write_more(name, rows)
+        self.tables[name] = replace(table, folders=[*table.folders, folder])
+        return self._scan(table.schema, [folder])
+
+    def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Add ``rows``, one per key, in place of any with the same key, without a rewrite."""
+        if not self.has(name):
+            return self.replace(name, rows)
+        table, folder = self.tables[name], self._write_more(name, rows)
+        self.tables[name] = replace(table, key=list(key), patches=[*table.patches, folder])
+        return self._scan(table.schema, [folder])
+
+    def _write_more(self, name: str, rows: DataFrame) -> str:
+        stored, offered = self.tables[name].schema, _schema_of(rows)
+        if sorted(stored.split(", ")) != sorted(offered.split(", ")):
+            raise SchemaMismatchError(f"{name} has the columns ({stored}), not ({offered})")
+        return self._write(name, rows)
+
+    def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
+        folder = f"{name}/{self.version:010d}-{next(self._write_numbers):04d}-{uuid4().hex}"
+        rows.write.parquet(f"{self.location}/{folder}", partitionBy=list(partition_by) or None)
+        return folder
+
+
+class Warehouse:
+    """A set of tables under one location. Of two jobs that write at once, only one publishes."""
+
+    def __init__(self, spark: SparkSession, location: str):
+        self.spark = spark
+        self.location = location.rstrip("/")
+        self._files = Files(spark, location)
+
+    @classmethod
+    def temporary(cls, spark: SparkSession) -> Warehouse:
+        """An empty warehouse in shared scratch space that lasts as long as the application."""
+        return cls(spark, scratch_folder(spark, "warehouse"))
+
+    def snapshot(self) -> Snapshot:
+        """The latest published version. Later publications do not change it."""
+        version = self._latest_version()
+        if version == 0:
+            return Snapshot(self.spark, self.location)
+        manifest = json.loads(self._files.read_text(self._manifest_path(version)))
+        tables = {name: StoredTable(**entry) for name, entry in manifest["tables"].items()}
+        return Snapshot(self.spark, self.location, version, tables, manifest["marks"])
+
+    def read(self, name: str) -> DataFrame:
+        """One table of the latest version. Take a ``snapshot`` to read several consistently."""
+        return self.snapshot().read(name)
+
+    @contextmanager
+    def transaction(self) -> Iterator[Transaction]:
+        """Publish all that the block writes as one version, or nothing if the block raises."""
+        base = self.snapshot()
+        changes = Transaction(
+            self.spark, self.location, base.version + 1, dict(base.tables), dict(base.marks)
+        )
+        yield changes
+        if (changes.tables, changes.marks) == (base.tables, base.marks):
+            return
+        tables = {name: asdict(table) for name, table in changes.tables.items()}
+        manifest = json.dumps({"tables": tables, "marks": changes.marks}, indent=1, sort_keys=True)
+        try:
+            self._files.create_text(self._manifest_path(changes.version), manifest)
+        except FileExistsError as error:
+            raise ConcurrentWriteError(
+                f"version {changes.version} of {self.location} was published by another job"
+            ) from error
+
+    def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+        """Replace a single table and return it as stored."""
+        with self.transaction() as changes:
+            return changes.replace(name, rows, partition_by).select(rows.columns)
+
+    def compact(self, name: str) -> None:
+        """Rewrite a table that has grown by many small additions into one folder of full files."""
+        with self.transaction() as changes:
+            rows, table = changes.read(name), changes.tables[name]
+            if len(table.folders) + len(table.patches) > 1:
+                changes.replace(name, rows.hint("rebalance"))
+
+    def _manifest_path(self, version: int) -> str:
+        return f"{self.location}/_versions/{version:010d}.json"
+
+    def _latest_version(self) -> int:
+        """Versions have no gaps, so a search finds the last without listing a long history."""
+
+        def is_unpublished(version: int) -> bool:
+            return not self._files.exists(self._manifest_path(version))
+
+        beyond = 1
+        while not is_unpublished(beyond):
+            beyond *= 2
+        return bisect_left(range(beyond), True, lo=beyond // 2 + 1, key=is_unpublished) - 1
+
+
+def _schema_of(rows: DataFrame) -> str:
+    return ", ".join(f"`{name}` {data_type}" for name, data_type in rows.dtypes)

@@ -1,0 +1,97 @@
+"""The ways in which a batch of rows enters a warehouse table.
+
+A table is only read for the keys of the batch: while the batch is small Spark broadcasts its keys,
+and the table is scanned but never shuffled. Only new or changed rows are written. The counts are
+observed in the writing stage itself, where a retried task is counted once.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame, Observation
+
+from martlet.operators.changes import with_change_type, with_stored_values
+from martlet.operators.frames import aggregate, named, project
+from martlet.sources.warehouse import Transaction
+
+
+@dataclass(frozen=True)
+class Written:
+    """The ``rows`` a write stored, and how the offered rows compared with the table."""
+
+    rows: DataFrame
+    offered: int
+    inserted: int
+    differing: int
+
+
+def insert_absent(
+    changes: Transaction,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str] = (),
+) -> Written:
+    """Add those of ``rows``, one per key, whose key is new. A stored row always wins.
+
+    ``differing`` counts the rows turned away although one of their ``compared`` columns differs.
+    """
+    if changes.has(name):
+        offered = with_change_type(rows, _stored_for(changes, name, rows, key), key, compared)
+    else:
+        offered = project(rows, "*", change_type="'inserted'")
+    counted, counts = _counting(offered)
+    new_rows = counted.where("change_type = 'inserted'").drop("change_type")
+    return Written(changes.append(name, new_rows), **counts.get)
+
+
+def merge_newer(
+    changes: Transaction, name: str, rows: DataFrame, key: Sequence[str], version: str
+) -> Written:
+    """Add ``rows``, one per key, replacing stored rows only by rows of a higher ``version``.
+
+    ``differing`` counts the replacements. Batches may be repeated or come in any order.
+    """
+    if not changes.has(name):
+        return insert_absent(changes, name, rows, key)
+    offered = project(
+        with_stored_values(rows, _stored_for(changes, name, rows, key), key, [version]),
+        *rows.columns,
+        change_type=f"""CASE
+            WHEN stored IS NULL THEN 'inserted'
+            WHEN {version} > stored.{version} THEN 'updated'
+            ELSE 'unchanged'
+        END""",
+    )
+    counted, counts = _counting(offered)
+    winners = counted.where("change_type != 'unchanged'").drop("change_type")
+    return Written(changes.upsert(name, winners, key), **counts.get)
+
+
+def add_to_totals(changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> None:
+    """Sum the other columns of ``rows`` by ``key`` into a table of totals.
+
+    The table is rewritten, so this is meant for summaries such as one row per hour or day.
+    """
+    sums = {
+        column: f"CAST(sum({column}) AS {data_type})"
+        for column, data_type in rows.dtypes
+        if column not in key
+    }
+    if changes.has(name):
+        rows = rows.unionByName(changes.read(name))
+    changes.replace(name, aggregate(rows, *key, **sums))
+
+
+def _stored_for(changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    return changes.read(name).join(rows.select(*key), list(key), "left_semi")
+
+
+def _counting(offered: DataFrame) -> tuple[DataFrame, Observation]:
+    counts = Observation()
+    measures = named(
+        offered="count(*)",
+        inserted="count(IF(change_type = 'inserted', 1, NULL))",
+        differing="count(IF(change_type = 'updated', 1, NULL))",
+    )
+    return offered.observe(counts, *measures), counts
