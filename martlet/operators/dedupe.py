@@ -9,10 +9,11 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 
+from martlet.errors import MartletError
 from martlet.operators.frames import aggregate
 
 
-class KeyViolationError(RuntimeError):
+class KeyViolationError(MartletError):
     """A table holds a repeated or a null key."""
 
 

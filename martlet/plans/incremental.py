@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from martlet.errors import MartletError
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import keep_first, keep_last
 from martlet.operators.frames import from_records, project, union_all
@@ -20,7 +21,7 @@ MERGE_AUDIT_TABLE = "merge_audit"
 _LEDGER_KEY = ("source", "row_pos")
 
 
-class MissingLedgerError(RuntimeError):
+class MissingLedgerError(MartletError):
     """The stored fact was not built by merging, so the rows behind its totals are unknown."""
 
 

@@ -12,6 +12,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.errors import MartletError
 from martlet.functions.values import INTEGER
 from martlet.operators.dedupe import require_unique_key
 from martlet.operators.frames import aggregate, from_records, project, union_all
@@ -70,7 +71,7 @@ class TableAudit:
     elapsed_seconds: float
 
 
-class UnfitIntegersError(ValueError):
+class UnfitIntegersError(MartletError):
     """A strict load met numbers that are no integers. ``counts`` has their number per table."""
 
     def __init__(self, counts: Mapping[str, int], example: str):

@@ -15,6 +15,7 @@ from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.errors import MartletError
 from martlet.operators.frames import aggregate
 from martlet.operators.joins import lookup
 from martlet.plans.dimensions import build_dimension, first_rows
@@ -34,7 +35,7 @@ from martlet.sources.extracts import Extracts
 from martlet.sources.warehouse import Warehouse
 
 
-class MissingColumnError(LookupError):
+class MissingColumnError(MartletError):
     """A stored table has a needed column under none of its spellings."""
 
 

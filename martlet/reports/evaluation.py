@@ -4,6 +4,7 @@ An assistant that turns questions into SQL is judged by its answers, not by its
 is correct if it returns the trusted answer's rows, whatever its column names and row order.
 """
 
+import json
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
@@ -15,9 +16,10 @@ from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType,
 
 from martlet.operators.frames import aggregate, from_records, project
 from martlet.plans.star import Star
-from martlet.plans.tables import TABLES
+from martlet.plans.tables import FACT, TABLES
 from martlet.reports.questions import QUESTIONS
 from martlet.session import concurrently, materialize
+from martlet.sources.files import Files
 
 # Numbers agree if they do to four decimals, so that a decimal mean can match a floating one.
 _COMPARED_NUMBER = "DECIMAL(38, 4)"
@@ -46,22 +48,22 @@ class _Mark:
     detail: str | None = None
 
 
-class StarSql:
-    """Runs queries that name the five star tables, without registering anything in the session."""
+def read_candidates(spark: SparkSession, path: str) -> list[Candidate]:
+    """The candidates in a JSON file: a list of objects with ``name``, ``question_no`` and ``sql``."""
+    return [Candidate(**entry) for entry in json.loads(Files(spark, path).read_text(path))]
 
-    def __init__(self, spark: SparkSession, star: Star):
-        self._spark = spark
-        self._tables = {table.name: star.table(table) for table in TABLES}
 
-    def query(self, sql: str) -> DataFrame:
-        """The result of one query. It runs in brackets, where a command is a syntax error.
+def run_sql(spark: SparkSession, star: Star, sql: str) -> DataFrame:
+    """The result of one query that names star tables. Nothing is left registered in the session.
 
-        That keeps a stray ``DROP`` or ``INSERT`` from running, but it is no sandbox: a query can
-        read whatever the session can.
-        """
-        tables = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in self._tables)
-        body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
-        return self._spark.sql(f"WITH {tables} (\n{body}\n)", **self._tables)
+    The query runs in brackets, where a command is a syntax error. That keeps a stray ``DROP`` or
+    ``INSERT`` from running, but it is no sandbox: a query can read whatever the session can.
+    """
+    used = {FACT, *(table for table in TABLES if table.name in sql.lower())}
+    frames = {table.name: star.table(table) for table in used}
+    definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
+    body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    return spark.sql(f"WITH {definitions} (\n{body}\n)", **frames)
 
 
 def evaluate_candidates(
@@ -80,11 +82,10 @@ def evaluate_candidates(
         return materialize(QUESTIONS[number].answer(star))
 
     answers = dict(zip(numbers, concurrently(spark, (partial(trusted_answer, n) for n in numbers))))
-    star_sql = StarSql(spark, star)
 
     def marked(candidate: Candidate) -> dict:
         try:
-            mark = _compare(answers[candidate.question_no], star_sql.query(candidate.sql))
+            mark = _compare(answers[candidate.question_no], run_sql(spark, star, candidate.sql))
         except (PySparkException, Py4JJavaError) as error:
             mark = _Mark("failed", detail=_cause_of(error))
         return {"candidate": candidate.name, "question_no": candidate.question_no, **asdict(mark)}

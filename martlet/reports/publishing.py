@@ -5,6 +5,7 @@ from functools import partial
 
 from pyspark.sql import DataFrame
 
+from martlet.errors import MartletError
 from martlet.functions.dates import month_label
 from martlet.plans.star import Star
 from martlet.session import concurrently
@@ -14,7 +15,7 @@ from martlet.sources.warehouse import Transaction
 Report = Callable[[Star], DataFrame]
 
 
-class ReportError(RuntimeError):
+class ReportError(MartletError):
     """A report could not be computed, so none of its set was published."""
 
 

@@ -19,6 +19,7 @@ from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.errors import MartletError
 from martlet.functions.csv_text import is_well_quoted
 from martlet.operators.frames import aggregate, from_records, project, union_all
 from martlet.operators.joins import lookup
@@ -32,7 +33,7 @@ _COUNTER_BITS = 33
 _SPLIT_NUMBERS = 2**29
 
 
-class InputError(ValueError):
+class InputError(MartletError):
     """A required input or column is absent."""
 
 

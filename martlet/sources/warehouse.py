@@ -21,20 +21,21 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from martlet.errors import MartletError
 from martlet.operators.dedupe import keep_last
 from martlet.session import scratch_folder
 from martlet.sources.files import Files
 
 
-class UnknownTableError(LookupError):
+class UnknownTableError(MartletError):
     """The warehouse has not published a table of that name."""
 
 
-class SchemaMismatchError(ValueError):
+class SchemaMismatchError(MartletError):
     """Rows do not have the columns of the table they are added to."""
 
 
-class ConcurrentWriteError(RuntimeError):
+class ConcurrentWriteError(MartletError):
     """Another job published first. Nothing of this one is visible, and it can be run again."""
 
 
