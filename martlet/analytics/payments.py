@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from martlet.functions.numbers import money, money_sum, ratio
+from martlet.functions.numbers import money, money_sum, multiply_divide, ratio
 from martlet.operators.frames import project
 from martlet.operators.ordered import SLICE, running_totals
 from martlet.plans.rollups import order_details
@@ -36,18 +36,19 @@ def allocate_payments(star: Star) -> DataFrame:
         running_totals(weighed, ["order_id"], ["order_item_id"], "cents", "units"),
         *item,
         "payment_value",
+        paid_cents="bigint(payment_value * 100)",
         weight="IF(total_cents > 0, cents, units)",
         so_far="IF(total_cents > 0, running_cents, running_units)",
         whole="IF(total_cents > 0, total_cents, total_units)",
     )
 
     def cents_up_to(weight: str) -> str:
-        return f"(CAST(payment_value * 100 AS DECIMAL(18, 0)) * ({weight}) DIV whole)"
+        return multiply_divide("paid_cents", weight, "whole")
 
     return project(
         shares,
         *item,
-        exact_share=ratio("payment_value * weight", "whole"),
+        exact_share=ratio("double(paid_cents) * weight", "100D * whole"),
         allocated_value=money(f"({cents_up_to('so_far')} - {cents_up_to('so_far - weight')}) * 0.01"),
     )
 

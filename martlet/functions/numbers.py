@@ -29,9 +29,21 @@ def exact_mean(value: str) -> str:
 def divide_half_even(total: str, count: str) -> str:
     """An integer quotient with halves rounded to the even neighbour; null if ``count`` is 0.
 
-    Only integer arithmetic is used, because a double cannot tell a half from its neighbours once
-    the operands are large.
+    A double tells a half from its neighbours as long as the total is below 2^52. Only beyond that
+    is the much slower decimal arithmetic needed.
     """
     remainder = f"pmod({total}, {count})"
     floor = f"(({total} - {remainder}) DIV {count})"
-    return f"IF({count} > 0, {floor} + int(2 * {remainder} + ({floor} & 1) > {count}), NULL)"
+    return f"""CASE
+        WHEN {count} = 0 THEN NULL
+        WHEN abs(double({total})) < {2**52} THEN bigint(rint(double({total}) / {count}))
+        ELSE {floor} + int(2 * {remainder} + ({floor} & 1) > {count})
+    END"""
+
+
+def multiply_divide(one: str, other: str, divisor: str) -> str:
+    """``one * other / divisor`` of bigints, rounded towards zero, even if the product overflows."""
+    return f"""coalesce(
+        try_multiply({one}, {other}) DIV {divisor},
+        CAST({one} AS DECIMAL(19, 0)) * ({other}) DIV {divisor}
+    )"""

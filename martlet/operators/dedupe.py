@@ -1,8 +1,8 @@
 """Deterministic deduplication, and the check that a key really is one.
 
-``dropDuplicates`` keeps an arbitrary row. These operators keep a stated one, as an aggregation:
-every task reduces its own copies of a key before the shuffle, so a key sent a billion times costs
-its reducer one row per task.
+``dropDuplicates`` keeps an arbitrary row; these operators keep a stated one. Spark plans them with a
+group limit on both sides of the shuffle, so a key sent a billion times costs its reducer only one
+row per task.
 """
 
 from collections.abc import Sequence
@@ -10,7 +10,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 
 from martlet.errors import MartletError
-from martlet.operators.frames import aggregate
+from martlet.operators.frames import aggregate, project
 
 
 class KeyViolationError(MartletError):
@@ -19,22 +19,17 @@ class KeyViolationError(MartletError):
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str = "row_pos") -> DataFrame:
     """The whole row with the lowest ``order`` for each key. ``order`` is unique within a key."""
-    return _keep(rows, key, order, "min")
+    return _keep(rows, key, order)
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str = "row_pos") -> DataFrame:
     """The whole row with the highest ``order`` for each key. ``order`` is unique within a key."""
-    return _keep(rows, key, order, "max")
+    return _keep(rows, key, f"{order} DESC")
 
 
-def _keep(rows: DataFrame, key: Sequence[str], order: str, extreme: str) -> DataFrame:
-    # One aggregate per column, not one over a struct, so that unused columns are never read.
-    picks = {
-        name: f"{extreme}({order})" if name == order else f"{extreme}_by({name}, {order})"
-        for name in rows.columns
-        if name not in key
-    }
-    return aggregate(rows, *key, **picks)
+def _keep(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
+    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
+    return project(rows, "*", copy_no=place).where("copy_no = 1").drop("copy_no")
 
 
 def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:

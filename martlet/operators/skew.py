@@ -1,0 +1,22 @@
+"""Cheap checks that decide whether rows may safely be partitioned by a key."""
+
+from pyspark.sql import DataFrame
+
+from martlet.operators.frames import aggregate
+
+# A key at the limit is sampled this often on average, so one at twice the limit is never missed.
+_SAMPLED_AT_LIMIT = 50
+_SEED = 1
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """Spark's estimate of the size of ``rows``, which for a plain scan is the size of its files."""
+    return int(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
+
+
+def has_hot_key(rows: DataFrame, key: str, limit: int) -> bool:
+    """Whether some value of the SQL expression ``key``, null aside, has over about ``limit`` rows."""
+    fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
+    sampled = rows.sample(fraction, _SEED).selectExpr(f"{key} AS key").dropna()
+    counts = aggregate(sampled, "key", hits="count(*)")
+    return not counts.where(f"hits > {fraction * limit}").isEmpty()

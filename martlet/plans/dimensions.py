@@ -1,5 +1,7 @@
 """From raw rows to one clean row per key."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 
 from martlet.operators.dedupe import keep_first
@@ -9,14 +11,21 @@ from martlet.sources.catalog import CATEGORY_NAMES, Source
 from martlet.sources.extracts import Extracts
 
 
+def one_row_per_key(rows: DataFrame, key: Sequence[str]) -> DataFrame:
+    """Each key's first row in file order. Later rows neither change it nor fill its nulls."""
+    if set(rows.columns) == {*key, "row_pos"}:
+        return rows.select(*key).distinct()
+    return keep_first(rows, key).drop("row_pos")
+
+
 def first_rows(extracts: Extracts, source: Source, *columns: str) -> DataFrame:
-    """Each key's first row in file order, typed. Later rows neither change it nor fill its nulls."""
-    return keep_first(extracts.keyed(source, *columns), source.key)
+    """The key and ``columns``, by default all, of each key's first row in a source."""
+    return one_row_per_key(extracts.keyed(source, *columns), source.key)
 
 
 def translate_categories(products: DataFrame, extracts: Extracts) -> DataFrame:
     """Replace the local category name by its English one, or by null if it has no translation."""
-    names = first_rows(extracts, CATEGORY_NAMES).drop("row_pos")
+    names = first_rows(extracts, CATEGORY_NAMES)
     return (
         lookup(products, names, CATEGORY_NAMES.key)
         .drop("product_category_name")

@@ -11,14 +11,16 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Sequence
-from functools import cache
+from functools import cache, cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
 from martlet.errors import MartletError
+from martlet.functions.values import read_text
 from martlet.operators.frames import aggregate
 from martlet.operators.joins import lookup
-from martlet.plans.dimensions import build_dimension, first_rows
+from martlet.operators.skew import estimated_bytes, has_hot_key
+from martlet.plans.dimensions import build_dimension, one_row_per_key
 from martlet.plans.rollups import ROLLUPS, order_details
 from martlet.plans.tables import (
     DIM_CUSTOMERS,
@@ -34,6 +36,10 @@ from martlet.sources.catalog import ORDER_ITEMS, find_column, spellings
 from martlet.sources.extracts import Extracts
 from martlet.sources.warehouse import Warehouse
 
+# Below this size of the items, the orders are broadcast and there is no shuffle to be saved.
+SMALL_INPUT_BYTES = 16 * 2**20
+MAX_ROWS_PER_ORDER = 50_000
+
 
 class MissingColumnError(MartletError):
     """A stored table has a needed column under none of its spellings."""
@@ -106,16 +112,19 @@ class StoredStar(Star):
 
     def orders(self, *columns: str, **measures: str) -> DataFrame:
         shared = _among(ORDER_LEVEL_COLUMNS, _with_dimension_keys(columns))
-        orders = aggregate(self.table(FACT), "order_id", *shared, **measures)
+        items = self.table(FACT) if measures else self.table(FACT, "order_id", *shared)
+        orders = aggregate(items, "order_id", *shared, **measures)
         described = self._describe(orders, (DIM_ORDERS, DIM_CUSTOMERS), columns)
         return described.selectExpr(*columns, *measures)
 
 
 class DerivedStar(Star):
-    """The definition of the star: its tables as lazy plans over the extracts.
+    """The definition of the star: its tables as plans over the extracts.
 
     Whatever describes an order or its customer is gathered per order first, so the items, by far
-    the largest source, are joined to all of it at once.
+    the largest source, are joined to all of it at once. Normally they are shuffled a single time,
+    by order, for deduplication and join alike. If a sample shows an order too large for one task,
+    they are deduplicated by their full key instead, and joined in a way that splits that order.
     """
 
     def __init__(self, extracts: Extracts):
@@ -127,19 +136,36 @@ class DerivedStar(Star):
         return build_dimension(self.extracts, table, *columns)
 
     def items(self, *columns: str) -> DataFrame:
-        own = _among(ORDER_ITEMS.columns, _with_dimension_keys(columns))
-        items = first_rows(self.extracts, ORDER_ITEMS, *FACT.key, *own)
+        items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
         if (details := self._order_details(columns)) is not None:
-            items = lookup(items, details, ["order_id"])
+            if self._partitions_by_order:
+                items = items.join(details, "order_id", "left")
+            else:
+                items = lookup(items, details, ["order_id"])
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
     def orders(self, *columns: str, **measures: str) -> DataFrame:
-        items = first_rows(self.extracts, ORDER_ITEMS, *(() if measures else FACT.key))
-        orders = aggregate(items, "order_id", **measures)
+        if measures:
+            orders = aggregate(self._first_items(*ORDER_ITEMS.columns), "order_id", **measures)
+        else:
+            orders = self.extracts.keyed(ORDER_ITEMS, *FACT.key).select("order_id").distinct()
         if (details := self._order_details(columns)) is not None:
             orders = orders.join(details, "order_id", "left")
         return orders.selectExpr(*columns, *measures)
 
+    @cached_property
+    def _partitions_by_order(self) -> bool:
+        items = self.extracts.raw(ORDER_ITEMS)
+        if estimated_bytes(items) < SMALL_INPUT_BYTES:
+            return False
+        return not has_hot_key(items, read_text("order_id"), MAX_ROWS_PER_ORDER)
+
+    def _first_items(self, *columns: str) -> DataFrame:
+        items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
+        if self._partitions_by_order:
+            items = items.repartition("order_id")
+        return one_row_per_key(items, FACT.key)
+
     def _order_details(self, columns: Collection[str]) -> DataFrame | None:
         rolled_up = _among(ROLLUPS, _with_dimension_keys(columns))
         if not rolled_up:

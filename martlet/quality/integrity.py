@@ -51,7 +51,7 @@ def check_references(star: Star) -> DataFrame:
 
 def untranslated_categories(extracts: Extracts) -> DataFrame:
     """The local categories that end up null in the product dimension, why, and what they sold."""
-    products = first_rows(extracts, PRODUCTS, "product_category_name").drop("row_pos")
+    products = first_rows(extracts, PRODUCTS, "product_category_name")
     names = project(first_rows(extracts, CATEGORY_NAMES), *CATEGORY_NAMES.columns, listed="true")
     nameless = lookup(products, names, CATEGORY_NAMES.key).where(
         "product_category_name_english IS NULL"

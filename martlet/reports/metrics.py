@@ -38,12 +38,12 @@ def total_revenue(star: Star) -> DataFrame:
 
 def total_orders(star: Star) -> DataFrame:
     """The number of orders that have items."""
-    return aggregate(star.items("order_id"), total_orders="count(DISTINCT order_id)")
+    return aggregate(star.orders("order_id"), total_orders="count(*)")
 
 
 def total_customers(star: Star) -> DataFrame:
     """The number of customer records that bought something; one person may have several."""
-    return aggregate(star.items("customer_id"), total_customers="count(DISTINCT customer_id)")
+    return aggregate(star.orders("customer_id"), total_customers="count(DISTINCT customer_id)")
 
 
 def average_review_score(star: Star) -> DataFrame:

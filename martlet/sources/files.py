@@ -49,9 +49,13 @@ class Files:
             raise FileExistsError(target)
         raise OSError(f"could not move {source} to {target}")
 
+    def create_folder(self, folder: str) -> None:
+        """Make a folder, unless it exists."""
+        self._system.mkdirs(self._path(folder))
+
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
-        self._system.mkdirs(self._path(folder))
+        self.create_folder(folder)
         self._system.deleteOnExit(self._path(folder))
         return folder

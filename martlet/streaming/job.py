@@ -21,8 +21,10 @@ class Landing:
     folder: str
 
     def stream(self, table_name: str, schema: str) -> DataFrame:
-        reader = self.spark.readStream.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(f"{self.folder}/{table_name}")
+        """One table as a stream, which may start before the table's first delivery."""
+        path = f"{self.folder}/{table_name}"
+        Files(self.spark, path).create_folder(path)
+        return self.spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
 
     @property
     def extracts(self) -> Extracts:

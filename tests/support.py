@@ -43,6 +43,16 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
     return str(folder)
 
 
+def write_csv_files(folder: Path, **contents: str | None) -> str:
+    """Write the eight CSV inputs. One that is not given has only a header; None leaves it out."""
+    folder.mkdir(parents=True, exist_ok=True)
+    for source in SOURCES:
+        content = contents.get(source.name, ",".join(source.columns))
+        if content is not None:
+            (folder / f"{source.name}.csv").write_bytes(content.encode())
+    return str(folder)
+
+
 def extracts_of(spark: SparkSession, folder: Path, **tables: list[dict]) -> Extracts:
     return Extracts.from_parquet(spark, write_extracts(folder, **tables))
 
