@@ -5,14 +5,14 @@ from fractions import Fraction
 
 from pyspark.ml.fpm import FPGrowth
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.numbers import ratio
-from martlet.operators.frames import aggregate, project
-from martlet.operators.graph import component_roots, page_rank
+from martlet.operators.frames import union_all
+from martlet.operators.graph import both_directions, component_roots, page_rank
 from martlet.operators.joins import lookup
 from martlet.operators.pairs import repeated_pairs
 from martlet.plans.star import Star
-from martlet.session import materialize
+from martlet.storage.scratch import materialize
 
 
 def _basket_members(star: Star) -> DataFrame:
@@ -24,19 +24,15 @@ def _basket_members(star: Star) -> DataFrame:
 def bought_together(star: Star) -> DataFrame:
     """The product pairs that share two or more orders, and their ``lift`` over chance."""
     members = _basket_members(star)
-    baskets = members.select("basket").distinct().count()
-    popularity = aggregate(members, "item", orders="count(*)")
-    pairs = repeated_pairs(members)
+    baskets = members.agg(F.count_distinct("basket")).scalar()
+    popularity = members.groupBy("item").count()
+    pairs = repeated_pairs(members).toDF("product_a", "product_b", "shared_orders")
     for side in ("a", "b"):
-        pairs = lookup(pairs, popularity.toDF(f"item_{side}", f"orders_{side}"), [f"item_{side}"])
-    return project(
-        pairs,
-        "item_a AS product_a",
-        "item_b AS product_b",
-        "shared AS shared_orders",
-        "orders_a",
-        "orders_b",
-        lift=ratio(f"double(shared) * {baskets}", "double(orders_a) * orders_b"),
+        product = f"product_{side}"
+        pairs = lookup(pairs, popularity.toDF(product, f"orders_{side}"), [product])
+    lift = F.col("shared_orders") / F.col("orders_a") * baskets / F.col("orders_b")
+    return pairs.select(
+        "product_a", "product_b", "shared_orders", "orders_a", "orders_b", lift.alias("lift")
     )
 
 
@@ -44,23 +40,20 @@ def copurchase_groups(star: Star) -> DataFrame:
     """Every sold product with the assortment that repeated joint purchases connect it to."""
     members = _basket_members(star)
     links = materialize(repeated_pairs(members))
-    ends = links.selectExpr("explode(array(item_a, item_b)) AS node", "1 AS links")
-    products = aggregate(
-        project(members, node="item", links="0").union(ends), "node", linked_products="sum(links)"
-    )
     roots = component_roots(links, "item_a", "item_b")
-    grouped = project(
-        products.join(roots, "node", "left"),
-        "node AS product_id",
-        "linked_products",
-        root="coalesce(root, node)",
+    products = (
+        union_all([members.selectExpr("item AS node"), both_directions(links, "item_a", "item_b")])
+        .groupBy("node")
+        .agg(F.count("neighbour").alias("linked_products"))
+        .join(roots, "node", "left")
+        .withColumn("root", F.coalesce("root", "node"))
     )
-    return project(
-        lookup(grouped, aggregate(roots, "root", others="count(*)"), ["root"]),
-        "product_id",
-        group_id="root",
-        group_size="1 + coalesce(others, 0)",
-        linked_products="linked_products",
+    others = roots.groupBy("root").agg(F.count("*").alias("others"))
+    return lookup(products, others, ["root"]).select(
+        F.col("node").alias("product_id"),
+        F.col("root").alias("group_id"),
+        (F.zeroifnull("others") + 1).alias("group_size"),
+        "linked_products",
     )
 
 
@@ -72,22 +65,29 @@ def copurchase_rank(star: Star, iterations: int = 20, damping: float = 0.85) ->
 
 
 def frequent_category_sets(star: Star, min_support: Fraction = Fraction(1, 1000)) -> DataFrame:
-    """All sets of categories that at least two orders, and ``min_support`` of all orders, contain."""
-    members = star.items("order_id", "product_category_name").dropna()
+    """All sets of categories that two or more orders, and ``min_support`` of them all, contain."""
     # A basket holds each category once, so it is never longer than the list of categories.
     baskets = materialize(
-        aggregate(members, "order_id", items="collect_set(product_category_name)").select("items")
+        star.items("order_id", "product_category_name")
+        .dropna()
+        .groupBy("order_id")
+        .agg(F.collect_set("product_category_name").alias("items"))
+        .drop("order_id")
     )
-    total = baskets.count()
+    total = max(baskets.count(), 1)
     needed = max(2, math.ceil(min_support * total))
     # The miner rounds support times baskets up, so half a basket less is safe from rounding errors.
-    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / max(total, 1)))
-    return project(
-        miner.fit(baskets).freqItemsets.where(f"freq >= {needed}"),
-        categories="array_join(array_sort(items), ',')",
-        set_size="size(items)",
-        orders="freq",
-        support=ratio("freq", str(total)),
+    miner = FPGrowth(minSupport=min(1.0, (needed - 0.5) / total))
+    orders = F.col("freq")
+    return (
+        miner.fit(baskets)
+        .freqItemsets.where(orders >= needed)
+        .select(
+            F.array_join(F.sort_array("items"), ",").alias("categories"),
+            F.size("items").alias("set_size"),
+            orders.alias("orders"),
+            (orders / total).alias("support"),
+        )
     )
 
 

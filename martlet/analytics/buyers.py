@@ -2,72 +2,69 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from martlet.functions.columns import all_present
 from martlet.functions.dates import month_index, month_start
-from martlet.functions.numbers import money_sum_or_zero, ratio
-from martlet.operators.frames import aggregate, project
+from martlet.functions.numbers import MONEY, sum_or_zero
 from martlet.operators.graph import component_roots
 from martlet.operators.joins import lookup
 from martlet.operators.ordered import exact_quantiles
 from martlet.plans.star import Star
-from martlet.session import materialize
-from martlet.sources.catalog import CUSTOMERS
+from martlet.sources.catalog import CUSTOMERS, PURCHASED
 from martlet.sources.extracts import Extracts
+from martlet.storage.scratch import materialize
 
 _QUINTILES = {f"cut_{fifths}": Fraction(fifths, 5) for fifths in range(1, 5)}
 
-# What each score ranks, as an integer that is higher for the better buyer.
-_SCORED_MEASURES = {
-    "recency_score": "bigint(last_day)",
-    "frequency_score": "orders",
-    "spend_score": "bigint(spend * 100)",
-}
-
 
 def _purchases(star: Star) -> DataFrame:
-    orders = star.orders("customer_unique_id", "order_purchase_timestamp", "payment_value")
-    return orders.dropna(subset=["customer_unique_id", "order_purchase_timestamp"])
+    orders = star.orders("customer_unique_id", PURCHASED, "payment_value")
+    return orders.where(all_present("customer_unique_id", PURCHASED))
 
 
 def cohort_retention(star: Star) -> DataFrame:
-    """Buyers by the month of their first purchase: how many buy in each later month, and for what."""
-    months = aggregate(
-        project(_purchases(star), "*", month=month_start("order_purchase_timestamp")),
-        "customer_unique_id",
-        "month",
-        revenue="sum(payment_value)",
-    )
+    """Buyers by the month of their first purchase: how many buy in later months, and for what."""
     # Both windows see one row per month, however much a buyer orders or a cohort grows.
-    joined = project(months, "*", cohort_month="min(month) OVER (PARTITION BY customer_unique_id)")
-    cohorts = aggregate(
-        project(joined, "*", months_since=f"{month_index('month')} - {month_index('cohort_month')}"),
-        "cohort_month",
-        "months_since",
-        active_buyers="count(*)",
-        revenue=money_sum_or_zero("revenue"),
-    )
-    size = "max(active_buyers) OVER (PARTITION BY cohort_month)"
-    return project(
-        cohorts,
-        "cohort_month",
-        "months_since",
-        cohort_size=size,
-        active_buyers="active_buyers",
-        retention=ratio("active_buyers", size),
-        revenue="revenue",
+    of_buyer = Window.partitionBy("customer_unique_id")
+    of_cohort = Window.partitionBy("cohort_month")
+    return (
+        _purchases(star)
+        .groupBy("customer_unique_id", month_start(PURCHASED).alias("month"))
+        .agg(F.sum("payment_value").alias("revenue"))
+        .withColumn("cohort_month", F.min("month").over(of_buyer))
+        .groupBy("cohort_month", "month")
+        .agg(F.count("*").alias("active_buyers"), sum_or_zero("revenue").alias("revenue"))
+        .withColumn("cohort_size", F.max("active_buyers").over(of_cohort))
+        .select(
+            "cohort_month",
+            (month_index("month") - month_index("cohort_month")).alias("months_since"),
+            "cohort_size",
+            "active_buyers",
+            (F.col("active_buyers") / F.col("cohort_size")).alias("retention"),
+            F.col("revenue").cast(MONEY),
+        )
     )
 
 
 def buyer_activity(star: Star) -> DataFrame:
-    """Per buyer, ``last_day`` of purchase in days since 1970, number of ``orders`` and ``spend``."""
-    return aggregate(
-        _purchases(star),
-        "customer_unique_id",
-        last_day="unix_date(date(max(order_purchase_timestamp)))",
-        orders="count(*)",
-        spend=money_sum_or_zero("payment_value"),
+    """Per buyer, the number of ``orders``, the ``spend``, and ``recency_days`` since the last one.
+
+    Days are counted to the latest purchase of any buyer. The result is cheap to read many times.
+    """
+    buyers = materialize(
+        _purchases(star)
+        .groupBy("customer_unique_id")
+        .agg(
+            F.unix_date(F.to_date(F.max(PURCHASED))).alias("last_day"),
+            F.count("*").alias("orders"),
+            sum_or_zero("payment_value").cast(MONEY).alias("spend"),
+        )
     )
+    latest_day = buyers.agg(F.max("last_day")).first()[0] or 0
+    recency_days = (latest_day - F.col("last_day")).alias("recency_days")
+    return buyers.select("customer_unique_id", recency_days, "orders", "spend")
 
 
 def rfm_scores(star: Star) -> DataFrame:
@@ -76,26 +73,26 @@ def rfm_scores(star: Star) -> DataFrame:
     A buyer gains a point for each full fifth of all buyers that is strictly worse. That is the
     number of exact quintiles the buyer exceeds, so twelve cut values replace three global ranks.
     """
-    buyers = materialize(buyer_activity(star))
-    stacked = ", ".join(f"'{score}', {measure}" for score, measure in _SCORED_MEASURES.items())
-    values = buyers.selectExpr(f"stack({len(_SCORED_MEASURES)}, {stacked}) AS (score, value)")
-    histogram = aggregate(values, "score", "value", frequency="count(*)")
-    quintiles = exact_quantiles(histogram, ["score"], "value", _QUINTILES, best="max(value)")
-    cuts = {row.score: row for row in quintiles.collect()}
-
-    def points(score: str) -> str:
-        passed = (f"int({_SCORED_MEASURES[score]} > {cuts[score][cut]})" for cut in _QUINTILES)
-        return " + ".join(["1", *passed]) if cuts else "1"
-
-    latest_day = cuts["recency_score"].best if cuts else 0
-    return project(
-        buyers,
-        "customer_unique_id",
-        f"{latest_day} - last_day AS recency_days",
-        "orders",
-        "spend",
-        **{score: points(score) for score in _SCORED_MEASURES},
+    buyers = buyer_activity(star)
+    # What each score ranks, as an integer that is higher for the better buyer.
+    merits = {
+        "recency_score": -F.col("recency_days"),
+        "frequency_score": F.col("orders"),
+        "spend_score": (F.col("spend") * 100).cast("bigint"),
+    }
+    histogram = (
+        buyers.withColumns(merits)
+        .unpivot([], list(merits), "score", "merit")
+        .groupBy("score", "merit")
+        .agg(F.count("*").alias("frequency"))
     )
+    quintiles = exact_quantiles(histogram, ["score"], "merit", _QUINTILES)
+    cuts = {score: its_cuts for score, *its_cuts in quintiles.collect()}
+
+    def points(score: str) -> Column:
+        return sum(((merits[score] > cut).cast("int") for cut in cuts.get(score, [])), F.lit(1))
+
+    return buyers.withColumns({score: points(score) for score in merits})
 
 
 def resolve_identities(extracts: Extracts) -> DataFrame:
@@ -105,27 +102,29 @@ def resolve_identities(extracts: Extracts) -> DataFrame:
     anything further, so the iterative part runs on these few merges and not on all customers.
     """
     exports = extracts.keyed(CUSTOMERS, "customer_unique_id")
-    held = materialize(project(exports, "customer_id", buyer="customer_unique_id").distinct())
-    records = aggregate(held, "customer_id", node="min(buyer)", buyers="count(buyer)")
-    merges = lookup(held, records.where("buyers > 1"), ["customer_id"], "inner")
-    roots = component_roots(merges.where("buyer IS NOT NULL"), "buyer", "node")
+    held = materialize(exports.selectExpr("customer_id", "customer_unique_id AS buyer").distinct())
+    records = held.groupBy("customer_id").agg(
+        F.min("buyer").alias("node"), F.count("buyer").alias("buyers")
+    )
+    merges = lookup(held.dropna(), records.where("buyers > 1"), ["customer_id"], "inner")
+    roots = component_roots(merges, "buyer", "node")
 
     # A record without any buyer id is a person of its own.
-    grouped = project(
-        lookup(records, roots, ["node"]),
+    grouped = lookup(records, roots, ["node"]).select(
         "customer_id",
-        has_buyer="node IS NOT NULL",
-        root="coalesce(root, node, customer_id)",
+        F.isnotnull("node").alias("has_buyer"),
+        F.coalesce("root", "node", "customer_id").alias("root"),
     )
-    merged_ids = aggregate(roots, "root", has_buyer="true", merged="count(*)")
     person = ["has_buyer", "root"]
-    persons = aggregate(grouped, *person, person_id="min(customer_id)", customer_records="count(*)")
-    return project(
-        lookup(grouped, persons.join(merged_ids, person, "left"), person),
-        "customer_id",
-        "person_id",
-        "customer_records",
-        buyer_ids="int(has_buyer) + coalesce(merged, 0)",
+    merged_ids = roots.withColumn("has_buyer", F.lit(True)).groupBy(person).count()
+    persons = (
+        grouped.groupBy(person)
+        .agg(F.min("customer_id").alias("person_id"), F.count("*").alias("customer_records"))
+        .join(merged_ids, person, "left")
+        .withColumn("buyer_ids", F.col("has_buyer").cast("int") + F.zeroifnull("count"))
+    )
+    return lookup(grouped, persons, person).select(
+        "customer_id", "person_id", "customer_records", "buyer_ids"
     )
 
 

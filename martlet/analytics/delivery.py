@@ -2,23 +2,21 @@
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from martlet.functions.columns import all_present
 from martlet.functions.dates import SECONDS_PER_DAY, SECONDS_PER_HOUR, elapsed_seconds, month_start
-from martlet.functions.numbers import ratio
-from martlet.operators.frames import aggregate, project
+from martlet.functions.terms import is_called_off, is_low_score
 from martlet.operators.ordered import exact_quantiles
 from martlet.plans.star import Star
 from martlet.plans.tables import DIM_ORDERS
-from martlet.sources.catalog import (
-    APPROVED,
-    DELIVERED,
-    ESTIMATED,
-    IS_CALLED_OFF,
-    IS_LOW_SCORE,
-    PURCHASED,
-    SHIPPED,
-)
+from martlet.sources.catalog import APPROVED, DELIVERED, ESTIMATED, PURCHASED, SHIPPED
+
+
+def _delay_days() -> Column:
+    """The calendar days by which a delivery missed its promise; negative if it came early."""
+    return F.datediff(F.to_date(DELIVERED), F.to_date(ESTIMATED))
 
 
 def times_by_route(star: Star) -> DataFrame:
@@ -28,69 +26,67 @@ def times_by_route(star: Star) -> DataFrame:
     tasks like all others.
     """
     route = ("seller_state", "customer_state")
-    shipments = project(
-        star.items("order_id", *route, PURCHASED, DELIVERED, ESTIMATED),
-        "order_id",
-        *route,
-        seconds=elapsed_seconds(PURCHASED, DELIVERED),
-        is_late=f"date({DELIVERED}) > date({ESTIMATED})",
-    )
-    durations = aggregate(
-        shipments.dropna(subset=[*route, "seconds"]).distinct(),
-        *route,
-        "seconds",
-        frequency="count(*)",
-        late="count_if(is_late)",
+    durations = (
+        star.items("order_id", *route, PURCHASED, DELIVERED, ESTIMATED)
+        .select(
+            "order_id",
+            *route,
+            (elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY).alias("days"),
+            (_delay_days() > 0).alias("is_late"),
+        )
+        .where(all_present(*route, "days"))
+        .distinct()
+        .groupBy(*route, "days")
+        .agg(F.count("*").alias("frequency"), F.count_if("is_late").alias("late"))
     )
+    shipments = F.sum("frequency")
     routes = exact_quantiles(
         durations,
         route,
-        "seconds",
-        {"median": Fraction(1, 2), "p90": Fraction(9, 10)},
-        shipments="sum(frequency)",
-        total_seconds="sum(double(seconds) * frequency)",
-        late_shipments="sum(late)",
+        "days",
+        {"median_days": Fraction(1, 2), "p90_days": Fraction(9, 10)},
+        shipments.alias("shipments"),
+        (F.sum(F.col("days") * F.col("frequency")) / shipments).alias("mean_days"),
+        F.sum("late").alias("late_shipments"),
     )
-    return project(
-        routes,
-        *route,
-        "shipments",
-        mean_days=f"total_seconds / shipments / {SECONDS_PER_DAY}",
-        median_days=f"median / {SECONDS_PER_DAY}",
-        p90_days=f"p90 / {SECONDS_PER_DAY}",
-        late_shipments="late_shipments",
+    return routes.select(
+        *route, "shipments", "mean_days", "median_days", "p90_days", "late_shipments"
     )
 
 
 def score_by_delay(star: Star) -> DataFrame:
     """Review scores of orders by the days they came after, or if negative before, the promise."""
-    scored = star.orders("review_score", DELIVERED, ESTIMATED).where("review_score IS NOT NULL")
-    return aggregate(
-        project(scored, "*", delay_days=f"datediff(date({DELIVERED}), date({ESTIMATED}))"),
-        "delay_days",
-        orders="count(*)",
-        average_score="avg(review_score)",
-        low_share=ratio(f"count_if({IS_LOW_SCORE})", "count(*)"),
+    return (
+        star.orders("review_score", DELIVERED, ESTIMATED)
+        .where("review_score IS NOT NULL")
+        .groupBy(_delay_days().alias("delay_days"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.avg("review_score").alias("average_score"),
+            F.avg(is_low_score().cast("int")).alias("low_share"),
+        )
     )
 
 
 def fulfilment_funnel(star: Star) -> DataFrame:
     """Per purchase month, the orders that passed each stage and the mean hours that each took."""
 
-    def mean_hours(start: str, end: str) -> str:
-        return f"avg({elapsed_seconds(start, end)}) / {SECONDS_PER_HOUR}"
-
-    return aggregate(
-        project(star.table(DIM_ORDERS), "*", month=month_start(PURCHASED)),
-        "month",
-        orders="count(*)",
-        approved=f"count({APPROVED})",
-        shipped=f"count({APPROVED}, {SHIPPED})",
-        delivered=f"count({APPROVED}, {SHIPPED}, {DELIVERED})",
-        canceled="count_if(order_status = 'canceled')",
-        hours_to_approve=mean_hours(PURCHASED, APPROVED),
-        hours_to_ship=mean_hours(APPROVED, SHIPPED),
-        hours_to_deliver=mean_hours(SHIPPED, DELIVERED),
+    def mean_hours(start: str, end: str) -> Column:
+        return F.avg(elapsed_seconds(start, end)) / SECONDS_PER_HOUR
+
+    return (
+        star.table(DIM_ORDERS)
+        .groupBy(month_start(PURCHASED).alias("month"))
+        .agg(
+            F.count("*").alias("orders"),
+            F.count(APPROVED).alias("approved"),
+            F.count_if(all_present(APPROVED, SHIPPED)).alias("shipped"),
+            F.count_if(all_present(APPROVED, SHIPPED, DELIVERED)).alias("delivered"),
+            F.count_if(F.col("order_status") == "canceled").alias("canceled"),
+            mean_hours(PURCHASED, APPROVED).alias("hours_to_approve"),
+            mean_hours(APPROVED, SHIPPED).alias("hours_to_ship"),
+            mean_hours(SHIPPED, DELIVERED).alias("hours_to_deliver"),
+        )
     )
 
 
@@ -100,38 +96,52 @@ def daily_backlog(star: Star) -> DataFrame:
     An order is not joined to the days it stays open. It only marks the days on which it opens,
     falls overdue and closes, and these changes are accumulated over the calendar.
     """
-    orders = star.table(DIM_ORDERS, "order_status", PURCHASED, DELIVERED, ESTIMATED)
-    spans = project(
-        orders.where(f"{PURCHASED} IS NOT NULL AND NOT {IS_CALLED_OFF}"),
-        opens=f"date({PURCHASED})",
-        falls_due=f"IF({ESTIMATED} IS NULL, NULL, greatest(date({ESTIMATED}) + 1, opens))",
-        closes=f"date({DELIVERED})",
-        is_opened="int(coalesce(opens < closes, true))",
-        is_missed="int(falls_due IS NOT NULL AND coalesce(falls_due < closes, true))",
-    )
-    changes = spans.selectExpr(
-        """stack(3,
-            opens, 1, is_opened, 0,
-            falls_due, 0, 0, is_missed,
-            closes, 0, -is_opened, -is_missed
-        ) AS (day, placed, opened, missed)"""
-    ).where("day IS NOT NULL AND (placed != 0 OR opened != 0 OR missed != 0)")
-    days = aggregate(changes, "day", placed="sum(placed)", opened="sum(opened)", missed="sum(missed)")
     # One row per calendar day is left, so a single window can run over all of them.
-    levels = project(
-        days,
+    by_day = Window.orderBy("day")
+    all_days = by_day.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    last_purchase = F.max(F.when(F.col("placed") > 0, F.col("day"))).over(all_days)
+    levels = _backlog_changes(star).select(
         "day",
         "placed",
-        open_orders="sum(opened) OVER (ORDER BY day)",
-        overdue_orders="sum(missed) OVER (ORDER BY day)",
-        until="least(lead(day) OVER (ORDER BY day) - 1, max(IF(placed > 0, day, NULL)) OVER ())",
-    ).where("day <= until")
-    return project(
-        levels.selectExpr("*", "explode(sequence(0, datediff(until, day))) AS later"),
-        calendar_date="day + later",
-        placed="IF(later = 0, placed, 0)",
-        open_orders="open_orders",
-        overdue_orders="overdue_orders",
+        F.sum("opened").over(by_day).alias("open_orders"),
+        F.sum("missed").over(by_day).alias("overdue_orders"),
+        F.least(F.lead("day").over(by_day) - 1, last_purchase).alias("until"),
+    )
+    return (
+        levels.where("day <= until")
+        .withColumn("later", F.explode(F.sequence(F.lit(0), F.datediff("until", "day"))))
+        .selectExpr(
+            "day + later AS calendar_date",
+            "IF(later = 0, placed, 0) AS placed",
+            "open_orders",
+            "overdue_orders",
+        )
+    )
+
+
+def _backlog_changes(star: Star) -> DataFrame:
+    """Per ``day``, the orders ``placed``, and the net numbers ``opened`` and ``missed``."""
+    opens, closes = F.to_date(PURCHASED), F.to_date(DELIVERED)
+    falls_due = F.when(F.isnotnull(ESTIMATED), F.greatest(F.to_date(ESTIMATED) + 1, opens))
+
+    def if_still_open(day: Column) -> Column:
+        return F.when(day.isNotNull() & (closes.isNull() | (day < closes)), 1).otherwise(0)
+
+    is_opened, is_missed, none = if_still_open(opens), if_still_open(falls_due), F.lit(0)
+    changes = F.stack(
+        F.lit(3),
+        *(opens, F.lit(1), is_opened, none),
+        *(falls_due, none, none, is_missed),
+        *(closes, none, -is_opened, -is_missed),
+    )
+    counts = ("placed", "opened", "missed")
+    return (
+        star.table(DIM_ORDERS, "order_status", PURCHASED, DELIVERED, ESTIMATED)
+        .where(F.isnotnull(PURCHASED) & ~is_called_off())
+        .select(changes.alias("day", *counts))
+        .where("day IS NOT NULL AND (placed != 0 OR opened != 0 OR missed != 0)")
+        .groupBy("day")
+        .agg(*(F.sum(name).alias(name) for name in counts))
     )
 
 

@@ -1,21 +1,31 @@
 """Setting what was paid for an order against the items in it."""
 
-from pyspark.sql import DataFrame, SparkSession
-
-from martlet.functions.numbers import money, money_sum, multiply_divide, ratio
-from martlet.operators.frames import project
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlet.functions.numbers import (
+    MONEY,
+    at_least_zero,
+    money_sum,
+    multiply_divide,
+    whole_quotient,
+)
 from martlet.operators.ordered import SLICE, running_totals
 from martlet.plans.rollups import order_details
 from martlet.plans.star import DerivedStar, Star
 from martlet.sources.extracts import Extracts
 
-_CHARGE = "coalesce(price, 0) + coalesce(freight_value, 0)"
+_ITEM = ("order_id", "order_item_id", "seller_id")
 
 # An ordinary order lies in one slice; a huge one is dealt out to at most this many, in short runs.
 _SLICES_PER_ORDER = 4_096
 _ITEMS_PER_RUN = 256
 
 
+def _charge() -> Column:
+    return F.zeroifnull("price") + F.zeroifnull("freight_value")
+
+
 def allocate_payments(star: Star) -> DataFrame:
     """Each order's payment split over its items in proportion to price plus freight, to the cent.
 
@@ -23,33 +33,48 @@ def allocate_payments(star: Star) -> DataFrame:
     the parts add up exactly, and none is a cent or more from its ``exact_share``. Items with a
     negative charge weigh nothing, and if nothing has weight all weigh the same.
     """
-    item = ("order_id", "order_item_id", "seller_id")
-    weighed = project(
-        star.items(*item, "price", "freight_value", "payment_value"),
-        *item,
-        "payment_value",
-        f"pmod(hash(order_item_id DIV {_ITEMS_PER_RUN}), {_SLICES_PER_ORDER}) AS {SLICE}",
-        cents=f"bigint(greatest({_CHARGE}, 0) * 100)",
-        units="1L",
-    )
-    shares = project(
-        running_totals(weighed, ["order_id"], ["order_item_id"], "cents", "units"),
-        *item,
-        "payment_value",
-        paid_cents="bigint(payment_value * 100)",
-        weight="IF(total_cents > 0, cents, units)",
-        so_far="IF(total_cents > 0, running_cents, running_units)",
-        whole="IF(total_cents > 0, total_cents, total_units)",
+    return _allocated_items(star).select(*_ITEM, "exact_share", "allocated_value")
+
+
+def allocated_revenue_by_seller(star: Star) -> DataFrame:
+    """What each seller's items were really paid, beside the revenue that the reports credit.
+
+    Unlike ``reported_revenue``, the ``allocated_revenue`` of all sellers adds up to what was paid.
+    """
+    return (
+        _allocated_items(star)
+        .groupBy("seller_id")
+        .agg(
+            F.count("*").alias("items"),
+            money_sum("allocated_value").alias("allocated_revenue"),
+            money_sum("payment_value").alias("reported_revenue"),
+        )
     )
 
-    def cents_up_to(weight: str) -> str:
-        return multiply_divide("paid_cents", weight, "whole")
 
-    return project(
-        shares,
-        *item,
-        exact_share=ratio("double(paid_cents) * weight", "100D * whole"),
-        allocated_value=money(f"({cents_up_to('so_far')} - {cents_up_to('so_far - weight')}) * 0.01"),
+def _allocated_items(star: Star) -> DataFrame:
+    run_no = whole_quotient("order_item_id", F.lit(_ITEMS_PER_RUN))
+    weighed = star.items(*_ITEM, "price", "freight_value", "payment_value").select(
+        *_ITEM,
+        "payment_value",
+        F.pmod(F.hash(run_no), _SLICES_PER_ORDER).alias(SLICE),
+        (at_least_zero(_charge()) * 100).cast("bigint").alias("cents"),
+        F.lit(1).alias("units"),
+    )
+    shares = running_totals(weighed, ["order_id"], ["order_item_id"], "cents", "units").selectExpr(
+        "*",
+        "IF(total_cents > 0, cents, units) AS weight",
+        "IF(total_cents > 0, running_cents, running_units) AS so_far",
+        "IF(total_cents > 0, total_cents, total_units) AS whole",
+    )
+    weight, so_far, whole = F.col("weight"), F.col("so_far"), F.col("whole")
+    paid = (F.col("payment_value") * 100).cast("bigint")
+    cents = multiply_divide(paid, so_far, whole) - multiply_divide(paid, so_far - weight, whole)
+    return shares.withColumns(
+        {
+            "exact_share": paid.cast("double") * weight / (whole * 100.0),
+            "allocated_value": (cents.cast("decimal(19,0)") / 100).cast(MONEY),
+        }
     )
 
 
@@ -58,19 +83,18 @@ def reconcile_payments(extracts: Extracts) -> DataFrame:
 
     It reads the extracts, because payments of orders without items never reach the star.
     """
-    charged = DerivedStar(extracts).orders("order_id", charged=money_sum(_CHARGE))
-    paid = project(order_details(extracts, ["payment_value"]), "order_id", paid="payment_value")
-    return project(
-        charged.join(paid, "order_id", "full"),
-        "*",
-        difference=money("paid - charged"),
-        status="""CASE
-            WHEN charged IS NULL THEN 'no_items'
-            WHEN paid IS NULL THEN 'no_payment'
-            WHEN paid = charged THEN 'matched'
-            WHEN paid > charged THEN 'overpaid'
-            ELSE 'underpaid'
-        END""",
+    charges = DerivedStar(extracts).orders("order_id", charged=money_sum(_charge()))
+    payments = order_details(extracts, ["payment_value"]).toDF("order_id", "paid")
+    charged, paid = F.col("charged"), F.col("paid")
+    status = (
+        F.when(charged.isNull(), "no_items")
+        .when(paid.isNull(), "no_payment")
+        .when(paid == charged, "matched")
+        .when(paid > charged, "overpaid")
+        .otherwise("underpaid")
+    )
+    return charges.join(payments, "order_id", "full").withColumns(
+        {"difference": (paid - charged).cast(MONEY), "status": status}
     )
 
 
@@ -82,3 +106,8 @@ def query_allocate_payments_to_items(spark: SparkSession, folder: str) -> DataFr
 def query_reconcile_payments_with_items(spark: SparkSession, folder: str) -> DataFrame:
     """Orders that are matched, overpaid, underpaid, unpaid, or paid without any items."""
     return reconcile_payments(Extracts.from_parquet(spark, folder))
+
+
+def query_allocated_revenue_by_seller(spark: SparkSession, folder: str) -> DataFrame:
+    """Each seller's true part of the payments, beside the figure that the top list ranks by."""
+    return allocated_revenue_by_seller(Star.derived(spark, folder))

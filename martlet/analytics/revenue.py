@@ -2,14 +2,15 @@
 
 from itertools import combinations
 
-from pyspark.sql import DataFrame, GroupedData, SparkSession
+from pyspark.sql import Column, DataFrame, GroupedData, SparkSession, Window
+from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_index, month_start
-from martlet.functions.numbers import exact_mean, money, money_sum, money_sum_or_zero, ratio
-from martlet.operators.frames import aggregate, named, project
+from martlet.functions.numbers import MONEY, exact_mean, money_sum, ratio, sum_or_zero
 from martlet.plans.star import Star
 from martlet.plans.tables import DIM_PRODUCTS
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.catalog import PURCHASED
+from martlet.storage.warehouse import Warehouse
 
 CUBE_TABLE = "revenue_cube"
 
@@ -19,13 +20,13 @@ _FOUR_WEEKS = 28
 
 def revenue_per_order(star: Star) -> DataFrame:
     """Revenue with each payment counted once, beside the figure that counts it once per item."""
-    return aggregate(
-        star.orders("payment_value", items="count(*)"),
-        paid_orders="count(payment_value)",
-        order_revenue=money_sum("payment_value"),
-        item_revenue=money_sum("payment_value * items"),
-        overstatement=money_sum("payment_value * (items - 1)"),
-        average_order_value=exact_mean("payment_value"),
+    paid, items = F.col("payment_value"), F.col("items")
+    return star.orders("payment_value", items=F.count("*")).agg(
+        F.count(paid).alias("paid_orders"),
+        money_sum(paid).alias("order_revenue"),
+        money_sum(paid * items).alias("item_revenue"),
+        money_sum(paid * (items - 1)).alias("overstatement"),
+        exact_mean(paid).alias("average_order_value"),
     )
 
 
@@ -37,31 +38,23 @@ def revenue_cube(star: Star) -> DataFrame:
     month and category need the items multiplied, by 4 instead of 16.
     """
     of_item, of_order = ("month", "product_category_name"), ("customer_state", "payment_type")
-    columns = ("order_id", "product_category_name", *of_order, "payment_value")
-    items = project(
-        star.items(*columns, "shipping_limit_date"),
-        *columns,
-        month=month_start("shipping_limit_date"),
-    )
+    items = star.items(
+        "order_id", "shipping_limit_date", "product_category_name", *of_order, "payment_value"
+    ).withColumn("month", month_start("shipping_limit_date"))
     partial_cube = _by_subsets(items, always=of_order, varied=of_item).agg(
-        *named(
-            item_bits="8 * grouping(month) + 4 * grouping(product_category_name)",
-            items="count(*)",
-            orders="count(DISTINCT order_id)",
-            revenue="sum(payment_value)",
-        )
+        F.grouping_id().alias("item_bits"),
+        F.count("*").alias("items"),
+        F.count_distinct("order_id").alias("orders"),
+        F.sum("payment_value").alias("revenue"),
     )
     cube = _by_subsets(partial_cube, always=("item_bits", *of_item), varied=of_order).agg(
-        *named(
-            order_bits="2 * grouping(customer_state) + grouping(payment_type)",
-            items="sum(items)",
-            orders="sum(orders)",
-            revenue=money_sum("revenue"),
-        )
-    )
-    return cube.selectExpr(
-        "item_bits + order_bits AS rolled_up", *of_item, *of_order, "items", "orders", "revenue"
+        F.grouping_id().alias("order_bits"),
+        F.sum("items").alias("items"),
+        F.sum("orders").alias("orders"),
+        money_sum("revenue").alias("revenue"),
     )
+    rolled_up = (F.col("item_bits") * 4 + F.col("order_bits")).cast("int").alias("rolled_up")
+    return cube.select(rolled_up, *of_item, *of_order, "items", "orders", "revenue")
 
 
 def _by_subsets(rows: DataFrame, always: tuple[str, ...], varied: tuple[str, ...]) -> GroupedData:
@@ -75,37 +68,30 @@ def publish_revenue_cube(star: Star, warehouse: Warehouse) -> DataFrame:
 
 
 def monthly_revenue_growth(star: Star) -> DataFrame:
-    """Each category's monthly revenue, its running total, and its growth over one and twelve months.
+    """Each category's monthly revenue, its running total, and its growth over a month and a year.
 
     Growth is measured against the calendar month, and is null if that had no positive revenue.
     """
-    items = star.items("product_id", "shipping_limit_date", "payment_value")
-    dated = project(
-        items.where("shipping_limit_date IS NOT NULL"), "*", month=month_start("shipping_limit_date")
+    monthly = (
+        star.items("product_id", "shipping_limit_date", "payment_value")
+        .where("shipping_limit_date IS NOT NULL")
+        .groupBy("product_id", month_start("shipping_limit_date").alias("month"))
+        .agg(F.sum("payment_value").alias("revenue"))
+        .join(star.table(DIM_PRODUCTS, "product_id", "product_category_name"), "product_id")
+        .groupBy("product_category_name", "month")
+        .agg(money_sum("revenue").alias("revenue"))
     )
-    per_product = aggregate(dated, "product_id", "month", revenue="sum(payment_value)")
-    categories = star.table(DIM_PRODUCTS, "product_id", "product_category_name")
-    monthly = aggregate(
-        per_product.join(categories, "product_id"),
-        "product_category_name",
-        "month",
-        revenue=money_sum("revenue"),
-    )
-
-    def revenue_between(first: str, last: str) -> str:
-        return f"""sum(revenue) OVER (
-            PARTITION BY product_category_name ORDER BY month_no RANGE BETWEEN {first} AND {last})"""
+    by_month = Window.partitionBy("product_category_name").orderBy("month_no")
 
-    def growth(months: int) -> str:
-        base = revenue_between(f"{months} PRECEDING", f"{months} PRECEDING")
-        return f"IF({base} > 0, {ratio(f'revenue - {base}', base)}, NULL)"
+    def growth(months: int) -> Column:
+        base = F.sum("revenue").over(by_month.rangeBetween(-months, -months))
+        return F.when(base > 0, ratio(F.col("revenue") - base, base))
 
-    return project(
-        project(monthly, "*", month_no=month_index("month")),
+    return monthly.withColumn("month_no", month_index("month")).select(
         *monthly.columns,
-        running_revenue=money(f"coalesce({revenue_between('UNBOUNDED PRECEDING', 'CURRENT ROW')}, 0)"),
-        month_growth=growth(1),
-        year_growth=growth(12),
+        F.zeroifnull(F.sum("revenue").over(by_month)).cast(MONEY).alias("running_revenue"),
+        growth(1).alias("month_growth"),
+        growth(12).alias("year_growth"),
     )
 
 
@@ -116,30 +102,37 @@ def rolling_daily_kpis(star: Star) -> DataFrame:
     overlap, so counting the spans over a day counts its distinct buyers, and only a summary by day
     and span length has to be spread over the following days.
     """
-    orders = star.orders("order_purchase_timestamp", "customer_unique_id", "payment_value")
-    dated = project(orders, "*", day="date(order_purchase_timestamp)").where("day IS NOT NULL")
-    visits = aggregate(
-        dated, "customer_unique_id", "day", orders="count(*)", revenue="sum(payment_value)"
+    next_visit = F.lead("day").over(Window.partitionBy("customer_unique_id").orderBy("day"))
+    spans = (
+        star.orders(PURCHASED, "customer_unique_id", "payment_value")
+        .where(F.isnotnull(PURCHASED))
+        .groupBy("customer_unique_id", F.to_date(PURCHASED).alias("day"))
+        .agg(F.count("*").alias("orders"), F.sum("payment_value").alias("revenue"))
+        .withColumn("span", F.least(F.datediff(next_visit, "day"), F.lit(_FOUR_WEEKS)))
+        .groupBy("day", "span")
+        .agg(
+            F.count("customer_unique_id").alias("buyers"),
+            F.sum("orders").alias("orders"),
+            F.sum("revenue").alias("revenue"),
+        )
     )
-    next_visit = "lead(day) OVER (PARTITION BY customer_unique_id ORDER BY day)"
-    spans = aggregate(
-        project(visits, "*", span=f"least(datediff({next_visit}, day), {_FOUR_WEEKS})"),
-        "day",
-        "span",
-        buyers="count(customer_unique_id)",
-        orders="sum(orders)",
-        revenue="sum(revenue)",
+    age = F.col("age")
+
+    def revenue_of_last(days: int) -> Column:
+        return sum_or_zero("revenue", where=age < days).cast(MONEY)
+
+    return (
+        spans.withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_FOUR_WEEKS - 1))))
+        .groupBy(F.date_add("day", age).alias("purchase_date"))
+        .agg(
+            sum_or_zero("orders", where=age == 0).alias("orders"),
+            revenue_of_last(1).alias("revenue"),
+            revenue_of_last(_WEEK).alias("revenue_7d"),
+            revenue_of_last(_FOUR_WEEKS).alias("revenue_28d"),
+            sum_or_zero("buyers", where=age < F.col("span")).alias("buyers_28d"),
+        )
+        .where("orders > 0")
     )
-    spread = spans.selectExpr("*", f"explode(sequence(0, {_FOUR_WEEKS - 1})) AS age")
-    return aggregate(
-        project(spread, "*", purchase_date="date_add(day, age)"),
-        "purchase_date",
-        orders="sum(IF(age = 0, orders, 0))",
-        revenue=money_sum_or_zero("IF(age = 0, revenue, NULL)"),
-        revenue_7d=money_sum_or_zero(f"IF(age < {_WEEK}, revenue, NULL)"),
-        revenue_28d=money_sum_or_zero("revenue"),
-        buyers_28d="sum(IF(age < span, buyers, 0))",
-    ).where("orders > 0")
 
 
 def query_total_revenue_order_grain(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,15 +1,15 @@
 """Who sells, how much of the business they carry, and how well they serve it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.functions.numbers import money, money_sum, money_sum_or_zero, ratio
-from martlet.operators.frames import aggregate, named, project
+from martlet.functions.numbers import MONEY, money_sum, ratio
 from martlet.operators.joins import lookup
 from martlet.operators.ordered import running_totals, slice_by_range
 from martlet.plans.star import Star
 from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS
 from martlet.reports.metrics import TOP_LIST_LENGTH, revenue_by_seller
+from martlet.sources.catalog import SHIPPED
 
 
 def top_sellers_per_category(star: Star, length: int = TOP_LIST_LENGTH) -> DataFrame:
@@ -18,29 +18,26 @@ def top_sellers_per_category(star: Star, length: int = TOP_LIST_LENGTH) -> DataF
     The category totals come from an aggregate, not a window. That leaves the ranking alone in its
     window, where Spark keeps only each task's leaders before the shuffle.
     """
-    items = star.items("product_id", "seller_id", "payment_value").dropna()
-    offers = aggregate(items, "product_id", "seller_id", revenue="sum(payment_value)")
-    categories = star.table(DIM_PRODUCTS, "product_id", "product_category_name")
-    sellers = aggregate(
-        lookup(offers, categories, ["product_id"], "inner"),
-        "product_category_name",
-        "seller_id",
-        revenue=money_sum("revenue"),
+    category = "product_category_name"
+    offers = (
+        star.items("product_id", "seller_id", "payment_value")
+        .dropna()
+        .groupBy("product_id", "seller_id")
+        .agg(F.sum("payment_value").alias("revenue"))
     )
-    leaders = project(
-        sellers,
-        "*",
-        position="""row_number() OVER (
-            PARTITION BY product_category_name ORDER BY revenue DESC, seller_id)""",
-    ).where(f"position <= {length}")
-    totals = aggregate(sellers, "product_category_name", total="sum(revenue)").toDF("category", "total")
-    return project(
-        leaders.join(totals, F.expr("product_category_name <=> category")),
-        "product_category_name",
-        "position",
-        "seller_id",
-        "revenue",
-        category_share=ratio("revenue", "total"),
+    sellers = (
+        lookup(offers, star.table(DIM_PRODUCTS, "product_id", category), ["product_id"], "inner")
+        .groupBy(category, "seller_id")
+        .agg(money_sum("revenue").alias("revenue"))
+    )
+    totals = sellers.groupBy(category).agg(F.sum("revenue")).toDF("totalled_category", "total")
+    ranking = Window.partitionBy(category).orderBy(F.desc("revenue"), "seller_id")
+    return (
+        sellers.withColumn("position", F.row_number().over(ranking))
+        .where(F.col("position") <= length)
+        .join(totals, F.equal_null(category, "totalled_category"))
+        .withColumn("category_share", ratio("revenue", "total"))
+        .select(category, "position", "seller_id", "revenue", "category_share")
     )
 
 
@@ -48,57 +45,55 @@ def revenue_concentration(star: Star) -> DataFrame:
     """All earning sellers in order of revenue, with the share of sellers and of revenue so far."""
     earning = revenue_by_seller(star).where("seller_id IS NOT NULL AND revenue > 0")
     order = [F.desc("revenue"), "seller_id"]
-    sliced = slice_by_range(project(earning, "*", sellers="1L"), *order)
-    return project(
-        running_totals(sliced, [], order, "revenue", "sellers"),
+    sliced = slice_by_range(earning.withColumn("sellers", F.lit(1)), *order)
+    return running_totals(sliced, [], order, "revenue", "sellers").select(
         "seller_id",
-        position="running_sellers",
-        revenue="revenue",
-        cumulative_revenue=money("running_revenue"),
-        cumulative_share=ratio("running_revenue", "total_revenue"),
-        seller_share=ratio("running_sellers", "total_sellers"),
+        F.col("running_sellers").alias("position"),
+        "revenue",
+        F.col("running_revenue").cast(MONEY).alias("cumulative_revenue"),
+        ratio("running_revenue", "total_revenue").alias("cumulative_share"),
+        ratio("running_sellers", "total_sellers").alias("seller_share"),
     )
 
 
 def scorecard(star: Star) -> DataFrame:
-    """One line per known seller: volume, mean score per order, and hand-overs after the deadline."""
-    items = star.items(
-        "seller_id",
-        "order_id",
-        "product_id",
-        "price",
-        "review_score",
-        "shipping_limit_date",
-        "order_delivered_carrier_date",
+    """One line per known seller: volume, mean score per order, and hand-overs past the deadline."""
+    counts = ["items", "orders", "products", "price_total", "timed_items", "late_items"]
+    return (
+        star.table(DIM_SELLERS, "seller_id", "seller_state")
+        .join(_sales_by_seller(star), "seller_id", "left")
+        .fillna(0, counts)
+        .withColumn("late_rate", ratio("late_items", "timed_items"))
     )
-    per_order, per_product = ("seller_id", "order_id"), ("seller_id", "product_id")
-    groups = items.groupingSets([per_order, per_product], *per_order, "product_id").agg(
-        *named(
-            items="count(*)",
-            price="sum(price)",
-            score="max(review_score)",
-            timed="count(shipping_limit_date, order_delivered_carrier_date)",
-            late="count_if(order_delivered_carrier_date > shipping_limit_date)",
+
+
+def _sales_by_seller(star: Star) -> DataFrame:
+    """Groups a seller's items by order and by product in one pass, for the two distinct counts."""
+    ids = ("seller_id", "order_id", "product_id")
+    is_late = F.col(SHIPPED) > F.col("shipping_limit_date")
+    groups = (
+        star.items(*ids, "price", "review_score", "shipping_limit_date", SHIPPED)
+        .groupingSets([("seller_id", "order_id"), ("seller_id", "product_id")], *ids)
+        .agg(
+            F.count("*").alias("items"),
+            F.sum("price").alias("price"),
+            F.max("review_score").alias("score"),
+            F.count(is_late).alias("timed"),
+            F.count_if(is_late).alias("late"),
         )
     )
-    of_orders = "FILTER (WHERE order_id IS NOT NULL)"
-    sales = aggregate(
-        groups,
-        "seller_id",
-        items=f"sum(items) {of_orders}",
-        orders="count(order_id)",
-        products="count(product_id)",
-        price_total=money_sum_or_zero("IF(order_id IS NULL, NULL, price)"),
-        average_score=f"avg(score) {of_orders}",
-        timed_items=f"sum(timed) {of_orders}",
-        late_items=f"sum(late) {of_orders}",
-    )
-    sellers = star.table(DIM_SELLERS, "seller_id", "seller_state")
-    counts = ["items", "orders", "products", "price_total", "timed_items", "late_items"]
-    return project(
-        sellers.join(sales, "seller_id", "left").fillna(0, counts),
-        "*",
-        late_rate=ratio("late_items", "timed_items"),
+
+    def of_orders(measure: str) -> Column:
+        return F.when(F.isnotnull("order_id"), F.col(measure))
+
+    return groups.groupBy("seller_id").agg(
+        F.sum(of_orders("items")).alias("items"),
+        F.count("order_id").alias("orders"),
+        F.count("product_id").alias("products"),
+        money_sum(of_orders("price")).alias("price_total"),
+        F.avg(of_orders("score")).alias("average_score"),
+        F.sum(of_orders("timed")).alias("timed_items"),
+        F.sum(of_orders("late")).alias("late_items"),
     )
 
 

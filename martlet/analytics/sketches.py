@@ -4,11 +4,12 @@ import math
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_label
-from martlet.operators.frames import aggregate, project
+from martlet.functions.numbers import sum_or_zero
 from martlet.plans.star import Star
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 SKETCH_TABLE = "monthly_distinct_sketches"
 
@@ -24,28 +25,26 @@ _MERGE_GROUPS = 256
 
 def monthly_sketches(star: Star) -> DataFrame:
     """Per shipping month, the number of items and a HyperLogLog sketch of each kind of id."""
-    items = star.items("shipping_limit_date", *_COUNTED_IDS.values())
-    return aggregate(
-        project(items, "*", period=f"coalesce({month_label('shipping_limit_date')}, 'unknown')"),
-        "period",
-        items="count(*)",
-        **{
-            name: f"hll_sketch_agg({column}, {_HLL_LOG_REGISTERS})"
-            for name, column in _COUNTED_IDS.items()
-        },
+    sketches = (
+        F.hll_sketch_agg(column, _HLL_LOG_REGISTERS).alias(name)
+        for name, column in _COUNTED_IDS.items()
+    )
+    return (
+        star.items("shipping_limit_date", *_COUNTED_IDS.values())
+        .groupBy(F.coalesce(month_label("shipping_limit_date"), F.lit("unknown")).alias("period"))
+        .agg(F.count("*").alias("items"), *sketches)
     )
 
 
 def estimate_distinct_counts(sketches: DataFrame) -> DataFrame:
-    """The estimates for any selection of monthly sketches, and for their union as period ``all``."""
-    combined = aggregate(
-        sketches,
-        period="'all'",
-        items="coalesce(sum(items), 0)",
-        **{name: f"hll_union_agg({name})" for name in _COUNTED_IDS},
+    """The estimates for any choice of monthly sketches, and for their union as period ``all``."""
+    combined = sketches.agg(
+        F.lit("all").alias("period"),
+        sum_or_zero("items").alias("items"),
+        *(F.hll_union_agg(name).alias(name) for name in _COUNTED_IDS),
     )
-    estimates = {name: f"hll_sketch_estimate({name})" for name in _COUNTED_IDS}
-    return project(sketches.unionByName(combined), "period", "items", **estimates)
+    estimates = {name: F.hll_sketch_estimate(name) for name in _COUNTED_IDS}
+    return sketches.unionByName(combined).withColumns(estimates)
 
 
 def publish_distinct_counts(star: Star, warehouse: Warehouse) -> DataFrame:
@@ -57,18 +56,19 @@ def order_value_quantiles(
     star: Star, percentiles: Sequence[int] = (25, 50, 75, 90, 99)
 ) -> DataFrame:
     """Approximate percentiles of the payments of orders, by review score."""
-    paid = star.orders("review_score", "payment_value").where("payment_value IS NOT NULL")
-    shares = ", ".join(f"{percentile / 100}D" for percentile in percentiles)
-    groups = aggregate(
-        paid,
-        "review_score",
-        orders="count(*)",
-        percentile=f"array({', '.join(map(str, percentiles))})",
-        order_value=f"percentile_approx(payment_value, array({shares}), {_QUANTILE_ACCURACY})",
+    shares = [percentile / 100 for percentile in percentiles]
+    return (
+        star.orders("review_score", "payment_value")
+        .where("payment_value IS NOT NULL")
+        .groupBy("review_score")
+        .agg(
+            F.count("*").alias("orders"),
+            F.lit(list(percentiles)).alias("percentile"),
+            F.percentile_approx("payment_value", shares, _QUANTILE_ACCURACY).alias("order_value"),
+        )
+        .select("review_score", "orders", F.inline(F.arrays_zip("percentile", "order_value")))
+        .select("review_score", "percentile", "orders", "order_value")
     )
-    return groups.selectExpr(
-        "review_score", "orders", "inline(arrays_zip(percentile, order_value))"
-    ).select("review_score", "percentile", "orders", "order_value")
 
 
 def best_selling_products(star: Star, share: float = 0.001) -> DataFrame:
@@ -77,24 +77,22 @@ def best_selling_products(star: Star, share: float = 0.001) -> DataFrame:
     The frequent-items sketch is sized to err by less than a fifth of ``share``, and products are
     reported from three quarters of it.
     """
-    counters, listed = math.ceil(20 / share), math.ceil(2 / share)
-    units = star.items("product_id").dropna()
-    partial_sketches = aggregate(
-        project(units, "*", merge_group=f"spark_partition_id() % {_MERGE_GROUPS}"),
-        "merge_group",
-        units="count(*)",
-        sketch=f"approx_top_k_accumulate(product_id, {counters})",
-    )
-    # Grouping by a constant yields no row for an empty fact, where there is no sketch to combine.
-    summary = aggregate(
-        project(partial_sketches, "*", everything="true"),
-        "everything",
-        total_units="sum(units)",
-        leaders=f"approx_top_k_estimate(approx_top_k_combine(sketch, {counters}), {listed})",
+    counters, listed = F.lit(math.ceil(20 / share)), F.lit(math.ceil(2 / share))
+    sketch = F.call_function("approx_top_k_accumulate", "product_id", counters)
+    combined = F.call_function("approx_top_k_combine", "sketch", counters)
+    leaders = F.call_function("approx_top_k_estimate", combined, listed)
+    return (
+        star.items("product_id")
+        .dropna()
+        .withColumn("merge_group", F.spark_partition_id() % _MERGE_GROUPS)
+        .groupBy("merge_group")
+        .agg(F.count("*").alias("units"), sketch.alias("sketch"))
+        # Grouping by a constant yields no row for an empty fact, which has no sketch to combine.
+        .groupBy(F.lit(True))
+        .agg(F.sum("units").alias("total_units"), leaders.alias("leaders"))
+        .select(F.inline("leaders").alias("product_id", "estimated_units"), "total_units")
+        .where(F.col("estimated_units") >= 0.75 * share * F.col("total_units"))
     )
-    return summary.selectExpr(
-        "inline(leaders) AS (product_id, estimated_units)", "total_units"
-    ).where(f"estimated_units >= {0.75 * share}D * total_units")
 
 
 def query_approx_monthly_distinct_counts(spark: SparkSession, folder: str) -> DataFrame:

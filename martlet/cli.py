@@ -1,10 +1,12 @@
 """The command line: one subcommand for each job that a scheduler or a person would run."""
 
 import argparse
+import json
 import logging
 import sys
 from collections.abc import Callable, Sequence
 from datetime import date
+from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -13,30 +15,34 @@ from martlet.errors import MartletError
 from martlet.models import forecast, predictions, recommendations, segments
 from martlet.plans import datasets, history, incremental, load, surrogate_keys
 from martlet.plans.star import Star
-from martlet.quality import integrity, profile, quarantine, uploads
+from martlet.quality import consistency, integrity, profile, quarantine, uploads
 from martlet.reports import dashboards, evaluation, questions
 from martlet.session import session_builder
 from martlet.sources.csv_folder import read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.sources.uploads import read_uploads
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.database import DEFAULT_CONNECTIONS, Database
+from martlet.storage.warehouse import Warehouse
 from martlet.streaming import alerts, loads, monitors
+from martlet.streaming.backfill import backfill
 from martlet.streaming.job import Landing
 
 Arguments = argparse.Namespace
 
 # Jobs that take extracts and maintain tables of their own in the warehouse.
 EXTRACT_JOBS = {
-    "merge_fact": incremental.merge_fact_increment,
-    "merge_order_state": incremental.merge_order_exports,
     "surrogate_keys": surrogate_keys.extend_key_maps,
     "address_history": history.publish_address_history,
     "bad_values": quarantine.quarantine_bad_values,
     "dropped_rows": quarantine.quarantine_dropped_rows,
 }
+MERGES = {"fact": incremental.merge_fact_increment, "order_state": incremental.merge_order_exports}
 # Reports that need the extracts, because the star no longer holds what they look at.
 EXTRACT_REPORTS = {
     "column_profile": profile.profile_columns,
+    "spelling_variants": consistency.spelling_variants,
+    "repeated_payments": consistency.repeated_payments,
+    "arrival_delays": consistency.arrival_delays,
     "untranslated_categories": integrity.untranslated_categories,
     "payment_reconciliation": payments.reconcile_payments,
     "buyer_identities": buyers.resolve_identities,
@@ -44,10 +50,12 @@ EXTRACT_REPORTS = {
 UPLOAD_JOBS = {"validate": uploads.validate_uploads, "reviews": uploads.ingest_review_uploads}
 ANALYSES = {
     "star_references": integrity.check_references,
+    "order_timeline_faults": consistency.order_timeline_faults,
     "revenue_per_order": revenue.revenue_per_order,
     "revenue_growth": revenue.monthly_revenue_growth,
     "rolling_daily_kpis": revenue.rolling_daily_kpis,
     "payment_allocation": payments.allocate_payments,
+    "allocated_seller_revenue": payments.allocated_revenue_by_seller,
     "top_sellers_per_category": sellers.top_sellers_per_category,
     "seller_concentration": sellers.revenue_concentration,
     "seller_scorecard": sellers.scorecard,
@@ -109,13 +117,30 @@ def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _update(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
-    """Apply the extracts to a merged table, the key maps, the address history or a quarantine."""
+    """Apply the extracts to the key maps, the address history or a quarantine."""
     return EXTRACT_JOBS[args.name](_extracts(warehouse.spark, args), warehouse)
 
 
+def _merge(warehouse: Warehouse, args: Arguments) -> None:
+    """Merge an increment of Parquet extracts, whose row_pos continues, into a stored table."""
+    MERGES[args.name](Extracts.from_parquet(warehouse.spark, args.input), warehouse)
+
+
+def _rekey(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Replace the copy of the fact that carries the surrogate keys."""
+    return surrogate_keys.publish_keyed_fact(Star.stored(warehouse), warehouse)
+
+
+def _export(warehouse: Warehouse, args: Arguments) -> None:
+    """Insert what a relational database lacks of the star into its five tables."""
+    options = json.loads(args.options.read_text()) if args.options else {}
+    load.load_database(Star.stored(warehouse), Database(args.url, options, args.connections))
+
+
 def _inspect(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Store a report on the extracts themselves."""
-    return warehouse.publish(args.name, EXTRACT_REPORTS[args.name](_extracts(warehouse.spark, args)))
+    report = EXTRACT_REPORTS[args.name](_extracts(warehouse.spark, args))
+    return warehouse.publish(args.name, report)
 
 
 def _uploads(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -164,6 +189,8 @@ def _evaluate(warehouse: Warehouse, args: Arguments) -> DataFrame:
 def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Let a streaming job catch up with a landing folder, or keep following it."""
     job, landing = STREAMS[args.name], Landing(warehouse.spark, args.landing)
+    if args.history:
+        backfill(job, args.history, landing, warehouse)
     if args.every:
         job.start(landing, warehouse, processingTime=args.every).awaitTermination()
     else:
@@ -172,16 +199,20 @@ def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
 
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
-    """Rewrite a table that has grown by many small additions."""
-    warehouse.compact(args.table)
+    """Rewrite the tables that have grown by additions, and list the folders no longer needed."""
+    with warehouse.transaction() as changes:
+        changes.compact(args.max_folders)
+    for folder in warehouse.obsolete_folders():
+        print(folder)
 
 
 def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="martlet", description="A marketplace data mart on Spark.")
+    parser = argparse.ArgumentParser("martlet", description="A marketplace data mart on Spark.")
     commands = parser.add_subparsers(required=True, metavar="command")
 
     def command(run: Callable, names: Sequence[str] = ()) -> argparse.ArgumentParser:
-        sub = commands.add_parser(run.__name__.lstrip("_"), help=run.__doc__, description=run.__doc__)
+        name = run.__name__.lstrip("_")
+        sub = commands.add_parser(name, help=run.__doc__, description=run.__doc__)
         sub.set_defaults(run=run)
         if names:
             sub.add_argument("name", choices=list(names))
@@ -194,6 +225,7 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load_command, command(_update, EXTRACT_JOBS), command(_inspect, EXTRACT_REPORTS)):
         sub.add_argument("--input", required=True, help="the folder of the extracts")
         sub.add_argument("--format", choices=["csv", "parquet"], default="csv")
+    command(_merge, MERGES).add_argument("--input", required=True, help="the increment's folder")
     command(_uploads, UPLOAD_JOBS).add_argument(
         "--input", required=True, help="the folder of raw_csv_files.parquet"
     )
@@ -214,7 +246,16 @@ def _parser() -> argparse.ArgumentParser:
     stream_command = command(_stream, STREAMS)
     stream_command.add_argument("--landing", required=True, help="the folder that files arrive in")
     stream_command.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
-    command(_compact).add_argument("table")
+    stream_command.add_argument("--history", help="Parquet extracts to start a new landing with")
+
+    export_command = command(_export)
+    export_command.add_argument("--url", required=True, help="the JDBC URL of the database")
+    export_command.add_argument("--options", type=Path, help="a JSON file of Spark JDBC options")
+    export_command.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
+    command(_rekey)
+    command(_compact).add_argument(
+        "--max-folders", type=int, default=1, help="leave tables of this many folders alone"
+    )
     return parser
 
 

@@ -68,7 +68,9 @@ def _text(raw: str) -> str:
 
 def _number_parts(raw: str) -> tuple[str, str, str]:
     """A number's sign, its digits from the first that is not 0, and how many precede the point."""
-    sign, whole, fraction, exponent = (f"regexp_extract({raw}, {_NUMBER}, {n})" for n in range(1, 5))
+    sign, whole, fraction, exponent = (
+        f"regexp_extract({raw}, {_NUMBER}, {group})" for group in range(1, 5)
+    )
     digits = f"ltrim(nullif({whole} || {fraction}, ''), '0')"
     point = f"length({digits}) - length({fraction}) + coalesce(try_cast({exponent} AS DOUBLE), 0)"
     return sign, digits, f"least(greatest({point}, -30), 30)::INTEGER"

@@ -1 +1 @@
-"""Scalar expressions: reading raw text, calendar arithmetic, money and CSV syntax."""
+"""Column functions: reading raw text, calendar arithmetic, money, CSV syntax and business terms."""

@@ -1,4 +1,4 @@
-"""CSV syntax over text held in a column, as SQL fragments.
+"""CSV syntax over text held in a column.
 
 Commas separate fields, LF or CRLF ends a record, and a field that starts with a quote runs to its
 closing quote, with ``""`` standing for one quote. Other quotes and backslashes are ordinary
@@ -7,6 +7,11 @@ whether a file is sound. All repetitions below are possessive: matching takes li
 constant stack, however long a field is.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from martlet.functions.columns import ColumnOrName
+
 _QUOTED_FIELD = r'"[^"]*+(?:""[^"]*+)*+"'
 _BARE_FIELD = r'(?!")(?:[^,\r\n]++|\r(?!\n))*+'
 _FIELD = f"(?>{_QUOTED_FIELD}|{_BARE_FIELD})"
@@ -14,27 +19,27 @@ _RECORD = f"{_FIELD}(?:,{_FIELD})*+"
 _RECORD_END = r"(?:\r?\n|\z)"
 
 
-def without_byte_order_mark(text: str) -> str:
+def without_byte_order_mark(text: ColumnOrName) -> Column:
     """The text without a leading byte-order mark."""
-    return rf"regexp_replace({text}, r'\A\x{{FEFF}}', '')"
+    return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
-def is_well_quoted(text: str) -> str:
+def is_well_quoted(text: ColumnOrName) -> Column:
     """Whether every quoted field closes, and a comma or the record's end follows it."""
-    return rf"({text} RLIKE r'\A(?:{_RECORD}{_RECORD_END})*+\z')"
+    return F.regexp_like(text, F.lit(rf"\A(?:{_RECORD}{_RECORD_END})*+\z"))
 
 
-def split_records(text: str) -> str:
+def split_records(text: ColumnOrName) -> Column:
     """The records up to the first broken quote, as an array of text, without empty lines."""
-    return rf"array_remove(regexp_extract_all({text}, r'\G({_RECORD}){_RECORD_END}', 1), '')"
+    return F.array_remove(F.regexp_extract_all(text, F.lit(rf"\G({_RECORD}){_RECORD_END}")), "")
 
 
-def split_fields(record: str) -> str:
+def split_fields(record: ColumnOrName) -> Column:
     """The fields of one record, as an array of text that is still quoted."""
-    return rf"regexp_extract_all({record} || ',', r'\G({_FIELD}),', 1)"
+    return F.regexp_extract_all(F.concat(record, F.lit(",")), F.lit(rf"\G({_FIELD}),"))
 
 
-def unquote(field: str) -> str:
+def unquote(field: Column) -> Column:
     """The value that one field stands for."""
-    inner = f"substr({field}, 2, length({field}) - 2)"
-    return f"""IF(startswith({field}, '"'), replace({inner}, '""', '"'), {field})"""
+    inner = F.replace(F.substring(field, 2, F.length(field) - 2), F.lit('""'), F.lit('"'))
+    return F.when(field.startswith('"'), inner).otherwise(field)

@@ -1,38 +1,43 @@
-"""Calendar arithmetic on timestamps without zone, as SQL fragments.
+"""Calendar arithmetic on timestamps without zone.
 
-``date_trunc`` and ``timestampdiff`` pass through the session's time zone, where daylight saving
-can move a wall-clock time. These fragments give the same result in every zone.
+``date_trunc`` and ``timestamp_diff`` pass through the session's time zone, where daylight saving
+can move a wall-clock time. These functions give the same result in every zone.
 """
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
+from martlet.functions.columns import ColumnOrName, as_column
+
 SECONDS_PER_HOUR = 3_600
 SECONDS_PER_DAY = 86_400
 
 
-def month_start(time: str) -> str:
+def month_start(time: ColumnOrName) -> Column:
     """Midnight on the first day of the month."""
-    return f"CAST(trunc(date({time}), 'MONTH') AS TIMESTAMP_NTZ)"
+    return F.trunc(F.to_date(time), "month").cast("timestamp_ntz")
 
 
-def month_label(time: str) -> str:
+def month_label(time: ColumnOrName) -> Column:
     """The month as ``yyyy-MM``."""
-    return f"left(string(date({time})), 7)"
+    return F.substring(F.to_date(time).cast("string"), 1, len("yyyy-MM"))
 
 
-def hour_start(time: str) -> str:
+def hour_start(time: ColumnOrName) -> Column:
     """The start of the clock hour."""
-    return f"(CAST(date({time}) AS TIMESTAMP_NTZ) + make_dt_interval(0, hour({time})))"
+    return F.to_date(time).cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
 
 
-def month_index(time: str) -> str:
+def month_index(time: ColumnOrName) -> Column:
     """Months since year zero, so that a difference counts calendar months."""
-    return f"(year({time}) * 12 + month({time}))"
+    return F.year(time) * 12 + F.month(time)
 
 
-def elapsed_seconds(start: str, end: str) -> str:
-    """Whole seconds from ``start`` to ``end``; null if either is null or ``end`` comes first."""
-    return f"IF({end} >= {start}, CAST({end} - {start} AS BIGINT), NULL)"
+def seconds_between(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end``, negative if ``end`` comes first."""
+    return (as_column(end) - as_column(start)).cast("bigint")
 
 
-def days_between(start: str, end: str) -> str:
-    """Fractional days from ``start`` to ``end``, negative if ``end`` comes first."""
-    return f"(CAST({end} - {start} AS BIGINT) / {SECONDS_PER_DAY})"
+def elapsed_seconds(start: ColumnOrName, end: ColumnOrName) -> Column:
+    """Whole seconds from ``start`` to ``end``; null if either is null or ``end`` comes first."""
+    return F.when(as_column(end) >= as_column(start), seconds_between(start, end))

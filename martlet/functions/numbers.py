@@ -1,49 +1,62 @@
-"""Exact sums, means and ratios, as SQL fragments."""
+"""Exact sums, means and ratios."""
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
-def money(amount: str) -> str:
-    """An amount in the type that all totals are reported in."""
-    return f"CAST({amount} AS DECIMAL(18, 2))"
+from martlet.functions.columns import ColumnOrName, as_column
 
+# The type in which all totals are reported.
+MONEY = "decimal(18,2)"
 
-def money_sum(amount: str) -> str:
+
+def money_sum(amount: ColumnOrName) -> Column:
     """The total of the amounts; null if there is none."""
-    return money(f"sum({amount})")
+    return F.sum(amount).cast(MONEY)
 
 
-def money_sum_or_zero(amount: str) -> str:
-    """The total of the amounts; 0.00 if there is none."""
-    return money(f"coalesce(sum({amount}), 0)")
+def sum_or_zero(value: ColumnOrName, where: Column | None = None) -> Column:
+    """The total of the values, or only of those ``where`` a condition holds; 0 if there is none."""
+    return F.zeroifnull(F.sum(value if where is None else F.when(where, as_column(value))))
 
 
-def ratio(numerator: str, denominator: str) -> str:
+def ratio(numerator: ColumnOrName, denominator: ColumnOrName) -> Column:
     """A quotient as a double, null if the denominator is 0. Decimal division would round it."""
-    return f"try_divide(double({numerator}), double({denominator}))"
+    return F.try_divide(as_column(numerator).cast("double"), denominator)
+
+
+def exact_mean(value: ColumnOrName) -> Column:
+    """The mean of decimals, summed exactly so that partitioning cannot change it."""
+    return ratio(F.sum(value), F.count(value))
+
+
+def at_least_zero(value: ColumnOrName) -> Column:
+    """The value, or 0 if it is negative or null."""
+    return F.greatest(value, F.lit(0))
 
 
-def exact_mean(value: str) -> str:
-    """The mean of decimals or integers, summed exactly so that partitioning cannot change it."""
-    return ratio(f"sum({value})", f"count({value})")
+def whole_quotient(dividend: ColumnOrName, divisor: ColumnOrName) -> Column:
+    """An exact quotient as a bigint, rounded towards zero."""
+    return F.call_function("div", dividend, divisor)
 
 
-def divide_half_even(total: str, count: str) -> str:
+def divide_half_even(total: Column, count: Column) -> Column:
     """An integer quotient with halves rounded to the even neighbour; null if ``count`` is 0.
 
     A double tells a half from its neighbours as long as the total is below 2^52. Only beyond that
     is the much slower decimal arithmetic needed.
     """
-    remainder = f"pmod({total}, {count})"
-    floor = f"(({total} - {remainder}) DIV {count})"
-    return f"""CASE
-        WHEN {count} = 0 THEN NULL
-        WHEN abs(double({total})) < {2**52} THEN bigint(rint(double({total}) / {count}))
-        ELSE {floor} + int(2 * {remainder} + ({floor} & 1) > {count})
-    END"""
+    remainder = F.pmod(total, count)
+    floor = whole_quotient(total - remainder, count)
+    rounds_up = remainder * 2 + floor.bitwiseAND(1) > count
+    approximate = total.cast("double")
+    return F.when(
+        F.abs(approximate) < 2**52, F.rint(F.try_divide(approximate, count)).cast("bigint")
+    ).when(count > 0, floor + rounds_up.cast("int"))
 
 
-def multiply_divide(one: str, other: str, divisor: str) -> str:
+def multiply_divide(one: Column, other: Column, divisor: Column) -> Column:
     """``one * other / divisor`` of bigints, rounded towards zero, even if the product overflows."""
-    return f"""coalesce(
-        try_multiply({one}, {other}) DIV {divisor},
-        CAST({one} AS DECIMAL(19, 0)) * ({other}) DIV {divisor}
-    )"""
+    return F.coalesce(
+        whole_quotient(F.try_multiply(one, other), divisor),
+        whole_quotient(one.cast("decimal(19,0)") * other, divisor),
+    )

@@ -4,13 +4,16 @@ Reading is lenient: text that is not a value of the column's kind becomes null a
 job. Spark's own casts are both too generous (``1d`` is a double, ``2023-05`` a timestamp) and too
 strict (``12.0`` is no bigint), so every cast sits behind a pattern.
 
-The rules are SQL fragments, so that a source with many columns is typed by one ``selectExpr``.
-``raw`` is always a column name or a SQL expression of type string.
+The rules apply to every column of every source. They are written in SQL because Spark parses one in
+a single call, where building it from ``Column`` operators would take dozens.
 """
 
 from collections.abc import Callable
 from dataclasses import dataclass
 
+from pyspark.sql import Column
+from pyspark.sql import functions as F
+
 # The spellings of "no value" that spreadsheets and dataframe tools write. Matched exactly.
 MISSING_TOKENS = (
     "",
@@ -33,6 +36,7 @@ MISSING_TOKENS = (
     "nan",
     "null",
 )
+_LONGEST_TOKEN = max(map(len, MISSING_TOKENS))
 
 _NUMBER = r"\A\s*+[+-]?(?:\d++\.?\d*+|\.\d++)(?:[eE][+-]?\d++)?\s*+\z"
 _ZERO = r"\A(?![^eE]*[1-9])" + _NUMBER
@@ -44,74 +48,79 @@ _TIME = r"\A\d{4}-\d\d-\d\d \d\d:\d\d:\d\d\z"
 _TIME_AFTER_YEAR_ZERO = r"\A(?!0000)" + _TIME
 
 
-def is_missing(raw: str) -> str:
-    """True for null and for the missing-value tokens; never null itself."""
-    tokens = ", ".join(f"'{token}'" for token in MISSING_TOKENS)
-    return f"({raw} IS NULL OR {raw} IN ({tokens}))"
-
-
-def read_text(raw: str) -> str:
-    """The text exactly as written, or null if it is missing."""
-    return f"IF({is_missing(raw)}, NULL, {raw})"
+def _text_sql(raw: str) -> str:
+    """The text exactly as written, unless it is missing. Its length settles most values."""
+    is_token = f"octet_length({raw}) <= {_LONGEST_TOKEN} AND {raw} IN {MISSING_TOKENS}"
+    return f"IF({is_token}, NULL, {raw})"
 
 
-def read_integer(raw: str) -> str:
+def _integer_sql(raw: str) -> str:
     """A bigint for any number whose exact value is whole and fits: ``007``, ``12.0``, ``1e3``.
 
     Such a number has at most 19 significant digits, so decimal(38,19) holds it without rounding.
     The magnitude is checked as a double first, because rescaling ``1e-999999999`` as a decimal
-    would stall the task.
+    would stall the task. A single digit, the most common value by far, needs no pattern.
     """
-    exact = f"try_cast({raw} AS DECIMAL(38, 19))"
+    exact, magnitude = f"try_cast({raw} AS DECIMAL(38, 19))", f"abs(try_cast({raw} AS DOUBLE))"
     return f"""CASE
-        WHEN {raw} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({raw} AS BIGINT)
+        WHEN octet_length({raw}) = 1 AND {raw} >= '0' AND {raw} <= '9'
+            OR {raw} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({raw} AS BIGINT)
         WHEN {raw} RLIKE r'{_ZERO}' THEN 0L
         WHEN {raw} RLIKE r'{_UP_TO_19_SIGNIFICANT_DIGITS}' THEN CASE
-            WHEN {_magnitude(raw)} < 1 OR {_magnitude(raw)} > 1e19 THEN NULL
+            WHEN {magnitude} < 1 OR {magnitude} > 1e19 THEN NULL
             WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
         END
     END"""
 
 
-def read_amount(raw: str) -> str:
+def _amount_sql(raw: str) -> str:
     """A decimal(12,2) for any number that fits, with half cents rounded away from zero."""
+    magnitude = f"abs(try_cast({raw} AS DOUBLE))"
     return f"""CASE
         WHEN {raw} RLIKE r'{_PLAIN_AMOUNT}' THEN CAST({raw} AS DECIMAL(12, 2))
         WHEN {raw} RLIKE r'{_NUMBER}' THEN CASE
-            WHEN {_magnitude(raw)} < 1e-3 THEN CAST(0 AS DECIMAL(12, 2))
-            WHEN {_magnitude(raw)} < 1e11 THEN try_cast({raw} AS DECIMAL(12, 2))
+            WHEN {magnitude} < 1e-3 THEN CAST(0 AS DECIMAL(12, 2))
+            WHEN {magnitude} < 1e11 THEN try_cast({raw} AS DECIMAL(12, 2))
         END
     END"""
 
 
-def read_time(raw: str) -> str:
+def _time_sql(raw: str) -> str:
     """A timestamp without zone for a real calendar time written as ``yyyy-MM-dd HH:mm:ss``."""
     return f"IF({raw} RLIKE r'{_TIME_AFTER_YEAR_ZERO}', try_cast({raw} AS TIMESTAMP_NTZ), NULL)"
 
 
-def _magnitude(raw: str) -> str:
-    return f"abs(try_cast({raw} AS DOUBLE))"
+def is_missing(column: str) -> Column:
+    """True where the named text column holds null or a missing-value token; never null itself."""
+    return F.isnull(F.expr(_text_sql(column)))
 
 
 @dataclass(frozen=True)
 class Kind:
-    """A kind of column: how to read it, and how to say why a value could not be read."""
+    """A kind of column: how to read it, and how to say why a value could not be read.
 
-    read: Callable[[str], str]
+    Unreadable text that matches ``shape`` is a ``wrong_value``, any other a ``wrong_shape``.
+    """
+
+    sql: Callable[[str], str]
     shape: str = ""
     wrong_value: str = ""
     wrong_shape: str = ""
 
-    def fault(self, raw: str) -> str:
+    def read(self, column: str) -> Column:
+        """The value that the named text column stands for; null if it is missing or unreadable."""
+        return F.expr(self.sql(column))
+
+    def fault(self, column: str) -> Column:
         """The reason why a value that is not missing reads as null; null for all other values."""
-        return f"""CASE
-            WHEN {is_missing(raw)} OR {self.read(raw)} IS NOT NULL THEN NULL
-            WHEN {raw} RLIKE r'{self.shape}' THEN '{self.wrong_value}'
-            ELSE '{self.wrong_shape}'
-        END"""
+        return (
+            F.when(F.isnotnull(self.read(column)) | is_missing(column), None)
+            .when(F.regexp_like(column, F.lit(self.shape)), self.wrong_value)
+            .otherwise(self.wrong_shape)
+        )
 
 
-TEXT = Kind(read_text)
-INTEGER = Kind(read_integer, f"{_NUMBER}|{_INFINITY}", "unfit_integer", "not_a_number")
-AMOUNT = Kind(read_amount, _NUMBER, "amount_too_large", "not_a_number")
-TIME = Kind(read_time, _TIME, "impossible_time", "bad_time_format")
+TEXT = Kind(_text_sql)
+INTEGER = Kind(_integer_sql, f"{_NUMBER}|{_INFINITY}", "unfit_integer", "not_a_number")
+AMOUNT = Kind(_amount_sql, _NUMBER, "amount_too_large", "not_a_number")
+TIME = Kind(_time_sql, _TIME, "impossible_time", "bad_time_format")

@@ -1,26 +1,29 @@
 """Forecasting daily orders per customer state.
 
 A state's demand is a straight line, fitted with more weight on recent days, times a weekday factor
-that all states share. Sales peaks are left out of the fit. The line has a closed form, so all states
-are fitted by one aggregation.
+that all states share. Sales peaks are left out of the fit. The line has a closed form, so all
+states are fitted by one aggregation.
 """
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from martlet.functions.numbers import ratio
+from martlet.functions.numbers import at_least_zero, ratio, sum_or_zero
 from martlet.models.quality import publish_quality
-from martlet.operators.frames import aggregate, project
+from martlet.operators.frames import union_all
 from martlet.plans.star import Star
-from martlet.session import materialize
 from martlet.sources.catalog import PURCHASED
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Warehouse
 
 FORECAST_TABLE = "daily_order_forecast"
 DEFAULT_START = date(2023, 12, 4)
 
 _HALF_LIFE_DAYS = 182
+# A day's usual count is the median of its weekday over this many weeks before and after.
+_USUAL_WEEKS = 4
 # A day is a peak if it exceeds the usual count by this share plus this many standard deviations.
 _PEAK_SHARE = 0.25
 _PEAK_DEVIATIONS = 3
@@ -33,18 +36,21 @@ def forecast_daily_orders(
 
     Actual orders stand beside it, and the report gives the daily totals' error as a share of them.
     """
-    orders = project(
-        star.orders("customer_state", PURCHASED).dropna(),
-        "customer_state",
-        day=f"datediff(date({PURCHASED}), DATE '{start}')",
+    counts = materialize(
+        star.orders("customer_state", PURCHASED)
+        .dropna()
+        .groupBy("customer_state", F.datediff(F.to_date(PURCHASED), F.lit(start)).alias("day"))
+        .agg(F.count("*").alias("orders"))
     )
-    counts = materialize(aggregate(orders, "customer_state", "day", orders="count(*)"))
-    forecast = project(
-        _extrapolate(counts.where("day < 0"), days).join(counts, ["customer_state", "day"], "left"),
-        "customer_state",
-        forecast_date=f"DATE '{start}' + day",
-        forecast_orders="forecast_orders",
-        actual_orders="coalesce(orders, 0)",
+    forecast = (
+        _extrapolate(counts.where("day < 0"), days)
+        .join(counts, ["customer_state", "day"], "left")
+        .select(
+            "customer_state",
+            F.date_add(F.lit(start), "day").alias("forecast_date"),
+            "forecast_orders",
+            F.zeroifnull("orders").alias("actual_orders"),
+        )
     )
     with warehouse.transaction() as changes:
         stored = changes.replace(FORECAST_TABLE, forecast)
@@ -55,22 +61,25 @@ def forecast_daily_orders(
 def _extrapolate(history: DataFrame, days: int) -> DataFrame:
     """``forecast_orders`` per state for the days from 0, given ``orders`` on the days before."""
     calendar = materialize(_weighted_calendar(history))
-    factors = aggregate(
-        calendar, "weekday", factor=ratio("sum(weight * total)", "sum(weight * mean_total)")
+    weight, orders, offset = F.col("weight"), F.col("orders"), F.col("day") - F.col("centre")
+    factors = calendar.groupBy("weekday").agg(
+        ratio(F.sum(weight * F.col("total")), F.sum(weight * F.col("mean_total"))).alias("factor")
     )
-    lines = aggregate(
-        history.join(calendar, "day"),
-        "customer_state",
-        centre="max(centre)",
-        level="sum(weight * orders)",
-        slope=f"coalesce({ratio('sum(weight * (day - centre) * orders)', 'max(spread)')}, 0)",
+    lines = (
+        history.join(calendar, "day")
+        .groupBy("customer_state", "centre")
+        .agg(
+            F.sum(weight * orders).alias("level"),
+            F.zeroifnull(ratio(F.sum(weight * offset * orders), F.max("spread"))).alias("slope"),
+        )
     )
-    ahead = lines.selectExpr("*", f"explode(sequence(0, {days - 1})) AS day")
-    return project(
-        project(ahead, "*", weekday="day % 7").join(factors, "weekday", "left"),
-        "customer_state",
-        "day",
-        forecast_orders="greatest(level + slope * (day - centre), 0) * coalesce(factor, 1)",
+    trend = at_least_zero(F.col("level") + F.col("slope") * offset)
+    return (
+        lines.withColumn("day", F.explode(F.sequence(F.lit(0), F.lit(days - 1))))
+        .withColumn("weekday", F.pmod("day", 7))
+        .join(factors, "weekday", "left")
+        .withColumn("forecast_orders", trend * F.coalesce("factor", F.lit(1)))
+        .select("customer_state", "day", "forecast_orders")
     )
 
 
@@ -79,33 +88,36 @@ def _weighted_calendar(history: DataFrame) -> DataFrame:
 
     It has one row per calendar day, so its windows are small however many orders there are.
     """
-    all_days = aggregate(history, first="min(day)").selectExpr(
-        "explode(sequence(first, -1)) AS day", "0L AS orders"
+    day, total, weight = F.col("day"), F.col("total"), F.col("weight")
+    every_day = history.agg(F.min(day).alias("first_day")).select(
+        F.explode(F.sequence("first_day", F.lit(-1))).alias("day")
     )
-    totals = aggregate(history.select("day", "orders").union(all_days), "day", total="sum(orders)")
-    compared = project(
-        project(totals, "*", weekday="pmod(day, 7)"),
-        "*",
-        usual="""percentile(total, 0.5) OVER (
-            PARTITION BY weekday ORDER BY day ROWS BETWEEN 4 PRECEDING AND 4 FOLLOWING)""",
+    nearby = Window.partitionBy("weekday").orderBy(day).rowsBetween(-_USUAL_WEEKS, _USUAL_WEEKS)
+    usual = F.percentile(total, 0.5).over(nearby)
+    is_peak = total > usual * (1 + _PEAK_SHARE) + _PEAK_DEVIATIONS * F.sqrt(usual + 1)
+    all_days = Window.partitionBy()
+    return (
+        union_all([history, every_day])
+        .groupBy(day)
+        .agg(sum_or_zero("orders").alias("total"))
+        .withColumn("weekday", F.pmod(day, 7))
+        .withColumn("weight", F.when(is_peak, 0).otherwise(F.pow(2, day / _HALF_LIFE_DAYS)))
+        .withColumn("weight", weight / F.sum(weight).over(all_days))
+        .withColumn("centre", F.sum(weight * day).over(all_days))
+        .withColumn("mean_total", F.sum(weight * total).over(all_days))
+        .withColumn("spread", F.sum(weight * (day - F.col("centre")) ** 2).over(all_days))
     )
-    is_peak = f"total > usual * {1 + _PEAK_SHARE} + {_PEAK_DEVIATIONS} * sqrt(usual + 1)"
-    aged = project(compared, "*", recency=f"IF({is_peak}, 0, pow(2, day / {_HALF_LIFE_DAYS}))")
-    weighted = project(aged, "day", "weekday", "total", weight="recency / sum(recency) OVER ()")
-    centred = project(
-        weighted, "*", centre="sum(weight * day) OVER ()", mean_total="sum(weight * total) OVER ()"
-    )
-    return project(centred, "*", spread="sum(weight * pow(day - centre, 2)) OVER ()")
 
 
 def _error_report(forecast: DataFrame) -> DataFrame:
-    totals = aggregate(
-        forecast, "forecast_date", forecast="sum(forecast_orders)", actual="sum(actual_orders)"
-    )
-    return aggregate(
-        totals,
-        actual_orders="coalesce(sum(actual), 0)",
-        error_share=ratio("sum(abs(forecast - actual))", "sum(actual)"),
+    error = F.abs(F.sum("forecast_orders") - F.sum("actual_orders"))
+    return (
+        forecast.groupBy("forecast_date")
+        .agg(error.alias("error"), F.sum("actual_orders").alias("actual"))
+        .agg(
+            sum_or_zero("actual").alias("actual_orders"),
+            ratio(F.sum("error"), F.sum("actual")).alias("error_share"),
+        )
     )
 
 

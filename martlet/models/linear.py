@@ -11,14 +11,18 @@ from dataclasses import dataclass
 from functools import partial
 
 from pyspark.ml import Estimator
-from pyspark.ml.feature import VectorAssembler
-from pyspark.sql import DataFrame
+from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.functions import array_to_vector
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate, from_records, project
+from martlet.functions.numbers import at_least_zero
+from martlet.operators.frames import from_records
 from martlet.operators.joins import lookup
-from martlet.session import concurrently, materialize
-from martlet.sources.warehouse import Snapshot, Transaction
+from martlet.session import concurrently
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Snapshot, Transaction
 
 # An effect counts as if this many more examples had shown none.
 _SHRINKAGE = 5
@@ -27,42 +31,54 @@ _INTERCEPT = "intercept"
 _LINEAR_LIMIT = 30
 
 
+@dataclass(frozen=True)
+class Family:
+    """The ``target`` that is fitted in place of a label, and the way back to a ``prediction``."""
+
+    target: Callable[[Column], Column]
+    prediction: Callable[[Column], Column]
+    estimator: Callable[[], Estimator]
+
+
+# The chance of a yes or no label.
+LOGISTIC = Family(
+    target=lambda label: label.cast("double"),
+    prediction=lambda linear: 1 / (1 + F.exp(-linear)),
+    estimator=partial(LogisticRegression, family="binomial", regParam=1e-3, tol=1e-4),
+)
+# Durations and costs are fitted as logarithms, where a wild value has little pull.
+LOG_LINEAR = Family(
+    target=lambda label: F.log1p(at_least_zero(label)),
+    prediction=lambda linear: at_least_zero(F.expm1(linear)),
+    estimator=partial(LinearRegression, solver="normal", regParam=1e-4),
+)
+
+
 @dataclass(frozen=True)
 class LinearModel:
     """What to learn from *observations*, of which each example, named by ``key``, has one or more.
 
-    Observations hold a ``label``, the same for all of an example, and the ``ids``. ``target`` is
-    the SQL that turns the label into the number to be fitted. ``features`` are SQL aggregates over
-    an example's observations, which may use ``<id>_effect``; null counts as 0. ``prediction`` is
-    the SQL that turns the ``linear`` term back into a prediction of the label.
+    Observations hold a ``label``, the same for all of an example, and the ``ids``. ``features``
+    gives named aggregates over an example's observations, which may use ``<id>_effect``. A feature
+    that is null counts as 0.
     """
 
     name: str
     key: tuple[str, ...]
     ids: tuple[str, ...]
-    features: Mapping[str, str]
-    target: str
-    prediction: str
-    estimator: Callable[[], Estimator]
+    features: Callable[[], Mapping[str, Column]]
+    family: Family
 
     def train(self, changes: Transaction, observations: DataFrame) -> None:
         """Learn from the labelled ``observations``, which are read several times, and store it."""
-        labelled = project(observations.where("label IS NOT NULL"), "*", target=self.target)
-        mean = aggregate(labelled, mean="avg(target)").first().mean
-        centred = labelled.withColumn("deviation", F.col("target") - (mean or 0.0))
+        target = self.family.target(F.col("label"))
+        labelled = observations.where("label IS NOT NULL")
+        mean = labelled.agg(F.avg(target)).first()[0]
+        centred = labelled.withColumn("deviation", target - (mean or 0.0))
         jobs = (partial(self._store_effects, changes, centred, column) for column in self.ids)
         concurrently(changes.spark, jobs)
 
-        weights = {_INTERCEPT: 0.0}
-        if mean is not None:
-            # An example's own label is taken out of its effects, or the model would trust them too much.
-            effect = f"(total - deviation) / (examples - 1 + {_SHRINKAGE})"
-            examples = materialize(self._examples(changes, centred, effect))
-            vectors = VectorAssembler(inputCols=list(self.features), outputCol="features")
-            fitted = self.estimator().fit(
-                project(vectors.transform(examples), "features", label=self.target)
-            )
-            weights = dict(zip(self.features, fitted.coefficients)) | {_INTERCEPT: fitted.intercept}
+        weights = {_INTERCEPT: 0.0} if mean is None else self._fit(changes, centred, target)
         lines = [{"feature": name, "weight": float(weight)} for name, weight in weights.items()]
         table = from_records(changes.spark, lines, "feature STRING, weight DOUBLE")
         changes.replace(f"{self.name}_weights", table)
@@ -74,21 +90,38 @@ class LinearModel:
         for feature, weight in weights.items():
             linear += F.col(feature) * weight
         bounded = F.greatest(F.least(linear, F.lit(_LINEAR_LIMIT)), F.lit(-_LINEAR_LIMIT))
-        examples = self._examples(published, observations, f"total / (examples + {_SHRINKAGE})")
-        return project(
-            examples.withColumn("linear", bounded), *self.key, "label", prediction=self.prediction
+        effect = F.col("total") / (F.col("examples") + _SHRINKAGE)
+        return self._examples(published, observations, effect).select(
+            *self.key, "label", self.family.prediction(bounded).alias("prediction")
         )
 
     def _store_effects(self, changes: Transaction, centred: DataFrame, column: str) -> None:
         once_per_example = centred.select(*self.key, column, "deviation").dropna().distinct()
-        sums = aggregate(once_per_example, column, total="sum(deviation)", examples="count(*)")
+        sums = once_per_example.groupBy(column).agg(
+            F.sum("deviation").alias("total"), F.count("*").alias("examples")
+        )
         changes.replace(f"{self.name}_{column}_effects", sums)
 
-    def _examples(self, published: Snapshot, observations: DataFrame, effect: str) -> DataFrame:
+    def _fit(self, changes: Transaction, centred: DataFrame, target: Column) -> dict[str, float]:
+        # An example's own label is taken out of its effects, or the model would overrate them.
+        effect = (F.col("total") - F.col("deviation")) / (F.col("examples") - 1 + _SHRINKAGE)
+        examples = materialize(self._examples(changes, centred, effect).drop(*self.key))
+        names = [name for name in examples.columns if name != "label"]
+        vector = array_to_vector(F.array(names))
+        fitted = self.family.estimator().fit(
+            examples.select(vector.alias("features"), target.alias("label"))
+        )
+        return dict(zip(names, fitted.coefficients)) | {_INTERCEPT: fitted.intercept}
+
+    def _examples(self, published: Snapshot, observations: DataFrame, effect: Column) -> DataFrame:
         for column in self.ids:
-            sums = published.read(f"{self.name}_{column}_effects")
-            observations = lookup(observations, sums, [column]).selectExpr(
-                *observations.columns, f"{effect} AS {column}_effect"
+            observations = (
+                lookup(observations, published.read(f"{self.name}_{column}_effects"), [column])
+                .withColumn(f"{column}_effect", effect)
+                .drop("total", "examples")
             )
-        values = {name: f"coalesce(double({sql}), 0D)" for name, sql in self.features.items()}
-        return aggregate(observations, *self.key, "label", **values)
+        values = (
+            F.zeroifnull(feature.cast("double")).alias(name)
+            for name, feature in self.features().items()
+        )
+        return observations.groupBy(*self.key, "label").agg(*values)

@@ -5,119 +5,111 @@ the later orders with the stored model, and publishes the predictions beside a r
 they match what really happened.
 """
 
-from collections.abc import Callable
+import math
 from datetime import date
-from functools import partial
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.regression import LinearRegression
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.dates import SECONDS_PER_DAY, days_between, elapsed_seconds
-from martlet.models.linear import LinearModel
+from martlet.functions.dates import SECONDS_PER_DAY, elapsed_seconds, seconds_between
+from martlet.functions.numbers import at_least_zero
+from martlet.functions.terms import is_called_off, is_low_score
+from martlet.models.linear import LOG_LINEAR, LOGISTIC, LinearModel
 from martlet.models.quality import error_report, publish_quality, ranking_report
-from martlet.operators.frames import project
 from martlet.plans.star import Star
-from martlet.session import materialize
-from martlet.sources.catalog import (
-    DELIVERED,
-    ESTIMATED,
-    IS_CALLED_OFF,
-    IS_LOW_SCORE,
-    PURCHASED,
-    SHIPPED,
-)
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.catalog import DELIVERED, ESTIMATED, PURCHASED, SHIPPED
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Warehouse
 
 DEFAULT_CUTOFF = date(2023, 10, 1)
 
 _STATES = ("seller_state", "customer_state")
-_ROUTE = "concat(seller_state, ' to ', customer_state)"
 _SIDES = ("product_length_cm", "product_height_cm", "product_width_cm")
 
-# Durations and costs are fitted as logarithms, where a wild value has little pull.
-_LOG_REGRESSION = {
-    "target": "ln(1 + greatest(double(label), 0))",
-    "prediction": "greatest(exp(linear) - 1, 0)",
-    "estimator": partial(LinearRegression, solver="normal", regParam=1e-4),
-}
+
+def _review_features() -> dict[str, Column]:
+    status, delay = F.col("order_status"), F.max("delay_days")
+    return {
+        "undelivered": F.max("undelivered"),
+        "unshipped": F.max("unshipped"),
+        "called_off": F.max(is_called_off()),
+        "stuck": F.max(status.isin("invoiced", "processing")),
+        "said_delivered": F.max(status == "delivered"),
+        "late": delay >= 1,
+        "lateness": F.log(F.least(F.greatest(delay, F.lit(1)), F.lit(30))),
+        "size": F.log(F.count("*")),
+        "first_seller": F.min_by("seller_id_effect", "order_item_id"),
+        "worst_seller": F.max("seller_id_effect"),
+        "mean_seller": F.avg("seller_id_effect"),
+    }
+
+
+def _delivery_features() -> dict[str, Column]:
+    promised_days = F.max("promised_days")
+    return {
+        "promised": F.log1p(promised_days),
+        "unpromised": F.isnull(promised_days),
+        "first_route": F.min_by("route_effect", "order_item_id"),
+        "slowest_route": F.max("route_effect"),
+        "mean_route": F.avg("route_effect"),
+        "first_seller": F.min_by("seller_id_effect", "order_item_id"),
+        "slowest_seller": F.max("seller_id_effect"),
+        "within_state": F.min(_is_within_state()),
+    }
+
+
+def _freight_features() -> dict[str, Column]:
+    heaviness, bulk, distance = F.col("heaviness"), F.col("bulk"), F.col("route_effect")
+    of_item = {
+        "heaviness": heaviness,
+        "heaviness_squared": heaviness * heaviness,
+        "unweighed": F.isnull(heaviness),
+        "bulk": bulk,
+        "bulk_if_unweighed": F.when(F.isnull(heaviness), bulk),
+        "unmeasured": F.isnull(bulk),
+        "worth": F.log1p(at_least_zero("price")),
+        "distance": distance,
+        "heavy_distance": heaviness * distance,
+        "origin": F.col("seller_state_effect"),
+        "destination": F.col("customer_state_effect"),
+        "within_state": _is_within_state(),
+    }
+    return {name: F.max(value) for name, value in of_item.items()}
+
 
 LOW_REVIEW = LinearModel(
-    "low_review",
-    key=("order_id",),
-    ids=("seller_id",),
-    features={
-        "undelivered": "max(int(undelivered))",
-        "unshipped": "max(int(unshipped))",
-        "called_off": f"max(int({IS_CALLED_OFF}))",
-        "stuck": "max(int(order_status IN ('invoiced', 'processing')))",
-        "said_delivered": "max(int(order_status = 'delivered'))",
-        "late": "max(int(delay >= 1))",
-        "lateness": "ln(least(greatest(max(delay), 1), 30))",
-        "size": "ln(count(*))",
-        "first_seller": "min_by(seller_id_effect, order_item_id)",
-        "worst_seller": "max(seller_id_effect)",
-        "mean_seller": "avg(seller_id_effect)",
-    },
-    target="double(label)",
-    prediction="1 / (1 + exp(-linear))",
-    estimator=partial(LogisticRegression, family="binomial", regParam=1e-3, tol=1e-4),
+    "low_review", key=("order_id",), ids=("seller_id",), features=_review_features, family=LOGISTIC
 )
-
 DELIVERY_DAYS = LinearModel(
     "delivery_days",
     key=("order_id",),
     ids=("seller_id", "route"),
-    features={
-        "promised": "ln(1 + max(promised_days))",
-        "unpromised": "int(max(promised_days) IS NULL)",
-        "first_route": "min_by(route_effect, order_item_id)",
-        "slowest_route": "max(route_effect)",
-        "mean_route": "avg(route_effect)",
-        "first_seller": "min_by(seller_id_effect, order_item_id)",
-        "slowest_seller": "max(seller_id_effect)",
-        "within_state": "min(int(seller_state = customer_state))",
-    },
-    **_LOG_REGRESSION,
+    features=_delivery_features,
+    family=LOG_LINEAR,
 )
-
 ITEM_FREIGHT = LinearModel(
     "item_freight",
     key=("order_id", "order_item_id"),
     ids=("route", *_STATES),
-    features={
-        "heaviness": "max(heaviness)",
-        "heaviness_squared": "max(heaviness * heaviness)",
-        "unweighed": "max(int(heaviness IS NULL))",
-        "bulk": "max(bulk)",
-        "bulk_if_unweighed": "max(IF(heaviness IS NULL, bulk, 0))",
-        "unmeasured": "max(int(bulk IS NULL))",
-        "worth": "max(ln(1 + greatest(price, 0)))",
-        "distance": "max(route_effect)",
-        "heavy_distance": "max(heaviness * route_effect)",
-        "origin": "max(seller_state_effect)",
-        "destination": "max(customer_state_effect)",
-        "within_state": "max(int(seller_state = customer_state))",
-    },
-    **_LOG_REGRESSION,
+    features=_freight_features,
+    family=LOG_LINEAR,
 )
 
 
-def predict_low_review(star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_low_review(
+    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The chance that each later order scores 2 or less, from its delivery and its sellers."""
     kept = ("order_id", "order_item_id", "seller_id", "order_status", PURCHASED)
-    observations = project(
-        star.items(*kept, SHIPPED, DELIVERED, ESTIMATED, "review_score"),
+    observations = star.items(*kept, SHIPPED, DELIVERED, ESTIMATED, "review_score").select(
         *kept,
-        label=IS_LOW_SCORE,
-        undelivered=f"{DELIVERED} IS NULL",
-        unshipped=f"{SHIPPED} IS NULL",
-        delay=days_between(ESTIMATED, DELIVERED),
+        is_low_score().alias("label"),
+        F.isnull(DELIVERED).alias("undelivered"),
+        F.isnull(SHIPPED).alias("unshipped"),
+        (seconds_between(ESTIMATED, DELIVERED) / SECONDS_PER_DAY).alias("delay_days"),
     )
-    scored = _train_and_score(
-        LOW_REVIEW, observations, warehouse, cutoff, lambda _, scored: ranking_report(scored)
-    )
-    return project(scored, "order_id", low_probability="prediction", is_low="label")
+    scored = _train_and_score(LOW_REVIEW, observations, warehouse, cutoff)
+    return scored.selectExpr("order_id", "prediction AS low_probability", "label AS is_low")
 
 
 def predict_delivery_days(
@@ -125,52 +117,62 @@ def predict_delivery_days(
 ) -> DataFrame:
     """The days until each later order arrives, from only what is known when it is placed."""
     kept = ("order_id", "order_item_id", "seller_id", *_STATES, PURCHASED)
-    observations = project(
-        star.items(*kept, DELIVERED, ESTIMATED),
+    promised_days = seconds_between(PURCHASED, ESTIMATED) / SECONDS_PER_DAY
+    observations = star.items(*kept, DELIVERED, ESTIMATED).select(
         *kept,
-        label=f"{elapsed_seconds(PURCHASED, DELIVERED)} / {SECONDS_PER_DAY}",
-        route=_ROUTE,
-        promised_days=_if_plausible(days_between(PURCHASED, ESTIMATED), up_to=365),
+        (elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY).alias("label"),
+        _route().alias("route"),
+        _if_plausible(promised_days, up_to=365).alias("promised_days"),
     )
-    scored = _train_and_score(DELIVERY_DAYS, observations, warehouse, cutoff, error_report)
-    return project(scored, "order_id", predicted_days="prediction", actual_days="label")
+    scored = _train_and_score(DELIVERY_DAYS, observations, warehouse, cutoff)
+    return scored.selectExpr("order_id", "prediction AS predicted_days", "label AS actual_days")
 
 
-def predict_item_freight(star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF) -> DataFrame:
+def predict_item_freight(
+    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
     """The freight of each item of the later orders, from its weight, size, price and route."""
     kept = ("order_id", "order_item_id", "price", *_STATES, PURCHASED)
-    volume = " * ".join(_if_plausible(side, up_to=500) for side in _SIDES)
-    observations = project(
-        star.items(*kept, *_SIDES, "product_weight_g", "freight_value"),
+    kilograms = _if_plausible(F.col("product_weight_g"), up_to=100_000) / 1000
+    litres = math.prod(_if_plausible(F.col(side), up_to=500) for side in _SIDES) / 1000
+    observations = star.items(*kept, *_SIDES, "product_weight_g", "freight_value").select(
         *kept,
-        label="freight_value",
-        route=_ROUTE,
-        heaviness=f"ln(1 + {_if_plausible('product_weight_g', up_to=100_000)} / 1000)",
-        bulk=f"ln(1 + {volume} / 1000)",
+        F.col("freight_value").alias("label"),
+        _route().alias("route"),
+        F.log1p(kilograms).alias("heaviness"),
+        F.log1p(litres).alias("bulk"),
+    )
+    return _train_and_score(ITEM_FREIGHT, observations, warehouse, cutoff).selectExpr(
+        *ITEM_FREIGHT.key, "prediction AS predicted_freight", "label AS freight_value"
     )
-    scored = _train_and_score(ITEM_FREIGHT, observations, warehouse, cutoff, error_report)
-    return project(scored, *ITEM_FREIGHT.key, predicted_freight="prediction", freight_value="label")
 
 
-def _if_plausible(measure: str, up_to: int) -> str:
+def _route() -> Column:
+    return F.concat("seller_state", F.lit(" to "), "customer_state")
+
+
+def _is_within_state() -> Column:
+    return F.col("seller_state") == F.col("customer_state")
+
+
+def _if_plausible(measure: Column, up_to: int) -> Column:
     """An absurd measure says no more than a missing one."""
-    return f"IF({measure} > 0 AND {measure} <= {up_to}, {measure}, NULL)"
+    return F.when((measure > 0) & (measure <= up_to), measure)
 
 
 def _train_and_score(
-    model: LinearModel,
-    observations: DataFrame,
-    warehouse: Warehouse,
-    cutoff: date,
-    report: Callable[[DataFrame, DataFrame], DataFrame],
+    model: LinearModel, observations: DataFrame, warehouse: Warehouse, cutoff: date
 ) -> DataFrame:
     observations = materialize(observations)
-    earlier = observations.where(f"{PURCHASED} < TIMESTAMP_NTZ '{cutoff}'")
-    later = observations.where(f"{PURCHASED} >= TIMESTAMP_NTZ '{cutoff}'")
+    is_earlier = F.to_date(PURCHASED) < cutoff
+    earlier, later = observations.where(is_earlier), observations.where(~is_earlier)
     with warehouse.transaction() as changes:
         model.train(changes, earlier)
         scored = changes.replace(f"{model.name}_predictions", model.predict(changes, later))
-        publish_quality(changes, model.name, report(earlier, scored))
+        if model.family is LOGISTIC:
+            publish_quality(changes, model.name, ranking_report(scored))
+        else:
+            publish_quality(changes, model.name, error_report(earlier, scored))
     return scored
 
 

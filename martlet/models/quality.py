@@ -2,11 +2,11 @@
 
 import logging
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
-from martlet.functions.numbers import ratio
-from martlet.operators.frames import aggregate, project
-from martlet.sources.warehouse import Transaction
+from martlet.functions.numbers import ratio, sum_or_zero
+from martlet.storage.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
@@ -27,27 +27,30 @@ def publish_quality(changes: Transaction, model_name: str, report: DataFrame) ->
 
 
 def error_report(training: DataFrame, scored: DataFrame) -> DataFrame:
-    """The mean absolute error of ``prediction``, beside that of always guessing the training median."""
-    median = aggregate(training, median="percentile_approx(double(label), 0.5)")
-    return aggregate(
-        scored.withColumn("guess", median.scalar()),
-        examples="count(label)",
-        mean_absolute_error="avg(abs(prediction - label))",
-        baseline_error="avg(abs(guess - label))",
+    """The mean absolute error of ``prediction``, beside that of guessing the training median."""
+    label = F.col("label").cast("double")
+
+    def mean_error(guess: str) -> Column:
+        return F.avg(F.abs(F.col(guess) - label))
+
+    median = training.agg(F.percentile_approx(label, 0.5)).scalar()
+    return scored.withColumn("median", median).agg(
+        F.count(label).alias("examples"),
+        mean_error("prediction").alias("mean_absolute_error"),
+        mean_error("median").alias("baseline_error"),
     )
 
 
 def ranking_report(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the probability ``prediction`` for the boolean ``label``."""
-    levels = aggregate(
-        project(scored, "label", level=f"round(prediction, {_RANKED_DECIMALS})"),
-        "level",
-        positives="count_if(label)",
-        negatives="count_if(NOT label)",
-    )
-    ranked = project(levels, "*", beaten="sum(negatives) OVER (ORDER BY level) - negatives / 2")
-    return aggregate(
-        ranked,
-        examples="coalesce(sum(positives + negatives), 0)",
-        area_under_roc=ratio("sum(positives * beaten)", "double(sum(positives)) * sum(negatives)"),
+    label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    return (
+        scored.groupBy(F.round("prediction", _RANKED_DECIMALS).alias("level"))
+        .agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
+        .withColumn("beaten", F.sum(negatives).over(Window.orderBy("level")) - negatives / 2)
+        .agg(
+            sum_or_zero(positives + negatives).alias("examples"),
+            ratio(F.sum(positives * F.col("beaten")), pairs).alias("area_under_roc"),
+        )
     )

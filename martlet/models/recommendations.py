@@ -1,29 +1,32 @@
 """Recommending products that go with what a buyer already has.
 
 The model is a set of association rules, "this share of the product's repeated joint purchases is
-with that one", plus each product's share of all purchases. A product's score for a buyer is the mean
-confidence of the rules that lead to it from their products, plus that popularity.
+with that one", plus each product's share of all purchases. A product's score for a buyer is the
+mean confidence of the rules that lead to it from their products, plus that popularity.
 
-A product that no rule leads to scores by popularity alone. So the exact best products of a buyer are
-found among their rules' targets and the most popular products they lack, without scoring every
+A product that no rule leads to scores by popularity alone. So the exact best products of a buyer
+are found among their rules' targets and the most popular products they lack, without scoring every
 product for every buyer.
 """
 
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.numbers import ratio
 from martlet.models.quality import publish_quality
-from martlet.operators.frames import aggregate, project, union_all
+from martlet.operators.frames import union_all
+from martlet.operators.graph import both_directions
 from martlet.operators.joins import having_key_in, lookup
 from martlet.operators.ordered import running_totals, slice_by_range
 from martlet.operators.pairs import repeated_pairs
 from martlet.plans.star import Star
-from martlet.session import concurrently, materialize
+from martlet.session import concurrently
 from martlet.sources.catalog import PURCHASED
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Warehouse
 
 RECOMMENDATIONS_TABLE = "recommendations"
 DEFAULT_CUTOFF = date(2023, 10, 1)
@@ -44,82 +47,113 @@ def recommend_products(
     The report counts the buyers who later bought a recommended product, beside those who would
     have bought one of the most popular products instead.
     """
-    items = star.items("customer_unique_id", "order_id", "product_id", PURCHASED).dropna()
-    purchases = materialize(items.toDF("buyer", "basket", "item", "purchased").distinct())
-    history = purchases.where(f"purchased < TIMESTAMP_NTZ '{cutoff}'")
-    later = purchases.where(f"purchased >= TIMESTAMP_NTZ '{cutoff}'")
-    owned = materialize(history.select("buyer", "item").distinct())
+    purchases = materialize(
+        star.items("customer_unique_id", "order_id", "product_id", PURCHASED)
+        .dropna()
+        .withColumn(PURCHASED, F.to_date(PURCHASED) < cutoff)
+        .toDF("buyer", "basket", "item", "is_history")
+        .distinct()
+    )
+    history, later = purchases.where("is_history"), purchases.where("NOT is_history")
+    owned = history.select("buyer", "item").distinct()
     rules, popularity = concurrently(
         warehouse.spark, (partial(_rules, history), partial(_popularity, owned))
     )
 
-    best = _best_products(owned, popularity, length, rules).selectExpr(
-        "buyer AS customer_unique_id", "position", "item AS product_id", "score"
-    )
-    baseline = _best_products(having_key_in(owned, later, ["buyer"]), popularity, length)
+    def recommend() -> DataFrame:
+        best = _best_products(owned, popularity, length, rules)
+        columns = ("customer_unique_id", "position", "product_id", "score")
+        return changes.replace(RECOMMENDATIONS_TABLE, best.toDF(*columns))
+
+    def recommend_by_popularity() -> DataFrame:
+        returning = having_key_in(owned, later, ["buyer"])
+        return materialize(_best_products(returning, popularity, length))
+
     with warehouse.transaction() as changes:
-        stored = changes.replace(RECOMMENDATIONS_TABLE, best)
-        publish_quality(changes, RECOMMENDATIONS_TABLE, _hit_report(stored, baseline, later))
+        stored, baseline = concurrently(warehouse.spark, [recommend, recommend_by_popularity])
+        report = _hit_report(stored.toDF(*baseline.columns), baseline, later)
+        publish_quality(changes, RECOMMENDATIONS_TABLE, report)
     return stored
 
 
 def _rules(history: DataFrame) -> DataFrame:
-    """From ``item`` to ``target`` with a ``confidence``. A pair's first joint order may be chance."""
-    links = materialize(repeated_pairs(history.select("basket", "item"))).selectExpr(
-        "stack(2, item_a, item_b, item_b, item_a) AS (item, target)", "shared - 1 AS repeats"
+    """From ``item`` to ``target`` with a ``confidence``. A first joint order may be chance."""
+    pairs = materialize(repeated_pairs(history.select("basket", "item")))
+    links = both_directions(pairs, "item_a", "item_b").selectExpr(
+        "node AS item", "neighbour AS target", "shared - 1 AS repeats"
+    )
+    totals = links.groupBy("item").agg((F.sum("repeats") + CONFIDENCE_PRIOR).alias("total"))
+    return (
+        lookup(links, totals, ["item"])
+        .select("item", "target", ratio("repeats", "total").alias("confidence"))
+        .where(F.col("confidence") >= MIN_CONFIDENCE)
     )
-    return project(
-        lookup(links, aggregate(links, "item", total="sum(repeats)"), ["item"]),
-        "item",
-        "target",
-        confidence=f"repeats / (total + {CONFIDENCE_PRIOR})",
-    ).where(f"confidence >= {MIN_CONFIDENCE}")
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
     """Each product's ``rank`` by distinct buyers, and its ``share`` of all such purchases."""
     order = [F.desc("buyers"), "item"]
-    products = aggregate(owned, "item", buyers="count(*)", products="1L")
+    products = owned.groupBy("item").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
     ranked = running_totals(slice_by_range(products, *order), [], order, "buyers", "products")
-    return materialize(project(ranked, "item", rank="running_products", share="buyers / total_buyers"))
+    return materialize(
+        ranked.selectExpr("item", "running_products AS rank", "buyers / total_buyers AS share")
+    )
 
 
 def _best_products(
     owned: DataFrame, popularity: DataFrame, length: int, rules: DataFrame | None = None
 ) -> DataFrame:
     """Each buyer's highest scoring products that they do not own; without rules, by popularity."""
-    buyers = aggregate(owned, "buyer", owns="count(*)")
-    evidence = [project(owned, "*", is_owned="true"), _popular_enough(buyers, popularity, length)]
+    buyers = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
+    evidence = [
+        owned.withColumn("is_owned", F.lit(True)),
+        _popular_enough(buyers, popularity, length).withColumn("affinity", F.lit(0.0)),
+    ]
     if rules is not None:
         followed = lookup(lookup(owned, buyers, ["buyer"]), rules, ["item"], "inner")
-        evidence.append(project(followed, "buyer", item="target", affinity="confidence / owns"))
-    candidates = aggregate(
-        union_all(evidence), "buyer", "item", affinity="sum(affinity)", owned="count(is_owned)"
-    ).where("owned = 0")
-    scored = project(lookup(candidates, popularity, ["item"]), "*", score="affinity + share")
-    return project(
-        scored,
-        "buyer",
-        "item",
-        "score",
-        position="row_number() OVER (PARTITION BY buyer ORDER BY score DESC, rank)",
-    ).where(f"position <= {length}")
+        evidence.append(
+            followed.selectExpr("buyer", "target AS item", "confidence / owns AS affinity")
+        )
+    candidates = (
+        union_all(evidence)
+        .groupBy("buyer", "item")
+        .agg(F.sum("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
+        .where("owned = 0")
+    )
+    ranking = Window.partitionBy("buyer").orderBy(F.desc("score"), "rank")
+    return (
+        lookup(candidates, popularity, ["item"])
+        .withColumn("score", F.col("affinity") + F.col("share"))
+        .select("buyer", F.row_number().over(ranking).alias("position"), "item", "score")
+        .where(F.col("position") <= length)
+    )
 
 
 def _popular_enough(buyers: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """Per buyer, enough of the most popular products to leave ``length`` that they do not own."""
-    runs = buyers.selectExpr("*", f"explode(sequence(1, owns + {length}, {_RANKS_PER_ROW})) AS first")
-    last = f"least(first + {_RANKS_PER_ROW - 1}, owns + {length})"
-    ranks = runs.selectExpr("buyer", f"explode(sequence(first, {last})) AS rank")
-    return project(lookup(ranks, popularity, ["rank"], "inner"), "buyer", "item", affinity="0D")
+    """Per buyer, enough of the most popular products to leave ``length`` that they do not own.
+
+    The ranks are listed in runs, so that a reseller's long list is never held in a single row.
+    """
+    needed, first = F.col("owns") + length, F.col("first_rank")
+    last = F.least(first + (_RANKS_PER_ROW - 1), needed)
+    ranks = buyers.withColumn(
+        "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
+    ).select("buyer", F.explode(F.sequence(first, last)).alias("rank"))
+    return lookup(ranks, popularity, ["rank"], "inner").select("buyer", "item")
 
 
 def _hit_report(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
-    offers = project(recommended, buyer="customer_unique_id", item="product_id", by_model="true").union(
-        project(baseline, "buyer", "item", by_model="false")
+    offers = union_all(
+        products.withColumn("by_model", F.lit(products is recommended))
+        for products in (recommended, baseline)
+    )
+    by_model = F.col("by_model")
+    return (
+        having_key_in(offers, later, ["buyer", "item"])
+        .select("buyer", by_model)
+        .distinct()
+        .agg(F.count_if(by_model).alias("hits"), F.count_if(~by_model).alias("baseline_hits"))
     )
-    hits = having_key_in(offers, later, ["buyer", "item"]).select("buyer", "by_model").distinct()
-    return aggregate(hits, hits="count_if(by_model)", baseline_hits="count_if(NOT by_model)")
 
 
 def query_recommend_products(spark: SparkSession, folder: str) -> DataFrame:

@@ -6,54 +6,51 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.analytics.buyers import buyer_activity
-from martlet.operators.frames import aggregate, project
+from martlet.functions.numbers import at_least_zero
 from martlet.plans.star import Star
-from martlet.session import materialize
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 SEGMENTS_TABLE = "buyer_segments"
 CENTRES_TABLE = "buyer_segment_centres"
 
-_AXES = ("recency_z", "orders_z", "spend_z")
+# The standardized axes, and the measure that each comes from.
+_AXES = {"recency_z": "recency_days", "orders_z": "orders", "spend_z": "spend"}
 _SEED = 1
 
 
 def cluster_buyers(star: Star, warehouse: Warehouse, segments: int = 5) -> DataFrame:
     """Publish every buyer's k-means segment, and each segment's centre and size."""
-    buyers = materialize(buyer_activity(star))
-    latest_day = aggregate(buyers, day="max(last_day)").first().day
-    points = _standardized(buyers, latest_day or 0)
-    if latest_day is None:
-        assigned = project(points, "*", segment="0")
+    points = _standardized(buyer_activity(star))
+    if points.isEmpty():
+        assigned = points.withColumn("segment", F.lit(0))
     else:
         vectors = VectorAssembler(inputCols=list(_AXES), outputCol="features").transform(points)
         model = KMeans(k=segments, seed=_SEED, tol=1e-2, predictionCol="segment").fit(vectors)
         assigned = model.transform(vectors).drop("features")
     with warehouse.transaction() as changes:
         stored = changes.replace(SEGMENTS_TABLE, assigned)
-        centre = {axis: f"avg({axis})" for axis in _AXES}
-        changes.replace(CENTRES_TABLE, aggregate(stored, "segment", buyers="count(*)", **centre))
+        centres = stored.groupBy("segment").agg(
+            F.count("*").alias("buyers"), *(F.avg(axis).alias(axis) for axis in _AXES)
+        )
+        changes.replace(CENTRES_TABLE, centres)
     return stored
 
 
-def _standardized(buyers: DataFrame, latest_day: int) -> DataFrame:
+def _standardized(buyers: DataFrame) -> DataFrame:
     """The three measures as logarithms, to tame resellers, scaled to mean 0 and deviation 1."""
-    measures = dict(zip(_AXES, (f"{latest_day} - last_day", "orders", "spend")))
-    logarithms = project(
-        buyers,
-        "customer_unique_id",
-        **{axis: f"ln(1 + greatest(double({sql}), 0))" for axis, sql in measures.items()},
-    )
-    moments = aggregate(
-        logarithms,
-        **{axis: f"struct(avg({axis}), stddev_pop({axis}), min({axis}) < max({axis}))" for axis in _AXES},
+    logarithms = {axis: F.log1p(at_least_zero(measure)) for axis, measure in _AXES.items()}
+    moments = buyers.agg(
+        *(
+            F.struct(F.avg(value), F.stddev_pop(value), F.min(value) < F.max(value)).alias(axis)
+            for axis, value in logarithms.items()
+        )
     ).first()
 
     def scaled(axis: str) -> Column:
         mean, deviation, varies = moments[axis]
-        return (F.col(axis) - mean) / deviation if varies else F.lit(0.0)
+        return (logarithms[axis] - mean) / deviation if varies else F.lit(0.0)
 
-    return logarithms.withColumns({axis: scaled(axis) for axis in _AXES})
+    return buyers.select("customer_unique_id", *(scaled(axis).alias(axis) for axis in _AXES))
 
 
 def query_cluster_buyers(spark: SparkSession, folder: str) -> DataFrame:

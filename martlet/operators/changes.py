@@ -1,21 +1,12 @@
-"""Comparing offered rows with stored ones by key."""
-
-from collections.abc import Sequence
-
-from pyspark.sql import DataFrame
-
-from martlet.operators.frames import project
+"""Comparing offered rows with stored ones by key.
 
+Both sides have one row per key, so these joins cannot be skewed.
+"""
 
-def with_stored_values(
-    offered: DataFrame, stored: DataFrame, key: Sequence[str], columns: Sequence[str]
-) -> DataFrame:
-    """``offered`` with a struct ``stored`` of the stored row's ``columns``, null for a new key.
+from collections.abc import Sequence
 
-    Both sides have one row per key, so the join cannot be skewed.
-    """
-    values = f"struct({', '.join(columns)})" if columns else "true"
-    return offered.join(project(stored, *key, stored=values), list(key), "left")
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 
 def with_change_type(
@@ -25,11 +16,29 @@ def with_change_type(
 
     A row is updated if one of the ``compared`` columns differs, null equalling null.
     """
-    same = f"stored <=> struct({', '.join(compared)})" if compared else "true"
-    return project(
-        with_stored_values(offered, stored, key, compared),
-        *offered.columns,
-        change_type=f"""CASE
-            WHEN stored IS NULL THEN 'inserted' WHEN {same} THEN 'unchanged' ELSE 'updated'
-        END""",
+    differs = ~F.equal_null("stored", F.struct(*compared))
+    return _classify(offered, stored, key, compared, differs)
+
+
+def with_version_change(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], version: str
+) -> DataFrame:
+    """Like ``with_change_type``, but a row is updated only if its ``version`` is higher."""
+    return _classify(offered, stored, key, [version], F.col(version) > F.col("stored")[version])
+
+
+def _classify(
+    offered: DataFrame,
+    stored: DataFrame,
+    key: Sequence[str],
+    compared: Sequence[str],
+    is_updated: Column,
+) -> DataFrame:
+    change_type = (
+        F.when(F.isnull("stored"), "inserted").when(is_updated, "updated").otherwise("unchanged")
+    )
+    return (
+        offered.join(stored.select(*key, F.struct(*compared).alias("stored")), list(key), "left")
+        .withColumn("change_type", change_type)
+        .drop("stored")
     )

@@ -1,16 +1,18 @@
 """Deterministic deduplication, and the check that a key really is one.
 
-``dropDuplicates`` keeps an arbitrary row; these operators keep a stated one. Spark plans them with a
-group limit on both sides of the shuffle, so a key sent a billion times costs its reducer only one
+``dropDuplicates`` keeps an arbitrary row; these operators keep a stated one. Spark plans them with
+a group limit on both sides of the shuffle, so a key sent a billion times costs its reducer only one
 row per task.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
-from martlet.operators.frames import aggregate, project
+from martlet.functions.columns import all_present
+from martlet.operators.frames import union_all
 
 
 class KeyViolationError(MartletError):
@@ -19,36 +21,48 @@ class KeyViolationError(MartletError):
 
 def keep_first(rows: DataFrame, key: Sequence[str], order: str = "row_pos") -> DataFrame:
     """The whole row with the lowest ``order`` for each key. ``order`` is unique within a key."""
-    return _keep(rows, key, order)
+    return _keep(rows, key, F.asc(order))
 
 
 def keep_last(rows: DataFrame, key: Sequence[str], order: str = "row_pos") -> DataFrame:
     """The whole row with the highest ``order`` for each key. ``order`` is unique within a key."""
-    return _keep(rows, key, f"{order} DESC")
+    return _keep(rows, key, F.desc(order))
 
 
-def _keep(rows: DataFrame, key: Sequence[str], order: str) -> DataFrame:
-    place = f"row_number() OVER (PARTITION BY {', '.join(key)} ORDER BY {order})"
-    return project(rows, "*", copy_no=place).where("copy_no = 1").drop("copy_no")
+def _keep(rows: DataFrame, key: Sequence[str], order: Column) -> DataFrame:
+    copy_no = F.row_number().over(Window.partitionBy(*key).orderBy(order))
+    return rows.withColumn("copy_no", copy_no).where("copy_no = 1").drop("copy_no")
 
 
-def count_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """One row with the number of ``rows``, of distinct ``keys`` and of ``null_keys`` among them."""
-    incomplete = " OR ".join(f"{name} IS NULL" for name in key)
-    return aggregate(
-        aggregate(rows, *key, copies="count(*)"),
-        rows="coalesce(sum(copies), 0)",
-        keys="count(*)",
-        null_keys=f"count_if({incomplete})",
-    )
+def count_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
+    """Per ``table_name``, its ``rows``, its distinct ``keys`` and the ``null_keys`` among them.
 
+    ``keys`` holds each table's key columns. They are stacked, so all tables share one shuffle.
+    """
 
-def require_unique_key(rows: DataFrame, key: Sequence[str], table_name: str) -> int:
-    """Raise ``KeyViolationError`` unless every key is complete and unique; return the row count."""
-    found = count_keys(rows, key).first()
-    if found["rows"] != found["keys"] or found["null_keys"]:
-        raise KeyViolationError(
-            f"{table_name} has {found['rows'] - found['keys']} repeated and "
-            f"{found['null_keys']} null values of its key ({', '.join(key)})"
+    def tagged(name: str, key: DataFrame) -> DataFrame:
+        parts = [f"part_{number}" for number in range(len(key.columns))]
+        return key.toDF(*parts).withColumns(
+            {"table_name": F.lit(name), "is_null": ~all_present(*parts)}
         )
-    return found["rows"]
+
+    stacked = union_all(tagged(name, key) for name, key in keys.items())
+    copies = stacked.groupBy(stacked.columns).count()
+    return copies.groupBy("table_name").agg(
+        F.sum("count").alias("rows"),
+        F.count("*").alias("keys"),
+        F.count_if("is_null").alias("null_keys"),
+    )
+
+
+def require_unique_keys(keys: Mapping[str, DataFrame]) -> dict[str, int]:
+    """The number of rows of each table. Raises ``KeyViolationError`` for a repeated or null key."""
+    row_counts = dict.fromkeys(keys, 0)
+    for name, rows, distinct, null_keys in count_keys(keys).collect():
+        if rows != distinct or null_keys:
+            raise KeyViolationError(
+                f"{name} has {rows - distinct} repeated and {null_keys} null values "
+                f"of its key ({', '.join(keys[name].columns)})"
+            )
+        row_counts[name] = rows
+    return row_counts

@@ -1,33 +1,15 @@
-"""Small conveniences for building DataFrames from SQL fragments and from each other."""
+"""Building DataFrames from each other and from a few local records."""
 
 from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 from typing import Any
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 
-def named(**expressions: str) -> list[Column]:
-    """SQL fragments as columns, each named after its keyword."""
-    return [F.expr(f"{sql} AS {name}") for name, sql in expressions.items()]
-
-
-def project(rows: DataFrame, /, *kept: str, **computed: str) -> DataFrame:
-    """The ``kept`` columns, followed by one column for each ``name=SQL`` keyword."""
-    return rows.selectExpr(*kept, *(f"{sql} AS {name}" for name, sql in computed.items()))
-
-
-def aggregate(rows: DataFrame, /, *group: str, **measures: str) -> DataFrame:
-    """One row per value of the ``group`` columns, with one aggregate for each ``name=SQL`` keyword."""
-    if not measures:
-        return rows.select(*group).distinct()
-    return rows.groupBy(*group).agg(*named(**measures))
-
-
 def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames, matched by column name. Columns that a frame lacks are null."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), frames)

@@ -5,75 +5,80 @@ Iterations are cut by writing to shared scratch space, and survive the loss of e
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate, project
 from martlet.operators.joins import lookup
-from martlet.session import materialize
+from martlet.storage.scratch import materialize
 
 _ITERATIONS_PER_WRITE = 5
 
 
+def both_directions(edges: DataFrame, one: str, other: str) -> DataFrame:
+    """Every edge twice, as seen from each of its ends: from a ``node`` to its ``neighbour``."""
+    arcs = (
+        F.struct(F.col(start).alias("node"), F.col(end).alias("neighbour"))
+        for start, end in ((one, other), (other, one))
+    )
+    return edges.select(F.inline(F.array(*arcs)), "*").drop(one, other)
+
+
 def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     """The smallest node, ``root``, connected to each ``node``. Roots themselves are not listed.
 
     Alternates the large-star and small-star steps of Kiveris et al., "Connected Components in
     MapReduce and Beyond" (2014), which shorten a chain of any length in logarithmically many steps.
     """
-    links = project(edges, high=f"greatest({one}, {other})", low=f"least({one}, {other})")
+    links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = materialize(links.where("high != low").distinct())
     while not _is_forest_of_stars(links):
         links = materialize(_small_star(_large_star(links)))
-    return project(links, node="high", root="low")
+    return links.toDF("node", "root")
 
 
 def _lowest_neighbours(links: DataFrame) -> DataFrame:
-    return aggregate(links, "high", lowest="min(low)")
+    return links.groupBy("high").agg(F.min("low").alias("lowest"))
 
 
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its lower end, at that end's lowest neighbour."""
-    onward = _lowest_neighbours(links).withColumnRenamed("high", "low")
-    return project(lookup(links, onward, ["low"]), "high", low="coalesce(lowest, low)").distinct()
+    onward = lookup(links, _lowest_neighbours(links).toDF("low", "lowest"), ["low"])
+    return onward.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
 
 
 def _small_star(links: DataFrame) -> DataFrame:
     """Tie a node and all its lower neighbours to the lowest of them."""
     tied = lookup(links, _lowest_neighbours(links), ["high"], "inner")
-    return project(tied, high="IF(low = lowest, high, low)", low="lowest").distinct()
+    return tied.selectExpr("IF(low = lowest, high, low) AS high", "lowest AS low").distinct()
 
 
 def _is_forest_of_stars(links: DataFrame) -> bool:
-    ends = links.selectExpr("stack(2, high, true, low, false) AS (node, is_leaf)")
-    roles = aggregate(ends, "node", is_leaf="bool_or(is_leaf)", degree="count(*)")
+    """Whether every node that has a lower neighbour has no other neighbour."""
+    roles = both_directions(links, "high", "low").groupBy("node").agg(
+        F.bool_or(F.col("neighbour") < F.col("node")).alias("is_leaf"),
+        F.count("*").alias("degree"),
+    )
     return roles.where("is_leaf AND degree > 1").isEmpty()
 
 
 def page_rank(
     edges: DataFrame, one: str, other: str, weight: str, iterations: int, damping: float
 ) -> DataFrame:
-    """Each linked ``node`` with its ``strength``, the sum of its weights, and its PageRank ``score``.
+    """Each linked ``node`` with its ``strength``, the sum of its weights, and its ``score``.
 
-    ``edges`` lists each link once with a positive weight, and is read twice. Scores add up to 1.
+    ``edges`` lists each link once with a positive weight, and is read several times. The scores are
+    the weighted PageRank, and add up to 1.
     """
-    arcs = edges.selectExpr(
-        f"stack(2, {one}, {other}, {other}, {one}) AS (node, neighbour)", f"{weight} AS weight"
-    )
-    nodes = materialize(aggregate(arcs, "node", strength="sum(weight)"))
+    arcs = both_directions(edges.select(one, other, weight), one, other)
+    strength = F.sum(weight).alias("strength")
+    nodes = materialize(arcs.groupBy("node").agg(strength))
     even_share = 1 / max(nodes.count(), 1)
-    ranked = project(nodes, "*", score=f"{even_share!r}D")
+
+    receiver = F.col("neighbour").alias("node")
+    inflow = F.sum(F.col("score") * F.col(weight) / F.col("strength"))
+    new_score = ((1 - damping) * even_share + damping * inflow).alias("score")
+    ranked = nodes.withColumn("score", F.lit(even_share))
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_WRITE == 0:
             ranked = materialize(ranked)
-        flows = project(
-            lookup(arcs, ranked, ["node"], "inner"),
-            "weight",
-            node="neighbour",
-            inflow="score * weight / strength",
-        )
-        ranked = aggregate(
-            flows,
-            "node",
-            strength="sum(weight)",
-            score=f"{(1 - damping) * even_share!r}D + {damping!r}D * sum(inflow)",
-        )
+        ranked = lookup(arcs, ranked, ["node"], "inner").groupBy(receiver).agg(strength, new_score)
     return ranked

@@ -3,6 +3,7 @@
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -14,9 +15,12 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     Joining on a throwaway hash of the key as well gives the join shuffles of its own, so a hot key
     is always split. Spark still broadcasts ``table`` when it measures it to be small.
     """
-    key_hash = f"xxhash64({', '.join(key)}) AS key_hash"
-    left, right = rows.selectExpr("*", key_hash), table.selectExpr("*", key_hash)
-    return left.join(right, ["key_hash", *key], how).drop("key_hash")
+    key_hash = F.xxhash64(*key)
+    return (
+        rows.withColumn("key_hash", key_hash)
+        .join(table.withColumn("key_hash", key_hash), ["key_hash", *key], how)
+        .drop("key_hash")
+    )
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -10,13 +10,13 @@ from fractions import Fraction
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate
-from martlet.session import materialize
+from martlet.functions.columns import ColumnOrName
+from martlet.storage.scratch import materialize
 
 SLICE = "slice_no"
 
 
-def slice_by_range(rows: DataFrame, *order: str | Column) -> DataFrame:
+def slice_by_range(rows: DataFrame, *order: ColumnOrName) -> DataFrame:
     """Add a ``slice_no`` that rises with ``order`` and cuts the rows into task-sized slices.
 
     The cuts come from a sample, so the result is stored: everything that reads it, a retried task
@@ -26,35 +26,33 @@ def slice_by_range(rows: DataFrame, *order: str | Column) -> DataFrame:
 
 
 def running_totals(
-    sliced: DataFrame, group: Sequence[str], order: Sequence[str | Column], *values: str
+    sliced: DataFrame, group: Sequence[str], order: Sequence[ColumnOrName], *values: str
 ) -> DataFrame:
     """Add ``running_<value>`` and ``total_<value>`` within each group, for each of ``values``.
 
     Rows are accumulated by ``slice_no`` and then by ``order``, which must leave no ties. Group
     columns and values must not be null. With no ``group`` the whole frame is one sequence.
     """
-    whole_group = Window.partitionBy(*group)
-    earlier_slices = whole_group.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
-    slice_sums = aggregate(sliced, *group, SLICE, **{value: f"sum({value})" for value in values})
-    carried = slice_sums.select(
-        *group,
-        SLICE,
-        *(F.sum(value).over(earlier_slices).alias(f"carried_{value}") for value in values),
-        *(F.sum(value).over(whole_group).alias(f"total_{value}") for value in values),
-    )
+    all_slices = Window.partitionBy(*group)
+    earlier_slices = all_slices.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    slice_sums = sliced.groupBy(*group, SLICE).agg(*(F.sum(name).alias(name) for name in values))
+    carried = slice_sums.withColumns(
+        {f"carried_{name}": F.zeroifnull(F.sum(name).over(earlier_slices)) for name in values}
+        | {f"total_{name}": F.sum(name).over(all_slices) for name in values}
+    ).drop(*values)
+
     so_far = (
         Window.partitionBy(*group, SLICE)
         .orderBy(*order)
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
     running = {
-        f"running_{value}": F.sum(value).over(so_far) + F.expr(f"coalesce(carried_{value}, 0)")
-        for value in values
+        f"running_{name}": F.col(f"carried_{name}") + F.sum(name).over(so_far) for name in values
     }
     return (
         sliced.join(carried, [*group, SLICE])
         .withColumns(running)
-        .drop(SLICE, *(f"carried_{value}" for value in values))
+        .drop(SLICE, *(f"carried_{name}" for name in values))
     )
 
 
@@ -63,18 +61,19 @@ def exact_quantiles(
     group: Sequence[str],
     value: str,
     fractions: Mapping[str, Fraction],
-    **measures: str,
+    *measures: Column,
 ) -> DataFrame:
     """Per group, the value at ascending position ``ceil(n * fraction)`` for each named fraction.
 
     ``histogram`` has one row per group and ``value``, with its ``frequency``; none of them is null.
-    ``measures`` are further aggregates over a group's histogram rows, given as ``name=SQL``.
+    ``measures`` are further aggregates over a group's histogram rows.
     """
+    position, size = F.col("running_frequency"), F.col("total_frequency")
+
+    def quantile(fraction: Fraction) -> Column:
+        is_reached = position * fraction.denominator >= size * fraction.numerator
+        return F.min(F.when(is_reached, F.col(value)))
+
     counted = running_totals(slice_by_range(histogram, *group, value), group, [value], "frequency")
-    quantiles = {
-        name: f"""min({value}) FILTER (
-            WHERE running_frequency * {fraction.denominator} >= total_frequency * {fraction.numerator}
-        )"""
-        for name, fraction in fractions.items()
-    }
-    return aggregate(counted, *group, **quantiles, **measures)
+    quantiles = (quantile(fraction).alias(name) for name, fraction in fractions.items())
+    return counted.groupBy(*group).agg(*quantiles, *measures)

@@ -11,10 +11,10 @@ Pairing up a basket costs the square of its size, so large baskets are treated i
 """
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate, project
 from martlet.operators.joins import lookup
-from martlet.session import materialize
+from martlet.storage.scratch import materialize
 
 BLOCK_SIZE = 128
 
@@ -24,9 +24,10 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
     ``members`` has distinct, non-null ``basket`` and ``item``, and is read several times.
     """
-    large = aggregate(members, "basket", size="count(*)").where(f"size > {block_size}")
+    sizes = members.groupBy("basket").agg(F.count("*").alias("size"))
+    large = sizes.where(F.col("size") > block_size)
     if large.isEmpty():
-        counts = _count_pairs(project(members, "basket", "item", blocks="1"))
+        counts = _count_pairs(members.withColumn("blocks", F.lit(1)))
     else:
         counts = _count_around_anchors(members, materialize(large), block_size)
     return counts.where("shared >= 2")
@@ -34,48 +35,57 @@ def repeated_pairs(members: DataFrame, block_size: int = BLOCK_SIZE) -> DataFram
 
 def _count_pairs(members: DataFrame) -> DataFrame:
     """Pair counts, where each member's basket is cut into the number of ``blocks`` it names."""
-    placed = project(members, "*", block="pmod(xxhash64(item), blocks)").selectExpr(
-        "basket", "item", "block", "explode(sequence(0, blocks - 1)) AS partner"
+    item, is_low = F.col("item"), F.col("block") == F.col("low")
+    cells = (
+        members.withColumn("block", F.pmod(F.xxhash64(item), "blocks"))
+        .withColumn("partner", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)))
+        .withColumns({"low": F.least("block", "partner"), "high": F.greatest("block", "partner")})
+        .groupBy("basket", "low", "high")
+        .agg(
+            F.collect_list(F.when(is_low, item)).alias("lows"),
+            F.collect_list(F.when(~is_low, item)).alias("highs"),
+        )
     )
-    cells = aggregate(
-        project(placed, "*", low="least(block, partner)", high="greatest(block, partner)"),
-        "basket",
-        "low",
-        "high",
-        lows="collect_list(IF(block = low, item, NULL))",
-        highs="collect_list(IF(block = low, NULL, item))",
+    # Where a block meets itself, an item is paired with those before it.
+    others = F.expr("IF(low = high, slice(lows, 1, place), highs)")
+    return (
+        cells.select("*", F.posexplode("lows").alias("place", "one"))
+        .select("one", F.explode(others).alias("other"))
+        .groupBy(
+            F.least("one", "other").alias("item_a"), F.greatest("one", "other").alias("item_b")
+        )
+        .agg(F.count("*").alias("shared"))
     )
-    pairs = cells.selectExpr("*", "posexplode(lows) AS (place, one)").selectExpr(
-        "one", "explode(IF(low = high, slice(lows, 1, place), highs)) AS other"
-    )
-    ordered = project(pairs, item_a="least(one, other)", item_b="greatest(one, other)")
-    return aggregate(ordered, "item_a", "item_b", shared="count(*)")
 
 
 def _count_around_anchors(members: DataFrame, large: DataFrame, block_size: int) -> DataFrame:
-    in_small = lookup(members, large, ["basket"], "left_anti")
+    in_small = lookup(members, large, ["basket"], "left_anti").withColumn("blocks", F.lit(1))
     in_large = lookup(members, large, ["basket"], "inner")
-    anchors = materialize(aggregate(in_large, "item", anchor="max(struct(size, basket))"))
-
-    remaining = materialize(
-        lookup(in_large, anchors, ["item"]).where("basket != anchor.basket").select("basket", "item")
+    anchors = materialize(
+        in_large.groupBy("item").agg(F.max(F.struct("size", "basket")).alias("anchor"))
     )
-    cuts = aggregate(remaining, "basket", blocks=f"ceil(count(*) / {block_size})")
-    counts = _count_pairs(
-        project(in_small, "basket", "item", blocks="1").union(lookup(remaining, cuts, ["basket"]))
+    remaining = materialize(
+        lookup(in_large, anchors, ["item"])
+        .where("basket != anchor.basket")
+        .select("basket", "item")
     )
+    cuts = remaining.groupBy("basket").agg(F.ceil(F.count("*") / block_size).alias("blocks"))
+    counts = _count_pairs(in_small.unionByName(lookup(remaining, cuts, ["basket"])))
+    return _add_missed_basket(counts, anchors, in_large)
+
 
-    # The only basket a pair can have missed is the lesser of its two anchors.
+def _add_missed_basket(counts: DataFrame, anchors: DataFrame, in_large: DataFrame) -> DataFrame:
+    """The only basket a pair can have missed is the lesser of its two anchors."""
     for side in ("a", "b"):
-        its_anchor = anchors.selectExpr(f"item AS item_{side}", f"anchor AS anchor_{side}")
-        counts = lookup(counts, its_anchor, [f"item_{side}"])
-    missed = project(
-        counts,
+        counts = lookup(counts, anchors.toDF(f"item_{side}", f"anchor_{side}"), [f"item_{side}"])
+    missed = counts.selectExpr(
         "item_a",
         "item_b",
         "shared",
-        basket="IF(anchor_a <= anchor_b, anchor_a, anchor_b).basket",
-        item="IF(anchor_a <= anchor_b, item_b, item_a)",
+        "IF(anchor_a <= anchor_b, anchor_a, anchor_b).basket AS basket",
+        "IF(anchor_a <= anchor_b, item_b, item_a) AS item",
+    )
+    held = in_large.select("basket", "item", F.lit(1).alias("held"))
+    return lookup(missed, held, ["basket", "item"]).select(
+        "item_a", "item_b", (F.col("shared") + F.zeroifnull("held")).alias("shared")
     )
-    checked = lookup(missed, project(in_large, "basket", "item", held="1"), ["basket", "item"])
-    return project(checked, "item_a", "item_b", shared="shared + coalesce(held, 0)")

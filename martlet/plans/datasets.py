@@ -1,11 +1,12 @@
 """Flat, reusable datasets, so that a chart needs no joins."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start
 from martlet.functions.numbers import money_sum
 from martlet.plans.star import Star
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 ITEM_DATASET = "item_dataset"
 ORDER_DATASET = "order_dataset"
@@ -31,11 +32,11 @@ def item_dataset(star: Star) -> DataFrame:
         "review_score",
     )
     items = star.items(*key, "shipping_limit_date", *attributes)
-    return items.selectExpr(*key, f"{month_start('shipping_limit_date')} AS month", *attributes)
+    return items.select(*key, month_start("shipping_limit_date").alias("month"), *attributes)
 
 
 def order_dataset(star: Star) -> DataFrame:
-    """Every order that has items, with its buyer, its item totals, and its payment and score once."""
+    """Every order that has items, with its buyer, its totals, and its payment and score once."""
     context = (
         "order_id",
         "customer_id",
@@ -45,8 +46,8 @@ def order_dataset(star: Star) -> DataFrame:
         "order_purchase_timestamp",
     )
     totals = {
-        "items": "count(*)",
-        "sellers": "count(DISTINCT seller_id)",
+        "items": F.count("*"),
+        "sellers": F.count_distinct("seller_id"),
         "price_total": money_sum("price"),
         "freight_total": money_sum("freight_value"),
     }

@@ -1,18 +1,16 @@
 """Every address a customer record has had, where the dimension keeps only the first."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate, project
 from martlet.operators.ordered import SLICE, slice_by_range
 from martlet.sources.catalog import CUSTOMERS
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 HISTORY_TABLE = "customer_address_history"
 
 _ADDRESS = ("customer_zip_code_prefix", "customer_city", "customer_state")
-_IN_SLICE = f"PARTITION BY customer_id, {SLICE} ORDER BY row_pos"
-_ACROSS_SLICES = f"PARTITION BY customer_id ORDER BY {SLICE}"
 
 
 def address_versions(extracts: Extracts) -> DataFrame:
@@ -21,59 +19,52 @@ def address_versions(extracts: Extracts) -> DataFrame:
     A record exported very often spans several slices. Moves are found within each slice, and a
     summary per slice tells it how the record's history stands at its two ends.
     """
-    exports = project(
-        extracts.keyed(CUSTOMERS, *_ADDRESS, "extract_date"),
-        "customer_id",
-        "row_pos",
-        "extract_date",
-        address=f"struct({', '.join(_ADDRESS)})",
+    exports = extracts.keyed(CUSTOMERS, *_ADDRESS, "extract_date").select(
+        "customer_id", "row_pos", "extract_date", F.struct(*_ADDRESS).alias("address")
     )
-    openings = project(
-        slice_by_range(exports, "customer_id", "row_pos"),
-        "*",
-        previous=f"lag(address) OVER ({_IN_SLICE})",
-    ).where("NOT address <=> previous")
-    starts = openings.join(_slice_context(openings), ["customer_id", SLICE]).where(
-        "previous IS NOT NULL OR opens_version"
+    in_slice = Window.partitionBy("customer_id", SLICE).orderBy("row_pos")
+    openings = (
+        slice_by_range(exports, "customer_id", "row_pos")
+        .withColumn("previous", F.lag("address").over(in_slice))
+        .where(~F.equal_null("address", "previous"))
     )
-    versions = project(
-        starts,
-        "customer_id",
-        f"int(earlier_versions + row_number() OVER ({_IN_SLICE})) AS version_no",
-        "address.*",
-        valid_from="extract_date",
-        valid_to=f"coalesce(lead(extract_date) OVER ({_IN_SLICE}), next_start)",
+    version_no = F.col("earlier_versions") + F.row_number().over(in_slice)
+    return (
+        openings.join(_slice_context(openings), ["customer_id", SLICE])
+        .where("previous IS NOT NULL OR opens_version")
+        .select(
+            "customer_id",
+            version_no.cast("int").alias("version_no"),
+            "address.*",
+            F.col("extract_date").alias("valid_from"),
+            F.coalesce(F.lead("extract_date").over(in_slice), "next_start").alias("valid_to"),
+        )
+        .withColumn("is_current", F.isnull("valid_to"))
     )
-    return project(versions, "*", is_current="valid_to IS NULL")
 
 
 def _slice_context(openings: DataFrame) -> DataFrame:
-    """Per record and slice: whether its first row opens a version, and what lies before and after."""
-    slices = aggregate(
-        openings,
-        "customer_id",
-        SLICE,
-        first_address="min_by(address, row_pos)",
-        last_address="max_by(address, row_pos)",
-        first_date="min_by(extract_date, row_pos)",
-        first_move_date="min_by(extract_date, row_pos) FILTER (WHERE previous IS NOT NULL)",
-        moves="count(previous)",
-    )
-    linked = project(
-        slices,
-        "*",
-        opens_version=f"NOT first_address <=> lag(last_address) OVER ({_ACROSS_SLICES})",
+    """Per record and slice: whether its first row opens a version, and what lies on either side."""
+    slices = openings.groupBy("customer_id", SLICE).agg(
+        F.min_by("address", "row_pos").alias("first_address"),
+        F.max_by("address", "row_pos").alias("last_address"),
+        F.min_by("extract_date", "row_pos").alias("first_date"),
+        F.min_by("extract_date", F.nvl2("previous", "row_pos", F.lit(None))).alias("first_move"),
+        F.count("previous").alias("moves"),
     )
-    others = "ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING"
-    return project(
-        linked,
+    of_record = Window.partitionBy("customer_id")
+    earlier = of_record.orderBy(SLICE).rowsBetween(Window.unboundedPreceding, -1)
+    later = of_record.orderBy(F.desc(SLICE)).rowsBetween(Window.unboundedPreceding, -1)
+    continues = F.equal_null("first_address", F.last("last_address").over(earlier))
+    opens = F.col("opens_version")
+    first_start = F.when(opens, F.col("first_date")).otherwise(F.col("first_move"))
+    earlier_versions = F.sum(F.col("moves") + opens.cast("int")).over(earlier)
+    return slices.withColumn("opens_version", ~continues).select(
         "customer_id",
         SLICE,
-        "opens_version",
-        earlier_versions=f"""coalesce(
-            sum(moves + int(opens_version)) OVER ({_ACROSS_SLICES} {others}), 0)""",
-        next_start=f"""last(IF(opens_version, first_date, first_move_date), true)
-            OVER ({_ACROSS_SLICES} DESC {others})""",
+        opens,
+        F.zeroifnull(earlier_versions).alias("earlier_versions"),
+        F.last(first_start, ignorenulls=True).over(later).alias("next_start"),
     )
 
 

@@ -1,24 +1,29 @@
-"""Incremental loads that update stored rows, where the ordinary load only inserts."""
+"""Incremental loads that update stored rows, where the ordinary load only inserts.
+
+They know a source row by its ``row_pos``, which must therefore continue from one increment to the
+next.
+"""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import keep_first, keep_last
-from martlet.operators.frames import from_records, project, union_all
+from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import having_key_in, lookup
 from martlet.plans.rollups import order_events, roll_up
 from martlet.plans.tables import DIM_ORDERS, FACT, ORDER_LEVEL_COLUMNS
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Transaction, Warehouse
-from martlet.sources.writes import insert_absent, merge_newer
+from martlet.storage.warehouse import Transaction, Warehouse
+from martlet.storage.writes import insert_absent, merge_newer
 
 LEDGER_TABLE = "fact_source_rows"
 ORDER_STATE_TABLE = "order_state"
 MERGE_AUDIT_TABLE = "merge_audit"
 
-_LEDGER_KEY = ("source", "row_pos")
+_LEDGER_KEY = ("row_pos", "source")
 
 
 class MissingLedgerError(MartletError):
@@ -27,7 +32,7 @@ class MissingLedgerError(MartletError):
 
 def fact_source_rows(extracts: Extracts) -> DataFrame:
     """The typed item, order, payment and review rows that the fact is made of, in one frame."""
-    items = project(extracts.keyed(ORDER_ITEMS), "*", source=f"'{ORDER_ITEMS.name}'")
+    items = extracts.keyed(ORDER_ITEMS).withColumn("source", F.lit(ORDER_ITEMS.name))
     return union_all([items, order_events(extracts, ORDER_LEVEL_COLUMNS)])
 
 
@@ -35,28 +40,28 @@ def merge_into_fact(changes: Transaction, source_rows: DataFrame) -> None:
     """Merge ``fact_source_rows`` into the fact, so that it equals a rebuild from all rows so far.
 
     A rounded score cannot take in a late review, and a payment may precede its items. So the rows
-    themselves are kept in a ledger beside the fact. A row is known by its ``row_pos``, which makes
-    repeated or overlapping increments harmless. Only orders with new rows are recomputed, and only
-    items that change are written.
+    themselves are kept in a ledger beside the fact, which also makes repeated or overlapping
+    increments harmless. Only orders with new rows are recomputed, and only items that change are
+    written.
     """
     if changes.has(FACT.name) and not changes.has(LEDGER_TABLE):
-        raise MissingLedgerError(f"{FACT.name} in {changes.location} comes from an insert-only load")
+        raise MissingLedgerError(f"{FACT.name} in {changes.location} is from an insert-only load")
     arrived = insert_absent(changes, LEDGER_TABLE, source_rows, _LEDGER_KEY)
     if not changes.has(FACT.name):
-        changes.replace(FACT.name, _build_fact(arrived.rows))
-    elif arrived.inserted:
-        history = having_key_in(changes.read(LEDGER_TABLE), arrived.rows, ["order_id"])
-        stored = having_key_in(changes.read(FACT.name), arrived.rows, ["order_id"])
-        rebuilt = with_change_type(_build_fact(history), stored, FACT.key, FACT.attributes)
-        changed = rebuilt.where("change_type != 'unchanged'").drop("change_type")
-        changes.upsert(FACT.name, changed, FACT.key)
+        changes.replace(FACT.name, _build_fact(arrived))
+        return
+    history = having_key_in(changes.read(LEDGER_TABLE), arrived, ORDERS.key)
+    stored = having_key_in(changes.read(FACT.name), arrived, ORDERS.key)
+    rebuilt = with_change_type(_build_fact(history), stored, FACT.key, FACT.attributes)
+    changed = rebuilt.where("change_type != 'unchanged'").drop("change_type")
+    changes.upsert(FACT.name, changed, FACT.key)
 
 
 def _build_fact(source_rows: DataFrame) -> DataFrame:
-    is_item = f"source = '{ORDER_ITEMS.name}'"
+    is_item = F.col("source") == ORDER_ITEMS.name
     items = keep_first(source_rows.where(is_item).select("row_pos", *ORDER_ITEMS.columns), FACT.key)
-    details = roll_up(source_rows.where(f"NOT {is_item}"), ORDER_LEVEL_COLUMNS)
-    return lookup(items, details, ["order_id"]).selectExpr(*FACT.columns)
+    details = roll_up(source_rows.where(~is_item), ORDER_LEVEL_COLUMNS)
+    return lookup(items, details, ORDERS.key).select(*FACT.columns)
 
 
 def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:
@@ -70,15 +75,17 @@ def merge_order_exports(extracts: Extracts, warehouse: Warehouse) -> None:
 
     The order dimension keeps an order's first export for good; this table follows its status.
     """
-    latest = keep_last(extracts.keyed(ORDERS, *DIM_ORDERS.columns), ORDERS.key)
-    rows = project(latest, *DIM_ORDERS.columns, source_row_pos="row_pos")
+    exports = extracts.keyed(ORDERS, *DIM_ORDERS.columns)
+    latest = keep_last(exports, ORDERS.key).selectExpr(
+        *DIM_ORDERS.columns, "row_pos AS source_row_pos"
+    )
     with warehouse.transaction() as changes:
-        written = merge_newer(changes, ORDER_STATE_TABLE, rows, ORDERS.key, "source_row_pos")
+        counts = merge_newer(changes, ORDER_STATE_TABLE, latest, ORDERS.key, "source_row_pos")
         audit = {
             "version": changes.version,
-            "rows_offered": written.offered,
-            "rows_inserted": written.inserted,
-            "rows_updated": written.differing,
+            "rows_offered": counts.offered,
+            "rows_inserted": counts.inserted,
+            "rows_updated": counts.differing,
         }
         schema = ", ".join(f"{name} BIGINT" for name in audit)
         changes.append(MERGE_AUDIT_TABLE, from_records(warehouse.spark, [audit], schema))

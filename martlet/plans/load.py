@@ -6,16 +6,16 @@ publishes in one step, so a failure or a stop leaves the warehouse as it was.
 
 import logging
 import time
-from collections.abc import Callable, Mapping, Sequence
-from dataclasses import asdict, dataclass
+from collections.abc import Callable, Iterable, Mapping
 from functools import partial
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.errors import MartletError
-from martlet.functions.values import INTEGER
-from martlet.operators.dedupe import require_unique_key
-from martlet.operators.frames import aggregate, from_records, project, union_all
+from martlet.functions.columns import all_present
+from martlet.operators.dedupe import require_unique_keys
+from martlet.operators.frames import from_records, union_all
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.tables import (
     DIM_CUSTOMERS,
@@ -27,87 +27,56 @@ from martlet.plans.tables import (
     TABLES,
     Table,
 )
+from martlet.plans.unfit_integers import refuse_unfit_integers, unfit_integers
 from martlet.session import concurrently
-from martlet.sources.catalog import CUSTOMERS, ORDER_ITEMS, PAYMENTS, PRODUCTS, SELLERS
 from martlet.sources.csv_folder import read_csv_folder
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Transaction, Warehouse
-from martlet.sources.writes import insert_absent
+from martlet.storage.database import Database
+from martlet.storage.warehouse import Snapshot, Transaction, Warehouse
+from martlet.storage.writes import insert_absent, insert_and_compare
 
 log = logging.getLogger(__name__)
 
 AUDIT_TABLE = "load_audit"
 QUARANTINE_TABLE = "quarantine_unfit_integers"
 
-# The sources whose integers are stored as they are, and the table that each one feeds.
-_STRICT_SOURCES = {
-    CUSTOMERS: DIM_CUSTOMERS,
-    SELLERS: DIM_SELLERS,
-    PRODUCTS: DIM_PRODUCTS,
-    ORDER_ITEMS: FACT,
-    PAYMENTS: FACT,
-}
 _RUN_MARK = "load_runs"
-_AUDIT_SCHEMA = """
-    run_no INT, table_name STRING, rows_read BIGINT, rows_without_key BIGINT, rows_repeated BIGINT,
-    rows_offered BIGINT, rows_inserted BIGINT, rows_differing BIGINT, rows_stored BIGINT,
-    elapsed_seconds DOUBLE
+_INSERTS_SCHEMA = """
+    table_name STRING, rows_offered BIGINT, rows_inserted BIGINT, rows_differing BIGINT,
+    rows_stored BIGINT, elapsed_seconds DOUBLE
 """
 
 
-@dataclass(frozen=True)
-class TableAudit:
-    """What one run did to one table. ``rows_differing`` were turned away with other values."""
-
-    run_no: int
-    table_name: str
-    rows_read: int
-    rows_without_key: int
-    rows_repeated: int
-    rows_offered: int
-    rows_inserted: int
-    rows_differing: int
-    rows_stored: int
-    elapsed_seconds: float
-
-
-class UnfitIntegersError(MartletError):
-    """A strict load met numbers that are no integers. ``counts`` has their number per table."""
-
-    def __init__(self, counts: Mapping[str, int], example: str):
-        self.counts = dict(counts)
-        per_table = ", ".join(f"{count} for {name}" for name, count in sorted(counts.items()))
-        super().__init__(f"integer columns hold unfit values ({per_table}), such as {example}")
-
-
 def load_star(
     extracts: Extracts,
     warehouse: Warehouse,
     *,
     strict: bool = True,
-    on_progress: Callable[[Sequence[TableAudit]], None] = lambda audits: None,
-) -> list[TableAudit]:
+    before_fact: Callable[[], None] = lambda: None,
+) -> None:
     """Insert what is new in ``extracts`` into all five tables, and publish them together.
 
-    An unfit integer is a number such as 1.5, 1e30 or Infinity in an integer column. It makes a
-    ``strict`` load raise ``UnfitIntegersError`` before anything is written; a lenient load stores
-    null and lists the value in a quarantine table. ``on_progress`` is told once the dimensions are
-    written, and again after the fact. The returned audit is also appended to the audit table.
+    An unfit integer makes a ``strict`` load raise ``UnfitIntegersError`` before anything is
+    written; a lenient load stores null and lists the value in a quarantine table. ``before_fact``
+    is called once the dimensions are written, and may stop the load by raising. Each run appends
+    one line per table to the audit table.
     """
-    spark = warehouse.spark
     if strict:
-        _refuse_unfit_integers(extracts)
+        refuse_unfit_integers(extracts)
+    star = DerivedStar(extracts)
     with warehouse.transaction() as changes:
-        run_no = changes.marks[_RUN_MARK] = changes.marks.get(_RUN_MARK, 0) + 1
-        jobs = [partial(_load_and_audit, changes, extracts, table, run_no) for table in DIMENSIONS]
-        if not strict:
-            jobs.append(partial(_quarantine_unfit_integers, changes, extracts, run_no))
-        audits = concurrently(spark, jobs)[: len(DIMENSIONS)]
-        on_progress(audits)
-        audits.append(_load_and_audit(changes, extracts, FACT, run_no))
-        on_progress(audits)
-        changes.append(AUDIT_TABLE, from_records(spark, list(map(asdict, audits)), _AUDIT_SCHEMA))
-    return audits
+        run_no = F.lit(changes.next_number(_RUN_MARK)).alias("run_no")
+
+        def quarantine() -> None:
+            if not strict:
+                changes.append(QUARANTINE_TABLE, unfit_integers(extracts).select(run_no, "*"))
+
+        jobs = [partial(_insert, changes, star, table) for table in DIMENSIONS]
+        *inserts, _ = concurrently(warehouse.spark, [*jobs, quarantine])
+        before_fact()
+        inserts.append(_insert(changes, star, FACT))
+        rows_stored = require_unique_keys(stored_keys(changes, TABLES))
+        changes.append(AUDIT_TABLE, _audit(extracts, inserts, rows_stored).select(run_no, "*"))
 
 
 def load_csv_folder(
@@ -122,95 +91,95 @@ def load_csv_folder(
 def last_load_report(warehouse: Warehouse) -> DataFrame:
     """Per table, what became of the last run's records, beside what is now published."""
     published = warehouse.snapshot()
-    audit = published.read(AUDIT_TABLE).where(f"run_no = {published.marks[_RUN_MARK]}")
-    contents = union_all(
-        aggregate(
-            published.read(table.name),
-            table_name=f"'{table.name}'",
-            rows_stored="count(*)",
-            null_cells=" + ".join(f"count_if({column} IS NULL)" for column in table.columns),
+
+    def stored_rows(table: Table) -> DataFrame:
+        null_cells = sum(F.isnull(column).cast("int") for column in table.columns)
+        return published.read(table.name).select(
+            F.lit(table.name).alias("table_name"), null_cells.alias("null_cells")
         )
-        for table in TABLES
+
+    contents = (
+        union_all(map(stored_rows, TABLES))
+        .groupBy("table_name")
+        .agg(F.count("*").alias("rows_stored"), F.sum("null_cells").alias("null_cells"))
+    )
+    return (
+        published.read(AUDIT_TABLE)
+        .where(F.col("run_no") == published.marks[_RUN_MARK])
+        .select("table_name", "rows_read", "rows_without_key", "rows_repeated", "rows_offered")
+        .join(contents, "table_name", "left")
+        .fillna(0)
     )
-    counts = ("table_name", "rows_read", "rows_without_key", "rows_repeated", "rows_offered")
-    return audit.select(*counts).join(contents, "table_name")
 
 
 def load_tables(extracts: Extracts, warehouse: Warehouse, *tables: Table) -> None:
     """Leniently insert what is new into just the given tables, and publish them together."""
     star = DerivedStar(extracts)
+    with warehouse.transaction() as changes:
 
-    def load(changes: Transaction, table: Table) -> None:
-        insert_absent(changes, table.name, star.table(table), table.key)
-        require_unique_key(changes.read(table.name), table.key, table.name)
+        def insert(table: Table) -> None:
+            insert_absent(changes, table.name, star.table(table), table.key)
 
-    with warehouse.transaction() as changes:
-        concurrently(warehouse.spark, (partial(load, changes, table) for table in tables))
+        concurrently(warehouse.spark, (partial(insert, table) for table in tables))
+        require_unique_keys(stored_keys(changes, tables))
 
 
 def load_temporary(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
-    """A temporary warehouse with the given tables loaded from the Parquet extracts in ``folder``."""
+    """A temporary warehouse with the given tables loaded from the Parquet extracts in a folder."""
     warehouse = Warehouse.temporary(spark)
     load_tables(Extracts.from_parquet(spark, folder), warehouse, *tables)
     return warehouse
 
 
-def unfit_integers(extracts: Extracts) -> DataFrame:
-    """Every unfit integer in a row with a business id, with the ``star_table`` it was meant for."""
-    cells = union_all(
-        project(extracts.cells(source, source.columns_of(INTEGER)), "*", star_table=f"'{table.name}'")
-        for source, table in _STRICT_SOURCES.items()
-    )
-    is_unfit = f"{INTEGER.fault('raw_value')} = '{INTEGER.wrong_value}'"
-    return cells.where(f"{is_unfit} AND business_id IS NOT NULL")
-
+def load_database(star: Star, database: Database) -> None:
+    """Insert what a database lacks into its five tables. Dimensions go first, for foreign keys."""
+    for table in TABLES:
+        database.insert_absent(table.name, star.table(table), table.key)
+        log.info("%s is up to date in the database", table.name)
 
-def _refuse_unfit_integers(extracts: Extracts) -> None:
-    per_table = aggregate(
-        unfit_integers(extracts),
-        "star_table",
-        found="count(*)",
-        example="min(concat(raw_value, ' in ', table_name, '.', column_name, ' of ', business_id))",
-    ).collect()
-    if per_table:
-        counts = {row.star_table: row.found for row in per_table}
-        raise UnfitIntegersError(counts, min(row.example for row in per_table))
 
+def stored_keys(published: Snapshot, tables: Iterable[Table]) -> dict[str, DataFrame]:
+    """The key columns of each table, by its name."""
+    return {table.name: published.read(table.name).select(*table.key) for table in tables}
 
-def _quarantine_unfit_integers(changes: Transaction, extracts: Extracts, run_no: int) -> None:
-    changes.append(QUARANTINE_TABLE, project(unfit_integers(extracts), "*", run_no=str(run_no)))
 
-
-def _load_and_audit(
-    changes: Transaction, extracts: Extracts, table: Table, run_no: int
-) -> TableAudit:
+def _insert(changes: Transaction, star: Star, table: Table) -> dict[str, Any]:
     started = time.monotonic()
-    source_counts = aggregate(
-        extracts.typed(table.source, *table.key),
-        read="count(*)",
-        keyed=f"count({', '.join(table.key)})",
+    counts = insert_and_compare(changes, table.name, star.table(table), table.key)
+    log.info("%s: %d rows offered, %d inserted", table.name, counts.offered, counts.inserted)
+    return {
+        "table_name": table.name,
+        "rows_offered": counts.offered,
+        "rows_inserted": counts.inserted,
+        "rows_differing": counts.differing,
+        "elapsed_seconds": time.monotonic() - started,
+    }
+
+
+def _audit(
+    extracts: Extracts, inserts: Iterable[Mapping[str, Any]], rows_stored: Mapping[str, int]
+) -> DataFrame:
+    """The counts of the inserts, with those of the source records that were not offered."""
+    records = union_all(
+        extracts.typed(table.source, *table.key).select(
+            F.lit(table.name).alias("table_name"), all_present(*table.key).alias("has_key")
+        )
+        for table in TABLES
+    )
+    read = records.groupBy("table_name").agg(
+        F.count("*").alias("rows_read"), F.count_if(~F.col("has_key")).alias("rows_without_key")
     )
-    offered = DerivedStar(extracts).table(table)
-    insert = partial(insert_absent, changes, table.name, offered, table.key, table.attributes)
-    source, written = concurrently(changes.spark, (source_counts.first, insert))
-    audit = TableAudit(
-        run_no=run_no,
-        table_name=table.name,
-        rows_read=source.read,
-        rows_without_key=source.read - source.keyed,
-        rows_repeated=source.keyed - written.offered,
-        rows_offered=written.offered,
-        rows_inserted=written.inserted,
-        rows_differing=written.differing,
-        rows_stored=require_unique_key(changes.read(table.name), table.key, table.name),
-        elapsed_seconds=time.monotonic() - started,
+    lines = [{**line, "rows_stored": rows_stored[line["table_name"]]} for line in inserts]
+    return (
+        from_records(read.sparkSession, lines, _INSERTS_SCHEMA)
+        .join(read, "table_name", "left")
+        .fillna(0)
+        .withColumn("rows_repeated", F.expr("rows_read - rows_without_key - rows_offered"))
     )
-    log.info("%s", audit)
-    return audit
 
 
 def query_load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
-    """The customer dimension as a first load stores it: each id's first row, zip code as a number."""
+    """The customer dimension as a first load stores it: each id's first row, zip code a number."""
     return load_temporary(spark, folder, DIM_CUSTOMERS).read(DIM_CUSTOMERS.name)
 
 
@@ -230,5 +199,5 @@ def query_load_dim_orders_context(spark: SparkSession, folder: str) -> DataFrame
 
 
 def query_load_fact_order_items(spark: SparkSession, folder: str) -> DataFrame:
-    """The fact as a first load stores it: each item with its order's customer, payment and score."""
+    """The fact as a first load stores it: items with their order's customer, payment and score."""
     return load_temporary(spark, folder, FACT).read(FACT.name)

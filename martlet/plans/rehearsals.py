@@ -5,23 +5,24 @@ stored tables. They show what a reload, a merge, a failure or a restart would do
 anyone tries it on the warehouse that people read.
 """
 
-from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.operators.changes import with_change_type
-from martlet.operators.dedupe import count_keys, require_unique_key
-from martlet.operators.frames import aggregate, project, union_all
+from martlet.operators.dedupe import count_keys, require_unique_keys
+from martlet.operators.frames import from_records, union_all
 from martlet.plans.incremental import ORDER_STATE_TABLE, merge_fact_increment, merge_order_exports
-from martlet.plans.load import AUDIT_TABLE, TableAudit, UnfitIntegersError, load_star
+from martlet.plans.load import AUDIT_TABLE, load_star, stored_keys
 from martlet.plans.star import DerivedStar
-from martlet.plans.surrogate_keys import extend_key_maps, key_map_name
-from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, TABLES, Table
+from martlet.plans.surrogate_keys import extend_key_maps, read_key_maps
+from martlet.plans.tables import DIM_ORDERS, FACT, TABLES, Table
+from martlet.plans.unfit_integers import UnfitIntegersError
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Snapshot, Warehouse
-from martlet.sources.writes import insert_absent
+from martlet.storage.warehouse import Snapshot, Warehouse
+from martlet.storage.writes import insert_absent
 
 DEFAULT_CUTOFF = date(2023, 7, 1)
 
@@ -60,15 +61,14 @@ def query_strict_load_rollback(
     after = warehouse.snapshot()
 
     def outcome(table: Table) -> DataFrame:
-        rows_before = project(before.read(table.name), is_after="false")
-        rows_after = project(after.read(table.name), is_after="true")
-        return aggregate(
-            rows_before.union(rows_after),
-            table_name=f"'{table.name}'",
-            unfit_values=f"{unfit.get(table.name, 0)}L",
-            committed=str(after.version > before.version),
-            rows_before="count_if(NOT is_after)",
-            rows_after="count_if(is_after)",
+        rows_before = before.read(table.name).selectExpr("false AS is_after")
+        rows_after = after.read(table.name).selectExpr("true AS is_after")
+        return rows_before.union(rows_after).select(
+            F.lit(table.name).alias("table_name"),
+            F.lit(unfit.get(table.name, 0)).cast("bigint").alias("unfit_values"),
+            F.lit(after.version > before.version).alias("committed"),
+            F.count_if(~F.col("is_after")).alias("rows_before"),
+            F.count_if("is_after").alias("rows_after"),
         )
 
     return union_all(map(outcome, TABLES))
@@ -80,26 +80,25 @@ def query_restart_load_after_stop(
     """What readers see before a load, after it stops short of the fact, and after its restart."""
     extracts, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
 
-    def stop(audits: Sequence[TableAudit]) -> None:
-        raise _PlannedStop(f"stopped after {len(audits)} tables")
+    def stop() -> None:
+        raise _PlannedStop
 
     load_star(extracts.before(cutoff), warehouse, strict=False)
-    phases = {"before": warehouse.snapshot()}
+    before = _visible_rows("before", warehouse.snapshot())
     with suppress(_PlannedStop):
-        load_star(extracts, warehouse, strict=False, on_progress=stop)
-    phases["stopped"] = warehouse.snapshot()
+        load_star(extracts, warehouse, strict=False, before_fact=stop)
+    stopped = _visible_rows("stopped", warehouse.snapshot())
     load_star(extracts, Warehouse(spark, warehouse.location), strict=False)
-    phases["restarted"] = warehouse.snapshot()
-    return union_all(
-        project(
-            count_keys(published.read(table.name), table.key),
-            phase=f"'{phase}'",
-            table_name=f"'{table.name}'",
-            visible_rows="rows",
-            visible_keys="keys",
-        )
-        for phase, published in phases.items()
-        for table in TABLES
+    return union_all([before, stopped, _visible_rows("restarted", warehouse.snapshot())])
+
+
+def _visible_rows(phase: str, published: Snapshot) -> DataFrame:
+    lines = [{"phase": phase, "table_name": table.name} for table in TABLES]
+    return (
+        from_records(published.spark, lines, "phase STRING, table_name STRING")
+        .join(count_keys(stored_keys(published, TABLES)), "table_name", "left")
+        .selectExpr("phase", "table_name", "rows AS visible_rows", "keys AS visible_keys")
+        .fillna(0)
     )
 
 
@@ -125,10 +124,10 @@ def query_upsert_fact_insert_if_absent(
 def _insert_in_runs(spark: SparkSession, table: Table, *batches: Extracts) -> DataFrame:
     warehouse = Warehouse.temporary(spark)
     for run_no, batch in enumerate(batches, start=1):
-        rows = project(DerivedStar(batch).table(table), "*", loaded_in_run=str(run_no))
+        rows = DerivedStar(batch).table(table).withColumn("loaded_in_run", F.lit(run_no))
         with warehouse.transaction() as changes:
             insert_absent(changes, table.name, rows, table.key)
-            require_unique_key(changes.read(table.name), table.key, table.name)
+            require_unique_keys(stored_keys(changes, [table]))
     return warehouse.read(table.name)
 
 
@@ -158,20 +157,12 @@ def query_assign_surrogate_keys(
 ) -> DataFrame:
     """Every business id with its key after the early rows and its key after all rows."""
     extracts, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
+    entry = ["dimension", "business_id"]
     extend_key_maps(extracts.before(cutoff), warehouse)
-    earlier = project(
-        _key_maps(warehouse.snapshot()), "dimension", "business_id", earlier_key="surrogate_key"
-    )
+    earlier = read_key_maps(warehouse).selectExpr(*entry, "surrogate_key AS earlier_key")
     extend_key_maps(extracts, warehouse)
     return (
-        _key_maps(warehouse.snapshot())
-        .join(earlier, ["dimension", "business_id"], "left")
-        .select("dimension", "business_id", "loaded_in_run", "earlier_key", "surrogate_key")
-    )
-
-
-def _key_maps(published: Snapshot) -> DataFrame:
-    return union_all(
-        project(published.read(key_map_name(table)), "*", dimension=f"'{table.name}'")
-        for table in DIMENSIONS
+        read_key_maps(warehouse)
+        .join(earlier, entry, "left")
+        .select(*entry, "loaded_in_run", "earlier_key", "surrogate_key")
     )

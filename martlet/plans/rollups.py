@@ -4,70 +4,88 @@ The three sources are stacked and aggregated together. That takes one shuffle, w
 roll-ups would have to be joined afterwards, and it combines a busy order's rows before the shuffle.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
+from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.numbers import divide_half_even, money, ratio
-from martlet.operators.frames import aggregate, project, union_all
+from martlet.functions.numbers import divide_half_even, money_sum, ratio
+from martlet.operators.frames import union_all
 from martlet.sources.catalog import ORDERS, PAYMENTS, REVIEWS, Source
 from martlet.sources.extracts import Extracts
 
 
 class Rollup(NamedTuple):
-    """An order-level value: the source column it draws on and the aggregate that yields it."""
+    """An order-level value: the source column it draws on, and the aggregate over that column."""
 
     source: Source
     column: str
-    sql: str
+    aggregate: Callable[[str], Column]
 
 
-def _only(source: Source) -> str:
-    return f"FILTER (WHERE source = '{source.name}')"
+def _is_from(source: Source) -> Column:
+    return F.col("source") == source.name
 
 
-_SCORE_TOTAL = "sum(CAST(review_score AS DECIMAL(20, 0)))"
-_SCORE_COUNT = "count(review_score)"
+def _in_first_export(column: str) -> Column:
+    """The value in the order's first export, even if that is null."""
+    return F.min_by(column, F.when(_is_from(ORDERS), F.col("row_pos")))
+
+
+def _first_stated(column: str) -> Column:
+    """The first value in file order that is not null."""
+    return F.min_by(column, F.when(F.isnotnull(column), F.col("row_pos")))
+
+
+def _rows_of(source: Source, column: str) -> Column:
+    return F.count(F.when(_is_from(source), F.col(column)))
+
+
+def _total_paid(column: str) -> Column:
+    """0.00 if no amount is readable, but null for an order without any payment row."""
+    return money_sum(F.when(_is_from(PAYMENTS), F.zeroifnull(column)))
+
+
+def _mean(divide: Callable[[Column, Column], Column], column: str) -> Column:
+    """Scores may be any bigint, so they are summed in a type that cannot overflow."""
+    return divide(F.sum(F.col(column).cast("decimal(20,0)")), F.count(column))
+
 
 ROLLUPS = {
     **{
-        column: Rollup(ORDERS, column, f"min_by({column}, row_pos) {_only(ORDERS)}")
+        column: Rollup(ORDERS, column, _in_first_export)
         for column in ORDERS.columns
         if column not in ORDERS.key
     },
-    "payment_rows": Rollup(PAYMENTS, "order_id", f"count(*) {_only(PAYMENTS)}"),
-    "payment_sequential": Rollup(PAYMENTS, "payment_sequential", "max(payment_sequential)"),
-    "payment_type": Rollup(
-        PAYMENTS,
-        "payment_type",
-        "min_by(payment_type, row_pos) FILTER (WHERE payment_type IS NOT NULL)",
-    ),
-    "payment_installments": Rollup(PAYMENTS, "payment_installments", "max(payment_installments)"),
-    "payment_value": Rollup(
-        PAYMENTS, "payment_value", money(f"sum(coalesce(payment_value, 0)) {_only(PAYMENTS)}")
-    ),
-    "review_rows": Rollup(REVIEWS, "order_id", f"count(*) {_only(REVIEWS)}"),
-    "scored_rows": Rollup(REVIEWS, "review_score", _SCORE_COUNT),
-    "mean_score": Rollup(REVIEWS, "review_score", ratio(_SCORE_TOTAL, _SCORE_COUNT)),
-    "review_score": Rollup(REVIEWS, "review_score", divide_half_even(_SCORE_TOTAL, _SCORE_COUNT)),
+    "payment_rows": Rollup(PAYMENTS, "order_id", partial(_rows_of, PAYMENTS)),
+    "payment_sequential": Rollup(PAYMENTS, "payment_sequential", F.max),
+    "payment_type": Rollup(PAYMENTS, "payment_type", _first_stated),
+    "payment_installments": Rollup(PAYMENTS, "payment_installments", F.max),
+    "payment_value": Rollup(PAYMENTS, "payment_value", _total_paid),
+    "review_rows": Rollup(REVIEWS, "order_id", partial(_rows_of, REVIEWS)),
+    "scored_rows": Rollup(REVIEWS, "review_score", F.count),
+    "mean_score": Rollup(REVIEWS, "review_score", partial(_mean, ratio)),
+    "review_score": Rollup(REVIEWS, "review_score", partial(_mean, divide_half_even)),
 }
 
 
 def order_events(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
-    """The typed source rows that the rolled-up ``columns`` draw on, tagged with their ``source``."""
+    """The typed source rows that the rolled-up ``columns`` draw on, each with its ``source``."""
     inputs: dict[Source, list[str]] = {}
     for column in columns:
         inputs.setdefault(ROLLUPS[column].source, []).append(ROLLUPS[column].column)
     return union_all(
-        project(extracts.keyed(source, *names), "*", source=f"'{source.name}'")
+        extracts.keyed(source, *names).withColumn("source", F.lit(source.name))
         for source, names in inputs.items()
     )
 
 
 def roll_up(events: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per order in ``events``, with ``order_id`` and the rolled-up ``columns``."""
-    return aggregate(events, "order_id", **{column: ROLLUPS[column].sql for column in columns})
+    aggregates = (ROLLUPS[name].aggregate(ROLLUPS[name].column).alias(name) for name in columns)
+    return events.groupBy("order_id").agg(*aggregates)
 
 
 def order_details(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
@@ -75,23 +93,19 @@ def order_details(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
     return roll_up(order_events(extracts, columns), columns)
 
 
+def _all_rollups_of(extracts: Extracts, source: Source) -> DataFrame:
+    return order_details(extracts, [name for name in ROLLUPS if ROLLUPS[name].source is source])
+
+
 def query_rollup_order_payments(spark: SparkSession, folder: str) -> DataFrame:
     """One line per paid order, whether or not it has items.
 
     It holds the highest payment number and installment count, the first stated payment type and
     the total paid, which is 0.00 if no amount is readable. Repeated payment rows all count.
     """
-    columns = (
-        "payment_rows",
-        "payment_sequential",
-        "payment_type",
-        "payment_installments",
-        "payment_value",
-    )
-    return order_details(Extracts.from_parquet(spark, folder), columns)
+    return _all_rollups_of(Extracts.from_parquet(spark, folder), PAYMENTS)
 
 
 def query_rollup_order_reviews(spark: SparkSession, folder: str) -> DataFrame:
     """One line per reviewed order: its mean score, and that mean rounded half to even."""
-    columns = ("review_rows", "scored_rows", "mean_score", "review_score")
-    return order_details(Extracts.from_parquet(spark, folder), columns)
+    return _all_rollups_of(Extracts.from_parquet(spark, folder), REVIEWS)

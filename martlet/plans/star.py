@@ -4,22 +4,21 @@ A report names the columns it wants at the grain it wants, and only the tables t
 columns are joined::
 
     star.items("seller_state", "payment_value")
-    star.orders("customer_state", items="count(*)")
+    star.orders("customer_state", items=F.count("*"))
 """
 
 from __future__ import annotations
 
 from abc import ABC, abstractmethod
-from collections.abc import Callable, Collection, Sequence
+from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, cached_property
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlet.errors import MartletError
-from martlet.functions.values import read_text
-from martlet.operators.frames import aggregate
+from martlet.functions.values import TEXT
 from martlet.operators.joins import lookup
-from martlet.operators.skew import estimated_bytes, has_hot_key
+from martlet.operators.sizing import has_hot_key, scanned_bytes
 from martlet.plans.dimensions import build_dimension, one_row_per_key
 from martlet.plans.rollups import ROLLUPS, order_details
 from martlet.plans.tables import (
@@ -34,7 +33,7 @@ from martlet.plans.tables import (
 )
 from martlet.sources.catalog import ORDER_ITEMS, find_column, spellings
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 # Below this size of the items, the orders are broadcast and there is no shuffle to be saved.
 SMALL_INPUT_BYTES = 16 * 2**20
@@ -70,11 +69,11 @@ class Star(ABC):
         """
 
     @abstractmethod
-    def orders(self, *columns: str, **measures: str) -> DataFrame:
+    def orders(self, *columns: str, **measures: Column) -> DataFrame:
         """One row per order that has items, so that payments and scores count once.
 
         ``columns`` are columns of the order or its customer; ``measures`` are aggregates over the
-        order's items, given as ``name=SQL``.
+        order's items, each under the name of its keyword.
         """
 
     def _describe(
@@ -110,10 +109,10 @@ class StoredStar(Star):
         items = self.table(FACT, *_among(FACT.columns, _with_dimension_keys(columns)))
         return self._describe(items, DIMENSIONS, columns).selectExpr(*columns)
 
-    def orders(self, *columns: str, **measures: str) -> DataFrame:
+    def orders(self, *columns: str, **measures: Column) -> DataFrame:
         shared = _among(ORDER_LEVEL_COLUMNS, _with_dimension_keys(columns))
         items = self.table(FACT) if measures else self.table(FACT, "order_id", *shared)
-        orders = aggregate(items, "order_id", *shared, **measures)
+        orders = _summarize(items, ["order_id", *shared], measures)
         described = self._describe(orders, (DIM_ORDERS, DIM_CUSTOMERS), columns)
         return described.selectExpr(*columns, *measures)
 
@@ -144,11 +143,12 @@ class DerivedStar(Star):
                 items = lookup(items, details, ["order_id"])
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
-    def orders(self, *columns: str, **measures: str) -> DataFrame:
+    def orders(self, *columns: str, **measures: Column) -> DataFrame:
         if measures:
-            orders = aggregate(self._first_items(*ORDER_ITEMS.columns), "order_id", **measures)
+            items = self._first_items(*ORDER_ITEMS.columns)
         else:
-            orders = self.extracts.keyed(ORDER_ITEMS, *FACT.key).select("order_id").distinct()
+            items = self.extracts.keyed(ORDER_ITEMS, *FACT.key)
+        orders = _summarize(items, ["order_id"], measures)
         if (details := self._order_details(columns)) is not None:
             orders = orders.join(details, "order_id", "left")
         return orders.selectExpr(*columns, *measures)
@@ -156,9 +156,9 @@ class DerivedStar(Star):
     @cached_property
     def _partitions_by_order(self) -> bool:
         items = self.extracts.raw(ORDER_ITEMS)
-        if estimated_bytes(items) < SMALL_INPUT_BYTES:
+        if scanned_bytes(items) < SMALL_INPUT_BYTES:
             return False
-        return not has_hot_key(items, read_text("order_id"), MAX_ROWS_PER_ORDER)
+        return not has_hot_key(items, TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
 
     def _first_items(self, *columns: str) -> DataFrame:
         items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
@@ -173,6 +173,12 @@ class DerivedStar(Star):
         return self._describe(order_details(self.extracts, rolled_up), (DIM_CUSTOMERS,), columns)
 
 
+def _summarize(rows: DataFrame, group: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+    if not measures:
+        return rows.select(*group).distinct()
+    return rows.groupBy(*group).agg(*(measure.alias(name) for name, measure in measures.items()))
+
+
 def _among(candidates: Collection[str], wanted: Collection[str]) -> list[str]:
     return [name for name in candidates if name in wanted]
 

@@ -2,13 +2,21 @@
 
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate, project
-from martlet.plans.tables import DIMENSIONS, Table
+from martlet.operators.frames import union_all
+from martlet.operators.joins import lookup
+from martlet.plans.star import DerivedStar, Star
+from martlet.plans.tables import DIMENSIONS, FACT, Table
 from martlet.session import concurrently
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Transaction, Warehouse
+from martlet.storage.warehouse import Transaction, Warehouse
+
+KEYED_FACT_TABLE = "fact_order_items_keyed"
+
+# Stands in the keyed fact for an id that is null or not in its dimension. Real keys are positive.
+UNKNOWN_KEY = 0
 
 # New ids are numbered in this many independent lanes, so no task has to number them all.
 _LANES = 65_536
@@ -22,32 +30,59 @@ def key_map_name(dimension: Table) -> str:
 def extend_key_maps(extracts: Extracts, warehouse: Warehouse) -> None:
     """Give a key to every business id that has none yet, in all four dimensions at once."""
     with warehouse.transaction() as changes:
-        run_no = changes.marks["key_runs"] = changes.marks.get("key_runs", 0) + 1
+        run_no = changes.next_number("key_runs")
         jobs = (partial(_extend, changes, extracts, table, run_no) for table in DIMENSIONS)
         concurrently(warehouse.spark, jobs)
 
 
+def read_key_maps(warehouse: Warehouse) -> DataFrame:
+    """The four published key maps in one frame, told apart by ``dimension``."""
+    published = warehouse.snapshot()
+    return union_all(
+        published.read(key_map_name(table)).withColumn("dimension", F.lit(table.name))
+        for table in DIMENSIONS
+    )
+
+
 def number_ids(ids: DataFrame, after: int) -> DataFrame:
     """Give each distinct ``business_id`` its own ``surrogate_key`` above ``after``.
 
     An id's hash picks its lane, and the lanes' numbers interleave. The keys depend on the ids
     alone, so a retried task repeats them, and they are nearly dense once the lanes are full.
     """
-    return project(
-        project(ids, "business_id", lane=f"pmod(xxhash64(business_id), {_LANES})"),
-        "business_id",
-        surrogate_key=f"""{after + 1}L + lane
-            + {_LANES}L * (row_number() OVER (PARTITION BY lane ORDER BY business_id) - 1)""",
-    )
+    lane = F.pmod(F.xxhash64("business_id"), _LANES)
+    place = F.row_number().over(Window.partitionBy(lane).orderBy("business_id")).cast("bigint") - 1
+    return ids.select("business_id", (place * _LANES + lane + (after + 1)).alias("surrogate_key"))
 
 
 def _extend(changes: Transaction, extracts: Extracts, dimension: Table, run_no: int) -> None:
     name = key_map_name(dimension)
-    ids = extracts.keyed(dimension.source, *dimension.key)
-    new_ids = project(ids, business_id=dimension.key[0]).distinct()
-    highest = 0
+    ids = extracts.keyed(dimension.source, *dimension.key).select(*dimension.key)
+    new_ids, highest = ids.toDF("business_id").distinct(), 0
     if changes.has(name):
         stored = changes.read(name)
         new_ids = new_ids.join(stored, "business_id", "left_anti")
-        highest = aggregate(stored, highest="coalesce(max(surrogate_key), 0)").first().highest
-    changes.append(name, project(number_ids(new_ids, highest), "*", loaded_in_run=str(run_no)))
+        highest = stored.agg(F.max("surrogate_key")).first()[0] or 0
+    changes.append(name, number_ids(new_ids, highest).withColumn("loaded_in_run", F.lit(run_no)))
+
+
+def publish_keyed_fact(star: Star, warehouse: Warehouse) -> DataFrame:
+    """Replace a copy of the fact that also refers to each dimension by its surrogate key.
+
+    ``warehouse`` holds the key maps. ``customer_id`` gains a ``customer_key``, and so on.
+    """
+    published, fact = warehouse.snapshot(), star.table(FACT)
+    key_columns = {table: table.key[0].removesuffix("_id") + "_key" for table in DIMENSIONS}
+    for table, key_column in key_columns.items():
+        keys = published.read(key_map_name(table)).select("business_id", "surrogate_key")
+        fact = lookup(fact, keys.toDF(*table.key, key_column), table.key)
+    added = list(key_columns.values())
+    keyed = fact.select(*FACT.columns, *added).fillna(UNKNOWN_KEY, added)
+    return warehouse.publish(KEYED_FACT_TABLE, keyed)
+
+
+def query_publish_keyed_fact(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact with an integer key for each of its four dimensions; 0 where the id is unknown."""
+    extracts, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
+    extend_key_maps(extracts, warehouse)
+    return publish_keyed_fact(DerivedStar(extracts), warehouse)

@@ -1,9 +1,10 @@
 """Where the fact and its dimensions do not meet, and how much revenue that hides."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.numbers import money_sum, money_sum_or_zero
-from martlet.operators.frames import aggregate, from_records, project, union_all
+from martlet.functions.numbers import MONEY, money_sum, sum_or_zero
+from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import lookup
 from martlet.plans.dimensions import first_rows
 from martlet.plans.star import DerivedStar, Star
@@ -18,63 +19,63 @@ def check_references(star: Star) -> DataFrame:
     The fact's four ids and the dimensions' keys are stacked and counted by id together, so the
     fact is read once and nothing is joined.
     """
-    ids = ", ".join(f"'{table.name}', {table.key[0]}" for table in DIMENSIONS)
-    uses = star.items(*(table.key[0] for table in DIMENSIONS), "payment_value").selectExpr(
-        f"stack({len(DIMENSIONS)}, {ids}) AS (dimension, id)", "payment_value", "1 AS item"
+    names = [table.name for table in DIMENSIONS]
+    uses = (
+        star.items(*(table.key[0] for table in DIMENSIONS), "payment_value")
+        .toDF(*names, "payment_value")
+        .unpivot("payment_value", names, "dimension", "id")
     )
     entries = (
-        project(star.table(table, *table.key), dimension=f"'{table.name}'", id=table.key[0], entry="1")
+        star.table(table, *table.key)
+        .toDF("id")
+        .withColumns({"dimension": F.lit(table.name), "entry": F.lit(True)})
         for table in DIMENSIONS
     )
-    per_id = aggregate(
-        union_all([uses, *entries]),
-        "dimension",
-        "id",
-        items="count(item)",
-        known="count(entry) > 0",
-        revenue="sum(payment_value)",
+    per_id = union_all([uses, *entries]).groupBy("dimension", "id").agg(
+        F.count_if(F.isnull("entry")).alias("items"),
+        (F.count("entry") > 0).alias("is_known"),
+        F.sum("payment_value").alias("revenue"),
     )
-    every_dimension = from_records(
-        uses.sparkSession, [{"dimension": table.name} for table in DIMENSIONS], "dimension STRING"
-    )
-    return aggregate(
-        union_all([per_id, every_dimension]),
-        "dimension",
-        matched_items="sum(IF(known, items, 0))",
-        null_items="sum(IF(NOT known AND id IS NULL, items, 0))",
-        orphan_items="sum(IF(NOT known AND id IS NOT NULL, items, 0))",
-        orphan_ids="count_if(NOT known AND id IS NOT NULL)",
-        unused_rows="count_if(items = 0)",
-        lost_revenue=money_sum_or_zero("IF(known, NULL, revenue)"),
+
+    # These rows count as nothing, and keep the line of a dimension when all tables are empty.
+    lines = from_records(uses.sparkSession, [{"dimension": n} for n in names], "dimension STRING")
+    is_known = F.col("is_known")
+    is_orphan = ~is_known & F.isnotnull("id")
+    return union_all([per_id, lines]).groupBy("dimension").agg(
+        sum_or_zero("items", where=is_known).alias("matched_items"),
+        sum_or_zero("items", where=F.isnull("id")).alias("null_items"),
+        sum_or_zero("items", where=is_orphan).alias("orphan_items"),
+        F.count_if(is_orphan).alias("orphan_ids"),
+        F.count_if(F.col("items") == 0).alias("unused_rows"),
+        sum_or_zero("revenue", where=~is_known).cast(MONEY).alias("lost_revenue"),
     )
 
 
 def untranslated_categories(extracts: Extracts) -> DataFrame:
     """The local categories that end up null in the product dimension, why, and what they sold."""
     products = first_rows(extracts, PRODUCTS, "product_category_name")
-    names = project(first_rows(extracts, CATEGORY_NAMES), *CATEGORY_NAMES.columns, listed="true")
-    nameless = lookup(products, names, CATEGORY_NAMES.key).where(
-        "product_category_name_english IS NULL"
+    names = first_rows(extracts, CATEGORY_NAMES).withColumn("is_listed", F.lit(True))
+    sales = (
+        DerivedStar(extracts)
+        .items("product_id", "payment_value")
+        .groupBy("product_id")
+        .agg(F.count("*").alias("items"), F.sum("payment_value").alias("revenue"))
     )
-    explained = project(
-        nameless,
-        "product_id",
-        local_name="product_category_name",
-        reason="""CASE
-            WHEN product_category_name IS NULL THEN 'no_category'
-            WHEN listed THEN 'no_translation'
-            ELSE 'not_listed'
-        END""",
+    reason = (
+        F.when(F.isnull("product_category_name"), "no_category")
+        .when(F.col("is_listed"), "no_translation")
+        .otherwise("not_listed")
     )
-    items = DerivedStar(extracts).items("product_id", "payment_value")
-    sales = aggregate(items, "product_id", items="count(*)", revenue="sum(payment_value)")
-    return aggregate(
-        explained.join(sales, "product_id", "left"),
-        "local_name",
-        "reason",
-        products="count(*)",
-        items="coalesce(sum(items), 0)",
-        revenue=money_sum("revenue"),
+    return (
+        lookup(products, names, CATEGORY_NAMES.key)
+        .where("product_category_name_english IS NULL")
+        .join(sales, "product_id", "left")
+        .groupBy(F.col("product_category_name").alias("local_name"), reason.alias("reason"))
+        .agg(
+            F.count("*").alias("products"),
+            sum_or_zero("items").alias("items"),
+            money_sum("revenue").alias("revenue"),
+        )
     )
 
 

@@ -1,55 +1,73 @@
 """A profile of every source column, to be read before a load."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.values import AMOUNT, INTEGER, TEXT, TIME, is_missing
-from martlet.operators.frames import aggregate, from_records, project, union_all
-from martlet.sources.catalog import SOURCES
+from martlet.functions.numbers import sum_or_zero
+from martlet.functions.values import TEXT, TIME, Kind, is_missing
+from martlet.operators.frames import from_records, union_all
+from martlet.sources.catalog import SOURCES, Source
 from martlet.sources.extracts import Extracts
 
-_COLUMN = ("table_name", "column_name")
+# Two missing-value tokens, which no valid value can equal, mark the values that are not valid.
+_TOKEN, _UNREADABLE = "", "NaN"
 
 
 def profile_columns(extracts: Extracts) -> DataFrame:
     """Per column, how many values are null, missing tokens, unreadable, valid and distinct.
 
-    Each column is read once. Its values are counted by value first, which gives the exact distinct
-    count and spreads a column over all tasks.
+    Each source is read once. Its values are counted by value first, which gives the exact distinct
+    count and spreads a column over all tasks. Columns travel as numbers, to keep that shuffle lean.
     """
-    values = union_all(
-        project(
-            extracts.cells(source, columns),
-            *_COLUMN,
-            is_null="raw_value IS NULL",
-            is_missing=is_missing("raw_value"),
-            value=f"string({kind.read('raw_value')})",
+    cells = union_all(_cells(extracts, source, number) for number, source in enumerate(SOURCES))
+    value = F.col("value")
+    is_valid = ~value.isin(_TOKEN, _UNREADABLE)
+    counts = (
+        cells.groupBy("source_no", "column_no", "value")
+        .count()
+        .groupBy("source_no", "column_no")
+        .agg(
+            F.sum("count").alias("total_rows"),
+            sum_or_zero("count", where=value.isNull()).alias("null_values"),
+            sum_or_zero("count", where=value == _TOKEN).alias("token_values"),
+            sum_or_zero("count", where=value == _UNREADABLE).alias("unreadable_values"),
+            sum_or_zero("count", where=is_valid).alias("valid_values"),
+            F.count_if(is_valid).alias("distinct_values"),
         )
-        for source in SOURCES
-        for kind in (TEXT, INTEGER, AMOUNT, TIME)
-        if (columns := source.columns_of(kind))
     )
-    counted = aggregate(values, *values.columns, copies="count(*)")
-    every_column = from_records(
-        values.sparkSession,
-        [
-            {"table_name": source.table_name, "column_name": column, "copies": 0}
-            for source in SOURCES
-            for column in source.columns
-        ],
-        "table_name STRING, column_name STRING, copies BIGINT",
+    return (
+        _column_names(cells.sparkSession)
+        .join(counts, ["source_no", "column_no"], "left")
+        .drop("source_no", "column_no")
+        .fillna(0)
     )
-    return aggregate(
-        union_all([counted, every_column]),
-        *_COLUMN,
-        total_rows="sum(copies)",
-        null_values="sum(IF(is_null, copies, 0))",
-        token_values="sum(IF(is_missing AND NOT is_null, copies, 0))",
-        unreadable_values="sum(IF(NOT is_missing AND value IS NULL, copies, 0))",
-        valid_values="sum(IF(value IS NOT NULL, copies, 0))",
-        distinct_values="count(value)",
+
+
+def _cells(extracts: Extracts, source: Source, source_no: int) -> DataFrame:
+    values = F.array(*(_canonical_text(name, kind) for name, kind in source.columns.items()))
+    return extracts.raw(source).select(
+        F.lit(source_no).alias("source_no"), F.posexplode(values).alias("column_no", "value")
     )
 
 
+def _canonical_text(column: str, kind: Kind) -> Column:
+    """Text that is equal for equal values, such as 12 and 12.0. A time has only one spelling."""
+    value = kind.read(column)
+    valid = F.when(F.isnotnull(value), F.col(column)) if kind is TIME else value.cast("string")
+    mark = _TOKEN if kind is TEXT else F.when(is_missing(column), _TOKEN).otherwise(_UNREADABLE)
+    return F.coalesce(valid, F.when(F.isnotnull(column), mark))
+
+
+def _column_names(spark: SparkSession) -> DataFrame:
+    names = [
+        {"source_no": i, "column_no": j, "table_name": source.table_name, "column_name": column}
+        for i, source in enumerate(SOURCES)
+        for j, column in enumerate(source.columns)
+    ]
+    schema = "source_no INT, column_no INT, table_name STRING, column_name STRING"
+    return from_records(spark, names, schema)
+
+
 def query_profile_source_columns(spark: SparkSession, folder: str) -> DataFrame:
     """Counts of null, missing, unreadable, valid and distinct values for all source columns."""
     return profile_columns(Extracts.from_parquet(spark, folder))

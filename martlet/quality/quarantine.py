@@ -1,14 +1,21 @@
 """What a lenient load discards without a word: unreadable values and surplus rows."""
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlet.functions.columns import all_present
 from martlet.functions.values import AMOUNT, INTEGER, TIME
-from martlet.operators.frames import aggregate, project, union_all
+from martlet.operators.dedupe import keep_first
+from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup
 from martlet.plans.tables import TABLES
+from martlet.session import concurrently
 from martlet.sources.catalog import SOURCES, Source
 from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Warehouse
 
 BAD_VALUES_TABLE = "quarantine_bad_values"
 DROPPED_ROWS_TABLE = "quarantine_dropped_rows"
@@ -16,83 +23,67 @@ DROPPED_ROWS_TABLE = "quarantine_dropped_rows"
 
 def bad_values(extracts: Extracts) -> DataFrame:
     """Every number or time that is not missing and yet reads as null, with the reason."""
-    return union_all(
-        project(
-            extracts.cells(source, columns),
-            "table_name",
-            "row_pos",
-            "column_name",
-            "raw_value",
-            reason=kind.fault("raw_value"),
-        )
-        for source in SOURCES
+    judged = union_all(
+        extracts.cells(SOURCES, kind).withColumn("reason", kind.fault("raw_value"))
         for kind in (INTEGER, AMOUNT, TIME)
-        if (columns := source.columns_of(kind))
-    ).where("reason IS NOT NULL")
+    )
+    return judged.where("reason IS NOT NULL").drop("business_id")
 
 
-def dropped_rows(extracts: Extracts) -> DataFrame:
-    """Every source row that the load does not keep, with its raw values as a map.
+def dropped_rows(extracts: Extracts, source: Source) -> DataFrame:
+    """Every row of a source that the load does not keep, with its raw values as a map.
 
     The ``reason`` is missing_key, exact_repeat or conflicting_repeat. A repeat names the row that
     was kept in its place and the columns in which the two disagree once read.
     """
-    return union_all(_dropped_from(extracts, table.source) for table in TABLES)
-
-
-def _dropped_from(extracts: Extracts, source: Source) -> DataFrame:
-    kinds = source.columns
-    rows = project(
-        extracts.raw(source),
+    key, has_key = source.key, all_present(*source.key)
+    rows = extracts.raw(source).select(
+        *(source.columns[name].read(name).alias(name) for name in key),
         "row_pos",
-        raw=f"struct({', '.join(kinds)})",
-        **{name: kinds[name].read(name) for name in source.key},
+        F.struct(*source.columns).alias("raw"),
+    )
+    # Repeats are found from the key columns alone, and only their rows are shuffled whole.
+    repeated_keys = rows.where(has_key).groupBy(*key).count().where("count > 1")
+    copies = lookup(rows, materialize(repeated_keys), key, "left_semi").select(rows.columns)
+    kept = keep_first(copies, key).toDF(*key, "kept_row_pos", "kept")
+    repeats = (
+        lookup(copies, kept, key, "inner")
+        .where("row_pos != kept_row_pos")
+        .withColumn("changed", _changed_columns(source))
     )
-    has_key = " AND ".join(f"{name} IS NOT NULL" for name in source.key)
-    keyed = rows.where(has_key)
-    # Few keys repeat, so the side that is looked up stays small, and only repeats are ever typed.
-    kept = aggregate(
-        keyed,
-        *source.key,
-        copies="count(*)",
-        kept_row_pos="min(row_pos)",
-        kept="min_by(raw, row_pos)",
-    ).where("copies > 1")
-    differing = ", ".join(
-        f"IF({kinds[name].read(f'raw.{name}')} <=> {kinds[name].read(f'kept.{name}')}, NULL, '{name}')"
-        for name in sorted(kinds.keys() - source.key)
+
+    reason = (
+        F.when(F.isnull("kept_row_pos"), "missing_key")
+        .when(F.col("changed") == "", "exact_repeat")
+        .otherwise("conflicting_repeat")
     )
-    repeats = project(
-        lookup(keyed, kept, source.key, "inner").where("row_pos != kept_row_pos"),
+    return union_all([repeats, rows.where(~has_key)]).select(
+        F.lit(source.table_name).alias("table_name"),
         "row_pos",
-        "raw",
+        reason.alias("reason"),
         "kept_row_pos",
-        changed=f"concat_ws(',', {differing})",
-    )
-    entries = ", ".join(f"'{name}', raw.{name}" for name in kinds)
-    return project(
-        union_all([repeats, rows.where(f"NOT ({has_key})").select("row_pos", "raw")]),
-        table_name=f"'{source.table_name}'",
-        row_pos="row_pos",
-        reason="""CASE
-            WHEN changed IS NULL THEN 'missing_key'
-            WHEN changed = '' THEN 'exact_repeat'
-            ELSE 'conflicting_repeat'
-        END""",
-        kept_row_pos="kept_row_pos",
-        changed_columns="nullif(changed, '')",
-        raw_values=f"map({entries})",
+        F.nullif("changed", F.lit("")).alias("changed_columns"),
+        F.map_from_arrays(F.lit(list(source.columns)), F.array("raw.*")).alias("raw_values"),
     )
 
 
+def _changed_columns(source: Source) -> Column:
+    def if_changed(name: str) -> Column:
+        read = source.columns[name].read
+        return F.when(~F.equal_null(read(f"raw.{name}"), read(f"kept.{name}")), name)
+
+    return F.concat_ws(",", *map(if_changed, sorted(source.columns.keys() - source.key)))
+
+
 def quarantine_bad_values(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
     """Replace the quarantine of unreadable values, and return it as stored."""
     return warehouse.publish(BAD_VALUES_TABLE, bad_values(extracts).hint("rebalance"))
 
 
 def quarantine_dropped_rows(extracts: Extracts, warehouse: Warehouse) -> DataFrame:
-    """Replace the quarantine of dropped rows, and return it as stored."""
-    return warehouse.publish(DROPPED_ROWS_TABLE, dropped_rows(extracts))
+    """Replace the quarantine of the rows dropped from the five main sources, and return it."""
+    jobs = (partial(dropped_rows, extracts, table.source) for table in TABLES)
+    return warehouse.publish(DROPPED_ROWS_TABLE, union_all(concurrently(warehouse.spark, jobs)))
 
 
 def query_quarantine_bad_values(spark: SparkSession, folder: str) -> DataFrame:

@@ -1,28 +1,39 @@
 """Batch jobs that check uploaded CSV files before any of their rows are trusted."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.sources.catalog import REVIEWS
-from martlet.sources.uploads import REJECTED_TABLE, CheckedUploads, read_uploads
-from martlet.sources.warehouse import Warehouse
+from martlet.sources.uploads import (
+    REJECTED_TABLE,
+    accepted_records,
+    check_uploads,
+    read_uploads,
+    rejected_files,
+)
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Warehouse
 
 REVIEWS_TABLE = "uploaded_reviews"
 REJECTED_REVIEWS_TABLE = "quarantine_rejected_review_files"
 
 
 def validate_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
-    """Give every file a verdict, and put the unusable ones in quarantine."""
-    checked = CheckedUploads(uploads)
-    warehouse.publish(REJECTED_TABLE, checked.rejected())
-    return checked.verdicts()
+    """Put the unusable files in quarantine, and return every file's status.
+
+    Beside the status stand the columns a file lacks or, if it is ok, its number of records.
+    """
+    checked = materialize(check_uploads(uploads).drop("header", "records"))
+    warehouse.publish(REJECTED_TABLE, rejected_files(checked))
+    return checked.select("file_no", "source_name", "status", "absent_columns", "record_count")
 
 
 def ingest_review_uploads(uploads: DataFrame, warehouse: Warehouse) -> DataFrame:
     """Store the reviews of the sound review files as a typed table, and list the other files."""
-    checked = CheckedUploads(uploads.where(f"source_name = '{REVIEWS.name}'"))
+    checked = materialize(check_uploads(uploads.where(F.col("source_name") == REVIEWS.name)))
     with warehouse.transaction() as changes:
-        changes.replace(REJECTED_REVIEWS_TABLE, checked.rejected())
-        return changes.replace(REVIEWS_TABLE, checked.records(REVIEWS))
+        changes.replace(REJECTED_REVIEWS_TABLE, rejected_files(checked))
+        return changes.replace(REVIEWS_TABLE, accepted_records(checked, REVIEWS))
 
 
 def query_validate_csv_files(spark: SparkSession, folder: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.operators.frames import union_all
 from martlet.plans.load import load_temporary
@@ -10,7 +11,7 @@ from martlet.plans.star import Star
 from martlet.plans.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT
 from martlet.reports import metrics
 from martlet.reports.publishing import Report, label_and_value, store_reports
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 
 
 @dataclass(frozen=True)
@@ -73,7 +74,7 @@ def refresh_dashboard(dashboard: Dashboard, warehouse: Warehouse, output: Wareho
 
     def listed(chart: Report) -> DataFrame:
         dataset = changes.read(dashboard.table_name(chart))
-        return dataset.selectExpr(f"'{chart.__name__}' AS chart", *label_and_value(dataset))
+        return dataset.select(F.lit(chart.__name__).alias("chart"), *label_and_value(dataset))
 
     return union_all(map(listed, dashboard.charts))
 

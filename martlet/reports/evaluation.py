@@ -11,24 +11,34 @@ from functools import partial
 
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import PySparkException
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import DataType, DateType, NumericType, TimestampNTZType, TimestampType
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import DateType, NumericType, StructField, TimestampType
 
-from martlet.operators.frames import aggregate, from_records, project
+from martlet.errors import MartletError
+from martlet.functions.numbers import sum_or_zero
+from martlet.operators.frames import from_records, union_all
 from martlet.plans.star import Star
 from martlet.plans.tables import FACT, TABLES
 from martlet.reports.questions import QUESTIONS
-from martlet.session import concurrently, materialize
-from martlet.sources.files import Files
+from martlet.session import concurrently
+from martlet.storage.files import Files
+from martlet.storage.scratch import materialize
 
 # Numbers agree if they do to four decimals, so that a decimal mean can match a floating one.
-_COMPARED_NUMBER = "DECIMAL(38, 4)"
+_COMPARED_NUMBER = "decimal(38,4)"
+# Spark rounds a mean of amounts to this scale. Others are rounded likewise first, to fall alike.
+_DECIMAL_MEAN_SCALE = 6
 _MARKS_SCHEMA = """
     candidate STRING, question_no INT, verdict STRING, expected_rows BIGINT, returned_rows BIGINT,
     matching_rows BIGINT, score DOUBLE, detail STRING
 """
 
 
+class UnknownQuestionError(MartletError):
+    """A candidate is offered for a question that does not exist."""
+
+
 @dataclass(frozen=True)
 class Candidate:
     """A Spark SQL query, offered under ``name`` as the answer to one of the questions."""
@@ -49,7 +59,7 @@ class _Mark:
 
 
 def read_candidates(spark: SparkSession, path: str) -> list[Candidate]:
-    """The candidates in a JSON file: a list of objects with ``name``, ``question_no`` and ``sql``."""
+    """The candidates in a JSON list of objects with ``name``, ``question_no`` and ``sql``."""
     return [Candidate(**entry) for entry in json.loads(Files(spark, path).read_text(path))]
 
 
@@ -76,7 +86,7 @@ def evaluate_candidates(
     """
     numbers = sorted({candidate.question_no for candidate in candidates})
     if unknown := [number for number in numbers if number not in QUESTIONS]:
-        raise ValueError(f"there are no questions {unknown}")
+        raise UnknownQuestionError(f"there are no questions {unknown}")
 
     def trusted_answer(number: int) -> DataFrame:
         return materialize(QUESTIONS[number].answer(star))
@@ -100,16 +110,16 @@ def _compare(expected: DataFrame, returned: DataFrame) -> _Mark:
     if len(returned.columns) != width:
         return _Mark("wrong_columns", detail=f"{len(returned.columns)} columns instead of {width}")
     cells = [f"cell_{index}" for index in range(width)]
-    both = project(_comparable(expected.toDF(*cells)), "*", trusted="true").union(
-        project(_comparable(returned.toDF(*cells)), "*", trusted="false")
+    both = union_all(
+        _comparable(answer.toDF(*cells)).withColumn(side, F.lit(1))
+        for side, answer in (("wanted", expected), ("given", returned))
+    )
+    wanted, given, matching = (
+        both.groupBy(cells)
+        .agg(F.count("wanted").alias("wanted"), F.count("given").alias("given"))
+        .agg(sum_or_zero("wanted"), sum_or_zero("given"), sum_or_zero(F.least("wanted", "given")))
+        .first()
     )
-    copies = aggregate(both, *cells, wanted="count_if(trusted)", given="count_if(NOT trusted)")
-    wanted, given, matching = aggregate(
-        copies,
-        expected_rows="coalesce(sum(wanted), 0)",
-        returned_rows="coalesce(sum(given), 0)",
-        matching_rows="coalesce(sum(least(wanted, given)), 0)",
-    ).first()
     if wanted == given == matching:
         return _Mark("correct", wanted, given, matching, score=1.0)
     return _Mark("wrong_rows", wanted, given, matching, score=2 * matching / (wanted + given))
@@ -118,14 +128,16 @@ def _compare(expected: DataFrame, returned: DataFrame) -> _Mark:
 def _comparable(answer: DataFrame) -> DataFrame:
     """Every cell as text that is the same for equal values of different types."""
 
-    def as_text(name: str, data_type: DataType) -> str:
-        if isinstance(data_type, NumericType):
-            return f"coalesce(string(try_cast(round({name}, 6) AS {_COMPARED_NUMBER})), string({name}))"
-        if isinstance(data_type, DateType | TimestampType | TimestampNTZType):
-            return f"string(CAST({name} AS TIMESTAMP_NTZ))"
-        return f"string({name})"
+    def as_text(field: StructField) -> Column:
+        cell = F.col(field.name)
+        if isinstance(field.dataType, NumericType):
+            rounded = F.round(cell, _DECIMAL_MEAN_SCALE).try_cast(_COMPARED_NUMBER)
+            return F.coalesce(rounded.cast("string"), cell.cast("string"))
+        if isinstance(field.dataType, DateType | TimestampType):
+            cell = cell.cast("timestamp_ntz")
+        return cell.cast("string")
 
-    return project(answer, **{cell.name: as_text(cell.name, cell.dataType) for cell in answer.schema})
+    return answer.withColumns({field.name: as_text(field) for field in answer.schema})
 
 
 def _cause_of(error: Exception) -> str:

@@ -12,14 +12,11 @@ from pyspark.sql import functions as F
 
 from martlet.functions.dates import month_start
 from martlet.functions.numbers import exact_mean, money_sum
-from martlet.operators.frames import aggregate, project
 from martlet.plans.star import Star
 from martlet.plans.tables import DIM_CUSTOMERS, DIM_PRODUCTS, Table
 
 TOP_LIST_LENGTH = 10
 
-_REVENUE = money_sum("payment_value")
-
 
 def by_label(label: str) -> list[Column]:
     """The order of a breakdown that is read along its groups."""
@@ -33,35 +30,42 @@ def by_revenue(label: str) -> list[Column]:
 
 def total_revenue(star: Star) -> DataFrame:
     """The payments summed over all items."""
-    return aggregate(star.items("payment_value"), total_revenue=_REVENUE)
+    return star.items("payment_value").agg(money_sum("payment_value").alias("total_revenue"))
 
 
 def total_orders(star: Star) -> DataFrame:
     """The number of orders that have items."""
-    return aggregate(star.orders("order_id"), total_orders="count(*)")
+    return star.orders("order_id").agg(F.count("*").alias("total_orders"))
 
 
 def total_customers(star: Star) -> DataFrame:
     """The number of customer records that bought something; one person may have several."""
-    return aggregate(star.orders("customer_id"), total_customers="count(DISTINCT customer_id)")
+    return star.orders("customer_id").agg(F.count_distinct("customer_id").alias("total_customers"))
 
 
 def average_review_score(star: Star) -> DataFrame:
     """The mean review score of the items that have one."""
-    return aggregate(star.items("review_score"), average_review_score="avg(review_score)")
+    return star.items("review_score").agg(F.avg("review_score").alias("average_review_score"))
 
 
 def monthly_revenue(star: Star) -> DataFrame:
     """Revenue by the month of the shipping deadline."""
-    items = _with_month(star, "payment_value")
-    return aggregate(items, "month", revenue=_REVENUE).orderBy(by_label("month"))
+    return (
+        star.items("shipping_limit_date", "payment_value")
+        .groupBy(month_start("shipping_limit_date").alias("month"))
+        .agg(money_sum("payment_value").alias("revenue"))
+        .orderBy(by_label("month"))
+    )
 
 
 def orders_by_month(star: Star) -> DataFrame:
     """The distinct orders with a shipping deadline in each month."""
-    items = _with_month(star, "order_id")
-    counts = aggregate(items, "month", number_of_orders="count(DISTINCT order_id)")
-    return counts.orderBy(by_label("month"))
+    return (
+        star.items("shipping_limit_date", "order_id")
+        .groupBy(month_start("shipping_limit_date").alias("month"))
+        .agg(F.count_distinct("order_id").alias("number_of_orders"))
+        .orderBy(by_label("month"))
+    )
 
 
 def revenue_by_category(star: Star) -> DataFrame:
@@ -97,43 +101,49 @@ def revenue_by_payment_type(star: Star) -> DataFrame:
 
 def orders_by_payment_type(star: Star) -> DataFrame:
     """The number of ordered items by the first payment type of their order."""
-    return aggregate(star.items("payment_type"), "payment_type", number_of_orders="count(*)")
+    return _items_by(star, "payment_type")
 
 
 def orders_by_review_score(star: Star) -> DataFrame:
     """The number of ordered items by the review score of their order."""
-    return aggregate(star.items("review_score"), "review_score", number_of_orders="count(*)")
+    return _items_by(star, "review_score")
 
 
 def order_value_by_review_score(star: Star) -> DataFrame:
     """The mean payment by review score."""
-    items = star.items("review_score", "payment_value")
-    means = aggregate(items, "review_score", average_order_value=exact_mean("payment_value"))
-    return means.orderBy(by_label("review_score"))
+    return (
+        star.items("review_score", "payment_value")
+        .groupBy("review_score")
+        .agg(exact_mean("payment_value").alias("average_order_value"))
+        .orderBy(by_label("review_score"))
+    )
 
 
 def freight_by_installments(star: Star) -> DataFrame:
     """The mean freight of an item by the number of installments its order is paid in."""
-    items = star.items("payment_installments", "freight_value")
-    means = aggregate(items, "payment_installments", average_freight=exact_mean("freight_value"))
-    return means.orderBy(by_label("payment_installments"))
+    return (
+        star.items("payment_installments", "freight_value")
+        .groupBy("payment_installments")
+        .agg(exact_mean("freight_value").alias("average_freight"))
+        .orderBy(by_label("payment_installments"))
+    )
 
 
 def revenue_by(star: Star, column: str) -> DataFrame:
     """Revenue by any one column of the star."""
-    return aggregate(star.items(column, "payment_value"), column, revenue=_REVENUE)
+    items = star.items(column, "payment_value")
+    return items.groupBy(column).agg(money_sum("payment_value").alias("revenue"))
 
 
 def _revenue_by_attribute(star: Star, dimension: Table, attribute: str) -> DataFrame:
     """Sums by id before it joins, so the join is one to one and a best seller is a single row."""
     (key,) = dimension.key
     described = revenue_by(star, key).join(star.table(dimension, key, attribute), key)
-    return aggregate(described, attribute, revenue=money_sum("revenue"))
+    return described.groupBy(attribute).agg(money_sum("revenue").alias("revenue"))
 
 
-def _with_month(star: Star, column: str) -> DataFrame:
-    items = star.items(column, "shipping_limit_date")
-    return project(items, column, month=month_start("shipping_limit_date"))
+def _items_by(star: Star, column: str) -> DataFrame:
+    return star.items(column).groupBy(column).agg(F.count("*").alias("number_of_orders"))
 
 
 def query_total_revenue(spark: SparkSession, folder: str) -> DataFrame:

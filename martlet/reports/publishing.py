@@ -3,13 +3,14 @@
 from collections.abc import Callable, Mapping
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.dates import month_label
 from martlet.plans.star import Star
 from martlet.session import concurrently
-from martlet.sources.warehouse import Transaction
+from martlet.storage.warehouse import Transaction
 
 # A report has an optional group column followed by one measure.
 Report = Callable[[Star], DataFrame]
@@ -31,10 +32,11 @@ def store_reports(changes: Transaction, star: Star, reports: Mapping[str, Report
     concurrently(changes.spark, (partial(store, *entry) for entry in reports.items()))
 
 
-def label_and_value(report: DataFrame) -> tuple[str, str]:
-    """SQL for a report's group as text, ``label``, and its measure as a double, ``value``."""
-    *groups, (measure, _) = report.dtypes
-    label = "CAST(NULL AS STRING)"
-    for name, data_type in groups:
-        label = month_label(name) if data_type == "timestamp_ntz" else f"string({name})"
-    return f"{label} AS label", f"double({measure}) AS value"
+def label_and_value(report: DataFrame) -> tuple[Column, Column]:
+    """A report's group as text, ``label``, and its measure as a double, ``value``."""
+    (group, group_type), measure = report.dtypes[0], report.columns[-1]
+    if group == measure:
+        label = F.lit(None)
+    else:
+        label = month_label(group) if group_type == "timestamp_ntz" else F.col(group)
+    return label.cast("string").alias("label"), F.col(measure).cast("double").alias("value")

@@ -13,7 +13,7 @@ from martlet.plans.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT
 from martlet.reports import metrics
 from martlet.reports.metrics import by_label, by_revenue
 from martlet.reports.publishing import Report, label_and_value, store_reports
-from martlet.sources.warehouse import Snapshot, Warehouse
+from martlet.storage.warehouse import Snapshot, Warehouse
 
 WORDING_TABLE = "questions"
 
@@ -50,7 +50,7 @@ QUESTIONS = {
         ),
         Question(10, "How does freight vary with installments?", metrics.freight_by_installments),
         Question(
-            11, "What does each customer state bring in?", metrics.revenue_by_customer_state, by_revenue
+            11, "What revenue comes from each state?", metrics.revenue_by_customer_state, by_revenue
         ),
     )
 }
@@ -85,8 +85,10 @@ def read_answers(published: Snapshot) -> DataFrame:
         answer = published.read(question.table_name)
         # An answer has one row per month, state or the like, so one task can number it.
         in_order = Window.orderBy(question.order(answer.columns[0]))
-        return answer.withColumn("position", F.row_number().over(in_order)).selectExpr(
-            f"{question.number} AS question_no", "position", *label_and_value(answer)
+        return answer.select(
+            F.lit(question.number).alias("question_no"),
+            F.row_number().over(in_order).alias("position"),
+            *label_and_value(answer),
         )
 
     return union_all(map(listed, QUESTIONS.values()))
@@ -98,20 +100,21 @@ def answers_by_layout(facts: Mapping[str, DataFrame]) -> DataFrame:
     It shows that a fact table with legacy column names answers as a current one does.
     """
 
-    def listed(layout: str, star: StoredStar, number: int, column: str) -> DataFrame:
+    def listed(layout: str, number: int, column: str) -> DataFrame:
+        star = StoredStar(lambda _: facts[layout])
         answer = QUESTIONS[number].answer(star)
         label, value = label_and_value(answer)
-        return answer.withColumn("layout", F.lit(layout)).selectExpr(
-            "layout",
-            f"{number} AS question_no",
+        return answer.select(
+            F.lit(layout).alias("layout"),
+            F.lit(number).alias("question_no"),
             label,
-            f"'{star.spelling(FACT, column)}' AS column_used",
+            F.lit(star.spelling(FACT, column)).alias("column_used"),
             value,
         )
 
     return union_all(
-        listed(layout, StoredStar({FACT.name: fact}.__getitem__), number, column)
-        for layout, fact in facts.items()
+        listed(layout, number, column)
+        for layout in facts
         for number, column in _RESPELT_COLUMNS.items()
     )
 

@@ -1,18 +1,14 @@
-"""Session settings, shared scratch space and concurrent job submission."""
+"""Session settings, and running independent Spark jobs side by side."""
 
-import tempfile
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, SparkSession
-
-from martlet.sources.files import Files
+from pyspark.sql import SparkSession
 
 Result = TypeVar("Result")
 
-CHECKPOINT_SETTING = "spark.checkpoint.dir"
 MAX_CONCURRENT_JOBS = 8
 
 # These only affect speed. Results are the same in any session, whatever its time zone.
@@ -28,34 +24,8 @@ def session_builder(app_name: str = "martlet") -> SparkSession.Builder:
     return SparkSession.builder.appName(app_name).config(map=RECOMMENDED_SETTINGS)
 
 
-def scratch_folder(spark: SparkSession, purpose: str) -> str:
-    """A new folder that every executor can reach, removed when the application ends.
-
-    It lies under ``spark.checkpoint.dir``. Only a local session may leave that unset.
-    """
-    context = spark.sparkContext
-    shared = spark.conf.get(CHECKPOINT_SETTING, None) or context.getCheckpointDir()
-    if not shared:
-        if context.master.partition("[")[0] != "local":
-            raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-        shared = tempfile.gettempdir()
-    return Files(spark, shared).create_temporary_folder(shared, f"martlet-{purpose}")
-
-
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once into shared scratch space and read them back.
-
-    Unlike a cache this survives the loss of executors and cuts the lineage, and later joins are
-    planned from the true size of the rows.
-    """
-    spark = rows.sparkSession
-    folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
-
-
 def concurrently(spark: SparkSession, jobs: Iterable[Callable[[], Result]]) -> list[Result]:
-    """Submit independent Spark jobs side by side, so that the tail of one does not idle the cluster.
+    """Submit independent Spark jobs at once, so that the tail of one does not idle the cluster.
 
     Returns their results in order. If any fails, the first failure is raised once all have ended.
     """

@@ -1 +1 @@
-"""Where rows come from and where they go: extracts, CSV files, uploads and the warehouse."""
+"""Where rows come from: the eight extracts, as CSV or Parquet, and uploaded files."""

@@ -12,10 +12,6 @@ SHIPPED = "order_delivered_carrier_date"
 DELIVERED = "order_delivered_customer_date"
 ESTIMATED = "order_estimated_delivery_date"
 
-# Business terms that several jobs share, as SQL conditions.
-IS_CALLED_OFF = "coalesce(order_status IN ('canceled', 'unavailable'), false)"
-IS_LOW_SCORE = "(review_score <= 2)"
-
 # Column names that older exports and older fact tables use, by their current name.
 LEGACY_SPELLINGS = {
     "shipping_limit_date": "shipping_date_limit",

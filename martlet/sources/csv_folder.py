@@ -11,22 +11,25 @@ finds the files that have one, and all other files are split across tasks.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
 from urllib.parse import unquote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.csv_text import is_well_quoted
-from martlet.operators.frames import aggregate, from_records, project, union_all
+from martlet.functions.numbers import whole_quotient
+from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import lookup
-from martlet.session import concurrently, materialize
+from martlet.session import concurrently
 from martlet.sources.catalog import CATEGORY_NAMES, SOURCES, Source, find_column
 from martlet.sources.extracts import Extracts
-from martlet.sources.files import Files
+from martlet.storage.files import Files
+from martlet.storage.scratch import materialize
 
 # A row_pos is the number of a file split, followed by Spark's 33-bit row counter within a task.
 _COUNTER_BITS = 33
@@ -51,10 +54,12 @@ def read_csv_folder(spark: SparkSession, folder: str) -> Extracts:
     Raises ``InputError`` before anything is parsed if an input or a required column is absent.
     """
     names = Files(spark, folder).names_in(folder)
-    paths = {source: _paths_of(source, folder, names) for source in SOURCES}
-    files = concurrently(spark, (partial(_inspect, spark, *entry) for entry in paths.items()))
-    parsed = concurrently(spark, (partial(_parse, spark, *entry) for entry in zip(SOURCES, files)))
-    return Extracts(dict(zip(SOURCES, parsed)).__getitem__)
+    files = _inspect(spark, {source: _paths_of(source, folder, names) for source in SOURCES})
+    for source in SOURCES:
+        _require_columns(source, files[source.name])
+    jobs = (partial(_parse, spark, source, files[source.name]) for source in SOURCES)
+    parsed = dict(zip(SOURCES, concurrently(spark, jobs)))
+    return Extracts(lambda source: parsed[source])
 
 
 def _paths_of(source: Source, folder: str, names: Sequence[str]) -> list[str]:
@@ -70,32 +75,34 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _inspect(spark: SparkSession, source: Source, paths: list[str]) -> list[_CsvFile]:
-    """The source's files that are not empty, in order. Collects one short row per file."""
-    lines = project(
-        spark.read.text(paths, recursiveFileLookup=True),
-        "value",
-        uri="_metadata.file_path",
-        size="_metadata.file_size",
-        place="struct(_metadata.file_block_start, monotonically_increasing_id())",
+def _inspect(spark: SparkSession, paths: Mapping[Source, list[str]]) -> dict[str, list[_CsvFile]]:
+    """By source name, the files that are not empty, in order. Collects one short row per file."""
+    lines = union_all(
+        spark.read.text(its_paths, recursiveFileLookup=True).select(
+            F.lit(source.name).alias("source"), "value", "_metadata.*"
+        )
+        for source, its_paths in paths.items()
     )
-    summaries = aggregate(
-        lines.where("trim(value) != ''"),
-        "uri",
-        "size",
-        header="min_by(value, place)",
-        multiline=f"""bool_or(contains(value, '"') AND NOT {is_well_quoted("value")})""",
+    is_cut_short = F.col("value").contains('"') & ~is_well_quoted("value")
+    summaries = (
+        lines.where(F.trim("value") != "")
+        .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+        .groupBy("source", "file_path", "file_size")
+        .agg(F.min_by("value", "place").alias("header"), F.bool_or(is_cut_short).alias("multiline"))
     )
-    files = [
-        _CsvFile(row.uri, row.size, tuple(next(csv.reader([row.header]))), row.multiline)
-        for row in sorted(summaries.collect(), key=lambda row: unquote(row.uri))
-    ]
+    files = defaultdict(list)
+    for row in sorted(summaries.collect(), key=lambda row: unquote(row.file_path)):
+        header = tuple(next(csv.reader([row.header])))
+        files[row.source].append(_CsvFile(row.file_path, row.file_size, header, row.multiline))
+    return files
+
+
+def _require_columns(source: Source, files: Sequence[_CsvFile]) -> None:
     if not files:
         raise InputError(f"the {source.name} input has no header")
     for file in files:
         if absent := [name for name in source.required if not find_column(name, file.header)]:
             raise InputError(f"{unquote(file.uri)} lacks the columns {', '.join(absent)}")
-    return files
 
 
 def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> DataFrame:
@@ -111,30 +118,27 @@ def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> Da
     starts = accumulate((file.size // step + 1 for file in files), initial=0)
     first_splits = from_records(
         spark,
-        [{"uri": file.uri, "first_split": start} for file, start in zip(files, starts)],
-        "uri STRING, first_split BIGINT",
-    )
-    row_pos = f"shiftleft(first_split + split_start DIV {step}, {_COUNTER_BITS}) + counter"
-    return materialize(
-        lookup(records, first_splits, ["uri"]).selectExpr(
-            f"{row_pos} AS row_pos", *source.columns, "extract_date"
-        )
+        [{"file_path": file.uri, "first_split": start} for file, start in zip(files, starts)],
+        "file_path STRING, first_split BIGINT",
     )
+    split_no = F.col("first_split") + whole_quotient("file_block_start", F.lit(step))
+    row_pos = F.shiftleft(split_no, _COUNTER_BITS) + F.col("counter")
+    placed = lookup(records, first_splits, ["file_path"])
+    return materialize(placed.select(row_pos.alias("row_pos"), *source.columns, "extract_date"))
 
 
 def _read_records(
     spark: SparkSession, source: Source, paths: list[str], header: tuple[str, ...], multiline: bool
 ) -> DataFrame:
-    def field_of(column: str) -> str:
+    def field_of(column: str) -> Column:
         name = find_column(column, header)
-        return f"field_{header.index(name)}" if name else "CAST(NULL AS STRING)"
+        return F.col(f"field_{header.index(name)}") if name else F.lit(None).cast("string")
 
     schema = ", ".join(f"field_{index} STRING" for index in range(len(header)))
-    return project(
-        spark.read.csv(paths, schema, header=True, multiLine=multiline, escape='"'),
-        **{column: field_of(column) for column in source.columns},
-        extract_date="date(_metadata.file_modification_time)",
-        uri="_metadata.file_path",
-        split_start="_metadata.file_block_start",
-        counter=f"monotonically_increasing_id() & {2**_COUNTER_BITS - 1}",
+    return spark.read.csv(paths, schema, header=True, multiLine=multiline, escape='"').select(
+        *(field_of(column).alias(column) for column in source.columns),
+        F.to_date("_metadata.file_modification_time").alias("extract_date"),
+        "_metadata.file_path",
+        "_metadata.file_block_start",
+        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
     )

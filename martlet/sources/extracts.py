@@ -2,13 +2,16 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Iterable
 from datetime import date
 from functools import cache
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.functions.values import read_text
+from martlet.functions.columns import all_present
+from martlet.functions.values import TEXT, Kind
+from martlet.operators.frames import union_all
 from martlet.sources.catalog import Source
 
 
@@ -33,31 +36,40 @@ class Extracts:
 
     def typed(self, source: Source, *columns: str) -> DataFrame:
         """All rows with ``row_pos``, the key and ``columns`` (by default all) read as values."""
-        names = dict.fromkeys(("row_pos", *source.key, *(columns or source.columns)))
-        kinds = source.columns
-        return self.raw(source).selectExpr(
-            *(f"{kinds[name].read(name)} AS {name}" if name in kinds else name for name in names)
-        )
+        return _read_values(self.raw(source), source, columns)
 
     def keyed(self, source: Source, *columns: str) -> DataFrame:
         """Like ``typed``, without the rows that lack any part of the key."""
-        has_key = " AND ".join(f"{name} IS NOT NULL" for name in source.key)
-        return self.typed(source, *columns).where(has_key)
-
-    def cells(self, source: Source, columns: Sequence[str]) -> DataFrame:
-        """One row per raw value of ``columns``, with what it takes to find that value again."""
-        pairs = ", ".join(f"'{name}', {name}" for name in columns)
-        return self.raw(source).selectExpr(
-            f"'{source.table_name}' AS table_name",
-            "row_pos",
-            f"{read_text(source.key[0])} AS business_id",
-            f"stack({len(columns)}, {pairs}) AS (column_name, raw_value)",
+        has_key = all_present(*source.key)
+        return _read_values(self.raw(source).where(has_key), source, columns).where(has_key)
+
+    def cells(self, sources: Iterable[Source], kind: Kind) -> DataFrame:
+        """One row for each ``raw_value`` in the sources' columns of one kind.
+
+        ``table_name``, ``row_pos``, ``business_id`` and ``column_name`` say where it stands.
+        """
+        place = ["table_name", "row_pos", "business_id"]
+        return union_all(
+            self.raw(source)
+            .withColumn("table_name", F.lit(source.table_name))
+            .withColumn("business_id", TEXT.read(source.key[0]))
+            .unpivot(place, columns, "column_name", "raw_value")
+            for source in sources
+            if (columns := source.columns_of(kind))
         )
 
     def before(self, day: date) -> Extracts:
         """The rows that arrived before ``day``."""
-        return Extracts(lambda source: self.raw(source).where(f"extract_date < DATE '{day}'"))
+        return Extracts(lambda source: self.raw(source).where(F.col("extract_date") < day))
 
     def since(self, day: date) -> Extracts:
         """The rows that arrived on ``day`` or later."""
-        return Extracts(lambda source: self.raw(source).where(f"extract_date >= DATE '{day}'"))
+        return Extracts(lambda source: self.raw(source).where(F.col("extract_date") >= day))
+
+
+def _read_values(rows: DataFrame, source: Source, columns: tuple[str, ...]) -> DataFrame:
+    names = dict.fromkeys(("row_pos", *source.key, *(columns or source.columns)))
+    kinds = source.columns
+    return rows.selectExpr(
+        *(f"{kinds[name].sql(name)} AS {name}" if name in kinds else name for name in names)
+    )

@@ -1,6 +1,7 @@
 """Small uploaded CSV files, held one per row, validated and parsed without leaving the JVM."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.functions.csv_text import (
     is_well_quoted,
@@ -9,8 +10,6 @@ from martlet.functions.csv_text import (
     unquote,
     without_byte_order_mark,
 )
-from martlet.operators.frames import project
-from martlet.session import materialize
 from martlet.sources.catalog import ORDER_ITEMS, REVIEWS, Source, spellings
 
 UPLOADS_TABLE = "raw_csv_files"
@@ -25,95 +24,79 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
     return spark.read.schema(UPLOADS_SCHEMA).parquet(f"{folder}/{UPLOADS_TABLE}.parquet")
 
 
-class CheckedUploads:
-    """Uploads that have been parsed once, and sorted into accepted and rejected files.
+def check_uploads(uploads: DataFrame) -> DataFrame:
+    """Parse every file and judge it. Materialize the result before using it more than once.
 
     A file's ``status`` is the first of empty, broken_quoting, missing_columns, long_record and ok
-    that applies. Extra columns, short records and a header without records are all ok.
+    that applies. Extra columns, short records and a header without records are all ok. A file that
+    is ok has its ``header``, ``records`` and ``record_count``; any other keeps its ``content``.
     """
-
-    def __init__(self, uploads: DataFrame):
-        self._files = materialize(_check(uploads))
-
-    def verdicts(self) -> DataFrame:
-        """Each file's status, with the columns it lacks or, if it is ok, its number of records."""
-        return self._files.select(
-            "file_no", "source_name", "status", "absent_columns", "record_count"
-        )
-
-    def rejected(self) -> DataFrame:
-        """The files that are not ok, whole, so that they can be mended and sent again."""
-        return self._files.where("status != 'ok'").select(
-            "file_no", "source_name", "extract_date", "status", "absent_columns", "content"
-        )
-
-    def records(self, source: Source) -> DataFrame:
-        """The typed records of the source's accepted files, by ``file_no`` and ``record_no``.
-
-        A column comes from the leftmost header field of its name, and is null where the file or a
-        short record lacks it.
-        """
-        accepted = self._files.where(f"status = 'ok' AND source_name = '{source.name}'")
-        places = {f"{column}_place": _place_in_header(column) for column in source.columns}
-        records = project(accepted, "file_no", "records", **places).selectExpr(
-            "file_no", *places, "posexplode(records) AS (record_index, fields)"
-        )
-        text = project(
-            records,
-            "file_no",
-            record_no="record_index + 1L",
-            **{column: unquote(f"get(fields, {column}_place)") for column in source.columns},
-        )
-        values = {column: kind.read(column) for column, kind in source.columns.items()}
-        return project(text, "file_no", "record_no", **values)
-
-
-def _check(uploads: DataFrame) -> DataFrame:
-    texts = project(uploads, "*", text=without_byte_order_mark("coalesce(content, '')"))
-    parsed = project(
-        texts,
-        "*",
-        well_quoted=is_well_quoted("text"),
-        lines=f"transform({split_records('text')}, line -> {split_fields('line')})",
-    )
-    headed = project(parsed, "*", header=f"transform(get(lines, 0), name -> {unquote('name')})")
-    absent_by_source = " ".join(
-        f"WHEN '{source.name}' THEN {_absent_columns(source)}" for source in _UPLOADED_SOURCES
+    # Parsing costs far more than moving the text, so it is worth spreading the files evenly.
+    parsed = (
+        uploads.repartition("file_no")
+        .withColumn("text", without_byte_order_mark(F.coalesce("content", F.lit(""))))
+        .withColumn("lines", F.transform(split_records("text"), split_fields))
+        .withColumn("header", F.transform(F.get("lines", 0), unquote))
+        .withColumn("absent", _absent_columns())
     )
-    judged = project(
-        project(headed, "*", absent=f"CASE source_name {absent_by_source} ELSE '' END"),
-        "*",
-        status="""CASE
-            WHEN NOT well_quoted THEN 'broken_quoting'
-            WHEN header IS NULL THEN 'empty'
-            WHEN absent != '' THEN 'missing_columns'
-            WHEN exists(lines, line -> size(line) > size(header)) THEN 'long_record'
-            ELSE 'ok'
-        END""",
+    status = (
+        F.when(~is_well_quoted("text"), "broken_quoting")
+        .when(F.isnull("header"), "empty")
+        .when(F.col("absent") != "", "missing_columns")
+        .when(F.exists("lines", lambda line: F.size(line) > F.size("header")), "long_record")
+        .otherwise("ok")
     )
-    return project(
-        judged,
+    return parsed.withColumn("status", status).selectExpr(
         "file_no",
         "source_name",
         "extract_date",
         "status",
         "header",
-        absent_columns="IF(status = 'missing_columns', absent, NULL)",
-        record_count="IF(status = 'ok', size(lines) - 1L, NULL)",
-        records="IF(status = 'ok', slice(lines, 2, size(lines)), NULL)",
-        content="IF(status = 'ok', NULL, content)",
+        "IF(status = 'missing_columns', absent, NULL) AS absent_columns",
+        "IF(status = 'ok', size(lines) - 1L, NULL) AS record_count",
+        "IF(status = 'ok', slice(lines, 2, size(lines)), NULL) AS records",
+        "IF(status = 'ok', NULL, content) AS content",
     )
 
 
-def _place_in_header(column: str) -> str:
-    """The index of the column's field, by its preferred spelling first; null if there is none."""
-    found = ", ".join(f"nullif(array_position(header, '{name}'), 0)" for name in spellings(column))
-    return f"int(coalesce({found}) - 1)"
+def rejected_files(checked: DataFrame) -> DataFrame:
+    """The checked files that are not ok, whole, so that they can be mended and sent again."""
+    return checked.where("status != 'ok'").select(
+        "file_no", "source_name", "extract_date", "status", "absent_columns", "content"
+    )
 
 
-def _absent_columns(source: Source) -> str:
-    names = (
-        f"IF({_place_in_header(column)} IS NULL, '{column}', NULL)"
-        for column in sorted(source.required)
+def accepted_records(checked: DataFrame, source: Source) -> DataFrame:
+    """The typed records of the source's checked files that are ok, with their ``record_no``.
+
+    A column comes from the leftmost header field of its name, and is null where the file or a short
+    record lacks it.
+    """
+    columns = source.columns
+    return (
+        checked.where((F.col("status") == "ok") & (F.col("source_name") == source.name))
+        .withColumns({f"{name}_place": _place_in_header(name) for name in columns})
+        .select("*", F.posexplode("records").alias("record_index", "fields"))
+        .withColumns({name: unquote(F.get("fields", f"{name}_place")) for name in columns})
+        .withColumns({name: kind.read(name) for name, kind in columns.items()})
+        .selectExpr("file_no", "record_index + 1L AS record_no", *columns)
     )
-    return f"concat_ws(',', {', '.join(names)})"
+
+
+def _place_in_header(column: str) -> Column:
+    """The index of the column's field, by its preferred spelling first; null if there is none."""
+    positions = (F.nullifzero(F.array_position("header", name)) for name in spellings(column))
+    return F.coalesce(*positions).cast("int") - 1
+
+
+def _absent_columns() -> Column:
+    """The required columns that the header lacks, sorted and joined; null for other sources."""
+
+    def if_absent(column: str) -> Column:
+        return F.when(~F.arrays_overlap("header", F.lit(list(spellings(column)))), column)
+
+    def if_source_is(source: Source) -> Column:
+        absent = F.concat_ws(",", *map(if_absent, sorted(source.required)))
+        return F.when(F.col("source_name") == source.name, absent)
+
+    return F.coalesce(*map(if_source_is, _UPLOADED_SOURCES))

@@ -54,7 +54,7 @@ class Files:
         self._system.mkdirs(self._path(folder))
 
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
-        """Make a uniquely named folder under ``parent`` that goes away when the application ends."""
+        """Make a new folder under ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"
         self.create_folder(folder)
         self._system.deleteOnExit(self._path(folder))

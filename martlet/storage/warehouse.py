@@ -23,8 +23,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.errors import MartletError
 from martlet.operators.dedupe import keep_last
-from martlet.session import scratch_folder
-from martlet.sources.files import Files
+from martlet.storage.files import Files
+from martlet.storage.scratch import scratch_folder
 
 
 class UnknownTableError(MartletError):
@@ -48,10 +48,14 @@ class StoredTable:
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
 
+    @property
+    def all_folders(self) -> list[str]:
+        return self.folders + self.patches
+
 
 @dataclass
 class Snapshot:
-    """The tables as of one version. ``marks`` holds small facts about progress, such as batch ids."""
+    """The tables as of one version. ``marks`` are small facts about progress, such as batch ids."""
 
     spark: SparkSession
     location: str
@@ -63,6 +67,7 @@ class Snapshot:
         return name in self.tables
 
     def read(self, name: str) -> DataFrame:
+        """The rows of a table. Raises ``UnknownTableError`` if this version has none so named."""
         if not self.has(name):
             raise UnknownTableError(f"no table {name} is published in {self.location}")
         table = self.tables[name]
@@ -70,11 +75,12 @@ class Snapshot:
         if not table.patches:
             return rows
         patched = self._scan(table.schema, table.patches)
+        untouched = rows.join(patched, table.key, "left_anti")
         if len(table.patches) > 1:
             # Folder names sort in the order in which they were written.
-            by_age = patched.selectExpr("*", "_metadata.file_path AS patch_file")
-            patched = keep_last(by_age, table.key, "patch_file").drop("patch_file")
-        return rows.join(patched, table.key, "left_anti").unionByName(patched).select(rows.columns)
+            by_age = patched.select("*", "_metadata.file_path")
+            patched = keep_last(by_age, table.key, "file_path").drop("file_path")
+        return patched.unionByName(untouched)
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         paths = (f"{self.location}/{folder}" for folder in folders)
@@ -112,6 +118,17 @@ class Transaction(Snapshot):
         self.tables[name] = replace(table, key=list(key), patches=[*table.patches, folder])
         return self._scan(table.schema, [folder])
 
+    def compact(self, max_folders: int = 1) -> None:
+        """Rewrite into full files every table that has grown to more than ``max_folders``."""
+        for name, table in list(self.tables.items()):
+            if len(table.all_folders) > max_folders:
+                self.replace(name, self.read(name).hint("rebalance"))
+
+    def next_number(self, mark: str) -> int:
+        """Raise a counter that is published with the tables, and return it. It starts at 1."""
+        self.marks[mark] = self.marks.get(mark, 0) + 1
+        return self.marks[mark]
+
     def _write_more(self, name: str, rows: DataFrame) -> str:
         stored, offered = self.tables[name].schema, _schema_of(rows)
         if sorted(stored.split(", ")) != sorted(offered.split(", ")):
@@ -172,14 +189,22 @@ class Warehouse:
     def publish(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Replace a single table and return it as stored."""
         with self.transaction() as changes:
-            return changes.replace(name, rows, partition_by).select(rows.columns)
-
-    def compact(self, name: str) -> None:
-        """Rewrite a table that has grown by many small additions into one folder of full files."""
-        with self.transaction() as changes:
-            rows, table = changes.read(name), changes.tables[name]
-            if len(table.folders) + len(table.patches) > 1:
-                changes.replace(name, rows.hint("rebalance"))
+            stored = changes.replace(name, rows, partition_by)
+        # Spark reads partition columns last.
+        return stored.select(rows.columns) if partition_by else stored
+
+    def obsolete_folders(self) -> list[str]:
+        """The folders of replaced tables and failed jobs, safe to remove once old readers are done.
+
+        The folders of a job that is still writing carry a later version and are not listed.
+        """
+        latest = self.snapshot()
+        return [
+            f"{self.location}/{name}/{folder}"
+            for name, table in latest.tables.items()
+            for folder in self._files.names_in(f"{self.location}/{name}")
+            if folder < f"{latest.version + 1:010d}" and f"{name}/{folder}" not in table.all_folders
+        ]
 
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"

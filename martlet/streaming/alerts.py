@@ -4,43 +4,47 @@ The clock is the latest arrival day seen in the stream. It moves with any row, s
 overdue even if nothing more is heard of it.
 """
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import partial
 
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from martlet.functions.terms import is_called_off
 from martlet.operators.changes import with_change_type
-from martlet.operators.frames import aggregate, project
 from martlet.operators.joins import having_key_in
-from martlet.sources.catalog import DELIVERED, ESTIMATED, IS_CALLED_OFF, ORDERS
-from martlet.sources.warehouse import Snapshot, Transaction
-from martlet.streaming.backfill import backfill_and_report, histories_of
-from martlet.streaming.job import Landing, StreamJob
+from martlet.session import concurrently
+from martlet.sources.catalog import DELIVERED, ESTIMATED, ORDERS
+from martlet.storage.warehouse import Snapshot, Transaction
+from martlet.storage.writes import stored_for
+from martlet.streaming.backfill import backfill_and_report
+from martlet.streaming.job import Feed, Landing, StreamJob
 
 DEADLINES_TABLE = "order_deadlines"
 ALERTS_TABLE = "overdue_alerts"
 
 _CLOCK_MARK = "overdue_clock_day"
-_ALERT_COLUMNS = ("due_date", "resolved_on", "is_valid")
 
 
 def _order_reports(landing: Landing) -> DataFrame:
-    return project(
-        landing.extracts.typed(ORDERS, "order_status", DELIVERED, ESTIMATED, "extract_date"),
+    exports = landing.extracts.typed(ORDERS, "order_status", DELIVERED, ESTIMATED, "extract_date")
+    is_resolved = F.isnotnull(DELIVERED) | is_called_off()
+    return exports.select(
         "order_id",
         "row_pos",
         "extract_date",
-        due_date=f"date({ESTIMATED}) + 1",
-        resolved_on=f"IF({DELIVERED} IS NOT NULL OR {IS_CALLED_OFF}, extract_date, NULL)",
+        (F.to_date(ESTIMATED) + 1).alias("due_date"),
+        F.when(is_resolved, F.col("extract_date")).alias("resolved_on"),
     )
 
 
-def _clock(published: Snapshot) -> str:
-    """The clock as a SQL date, null before the first row."""
-    return f"date_from_unix_date({published.marks.get(_CLOCK_MARK, 'NULL')})"
+def _clock(published: Snapshot) -> Column:
+    """The clock's date, null before the first row."""
+    return F.date_from_unix_date(F.lit(published.marks.get(_CLOCK_MARK)))
 
 
 def _advance_clock(changes: Transaction, reports: DataFrame) -> None:
-    latest = f"unix_date(greatest(max(extract_date), {_clock(changes)}))"
-    if (day := aggregate(reports, day=latest).first().day) is not None:
-        changes.marks[_CLOCK_MARK] = day
+    latest = F.greatest(F.max("extract_date"), _clock(changes))
+    changes.marks[_CLOCK_MARK] = reports.agg(F.unix_date(latest)).first()[0]
 
 
 def _update_deadlines(changes: Transaction, reports: DataFrame) -> DataFrame:
@@ -48,12 +52,10 @@ def _update_deadlines(changes: Transaction, reports: DataFrame) -> DataFrame:
     known = reports.where("order_id IS NOT NULL").drop("extract_date")
     if changes.has(DEADLINES_TABLE):
         known = known.unionByName(having_key_in(changes.read(DEADLINES_TABLE), known, ORDERS.key))
-    deadlines = aggregate(
-        known,
-        "order_id",
-        row_pos="min(row_pos)",
-        due_date="min_by(due_date, row_pos)",
-        resolved_on="min(resolved_on)",
+    deadlines = known.groupBy("order_id").agg(
+        F.min("row_pos").alias("row_pos"),
+        F.min_by("due_date", "row_pos").alias("due_date"),
+        F.min("resolved_on").alias("resolved_on"),
     )
     return changes.upsert(DEADLINES_TABLE, deadlines, ORDERS.key)
 
@@ -64,40 +66,43 @@ def _raise_alerts(changes: Transaction, reports: DataFrame) -> None:
     An alert stops being valid if word comes that the order had been resolved in time after all.
     """
     earlier_clock = _clock(changes)
-    _advance_clock(changes, reports)
-    with_news = _update_deadlines(changes, reports)
-    just_due = changes.read(DEADLINES_TABLE).where(
-        f"due_date >= {earlier_clock} AND due_date < {_clock(changes)}"
+    steps = (partial(step, changes, reports) for step in (_update_deadlines, _advance_clock))
+    with_news, _ = concurrently(changes.spark, steps)
+
+    due_date, resolved_on = F.col("due_date"), F.col("resolved_on")
+    is_due = due_date < _clock(changes)
+    is_overdue = is_due & (resolved_on.isNull() | (resolved_on > due_date))
+    just_due = changes.read(DEADLINES_TABLE).where(is_overdue & (due_date >= earlier_clock))
+    alerts = (
+        with_news.unionByName(just_due)
+        .drop("row_pos")
+        .distinct()
+        .withColumn("is_valid", F.coalesce(is_overdue, F.lit(False)))
     )
-    is_overdue = f"due_date < {_clock(changes)} AND (resolved_on IS NULL OR resolved_on > due_date)"
-    alerts = project(
-        with_news.unionByName(just_due).distinct(),
-        "order_id",
-        "due_date",
-        "resolved_on",
-        is_valid=f"coalesce({is_overdue}, false)",
-    )
-    if changes.has(ALERTS_TABLE):
-        compared = with_change_type(alerts, changes.read(ALERTS_TABLE), ORDERS.key, _ALERT_COLUMNS)
-        news = compared.where("change_type = 'updated' OR change_type = 'inserted' AND is_valid")
-        changes.upsert(ALERTS_TABLE, news.drop("change_type"), ORDERS.key)
-    else:
-        changes.replace(ALERTS_TABLE, alerts.where("is_valid"))
+    stored = stored_for(changes, ALERTS_TABLE, alerts, ORDERS.key)
+    news = with_change_type(alerts, stored, ORDERS.key, ["due_date", "resolved_on", "is_valid"])
+    news = news.where("change_type = 'updated' OR change_type = 'inserted' AND is_valid")
+    changes.upsert(ALERTS_TABLE, news.drop("change_type"), ORDERS.key)
 
 
 def _overdue_orders(published: Snapshot) -> DataFrame:
-    return project(
-        published.read(ALERTS_TABLE).where("is_valid"),
-        "order_id",
-        "due_date",
-        "resolved_on",
-        days_overdue=f"datediff(coalesce(resolved_on, {_clock(published)}), due_date)",
+    days_overdue = F.datediff(F.coalesce("resolved_on", _clock(published)), "due_date")
+    return (
+        published.read(ALERTS_TABLE)
+        .where("is_valid")
+        .select("order_id", "due_date", "resolved_on", days_overdue.alias("days_overdue"))
     )
 
 
-ALERT_OVERDUE = StreamJob("alert_overdue", _order_reports, _raise_alerts, _overdue_orders)
+ALERT_OVERDUE = StreamJob(
+    "alert_overdue",
+    feeds=(Feed.of(ORDERS),),
+    read=_order_reports,
+    apply=_raise_alerts,
+    report=_overdue_orders,
+)
 
 
 def query_stream_overdue_orders(spark: SparkSession, folder: str) -> DataFrame:
     """One alert per order that missed its promised date, closed or still counting days."""
-    return backfill_and_report(spark, ALERT_OVERDUE, histories_of(spark, folder, ORDERS))
+    return backfill_and_report(spark, ALERT_OVERDUE, folder)

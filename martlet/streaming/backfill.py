@@ -1,73 +1,76 @@
 """Feeding stored history to a streaming job, one delivery at a time.
 
 A new streaming job needs the past before it can follow the present. Splitting the past into
-deliveries keeps each batch within bounds, and since the job is stopped and resumed in between, a
-failure loses at most one delivery's work.
+deliveries keeps each batch within bounds. The job stops after each one, and resumes from its saved
+progress for the next.
 """
 
-from collections.abc import Sequence
-from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from martlet.operators.frames import aggregate
-from martlet.session import concurrently, scratch_folder
-from martlet.sources.catalog import Source
-from martlet.sources.extracts import Extracts
-from martlet.sources.warehouse import Warehouse
-from martlet.streaming.job import Landing, StreamJob
+from martlet.session import concurrently
+from martlet.storage.files import Files
+from martlet.storage.scratch import scratch_folder
+from martlet.storage.warehouse import Warehouse
+from martlet.streaming.job import Feed, Landing, StreamJob
 
 DEFAULT_DELIVERIES = 3
 
-
-@dataclass(frozen=True)
-class History:
-    """The stored ``rows`` of one landing table, and the column that gives their ``order``."""
-
-    table_name: str
-    rows: DataFrame
-    order: str = "row_pos"
-
-    def split(self, parts: int) -> list[DataFrame]:
-        """Consecutive ranges of about equal size that together hold every row."""
-        if parts == 1:
-            return [self.rows]
-        shares = ", ".join(f"{part / parts}D" for part in range(1, parts))
-        found = aggregate(self.rows, cuts=f"percentile_approx({self.order}, array({shares}), 100)")
-        cuts = found.first().cuts or [0] * (parts - 1)
-        after = ["true", *(f"{self.order} > {cut}" for cut in cuts)]
-        up_to = [*(f"{self.order} <= {cut}" for cut in cuts), "true"]
-        return [self.rows.where(f"{low} AND {high}") for low, high in zip(after, up_to)]
-
-
-def histories_of(spark: SparkSession, folder: str, *sources: Source) -> list[History]:
-    """The given sources of the Parquet extracts in ``folder``."""
-    extracts = Extracts.from_parquet(spark, folder)
-    return [History(source.table_name, extracts.raw(source)) for source in sources]
+# A delivery's size may be off by one part in this many of the whole history.
+_CUT_ACCURACY = 100
 
 
 def backfill(
     job: StreamJob,
-    histories: Sequence[History],
+    history_folder: str,
     landing: Landing,
     warehouse: Warehouse,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Deliver the histories to ``landing`` in order, and let the job catch up after each delivery."""
-    spark = warehouse.spark
-    parts = concurrently(spark, (partial(history.split, deliveries) for history in histories))
-    for number, delivery in enumerate(zip(*parts)):
+    """Deliver the job's feeds to a new ``landing`` in order, and let the job catch up each time.
+
+    A feed's history is ``<history_folder>/<table name>.parquet``. Deliveries are written aside and
+    then moved into place, so that no stream ever sees a part of one.
+    """
+    spark, files = warehouse.spark, Files(warehouse.spark, landing.folder)
+    aside = files.create_temporary_folder(landing.folder, "_backfill")
+
+    def prepare(feed: Feed) -> None:
+        rows = spark.read.schema(feed.schema).parquet(f"{history_folder}/{feed.table_name}.parquet")
         writes = (
-            partial(rows.write.parquet, f"{landing.folder}/{history.table_name}/backfill-{number}")
-            for history, rows in zip(histories, delivery)
+            partial(part.write.parquet, f"{aside}/{_delivery_name(feed, number)}")
+            for number, part in enumerate(_split(rows, feed.order, deliveries))
         )
         concurrently(spark, writes)
+
+    concurrently(spark, (partial(prepare, feed) for feed in job.feeds))
+    for number in range(deliveries):
+        for name in (_delivery_name(feed, number) for feed in job.feeds):
+            files.move(f"{aside}/{name}", f"{landing.folder}/{name}")
         job.catch_up(landing, warehouse)
 
 
-def backfill_and_report(spark: SparkSession, job: StreamJob, histories: Sequence[History]) -> DataFrame:
+def backfill_and_report(spark: SparkSession, job: StreamJob, history_folder: str) -> DataFrame:
     """The job's report after a backfill into a temporary warehouse."""
     warehouse = Warehouse.temporary(spark)
-    backfill(job, histories, Landing(spark, scratch_folder(spark, "landing")), warehouse)
+    backfill(job, history_folder, Landing(spark, scratch_folder(spark, "landing")), warehouse)
     return job.report(warehouse.snapshot())
+
+
+def _delivery_name(feed: Feed, number: int) -> str:
+    return f"{feed.table_name}/backfill-{number}"
+
+
+def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
+    """Consecutive ranges of about equal size that together hold every row."""
+    if parts == 1:
+        return [rows]
+    shares = [part / parts for part in range(1, parts)]
+    cuts = rows.agg(F.percentile_approx(order, shares, _CUT_ACCURACY)).first()[0]
+    ranges = []
+    for cut in cuts or [0] * len(shares):
+        ranges.append(rows.where(F.col(order) <= cut))
+        rows = rows.where(F.col(order) > cut)
+    return [*ranges, rows]

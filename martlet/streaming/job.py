@@ -1,4 +1,6 @@
-"""What all streaming jobs share: a landing folder to read, and exactly-once writes to a warehouse."""
+"""What all streaming jobs share: a landing folder to read, and exactly-once warehouse writes."""
+
+from __future__ import annotations
 
 from collections.abc import Callable
 from dataclasses import dataclass
@@ -6,52 +8,72 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martlet.sources.catalog import Source
 from martlet.sources.extracts import Extracts
-from martlet.sources.files import Files
-from martlet.sources.warehouse import Snapshot, Transaction, Warehouse
+from martlet.storage.files import Files
+from martlet.storage.warehouse import Snapshot, Transaction, Warehouse
+
+# Every batch adds a folder to its tables. A table with more than this many is compacted.
+MAX_FOLDERS_PER_TABLE = 50
+
+
+@dataclass(frozen=True)
+class Feed:
+    """A table that arrives in deliveries, and the column that gives the ``order`` of its rows."""
+
+    table_name: str
+    schema: str
+    order: str = "row_pos"
+
+    @classmethod
+    def of(cls, source: Source) -> Feed:
+        return cls(source.table_name, source.schema)
 
 
 @dataclass(frozen=True)
 class Landing:
     """A folder into which Parquet files are delivered, anywhere under ``<folder>/<table name>/``.
 
-    Deliveries are expected in file order: no row has a lower ``row_pos`` than an earlier delivery's.
+    Deliveries are expected whole and in order: no row precedes a row of an earlier delivery.
     """
 
     spark: SparkSession
     folder: str
 
-    def stream(self, table_name: str, schema: str) -> DataFrame:
+    def stream(self, feed: Feed) -> DataFrame:
         """One table as a stream, which may start before the table's first delivery."""
-        path = f"{self.folder}/{table_name}"
+        path = f"{self.folder}/{feed.table_name}"
         Files(self.spark, path).create_folder(path)
-        return self.spark.readStream.schema(schema).parquet(path, recursiveFileLookup=True)
+        return self.spark.readStream.schema(feed.schema).parquet(path, recursiveFileLookup=True)
 
     @property
     def extracts(self) -> Extracts:
         """The eight sources as streams."""
-        return Extracts(lambda source: self.stream(source.table_name, source.schema))
+        return Extracts(lambda source: self.stream(Feed.of(source)))
 
 
 @dataclass(frozen=True)
 class StreamJob:
-    """A stream to ``read``, how to ``apply`` one batch of it, and a ``report`` on the stored result.
+    """How to ``read`` some ``feeds``, ``apply`` one batch, and ``report`` on the stored result.
 
     No row is ever too late for these jobs, so there is no watermark that could bound a state store.
     Their state lives in warehouse tables instead, where it can also be queried.
     """
 
     name: str
+    feeds: tuple[Feed, ...]
     read: Callable[[Landing], DataFrame]
     apply: Callable[[Transaction, DataFrame], None]
     report: Callable[[Snapshot], DataFrame]
 
-    def start(self, landing: Landing, warehouse: Warehouse, **trigger: str | bool) -> StreamingQuery:
+    def start(
+        self, landing: Landing, warehouse: Warehouse, **trigger: str | bool
+    ) -> StreamingQuery:
         """Start from the saved progress. ``trigger`` is passed to ``DataStreamWriter.trigger``."""
-        # The checkpoint lies in the warehouse, because batch ids only mean something together with it.
+        # The checkpoint lies in the warehouse, because its batch ids only mean something there.
         return (
             self.read(landing)
-            .writeStream.foreachBatch(lambda batch, batch_id: self.commit(warehouse, batch, batch_id))
+            .writeStream.foreachBatch(lambda rows, batch_id: self.commit(warehouse, rows, batch_id))
             .option("checkpointLocation", f"{warehouse.location}/_streams/{self.name}")
             .trigger(**trigger)
             .start()
@@ -67,4 +89,5 @@ class StreamJob:
         with warehouse.transaction() as changes:
             if batch_id > changes.marks.get(mark, -1):
                 self.apply(changes, batch)
+                changes.compact(MAX_FOLDERS_PER_TABLE)
                 changes.marks[mark] = batch_id

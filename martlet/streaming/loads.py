@@ -1,80 +1,92 @@
 """Continuous loads: the order dimension, the fact, and items from uploaded files."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from martlet.functions.columns import all_present
 from martlet.operators.dedupe import keep_first
-from martlet.operators.frames import project
 from martlet.plans.incremental import fact_source_rows, merge_into_fact
 from martlet.plans.tables import DIM_ORDERS, FACT
+from martlet.session import concurrently
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
 from martlet.sources.uploads import (
     REJECTED_TABLE,
     UPLOADS_SCHEMA,
     UPLOADS_TABLE,
-    CheckedUploads,
-    read_uploads,
+    accepted_records,
+    check_uploads,
+    rejected_files,
 )
-from martlet.sources.warehouse import Transaction
-from martlet.sources.writes import insert_absent
-from martlet.streaming.backfill import History, backfill_and_report, histories_of
-from martlet.streaming.job import Landing, StreamJob
+from martlet.storage.scratch import materialize
+from martlet.storage.warehouse import Transaction
+from martlet.storage.writes import insert_absent
+from martlet.streaming.backfill import backfill_and_report
+from martlet.streaming.job import Feed, StreamJob
 
 UPLOADED_ITEMS_TABLE = "uploaded_order_items"
 
+_UPLOADS = Feed(UPLOADS_TABLE, UPLOADS_SCHEMA, order="file_no")
+
 
 def _insert_orders(changes: Transaction, exports: DataFrame) -> None:
-    first = project(keep_first(exports, ORDERS.key), *DIM_ORDERS.columns, source_row_pos="row_pos")
+    first = keep_first(exports, ORDERS.key).selectExpr(
+        *DIM_ORDERS.columns, "row_pos AS source_row_pos"
+    )
     insert_absent(changes, DIM_ORDERS.name, first, DIM_ORDERS.key)
 
 
-def _item_uploads(landing: Landing) -> DataFrame:
-    uploads = landing.stream(UPLOADS_TABLE, UPLOADS_SCHEMA)
-    return uploads.where(f"source_name = '{ORDER_ITEMS.name}'")
+def _insert_uploaded_items(changes: Transaction, uploads: DataFrame) -> None:
+    checked = materialize(check_uploads(uploads))
+
+    def quarantine() -> None:
+        changes.append(REJECTED_TABLE, rejected_files(checked))
 
+    def insert() -> None:
+        records = (
+            accepted_records(checked, ORDER_ITEMS)
+            .where(all_present(*ORDER_ITEMS.key))
+            .withColumn("place", F.struct("file_no", "record_no"))
+        )
+        first = keep_first(records, ORDER_ITEMS.key, "place")
+        items = first.select(*ORDER_ITEMS.columns, "file_no")
+        insert_absent(changes, UPLOADED_ITEMS_TABLE, items, ORDER_ITEMS.key)
 
-def _insert_uploaded_items(changes: Transaction, uploads: DataFrame) -> None:
-    checked = CheckedUploads(uploads)
-    changes.append(REJECTED_TABLE, checked.rejected())
-    records = checked.records(ORDER_ITEMS).dropna(subset=list(ORDER_ITEMS.key))
-    placed = project(records, *ORDER_ITEMS.columns, place="struct(file_no, record_no)")
-    first = keep_first(placed, ORDER_ITEMS.key, "place").selectExpr(
-        *ORDER_ITEMS.columns, "place.file_no"
-    )
-    insert_absent(changes, UPLOADED_ITEMS_TABLE, first, ORDER_ITEMS.key)
+    concurrently(changes.spark, [quarantine, insert])
 
 
 LOAD_ORDERS = StreamJob(
     "load_orders",
+    feeds=(Feed.of(ORDERS),),
     read=lambda landing: landing.extracts.keyed(ORDERS, *DIM_ORDERS.columns),
     apply=_insert_orders,
     report=lambda published: published.read(DIM_ORDERS.name),
 )
 MAINTAIN_FACT = StreamJob(
     "maintain_fact",
+    feeds=tuple(map(Feed.of, (ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS))),
     read=lambda landing: fact_source_rows(landing.extracts),
     apply=merge_into_fact,
     report=lambda published: published.read(FACT.name),
 )
 INGEST_ITEM_UPLOADS = StreamJob(
     "ingest_item_uploads",
-    read=_item_uploads,
+    feeds=(_UPLOADS,),
+    read=lambda landing: landing.stream(_UPLOADS).where(F.col("source_name") == ORDER_ITEMS.name),
     apply=_insert_uploaded_items,
     report=lambda published: published.read(UPLOADED_ITEMS_TABLE),
 )
 
 
 def query_stream_load_dim_orders(spark: SparkSession, folder: str) -> DataFrame:
-    """The order dimension loaded from a stream: each order's first export, however late others come."""
-    return backfill_and_report(spark, LOAD_ORDERS, histories_of(spark, folder, ORDERS))
+    """The order dimension from a stream: each order's first export, however late others come."""
+    return backfill_and_report(spark, LOAD_ORDERS, folder)
 
 
 def query_stream_maintain_fact(spark: SparkSession, folder: str) -> DataFrame:
     """The fact kept current from four streams: items are stored at once and completed later."""
-    histories = histories_of(spark, folder, ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS)
-    return backfill_and_report(spark, MAINTAIN_FACT, histories)
+    return backfill_and_report(spark, MAINTAIN_FACT, folder)
 
 
 def query_stream_ingest_item_csv_files(spark: SparkSession, folder: str) -> DataFrame:
     """The first record of every item in the uploaded files, with unsound files quarantined."""
-    history = History(UPLOADS_TABLE, read_uploads(spark, folder), order="file_no")
-    return backfill_and_report(spark, INGEST_ITEM_UPLOADS, [history])
+    return backfill_and_report(spark, INGEST_ITEM_UPLOADS, folder)

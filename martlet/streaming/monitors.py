@@ -5,19 +5,22 @@ Each batch adds its own effect to small stored totals; nothing is recomputed fro
 
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
+from martlet.functions.columns import all_present
 from martlet.functions.dates import hour_start, month_start
-from martlet.functions.numbers import money, ratio
+from martlet.functions.numbers import MONEY, money_sum, ratio, sum_or_zero
+from martlet.functions.terms import is_low_score
 from martlet.operators.dedupe import keep_first
-from martlet.operators.frames import aggregate, project, union_all
+from martlet.operators.frames import union_all
 from martlet.operators.joins import having_key_in
 from martlet.session import concurrently
-from martlet.sources.catalog import IS_LOW_SCORE, ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
-from martlet.sources.warehouse import Snapshot, Transaction
-from martlet.sources.writes import add_to_totals, insert_absent
-from martlet.streaming.backfill import backfill_and_report, histories_of
-from martlet.streaming.job import Landing, StreamJob
+from martlet.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
+from martlet.storage.warehouse import Snapshot, Transaction
+from martlet.storage.writes import add_to_totals, insert_absent
+from martlet.streaming.backfill import backfill_and_report
+from martlet.streaming.job import Feed, Landing, StreamJob
 
 MONTHLY_REVENUE_TABLE = "live_monthly_revenue"
 COUNTED_ITEMS_TABLE = "live_revenue_items"
@@ -29,144 +32,154 @@ LATE_REVIEWS_TABLE = "late_reviews"
 
 REVIEW_GRACE_DAYS = 7
 
+_HOURS_PER_DAY = 24
+
 
 def _items_and_payments(landing: Landing) -> DataFrame:
-    extracts = landing.extracts
-    items = project(
-        extracts.keyed(ORDER_ITEMS, "shipping_limit_date"),
-        "row_pos",
-        *ORDER_ITEMS.key,
-        month=month_start("shipping_limit_date"),
+    items = landing.extracts.keyed(ORDER_ITEMS, "shipping_limit_date").select(
+        "row_pos", *ORDER_ITEMS.key, month_start("shipping_limit_date").alias("month")
     )
-    payments = project(
-        extracts.keyed(PAYMENTS, "payment_value"), "order_id", paid="coalesce(payment_value, 0)"
+    payments = landing.extracts.keyed(PAYMENTS, "payment_value").select(
+        "order_id", F.zeroifnull("payment_value").alias("paid")
     )
     return union_all([items, payments])
 
 
 def _add_revenue(changes: Transaction, batch: DataFrame) -> None:
-    """Adds what the batch's orders now contribute to each month, less what they did before."""
-    this_batch = {"version": f"{changes.version}L"}
-    items = keep_first(batch.where("paid IS NULL").drop("paid"), ORDER_ITEMS.key).drop("row_pos")
-    payments = aggregate(batch.where("paid IS NOT NULL"), "order_id", paid=money("sum(paid)"))
-    new_items, new_payments = concurrently(
-        changes.spark,
-        (
-            partial(
-                insert_absent,
-                changes,
-                COUNTED_ITEMS_TABLE,
-                project(items, "*", **this_batch),
-                ORDER_ITEMS.key,
-            ),
-            partial(changes.append, COUNTED_PAYMENTS_TABLE, project(payments, "*", **this_batch)),
-        ),
-    )
+    """Remembers the batch's new items and its payments, and updates the months of their orders."""
+    batch = batch.withColumn("version", F.lit(changes.version))
+
+    def count_items() -> DataFrame:
+        items = keep_first(batch.where("paid IS NULL"), ORDER_ITEMS.key).drop("row_pos", "paid")
+        return insert_absent(changes, COUNTED_ITEMS_TABLE, items, ORDER_ITEMS.key)
+
+    def count_payments() -> DataFrame:
+        payments = batch.where("paid IS NOT NULL").groupBy("order_id", "version")
+        return changes.append(COUNTED_PAYMENTS_TABLE, payments.agg(money_sum("paid").alias("paid")))
+
+    news = union_all(concurrently(changes.spark, [count_items, count_payments]))
     counted = union_all(map(changes.read, (COUNTED_ITEMS_TABLE, COUNTED_PAYMENTS_TABLE)))
-    touched = having_key_in(counted, union_all([new_items.rows, new_payments]), ["order_id"])
-    states = touched.selectExpr(
-        "*", f"explode(IF(version = {changes.version}, array(1), array(1, -1))) AS sign"
-    )
-    months = aggregate(
-        states, "order_id", "sign", "month", items="count(order_item_id)", paid="sum(paid)"
-    )
-    # An order is down to one row per month here, so its window is small.
-    priced = project(months, "*", payment="sum(paid) OVER (PARTITION BY order_id, sign)")
-    effects = project(
-        priced.where("items > 0"),
-        "month",
-        items="sign * items",
-        orders="bigint(sign)",
-        unpaid_items="IF(payment IS NULL, sign * items, 0)",
-        revenue=money("sign * items * coalesce(payment, 0)"),
-    )
+    effects = _revenue_effects(having_key_in(counted, news, ORDERS.key), changes.version)
     add_to_totals(changes, MONTHLY_REVENUE_TABLE, effects, ["month"])
 
 
+def _revenue_effects(counted: DataFrame, version: int) -> DataFrame:
+    """What whole orders contribute to each month now, and with a minus what they did before."""
+    signs = F.when(F.col("version") == version, F.lit([1])).otherwise(F.lit([1, -1]))
+    items, payment = F.col("sign") * F.col("items"), F.col("payment")
+    return (
+        counted.withColumn("sign", F.explode(signs))
+        .groupBy("order_id", "sign", "month")
+        .agg(F.count("order_item_id").alias("items"), F.sum("paid").alias("paid"))
+        # An order is down to one row per month here, so its window is small.
+        .withColumn("payment", F.sum("paid").over(Window.partitionBy("order_id", "sign")))
+        .where("items > 0")
+        .select(
+            "month",
+            items.alias("items"),
+            F.col("sign").cast("bigint").alias("orders"),
+            F.when(payment.isNull(), items).otherwise(0).alias("unpaid_items"),
+            (items * F.zeroifnull(payment)).cast(MONEY).alias("revenue"),
+        )
+    )
+
+
 def _monthly_revenue(published: Snapshot) -> DataFrame:
-    return project(
-        published.read(MONTHLY_REVENUE_TABLE),
-        "month",
-        "items",
-        "orders",
-        "unpaid_items",
-        revenue="IF(unpaid_items < items, revenue, NULL)",
+    has_paid_items = F.col("unpaid_items") < F.col("items")
+    return published.read(MONTHLY_REVENUE_TABLE).withColumn(
+        "revenue", F.when(has_paid_items, F.col("revenue"))
     )
 
 
 def _add_orders(changes: Transaction, exports: DataFrame) -> None:
-    first = project(keep_first(exports, ORDERS.key), "order_id", hour_start=hour_start(PURCHASED))
-    new_orders = insert_absent(changes, COUNTED_ORDERS_TABLE, first, ORDERS.key).rows.dropna()
-    counts = project(new_orders, "hour_start", orders="1L")
+    first = keep_first(exports, ORDERS.key).select(
+        "order_id", hour_start(PURCHASED).alias("hour_start")
+    )
+    new_orders = insert_absent(changes, COUNTED_ORDERS_TABLE, first, ORDERS.key)
+    counts = new_orders.dropna().selectExpr("hour_start", "1L AS orders")
     add_to_totals(changes, HOURLY_ORDERS_TABLE, counts, ["hour_start"])
 
 
 def _hourly_orders(published: Snapshot) -> DataFrame:
-    spread = published.read(HOURLY_ORDERS_TABLE).selectExpr("*", "explode(sequence(0, 23)) AS age")
-    return aggregate(
-        project(spread, "orders", "age", hour_start="hour_start + make_dt_interval(0, age)"),
-        "hour_start",
-        orders="sum(IF(age = 0, orders, 0))",
-        orders_24h="sum(orders)",
-    ).where("orders > 0")
+    age = F.col("age")
+    return (
+        published.read(HOURLY_ORDERS_TABLE)
+        .withColumn("age", F.explode(F.sequence(F.lit(0), F.lit(_HOURS_PER_DAY - 1))))
+        .groupBy((F.col("hour_start") + F.make_dt_interval(hours=age)).alias("hour_start"))
+        .agg(
+            sum_or_zero("orders", where=age == 0).alias("orders"),
+            F.sum("orders").alias("orders_24h"),
+        )
+        .where("orders > 0")
+    )
 
 
 def _answered_reviews(landing: Landing) -> DataFrame:
-    needed = ["review_score", "review_answer_timestamp"]
-    reviews = landing.extracts.typed(REVIEWS, "review_id", *needed, "extract_date")
-    return project(
-        reviews.dropna(subset=needed),
-        "*",
-        answer_date="date(review_answer_timestamp)",
-        is_late=f"datediff(extract_date, answer_date) > {REVIEW_GRACE_DAYS}",
+    needed = ("review_score", "review_answer_timestamp")
+    return (
+        landing.extracts.typed(REVIEWS, "review_id", *needed, "extract_date")
+        .where(all_present(*needed))
+        .withColumn("answer_date", F.to_date("review_answer_timestamp"))
     )
 
 
 def _add_reviews(changes: Transaction, reviews: DataFrame) -> None:
-    counts = project(
-        reviews,
+    is_late = F.datediff("extract_date", "answer_date") > REVIEW_GRACE_DAYS
+    counted_score = F.when(is_late, 0).otherwise(F.col("review_score"))
+    counts = reviews.select(
         "answer_date",
-        reviews="bigint(NOT is_late)",
-        low_reviews=f"bigint(NOT is_late AND {IS_LOW_SCORE})",
-        score_total="CAST(IF(is_late, 0, review_score) AS DECIMAL(38, 0))",
-        late_reviews="bigint(is_late)",
+        (~is_late).cast("bigint").alias("reviews"),
+        (~is_late & is_low_score()).cast("bigint").alias("low_reviews"),
+        counted_score.cast("decimal(38,0)").alias("score_total"),
+        is_late.cast("bigint").alias("late_reviews"),
     )
-    add_to_totals(changes, DAILY_SCORES_TABLE, counts, ["answer_date"])
-    changes.append(LATE_REVIEWS_TABLE, reviews.where("is_late").drop("is_late"))
+    writes = (
+        partial(add_to_totals, changes, DAILY_SCORES_TABLE, counts, ["answer_date"]),
+        partial(changes.append, LATE_REVIEWS_TABLE, reviews.where(is_late)),
+    )
+    concurrently(changes.spark, writes)
 
 
 def _daily_scores(published: Snapshot) -> DataFrame:
-    return project(
-        published.read(DAILY_SCORES_TABLE),
-        "answer_date",
-        "reviews",
-        "low_reviews",
-        average_score=ratio("score_total", "reviews"),
-        late_reviews="late_reviews",
+    average_score = ratio("score_total", "reviews").alias("average_score")
+    return published.read(DAILY_SCORES_TABLE).select(
+        "answer_date", "reviews", "low_reviews", average_score, "late_reviews"
     )
 
 
-MONITOR_REVENUE = StreamJob("monitor_revenue", _items_and_payments, _add_revenue, _monthly_revenue)
+MONITOR_REVENUE = StreamJob(
+    "monitor_revenue",
+    feeds=(Feed.of(ORDER_ITEMS), Feed.of(PAYMENTS)),
+    read=_items_and_payments,
+    apply=_add_revenue,
+    report=_monthly_revenue,
+)
 MONITOR_ORDERS = StreamJob(
     "monitor_orders",
-    lambda landing: landing.extracts.keyed(ORDERS, PURCHASED),
-    _add_orders,
-    _hourly_orders,
+    feeds=(Feed.of(ORDERS),),
+    read=lambda landing: landing.extracts.keyed(ORDERS, PURCHASED),
+    apply=_add_orders,
+    report=_hourly_orders,
+)
+MONITOR_REVIEWS = StreamJob(
+    "monitor_reviews",
+    feeds=(Feed.of(REVIEWS),),
+    read=_answered_reviews,
+    apply=_add_reviews,
+    report=_daily_scores,
 )
-MONITOR_REVIEWS = StreamJob("monitor_reviews", _answered_reviews, _add_reviews, _daily_scores)
 
 
 def query_stream_revenue_monitor(spark: SparkSession, folder: str) -> DataFrame:
     """Live items, orders and revenue by shipping month, whether items or payments come first."""
-    histories = histories_of(spark, folder, ORDER_ITEMS, PAYMENTS)
-    return backfill_and_report(spark, MONITOR_REVENUE, histories)
+    return backfill_and_report(spark, MONITOR_REVENUE, folder)
 
 
 def query_stream_hourly_orders(spark: SparkSession, folder: str) -> DataFrame:
     """Live orders by purchase hour and over the last 24 hours, each order counted once."""
-    return backfill_and_report(spark, MONITOR_ORDERS, histories_of(spark, folder, ORDERS))
+    return backfill_and_report(spark, MONITOR_ORDERS, folder)
 
 
 def query_stream_daily_review_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Live review scores by answer day. Answers that arrive over a week late are set aside."""
-    return backfill_and_report(spark, MONITOR_REVIEWS, histories_of(spark, folder, REVIEWS))
+    return backfill_and_report(spark, MONITOR_REVIEWS, folder)

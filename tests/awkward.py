@@ -39,7 +39,16 @@ TEXT_POOLS = {
     "order_status": ["delivered", "shipped", "canceled", "unavailable", "Canceled", "created"],
     "payment_type": ["credit_card", "voucher", "Voucher"],
 }
-FREE_TEXT = ["plain", " padded ", 'say "hi", twice', "two\nlines", "crlf\r\nkept", "back\\", "é", "NA "]
+FREE_TEXT = [
+    "plain",
+    " padded ",
+    'say "hi", twice',
+    "two\nlines",
+    "crlf\r\nkept",
+    "back\\",
+    "é",
+    "NA ",
+]
 ROW_COUNTS = {
     "customers": 170,
     "sellers": 40,
@@ -65,6 +74,8 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
         {"file_no": number, "extract_date": _arrival(rng), **_upload(rng)}
         for number in rng.sample(range(10**9), 150)
     ]
+    # Some payments are sent twice, and differ only in their place in the file.
+    tables["payments"] += [row | {"row_pos": row["row_pos"] + 1} for row in tables["payments"][:30]]
     return tables
 
 
@@ -90,7 +101,8 @@ def _value(rng: random.Random, source: Source, column: str) -> str | None:
         if chance < 0.26 and column != PURCHASED:
             return rng.choice(FAR_TIMES)
         days = rng.choice([2, 30, 400])
-        return str(datetime(2023, 10, 1) + timedelta(seconds=rng.randint(-days * 86400, days * 20000)))
+        seconds = rng.randint(-days * 86400, days * 20000)
+        return str(datetime(2023, 10, 1) + timedelta(seconds=seconds))
     pool = TEXT_POOLS.get(column, FREE_TEXT)
     return pool[0] if chance < 0.4 else rng.choice(pool)
 

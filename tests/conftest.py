@@ -5,8 +5,9 @@ from pathlib import Path
 
 import pytest
 
-from martlet.session import CHECKPOINT_SETTING, session_builder
-from martlet.sources.warehouse import Warehouse
+from martlet.session import session_builder
+from martlet.storage.scratch import CHECKPOINT_SETTING
+from martlet.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_extracts
 

@@ -72,10 +72,23 @@ def test_allocations_hold_for_huge_free_and_refunded_orders(spark, tmp_path):
     assert_fair_allocation(records(payments.allocate_payments(star)), records(star.table(FACT)))
 
 
+def test_allocated_revenues_of_sellers_add_up_to_what_was_paid(spark, folder):
+    sellers = records(payments.query_allocated_revenue_by_seller(spark, folder))
+    allocated = defaultdict(int)
+    for item in records(payments.query_allocate_payments_to_items(spark, folder)):
+        allocated[item["seller_id"]] += item["allocated_value"] or 0
+    assert {row["seller_id"]: row["allocated_revenue"] or 0 for row in sellers} == allocated
+    (totals,) = expected("revenue_per_order", folder).to_pylist()
+    assert sum(allocated.values()) == totals["order_revenue"]
+    assert sum(row["reported_revenue"] or 0 for row in sellers) == totals["item_revenue"]
+
+
 def test_persons_are_the_connected_customer_records(spark, folder):
     sql = "-- uses: typed_customers\nFROM typed_customers WHERE customer_id IS NOT NULL"
     exports = run_duckdb(with_dependencies(sql), folder).to_pylist()
-    edges = [(("record", row["customer_id"]), ("buyer", row["customer_unique_id"])) for row in exports]
+    edges = [
+        (("record", row["customer_id"]), ("buyer", row["customer_unique_id"])) for row in exports
+    ]
     nodes = {node for edge in edges for node in edge}
     connected = brute_force.components(nodes, (edge for edge in edges if edge[1][1] is not None))
     wanted = []
@@ -111,7 +124,7 @@ def test_product_ranks_match_a_plain_iteration(spark, folder, links):
 
 
 def test_category_sets_match_an_enumeration(spark, folder, items):
-    orders = brute_force.grouped((item["order_id"], item["product_category_name"]) for item in items)
+    orders = brute_force.grouped((row["order_id"], row["product_category_name"]) for row in items)
     counts = Counter(
         subset
         for basket in orders.values()
@@ -146,7 +159,8 @@ def test_distinct_counts_are_within_five_percent(spark, folder, items):
     estimates = records(sketches.query_approx_monthly_distinct_counts(spark, folder))
     assert sorted(row["period"] for row in estimates) == sorted({"all", *map(period_of, items)})
     for row in estimates:
-        assert_close_counts(row, [item for item in items if row["period"] in ("all", period_of(item))])
+        in_period = [item for item in items if row["period"] in ("all", period_of(item))]
+        assert_close_counts(row, in_period)
 
 
 def test_stored_sketches_combine_over_any_months(spark, folder, items, warehouse):
@@ -169,8 +183,9 @@ def test_quantiles_are_within_half_a_percent_in_rank(spark, folder):
         values, found = groups[row["review_score"]], row["order_value"]
         assert row["orders"] == len(values)
         assert found in values
-        assert 100 * sum(value <= found for value in values) >= (row["percentile"] - 0.5) * len(values)
-        assert 100 * sum(value < found for value in values) <= (row["percentile"] + 0.5) * len(values)
+        up_to, below = sum(v <= found for v in values), sum(v < found for v in values)
+        assert 100 * up_to >= (row["percentile"] - 0.5) * len(values)
+        assert 100 * below <= (row["percentile"] + 0.5) * len(values)
 
 
 def assert_best_sellers(reported: list[dict], units: Counter) -> None:

@@ -5,7 +5,7 @@ import json
 import pytest
 
 from martlet import cli
-from martlet.sources.warehouse import Warehouse
+from martlet.storage.warehouse import Warehouse
 from tests.support import write_csv_files
 
 ITEMS = """order_id,order_item_id,product_id,seller_id,shipping_limit_date,price,freight_value
@@ -70,6 +70,7 @@ def test_every_job_runs_on_a_stored_star_with_empty_dimensions(spark, location,
     [
         *(["update", name, "--format", "parquet"] for name in cli.EXTRACT_JOBS),
         *(["inspect", name, "--format", "parquet"] for name in cli.EXTRACT_REPORTS),
+        *(["merge", name] for name in cli.MERGES),
         *(["uploads", name] for name in cli.UPLOAD_JOBS),
     ],
     ids=lambda command: "-".join(command[:2]),
@@ -77,3 +78,20 @@ def test_every_job_runs_on_a_stored_star_with_empty_dimensions(spark, location,
 def test_every_job_runs_on_empty_extracts(empty_folder, warehouse, command):
     assert cli.main([*command, "--input", empty_folder, "--warehouse", warehouse.location]) == 0
     assert warehouse.snapshot().tables
+
+
+@pytest.mark.parametrize("name", cli.STREAMS)
+def test_every_stream_starts_from_an_empty_history(empty_folder, warehouse, tmp_path, name):
+    places = ["--landing", str(tmp_path / "landing"), "--warehouse", warehouse.location]
+    assert cli.main(["stream", name, "--history", empty_folder, *places]) == 0
+    assert warehouse.snapshot().tables
+
+
+def test_keys_are_given_used_and_compacted(spark, inputs, location, capsys):
+    for _ in range(2):
+        update = ["update", "surrogate_keys", "--input", inputs]
+        assert cli.main([*update, "--warehouse", location]) == 0
+    assert cli.main(["rekey", "--warehouse", location]) == 0
+    assert "seller_key" in capsys.readouterr().out
+    assert cli.main(["compact", "--warehouse", location]) == 0
+    assert capsys.readouterr().out.count(f"{location}/dim_sellers_keys/") == 2

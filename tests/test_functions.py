@@ -6,6 +6,8 @@ from fractions import Fraction
 
 import pytest
 from hypothesis import given, settings, strategies
+from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from martlet.functions import csv_text, dates, numbers
 from martlet.functions.values import AMOUNT, INTEGER, MISSING_TOKENS, TEXT, TIME
@@ -16,13 +18,13 @@ from tests.support import tuples
 few_large_examples = settings(max_examples=12, deadline=None, database=None, derandomize=True)
 
 
-def evaluate(spark, sql: str, texts) -> list:
+def evaluate(spark, column: Column, texts) -> list:
     rows = from_records(spark, [{"raw": text} for text in texts], "raw STRING")
-    return [value for (value,) in tuples(rows.selectExpr(sql))]
+    return [value for (value,) in tuples(rows.select(column))]
 
 
-def assert_reads(spark, sql: str, wanted: dict) -> None:
-    assert dict(zip(wanted, evaluate(spark, sql, wanted))) == wanted
+def assert_reads(spark, column: Column, wanted: dict) -> None:
+    assert dict(zip(wanted, evaluate(spark, column, wanted))) == wanted
 
 
 def test_missing_tokens_match_exactly(spark):
@@ -77,11 +79,13 @@ def test_amounts_round_halves_away_from_zero(spark):
 
 
 def test_times_have_one_format_and_no_zone(spark):
-    real = ["0001-01-01 00:00:00", "1582-10-10 12:00:00", "2023-09-03 00:30:00", "2024-02-29 23:59:59"]
+    real = ["0001-01-01 00:00:00", "1582-10-10 12:00:00"]
+    real += ["2023-09-03 00:30:00", "2024-02-29 23:59:59"]
     assert_reads(spark, TIME.read("raw"), {raw: datetime.fromisoformat(raw) for raw in real})
     impossible = ["2023-02-29 00:00:00", "0000-01-01 00:00:00", "2023-05-03 23:59:60"]
     malformed = ["2023-05-03", "2023-5-3 1:05:13", "2023-05-03T11:05:13", "2023-05-03 11:05:13\n"]
-    faults = dict.fromkeys(impossible, "impossible_time") | dict.fromkeys(malformed, "bad_time_format")
+    faults = dict.fromkeys(impossible, "impossible_time")
+    faults |= dict.fromkeys(malformed, "bad_time_format")
     assert_reads(spark, TIME.fault("raw"), faults)
 
 
@@ -89,7 +93,9 @@ def test_times_have_one_format_and_no_zone(spark):
 @few_large_examples
 @given(
     texts=strategies.lists(
-        strategies.from_regex(r" ?[+-]?[0159]{0,21}(\.[0459]{0,4}0{0,25})?(e-?[012]{1,2})?", fullmatch=True),
+        strategies.from_regex(
+            r" ?[+-]?[0159]{0,21}(\.[0459]{0,4}0{0,25})?(e-?[012]{1,2})?", fullmatch=True
+        ),
         min_size=50,
     )
 )
@@ -98,9 +104,11 @@ def test_numbers_agree_with_decimal_arithmetic(spark, kind, texts):
 
 
 def parsed_csv(spark, texts) -> list:
-    fields = f"transform({csv_text.split_fields('line')}, field -> {csv_text.unquote('field')})"
-    records = f"transform({csv_text.split_records('raw')}, line -> {fields})"
-    return evaluate(spark, f"IF({csv_text.is_well_quoted('raw')}, {records}, NULL)", texts)
+    records = F.transform(
+        csv_text.split_records("raw"),
+        lambda line: F.transform(csv_text.split_fields(line), csv_text.unquote),
+    )
+    return evaluate(spark, F.when(csv_text.is_well_quoted("raw"), records), texts)
 
 
 @few_large_examples
@@ -123,25 +131,26 @@ def test_halves_go_to_the_even_neighbour_at_any_size(spark):
     totals = [base + step for base in (0, 2**60, -(2**60)) for step in range(-7, 8)]
     cases = [{"total": Decimal(total), "n": count} for total in totals for count in (0, 1, 2, 3, 4)]
     rows = from_records(spark, cases, "total DECIMAL(30, 0), n BIGINT")
-    assert tuples(rows.selectExpr(numbers.divide_half_even("total", "n"))) == [
+    assert tuples(rows.select(numbers.divide_half_even(rows.total, rows.n))) == [
         (round(Fraction(int(case["total"]), case["n"])) if case["n"] else None,) for case in cases
     ]
 
 
 def test_a_product_may_overflow_before_it_is_divided(spark):
-    small = numbers.multiply_divide("-7L", "3L", "2L")
-    large = numbers.multiply_divide(f"{10**17 + 1}", f"{10**15}", f"{10**15 + 1}")
-    assert tuples(spark.range(1).selectExpr(small, large)) == [
+    small = numbers.multiply_divide(F.lit(-7), F.lit(3), F.lit(2))
+    large = numbers.multiply_divide(F.lit(10**17 + 1), F.lit(10**15), F.lit(10**15 + 1))
+    assert tuples(spark.range(1).select(small, large)) == [
         (-10, (10**17 + 1) * 10**15 // (10**15 + 1))
     ]
 
 
 def test_calendar_arithmetic_ignores_daylight_saving(spark):
-    before_gap, in_gap = "TIMESTAMP_NTZ '2023-09-02 23:30:00'", "TIMESTAMP_NTZ '2023-09-03 00:30:00'"
-    row = spark.range(1).selectExpr(
+    before_gap = F.expr("TIMESTAMP_NTZ '2023-09-02 23:30:00'")
+    in_gap = F.expr("TIMESTAMP_NTZ '2023-09-03 00:30:00'")
+    row = spark.range(1).select(
         dates.hour_start(in_gap),
         dates.month_start(in_gap),
-        dates.month_label("TIMESTAMP_NTZ '0001-02-03 00:00:00'"),
+        dates.month_label(F.expr("TIMESTAMP_NTZ '0001-02-03 00:00:00'")),
         dates.elapsed_seconds(before_gap, in_gap),
         dates.elapsed_seconds(in_gap, before_gap),
     )

@@ -15,7 +15,6 @@ from martlet.plans.incremental import (
 from martlet.plans.load import (
     AUDIT_TABLE,
     QUARANTINE_TABLE,
-    UnfitIntegersError,
     load_csv_folder,
     load_star,
     load_tables,
@@ -26,8 +25,9 @@ from martlet.plans.rehearsals import (
     query_strict_load_rollback,
 )
 from martlet.plans.star import DerivedStar, Star
-from martlet.plans.surrogate_keys import number_ids
-from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS, FACT
+from martlet.plans.surrogate_keys import UNKNOWN_KEY, number_ids, query_publish_keyed_fact
+from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS, DIMENSIONS, FACT
+from martlet.plans.unfit_integers import UnfitIntegersError
 from martlet.sources.extracts import Extracts
 from tests.support import (
     LIKE_LARGE_TABLES,
@@ -107,7 +107,8 @@ def test_large_items_are_shuffled_once_unless_an_order_is_hot(
 
 
 def test_a_csv_load_accounts_for_every_record(spark, tmp_path, warehouse):
-    sellers = "seller_id,seller_zip_code_prefix,seller_city,seller_state\ns,1.5,,AA\ns,2,b,BB\nNA,3,c,CC"
+    header = "seller_id,seller_zip_code_prefix,seller_city,seller_state"
+    sellers = f"{header}\ns,1.5,,AA\ns,2,b,BB\nNA,3,c,CC"
     folder = write_csv_files(tmp_path / "input", sellers=sellers)
     report = load_csv_folder(spark, folder, warehouse.location, strict=False)
     assert len(records(report)) == 5
@@ -124,7 +125,8 @@ def test_a_strict_load_names_the_unfit_value_and_publishes_nothing(spark, tmp_pa
         sellers=[{"seller_id": "s"}],
         payments=[{"order_id": "a", "payment_installments": "2.5"}],
     )
-    with pytest.raises(UnfitIntegersError, match="2.5 in raw_payments.payment_installments") as error:
+    cause = "2.5 in raw_payments.payment_installments"
+    with pytest.raises(UnfitIntegersError, match=cause) as error:
         load_star(extracts, warehouse)
     assert error.value.counts == {FACT.name: 1}
     assert warehouse.snapshot().tables == {}
@@ -201,6 +203,18 @@ def test_surrogate_keys_are_positive_distinct_and_stable(spark, folder):
         assert row["earlier_key"] == (row["surrogate_key"] if row["loaded_in_run"] == 1 else None)
 
 
+def test_the_keyed_fact_has_one_key_per_known_id(spark, folder):
+    keyed = query_publish_keyed_fact(spark, folder)
+    assert_same_table(keyed.select(*FACT.columns), expected(FACT.name, folder))
+    for dimension in DIMENSIONS:
+        (id_column,) = dimension.key
+        known = set(expected(dimension.name, folder)[id_column].to_pylist())
+        pairs = set(tuples(keyed.select(id_column, id_column.replace("_id", "_key"))))
+        assert all((key != UNKNOWN_KEY) == (name in known) for name, key in pairs)
+        names, keys = zip(*(pair for pair in pairs if pair[0] in known))
+        assert len(set(names)) == len(set(keys)) == len(names)
+
+
 def test_many_ids_get_distinct_keys_above_the_last(spark):
     keys = number_ids(spark.range(300_000).selectExpr("string(id) AS business_id"), after=41)
     found = keys.selectExpr("count(DISTINCT surrogate_key)", "min(surrogate_key) > 41")

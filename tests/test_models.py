@@ -63,7 +63,8 @@ def test_low_reviews_are_ranked_above_the_others(spark, large_folder, warehouse)
 
 
 def test_delivery_predictions_beat_the_median(spark, large_folder, warehouse):
-    scored = records(predictions.predict_delivery_days(Star.derived(spark, large_folder), warehouse))
+    star = Star.derived(spark, large_folder)
+    scored = records(predictions.predict_delivery_days(star, warehouse))
     training = [
         (row[DELIVERED] - row[PURCHASED]).total_seconds() / 86_400
         for row in split_at_cutoff("dim_orders_context", large_folder)[0]
@@ -74,7 +75,8 @@ def test_delivery_predictions_beat_the_median(spark, large_folder, warehouse):
 
 
 def test_freight_predictions_beat_the_median(spark, sample_folder, warehouse):
-    scored = records(predictions.predict_item_freight(Star.derived(spark, sample_folder), warehouse))
+    star = Star.derived(spark, sample_folder)
+    scored = records(predictions.predict_item_freight(star, warehouse))
     earlier, _ = split_at_cutoff("item_dataset", sample_folder)
     training = [float(row["freight_value"]) for row in earlier if row["freight_value"] is not None]
     pairs = [(row["predicted_freight"], row["freight_value"]) for row in scored]
@@ -101,7 +103,9 @@ def test_every_later_example_is_predicted_without_its_outcome(
     altered = Path(shutil.copytree(awkward_folder, tmp_path / "altered"))
     source = pq.read_table(altered / f"{table}.parquet")
     later_orders = {row["order_id"] for row in later}
-    changed = [row | outcome if row["order_id"] in later_orders else row for row in source.to_pylist()]
+    changed = [
+        row | outcome if row["order_id"] in later_orders else row for row in source.to_pylist()
+    ]
     pq.write_table(pa.Table.from_pylist(changed, source.schema), altered / f"{table}.parquet")
     again = {key_of(row): row[column] for row in records(query(spark, str(altered)))}
     assert again == pytest.approx({key_of(row): row[column] for row in rows}, rel=1e-9)
@@ -129,12 +133,13 @@ def test_every_state_with_history_gets_four_weeks(spark, folder):
     assert sorted((r["customer_state"], r["forecast_date"], r["actual_orders"]) for r in rows) == [
         (state, day, actual[state, day]) for state in sorted(states) for day in days
     ]
-    assert all(math.isfinite(row["forecast_orders"]) and row["forecast_orders"] >= 0 for row in rows)
+    assert all(0 <= row["forecast_orders"] < math.inf for row in rows)
 
 
 def test_the_forecast_keeps_the_weekly_rhythm_and_ignores_peaks_and_the_future(spark, tmp_path):
     start = forecast.DEFAULT_START.toordinal()
-    per_day = {day: 2 if date.fromordinal(day).weekday() > 4 else 8 for day in range(start - 210, start)}
+    history = range(start - 210, start)
+    per_day = {day: 2 if date.fromordinal(day).weekday() > 4 else 8 for day in history}
     per_day |= {start - 10: 200, start + 3: 500}
     orders = [
         {"order_id": f"{day}-{n}", "customer_id": "c", PURCHASED: str(datetime.fromordinal(day))}
@@ -172,8 +177,9 @@ def test_recommendations_beat_popularity(spark, large_folder, warehouse):
 
 
 def test_recommendations_are_the_best_of_all_products_that_a_buyer_lacks(spark, folder):
-    history = [item for item in split_at_cutoff("item_dataset", folder)[0] if item["customer_unique_id"]]
-    owned = brute_force.grouped((item["customer_unique_id"], item["product_id"]) for item in history)
+    earlier, _ = split_at_cutoff("item_dataset", folder)
+    history = [item for item in earlier if item["customer_unique_id"]]
+    owned = brute_force.grouped((row["customer_unique_id"], row["product_id"]) for row in history)
     orders = brute_force.grouped((item["order_id"], item["product_id"]) for item in history)
     buyers = Counter(product for products in owned.values() for product in products)
     purchases = buyers.total()

@@ -7,15 +7,16 @@ from fractions import Fraction
 from itertools import accumulate
 
 import pytest
+from pyspark.sql import functions as F
 
 from martlet.operators.changes import with_change_type
-from martlet.operators.dedupe import KeyViolationError, keep_first, keep_last, require_unique_key
-from martlet.operators.frames import aggregate, from_records
+from martlet.operators.dedupe import KeyViolationError, keep_first, keep_last, require_unique_keys
+from martlet.operators.frames import from_records
 from martlet.operators.graph import component_roots, page_rank
 from martlet.operators.joins import lookup
 from martlet.operators.ordered import SLICE, exact_quantiles, running_totals, slice_by_range
 from martlet.operators.pairs import repeated_pairs
-from martlet.operators.skew import has_hot_key
+from martlet.operators.sizing import has_hot_key
 from tests import brute_force
 from tests.support import LIKE_LARGE_TABLES, final_plan, settings, tuples
 
@@ -33,7 +34,8 @@ def frame(spark, rows, schema: str):
 
 def skewed(spark, size: int = 30_000):
     """Rows of which a third have key 0."""
-    return spark.range(0, size, 1, 8).selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) v")
+    ids = spark.range(0, size, 1, 8)
+    return ids.selectExpr("IF(id % 3 = 0, 0, id) AS key", "md5(string(id)) AS v")
 
 
 def test_first_and_last_rows_are_kept_whole(spark):
@@ -51,13 +53,21 @@ def test_copies_of_a_key_are_dropped_before_the_shuffle(spark):
 @pytest.mark.parametrize("keys", [[("a", 1), ("a", 1)], [("a", 1), ("a", None)]])
 def test_repeated_and_incomplete_keys_are_refused(spark, keys):
     with pytest.raises(KeyViolationError, match="things"):
-        require_unique_key(frame(spark, keys, "a STRING, b INT"), ["a", "b"], "things")
+        require_unique_keys(
+            {"things": frame(spark, keys, "a STRING, b INT"), "sound": skewed(spark).select("v")}
+        )
+
+
+def test_the_same_key_may_stand_in_several_tables(spark):
+    ids = frame(spark, [("a",), ("b",)], "id STRING")
+    keys = {"one": ids, "other": ids, "pairs": ids.selectExpr("id", "1"), "empty": ids.limit(0)}
+    assert require_unique_keys(keys) == {"one": 2, "other": 2, "pairs": 2, "empty": 0}
 
 
 def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark):
     rows = skewed(spark)
-    joined = lookup(rows, aggregate(rows, "key", copies="count(*)"), ["key"])
-    result = aggregate(joined, "key", copies="max(copies)", last="max(v)")
+    joined = lookup(rows, rows.groupBy("key").count(), ["key"])
+    result = joined.groupBy("key").agg(F.max("count").alias("copies"), F.max("v"))
     assert "skew=true" in final_plan(result)
     assert result.where("key = 0").first().copies == 10_000
 
@@ -65,7 +75,7 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark):
 def test_hot_keys_are_found_from_a_sample(spark):
     assert has_hot_key(skewed(spark), "key", limit=2_000)
     assert not has_hot_key(skewed(spark), "key", limit=50_000)
-    assert not has_hot_key(skewed(spark), "nullif(key, 0)", limit=2_000)
+    assert not has_hot_key(skewed(spark), F.nullifzero("key"), limit=2_000)
 
 
 def test_changes_treat_null_as_equal_to_null(spark):
@@ -78,7 +88,8 @@ def test_changes_treat_null_as_equal_to_null(spark):
 def test_running_totals_carry_across_slices(spark):
     rng = random.Random(1)
     rows = [(rng.choice("aaabc"), place, rng.randint(-5, 9)) for place in range(400)]
-    sliced = slice_by_range(frame(spark, rows, "name STRING, place INT, value INT"), "name", "place")
+    unsliced = frame(spark, rows, "name STRING, place INT, value INT")
+    sliced = slice_by_range(unsliced, "name", "place")
     assert sliced.where("name = 'a'").select(SLICE).distinct().count() > 2
 
     wanted = []
@@ -95,7 +106,7 @@ def test_exact_quantiles_pick_the_stated_position(spark):
     groups = {size: sorted(rng.randint(0, 90) for _ in range(size)) for size in (1, 2, 10, 301)}
     counts = Counter((size, value) for size, values in groups.items() for value in values)
     histogram = frame(
-        spark, [(*key, count) for key, count in counts.items()], "size INT, value INT, frequency INT"
+        spark, [(*key, n) for key, n in counts.items()], "size INT, value INT, frequency INT"
     )
     fractions = {"median": Fraction(1, 2), "p90": Fraction(9, 10)}
     assert sorted(tuples(exact_quantiles(histogram, ["size"], "value", fractions))) == [
@@ -136,7 +147,7 @@ def test_components_follow_long_chains_hubs_and_cycles(spark):
 
 def test_page_rank_follows_the_weights(spark):
     weights = {(1, 2): 5, (2, 3): 2, (1, 3): 3, (3, 4): 9, (7, 8): 2}
-    edges = frame(spark, [(*pair, weight) for pair, weight in weights.items()], "a INT, b INT, w INT")
+    edges = frame(spark, [(*pair, w) for pair, w in weights.items()], "a INT, b INT, w INT")
     wanted = brute_force.page_rank(weights, iterations=7)
     ranked = tuples(page_rank(edges, "a", "b", "w", iterations=7, damping=0.85))
     assert {node: pytest.approx((strength, score)) for node, strength, score in ranked} == wanted

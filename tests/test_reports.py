@@ -42,7 +42,8 @@ def test_revenue_counts_a_payment_once_per_item(small_star):
 
 
 def test_null_revenue_ranks_first_and_a_null_group_loses_ties(small_star):
-    assert tuples(metrics.top_sellers_by_revenue(small_star)) == [("s2", None), ("s1", 20), (None, 20)]
+    leaders = tuples(metrics.top_sellers_by_revenue(small_star))
+    assert leaders == [("s2", None), ("s1", 20), (None, 20)]
 
 
 def test_the_null_month_comes_last(small_star):
@@ -64,7 +65,7 @@ def test_answers_are_stored_with_their_own_columns_and_wording(loaded, warehouse
     assert all(warehouse.snapshot().has(row["table_name"]) for row in wordings)
 
 
-def test_an_unanswerable_question_is_named_and_no_answer_is_stored(spark, awkward_folder, warehouse):
+def test_an_unanswerable_question_is_named_and_nothing_is_stored(spark, awkward_folder, warehouse):
     without_customers = load_temporary(spark, awkward_folder, DIM_PRODUCTS, FACT)
     with pytest.raises(ReportError, match="question_11.*dim_customers"):
         answer_questions(without_customers, warehouse)
@@ -123,7 +124,8 @@ def test_ad_hoc_sql_may_have_its_own_ctes_comments_and_braces(spark, small_star)
 
 def test_candidates_are_marked_by_their_answers(spark, small_star):
     # The queries are made up for the test, in the manner of an assistant's attempts.
-    by_month = "SELECT trunc(date(shipping_limit_date), 'MM'), sum(payment_value) FROM fact_order_items"
+    by_month = """SELECT trunc(date(shipping_limit_date), 'MM'), sum(payment_value)
+        FROM fact_order_items"""
     attempts = {
         "other types": (5, f"{by_month} GROUP BY 1;", "correct", 1.0),
         "one month of four": (5, f"{by_month} WHERE order_id = 'b' GROUP BY 1", "wrong_rows", 0.4),
@@ -134,6 +136,7 @@ def test_candidates_are_marked_by_their_answers(spark, small_star):
         "command": (1, "CREATE TEMPORARY VIEW leak AS SELECT 40", "failed", 0.0),
     }
     candidates = [Candidate(name, number, sql) for name, (number, sql, _, _) in attempts.items()]
-    marks = evaluate_candidates(spark, small_star, candidates).select("candidate", "verdict", "score")
+    marked = evaluate_candidates(spark, small_star, candidates)
+    marks = marked.select("candidate", "verdict", "score")
     assert tuples(marks) == [(name, *attempt[2:]) for name, attempt in attempts.items()]
     assert spark.catalog.listTables() == []

@@ -1,15 +1,15 @@
 """Crashes, replays and the passing of time in the streaming jobs."""
 
-from dataclasses import asdict
 from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from martlet.sources.catalog import DELIVERED, ESTIMATED, REVIEWS, SOURCES
+from martlet.sources.catalog import DELIVERED, ESTIMATED, SOURCES
 from martlet.streaming import alerts, loads, monitors
-from martlet.streaming.backfill import backfill, histories_of
+from martlet.streaming import job as job_module
+from martlet.streaming.backfill import backfill
 from martlet.streaming.job import Landing, StreamJob
 from tests.support import assert_same_table, expected, tuples, write_extracts
 
@@ -27,7 +27,8 @@ def deliver(tmp_path):
     def deliver_rows(**tables: list[dict]) -> None:
         staged = tmp_path / f"delivery-{next(numbers)}"
         numbered = {
-            name: [{"row_pos": next(numbers), **row} for row in rows] for name, rows in tables.items()
+            name: [{"row_pos": next(numbers), **row} for row in rows]
+            for name, rows in tables.items()
         }
         write_extracts(staged, **numbered)
         for source in SOURCES:
@@ -52,7 +53,7 @@ def test_a_batch_replayed_after_a_crash_counts_once(landing, warehouse, deliver)
     item = {"order_id": "a", "order_item_id": "1", "shipping_limit_date": "2023-05-06 07:08:09"}
     deliver(order_items=[item], payments=[{"order_id": "a", "payment_value": "10"}])
     with pytest.raises(StreamingQueryException, match="made-up loss"):
-        CrashingAfterPublishing(**asdict(job)).catch_up(landing, warehouse)
+        CrashingAfterPublishing(**vars(job)).catch_up(landing, warehouse)
     deliver(order_items=[item], payments=[{"order_id": "a", "payment_value": "5"}])
     job.catch_up(landing, warehouse)
     assert tuples(job.report(warehouse.snapshot())) == [(datetime(2023, 5, 1), 1, 1, 0, 15)]
@@ -74,6 +75,18 @@ def test_an_item_is_stored_at_once_and_completed_later(landing, warehouse, deliv
     ) == [("c", 6, 4)]
 
 
+def test_a_long_running_job_keeps_its_tables_compact(landing, warehouse, deliver, monkeypatch):
+    monkeypatch.setattr(job_module, "MAX_FOLDERS_PER_TABLE", 2)
+    for status in ("first", "second", "third", "fourth"):
+        deliver(orders=[{"order_id": name, "order_status": status} for name in ("a", status)])
+        loads.LOAD_ORDERS.catch_up(landing, warehouse)
+        (table,) = warehouse.snapshot().tables.values()
+        assert len(table.all_folders) <= 2
+    orders = loads.LOAD_ORDERS.report(warehouse.snapshot()).select("order_id", "order_status")
+    assert sorted(tuples(orders))[0] == ("a", "first")
+    assert orders.count() == 5
+
+
 def test_alerts_follow_the_clock_and_close_when_word_comes(landing, warehouse, deliver):
     def alerts_after(day: int, *orders: dict) -> list[tuple]:
         deliver(orders=[{"extract_date": date(2023, 5, day), **order} for order in orders])
@@ -85,7 +98,8 @@ def test_alerts_follow_the_clock_and_close_when_word_comes(landing, warehouse, d
     assert alerts_after(11, {"order_id": None}) == []
     assert alerts_after(13, {"order_id": None}) == [("a", due, None, 2), ("b", due, None, 2)]
     closed = ("a", due, date(2023, 5, 15), 4)
-    assert alerts_after(15, {"order_id": "a", "order_status": "canceled"}) == [closed, ("b", due, None, 4)]
+    called_off = {"order_id": "a", "order_status": "canceled"}
+    assert alerts_after(15, called_off) == [closed, ("b", due, None, 4)]
     assert alerts_after(9, {"order_id": "b", DELIVERED: "2023-05-09 12:00:00"}) == [closed]
 
 
@@ -94,7 +108,7 @@ def test_late_reviews_are_set_aside_once_however_batched(
     spark, awkward_folder, landing, warehouse, deliveries
 ):
     job = monitors.MONITOR_REVIEWS
-    backfill(job, histories_of(spark, awkward_folder, REVIEWS), landing, warehouse, deliveries)
+    backfill(job, awkward_folder, landing, warehouse, deliveries)
     wanted = expected("daily_review_scores", awkward_folder)
     assert warehouse.snapshot().version == deliveries
     assert_same_table(job.report(warehouse.snapshot()), wanted)

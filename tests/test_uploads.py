@@ -33,6 +33,7 @@ def test_streamed_items_are_the_first_record_of_each_key(spark, folder):
     for record in brute_force.uploaded_records(folder, ORDER_ITEMS):
         key = (record["order_id"], record["order_item_id"])
         if None not in key:
-            first.setdefault(key, {name: record[name] for name in (*ORDER_ITEMS.columns, "file_no")})
+            columns = (*ORDER_ITEMS.columns, "file_no")
+            first.setdefault(key, {name: record[name] for name in columns})
     items = query_stream_ingest_item_csv_files(spark, folder)
     assert_same_rows(records(items), list(first.values()))

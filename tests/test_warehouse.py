@@ -7,15 +7,27 @@ import pytest
 from hypothesis import given, settings, strategies
 
 from martlet.operators.frames import from_records
-from martlet.session import CHECKPOINT_SETTING, concurrently, materialize, scratch_folder
-from martlet.sources.warehouse import (
+from martlet.session import concurrently
+from martlet.storage.scratch import (
+    CHECKPOINT_SETTING,
+    NoSharedFolderError,
+    materialize,
+    scratch_folder,
+)
+from martlet.storage.warehouse import (
     ConcurrentWriteError,
     SchemaMismatchError,
     UnknownTableError,
     Warehouse,
 )
-from martlet.sources.writes import add_to_totals, insert_absent, merge_newer
-from tests.support import tuples
+from martlet.storage.writes import (
+    add_to_totals,
+    insert_absent,
+    insert_and_compare,
+    merge_newer,
+    stored_for,
+)
+from tests.support import final_plan, tuples
 
 batch_lists = strategies.lists(
     strategies.dictionaries(strategies.integers(0, 5), strategies.integers(0, 9)),
@@ -80,18 +92,38 @@ def test_compaction_keeps_the_content(spark, warehouse):
         with warehouse.transaction() as changes:
             changes.upsert("things", rows_of(spark, batch), ["key"])
     before = content(warehouse)
-    warehouse.compact("things")
+    with warehouse.transaction() as changes:
+        changes.compact()
     assert content(warehouse) == before == [(1, 1), (2, 20), (3, 300)]
     assert len(warehouse.read("things").inputFiles()) == 1
 
 
+def test_only_folders_that_no_new_reader_needs_are_obsolete(spark, warehouse):
+    warehouse.publish("things", rows_of(spark, {1: 1}))
+    (replaced,) = warehouse.snapshot().tables["things"].folders
+    warehouse.publish("things", rows_of(spark, {2: 2}))
+    with warehouse.transaction() as unfinished:
+        unfinished.append("things", rows_of(spark, {3: 3}))
+        assert warehouse.obsolete_folders() == [f"{warehouse.location}/{replaced}"]
+
+
+def test_a_small_batch_does_not_shuffle_a_large_table(spark, warehouse):
+    warehouse.publish("things", spark.range(100_000).selectExpr("int(id) AS key", "id AS value"))
+    batch = materialize(rows_of(spark, {-1: 0, 5: 0}))
+    with warehouse.transaction() as changes:
+        stored = stored_for(changes, "things", batch, ["key"])
+        assert "Exchange hashpartitioning" not in final_plan(stored)
+        assert tuples(stored) == [(5, 5)]
+        assert tuples(insert_absent(changes, "things", batch, ["key"])) == [(-1, 0)]
+
+
 @few_examples
 @given(batches=batch_lists)
 def test_stored_rows_always_win_over_inserts(spark, batches):
     warehouse, wanted = Warehouse.temporary(spark), {}
     for batch in [*batches, batches[0]]:
         with warehouse.transaction() as changes:
-            written = insert_absent(changes, "things", rows_of(spark, batch), ["key"], ["value"])
+            written = insert_and_compare(changes, "things", rows_of(spark, batch), ["key"])
         differing = sum(wanted.get(key, value) != value for key, value in batch.items())
         counts = (len(batch), len(batch.keys() - wanted.keys()), differing)
         assert (written.offered, written.inserted, written.differing) == counts
@@ -126,7 +158,7 @@ def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     )
-    with pytest.raises(RuntimeError, match=CHECKPOINT_SETTING):
+    with pytest.raises(NoSharedFolderError, match=CHECKPOINT_SETTING):
         scratch_folder(cluster, "test")
 
 
