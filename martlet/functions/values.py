@@ -57,20 +57,20 @@ def _text_sql(raw: str) -> str:
 def _integer_sql(raw: str) -> str:
     """A bigint for any number whose exact value is whole and fits: ``007``, ``12.0``, ``1e3``.
 
-    Such a number has at most 19 significant digits, so decimal(38,19) holds it without rounding.
-    The magnitude is checked as a double first, because rescaling ``1e-999999999`` as a decimal
-    would stall the task. A single digit, the most common value by far, needs no pattern.
+    Such a number has at most 19 significant digits, so decimal(38,19) holds it without rounding
+    and prints it with nothing but zeros after the point. The magnitude is checked as a double
+    first, because rescaling ``1e-999999999`` as a decimal would stall the task. Each cast occurs
+    once, which keeps the code for a row of many integers short enough for the JVM to compile.
     """
-    exact, magnitude = f"try_cast({raw} AS DECIMAL(38, 19))", f"abs(try_cast({raw} AS DOUBLE))"
-    return f"""CASE
-        WHEN octet_length({raw}) = 1 AND {raw} >= '0' AND {raw} <= '9'
-            OR {raw} RLIKE r'{_PLAIN_INTEGER}' THEN CAST({raw} AS BIGINT)
-        WHEN {raw} RLIKE r'{_ZERO}' THEN 0L
-        WHEN {raw} RLIKE r'{_UP_TO_19_SIGNIFICANT_DIGITS}' THEN CASE
-            WHEN {magnitude} < 1 OR {magnitude} > 1e19 THEN NULL
-            WHEN {exact} % 1 = 0 THEN try_cast({exact} AS BIGINT)
-        END
-    END"""
+    is_digit = f"octet_length({raw}) = 1 AND {raw} >= '0' AND {raw} <= '9'"
+    is_moderate = f"abs(log10(abs(try_cast({raw} AS DOUBLE)))) < 19"
+    exact = f"string(try_cast({raw} AS DECIMAL(38, 19)))"
+    return f"""try_cast(CASE
+        WHEN {is_digit} OR {raw} RLIKE r'{_PLAIN_INTEGER}' THEN {raw}
+        WHEN {raw} RLIKE r'{_ZERO}' THEN '0'
+        WHEN {raw} RLIKE r'{_UP_TO_19_SIGNIFICANT_DIGITS}' AND {is_moderate}
+            THEN replace({exact}, '.' || repeat('0', 19))
+    END AS BIGINT)"""
 
 
 def _amount_sql(raw: str) -> str:

@@ -6,9 +6,9 @@ publishes in one step, so a failure or a stop leaves the warehouse as it was.
 
 import logging
 import time
+from collections import Counter
 from collections.abc import Callable, Iterable, Mapping
 from functools import partial
-from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -32,8 +32,8 @@ from martlet.session import concurrently
 from martlet.sources.csv_folder import read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.storage.database import Database
-from martlet.storage.warehouse import Snapshot, Transaction, Warehouse
-from martlet.storage.writes import insert_absent, insert_and_compare
+from martlet.storage.warehouse import Snapshot, Warehouse
+from martlet.storage.writes import WriteCounts, insert_absent, insert_and_compare
 
 log = logging.getLogger(__name__)
 
@@ -41,9 +41,10 @@ AUDIT_TABLE = "load_audit"
 QUARANTINE_TABLE = "quarantine_unfit_integers"
 
 _RUN_MARK = "load_runs"
-_INSERTS_SCHEMA = """
-    table_name STRING, rows_offered BIGINT, rows_inserted BIGINT, rows_differing BIGINT,
-    rows_stored BIGINT, elapsed_seconds DOUBLE
+_AUDIT_SCHEMA = """
+    run_no INT, table_name STRING, rows_read BIGINT, rows_without_key BIGINT, rows_repeated BIGINT,
+    rows_offered BIGINT, rows_inserted BIGINT, rows_differing BIGINT, rows_stored BIGINT,
+    elapsed_seconds DOUBLE
 """
 
 
@@ -61,22 +62,35 @@ def load_star(
     is called once the dimensions are written, and may stop the load by raising. Each run appends
     one line per table to the audit table.
     """
+    spark, star, started = warehouse.spark, DerivedStar(extracts), time.monotonic()
     if strict:
         refuse_unfit_integers(extracts)
-    star = DerivedStar(extracts)
     with warehouse.transaction() as changes:
-        run_no = F.lit(changes.next_number(_RUN_MARK)).alias("run_no")
+        run_no = changes.next_number(_RUN_MARK)
+
+        def insert(table: Table) -> WriteCounts:
+            counts = insert_and_compare(changes, table.name, star.table(table), table.key)
+            log.info("%s: %s", table.name, counts)
+            return counts
 
         def quarantine() -> None:
             if not strict:
-                changes.append(QUARANTINE_TABLE, unfit_integers(extracts).select(run_no, "*"))
+                unfit = unfit_integers(extracts).withColumn("run_no", F.lit(run_no))
+                changes.append(QUARANTINE_TABLE, unfit)
 
-        jobs = [partial(_insert, changes, star, table) for table in DIMENSIONS]
-        *inserts, _ = concurrently(warehouse.spark, [*jobs, quarantine])
+        dimension_counts = concurrently(spark, (partial(insert, table) for table in DIMENSIONS))
         before_fact()
-        inserts.append(_insert(changes, star, FACT))
+        fact_counts, records, _ = concurrently(
+            spark, [partial(insert, FACT), partial(_count_records, extracts), quarantine]
+        )
         rows_stored = require_unique_keys(stored_keys(changes, TABLES))
-        changes.append(AUDIT_TABLE, _audit(extracts, inserts, rows_stored).select(run_no, "*"))
+
+        of_run = {"run_no": run_no, "elapsed_seconds": time.monotonic() - started}
+        audit = [
+            of_run | _audit_line(table.name, records, counts, rows_stored)
+            for table, counts in zip(TABLES, [*dimension_counts, fact_counts])
+        ]
+        changes.append(AUDIT_TABLE, from_records(spark, audit, _AUDIT_SCHEMA))
 
 
 def load_csv_folder(
@@ -143,39 +157,35 @@ def stored_keys(published: Snapshot, tables: Iterable[Table]) -> dict[str, DataF
     return {table.name: published.read(table.name).select(*table.key) for table in tables}
 
 
-def _insert(changes: Transaction, star: Star, table: Table) -> dict[str, Any]:
-    started = time.monotonic()
-    counts = insert_and_compare(changes, table.name, star.table(table), table.key)
-    log.info("%s: %d rows offered, %d inserted", table.name, counts.offered, counts.inserted)
-    return {
-        "table_name": table.name,
-        "rows_offered": counts.offered,
-        "rows_inserted": counts.inserted,
-        "rows_differing": counts.differing,
-        "elapsed_seconds": time.monotonic() - started,
-    }
-
-
-def _audit(
-    extracts: Extracts, inserts: Iterable[Mapping[str, Any]], rows_stored: Mapping[str, int]
-) -> DataFrame:
-    """The counts of the inserts, with those of the source records that were not offered."""
+def _count_records(extracts: Extracts) -> Counter[tuple[str, bool]]:
+    """The records of the tables' main sources, by table name and by whether they have a key."""
     records = union_all(
         extracts.typed(table.source, *table.key).select(
             F.lit(table.name).alias("table_name"), all_present(*table.key).alias("has_key")
         )
         for table in TABLES
     )
-    read = records.groupBy("table_name").agg(
-        F.count("*").alias("rows_read"), F.count_if(~F.col("has_key")).alias("rows_without_key")
-    )
-    lines = [{**line, "rows_stored": rows_stored[line["table_name"]]} for line in inserts]
-    return (
-        from_records(read.sparkSession, lines, _INSERTS_SCHEMA)
-        .join(read, "table_name", "left")
-        .fillna(0)
-        .withColumn("rows_repeated", F.expr("rows_read - rows_without_key - rows_offered"))
-    )
+    counts = records.groupBy("table_name", "has_key").count().collect()
+    return Counter({(name, has_key): count for name, has_key, count in counts})
+
+
+def _audit_line(
+    name: str,
+    records: Counter[tuple[str, bool]],
+    written: WriteCounts,
+    rows_stored: Mapping[str, int],
+) -> dict[str, str | int]:
+    with_key, without_key = records[name, True], records[name, False]
+    return {
+        "table_name": name,
+        "rows_read": with_key + without_key,
+        "rows_without_key": without_key,
+        "rows_repeated": with_key - written.offered,
+        "rows_offered": written.offered,
+        "rows_inserted": written.inserted,
+        "rows_differing": written.differing,
+        "rows_stored": rows_stored[name],
+    }
 
 
 def query_load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:

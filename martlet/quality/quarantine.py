@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import all_present
 from martlet.functions.values import AMOUNT, INTEGER, TIME
-from martlet.operators.dedupe import keep_first
 from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup
 from martlet.plans.tables import TABLES
@@ -42,22 +41,28 @@ def dropped_rows(extracts: Extracts, source: Source) -> DataFrame:
         "row_pos",
         F.struct(*source.columns).alias("raw"),
     )
-    # Repeats are found from the key columns alone, and only their rows are shuffled whole.
-    repeated_keys = rows.where(has_key).groupBy(*key).count().where("count > 1")
-    copies = lookup(rows, materialize(repeated_keys), key, "left_semi").select(rows.columns)
-    kept = keep_first(copies, key).toDF(*key, "kept_row_pos", "kept")
-    repeats = (
-        lookup(copies, kept, key, "inner")
-        .where("row_pos != kept_row_pos")
-        .withColumn("changed", _changed_columns(source))
+    repeated_keys = (
+        rows.where(has_key)
+        .groupBy(*key)
+        .agg(F.min("row_pos").alias("kept_row_pos"), F.count("*").alias("copies"))
+        .where("copies > 1")
+    )
+    # Few rows are in question, and only their other columns are ever typed.
+    is_copy, is_kept = F.isnotnull("kept_row_pos"), F.equal_null("row_pos", "kept_row_pos")
+    in_question = materialize(
+        lookup(rows, repeated_keys, key).where(is_copy | ~has_key).drop(*key, "copies")
+    )
+    kept = in_question.where(is_kept).selectExpr("kept_row_pos", "raw AS kept")
+    dropped = lookup(in_question.where(~is_kept), kept, ["kept_row_pos"]).withColumn(
+        "changed", F.when(is_copy, _changed_columns(source))
     )
 
     reason = (
-        F.when(F.isnull("kept_row_pos"), "missing_key")
+        F.when(~is_copy, "missing_key")
         .when(F.col("changed") == "", "exact_repeat")
         .otherwise("conflicting_repeat")
     )
-    return union_all([repeats, rows.where(~has_key)]).select(
+    return dropped.select(
         F.lit(source.table_name).alias("table_name"),
         "row_pos",
         reason.alias("reason"),

@@ -15,6 +15,10 @@ MAX_CONCURRENT_JOBS = 8
 RECOMMENDED_SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # A load generates more classes than the default cache holds, and repeats them on every run.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.sql.artifact.isolation.enabled": "false",
+    # Recording the Python call site makes every column operation several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 

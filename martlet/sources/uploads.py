@@ -73,13 +73,16 @@ def accepted_records(checked: DataFrame, source: Source) -> DataFrame:
     record lacks it.
     """
     columns = source.columns
+
+    def record(fields: Column, index: Column) -> Column:
+        values = (unquote(F.get(fields, f"{name}_place")).alias(name) for name in columns)
+        return F.struct((index + 1).cast("bigint").alias("record_no"), *values)
+
     return (
         checked.where((F.col("status") == "ok") & (F.col("source_name") == source.name))
         .withColumns({f"{name}_place": _place_in_header(name) for name in columns})
-        .select("*", F.posexplode("records").alias("record_index", "fields"))
-        .withColumns({name: unquote(F.get("fields", f"{name}_place")) for name in columns})
+        .select("file_no", F.inline(F.transform("records", record)))
         .withColumns({name: kind.read(name) for name, kind in columns.items()})
-        .selectExpr("file_no", "record_index + 1L AS record_no", *columns)
     )
 
 

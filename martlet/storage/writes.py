@@ -31,9 +31,9 @@ def insert_absent(
     changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]
 ) -> DataFrame:
     """Add those of ``rows`` whose key is new, and return them. A stored row always wins."""
-    return changes.append(
-        name, rows.join(stored_for(changes, name, rows, key), list(key), "left_anti")
-    )
+    if changes.has(name):
+        rows = rows.join(stored_for(changes, name, rows, key), list(key), "left_anti")
+    return changes.append(name, rows)
 
 
 def insert_and_compare(
