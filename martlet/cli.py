@@ -36,7 +36,11 @@ EXTRACT_JOBS = {
     "bad_values": quarantine.quarantine_bad_values,
     "dropped_rows": quarantine.quarantine_dropped_rows,
 }
-MERGES = {"fact": incremental.merge_fact_increment, "order_state": incremental.merge_order_exports}
+MERGES = {
+    "star": incremental.merge_star_increment,
+    "fact": incremental.merge_fact_increment,
+    "order_state": incremental.merge_order_exports,
+}
 # Reports that need the extracts, because the star no longer holds what they look at.
 EXTRACT_REPORTS = {
     "column_profile": profile.profile_columns,

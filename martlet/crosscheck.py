@@ -4,6 +4,7 @@ The statements lie in the ``sql`` folder beside each job's code. They favour the
 scalable, so that agreement with the Spark job means something. A file's ``-- uses:`` line names the
 other statements that it reads as tables. ``typed_<source>`` is a source with its values read, and
 ``early_<name>`` is a statement over only the rows that arrived before the rehearsals' cutoff.
+``$missing_tokens`` and ``$source_columns`` stand for those two lists.
 """
 
 import re
@@ -38,8 +39,8 @@ def with_dependencies(statement: str, row_filter: str = "true") -> str:
     tables["result"] = statement
     definitions = ",\n".join(f"{name} AS (\n{sql})" for name, sql in tables.items())
     sql = f"WITH {definitions}\nSELECT * FROM result"
-    for source in SOURCES:
-        sql = sql.replace(f"$typed_{source.name}_columns", _typed_columns(source))
+    columns = (str((source.table_name, name)) for source in SOURCES for name in source.columns)
+    sql = sql.replace("$source_columns", ", ".join(columns))
     return sql.replace("$missing_tokens", str(MISSING_TOKENS))
 
 
@@ -51,7 +52,8 @@ def _files() -> dict[str, Path]:
 def _definition(name: str, row_filter: str) -> str:
     prefix, _, rest = name.partition("_")
     if prefix == "typed":
-        return f"SELECT row_pos, ${name}_columns, extract_date FROM raw_{rest} WHERE {row_filter}"
+        columns = _typed_columns(next(source for source in SOURCES if source.name == rest))
+        return f"SELECT row_pos, {columns}, extract_date FROM raw_{rest} WHERE {row_filter}"
     if prefix == "early":
         return with_dependencies(_files()[rest].read_text(), f"extract_date < '{DEFAULT_CUTOFF}'")
     return _files()[name].read_text()

@@ -42,7 +42,7 @@ def _lowest_neighbours(links: DataFrame) -> DataFrame:
 def _large_star(links: DataFrame) -> DataFrame:
     """Point every link past its lower end, at that end's lowest neighbour."""
     onward = lookup(links, _lowest_neighbours(links).toDF("low", "lowest"), ["low"])
-    return onward.select("high", F.coalesce("lowest", "low").alias("low")).distinct()
+    return onward.select("high", F.coalesce("lowest", "low").alias("low"))
 
 
 def _small_star(links: DataFrame) -> DataFrame:

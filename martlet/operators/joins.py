@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# The most tasks over which the rows of one hot value are spread.
+SALTS = 4_096
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, however skewed ``rows`` are.
@@ -13,7 +16,10 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     straight from a shuffle and nothing downstream relies on the join's partitioning. A table that
     was just aggregated by the key, or a following step on the same key, silently turns that off.
     Joining on a throwaway hash of the key as well gives the join shuffles of its own, so a hot key
-    is always split. Spark still broadcasts ``table`` when it measures it to be small.
+    can always be split. Spark still broadcasts ``table`` when it measures it to be small.
+
+    Partitions are measured in compressed bytes, so a hot key whose rows are all alike goes
+    unnoticed. Aggregate such rows first, or use ``salted_lookup``.
     """
     key_hash = F.xxhash64(*key)
     return (
@@ -23,6 +29,21 @@ def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "le
     )
 
 
+def salted_lookup(
+    rows: DataFrame, table: DataFrame, key: str, hot: Sequence, spread_by: str
+) -> DataFrame:
+    """A left ``lookup`` that deals out the rows of the ``hot`` keys by their ``spread_by`` column.
+
+    Only the table's rows for those keys are repeated, once per salt.
+    """
+    salts = F.when(F.col(key).isin(*hot), SALTS).otherwise(1)
+    return lookup(
+        rows.withColumn("salt", F.pmod(F.hash(spread_by), salts)),
+        table.withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1))),
+        [key, "salt"],
+    ).drop("salt")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """The ``rows`` whose key occurs in ``others``. Either side may repeat a key at will."""
     return lookup(rows, others.select(*key).distinct(), key, "left_semi")

@@ -5,8 +5,10 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
 
+_MUCH_SMALLER_FACTOR = 4
 # A key at the limit is sampled this often on average, so one at twice the limit is never missed.
 _SAMPLED_AT_LIMIT = 50
+_MAX_HOT_VALUES = 1_000
 _SEED = 1
 
 
@@ -16,8 +18,23 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
-def has_hot_key(rows: DataFrame, key: ColumnOrName, limit: int) -> bool:
-    """Whether some value of ``key``, null aside, has more than about ``limit`` rows."""
+def is_much_smaller(batch: DataFrame, table: DataFrame) -> bool:
+    """Whether it pays to narrow ``table`` to the keys of ``batch`` before the two are compared."""
+    return scanned_bytes(batch) * _MUCH_SMALLER_FACTOR < scanned_bytes(table)
+
+
+def hot_values(rows: DataFrame, key: ColumnOrName, limit: int) -> list:
+    """The values of ``key``, null aside, that a sample shows to have more than ``limit`` rows.
+
+    Only the most frequent are listed, so any other holds under a thousandth of the rows.
+    """
     fraction = min(1.0, _SAMPLED_AT_LIMIT / limit)
-    sampled = rows.sample(fraction, _SEED).select(as_column(key).alias("key")).dropna()
-    return not sampled.groupBy("key").count().where(F.col("count") > fraction * limit).isEmpty()
+    hottest = (
+        rows.sample(fraction, _SEED)
+        .groupBy(as_column(key).alias("key"))
+        .count()
+        .where(F.isnotnull("key") & (F.col("count") > fraction * limit))
+        .orderBy(F.desc("count"))
+        .take(_MAX_HOT_VALUES)
+    )
+    return [row.key for row in hottest]

@@ -1,9 +1,12 @@
 """Incremental loads that update stored rows, where the ordinary load only inserts.
 
-They know a source row by its ``row_pos``, which must therefore continue from one increment to the
-next.
+A rounded score cannot take in a late review, and a payment may precede its items. So the rows that
+the fact is made of are kept in a ledger beside it. A row is known by its ``row_pos``, which must
+continue from one increment to the next, and makes repeated or overlapping increments harmless.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -12,8 +15,11 @@ from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import keep_first, keep_last
 from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import having_key_in, lookup
+from martlet.operators.sizing import is_much_smaller
+from martlet.plans.dimensions import build_dimension
 from martlet.plans.rollups import order_events, roll_up
-from martlet.plans.tables import DIM_ORDERS, FACT, ORDER_LEVEL_COLUMNS
+from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, ORDER_LEVEL_COLUMNS
+from martlet.session import concurrently
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS
 from martlet.sources.extracts import Extracts
 from martlet.storage.warehouse import Transaction, Warehouse
@@ -36,22 +42,25 @@ def fact_source_rows(extracts: Extracts) -> DataFrame:
     return union_all([items, order_events(extracts, ORDER_LEVEL_COLUMNS)])
 
 
-def merge_into_fact(changes: Transaction, source_rows: DataFrame) -> None:
+def merge_into_fact(changes: Transaction, source_rows: DataFrame, all_new: bool = False) -> None:
     """Merge ``fact_source_rows`` into the fact, so that it equals a rebuild from all rows so far.
 
-    A rounded score cannot take in a late review, and a payment may precede its items. So the rows
-    themselves are kept in a ledger beside the fact, which also makes repeated or overlapping
-    increments harmless. Only orders with new rows are recomputed, and only items that change are
-    written.
+    Only orders with new rows are recomputed, and only items that change are written. A caller that
+    knows its rows to be ``all_new``, as a stream does, spares their comparison with the ledger.
     """
     if changes.has(FACT.name) and not changes.has(LEDGER_TABLE):
         raise MissingLedgerError(f"{FACT.name} in {changes.location} is from an insert-only load")
-    arrived = insert_absent(changes, LEDGER_TABLE, source_rows, _LEDGER_KEY)
+    if all_new:
+        arrived = changes.append(LEDGER_TABLE, source_rows)
+    else:
+        arrived = insert_absent(changes, LEDGER_TABLE, source_rows, _LEDGER_KEY)
     if not changes.has(FACT.name):
         changes.replace(FACT.name, _build_fact(arrived))
         return
     history = having_key_in(changes.read(LEDGER_TABLE), arrived, ORDERS.key)
-    stored = having_key_in(changes.read(FACT.name), arrived, ORDERS.key)
+    stored = changes.read(FACT.name)
+    if is_much_smaller(arrived, stored):
+        stored = having_key_in(stored, arrived, ORDERS.key)
     rebuilt = with_change_type(_build_fact(history), stored, FACT.key, FACT.attributes)
     changed = rebuilt.where("change_type != 'unchanged'").drop("change_type")
     changes.upsert(FACT.name, changed, FACT.key)
@@ -70,6 +79,17 @@ def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:
         merge_into_fact(changes, fact_source_rows(extracts))
 
 
+def merge_star_increment(extracts: Extracts, warehouse: Warehouse) -> None:
+    """Like ``merge_fact_increment``, and publish the increment's new dimension rows with it."""
+    with warehouse.transaction() as changes:
+        inserts = (
+            partial(insert_absent, changes, table.name, build_dimension(extracts, table), table.key)
+            for table in DIMENSIONS
+        )
+        concurrently(warehouse.spark, inserts)
+        merge_into_fact(changes, fact_source_rows(extracts))
+
+
 def merge_order_exports(extracts: Extracts, warehouse: Warehouse) -> None:
     """Keep each order's last export in ``order_state``, and record what the batch changed.
 

@@ -17,8 +17,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlet.errors import MartletError
 from martlet.functions.values import TEXT
-from martlet.operators.joins import lookup
-from martlet.operators.sizing import has_hot_key, scanned_bytes
+from martlet.operators.joins import lookup, salted_lookup
+from martlet.operators.sizing import hot_values, scanned_bytes
 from martlet.plans.dimensions import build_dimension, one_row_per_key
 from martlet.plans.rollups import ROLLUPS, order_details
 from martlet.plans.tables import (
@@ -36,7 +36,7 @@ from martlet.sources.extracts import Extracts
 from martlet.storage.warehouse import Warehouse
 
 # Below this size of the items, the orders are broadcast and there is no shuffle to be saved.
-SMALL_INPUT_BYTES = 16 * 2**20
+SMALL_INPUT_BYTES = 8 * 2**20
 MAX_ROWS_PER_ORDER = 50_000
 
 
@@ -123,7 +123,7 @@ class DerivedStar(Star):
     Whatever describes an order or its customer is gathered per order first, so the items, by far
     the largest source, are joined to all of it at once. Normally they are shuffled a single time,
     by order, for deduplication and join alike. If a sample shows an order too large for one task,
-    they are deduplicated by their full key instead, and joined in a way that splits that order.
+    they are deduplicated by their full key instead, and that order is salted for the join.
     """
 
     def __init__(self, extracts: Extracts):
@@ -137,10 +137,10 @@ class DerivedStar(Star):
     def items(self, *columns: str) -> DataFrame:
         items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
         if (details := self._order_details(columns)) is not None:
-            if self._partitions_by_order:
-                items = items.join(details, "order_id", "left")
+            if self._hot_orders:
+                items = salted_lookup(items, details, "order_id", self._hot_orders, "order_item_id")
             else:
-                items = lookup(items, details, ["order_id"])
+                items = items.join(details, "order_id", "left")
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
@@ -154,15 +154,18 @@ class DerivedStar(Star):
         return orders.selectExpr(*columns, *measures)
 
     @cached_property
-    def _partitions_by_order(self) -> bool:
-        items = self.extracts.raw(ORDER_ITEMS)
-        if scanned_bytes(items) < SMALL_INPUT_BYTES:
-            return False
-        return not has_hot_key(items, TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
+    def _is_large(self) -> bool:
+        return scanned_bytes(self.extracts.raw(ORDER_ITEMS)) >= SMALL_INPUT_BYTES
+
+    @cached_property
+    def _hot_orders(self) -> list[str]:
+        if not self._is_large:
+            return []
+        return hot_values(self.extracts.raw(ORDER_ITEMS), TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
 
     def _first_items(self, *columns: str) -> DataFrame:
         items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
-        if self._partitions_by_order:
+        if self._is_large and not self._hot_orders:
             items = items.repartition("order_id")
         return one_row_per_key(items, FACT.key)
 

@@ -127,9 +127,11 @@ def arrival_delays(extracts: Extracts) -> DataFrame:
         for source in (ORDERS, PAYMENTS, REVIEWS)
     )
     return (
-        lookup(arrivals, first_items, ORDERS.key)
+        arrivals.groupBy("table_name", "order_id", "extract_date")
+        .count()
+        .join(first_items, "order_id", "left")
         .groupBy("table_name", F.datediff("extract_date", "items_arrived").alias("delay_days"))
-        .agg(F.count("*").alias("rows"))
+        .agg(F.sum("count").alias("rows"))
     )
 
 

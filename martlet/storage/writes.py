@@ -11,12 +11,9 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martlet.operators.changes import with_change_type, with_version_change
-from martlet.operators.sizing import scanned_bytes
+from martlet.operators.sizing import is_much_smaller
 from martlet.storage.warehouse import Transaction
 
-# A batch is small if its table is this many times as large as the files it comes from.
-SMALL_BATCH_FACTOR = 4
-
 
 @dataclass(frozen=True)
 class WriteCounts:
@@ -84,9 +81,7 @@ def stored_for(changes: Transaction, name: str, rows: DataFrame, key: Sequence[s
     if not changes.has(name):
         return rows.limit(0)
     stored = changes.read(name)
-    if scanned_bytes(stored) > SMALL_BATCH_FACTOR * scanned_bytes(rows):
-        return stored.join(rows, list(key), "left_semi")
-    return stored
+    return stored.join(rows, list(key), "left_semi") if is_much_smaller(rows, stored) else stored
 
 
 def _counting(offered: DataFrame) -> tuple[DataFrame, Observation]:

@@ -1,5 +1,7 @@
 """Continuous loads: the order dimension, the fact, and items from uploaded files."""
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,7 +9,6 @@ from martlet.functions.columns import all_present
 from martlet.operators.dedupe import keep_first
 from martlet.plans.incremental import fact_source_rows, merge_into_fact
 from martlet.plans.tables import DIM_ORDERS, FACT
-from martlet.session import concurrently
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS
 from martlet.sources.uploads import (
     REJECTED_TABLE,
@@ -17,7 +18,6 @@ from martlet.sources.uploads import (
     check_uploads,
     rejected_files,
 )
-from martlet.storage.scratch import materialize
 from martlet.storage.warehouse import Transaction
 from martlet.storage.writes import insert_absent
 from martlet.streaming.backfill import backfill_and_report
@@ -36,22 +36,22 @@ def _insert_orders(changes: Transaction, exports: DataFrame) -> None:
 
 
 def _insert_uploaded_items(changes: Transaction, uploads: DataFrame) -> None:
-    checked = materialize(check_uploads(uploads))
-
-    def quarantine() -> None:
+    # Cached, because scratch space is only freed when the application ends and a stream may not.
+    checked = check_uploads(uploads).cache()
+    try:
         changes.append(REJECTED_TABLE, rejected_files(checked))
+        insert_absent(changes, UPLOADED_ITEMS_TABLE, _first_items(checked), ORDER_ITEMS.key)
+    finally:
+        checked.unpersist()
 
-    def insert() -> None:
-        records = (
-            accepted_records(checked, ORDER_ITEMS)
-            .where(all_present(*ORDER_ITEMS.key))
-            .withColumn("place", F.struct("file_no", "record_no"))
-        )
-        first = keep_first(records, ORDER_ITEMS.key, "place")
-        items = first.select(*ORDER_ITEMS.columns, "file_no")
-        insert_absent(changes, UPLOADED_ITEMS_TABLE, items, ORDER_ITEMS.key)
 
-    concurrently(changes.spark, [quarantine, insert])
+def _first_items(checked: DataFrame) -> DataFrame:
+    records = (
+        accepted_records(checked, ORDER_ITEMS)
+        .where(all_present(*ORDER_ITEMS.key))
+        .withColumn("place", F.struct("file_no", "record_no"))
+    )
+    return keep_first(records, ORDER_ITEMS.key, "place").select(*ORDER_ITEMS.columns, "file_no")
 
 
 LOAD_ORDERS = StreamJob(
@@ -65,7 +65,7 @@ MAINTAIN_FACT = StreamJob(
     "maintain_fact",
     feeds=tuple(map(Feed.of, (ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS))),
     read=lambda landing: fact_source_rows(landing.extracts),
-    apply=merge_into_fact,
+    apply=partial(merge_into_fact, all_new=True),
     report=lambda published: published.read(FACT.name),
 )
 INGEST_ITEM_UPLOADS = StreamJob(

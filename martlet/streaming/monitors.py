@@ -24,7 +24,7 @@ from martlet.streaming.job import Feed, Landing, StreamJob
 
 MONTHLY_REVENUE_TABLE = "live_monthly_revenue"
 COUNTED_ITEMS_TABLE = "live_revenue_items"
-COUNTED_PAYMENTS_TABLE = "live_revenue_payments"
+ORDER_MONTHS_TABLE = "live_revenue_order_months"
 HOURLY_ORDERS_TABLE = "live_hourly_orders"
 COUNTED_ORDERS_TABLE = "live_counted_orders"
 DAILY_SCORES_TABLE = "live_daily_scores"
@@ -46,31 +46,31 @@ def _items_and_payments(landing: Landing) -> DataFrame:
 
 
 def _add_revenue(changes: Transaction, batch: DataFrame) -> None:
-    """Remembers the batch's new items and its payments, and updates the months of their orders."""
-    batch = batch.withColumn("version", F.lit(changes.version))
-
-    def count_items() -> DataFrame:
-        items = keep_first(batch.where("paid IS NULL"), ORDER_ITEMS.key).drop("row_pos", "paid")
-        return insert_absent(changes, COUNTED_ITEMS_TABLE, items, ORDER_ITEMS.key)
-
-    def count_payments() -> DataFrame:
-        payments = batch.where("paid IS NOT NULL").groupBy("order_id", "version")
-        return changes.append(COUNTED_PAYMENTS_TABLE, payments.agg(money_sum("paid").alias("paid")))
-
-    news = union_all(concurrently(changes.spark, [count_items, count_payments]))
-    counted = union_all(map(changes.read, (COUNTED_ITEMS_TABLE, COUNTED_PAYMENTS_TABLE)))
-    effects = _revenue_effects(having_key_in(counted, news, ORDERS.key), changes.version)
+    """Remembers what the batch adds to each order, and updates the months of those orders.
+
+    An order is remembered as item counts per month and sums paid, a few rows however large it is.
+    """
+    items = keep_first(batch.where("paid IS NULL"), ORDER_ITEMS.key).drop("row_pos", "paid")
+    new_items = insert_absent(changes, COUNTED_ITEMS_TABLE, items, ORDER_ITEMS.key)
+    news = (
+        union_all([new_items, batch.where("paid IS NOT NULL")])
+        .groupBy("order_id", "month")
+        .agg(F.count("order_item_id").alias("items"), money_sum("paid").alias("paid"))
+    )
+    known = changes.read(ORDER_MONTHS_TABLE) if changes.has(ORDER_MONTHS_TABLE) else news.limit(0)
+    added = changes.append(ORDER_MONTHS_TABLE, news)
+    effects = _revenue_effects(having_key_in(known, added, ORDERS.key), added)
     add_to_totals(changes, MONTHLY_REVENUE_TABLE, effects, ["month"])
 
 
-def _revenue_effects(counted: DataFrame, version: int) -> DataFrame:
-    """What whole orders contribute to each month now, and with a minus what they did before."""
-    signs = F.when(F.col("version") == version, F.lit([1])).otherwise(F.lit([1, -1]))
+def _revenue_effects(known: DataFrame, added: DataFrame) -> DataFrame:
+    """What the orders contribute to each month now, and with a minus what they did before."""
     items, payment = F.col("sign") * F.col("items"), F.col("payment")
     return (
-        counted.withColumn("sign", F.explode(signs))
+        known.withColumn("sign", F.explode(F.lit([1, -1])))
+        .unionByName(added.withColumn("sign", F.lit(1)))
         .groupBy("order_id", "sign", "month")
-        .agg(F.count("order_item_id").alias("items"), F.sum("paid").alias("paid"))
+        .agg(F.sum("items").alias("items"), F.sum("paid").alias("paid"))
         # An order is down to one row per month here, so its window is small.
         .withColumn("payment", F.sum("paid").over(Window.partitionBy("order_id", "sign")))
         .where("items > 0")

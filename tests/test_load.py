@@ -11,6 +11,7 @@ from martlet.plans.incremental import (
     MissingLedgerError,
     merge_fact_increment,
     merge_order_exports,
+    merge_star_increment,
 )
 from martlet.plans.load import (
     AUDIT_TABLE,
@@ -26,7 +27,7 @@ from martlet.plans.rehearsals import (
 )
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.surrogate_keys import UNKNOWN_KEY, number_ids, query_publish_keyed_fact
-from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS, DIMENSIONS, FACT
+from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS, DIMENSIONS, FACT, TABLES
 from martlet.plans.unfit_integers import UnfitIntegersError
 from martlet.sources.extracts import Extracts
 from tests.support import (
@@ -152,8 +153,18 @@ def test_overlapping_and_repeated_increments_count_nothing_twice(spark, awkward_
     assert_same_table(warehouse.read(FACT.name), expected(FACT.name, awkward_folder))
 
 
-def test_a_merge_writes_only_the_items_that_change(spark, tmp_path, warehouse):
-    items = [item("a", "1"), item("a", "2"), item("b"), item("c")]
+def test_merged_increments_make_a_whole_star(spark, awkward_folder, warehouse):
+    extracts = Extracts.from_parquet(spark, awkward_folder)
+    for increment in (extracts, extracts.since(DEFAULT_CUTOFF)):
+        merge_star_increment(increment, warehouse)
+    for table in TABLES:
+        assert_same_table(Star.stored(warehouse).table(table), expected(table.name, awkward_folder))
+
+
+@pytest.mark.parametrize("other_orders", [1, 20_000])
+def test_a_merge_writes_only_the_items_that_change(spark, tmp_path, warehouse, other_orders):
+    items = [item("a", "1"), item("a", "2"), item("b")]
+    items += [item(f"c{number}") for number in range(other_orders)]
     merge_fact_increment(extracts_of(spark, tmp_path / "first", order_items=items), warehouse)
     late = extracts_of(
         spark,

@@ -13,10 +13,10 @@ from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import KeyViolationError, keep_first, keep_last, require_unique_keys
 from martlet.operators.frames import from_records
 from martlet.operators.graph import component_roots, page_rank
-from martlet.operators.joins import lookup
+from martlet.operators.joins import lookup, salted_lookup
 from martlet.operators.ordered import SLICE, exact_quantiles, running_totals, slice_by_range
 from martlet.operators.pairs import repeated_pairs
-from martlet.operators.sizing import has_hot_key
+from martlet.operators.sizing import hot_values
 from tests import brute_force
 from tests.support import LIKE_LARGE_TABLES, final_plan, settings, tuples
 
@@ -72,10 +72,20 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark):
     assert result.where("key = 0").first().copies == 10_000
 
 
+def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_help(spark):
+    rows = skewed(spark)
+    table = rows.where("key % 2 = 0").groupBy("key").count()
+    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+        joined = salted_lookup(rows, table, "key", hot=[0, 1, -5], spread_by="v")
+        per_task = Counter(tuples(joined.select(F.spark_partition_id())))
+    assert max(per_task.values()) < 1.2 * per_task.total() / len(per_task)
+    assert Counter(tuples(joined)) == Counter(tuples(rows.join(table, "key", "left")))
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
-    assert has_hot_key(skewed(spark), "key", limit=2_000)
-    assert not has_hot_key(skewed(spark), "key", limit=50_000)
-    assert not has_hot_key(skewed(spark), F.nullifzero("key"), limit=2_000)
+    assert hot_values(skewed(spark), "key", limit=2_000) == [0]
+    assert not hot_values(skewed(spark), "key", limit=50_000)
+    assert not hot_values(skewed(spark), F.nullifzero("key"), limit=2_000)
 
 
 def test_changes_treat_null_as_equal_to_null(spark):
