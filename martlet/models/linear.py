@@ -59,8 +59,8 @@ class LinearModel:
     """What to learn from *observations*, of which each example, named by ``key``, has one or more.
 
     Observations hold a ``label``, the same for all of an example, and the ``ids``. ``features``
-    gives named aggregates over an example's observations, which may use ``<id>_effect``. A feature
-    that is null counts as 0.
+    gives named columns, which may use ``<id>_effect`` and count as 0 where they are null. They are
+    aggregates if the model ``is_grouped``, that is, if an example may have several observations.
     """
 
     name: str
@@ -68,6 +68,7 @@ class LinearModel:
     ids: tuple[str, ...]
     features: Callable[[], Mapping[str, Column]]
     family: Family
+    is_grouped: bool = True
 
     def train(self, changes: Transaction, observations: DataFrame) -> None:
         """Learn from the labelled ``observations``, which are read several times, and store it."""
@@ -96,7 +97,8 @@ class LinearModel:
         )
 
     def _store_effects(self, changes: Transaction, centred: DataFrame, column: str) -> None:
-        once_per_example = centred.select(*self.key, column, "deviation").dropna().distinct()
+        shown = centred.select(*self.key, column, "deviation").where(F.isnotnull(column))
+        once_per_example = shown.distinct() if self.is_grouped else shown
         sums = once_per_example.groupBy(column).agg(
             F.sum("deviation").alias("total"), F.count("*").alias("examples")
         )
@@ -124,4 +126,6 @@ class LinearModel:
             F.zeroifnull(feature.cast("double")).alias(name)
             for name, feature in self.features().items()
         )
-        return observations.groupBy(*self.key, "label").agg(*values)
+        if self.is_grouped:
+            return observations.groupBy(*self.key, "label").agg(*values)
+        return observations.select(*self.key, "label", *values)

@@ -60,7 +60,7 @@ def _delivery_features() -> dict[str, Column]:
 
 def _freight_features() -> dict[str, Column]:
     heaviness, bulk, distance = F.col("heaviness"), F.col("bulk"), F.col("route_effect")
-    of_item = {
+    return {
         "heaviness": heaviness,
         "heaviness_squared": heaviness * heaviness,
         "unweighed": F.isnull(heaviness),
@@ -74,7 +74,6 @@ def _freight_features() -> dict[str, Column]:
         "destination": F.col("customer_state_effect"),
         "within_state": _is_within_state(),
     }
-    return {name: F.max(value) for name, value in of_item.items()}
 
 
 LOW_REVIEW = LinearModel(
@@ -93,6 +92,7 @@ ITEM_FREIGHT = LinearModel(
     ids=("route", *_STATES),
     features=_freight_features,
     family=LOG_LINEAR,
+    is_grouped=False,
 )
 
 

@@ -55,10 +55,14 @@ def recommend_products(
         .distinct()
     )
     history, later = purchases.where("is_history"), purchases.where("NOT is_history")
-    owned = history.select("buyer", "item").distinct()
+    bought = history.select("buyer", "item").distinct()
     rules, popularity = concurrently(
-        warehouse.spark, (partial(_rules, history), partial(_popularity, owned))
+        warehouse.spark, (partial(_rules, history), partial(_popularity, bought))
     )
+    # From here on a product goes by its rank, which is far shorter than its id.
+    ranks = popularity.select("item", "rank")
+    owned = materialize(lookup(bought, ranks, ["item"]).drop("item"))
+    rules = lookup(lookup(rules, ranks, ["item"]), ranks.toDF("target", "target_rank"), ["target"])
 
     def recommend() -> DataFrame:
         best = _best_products(owned, popularity, length, rules)
@@ -107,39 +111,38 @@ def _best_products(
     buyers = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
     evidence = [
         owned.withColumn("is_owned", F.lit(True)),
-        _popular_enough(buyers, popularity, length).withColumn("affinity", F.lit(0.0)),
+        _popular_enough(buyers, length).withColumn("affinity", F.lit(0.0)),
     ]
     if rules is not None:
-        followed = lookup(lookup(owned, buyers, ["buyer"]), rules, ["item"], "inner")
+        followed = lookup(lookup(owned, buyers, ["buyer"]), rules, ["rank"], "inner")
         evidence.append(
-            followed.selectExpr("buyer", "target AS item", "confidence / owns AS affinity")
+            followed.selectExpr("buyer", "target_rank AS rank", "confidence / owns AS affinity")
         )
     candidates = (
         union_all(evidence)
-        .groupBy("buyer", "item")
+        .groupBy("buyer", "rank")
         .agg(F.sum("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
     )
     ranking = Window.partitionBy("buyer").orderBy(F.desc("score"), "rank")
     return (
-        lookup(candidates, popularity, ["item"])
+        lookup(candidates, popularity, ["rank"], "inner")
         .withColumn("score", F.col("affinity") + F.col("share"))
         .select("buyer", F.row_number().over(ranking).alias("position"), "item", "score")
         .where(F.col("position") <= length)
     )
 
 
-def _popular_enough(buyers: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
-    """Per buyer, enough of the most popular products to leave ``length`` that they do not own.
+def _popular_enough(buyers: DataFrame, length: int) -> DataFrame:
+    """Per buyer, enough of the highest ranks to leave ``length`` products that they do not own.
 
     The ranks are listed in runs, so that a reseller's long list is never held in a single row.
     """
     needed, first = F.col("owns") + length, F.col("first_rank")
     last = F.least(first + (_RANKS_PER_ROW - 1), needed)
-    ranks = buyers.withColumn(
+    return buyers.withColumn(
         "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
     ).select("buyer", F.explode(F.sequence(first, last)).alias("rank"))
-    return lookup(ranks, popularity, ["rank"], "inner").select("buyer", "item")
 
 
 def _hit_report(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:

@@ -11,13 +11,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
+from martlet.functions.values import is_missing
 from martlet.operators.changes import with_change_type
-from martlet.operators.dedupe import keep_first, keep_last
+from martlet.operators.dedupe import keep_last
 from martlet.operators.frames import from_records, union_all
-from martlet.operators.joins import having_key_in, lookup
+from martlet.operators.joins import having_key_in
 from martlet.operators.sizing import is_much_smaller
 from martlet.plans.dimensions import build_dimension
-from martlet.plans.rollups import order_events, roll_up
+from martlet.plans.rollups import inputs_of
+from martlet.plans.star import DerivedStar
 from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, ORDER_LEVEL_COLUMNS
 from martlet.session import concurrently
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS
@@ -37,9 +39,12 @@ class MissingLedgerError(MartletError):
 
 
 def fact_source_rows(extracts: Extracts) -> DataFrame:
-    """The typed item, order, payment and review rows that the fact is made of, in one frame."""
-    items = extracts.keyed(ORDER_ITEMS).withColumn("source", F.lit(ORDER_ITEMS.name))
-    return union_all([items, order_events(extracts, ORDER_LEVEL_COLUMNS)])
+    """The raw item, order, payment and review rows that the fact is made of, in one frame."""
+    inputs = {ORDER_ITEMS: list(ORDER_ITEMS.columns), **inputs_of(ORDER_LEVEL_COLUMNS)}
+    return union_all(
+        extracts.raw(source).select(F.lit(source.name).alias("source"), "row_pos", *columns)
+        for source, columns in inputs.items()
+    ).where(~is_missing("order_id"))
 
 
 def merge_into_fact(changes: Transaction, source_rows: DataFrame, all_new: bool = False) -> None:
@@ -55,22 +60,21 @@ def merge_into_fact(changes: Transaction, source_rows: DataFrame, all_new: bool
     else:
         arrived = insert_absent(changes, LEDGER_TABLE, source_rows, _LEDGER_KEY)
     if not changes.has(FACT.name):
-        changes.replace(FACT.name, _build_fact(arrived))
+        changes.replace(FACT.name, _build_fact(arrived, sample=True))
         return
     history = having_key_in(changes.read(LEDGER_TABLE), arrived, ORDERS.key)
     stored = changes.read(FACT.name)
     if is_much_smaller(arrived, stored):
         stored = having_key_in(stored, arrived, ORDERS.key)
-    rebuilt = with_change_type(_build_fact(history), stored, FACT.key, FACT.attributes)
-    changed = rebuilt.where("change_type != 'unchanged'").drop("change_type")
+    rebuilt = _build_fact(history, sample=False)
+    compared = with_change_type(rebuilt, stored, FACT.key, FACT.attributes)
+    changed = compared.where("change_type != 'unchanged'").drop("change_type")
     changes.upsert(FACT.name, changed, FACT.key)
 
 
-def _build_fact(source_rows: DataFrame) -> DataFrame:
-    is_item = F.col("source") == ORDER_ITEMS.name
-    items = keep_first(source_rows.where(is_item).select("row_pos", *ORDER_ITEMS.columns), FACT.key)
-    details = roll_up(source_rows.where(~is_item), ORDER_LEVEL_COLUMNS)
-    return lookup(items, details, ORDERS.key).select(*FACT.columns)
+def _build_fact(source_rows: DataFrame, sample: bool) -> DataFrame:
+    extracts = Extracts(lambda source: source_rows.where(F.col("source") == source.name))
+    return DerivedStar(extracts, sample).table(FACT)
 
 
 def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:

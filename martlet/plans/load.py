@@ -83,12 +83,13 @@ def load_star(
         fact_counts, records, _ = concurrently(
             spark, [partial(insert, FACT), partial(_count_records, extracts), quarantine]
         )
-        rows_stored = require_unique_keys(stored_keys(changes, TABLES))
+        written = dict(zip(TABLES, [*dimension_counts, fact_counts]))
+        rows_stored = _check_and_count(changes, written)
 
         of_run = {"run_no": run_no, "elapsed_seconds": time.monotonic() - started}
         audit = [
             of_run | _audit_line(table.name, records, counts, rows_stored)
-            for table, counts in zip(TABLES, [*dimension_counts, fact_counts])
+            for table, counts in written.items()
         ]
         changes.append(AUDIT_TABLE, from_records(spark, audit, _AUDIT_SCHEMA))
 
@@ -107,7 +108,7 @@ def last_load_report(warehouse: Warehouse) -> DataFrame:
     published = warehouse.snapshot()
 
     def stored_rows(table: Table) -> DataFrame:
-        null_cells = sum(F.isnull(column).cast("int") for column in table.columns)
+        null_cells = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
         return published.read(table.name).select(
             F.lit(table.name).alias("table_name"), null_cells.alias("null_cells")
         )
@@ -169,6 +170,14 @@ def _count_records(extracts: Extracts) -> Counter[tuple[str, bool]]:
     return Counter({(name, has_key): count for name, has_key, count in counts})
 
 
+def _check_and_count(changes: Snapshot, written: Mapping[Table, WriteCounts]) -> dict[str, int]:
+    """The rows of each table. Only tables that have grown need their keys checked again."""
+    grown = [table for table, counts in written.items() if counts.inserted]
+    checked = require_unique_keys(stored_keys(changes, grown)) if grown else {}
+    others = (table.name for table in written if table not in grown)
+    return checked | {name: changes.read(name).count() for name in others}
+
+
 def _audit_line(
     name: str,
     records: Counter[tuple[str, bool]],

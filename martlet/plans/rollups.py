@@ -71,26 +71,23 @@ ROLLUPS = {
 }
 
 
-def order_events(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
-    """The typed source rows that the rolled-up ``columns`` draw on, each with its ``source``."""
+def inputs_of(columns: Sequence[str]) -> dict[Source, list[str]]:
+    """The sources that the rolled-up ``columns`` draw on, each with the columns needed of it."""
     inputs: dict[Source, list[str]] = {}
-    for column in columns:
-        inputs.setdefault(ROLLUPS[column].source, []).append(ROLLUPS[column].column)
-    return union_all(
-        extracts.keyed(source, *names).withColumn("source", F.lit(source.name))
-        for source, names in inputs.items()
-    )
-
-
-def roll_up(events: DataFrame, columns: Sequence[str]) -> DataFrame:
-    """One row per order in ``events``, with ``order_id`` and the rolled-up ``columns``."""
-    aggregates = (ROLLUPS[name].aggregate(ROLLUPS[name].column).alias(name) for name in columns)
-    return events.groupBy("order_id").agg(*aggregates)
+    for source, column, _ in (ROLLUPS[name] for name in columns):
+        if column not in inputs.setdefault(source, ["order_id"]):
+            inputs[source].append(column)
+    return inputs
 
 
 def order_details(extracts: Extracts, columns: Sequence[str]) -> DataFrame:
-    """The rolled-up ``columns`` of every order that their sources mention."""
-    return roll_up(order_events(extracts, columns), columns)
+    """``order_id`` and the rolled-up ``columns`` of every order that their sources mention."""
+    rows = union_all(
+        extracts.keyed(source, *names).withColumn("source", F.lit(source.name))
+        for source, names in inputs_of(columns).items()
+    )
+    aggregates = (ROLLUPS[name].aggregate(ROLLUPS[name].column).alias(name) for name in columns)
+    return rows.groupBy("order_id").agg(*aggregates)
 
 
 def _all_rollups_of(extracts: Extracts, source: Source) -> DataFrame:

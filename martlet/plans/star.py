@@ -124,10 +124,12 @@ class DerivedStar(Star):
     the largest source, are joined to all of it at once. Normally they are shuffled a single time,
     by order, for deduplication and join alike. If a sample shows an order too large for one task,
     they are deduplicated by their full key instead, and that order is salted for the join.
+    Extracts that are costly to compute may forgo the ``sample`` and rely on adaptive execution.
     """
 
-    def __init__(self, extracts: Extracts):
+    def __init__(self, extracts: Extracts, sample: bool = True):
         self.extracts = extracts
+        self._may_sample = sample
 
     def table(self, table: Table, *columns: str) -> DataFrame:
         if table is FACT:
@@ -137,10 +139,12 @@ class DerivedStar(Star):
     def items(self, *columns: str) -> DataFrame:
         items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
         if (details := self._order_details(columns)) is not None:
-            if self._hot_orders:
+            if self._fits_by_order:
+                items = items.join(details, "order_id", "left")
+            elif self._hot_orders:
                 items = salted_lookup(items, details, "order_id", self._hot_orders, "order_item_id")
             else:
-                items = items.join(details, "order_id", "left")
+                items = lookup(items, details, ["order_id"])
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
@@ -154,18 +158,20 @@ class DerivedStar(Star):
         return orders.selectExpr(*columns, *measures)
 
     @cached_property
-    def _is_large(self) -> bool:
-        return scanned_bytes(self.extracts.raw(ORDER_ITEMS)) >= SMALL_INPUT_BYTES
+    def _hot_orders(self) -> list[str] | None:
+        """The orders too large for one task, or None if no sample is taken."""
+        items = self.extracts.raw(ORDER_ITEMS)
+        if not self._may_sample or scanned_bytes(items) < SMALL_INPUT_BYTES:
+            return None
+        return hot_values(items, TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
 
-    @cached_property
-    def _hot_orders(self) -> list[str]:
-        if not self._is_large:
-            return []
-        return hot_values(self.extracts.raw(ORDER_ITEMS), TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
+    @property
+    def _fits_by_order(self) -> bool:
+        return self._hot_orders == []
 
     def _first_items(self, *columns: str) -> DataFrame:
         items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
-        if self._is_large and not self._hot_orders:
+        if self._fits_by_order:
             items = items.repartition("order_id")
         return one_row_per_key(items, FACT.key)
 

@@ -11,13 +11,14 @@ finds the files that have one, and all other files are split across tasks.
 import csv
 import re
 from collections import defaultdict
-from collections.abc import Mapping, Sequence
+from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
 from itertools import accumulate
-from urllib.parse import unquote
+from pathlib import PurePosixPath
+from urllib.parse import unquote, urlparse
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
@@ -47,27 +48,37 @@ class _CsvFile:
     header: tuple[str, ...]
     has_multiline_records: bool
 
+    def entry_in(self, folder: str) -> str:
+        """The name of the folder's entry that is, or holds, this file."""
+        return PurePosixPath(unquote(urlparse(self.uri).path)).relative_to(folder).parts[0]
+
 
 def read_csv_folder(spark: SparkSession, folder: str) -> Extracts:
     """Check all eight inputs, then parse each once into shared scratch space.
 
     Raises ``InputError`` before anything is parsed if an input or a required column is absent.
     """
-    names = Files(spark, folder).names_in(folder)
-    files = _inspect(spark, {source: _paths_of(source, folder, names) for source in SOURCES})
+    file_system = Files(spark, folder)
+    names = file_system.names_in(folder)
+    entries = {source: _entries_of(source, folder, names) for source in SOURCES}
+    paths = {_literal(f"{folder}/{name}") for its_names in entries.values() for name in its_names}
+    found, root = _inspect(spark, sorted(paths)), file_system.absolute(folder)
+
+    jobs = []
     for source in SOURCES:
-        _require_columns(source, files[source.name])
-    jobs = (partial(_parse, spark, source, files[source.name]) for source in SOURCES)
+        files = [file for file in found if file.entry_in(root) in entries[source]]
+        _require_columns(source, files)
+        jobs.append(partial(_parse, spark, source, files))
     parsed = dict(zip(SOURCES, concurrently(spark, jobs)))
     return Extracts(lambda source: parsed[source])
 
 
-def _paths_of(source: Source, folder: str, names: Sequence[str]) -> list[str]:
+def _entries_of(source: Source, folder: str, names: Sequence[str]) -> set[str]:
     word = "category_name" if source is CATEGORY_NAMES else source.name
-    found = [name for name in names if word in name and not name.startswith((".", "_"))]
+    found = {name for name in names if word in name and not name.startswith((".", "_"))}
     if not found:
         raise InputError(f"{folder} has no file or folder with '{word}' in its name")
-    return [_literal(f"{folder}/{name}") for name in found]
+    return found
 
 
 def _literal(path: str) -> str:
@@ -75,26 +86,22 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _inspect(spark: SparkSession, paths: Mapping[Source, list[str]]) -> dict[str, list[_CsvFile]]:
-    """By source name, the files that are not empty, in order. Collects one short row per file."""
-    lines = union_all(
-        spark.read.text(its_paths, recursiveFileLookup=True).select(
-            F.lit(source.name).alias("source"), "value", "_metadata.*"
-        )
-        for source, its_paths in paths.items()
-    )
+def _inspect(spark: SparkSession, paths: list[str]) -> list[_CsvFile]:
+    """The files that are not empty, in order. Collects one short row per file."""
     is_cut_short = F.col("value").contains('"') & ~is_well_quoted("value")
     summaries = (
-        lines.where(F.trim("value") != "")
+        spark.read.text(paths, recursiveFileLookup=True)
+        .select("value", "_metadata.*")
+        .where(F.trim("value") != "")
         .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
-        .groupBy("source", "file_path", "file_size")
-        .agg(F.min_by("value", "place").alias("header"), F.bool_or(is_cut_short).alias("multiline"))
+        .groupBy("file_path", "file_size")
+        .agg(F.min_by("value", "place"), F.bool_or(is_cut_short))
+    )
+    files = (
+        _CsvFile(uri, size, tuple(next(csv.reader([first_line]))), multiline)
+        for uri, size, first_line, multiline in summaries.collect()
     )
-    files = defaultdict(list)
-    for row in sorted(summaries.collect(), key=lambda row: unquote(row.file_path)):
-        header = tuple(next(csv.reader([row.header])))
-        files[row.source].append(_CsvFile(row.file_path, row.file_size, header, row.multiline))
-    return files
+    return sorted(files, key=lambda file: unquote(file.uri))
 
 
 def _require_columns(source: Source, files: Sequence[_CsvFile]) -> None:
@@ -130,15 +137,14 @@ def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> Da
 def _read_records(
     spark: SparkSession, source: Source, paths: list[str], header: tuple[str, ...], multiline: bool
 ) -> DataFrame:
-    def field_of(column: str) -> Column:
+    def field_of(column: str) -> str:
         name = find_column(column, header)
-        return F.col(f"field_{header.index(name)}") if name else F.lit(None).cast("string")
+        return f"field_{header.index(name)}" if name else "string(NULL)"
 
     schema = ", ".join(f"field_{index} STRING" for index in range(len(header)))
-    return spark.read.csv(paths, schema, header=True, multiLine=multiline, escape='"').select(
-        *(field_of(column).alias(column) for column in source.columns),
-        F.to_date("_metadata.file_modification_time").alias("extract_date"),
-        "_metadata.file_path",
-        "_metadata.file_block_start",
-        F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter"),
+    return (
+        spark.read.csv(paths, schema, header=True, multiLine=multiline, escape='"')
+        .selectExpr(*(f"{field_of(name)} AS {name}" for name in source.columns), "_metadata.*")
+        .withColumn("extract_date", F.to_date("file_modification_time"))
+        .withColumn("counter", F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1))
     )

@@ -15,6 +15,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def absolute(self, path: str) -> str:
+        """The path from the file system's root, without scheme or host."""
+        return self._system.makeQualified(self._path(path)).toUri().getPath()
+
     def names_in(self, folder: str) -> list[str]:
         """The names of a folder's entries, sorted; none if the folder does not exist."""
         if not self.exists(folder):

@@ -1,6 +1,7 @@
 """Reading the eight extracts from CSV files. All file contents are made up for the tests."""
 
 import gzip
+import os
 from pathlib import Path
 
 import pytest
@@ -42,6 +43,12 @@ def test_byte_order_mark_crlf_and_decorated_names_do_not_matter(spark, tmp_path)
     assert in_file_order(spark, folder, CATEGORY_NAMES) == [("lá", "there")]
 
 
+def test_the_folder_may_be_a_relative_path_or_a_uri(spark, tmp_path):
+    folder = write_csv_files(tmp_path / "orders", sellers=SELLER_HEADER + "s,1,a,AA")
+    for spelling in (os.path.relpath(folder), f"{folder}/", Path(folder).as_uri()):
+        assert in_file_order(spark, spelling, SELLERS) == [("s", 1, "a", "AA")]
+
+
 def test_each_file_is_read_by_its_own_header(spark, tmp_path):
     folder = write_csv_files(tmp_path, reviews=None)
     parts = tmp_path / "reviews"
