@@ -1,13 +1,24 @@
-"""Many-to-one joins that stay parallel when one key holds a large share of the rows."""
+"""Joins that stay cheap when one key holds many of the rows, or one side is far the larger.
+
+They hash the key, so its columns must have the same types on both sides.
+"""
 
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.operators.sizing import scanned_bytes
+
 # The most tasks over which the rows of one hot value are spread.
 SALTS = 4_096
 
+# Rows are narrowed to the keys of others if they are at least this many times as large.
+NARROWING_FACTOR = 4
+# The most 64-bit words in a key filter. At 16 million keys it lets about 3% of other rows through.
+FILTER_WORDS = 2**21
+_BITS_PER_KEY = 4
+
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``table`` that has few rows per key, however skewed ``rows`` are.
@@ -44,6 +55,26 @@ def salted_lookup(
     ).drop("salt")
 
 
+def narrowed_to(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """At least those ``rows`` whose key occurs in ``others``, found without shuffling ``rows``.
+
+    The keys of ``others`` are folded into a Bloom filter, held as one row per word. It is safe to
+    broadcast, because it has at most ``FILTER_WORDS`` rows however many keys there are; more keys
+    only let more rows through. If the two sides are of similar size, all rows are returned.
+    """
+    if scanned_bytes(rows) < NARROWING_FACTOR * scanned_bytes(others):
+        return rows
+    key_hash, no_bits, one_bit = F.xxhash64(*key), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
+    word_no, mask = F.pmod(key_hash, FILTER_WORDS), no_bits
+    # The hash's low end picks the word, and each six bits of its high end pick a bit in it.
+    for number in range(1, _BITS_PER_KEY + 1):
+        place = F.shiftright(key_hash, 64 - 6 * number).bitwiseAND(63).cast("int")
+        mask = mask.bitwiseOR(F.call_function("shiftleft", one_bit, place))
+    words = others.groupBy(word_no.alias("word_no")).agg(F.bit_or(mask).alias("word"))
+    is_in_filter = (word_no == F.col("word_no")) & (mask.bitwiseAND(F.col("word")) == mask)
+    return rows.join(F.broadcast(words), is_in_filter, "left_semi")
+
+
 def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The ``rows`` whose key occurs in ``others``. Either side may repeat a key at will."""
-    return lookup(rows, others.select(*key).distinct(), key, "left_semi")
+    """Exactly the ``rows`` whose key occurs in ``others``. Either side may repeat a key at will."""
+    return lookup(narrowed_to(rows, others, key), others.select(*key).distinct(), key, "left_semi")

@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
 
-_MUCH_SMALLER_FACTOR = 4
 # A key at the limit is sampled this often on average, so one at twice the limit is never missed.
 _SAMPLED_AT_LIMIT = 50
 _MAX_HOT_VALUES = 1_000
@@ -18,11 +17,6 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
-def is_much_smaller(batch: DataFrame, table: DataFrame) -> bool:
-    """Whether it pays to narrow ``table`` to the keys of ``batch`` before the two are compared."""
-    return scanned_bytes(batch) * _MUCH_SMALLER_FACTOR < scanned_bytes(table)
-
-
 def hot_values(rows: DataFrame, key: ColumnOrName, limit: int) -> list:
     """The values of ``key``, null aside, that a sample shows to have more than ``limit`` rows.
 

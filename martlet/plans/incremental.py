@@ -15,8 +15,7 @@ from martlet.functions.values import is_missing
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import keep_last
 from martlet.operators.frames import from_records, union_all
-from martlet.operators.joins import having_key_in
-from martlet.operators.sizing import is_much_smaller
+from martlet.operators.joins import having_key_in, narrowed_to
 from martlet.plans.dimensions import build_dimension
 from martlet.plans.rollups import inputs_of
 from martlet.plans.star import DerivedStar
@@ -63,9 +62,7 @@ def merge_into_fact(changes: Transaction, source_rows: DataFrame, all_new: bool
         changes.replace(FACT.name, _build_fact(arrived, sample=True))
         return
     history = having_key_in(changes.read(LEDGER_TABLE), arrived, ORDERS.key)
-    stored = changes.read(FACT.name)
-    if is_much_smaller(arrived, stored):
-        stored = having_key_in(stored, arrived, ORDERS.key)
+    stored = narrowed_to(changes.read(FACT.name), arrived, ORDERS.key)
     rebuilt = _build_fact(history, sample=False)
     compared = with_change_type(rebuilt, stored, FACT.key, FACT.attributes)
     changed = compared.where("change_type != 'unchanged'").drop("change_type")

@@ -1,7 +1,7 @@
 """The ways in which a batch of rows, one per key, enters a warehouse table.
 
-Only new or changed rows are written. Counts are observed in the writing stage itself, where a
-retried task is counted once.
+A large table is narrowed to the keys of a small batch as it is scanned, and only new or changed
+rows are written. Counts are observed in the writing stage, where a retried task is counted once.
 """
 
 from collections.abc import Sequence
@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from martlet.operators.changes import with_change_type, with_version_change
-from martlet.operators.sizing import is_much_smaller
+from martlet.operators.joins import narrowed_to
 from martlet.storage.warehouse import Transaction
 
 
@@ -73,15 +73,8 @@ def add_to_totals(changes: Transaction, name: str, rows: DataFrame, key: Sequenc
 
 
 def stored_for(changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
-    """At least those rows of a table that share a key with ``rows``; none if it does not exist.
-
-    A large table is narrowed to the keys of a small batch first. While Spark can broadcast these,
-    the table is scanned but never shuffled.
-    """
-    if not changes.has(name):
-        return rows.limit(0)
-    stored = changes.read(name)
-    return stored.join(rows, list(key), "left_semi") if is_much_smaller(rows, stored) else stored
+    """At least those rows of a table that share a key with ``rows``; none if it does not exist."""
+    return narrowed_to(changes.read(name), rows, key) if changes.has(name) else rows.limit(0)
 
 
 def _counting(offered: DataFrame) -> tuple[DataFrame, Observation]:

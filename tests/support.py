@@ -104,7 +104,7 @@ def assert_same_table(frame: DataFrame, wanted: pa.Table) -> None:
 
 
 @contextmanager
-def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
+def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
     """Session settings for the length of a block."""
     before = {name: spark.conf.get(name) for name in values}
     for name, value in values.items():
@@ -118,5 +118,5 @@ def settings(spark: SparkSession, values: dict[str, str]) -> Iterator[None]:
 
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that a run of the frame ends up with."""
-    frame.collect()
+    frame.toArrow()
     return frame._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]

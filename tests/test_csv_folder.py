@@ -8,7 +8,7 @@ import pytest
 
 from martlet.sources.catalog import CATEGORY_NAMES, ORDER_ITEMS, REVIEWS, SELLERS
 from martlet.sources.csv_folder import InputError, read_csv_folder
-from tests.support import settings, tuples, write_csv_files
+from tests.support import session_settings, tuples, write_csv_files
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
@@ -73,7 +73,7 @@ def test_the_legacy_name_of_the_shipping_deadline_is_accepted(spark, tmp_path):
 def test_a_large_file_is_split_across_tasks_and_keeps_its_order(spark, tmp_path):
     records = "".join(f's{number},{number},"city, {number}",AA\n' for number in range(5_000))
     folder = write_csv_files(tmp_path, sellers=SELLER_HEADER + records)
-    with settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
+    with session_settings(spark, {"spark.sql.files.maxPartitionBytes": "16k"}):
         assert len(read_csv_folder(spark, folder).raw(SELLERS).inputFiles()) > 5
         assert [row[1] for row in in_file_order(spark, folder, SELLERS)] == list(range(5_000))
 

@@ -37,7 +37,7 @@ from tests.support import (
     extracts_of,
     final_plan,
     records,
-    settings,
+    session_settings,
     tuples,
     write_csv_files,
     write_extracts,
@@ -101,7 +101,7 @@ def test_large_items_are_shuffled_once_unless_an_order_is_hot(
 ):
     monkeypatch.setattr(star_module, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(star_module, "MAX_ROWS_PER_ORDER", rows_per_order)
-    with settings(spark, LIKE_LARGE_TABLES):
+    with session_settings(spark, LIKE_LARGE_TABLES):
         fact = Star.derived(spark, awkward_folder).table(FACT)
         assert final_plan(fact).count("Exchange hashpartitioning") == (4 if is_split else 2)
         assert_same_table(fact, expected(FACT.name, awkward_folder))

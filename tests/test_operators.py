@@ -9,21 +9,22 @@ from itertools import accumulate
 import pytest
 from pyspark.sql import functions as F
 
+from martlet.operators import joins
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import KeyViolationError, keep_first, keep_last, require_unique_keys
 from martlet.operators.frames import from_records
 from martlet.operators.graph import component_roots, page_rank
-from martlet.operators.joins import lookup, salted_lookup
+from martlet.operators.joins import having_key_in, lookup, narrowed_to, salted_lookup
 from martlet.operators.ordered import SLICE, exact_quantiles, running_totals, slice_by_range
 from martlet.operators.pairs import repeated_pairs
 from martlet.operators.sizing import hot_values
 from tests import brute_force
-from tests.support import LIKE_LARGE_TABLES, final_plan, settings, tuples
+from tests.support import LIKE_LARGE_TABLES, final_plan, session_settings, tuples
 
 
 @pytest.fixture(autouse=True)
 def like_large_tables(spark):
-    with settings(spark, LIKE_LARGE_TABLES):
+    with session_settings(spark, LIKE_LARGE_TABLES):
         yield
 
 
@@ -75,13 +76,23 @@ def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark):
 def test_a_salted_lookup_spreads_a_hot_key_without_adaptive_help(spark):
     rows = skewed(spark)
     table = rows.where("key % 2 = 0").groupBy("key").count()
-    with settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
+    with session_settings(spark, {"spark.sql.adaptive.skewJoin.enabled": "false"}):
         joined = salted_lookup(rows, table, "key", hot=[0, 1, -5], spread_by="v")
         per_task = Counter(tuples(joined.select(F.spark_partition_id())))
     assert max(per_task.values()) < 1.2 * per_task.total() / len(per_task)
     assert Counter(tuples(joined)) == Counter(tuples(rows.join(table, "key", "left")))
 
 
+@pytest.mark.parametrize(("words", "most_rows"), [(2**21, 1_010), (128, 5_000), (1, 100_000)])
+def test_narrowing_loses_no_match_however_full_its_filter(spark, monkeypatch, words, most_rows):
+    monkeypatch.setattr(joins, "FILTER_WORDS", words)
+    rows, others = spark.range(100_000), spark.range(0, 100_000, 100)
+    narrowed = tuples(narrowed_to(rows, others, ["id"]))
+    assert set(tuples(others)) <= set(narrowed)
+    assert len(set(narrowed)) == len(narrowed) <= most_rows
+    assert sorted(tuples(having_key_in(rows, others.union(others), ["id"]))) == tuples(others)
+
+
 def test_hot_keys_are_found_from_a_sample(spark):
     assert hot_values(skewed(spark), "key", limit=2_000) == [0]
     assert not hot_values(skewed(spark), "key", limit=50_000)

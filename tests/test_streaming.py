@@ -1,11 +1,13 @@
 """Crashes, replays and the passing of time in the streaming jobs."""
 
+from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
 
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martlet.operators.sizing import scanned_bytes
 from martlet.sources.catalog import DELIVERED, ESTIMATED, SOURCES
 from martlet.streaming import alerts, loads, monitors
 from martlet.streaming import job as job_module
@@ -87,6 +89,14 @@ def test_a_long_running_job_keeps_its_tables_compact(landing, warehouse, deliver
     assert orders.count() == 5
 
 
+def test_a_batch_knows_its_size_so_that_tables_can_be_narrowed_to_it(landing, warehouse, deliver):
+    sizes = []
+    deliver(orders=[{"order_id": "a"}])
+    job = replace(loads.LOAD_ORDERS, apply=lambda _, batch: sizes.append(scanned_bytes(batch)))
+    job.catch_up(landing, warehouse)
+    assert 0 < sizes[0] < 100_000
+
+
 def test_alerts_follow_the_clock_and_close_when_word_comes(landing, warehouse, deliver):
     def alerts_after(day: int, *orders: dict) -> list[tuple]:
         deliver(orders=[{"extract_date": date(2023, 5, day), **order} for order in orders])

@@ -27,7 +27,7 @@ from martlet.storage.writes import (
     merge_newer,
     stored_for,
 )
-from tests.support import final_plan, tuples
+from tests.support import LIKE_LARGE_TABLES, final_plan, session_settings, tuples
 
 batch_lists = strategies.lists(
     strategies.dictionaries(strategies.integers(0, 5), strategies.integers(0, 9)),
@@ -110,9 +110,11 @@ def test_only_folders_that_no_new_reader_needs_are_obsolete(spark, warehouse):
 def test_a_small_batch_does_not_shuffle_a_large_table(spark, warehouse):
     warehouse.publish("things", spark.range(100_000).selectExpr("int(id) AS key", "id AS value"))
     batch = materialize(rows_of(spark, {-1: 0, 5: 0}))
-    with warehouse.transaction() as changes:
+    with session_settings(spark, LIKE_LARGE_TABLES), warehouse.transaction() as changes:
         stored = stored_for(changes, "things", batch, ["key"])
-        assert "Exchange hashpartitioning" not in final_plan(stored)
+        table_side, _ = final_plan(stored).split("BroadcastQueryStage")
+        assert "FileScan" in table_side
+        assert "Exchange" not in table_side
         assert tuples(stored) == [(5, 5)]
         assert tuples(insert_absent(changes, "things", batch, ["key"])) == [(-1, 0)]
 
