@@ -55,14 +55,11 @@ def count_keys(keys: Mapping[str, DataFrame]) -> DataFrame:
     )
 
 
-def require_unique_keys(keys: Mapping[str, DataFrame]) -> dict[str, int]:
-    """The number of rows of each table. Raises ``KeyViolationError`` for a repeated or null key."""
-    row_counts = dict.fromkeys(keys, 0)
+def require_unique_keys(keys: Mapping[str, DataFrame]) -> None:
+    """Raise ``KeyViolationError`` unless every key of every table is complete and unique."""
     for name, rows, distinct, null_keys in count_keys(keys).collect():
         if rows != distinct or null_keys:
             raise KeyViolationError(
                 f"{name} has {rows - distinct} repeated and {null_keys} null values "
                 f"of its key ({', '.join(keys[name].columns)})"
             )
-        row_counts[name] = rows
-    return row_counts

@@ -7,7 +7,7 @@ publishes in one step, so a failure or a stop leaves the warehouse as it was.
 import logging
 import time
 from collections import Counter
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from martlet.functions.columns import all_present
 from martlet.operators.dedupe import require_unique_keys
 from martlet.operators.frames import from_records, union_all
+from martlet.operators.joins import narrowed_to
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.tables import (
     DIM_CUSTOMERS,
@@ -33,7 +34,7 @@ from martlet.sources.csv_folder import read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.storage.database import Database
 from martlet.storage.warehouse import Snapshot, Warehouse
-from martlet.storage.writes import WriteCounts, insert_absent, insert_and_compare
+from martlet.storage.writes import Written, insert_absent, insert_and_compare
 
 log = logging.getLogger(__name__)
 
@@ -68,29 +69,28 @@ def load_star(
     with warehouse.transaction() as changes:
         run_no = changes.next_number(_RUN_MARK)
 
-        def insert(table: Table) -> WriteCounts:
-            counts = insert_and_compare(changes, table.name, star.table(table), table.key)
-            log.info("%s: %s", table.name, counts)
-            return counts
+        def insert(table: Table) -> Written:
+            written = insert_and_compare(changes, table.name, star.table(table), table.key)
+            log.info("%s: %d of %d rows are new", table.name, written.inserted, written.offered)
+            return written
 
         def quarantine() -> None:
             if not strict:
                 unfit = unfit_integers(extracts).withColumn("run_no", F.lit(run_no))
                 changes.append(QUARANTINE_TABLE, unfit)
 
-        dimension_counts = concurrently(spark, (partial(insert, table) for table in DIMENSIONS))
+        dimensions = concurrently(spark, (partial(insert, table) for table in DIMENSIONS))
         before_fact()
-        fact_counts, records, _ = concurrently(
+        fact, records, _ = concurrently(
             spark, [partial(insert, FACT), partial(_count_records, extracts), quarantine]
         )
-        written = dict(zip(TABLES, [*dimension_counts, fact_counts]))
-        rows_stored = _check_and_count(changes, written)
 
+        writes = dict(zip(TABLES, [*dimensions, fact]))
+        check = partial(check_keys, changes, {table: writes[table].rows for table in TABLES})
+        audits = (partial(_audit_line, changes, *entry, records) for entry in writes.items())
+        _, *lines = concurrently(spark, [check, *audits])
         of_run = {"run_no": run_no, "elapsed_seconds": time.monotonic() - started}
-        audit = [
-            of_run | _audit_line(table.name, records, counts, rows_stored)
-            for table, counts in written.items()
-        ]
+        audit = [of_run | line for line in lines]
         changes.append(AUDIT_TABLE, from_records(spark, audit, _AUDIT_SCHEMA))
 
 
@@ -132,11 +132,11 @@ def load_tables(extracts: Extracts, warehouse: Warehouse, *tables: Table) -> Non
     star = DerivedStar(extracts)
     with warehouse.transaction() as changes:
 
-        def insert(table: Table) -> None:
-            insert_absent(changes, table.name, star.table(table), table.key)
+        def insert(table: Table) -> DataFrame:
+            return insert_absent(changes, table.name, star.table(table), table.key)
 
-        concurrently(warehouse.spark, (partial(insert, table) for table in tables))
-        require_unique_keys(stored_keys(changes, tables))
+        inserted = concurrently(warehouse.spark, (partial(insert, table) for table in tables))
+        check_keys(changes, dict(zip(tables, inserted)))
 
 
 def load_temporary(spark: SparkSession, folder: str, *tables: Table) -> Warehouse:
@@ -153,9 +153,17 @@ def load_database(star: Star, database: Database) -> None:
         log.info("%s is up to date in the database", table.name)
 
 
-def stored_keys(published: Snapshot, tables: Iterable[Table]) -> dict[str, DataFrame]:
-    """The key columns of each table, by its name."""
-    return {table.name: published.read(table.name).select(*table.key) for table in tables}
+def check_keys(changes: Snapshot, inserted: Mapping[Table, DataFrame]) -> None:
+    """Raise ``KeyViolationError`` if a table has a repeated or null key after an insert.
+
+    Earlier loads have checked their own keys, so a large table is narrowed to those ``inserted``.
+    """
+    require_unique_keys(
+        {
+            table.name: narrowed_to(changes.read(table.name), rows, table.key).select(*table.key)
+            for table, rows in inserted.items()
+        }
+    )
 
 
 def _count_records(extracts: Extracts) -> Counter[tuple[str, bool]]:
@@ -170,30 +178,19 @@ def _count_records(extracts: Extracts) -> Counter[tuple[str, bool]]:
     return Counter({(name, has_key): count for name, has_key, count in counts})
 
 
-def _check_and_count(changes: Snapshot, written: Mapping[Table, WriteCounts]) -> dict[str, int]:
-    """The rows of each table. Only tables that have grown need their keys checked again."""
-    grown = [table for table, counts in written.items() if counts.inserted]
-    checked = require_unique_keys(stored_keys(changes, grown)) if grown else {}
-    others = (table.name for table in written if table not in grown)
-    return checked | {name: changes.read(name).count() for name in others}
-
-
 def _audit_line(
-    name: str,
-    records: Counter[tuple[str, bool]],
-    written: WriteCounts,
-    rows_stored: Mapping[str, int],
+    changes: Snapshot, table: Table, written: Written, records: Counter[tuple[str, bool]]
 ) -> dict[str, str | int]:
-    with_key, without_key = records[name, True], records[name, False]
+    with_key, without_key = records[table.name, True], records[table.name, False]
     return {
-        "table_name": name,
+        "table_name": table.name,
         "rows_read": with_key + without_key,
         "rows_without_key": without_key,
         "rows_repeated": with_key - written.offered,
         "rows_offered": written.offered,
         "rows_inserted": written.inserted,
         "rows_differing": written.differing,
-        "rows_stored": rows_stored[name],
+        "rows_stored": changes.read(table.name).count(),
     }
 
 

@@ -12,10 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.changes import with_change_type
-from martlet.operators.dedupe import count_keys, require_unique_keys
+from martlet.operators.dedupe import count_keys
 from martlet.operators.frames import from_records, union_all
 from martlet.plans.incremental import ORDER_STATE_TABLE, merge_fact_increment, merge_order_exports
-from martlet.plans.load import AUDIT_TABLE, load_star, stored_keys
+from martlet.plans.load import AUDIT_TABLE, check_keys, load_star
 from martlet.plans.star import DerivedStar
 from martlet.plans.surrogate_keys import extend_key_maps, read_key_maps
 from martlet.plans.tables import DIM_ORDERS, FACT, TABLES, Table
@@ -94,9 +94,10 @@ def query_restart_load_after_stop(
 
 def _visible_rows(phase: str, published: Snapshot) -> DataFrame:
     lines = [{"phase": phase, "table_name": table.name} for table in TABLES]
+    keys = {table.name: published.read(table.name).select(*table.key) for table in TABLES}
     return (
         from_records(published.spark, lines, "phase STRING, table_name STRING")
-        .join(count_keys(stored_keys(published, TABLES)), "table_name", "left")
+        .join(count_keys(keys), "table_name", "left")
         .selectExpr("phase", "table_name", "rows AS visible_rows", "keys AS visible_keys")
         .fillna(0)
     )
@@ -126,8 +127,8 @@ def _insert_in_runs(spark: SparkSession, table: Table, *batches: Extracts) -> Da
     for run_no, batch in enumerate(batches, start=1):
         rows = DerivedStar(batch).table(table).withColumn("loaded_in_run", F.lit(run_no))
         with warehouse.transaction() as changes:
-            insert_absent(changes, table.name, rows, table.key)
-            require_unique_keys(stored_keys(changes, [table]))
+            inserted = insert_absent(changes, table.name, rows, table.key)
+            check_keys(changes, {table: inserted})
     return warehouse.read(table.name)
 
 

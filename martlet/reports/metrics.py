@@ -18,16 +18,6 @@ from martlet.plans.tables import DIM_CUSTOMERS, DIM_PRODUCTS, Table
 TOP_LIST_LENGTH = 10
 
 
-def by_label(label: str) -> list[Column]:
-    """The order of a breakdown that is read along its groups."""
-    return [F.asc_nulls_last(label)]
-
-
-def by_revenue(label: str) -> list[Column]:
-    """The order of a ranking: highest revenue first, ties by the group."""
-    return [F.desc_nulls_first("revenue"), F.asc_nulls_last(label)]
-
-
 def total_revenue(star: Star) -> DataFrame:
     """The payments summed over all items."""
     return star.items("payment_value").agg(money_sum("payment_value").alias("total_revenue"))
@@ -54,7 +44,7 @@ def monthly_revenue(star: Star) -> DataFrame:
         star.items("shipping_limit_date", "payment_value")
         .groupBy(month_start("shipping_limit_date").alias("month"))
         .agg(money_sum("payment_value").alias("revenue"))
-        .orderBy(by_label("month"))
+        .orderBy(_by_label("month"))
     )
 
 
@@ -64,7 +54,7 @@ def orders_by_month(star: Star) -> DataFrame:
         star.items("shipping_limit_date", "order_id")
         .groupBy(month_start("shipping_limit_date").alias("month"))
         .agg(F.count_distinct("order_id").alias("number_of_orders"))
-        .orderBy(by_label("month"))
+        .orderBy(_by_label("month"))
     )
 
 
@@ -75,7 +65,7 @@ def revenue_by_category(star: Star) -> DataFrame:
 
 def top_categories_by_revenue(star: Star, length: int = TOP_LIST_LENGTH) -> DataFrame:
     """The categories with the highest revenue."""
-    return revenue_by_category(star).orderBy(by_revenue("product_category_name")).limit(length)
+    return revenue_by_category(star).orderBy(_by_revenue("product_category_name")).limit(length)
 
 
 def revenue_by_seller(star: Star) -> DataFrame:
@@ -85,13 +75,13 @@ def revenue_by_seller(star: Star) -> DataFrame:
 
 def top_sellers_by_revenue(star: Star, length: int = TOP_LIST_LENGTH) -> DataFrame:
     """The sellers with the highest revenue, led by any whose orders all lack payments."""
-    return revenue_by_seller(star).orderBy(by_revenue("seller_id")).limit(length)
+    return revenue_by_seller(star).orderBy(_by_revenue("seller_id")).limit(length)
 
 
 def revenue_by_customer_state(star: Star) -> DataFrame:
     """Revenue of known customers by their state."""
     states = _revenue_by_attribute(star, DIM_CUSTOMERS, "customer_state")
-    return states.orderBy(by_revenue("customer_state"))
+    return states.orderBy(_by_revenue("customer_state"))
 
 
 def revenue_by_payment_type(star: Star) -> DataFrame:
@@ -115,7 +105,7 @@ def order_value_by_review_score(star: Star) -> DataFrame:
         star.items("review_score", "payment_value")
         .groupBy("review_score")
         .agg(exact_mean("payment_value").alias("average_order_value"))
-        .orderBy(by_label("review_score"))
+        .orderBy(_by_label("review_score"))
     )
 
 
@@ -125,7 +115,7 @@ def freight_by_installments(star: Star) -> DataFrame:
         star.items("payment_installments", "freight_value")
         .groupBy("payment_installments")
         .agg(exact_mean("freight_value").alias("average_freight"))
-        .orderBy(by_label("payment_installments"))
+        .orderBy(_by_label("payment_installments"))
     )
 
 
@@ -142,6 +132,16 @@ def _revenue_by_attribute(star: Star, dimension: Table, attribute: str) -> DataF
     return described.groupBy(attribute).agg(money_sum("revenue").alias("revenue"))
 
 
+def _by_label(label: str) -> list[Column]:
+    """The order of a breakdown that is read along its groups."""
+    return [F.asc_nulls_last(label)]
+
+
+def _by_revenue(label: str) -> list[Column]:
+    """The order of a ranking: highest revenue first, ties by the group."""
+    return [F.desc_nulls_first("revenue"), F.asc_nulls_last(label)]
+
+
 def _items_by(star: Star, column: str) -> DataFrame:
     return star.items(column).groupBy(column).agg(F.count("*").alias("number_of_orders"))
 

@@ -1,9 +1,9 @@
 """The eleven standing business questions, and the job that answers them all."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Mapping
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.operators.frames import from_records, union_all
@@ -11,7 +11,6 @@ from martlet.plans.load import load_temporary
 from martlet.plans.star import Star, StoredStar
 from martlet.plans.tables import DIM_CUSTOMERS, DIM_PRODUCTS, FACT
 from martlet.reports import metrics
-from martlet.reports.metrics import by_label, by_revenue
 from martlet.reports.publishing import Report, label_and_value, store_reports
 from martlet.storage.warehouse import Snapshot, Warehouse
 
@@ -20,12 +19,12 @@ WORDING_TABLE = "questions"
 
 @dataclass(frozen=True)
 class Question:
-    """A question, the report that answers it, and the order in which the answer is read."""
+    """A question and its report. A ranking is read by revenue, any other answer by its groups."""
 
     number: int
     wording: str
     answer: Report
-    order: Callable[[str], list[Column]] = by_label
+    is_ranking: bool = False
 
     @property
     def table_name(self) -> str:
@@ -41,16 +40,24 @@ QUESTIONS = {
         Question(4, "What is the average review score?", metrics.average_review_score),
         Question(5, "What is the revenue of each month?", metrics.monthly_revenue),
         Question(
-            6, "Which ten categories earn the most?", metrics.top_categories_by_revenue, by_revenue
+            6,
+            "Which ten categories earn the most?",
+            metrics.top_categories_by_revenue,
+            is_ranking=True,
+        ),
+        Question(
+            7, "Which ten sellers earn the most?", metrics.top_sellers_by_revenue, is_ranking=True
         ),
-        Question(7, "Which ten sellers earn the most?", metrics.top_sellers_by_revenue, by_revenue),
         Question(8, "How do orders divide among payment types?", metrics.orders_by_payment_type),
         Question(
             9, "How does order value vary with review score?", metrics.order_value_by_review_score
         ),
         Question(10, "How does freight vary with installments?", metrics.freight_by_installments),
         Question(
-            11, "What revenue comes from each state?", metrics.revenue_by_customer_state, by_revenue
+            11,
+            "What does each customer state bring in?",
+            metrics.revenue_by_customer_state,
+            is_ranking=True,
         ),
     )
 }
@@ -83,15 +90,19 @@ def read_answers(published: Snapshot) -> DataFrame:
 
     def listed(question: Question) -> DataFrame:
         answer = published.read(question.table_name)
-        # An answer has one row per month, state or the like, so one task can number it.
-        in_order = Window.orderBy(question.order(answer.columns[0]))
         return answer.select(
             F.lit(question.number).alias("question_no"),
-            F.row_number().over(in_order).alias("position"),
             *label_and_value(answer),
+            (F.col("revenue") if question.is_ranking else F.lit(None)).alias("ranked_by"),
+            F.col(answer.columns[0]).alias(question.table_name),
         )
 
-    return union_all(map(listed, QUESTIONS.values()))
+    # Groups sort in their own type, so each answer brings them in a column of its own.
+    groups = (F.asc_nulls_last(question.table_name) for question in QUESTIONS.values())
+    in_order = Window.partitionBy("question_no").orderBy(F.desc_nulls_first("ranked_by"), *groups)
+    return union_all(map(listed, QUESTIONS.values())).select(
+        "question_no", F.row_number().over(in_order).alias("position"), "label", "value"
+    )
 
 
 def answers_by_layout(facts: Mapping[str, DataFrame]) -> DataFrame:

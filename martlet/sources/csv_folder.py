@@ -10,7 +10,7 @@ finds the files that have one, and all other files are split across tasks.
 
 import csv
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
@@ -20,6 +20,7 @@ from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from martlet.errors import MartletError
 from martlet.functions.csv_text import is_well_quoted
@@ -36,17 +37,35 @@ from martlet.storage.scratch import materialize
 _COUNTER_BITS = 33
 _SPLIT_NUMBERS = 2**29
 
+_LINE_END = r"\r\n|\n|\r"
+
 
 class InputError(MartletError):
     """A required input or column is absent."""
 
 
+@dataclass(frozen=True)
+class _Layout:
+    """What files must have in common to be read in one scan."""
+
+    header: tuple[str, ...]
+    line_end: str
+    has_multiline_records: bool
+
+    @property
+    def reader_options(self) -> dict[str, str | bool]:
+        """Left to its defaults, Spark would change CRLF and drop NUL inside quoted fields."""
+        options = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
+        if self.has_multiline_records:
+            return options | {"multiLine": True, "lineSep": self.line_end}
+        return options
+
+
 @dataclass(frozen=True)
 class _CsvFile:
     uri: str
     size: int
-    header: tuple[str, ...]
-    has_multiline_records: bool
+    layout: _Layout
 
     def entry_in(self, folder: str) -> str:
         """The name of the folder's entry that is, or holds, this file."""
@@ -88,18 +107,24 @@ def _literal(path: str) -> str:
 
 def _inspect(spark: SparkSession, paths: list[str]) -> list[_CsvFile]:
     """The files that are not empty, in order. Collects one short row per file."""
-    is_cut_short = F.col("value").contains('"') & ~is_well_quoted("value")
+    line, first_line = F.col("value"), F.col("first_line")
+    has_inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
+    is_cut_short = line.contains('"') & (
+        has_inner_return | ~is_well_quoted(F.concat(line, F.lit("\n")))
+    )
     summaries = (
-        spark.read.text(paths, recursiveFileLookup=True)
-        .select("value", "_metadata.*")
-        .where(F.trim("value") != "")
+        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
+        .select(line, "_metadata.*")
+        .where(F.btrim(line, F.lit(" \r")) != "")
         .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
         .groupBy("file_path", "file_size")
-        .agg(F.min_by("value", "place"), F.bool_or(is_cut_short))
+        .agg(F.bool_or(is_cut_short), F.min_by(line, "place").alias("first_line"))
+        .withColumn("line_end", F.regexp_extract(F.concat(first_line, F.lit("\n")), _LINE_END, 0))
+        .withColumn("first_line", F.substring_index(first_line, "\r", 1))
     )
     files = (
-        _CsvFile(uri, size, tuple(next(csv.reader([first_line]))), multiline)
-        for uri, size, first_line, multiline in summaries.collect()
+        _CsvFile(uri, size, _Layout(tuple(next(csv.reader([header]))), line_end, multiline))
+        for uri, size, multiline, header, line_end in summaries.collect()
     )
     return sorted(files, key=lambda file: unquote(file.uri))
 
@@ -108,16 +133,17 @@ def _require_columns(source: Source, files: Sequence[_CsvFile]) -> None:
     if not files:
         raise InputError(f"the {source.name} input has no header")
     for file in files:
-        if absent := [name for name in source.required if not find_column(name, file.header)]:
+        header = file.layout.header
+        if absent := [name for name in source.required if not find_column(name, header)]:
             raise InputError(f"{unquote(file.uri)} lacks the columns {', '.join(absent)}")
 
 
 def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> DataFrame:
     layouts = defaultdict(list)
     for file in files:
-        layouts[file.header, file.has_multiline_records].append(_literal(unquote(file.uri)))
+        layouts[file.layout].append(_literal(unquote(file.uri)))
     records = union_all(
-        _read_records(spark, source, paths, *layout) for layout, paths in layouts.items()
+        _read_records(spark, source, paths, layout) for layout, paths in layouts.items()
     )
 
     # Splits are numbered by where they start in the concatenated files, in steps that fit the bits.
@@ -135,15 +161,22 @@ def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> Da
 
 
 def _read_records(
-    spark: SparkSession, source: Source, paths: list[str], header: tuple[str, ...], multiline: bool
+    spark: SparkSession, source: Source, paths: list[str], layout: _Layout
 ) -> DataFrame:
-    def field_of(column: str) -> str:
-        name = find_column(column, header)
-        return f"field_{header.index(name)}" if name else "string(NULL)"
+    header = layout.header
 
-    schema = ", ".join(f"field_{index} STRING" for index in range(len(header)))
+    def field_of(column: str) -> str:
+        return find_column(column, header) or "string(NULL)"
+
+    # Spark warns of every file whose header differs from the schema, but refuses repeated names.
+    used = {header.index(name) for name in map(field_of, source.columns) if name in header}
+    copies, schema = Counter(name.lower() for name in header), StructType()
+    for index, name in enumerate(header):
+        is_safe = index in used or (copies[name.lower()] == 1 and not name.startswith("_"))
+        schema.add(name if is_safe else f"_unused_{index}", "string")
     return (
-        spark.read.csv(paths, schema, header=True, multiLine=multiline, escape='"')
+        spark.read.options(**layout.reader_options)
+        .csv(paths, schema)
         .selectExpr(*(f"{field_of(name)} AS {name}" for name in source.columns), "_metadata.*")
         .withColumn("extract_date", F.to_date("file_modification_time"))
         .withColumn("counter", F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1))

@@ -16,9 +16,10 @@ from martlet.storage.warehouse import Transaction
 
 
 @dataclass(frozen=True)
-class WriteCounts:
-    """Of the ``offered`` rows, those with a new key and those that differ from the stored row."""
+class Written:
+    """The ``rows`` a write stored, and how many of those offered were new or had other values."""
 
+    rows: DataFrame
     offered: int
     inserted: int
     differing: int
@@ -35,26 +36,26 @@ def insert_absent(
 
 def insert_and_compare(
     changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]
-) -> WriteCounts:
+) -> Written:
     """Like ``insert_absent``, and count the rows turned away although their values differ."""
     values = [column for column in rows.columns if column not in key]
     stored = stored_for(changes, name, rows, key)
     offered, counts = _counting(with_change_type(rows, stored, key, values))
-    changes.append(name, offered.where("change_type = 'inserted'").drop("change_type"))
-    return WriteCounts(**counts.get)
+    new_rows = offered.where("change_type = 'inserted'").drop("change_type")
+    return Written(changes.append(name, new_rows), **counts.get)
 
 
 def merge_newer(
     changes: Transaction, name: str, rows: DataFrame, key: Sequence[str], version: str
-) -> WriteCounts:
+) -> Written:
     """Add ``rows``, replacing stored rows only by rows of a higher ``version``.
 
     ``differing`` counts the replacements. Batches may be repeated or come in any order.
     """
     stored = stored_for(changes, name, rows, key)
     offered, counts = _counting(with_version_change(rows, stored, key, version))
-    changes.upsert(name, offered.where("change_type != 'unchanged'").drop("change_type"), key)
-    return WriteCounts(**counts.get)
+    winners = offered.where("change_type != 'unchanged'").drop("change_type")
+    return Written(changes.upsert(name, winners, key), **counts.get)
 
 
 def add_to_totals(changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> None:

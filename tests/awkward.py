@@ -7,6 +7,7 @@ do not follow file order.
 
 import random
 from datetime import date, datetime, timedelta
+from itertools import product
 
 from martlet.functions.values import AMOUNT, INTEGER, MISSING_TOKENS, TIME
 from martlet.sources.catalog import ORDER_ITEMS, PURCHASED, REVIEWS, SOURCES, Source
@@ -79,6 +80,12 @@ def awkward_tables(seed: int) -> dict[str, list[dict]]:
     return tables
 
 
+def tangled_texts(line_breaks: str) -> list[str]:
+    """All short texts made of the characters that CSV readers tend to treat specially."""
+    characters = 'a", \\#\t\0' + line_breaks
+    return ["".join(text) for size in range(1, 5) for text in product(characters, repeat=size)]
+
+
 def _arrival(rng: random.Random) -> date:
     return date(2023, 7, 1) + timedelta(days=rng.randint(-200, 120))
 

@@ -8,6 +8,7 @@ import pytest
 
 from martlet.sources.catalog import CATEGORY_NAMES, ORDER_ITEMS, REVIEWS, SELLERS
 from martlet.sources.csv_folder import InputError, read_csv_folder
+from tests.awkward import tangled_texts
 from tests.support import session_settings, tuples, write_csv_files
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
@@ -19,6 +20,10 @@ def in_file_order(spark, folder: str, source) -> list[tuple]:
     return tuples(rows.orderBy("row_pos").select(*source.columns))
 
 
+def csv_field(text: str) -> str:
+    return '"' + text.replace('"', '""') + '"' if set(text) & set('",\r\n') else text
+
+
 def test_quotes_padding_and_line_breaks_survive(spark, tmp_path):
     records = [
         's1,01409,"a, ""b""\nc\r\nd", AA ',
@@ -35,6 +40,23 @@ def test_quotes_padding_and_line_breaks_survive(spark, tmp_path):
     ]
 
 
+@pytest.mark.parametrize("line_end", ["\n", "\r\n"], ids=["lf", "crlf"])
+@pytest.mark.parametrize("line_breaks", ["", "\r", "\r\n"], ids=["none", "returns", "any"])
+def test_any_text_comes_back_as_it_was_written(spark, tmp_path, line_end, line_breaks):
+    texts = tangled_texts(line_breaks)
+    rows = list(zip(texts, texts[1:], texts[2:], texts[3:]))
+    lines = (",".join(map(csv_field, row)) for row in [SELLERS.columns, *rows])
+    folder = write_csv_files(tmp_path, sellers=line_end.join(lines))
+    sellers = read_csv_folder(spark, folder).raw(SELLERS)
+    assert tuples(sellers.orderBy("row_pos").select(*SELLERS.columns)) == rows
+
+
+def test_of_repeated_columns_the_leftmost_counts(spark, tmp_path):
+    header = ",_metadata,SELLER_ID,a.b," + SELLER_HEADER.replace("\n", ",seller_id,\n")
+    folder = write_csv_files(tmp_path, sellers=header + "x,x,x,x,s,1,a,AA,x,x")
+    assert in_file_order(spark, folder, SELLERS) == [("s", 1, "a", "AA")]
+
+
 def test_byte_order_mark_crlf_and_decorated_names_do_not_matter(spark, tmp_path):
     folder = write_csv_files(tmp_path / "odd [name] 100%", category_names=None)
     Path(folder, "shop category_name list.csv").write_bytes(

@@ -4,6 +4,7 @@ from decimal import Decimal
 
 import pytest
 
+from martlet.operators.dedupe import KeyViolationError
 from martlet.plans import star as star_module
 from martlet.plans.incremental import (
     MERGE_AUDIT_TABLE,
@@ -16,6 +17,7 @@ from martlet.plans.incremental import (
 from martlet.plans.load import (
     AUDIT_TABLE,
     QUARANTINE_TABLE,
+    check_keys,
     load_csv_folder,
     load_star,
     load_tables,
@@ -119,6 +121,15 @@ def test_a_csv_load_accounts_for_every_record(spark, tmp_path, warehouse):
     assert warehouse.read(AUDIT_TABLE).where("elapsed_seconds > 0").count() == 5
 
 
+@pytest.mark.parametrize("faulty_key", ["'77'", "string(NULL)"])
+def test_a_faulty_key_added_to_a_large_table_stops_its_publication(spark, warehouse, faulty_key):
+    warehouse.publish(DIM_SELLERS.name, spark.range(100_000).selectExpr("string(id) AS seller_id"))
+    faulty = spark.range(1).selectExpr(f"{faulty_key} AS seller_id")
+    with pytest.raises(KeyViolationError), warehouse.transaction() as changes:
+        check_keys(changes, {DIM_SELLERS: changes.append(DIM_SELLERS.name, faulty)})
+    assert warehouse.read(DIM_SELLERS.name).count() == 100_000
+
+
 def test_a_strict_load_names_the_unfit_value_and_publishes_nothing(spark, tmp_path, warehouse):
     extracts = extracts_of(
         spark,

@@ -11,7 +11,13 @@ from pyspark.sql import functions as F
 
 from martlet.operators import joins
 from martlet.operators.changes import with_change_type
-from martlet.operators.dedupe import KeyViolationError, keep_first, keep_last, require_unique_keys
+from martlet.operators.dedupe import (
+    KeyViolationError,
+    count_keys,
+    keep_first,
+    keep_last,
+    require_unique_keys,
+)
 from martlet.operators.frames import from_records
 from martlet.operators.graph import component_roots, page_rank
 from martlet.operators.joins import having_key_in, lookup, narrowed_to, salted_lookup
@@ -62,7 +68,8 @@ def test_repeated_and_incomplete_keys_are_refused(spark, keys):
 def test_the_same_key_may_stand_in_several_tables(spark):
     ids = frame(spark, [("a",), ("b",)], "id STRING")
     keys = {"one": ids, "other": ids, "pairs": ids.selectExpr("id", "1"), "empty": ids.limit(0)}
-    assert require_unique_keys(keys) == {"one": 2, "other": 2, "pairs": 2, "empty": 0}
+    require_unique_keys(keys)
+    assert set(tuples(count_keys(keys))) == {(name, 2, 2, 0) for name in ("one", "other", "pairs")}
 
 
 def test_a_lookup_splits_a_hot_key_even_between_steps_on_that_key(spark):
