@@ -13,6 +13,7 @@ from martlet.sources.catalog import PURCHASED
 from martlet.storage.warehouse import Warehouse
 
 CUBE_TABLE = "revenue_cube"
+CUBE_FILTERS = ("month", "product_category_name", "customer_state", "payment_type")
 
 _WEEK = 7
 _FOUR_WEEKS = 28
@@ -33,14 +34,14 @@ def revenue_per_order(star: Star) -> DataFrame:
 def revenue_cube(star: Star) -> DataFrame:
     """Items, distinct orders and revenue for all 16 subsets of month, category, state and type.
 
-    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four columns that a row sums over. An order
-    has one state and one payment type, so distinct orders simply add up across these two. Only
-    month and category need the items multiplied, by 4 instead of 16.
+    ``rolled_up`` adds 8, 4, 2 and 1 for those of the four columns that a row sums over. As long
+    as every order has one state and one payment type, distinct orders simply add up across these
+    two. Then only month and category need the items multiplied, by 4 instead of 16.
     """
-    of_item, of_order = ("month", "product_category_name"), ("customer_state", "payment_type")
-    items = star.items(
-        "order_id", "shipping_limit_date", "product_category_name", *of_order, "payment_value"
-    ).withColumn("month", month_start("shipping_limit_date"))
+    varying = 2 if star.items_agree_on("customer_id", "payment_type") else len(CUBE_FILTERS)
+    of_item, of_order = CUBE_FILTERS[:varying], CUBE_FILTERS[varying:]
+    items = star.items("order_id", "shipping_limit_date", *CUBE_FILTERS[1:], "payment_value")
+    items = items.withColumn("month", month_start("shipping_limit_date"))
     partial_cube = _by_subsets(items, always=of_order, varied=of_item).agg(
         F.grouping_id().alias("item_bits"),
         F.count("*").alias("items"),
@@ -53,8 +54,8 @@ def revenue_cube(star: Star) -> DataFrame:
         F.sum("orders").alias("orders"),
         money_sum("revenue").alias("revenue"),
     )
-    rolled_up = (F.col("item_bits") * 4 + F.col("order_bits")).cast("int").alias("rolled_up")
-    return cube.select(rolled_up, *of_item, *of_order, "items", "orders", "revenue")
+    rolled_up = (F.shiftleft("item_bits", len(of_order)) + F.col("order_bits")).cast("int")
+    return cube.select(rolled_up.alias("rolled_up"), *CUBE_FILTERS, "items", "orders", "revenue")
 
 
 def _by_subsets(rows: DataFrame, always: tuple[str, ...], varied: tuple[str, ...]) -> GroupedData:

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from martlet.analytics import baskets, buyers, delivery, payments, revenue, sellers, sketches
 from martlet.errors import MartletError
 from martlet.models import forecast, predictions, recommendations, segments
-from martlet.plans import datasets, history, incremental, load, surrogate_keys
+from martlet.plans import audit, datasets, history, incremental, load, surrogate_keys
 from martlet.plans.star import Star
 from martlet.quality import consistency, integrity, profile, quarantine, uploads
 from martlet.reports import dashboards, evaluation, questions
@@ -117,7 +117,7 @@ def _output(warehouse: Warehouse, args: Arguments) -> Warehouse:
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Insert what is new in the extracts into the five star tables, and publish them together."""
     load.load_star(_extracts(warehouse.spark, args), warehouse, strict=args.mode == "strict")
-    return load.last_load_report(warehouse)
+    return audit.last_load_report(warehouse)
 
 
 def _update(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
@@ -202,6 +202,15 @@ def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return job.report(warehouse.snapshot())
 
 
+def _show(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
+    """Print a published table, or list all tables with the Parquet folders that hold them."""
+    if args.table:
+        return warehouse.read(args.table)
+    for name, table in warehouse.snapshot().tables.items():
+        print(name, *table.all_folders, sep="\n  ")
+    return None
+
+
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite the tables that have grown by additions, and list the folders no longer needed."""
     with warehouse.transaction() as changes:
@@ -257,6 +266,7 @@ def _parser() -> argparse.ArgumentParser:
     export_command.add_argument("--options", type=Path, help="a JSON file of Spark JDBC options")
     export_command.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
     command(_rekey)
+    command(_show).add_argument("table", nargs="?")
     command(_compact).add_argument(
         "--max-folders", type=int, default=1, help="leave tables of this many folders alone"
     )

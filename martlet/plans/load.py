@@ -6,17 +6,15 @@ publishes in one step, so a failure or a stop leaves the warehouse as it was.
 
 import logging
 import time
-from collections import Counter
 from collections.abc import Callable, Mapping
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.functions.columns import all_present
 from martlet.operators.dedupe import require_unique_keys
-from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import narrowed_to
+from martlet.plans.audit import RUN_MARK, append_audit, count_records, last_load_report
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.tables import (
     DIM_CUSTOMERS,
@@ -38,16 +36,8 @@ from martlet.storage.writes import Written, insert_absent, insert_and_compare
 
 log = logging.getLogger(__name__)
 
-AUDIT_TABLE = "load_audit"
 QUARANTINE_TABLE = "quarantine_unfit_integers"
 
-_RUN_MARK = "load_runs"
-_AUDIT_SCHEMA = """
-    run_no INT, table_name STRING, rows_read BIGINT, rows_without_key BIGINT, rows_repeated BIGINT,
-    rows_offered BIGINT, rows_inserted BIGINT, rows_differing BIGINT, rows_stored BIGINT,
-    elapsed_seconds DOUBLE
-"""
-
 
 def load_star(
     extracts: Extracts,
@@ -67,7 +57,7 @@ def load_star(
     if strict:
         refuse_unfit_integers(extracts)
     with warehouse.transaction() as changes:
-        run_no = changes.next_number(_RUN_MARK)
+        run_no = changes.next_number(RUN_MARK)
 
         def insert(table: Table) -> Written:
             written = insert_and_compare(changes, table.name, star.table(table), table.key)
@@ -82,16 +72,12 @@ def load_star(
         dimensions = concurrently(spark, (partial(insert, table) for table in DIMENSIONS))
         before_fact()
         fact, records, _ = concurrently(
-            spark, [partial(insert, FACT), partial(_count_records, extracts), quarantine]
+            spark, [partial(insert, FACT), partial(count_records, extracts), quarantine]
         )
-
         writes = dict(zip(TABLES, [*dimensions, fact]))
         check = partial(check_keys, changes, {table: writes[table].rows for table in TABLES})
-        audits = (partial(_audit_line, changes, *entry, records) for entry in writes.items())
-        _, *lines = concurrently(spark, [check, *audits])
-        of_run = {"run_no": run_no, "elapsed_seconds": time.monotonic() - started}
-        audit = [of_run | line for line in lines]
-        changes.append(AUDIT_TABLE, from_records(spark, audit, _AUDIT_SCHEMA))
+        audit = partial(append_audit, changes, records, writes, time.monotonic() - started)
+        concurrently(spark, [check, audit])
 
 
 def load_csv_folder(
@@ -103,30 +89,6 @@ def load_csv_folder(
     return last_load_report(warehouse)
 
 
-def last_load_report(warehouse: Warehouse) -> DataFrame:
-    """Per table, what became of the last run's records, beside what is now published."""
-    published = warehouse.snapshot()
-
-    def stored_rows(table: Table) -> DataFrame:
-        null_cells = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
-        return published.read(table.name).select(
-            F.lit(table.name).alias("table_name"), null_cells.alias("null_cells")
-        )
-
-    contents = (
-        union_all(map(stored_rows, TABLES))
-        .groupBy("table_name")
-        .agg(F.count("*").alias("rows_stored"), F.sum("null_cells").alias("null_cells"))
-    )
-    return (
-        published.read(AUDIT_TABLE)
-        .where(F.col("run_no") == published.marks[_RUN_MARK])
-        .select("table_name", "rows_read", "rows_without_key", "rows_repeated", "rows_offered")
-        .join(contents, "table_name", "left")
-        .fillna(0)
-    )
-
-
 def load_tables(extracts: Extracts, warehouse: Warehouse, *tables: Table) -> None:
     """Leniently insert what is new into just the given tables, and publish them together."""
     star = DerivedStar(extracts)
@@ -166,34 +128,6 @@ def check_keys(changes: Snapshot, inserted: Mapping[Table, DataFrame]) -> None:
     )
 
 
-def _count_records(extracts: Extracts) -> Counter[tuple[str, bool]]:
-    """The records of the tables' main sources, by table name and by whether they have a key."""
-    records = union_all(
-        extracts.typed(table.source, *table.key).select(
-            F.lit(table.name).alias("table_name"), all_present(*table.key).alias("has_key")
-        )
-        for table in TABLES
-    )
-    counts = records.groupBy("table_name", "has_key").count().collect()
-    return Counter({(name, has_key): count for name, has_key, count in counts})
-
-
-def _audit_line(
-    changes: Snapshot, table: Table, written: Written, records: Counter[tuple[str, bool]]
-) -> dict[str, str | int]:
-    with_key, without_key = records[table.name, True], records[table.name, False]
-    return {
-        "table_name": table.name,
-        "rows_read": with_key + without_key,
-        "rows_without_key": without_key,
-        "rows_repeated": with_key - written.offered,
-        "rows_offered": written.offered,
-        "rows_inserted": written.inserted,
-        "rows_differing": written.differing,
-        "rows_stored": changes.read(table.name).count(),
-    }
-
-
 def query_load_dim_customers(spark: SparkSession, folder: str) -> DataFrame:
     """The customer dimension as a first load stores it: each id's first row, zip code a number."""
     return load_temporary(spark, folder, DIM_CUSTOMERS).read(DIM_CUSTOMERS.name)

@@ -14,8 +14,9 @@ from pyspark.sql import functions as F
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import count_keys
 from martlet.operators.frames import from_records, union_all
+from martlet.plans.audit import AUDIT_TABLE
 from martlet.plans.incremental import ORDER_STATE_TABLE, merge_fact_increment, merge_order_exports
-from martlet.plans.load import AUDIT_TABLE, check_keys, load_star
+from martlet.plans.load import check_keys, load_star
 from martlet.plans.star import DerivedStar
 from martlet.plans.surrogate_keys import extend_key_maps, read_key_maps
 from martlet.plans.tables import DIM_ORDERS, FACT, TABLES, Table

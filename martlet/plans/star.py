@@ -14,6 +14,7 @@ from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.values import TEXT
@@ -73,7 +74,15 @@ class Star(ABC):
         """One row per order that has items, so that payments and scores count once.
 
         ``columns`` are columns of the order or its customer; ``measures`` are aggregates over the
-        order's items, each under the name of its keyword.
+        order's items, each under the name of its keyword. Where the items disagree about their
+        order, the item with the highest number decides.
+        """
+
+    @abstractmethod
+    def items_agree_on(self, *columns: str) -> bool:
+        """Whether all items of each order have the same values in these order-level ``columns``.
+
+        They may not after several loads, which give a late item newer values than those stored.
         """
 
     def _describe(
@@ -111,11 +120,16 @@ class StoredStar(Star):
 
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
         shared = _among(ORDER_LEVEL_COLUMNS, _with_dimension_keys(columns))
-        items = self.table(FACT) if measures else self.table(FACT, "order_id", *shared)
-        orders = _summarize(items, ["order_id", *shared], measures)
+        items = self.table(FACT) if measures else self.table(FACT, *FACT.key, *shared)
+        of_last_item = {name: F.max_by(name, "order_item_id") for name in shared}
+        orders = _per_order(items, of_last_item | measures)
         described = self._describe(orders, (DIM_ORDERS, DIM_CUSTOMERS), columns)
         return described.selectExpr(*columns, *measures)
 
+    def items_agree_on(self, *columns: str) -> bool:
+        variants = self.table(FACT, "order_id", *columns).distinct()
+        return variants.groupBy("order_id").count().where("count > 1").isEmpty()
+
 
 class DerivedStar(Star):
     """The definition of the star: its tables as plans over the extracts.
@@ -152,11 +166,14 @@ class DerivedStar(Star):
             items = self._first_items(*ORDER_ITEMS.columns)
         else:
             items = self.extracts.keyed(ORDER_ITEMS, *FACT.key)
-        orders = _summarize(items, ["order_id"], measures)
+        orders = _per_order(items, measures)
         if (details := self._order_details(columns)) is not None:
             orders = orders.join(details, "order_id", "left")
         return orders.selectExpr(*columns, *measures)
 
+    def items_agree_on(self, *columns: str) -> bool:
+        return True
+
     @cached_property
     def _hot_orders(self) -> list[str] | None:
         """The orders too large for one task, or None if no sample is taken."""
@@ -182,10 +199,10 @@ class DerivedStar(Star):
         return self._describe(order_details(self.extracts, rolled_up), (DIM_CUSTOMERS,), columns)
 
 
-def _summarize(rows: DataFrame, group: Sequence[str], measures: Mapping[str, Column]) -> DataFrame:
+def _per_order(items: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     if not measures:
-        return rows.select(*group).distinct()
-    return rows.groupBy(*group).agg(*(measure.alias(name) for name, measure in measures.items()))
+        return items.select("order_id").distinct()
+    return items.groupBy("order_id").agg(*(value.alias(name) for name, value in measures.items()))
 
 
 def _among(candidates: Collection[str], wanted: Collection[str]) -> list[str]:

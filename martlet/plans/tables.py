@@ -4,7 +4,7 @@ from dataclasses import dataclass
 
 from martlet.sources.catalog import CUSTOMERS, ORDER_ITEMS, ORDERS, PRODUCTS, SELLERS, Source
 
-# The fact's columns that describe the order, and so are the same on all of its items.
+# The fact's columns that describe the order. A load gives all of an order's items the same.
 ORDER_LEVEL_COLUMNS = (
     "customer_id",
     "payment_sequential",

@@ -25,7 +25,7 @@ def read_uploads(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def check_uploads(uploads: DataFrame) -> DataFrame:
-    """Parse every file and judge it. Store or cache the result before using it more than once.
+    """Parse and validate every file. Store or cache the result before using it more than once.
 
     A file's ``status`` is the first of empty, broken_quoting, missing_columns, long_record and ok
     that applies. Extra columns, short records and a header without records are all ok. A file that

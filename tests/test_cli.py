@@ -40,6 +40,14 @@ def test_questions_are_answered_and_printed(location, tmp_path, capsys):
     assert "44.5" in capsys.readouterr().out
 
 
+def test_tables_are_listed_and_shown(location, capsys):
+    assert cli.main(["show", "--warehouse", location]) == 0
+    assert "load_audit\n  load_audit/" in capsys.readouterr().out
+    assert cli.main(["show", "load_audit", "--warehouse", location]) == 0
+    assert "rows_inserted" in capsys.readouterr().out
+    assert cli.main(["show", "no_such_table", "--warehouse", location]) == 1
+
+
 def test_ad_hoc_sql_is_run_and_marked(location, tmp_path, capsys):
     sql = "SELECT sum(payment_value) FROM fact_order_items"
     assert cli.main(["sql", sql, "--warehouse", location]) == 0

@@ -6,6 +6,7 @@ import pytest
 
 from martlet.operators.dedupe import KeyViolationError
 from martlet.plans import star as star_module
+from martlet.plans.audit import AUDIT_TABLE
 from martlet.plans.incremental import (
     MERGE_AUDIT_TABLE,
     ORDER_STATE_TABLE,
@@ -14,14 +15,7 @@ from martlet.plans.incremental import (
     merge_order_exports,
     merge_star_increment,
 )
-from martlet.plans.load import (
-    AUDIT_TABLE,
-    QUARANTINE_TABLE,
-    check_keys,
-    load_csv_folder,
-    load_star,
-    load_tables,
-)
+from martlet.plans.load import QUARANTINE_TABLE, check_keys, load_csv_folder, load_star, load_tables
 from martlet.plans.rehearsals import (
     DEFAULT_CUTOFF,
     query_assign_surrogate_keys,

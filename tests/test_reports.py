@@ -3,9 +3,12 @@
 from datetime import datetime
 
 import pytest
+from pyspark.sql import functions as F
 
+from martlet.analytics.revenue import revenue_cube
 from martlet.plans import datasets
-from martlet.plans.load import load_temporary
+from martlet.plans.load import load_tables, load_temporary
+from martlet.plans.rehearsals import DEFAULT_CUTOFF
 from martlet.plans.star import DerivedStar, MissingColumnError, Star, StoredStar
 from martlet.plans.tables import DIM_PRODUCTS, FACT, TABLES
 from martlet.reports import metrics
@@ -14,6 +17,8 @@ from martlet.reports.evaluation import Candidate, evaluate_candidates, run_sql
 from martlet.reports.publishing import ReportError
 from martlet.reports.questions import WORDING_TABLE, answer_questions, answers_by_layout
 from martlet.sources.catalog import LEGACY_SPELLINGS
+from martlet.sources.extracts import Extracts
+from martlet.storage.warehouse import Warehouse
 from tests.support import assert_same_table, expected, extracts_of, final_plan, records, tuples
 
 
@@ -22,6 +27,15 @@ def loaded(spark, awkward_folder):
     return load_temporary(spark, awkward_folder, *TABLES)
 
 
+@pytest.fixture(scope="module")
+def reloaded_star(spark, awkward_folder):
+    """After two loads, the late items of an order have newer payments than its early ones."""
+    extracts, warehouse = Extracts.from_parquet(spark, awkward_folder), Warehouse.temporary(spark)
+    for batch in (extracts.before(DEFAULT_CUTOFF), extracts):
+        load_tables(batch, warehouse, *TABLES)
+    return Star.stored(warehouse)
+
+
 @pytest.fixture
 def small_star(spark, tmp_path):
     """An order of two items paid with 10.00, another paid with 20.00, and an unpaid one."""
@@ -108,6 +122,26 @@ def test_datasets_of_a_stored_star_equal_their_definition(loaded, warehouse, awk
     assert_same_table(orders, expected("order_dataset", awkward_folder))
 
 
+def test_an_order_whose_items_disagree_takes_the_values_of_its_last_item(reloaded_star):
+    columns = ("order_id", "customer_id", "payment_value", "review_score")
+    items = tuples(reloaded_star.table(FACT).orderBy("order_item_id").select(*columns))
+    last_items = {item[0]: item for item in items}
+    assert len(set(items)) > len(last_items)
+    assert sorted(tuples(reloaded_star.orders(*columns)), key=str) == sorted(
+        last_items.values(), key=str
+    )
+    customers = {item[1] for item in items} - {None}
+    assert tuples(metrics.total_customers(reloaded_star)) == [(len(customers),)]
+
+
+def test_an_order_whose_items_disagree_counts_once_in_the_cube(reloaded_star):
+    filters = ("month", "product_category_name", "customer_state", "payment_type")
+    plain = datasets.item_dataset(reloaded_star).cube(*filters)
+    wanted = plain.agg(F.grouping_id(), F.count_distinct("order_id"), F.sum("payment_value"))
+    cube = revenue_cube(reloaded_star).select(*filters, "rolled_up", "orders", "revenue")
+    assert set(tuples(cube)) == set(tuples(wanted))
+
+
 def test_one_month_of_the_item_dataset_is_read_alone(small_star, warehouse):
     datasets.publish_item_dataset(small_star, warehouse)
     january = warehouse.read(datasets.ITEM_DATASET).where("month = TIMESTAMP_NTZ '2023-01-01'")
