@@ -11,9 +11,6 @@ from martlet.storage.warehouse import Warehouse
 from tests.awkward import awkward_tables
 from tests.support import write_extracts
 
-# On a few hundred rows the JVM's optimizing compiler costs more time than it saves.
-QUICK_COMPILER = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -26,7 +23,6 @@ def spark(tmp_path_factory):
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
         .config("spark.driver.memory", "6g")
-        .config("spark.driver.extraJavaOptions", QUICK_COMPILER)
         .config(CHECKPOINT_SETTING, str(tmp_path_factory.mktemp("checkpoints")))
         .getOrCreate()
     )
