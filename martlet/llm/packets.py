@@ -1,0 +1,137 @@
+"""Sorted n-grams in compressed packets, so that an n-gram costs a shuffle a few bytes, not a row.
+
+An n-gram is one 64-bit key with ``ID_BITS`` for each word. A packet holds sorted keys and columns of
+numbers that go with them. Each word is stored as its difference from the key before, as long as the
+words to its left are the same, and every byte plane is entropy-coded on its own.
+"""
+
+from collections.abc import Callable, Iterable, Iterator
+from itertools import groupby, pairwise
+from operator import itemgetter
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+import zstandard
+from pyspark.sql import DataFrame
+
+from martlet.llm.arrays import run_bounds
+
+ID_BITS = 21
+ID_MASK = 2**ID_BITS - 1
+SCHEMA = "address bigint, kind int, origin bigint, payload binary"
+
+_ARROW_SCHEMA = pa.schema(
+    {"address": pa.int64(), "kind": pa.int32(), "origin": pa.int64(), "payload": pa.binary()}
+)
+_WORD_SHIFTS = (2 * ID_BITS, ID_BITS, 0)
+_PENDING_KEYS = 2**21
+
+
+class Packet(NamedTuple):
+    """A ``payload`` for the task at ``address``, which gets packets in the order of their ``kind``."""
+
+    address: int
+    kind: int
+    origin: int
+    payload: bytes
+
+
+def pack(keys: np.ndarray, *columns: np.ndarray) -> bytes:
+    """Compress ascending ``keys`` and as long ``columns``, none negative."""
+    fields, has_changed = [], np.zeros(len(keys), bool)
+    for shift in _WORD_SHIFTS:
+        words = keys >> shift & ID_MASK
+        steps = np.diff(words, prepend=0)
+        fields.append(np.where(has_changed, words, steps))
+        has_changed |= steps != 0
+    fields += [np.ascontiguousarray(column, "<i8") for column in columns]
+
+    widths = [(int(field.max(initial=0)).bit_length() + 7) // 8 for field in fields]
+    stream = zstandard.ZstdCompressor(level=1).compressobj()
+    parts = [len(keys).to_bytes(4, "little"), bytes([len(widths), *widths])]
+    for field, width in zip(fields, widths):
+        for plane in range(width):
+            parts.append(stream.compress(field.view(np.uint8)[plane::8].tobytes()))
+            parts.append(stream.flush(zstandard.COMPRESSOBJ_FLUSH_BLOCK))
+    return b"".join([*parts, stream.flush()])
+
+
+def unpack(payload: bytes) -> list[np.ndarray]:
+    """The keys and columns that were packed."""
+    size, widths = int.from_bytes(payload[:4], "little"), payload[5 : 5 + payload[4]]
+    data = zstandard.ZstdDecompressor().decompressobj().decompress(payload[5 + len(widths) :])
+    planes, fields = iter(np.frombuffer(data, np.uint8).reshape(sum(widths), size)), []
+    for width in widths:
+        fields.append(np.zeros(size, "<i8"))
+        for plane in range(width):
+            fields[-1].view(np.uint8)[plane::8] = next(planes)
+
+    keys, has_changed = np.zeros(size, np.int64), np.zeros(size, bool)
+    for shift, field in zip(_WORD_SHIFTS, fields):
+        totals = np.cumsum(field)
+        keys |= totals - np.maximum.accumulate(np.where(has_changed, totals - field, 0)) << shift
+        has_changed |= field != 0
+    return [keys, *fields[len(_WORD_SHIFTS) :]]
+
+
+def scatter(
+    addresses: np.ndarray, kind: int, origin: int, keys: np.ndarray, *columns: np.ndarray
+) -> Iterator[Packet]:
+    """One packet for each address, with its share of the ascending ``keys`` and their columns."""
+    order = np.argsort(addresses, kind="stable")
+    for start, end in pairwise(run_bounds(addresses[order]).tolist()):
+        share = (values[order[start:end]] for values in (keys, *columns))
+        yield Packet(int(addresses[order[start]]), kind, origin, pack(*share))
+
+
+def summed(keys: np.ndarray, values: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct keys in order, and the sum of the values of each."""
+    order = np.argsort(keys, kind="stable")
+    starts = run_bounds(keys[order])[:-1]
+    return keys[order[starts]], np.add.reduceat(values[order], starts)
+
+
+def total_of(packets: Iterable[Packet]) -> tuple[np.ndarray, np.ndarray]:
+    """Add up packets of keys and values, in memory bounded by the number of distinct keys."""
+    parts, pending = [np.zeros((2, 0), np.int64)], 0
+    for packet in packets:
+        parts.append(np.stack(unpack(packet.payload)))
+        pending += parts[-1].shape[1]
+        if pending > _PENDING_KEYS:
+            parts, pending = [np.stack(summed(*np.hstack(parts)))], 0
+    return summed(*np.hstack(parts))
+
+
+def received(batches: Iterable[pa.RecordBatch]) -> Iterator[Packet]:
+    """The rows of batches as packets."""
+    for batch in batches:
+        for row in zip(*batch.columns):
+            yield Packet(*(value.as_py() for value in row))
+
+
+def sent(packets: Iterable[Packet]) -> Iterator[pa.RecordBatch]:
+    """Packets as batches of about a megabyte."""
+    rows, size = [], 0
+    for packet in packets:
+        rows.append(packet._asdict())
+        size += len(packet.payload)
+        if size > 2**20:
+            yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+            rows, size = [], 0
+    yield pa.RecordBatch.from_pylist(rows, _ARROW_SCHEMA)
+
+
+def deliver(
+    packets: DataFrame,
+    handle: Callable[[int, Iterator[Packet]], Iterable[pa.RecordBatch]],
+    schema: str = SCHEMA,
+) -> DataFrame:
+    """Shuffle packets to their address, and stream those of each address through ``handle``."""
+
+    def in_task(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for address, arrived in groupby(received(batches), itemgetter(0)):
+            yield from handle(address, arrived)
+
+    in_order = packets.repartition("address").sortWithinPartitions("address", "kind")
+    return in_order.mapInArrow(in_task, schema)
