@@ -3,7 +3,8 @@
 A text is cut into words by a pattern. The distinct words become rows of token and position, one per
 byte. A recursive query joins them to the merge table and contracts each word's leftmost pair of the
 lowest rank, until no pair is left. Decoding is an ordered aggregation of the tokens' bytes. The ids
-are those that the tiktoken library gives for the same rank file, without special tokens.
+are those that the tiktoken library gives for the same rank file, without special tokens. They can
+differ only next to a character so new to Unicode that just one of the two pattern engines knows it.
 """
 
 import base64

@@ -47,7 +47,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, runs_per_task: int = 4_09
     """
     found = repeated_windows(docs, window, runs_per_task).select(KEY, F.struct("start", "end"))
     by_document = found.toDF(KEY, "span").groupBy(KEY).agg(F.collect_set("span").alias("spans"))
-    merged = staged(by_document.withColumn("spans", let(F.sort_array("spans"), _maximal)))
+    merged = staged(by_document.withColumn("spans", _maximal(F.col("spans"))))
     return (
         lookup(keyed(docs), merged, [KEY])
         .withColumn("spans", F.coalesce("spans", F.array()))
@@ -199,13 +199,20 @@ def _equal_suffixes(
 
 
 def _maximal(spans: Column) -> Column:
-    """Join sorted spans that touch. They hold different windows, so their ends are sorted too."""
+    """Join spans that overlap or touch. Sorting starts and ends apart covers the same bytes."""
 
-    def is_gap_after(place: Column) -> Column:
-        return F.coalesce(F.get(spans, place)["end"] < F.get(spans, place + 1)["start"], F.lit(True))
+    def joined(ordered: Column) -> Column:
+        def is_gap_after(place: Column) -> Column:
+            is_apart = F.get(ordered, place)["end"] < F.get(ordered, place + 1)["start"]
+            return F.coalesce(is_apart, F.lit(True))
 
-    starts = F.filter(spans["start"], lambda _, place: is_gap_after(place - 1))
-    ends = F.filter(spans["end"], lambda _, place: is_gap_after(place))
+        starts = F.filter(ordered["start"], lambda _, place: is_gap_after(place - 1))
+        return _paired(starts, F.filter(ordered["end"], lambda _, place: is_gap_after(place)))
+
+    return let(_paired(F.sort_array(spans["start"]), F.sort_array(spans["end"])), joined)
+
+
+def _paired(starts: Column, ends: Column) -> Column:
     return F.zip_with(starts, ends, lambda at, end: F.struct(at.alias("start"), end.alias("end")))
 
 
