@@ -24,6 +24,16 @@ def without_byte_order_mark(text: ColumnOrName) -> Column:
     return F.regexp_replace(text, r"\A\x{FEFF}", "")
 
 
+def without_final_return(line: Column) -> Column:
+    """A line that was cut at LF, without the CR that may have preceded it."""
+    return F.when(line.endswith("\r"), F.left(line, F.length(line) - 1)).otherwise(line)
+
+
+def is_blank(line: Column) -> Column:
+    """Whether a line holds nothing but spaces."""
+    return F.btrim(line, F.lit(" \r")) == ""
+
+
 def is_well_quoted(text: ColumnOrName) -> Column:
     """Whether every quoted field closes, and a comma or the record's end follows it."""
     return F.regexp_like(text, F.lit(rf"\A(?:{_RECORD}{_RECORD_END})*+\z"))

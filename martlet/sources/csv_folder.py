@@ -1,11 +1,13 @@
 """The eight extracts as headered CSV files in one folder.
 
 A source is every file or subfolder whose name contains the source's name, so ``orders.csv``,
-``shop_orders_2023.csv`` and ``orders/part-0001.csv`` all work. Rows continue from file to file in
-the order of the paths. Each file's own header says where its columns are; others are ignored.
+``shop_orders_2023.csv.gz`` and ``orders/part-0001.csv`` all work. Files with other endings are
+ignored. Rows continue from file to file in the order of the paths. Each file's own header says where
+its columns are; others are ignored.
 
-A quoted line break forces Spark to read a file in a single task. So a cheap scan by lines first
-finds the files that have one, and all other files are split across tasks.
+Spark's CSV reader repairs a damaged file silently, by dropping or shifting values. So a scan by lines
+comes first. It refuses broken quoting and records longer than their header, and finds the files with
+line breaks inside quotes, whose records ``csv_records`` puts together.
 """
 
 import csv
@@ -18,30 +20,42 @@ from itertools import accumulate
 from pathlib import PurePosixPath
 from urllib.parse import unquote, urlparse
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from martlet.errors import MartletError
-from martlet.functions.csv_text import is_well_quoted
+from martlet.functions import csv_text
 from martlet.functions.numbers import whole_quotient
 from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import lookup
 from martlet.session import concurrently
 from martlet.sources.catalog import CATEGORY_NAMES, SOURCES, Source, find_column
+from martlet.sources.csv_records import join_records, summarize_splits
 from martlet.sources.extracts import Extracts
 from martlet.storage.files import Files
 from martlet.storage.scratch import materialize
 
+BROKEN_QUOTING, LONG_RECORD = "broken_quoting", "long_record"
+
+_FILE_PATTERN = "*.{csv,CSV}{,.gz,.bz2,.zst,.lz4,.snappy,.deflate}"
+
 # A row_pos is the number of a file split, followed by Spark's 33-bit row counter within a task.
 _COUNTER_BITS = 33
-_SPLIT_NUMBERS = 2**29
-
-_LINE_END = r"\r\n|\n|\r"
+_SPLIT_NUMBERS = 2**30
 
 
 class InputError(MartletError):
-    """A required input or column is absent."""
+    """A required input or column is absent, or a file is damaged."""
+
+
+class MalformedCsvError(InputError):
+    """A ``file`` of a ``source`` cannot be read safely: ``BROKEN_QUOTING`` or a ``LONG_RECORD``."""
+
+    def __init__(self, source: Source, uri: str, cause: str):
+        self.source, self.file, self.cause = source, unquote(uri), cause
+        fault = "broken quoting" if cause == BROKEN_QUOTING else "more fields than its header"
+        super().__init__(f"{self.file} has a record with {fault}")
 
 
 @dataclass(frozen=True)
@@ -52,44 +66,68 @@ class _Layout:
     line_end: str
     has_multiline_records: bool
 
-    @property
-    def reader_options(self) -> dict[str, str | bool]:
-        """Left to its defaults, Spark would change CRLF and drop NUL inside quoted fields."""
-        options = {"header": True, "escape": '"', "charToEscapeQuoteEscaping": '"'}
-        if self.has_multiline_records:
-            return options | {"multiLine": True, "lineSep": self.line_end}
-        return options
-
 
 @dataclass(frozen=True)
-class _CsvFile:
+class CsvFile:
+    """One file of a source. Its ``checksum`` is the same under any name."""
+
+    source: Source
     uri: str
     size: int
+    checksum: str
     layout: _Layout
 
-    def entry_in(self, folder: str) -> str:
-        """The name of the folder's entry that is, or holds, this file."""
-        return PurePosixPath(unquote(urlparse(self.uri).path)).relative_to(folder).parts[0]
-
 
 def read_csv_folder(spark: SparkSession, folder: str) -> Extracts:
-    """Check all eight inputs, then parse each once into shared scratch space.
+    """Check all eight inputs, then parse each once into shared scratch space."""
+    return read_csv_files(spark, find_csv_files(spark, folder))
 
-    Raises ``InputError`` before anything is parsed if an input or a required column is absent.
-    """
+
+def find_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
+    """The files of all sources, in order. Raises ``InputError`` if an input or a column is absent."""
     file_system = Files(spark, folder)
-    names = file_system.names_in(folder)
+    names, root = file_system.names_in(folder), file_system.absolute(folder)
     entries = {source: _entries_of(source, folder, names) for source in SOURCES}
     paths = {_literal(f"{folder}/{name}") for its_names in entries.values() for name in its_names}
-    found, root = _inspect(spark, sorted(paths)), file_system.absolute(folder)
+    summaries = sorted(_inspect(spark, sorted(paths), "\n"), key=lambda row: unquote(row.file_path))
 
-    jobs = []
+    def entry_of(summary: Row) -> str:
+        return PurePosixPath(unquote(urlparse(summary.file_path).path)).relative_to(root).parts[0]
+
+    files = []
     for source in SOURCES:
-        files = [file for file in found if file.entry_in(root) in entries[source]]
-        _require_columns(source, files)
-        jobs.append(partial(_parse, spark, source, files))
-    parsed = dict(zip(SOURCES, concurrently(spark, jobs)))
-    return Extracts(lambda source: parsed[source])
+        its_summaries = [summary for summary in summaries if entry_of(summary) in entries[source]]
+        if not its_summaries:
+            raise InputError(f"the {source.name} input has no header in any .csv file")
+        files += [_checked(source, summary) for summary in its_summaries]
+    return files
+
+
+def read_csv_files(
+    spark: SparkSession, files: Sequence[CsvFile], only_required: bool = False, after: int = -1
+) -> Extracts:
+    """Parse ``files`` into shared scratch space, with each ``row_pos`` higher than ``after``.
+
+    With ``only_required`` the optional columns, which hold most of the text, are left null. Raises
+    ``MalformedCsvError`` for a fault in a file whose records span several lines.
+    """
+
+    def parse(source: Source) -> DataFrame:
+        its_files = [file for file in files if file.source is source]
+        if not its_files:
+            return from_records(spark, [], source.schema)
+        return _parse(spark, its_files, source.required if only_required else source.columns, after)
+
+    parsed = concurrently(spark, (partial(parse, source) for source in SOURCES))
+    return Extracts(lambda source: parsed[SOURCES.index(source)])
+
+
+def describe_files(spark: SparkSession, files: Sequence[CsvFile]) -> DataFrame:
+    """One row per file, for the record of what a job has read."""
+    names = ("source", "file", "bytes", "checksum")
+    rows = ((file.source.name, unquote(file.uri), file.size, file.checksum) for file in files)
+    schema = "source STRING, file STRING, bytes BIGINT, checksum STRING"
+    return from_records(spark, [dict(zip(names, row)) for row in rows], schema)
 
 
 def _entries_of(source: Source, folder: str, names: Sequence[str]) -> set[str]:
@@ -105,50 +143,95 @@ def _literal(path: str) -> str:
     return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
 
 
-def _inspect(spark: SparkSession, paths: list[str]) -> list[_CsvFile]:
-    """The files that are not empty, in order. Collects one short row per file."""
-    line, first_line = F.col("value"), F.col("first_line")
-    has_inner_return = F.instr(line, "\r").between(1, F.length(line) - 1)
-    is_cut_short = line.contains('"') & (
-        has_inner_return | ~is_well_quoted(F.concat(line, F.lit("\n")))
+def _counter() -> Column:
+    return F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1).alias("counter")
+
+
+def _lines(spark: SparkSession, paths: list[str], line_end: str) -> DataFrame:
+    text = spark.read.text(
+        paths, lineSep=line_end, recursiveFileLookup=True, pathGlobFilter=_FILE_PATTERN
     )
+    return text.select(F.col("value").alias("line"), "_metadata.*", _counter())
+
+
+def _inspect(spark: SparkSession, paths: list[str], line_end: str) -> list[Row]:
+    """Collects one short row for each file that is not empty."""
+    line, first_line = F.col("line"), F.col("first_line")
+    has_quotes = line.contains('"')
+    is_cut_short = has_quotes & ~csv_text.is_well_quoted(F.concat(line, F.lit("\n")))
+    fields = F.when(has_quotes, csv_text.split_fields(line)).otherwise(F.split(line, ","))
     summaries = (
-        spark.read.text(paths, lineSep="\n", recursiveFileLookup=True)
-        .select(line, "_metadata.*")
-        .where(F.btrim(line, F.lit(" \r")) != "")
-        .withColumn("place", F.struct("file_block_start", F.monotonically_increasing_id()))
+        _lines(spark, paths, line_end)
+        .withColumn("line", csv_text.without_final_return(line))
+        .where(~csv_text.is_blank(line))
         .groupBy("file_path", "file_size")
-        .agg(F.bool_or(is_cut_short), F.min_by(line, "place").alias("first_line"))
-        .withColumn("line_end", F.regexp_extract(F.concat(first_line, F.lit("\n")), _LINE_END, 0))
+        .agg(
+            F.bool_or(is_cut_short | line.contains("\r")).alias("has_multiline_records"),
+            F.max(F.size(fields)).alias("most_fields"),
+            F.sum(F.xxhash64(line).cast("decimal(28,0)")).cast("string").alias("checksum"),
+            F.min_by(line, F.struct("file_block_start", "counter")).alias("first_line"),
+        )
+        .withColumn("line_end", F.when(first_line.contains("\r"), "\r").otherwise(line_end))
         .withColumn("first_line", F.substring_index(first_line, "\r", 1))
+        .collect()
     )
-    files = (
-        _CsvFile(uri, size, _Layout(tuple(next(csv.reader([header]))), line_end, multiline))
-        for uri, size, multiline, header, line_end in summaries.collect()
-    )
-    return sorted(files, key=lambda file: unquote(file.uri))
+    # A file whose lines end in a bare carriage return has looked like a single line.
+    misread = [_literal(unquote(row.file_path)) for row in summaries if row.line_end != line_end]
+    again = _inspect(spark, misread, "\r") if misread else []
+    return [row for row in summaries if row.line_end == line_end] + again
 
 
-def _require_columns(source: Source, files: Sequence[_CsvFile]) -> None:
-    if not files:
-        raise InputError(f"the {source.name} input has no header")
-    for file in files:
-        header = file.layout.header
-        if absent := [name for name in source.required if not find_column(name, header)]:
-            raise InputError(f"{unquote(file.uri)} lacks the columns {', '.join(absent)}")
+def _checked(source: Source, summary: Row) -> CsvFile:
+    header = tuple(next(csv.reader([summary.first_line])))
+    if absent := [name for name in source.required if not find_column(name, header)]:
+        raise InputError(f"{unquote(summary.file_path)} lacks the columns {', '.join(absent)}")
+    if not summary.has_multiline_records and summary.most_fields > len(header):
+        raise MalformedCsvError(source, summary.file_path, LONG_RECORD)
+    layout = _Layout(header, summary.line_end, summary.has_multiline_records)
+    return CsvFile(source, summary.file_path, summary.file_size, summary.checksum, layout)
 
 
-def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> DataFrame:
-    layouts = defaultdict(list)
+def _parse(
+    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], after: int
+) -> DataFrame:
+    source, layouts = files[0].source, defaultdict(list)
     for file in files:
         layouts[file.layout].append(_literal(unquote(file.uri)))
-    records = union_all(
-        _read_records(spark, source, paths, layout) for layout, paths in layouts.items()
-    )
 
-    # Splits are numbered by where they start in the concatenated files, in steps that fit the bits.
-    step = sum(file.size for file in files) // _SPLIT_NUMBERS + 1
-    starts = accumulate((file.size // step + 1 for file in files), initial=0)
+    def read(layout: _Layout, paths: list[str]) -> DataFrame:
+        found = {name: find_column(name, layout.header) for name in columns}
+        places = {name: layout.header.index(field) for name, field in found.items() if field}
+        if layout.has_multiline_records:
+            rows = _read_multiline(spark, source, paths, layout, places)
+        else:
+            rows = _read_by_line(spark, paths, layout.header, places)
+        absent = (name for name in source.columns if name not in places)
+        return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
+
+    records = union_all(read(layout, paths) for layout, paths in layouts.items())
+    parsed = materialize(
+        _with_row_pos(records, files, after).select(
+            "row_pos",
+            *source.columns,
+            F.to_date("file_modification_time").alias("extract_date"),
+            F.when(F.col("is_long"), F.col("file_path")).alias("faulty_file"),
+        )
+    )
+    if any(layout.has_multiline_records for layout in layouts):
+        if uri := parsed.agg(F.min("faulty_file")).first()[0]:
+            raise MalformedCsvError(source, uri, LONG_RECORD)
+    return parsed.drop("faulty_file")
+
+
+def _with_row_pos(records: DataFrame, files: Sequence[CsvFile], after: int) -> DataFrame:
+    """Splits are numbered by where they start in the concatenated files, in steps no longer than one."""
+    spark = records.sparkSession
+    settings = spark._jsparkSession.sessionState().conf()
+    step = max(1, min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()))
+    first = (after >> _COUNTER_BITS) + 1
+    starts = list(accumulate((file.size // step + 1 for file in files), initial=first))
+    if starts[-1] > _SPLIT_NUMBERS:
+        raise InputError(f"the rows of {files[0].source.name} cannot be numbered after {after}")
     first_splits = from_records(
         spark,
         [{"file_path": file.uri, "first_split": start} for file, start in zip(files, starts)],
@@ -156,28 +239,36 @@ def _parse(spark: SparkSession, source: Source, files: Sequence[_CsvFile]) -> Da
     )
     split_no = F.col("first_split") + whole_quotient("file_block_start", F.lit(step))
     row_pos = F.shiftleft(split_no, _COUNTER_BITS) + F.col("counter")
-    placed = lookup(records, first_splits, ["file_path"])
-    return materialize(placed.select(row_pos.alias("row_pos"), *source.columns, "extract_date"))
+    return lookup(records, first_splits, ["file_path"]).withColumn("row_pos", row_pos)
 
 
-def _read_records(
-    spark: SparkSession, source: Source, paths: list[str], layout: _Layout
+def _read_by_line(
+    spark: SparkSession, paths: list[str], header: Sequence[str], places: dict[str, int]
 ) -> DataFrame:
-    header = layout.header
-
-    def field_of(column: str) -> str:
-        return find_column(column, header) or "string(NULL)"
-
     # Spark warns of every file whose header differs from the schema, but refuses repeated names.
-    used = {header.index(name) for name in map(field_of, source.columns) if name in header}
     copies, schema = Counter(name.lower() for name in header), StructType()
-    for index, name in enumerate(header):
-        is_safe = index in used or (copies[name.lower()] == 1 and not name.startswith("_"))
-        schema.add(name if is_safe else f"_unused_{index}", "string")
+    for place, name in enumerate(header):
+        is_safe = place in places.values() or (copies[name.lower()] == 1 and name[:1] != "_")
+        schema.add(name if is_safe else f"_unused_{place}", "string")
+    # Left to its defaults, Spark would drop NUL inside quoted fields.
+    rows = spark.read.csv(paths, schema, header=True, escape='"', charToEscapeQuoteEscaping='"')
+    values = (F.col(header[place]).alias(name) for name, place in places.items())
+    return rows.select(*values, "_metadata.*", _counter(), F.lit(False).alias("is_long"))
+
+
+def _read_multiline(
+    spark: SparkSession, source: Source, paths: list[str], layout: _Layout, places: dict[str, int]
+) -> DataFrame:
+    lines = _lines(spark, paths, layout.line_end)
+    splits = summarize_splits(lines)
+    if uri := splits.where("is_broken").agg(F.min("file_path")).first()[0]:
+        raise MalformedCsvError(source, uri, BROKEN_QUOTING)
+    values = {
+        name: F.nullif(csv_text.unquote(F.get("fields", place)), F.lit(""))
+        for name, place in places.items()
+    }
     return (
-        spark.read.options(**layout.reader_options)
-        .csv(paths, schema)
-        .selectExpr(*(f"{field_of(name)} AS {name}" for name in source.columns), "_metadata.*")
-        .withColumn("extract_date", F.to_date("file_modification_time"))
-        .withColumn("counter", F.monotonically_increasing_id().bitwiseAND(2**_COUNTER_BITS - 1))
+        join_records(lines, splits, layout.line_end)
+        .withColumn("fields", csv_text.split_fields("record"))
+        .withColumns({**values, "is_long": F.size("fields") > len(layout.header)})
     )

@@ -7,9 +7,15 @@ from pathlib import Path
 import pytest
 
 from martlet.sources.catalog import CATEGORY_NAMES, ORDER_ITEMS, REVIEWS, SELLERS
-from martlet.sources.csv_folder import InputError, read_csv_folder
+from martlet.sources.csv_folder import (
+    BROKEN_QUOTING,
+    LONG_RECORD,
+    InputError,
+    MalformedCsvError,
+    read_csv_folder,
+)
 from tests.awkward import tangled_texts
-from tests.support import session_settings, tuples, write_csv_files
+from tests.support import LIKE_LARGE_TABLES, session_settings, tuples, write_csv_files
 
 SELLER_HEADER = "seller_id,seller_zip_code_prefix,seller_city,seller_state\n"
 
@@ -100,6 +106,46 @@ def test_a_large_file_is_split_across_tasks_and_keeps_its_order(spark, tmp_path)
         assert [row[1] for row in in_file_order(spark, folder, SELLERS)] == list(range(5_000))
 
 
+def test_a_large_file_with_quoted_line_breaks_is_split_too(spark, tmp_path):
+    # Some fields span several splits, and hold lines that look like records or end in a quote.
+    texts = [*tangled_texts("\r\n"), 's,1,a,AA\n' * 1_000, '",\n' * 2_000] * 2
+    rows = [(f"s{number}", "1", text, "AA") for number, text in enumerate(texts)]
+    lines = "\n".join(",".join(map(csv_field, row)) for row in rows)
+    folder = write_csv_files(tmp_path, sellers=SELLER_HEADER + lines)
+    with session_settings(spark, LIKE_LARGE_TABLES | {"spark.sql.files.maxPartitionBytes": "2k"}):
+        sellers = read_csv_folder(spark, folder).raw(SELLERS)
+    assert len(sellers.inputFiles()) > 5
+    assert tuples(sellers.orderBy("row_pos").select(*SELLERS.columns)) == rows
+
+
+def test_lines_may_end_in_a_bare_carriage_return(spark, tmp_path):
+    content = SELLER_HEADER.strip() + '\rs1,1,"a\rb",AA\rs2,2,c,BB\r'
+    folder = write_csv_files(tmp_path, sellers=content)
+    assert in_file_order(spark, folder, SELLERS) == [("s1", 1, "a\rb", "AA"), ("s2", 2, "c", "BB")]
+
+
+@pytest.mark.parametrize(
+    ("record", "cause"),
+    [
+        ('s,1,"never closed,AA', BROKEN_QUOTING),
+        ('s,1,"closed"early,AA', BROKEN_QUOTING),
+        ('s,1,"closed\nlate" ,AA', BROKEN_QUOTING),
+        ("s,12,50,a,AA", LONG_RECORD),
+        ('s,1,"a,b",AA,', LONG_RECORD),
+        ('s,1,"a\nb",AA,x', LONG_RECORD),
+    ],
+)
+def test_one_damaged_record_among_many_is_refused(spark, tmp_path, record, cause):
+    sound = "s,1,a,AA\n" * 500
+    folder = write_csv_files(tmp_path, sellers=f"{SELLER_HEADER}{sound}{record}\n{sound}")
+    with (
+        session_settings(spark, {"spark.sql.files.maxPartitionBytes": "2k"}),
+        pytest.raises(MalformedCsvError, match="sellers.csv") as error,
+    ):
+        read_csv_folder(spark, folder)
+    assert (error.value.source, error.value.cause) == (SELLERS, cause)
+
+
 @pytest.mark.parametrize(
     ("sellers", "message"),
     [
