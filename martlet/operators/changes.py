@@ -27,6 +27,13 @@ def with_version_change(
     return _classify(offered, stored, key, [version], F.col(version) > F.col("stored")[version])
 
 
+def with_order_change(
+    offered: DataFrame, stored: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """Like ``with_change_type``, but a row is updated only if it comes earlier by ``order``."""
+    return _classify(offered, stored, key, [order], F.col(order) < F.col("stored")[order])
+
+
 def _classify(
     offered: DataFrame,
     stored: DataFrame,

@@ -8,6 +8,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from martlet.functions.numbers import whole_quotient
 from martlet.operators.sizing import scanned_bytes
 
 # The most tasks over which the rows of one hot value are spread.
@@ -17,7 +18,7 @@ SALTS = 4_096
 NARROWING_FACTOR = 4
 # The most 64-bit words in a key filter. At 16 million keys it lets about 3% of other rows through.
 FILTER_WORDS = 2**21
-_BITS_PER_KEY = 4
+_BITS_PER_KEY, _WORDS_PER_ROW = 4, 8
 
 
 def lookup(rows: DataFrame, table: DataFrame, key: Sequence[str], how: str = "left") -> DataFrame:
@@ -58,21 +59,38 @@ def salted_lookup(
 def narrowed_to(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those ``rows`` whose key occurs in ``others``, found without shuffling ``rows``.
 
-    The keys of ``others`` are folded into a Bloom filter, held as one row per word. It is safe to
-    broadcast, because it has at most ``FILTER_WORDS`` rows however many keys there are; more keys
-    only let more rows through. If the two sides are of similar size, all rows are returned.
+    If the two sides are of similar size, all rows are returned.
+    """
+    return passing_key_filter(rows, others, key) if is_far_larger(rows, others) else rows
+
+
+def is_far_larger(rows: DataFrame, others: DataFrame) -> bool:
+    """Whether it pays to narrow ``rows`` to the keys of ``others``."""
+    return scanned_bytes(rows) >= NARROWING_FACTOR * scanned_bytes(others)
+
+
+def passing_key_filter(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The ``rows`` that pass a Bloom filter of the keys of ``others``.
+
+    The filter is safe to broadcast, because it has at most ``FILTER_WORDS`` words, a few to a row,
+    however many keys there are; more keys only let more rows through.
     """
-    if scanned_bytes(rows) < NARROWING_FACTOR * scanned_bytes(others):
-        return rows
     key_hash, no_bits, one_bit = F.xxhash64(*key), F.lit(0).cast("bigint"), F.lit(1).cast("bigint")
     word_no, mask = F.pmod(key_hash, FILTER_WORDS), no_bits
     # The hash's low end picks the word, and each six bits of its high end pick a bit in it.
     for number in range(1, _BITS_PER_KEY + 1):
         place = F.shiftright(key_hash, 64 - 6 * number).bitwiseAND(63).cast("int")
         mask = mask.bitwiseOR(F.call_function("shiftleft", one_bit, place))
-    words = others.groupBy(word_no.alias("word_no")).agg(F.bit_or(mask).alias("word"))
-    is_in_filter = (word_no == F.col("word_no")) & (mask.bitwiseAND(F.col("word")) == mask)
-    return rows.join(F.broadcast(words), is_in_filter, "left_semi")
+    row_no, slot = whole_quotient(word_no, F.lit(_WORDS_PER_ROW)), word_no % _WORDS_PER_ROW
+    words = (F.expr(f"bit_or(IF(slot = {number}, mask, 0L))") for number in range(_WORDS_PER_ROW))
+    key_filter = (
+        others.select(row_no.alias("filter_row"), slot.alias("slot"), mask.alias("mask"))
+        .groupBy("filter_row")
+        .agg(F.array(*words).alias("filter_words"))
+    )
+    word = F.col("filter_words")[slot.cast("int")]
+    is_in_filter = (row_no == F.col("filter_row")) & (mask.bitwiseAND(word) == mask)
+    return rows.join(F.broadcast(key_filter), is_in_filter, "left_semi")
 
 
 def having_key_in(rows: DataFrame, others: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -1,6 +1,6 @@
 """Cheap checks of size and skew, for jobs that have one plan for each case."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.functions.columns import ColumnOrName, as_column
@@ -17,6 +17,13 @@ def scanned_bytes(rows: DataFrame) -> int:
     return sum(int(scans.apply(index).stats().sizeInBytes()) for index in range(scans.size()))
 
 
+def split_bytes(spark: SparkSession) -> tuple[int, int]:
+    """The fewest and the most bytes of the splits into which the session cuts a long file."""
+    settings = spark._jsparkSession.sessionState().conf()
+    most = settings.filesMaxPartitionBytes()
+    return max(1, min(most, settings.filesOpenCostInBytes())), most
+
+
 def hot_values(rows: DataFrame, key: ColumnOrName, limit: int) -> list:
     """The values of ``key``, null aside, that a sample shows to have more than ``limit`` rows.
 

@@ -1,8 +1,12 @@
 """The few file operations that Spark's readers and writers lack, on any Hadoop file system."""
 
+from collections.abc import Sequence
 from uuid import uuid4
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+
+# The folders that this process has written. Nothing else is ever removed.
+_OWN_FOLDERS: set[str] = set()
 
 
 class Files:
@@ -26,6 +30,10 @@ class Files:
         entries = self._system.listStatus(self._path(folder))
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size_of(self, path: str) -> int:
+        """The bytes of a file, or of all files under a folder."""
+        return self._system.getContentSummary(self._path(path)).getLength()
+
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
         try:
@@ -57,6 +65,18 @@ class Files:
         """Make a folder, unless it exists."""
         self._system.mkdirs(self._path(folder))
 
+    def write_folder(self, rows: DataFrame, folder: str, partition_by: Sequence[str] = ()) -> None:
+        """Store rows as Parquet in a folder that does not exist yet."""
+        rows.write.parquet(folder, "errorifexists", list(partition_by) or None)
+        _OWN_FOLDERS.add(folder)
+
+    def remove_if_own(self, folder: str) -> bool:
+        """Remove a folder, but only if ``write_folder`` made it in this run. Says if it did."""
+        if folder not in _OWN_FOLDERS:
+            return False
+        _OWN_FOLDERS.remove(folder)
+        return self._system.delete(self._path(folder), True)
+
     def create_temporary_folder(self, parent: str, prefix: str) -> str:
         """Make a new folder under ``parent`` that goes away when the application ends."""
         folder = f"{parent.rstrip('/')}/{prefix}-{uuid4().hex}"

@@ -2,7 +2,7 @@
 
 Spark writes every change into a new folder. A small numbered manifest then names the folders that
 make up each table, and readers open nothing else. So a job that stops halfway leaves nothing to
-clean up, and a reader keeps a consistent view while a load runs. Nothing is overwritten or removed.
+clean up, and a reader keeps a consistent view while a load runs. Nothing is ever overwritten.
 
     <location>/_versions/0000000002.json
     <location>/<table>/0000000002-<unique suffix>/part-*.parquet
@@ -12,17 +12,19 @@ from __future__ import annotations
 
 import json
 from bisect import bisect_left
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 from dataclasses import asdict, dataclass, field, replace
+from functools import cached_property
 from itertools import count
 from typing import Any
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlet.errors import MartletError
 from martlet.operators.dedupe import keep_last
+from martlet.operators.joins import is_far_larger, lookup, passing_key_filter
 from martlet.storage.files import Files
 from martlet.storage.scratch import scratch_folder
 
@@ -47,6 +49,7 @@ class StoredTable:
     folders: list[str]
     key: list[str] = field(default_factory=list)
     patches: list[str] = field(default_factory=list)
+    partitioned_by: list[str] = field(default_factory=list)
 
     @property
     def all_folders(self) -> list[str]:
@@ -68,19 +71,58 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Raises ``UnknownTableError`` if this version has none so named."""
+        return self._current_rows(name, lambda scanned: scanned)
+
+    def read_narrowed(self, name: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
+        """At least those rows of a table whose ``key`` occurs in ``others``.
+
+        A large table and its patches are filtered as they are scanned, before they meet in a
+        shuffle. So ``key`` must be part of the key by which rows are superseded.
+        """
+        if not is_far_larger(rows := self.read(name), others):
+            return rows
+        return self._current_rows(name, lambda scanned: passing_key_filter(scanned, others, key))
+
+    def read_matching(self, name: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like ``read_narrowed``, but exactly those rows."""
+        keys = others.select(*key).distinct()
+        return lookup(self.read_narrowed(name, others, key), keys, key, "left_semi")
+
+    def read_where(self, name: str, condition: Column) -> DataFrame:
+        """The rows that meet a rare ``condition``. Patches of other keys are hardly shuffled."""
+        if not (self.has(name) and self.tables[name].patches):
+            return self.read(name).where(condition)
+        table = self.tables[name]
+        ever = self._scan(table.schema, table.all_folders).where(condition)
+        rows = self._current_rows(
+            name, lambda scanned: passing_key_filter(scanned, ever, table.key)
+        )
+        return rows.where(condition)
+
+    def size_of(self, folder: str) -> int:
+        """The bytes in one of a table's folders."""
+        return self._files.size_of(f"{self.location}/{folder}")
+
+    @cached_property
+    def _files(self) -> Files:
+        return Files(self.spark, self.location)
+
+    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
         if not self.has(name):
             raise UnknownTableError(f"no table {name} is published in {self.location}")
         table = self.tables[name]
-        rows = self._scan(table.schema, table.folders)
+        rows = narrow(self._scan(table.schema, table.folders))
         if not table.patches:
             return rows
-        patched = self._scan(table.schema, table.patches)
+        patched = narrow(self._with_age(table, table.patches))
         untouched = rows.join(patched, table.key, "left_anti")
         if len(table.patches) > 1:
-            # Folder names sort in the order in which they were written.
-            by_age = patched.select("*", "_metadata.file_path")
-            patched = keep_last(by_age, table.key, "file_path").drop("file_path")
-        return patched.unionByName(untouched)
+            patched = keep_last(patched, table.key, "file_path")
+        return patched.drop("file_path").unionByName(untouched)
+
+    def _with_age(self, table: StoredTable, patches: Sequence[str]) -> DataFrame:
+        """Rows with their ``file_path``. Folder names sort in the order of their writing."""
+        return self._scan(table.schema, patches).select("*", "_metadata.file_path")
 
     def _scan(self, schema: str, folders: Sequence[str]) -> DataFrame:
         paths = (f"{self.location}/{folder}" for folder in folders)
@@ -98,7 +140,8 @@ class Transaction(Snapshot):
 
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
         """Make ``rows`` the whole table."""
-        table = StoredTable(_schema_of(rows), [self._write(name, rows, partition_by)])
+        folder = self._write(name, rows, partition_by)
+        table = StoredTable(_schema_of(rows), [folder], partitioned_by=list(partition_by))
         self.tables[name] = table
         return self._scan(table.schema, table.folders)
 
@@ -118,11 +161,19 @@ class Transaction(Snapshot):
         self.tables[name] = replace(table, key=list(key), patches=[*table.patches, folder])
         return self._scan(table.schema, [folder])
 
-    def compact(self, max_folders: int = 1) -> None:
-        """Rewrite into full files every table that has grown to more than ``max_folders``."""
-        for name, table in list(self.tables.items()):
-            if len(table.all_folders) > max_folders:
-                self.replace(name, self.read(name).hint("rebalance"))
+    def merge_last_folders(self, name: str, how_many: int) -> None:
+        """Rewrite a table's newest appended folders as one."""
+        table = self.tables[name]
+        rows = self._scan(table.schema, table.folders[-how_many:])
+        folders = [*table.folders[:-how_many], self._write(name, rows.hint("rebalance"))]
+        self.tables[name] = replace(table, folders=folders)
+
+    def merge_last_patches(self, name: str, how_many: int) -> None:
+        """Rewrite a table's newest patches as one, without the rows superseded among them."""
+        table = self.tables[name]
+        rows = keep_last(self._with_age(table, table.patches[-how_many:]), table.key, "file_path")
+        patches = [*table.patches[:-how_many], self._write(name, rows.drop("file_path"))]
+        self.tables[name] = replace(table, patches=patches)
 
     def next_number(self, mark: str) -> int:
         """Raise a counter that is published with the tables, and return it. It starts at 1."""
@@ -137,7 +188,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.version:010d}-{next(self._write_numbers):04d}-{uuid4().hex}"
-        rows.write.parquet(f"{self.location}/{folder}", partitionBy=list(partition_by) or None)
+        self._files.write_folder(rows, f"{self.location}/{folder}", partition_by)
         return folder
 
 
@@ -206,6 +257,10 @@ class Warehouse:
             if folder < f"{latest.version + 1:010d}" and f"{name}/{folder}" not in table.all_folders
         ]
 
+    def free_obsolete_folders(self) -> list[str]:
+        """Remove those ``obsolete_folders`` that this run wrote, and return the others."""
+        return [path for path in self.obsolete_folders() if not self._files.remove_if_own(path)]
+
     def _manifest_path(self, version: int) -> str:
         return f"{self.location}/_versions/{version:010d}.json"
 

@@ -10,8 +10,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from martlet.operators.changes import with_change_type, with_version_change
-from martlet.operators.joins import narrowed_to
+from martlet.operators.changes import with_change_type, with_order_change, with_version_change
+from martlet.operators.frames import union_all
 from martlet.storage.warehouse import Transaction
 
 
@@ -45,6 +45,36 @@ def insert_and_compare(
     return Written(changes.append(name, new_rows), **counts.get)
 
 
+def insert_first(
+    changes: Transaction, name: str, rows: DataFrame, key: Sequence[str], order: str
+) -> DataFrame:
+    """Add ``rows`` so that each key keeps its first row by ``order``, whichever batch brings it.
+
+    Returns the rows stored with a ``sign`` of 1, and those they displace with a ``sign`` of -1.
+    """
+    stored = stored_for(changes, name, rows, key)
+    compared = with_order_change(rows, stored, key, order)
+    offered, counts = _counting(compared)
+    added = changes.append(name, offered.where("change_type = 'inserted'").drop("change_type"))
+    signed = [(added, 1)]
+    if counts.get["differing"]:
+        earlier = compared.where("change_type = 'updated'").drop("change_type")
+        earlier = changes.upsert(name, earlier, key)
+        signed += [(earlier, 1), (stored.join(earlier, list(key), "left_semi"), -1)]
+    return union_all(part.withColumn("sign", F.lit(sign).cast("bigint")) for part, sign in signed)
+
+
+def merge_changed(
+    changes: Transaction, name: str, rows: DataFrame, stored: DataFrame | None, key: Sequence[str]
+) -> Written:
+    """Add those ``rows`` that are new or differ from the table's ``stored`` rows of their keys."""
+    values = [column for column in rows.columns if column not in key]
+    stored = rows.limit(0) if stored is None else stored
+    offered, counts = _counting(with_change_type(rows, stored, key, values))
+    changed = offered.where("change_type != 'unchanged'").drop("change_type")
+    return Written(changes.upsert(name, changed, key), **counts.get)
+
+
 def merge_newer(
     changes: Transaction, name: str, rows: DataFrame, key: Sequence[str], version: str
 ) -> Written:
@@ -75,7 +105,7 @@ def add_to_totals(changes: Transaction, name: str, rows: DataFrame, key: Sequenc
 
 def stored_for(changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """At least those rows of a table that share a key with ``rows``; none if it does not exist."""
-    return narrowed_to(changes.read(name), rows, key) if changes.has(name) else rows.limit(0)
+    return changes.read_narrowed(name, rows, key) if changes.has(name) else rows.limit(0)
 
 
 def _counting(offered: DataFrame) -> tuple[DataFrame, Observation]:

@@ -1,5 +1,8 @@
 """Publishing, and the ways in which rows enter a table."""
 
+import re
+from collections import Counter
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 
@@ -8,6 +11,7 @@ from hypothesis import given, settings, strategies
 
 from martlet.operators.frames import from_records
 from martlet.session import concurrently
+from martlet.storage.compaction import compact_warehouse, merge_recent_folders
 from martlet.storage.scratch import (
     CHECKPOINT_SETTING,
     NoSharedFolderError,
@@ -24,6 +28,7 @@ from martlet.storage.writes import (
     add_to_totals,
     insert_absent,
     insert_and_compare,
+    insert_first,
     merge_newer,
     stored_for,
 )
@@ -92,12 +97,35 @@ def test_compaction_keeps_the_content(spark, warehouse):
         with warehouse.transaction() as changes:
             changes.upsert("things", rows_of(spark, batch), ["key"])
     before = content(warehouse)
-    with warehouse.transaction() as changes:
-        changes.compact()
+    warehouse.publish("whole", rows_of(spark, {1: 1}))
+    warehouse.publish("parted", rows_of(spark, {1: 1, 2: 2, 3: 3}), ["key"])
+    untouched = [warehouse.snapshot().tables[name] for name in ("whole", "parted")]
+    foreign = Path(warehouse.location, "things", "0000000001-of-another-run")
+    foreign.mkdir()
+    assert compact_warehouse(spark, warehouse.location) == [str(foreign)]
+    compacted = warehouse.snapshot()
+    compact_warehouse(spark, warehouse.location)
+    assert warehouse.snapshot().version == compacted.version
+    assert [compacted.tables[name] for name in ("whole", "parted")] == untouched
+    assert foreign.exists() and len(list(foreign.parent.iterdir())) == 2
     assert content(warehouse) == before == [(1, 1), (2, 20), (3, 300)]
     assert len(warehouse.read("things").inputFiles()) == 1
 
 
+def test_many_small_additions_are_merged_without_rewriting_the_base(spark, warehouse):
+    warehouse.publish("things", rows_of(spark, wanted := dict.fromkeys(range(10), 0)))
+    (base,) = warehouse.snapshot().tables["things"].folders
+    for number in range(10, 22):
+        with warehouse.transaction() as changes:
+            changes.append("things", rows_of(spark, {number: 0}))
+            changes.upsert("things", rows_of(spark, {number % 3: number}), ["key"])
+            merge_recent_folders(changes, max_folders=3, max_bytes=2**20)
+        wanted |= {number: 0, number % 3: number}
+        table = warehouse.snapshot().tables["things"]
+        assert table.folders[0] == base and len(table.all_folders) <= 6
+    assert content(warehouse) == sorted(wanted.items())
+
+
 def test_only_folders_that_no_new_reader_needs_are_obsolete(spark, warehouse):
     warehouse.publish("things", rows_of(spark, {1: 1}))
     (replaced,) = warehouse.snapshot().tables["things"].folders
@@ -119,6 +147,33 @@ def test_a_small_batch_does_not_shuffle_a_large_table(spark, warehouse):
         assert tuples(insert_absent(changes, "things", batch, ["key"])) == [(-1, 0)]
 
 
+def test_a_small_batch_does_not_shuffle_a_patched_table_either(spark, warehouse):
+    for size in (100_000, 20_000, 10_000):
+        with warehouse.transaction() as changes:
+            rows = spark.range(size).selectExpr("int(id) AS key", f"{size}L AS value")
+            changes.upsert("things", rows, ["key"])
+    batch = materialize(rows_of(spark, {5: 0, 15_000: 0, 50_000: 0}))
+    with session_settings(spark, LIKE_LARGE_TABLES), warehouse.transaction() as changes:
+        stored = stored_for(changes, "things", batch, ["key"])
+        assert sorted(tuples(stored)) == [(5, 10_000), (15_000, 20_000), (50_000, 100_000)]
+        steps = re.findall(r"Exchange hash|BroadcastHashJoin|FileScan", final_plan(stored))
+    # The base and both readings of the patches meet the filter before any shuffle.
+    assert list(pairwise(steps)).count(("BroadcastHashJoin", "FileScan")) == 3
+
+
+@few_examples
+@given(batches=batch_lists)
+def test_the_first_row_wins_in_any_order_and_signs_account_for_it(spark, batches):
+    warehouse, wanted, balance = Warehouse.temporary(spark), {}, Counter()
+    for batch in batches:
+        with warehouse.transaction() as changes:
+            signed = insert_first(changes, "things", rows_of(spark, batch), ["key"], "value")
+        for key, value, sign in tuples(signed):
+            balance[key, value] += sign
+        wanted |= {key: min(value, wanted.get(key, value)) for key, value in batch.items()}
+    assert content(warehouse) == sorted(wanted.items()) == sorted(balance.elements())
+
+
 @few_examples
 @given(batches=batch_lists)
 def test_stored_rows_always_win_over_inserts(spark, batches):
