@@ -12,7 +12,7 @@ from martlet.operators.frames import from_records, union_all
 from martlet.plans.tables import TABLES, Table
 from martlet.session import concurrently
 from martlet.sources.extracts import Extracts
-from martlet.storage.warehouse import Transaction, Warehouse
+from martlet.storage.warehouse import Snapshot, Transaction, Warehouse
 from martlet.storage.writes import Written
 
 AUDIT_TABLE = "load_audit"
@@ -64,9 +64,8 @@ def append_audit(
     changes.append(AUDIT_TABLE, from_records(changes.spark, lines, _AUDIT_SCHEMA))
 
 
-def last_load_report(warehouse: Warehouse) -> DataFrame:
-    """Per table, what became of the last run's records, beside what is now published."""
-    published = warehouse.snapshot()
+def table_contents(published: Snapshot) -> DataFrame:
+    """The ``rows_stored`` and ``null_cells`` of each star table that has any row."""
 
     def stored_rows(table: Table) -> DataFrame:
         null_cells = F.size(F.array_remove(F.array(*map(F.isnull, table.columns)), False))
@@ -74,15 +73,20 @@ def last_load_report(warehouse: Warehouse) -> DataFrame:
             F.lit(table.name).alias("table_name"), null_cells.alias("null_cells")
         )
 
-    contents = (
+    return (
         union_all(map(stored_rows, TABLES))
         .groupBy("table_name")
         .agg(F.count("*").alias("rows_stored"), F.sum("null_cells").alias("null_cells"))
     )
+
+
+def last_load_report(warehouse: Warehouse) -> DataFrame:
+    """Per table, what became of the last run's records, beside what is now published."""
+    published = warehouse.snapshot()
     return (
         published.read(AUDIT_TABLE)
         .where(F.col("run_no") == published.marks[RUN_MARK])
         .select("table_name", "rows_read", "rows_without_key", "rows_repeated", "rows_offered")
-        .join(contents, "table_name", "left")
+        .join(table_contents(published), "table_name", "left")
         .fillna(0)
     )

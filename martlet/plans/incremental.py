@@ -2,7 +2,8 @@
 
 A rounded score cannot take in a late review, and a payment may precede its items. So the rows that
 the fact is made of are kept in a ledger beside it. A row is known by its ``row_pos``, which must
-continue from one increment to the next, and makes repeated or overlapping increments harmless.
+continue from one increment to the next, and makes repeated or overlapping increments harmless. Rows
+of CSV files are numbered on from the ledger's last, and such files are known by their content.
 """
 
 from functools import partial
@@ -12,29 +13,38 @@ from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.values import is_missing
-from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import keep_last
 from martlet.operators.frames import from_records, union_all
-from martlet.operators.joins import having_key_in, narrowed_to
 from martlet.plans.dimensions import build_dimension
+from martlet.plans.load import INSERT_ONLY_MARK, check_keys
 from martlet.plans.rollups import inputs_of
 from martlet.plans.star import DerivedStar
-from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, ORDER_LEVEL_COLUMNS
+from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, ORDER_LEVEL_COLUMNS, TABLES, Table
 from martlet.session import concurrently
-from martlet.sources.catalog import ORDER_ITEMS, ORDERS
+from martlet.sources.catalog import CATEGORY_NAMES, ORDER_ITEMS, ORDERS
+from martlet.sources.csv_folder import describe_files, find_csv_files, read_csv_files
 from martlet.sources.extracts import Extracts
 from martlet.storage.warehouse import Transaction, Warehouse
-from martlet.storage.writes import insert_absent, merge_newer
+from martlet.storage.writes import (
+    Written,
+    insert_absent,
+    insert_and_compare,
+    merge_changed,
+    merge_newer,
+)
 
 LEDGER_TABLE = "fact_source_rows"
+TRANSLATIONS_TABLE = "category_name_rows"
+MERGED_FILES_TABLE = "merged_files"
+STAR_MERGE_AUDIT_TABLE = "star_merge_audit"
 ORDER_STATE_TABLE = "order_state"
 MERGE_AUDIT_TABLE = "merge_audit"
 
-_LEDGER_KEY = ("row_pos", "source")
+_LEDGER_KEY = ["row_pos", "source"]
 
 
 class MissingLedgerError(MartletError):
-    """The stored fact was not built by merging, so the rows behind its totals are unknown."""
+    """The insert-only load has written to the fact, so some rows behind its totals are unknown."""
 
 
 def fact_source_rows(extracts: Extracts) -> DataFrame:
@@ -46,32 +56,25 @@ def fact_source_rows(extracts: Extracts) -> DataFrame:
     ).where(~is_missing("order_id"))
 
 
-def merge_into_fact(changes: Transaction, source_rows: DataFrame, all_new: bool = False) -> None:
+def merge_into_fact(changes: Transaction, source_rows: DataFrame) -> Written:
     """Merge ``fact_source_rows`` into the fact, so that it equals a rebuild from all rows so far.
 
-    Only orders with new rows are recomputed, and only items that change are written. A caller that
-    knows its rows to be ``all_new``, as a stream does, spares their comparison with the ledger.
+    Only orders with new rows are recomputed, and only items that change are written.
     """
-    if changes.has(FACT.name) and not changes.has(LEDGER_TABLE):
-        raise MissingLedgerError(f"{FACT.name} in {changes.location} is from an insert-only load")
-    if all_new:
-        arrived = changes.append(LEDGER_TABLE, source_rows)
-    else:
-        arrived = insert_absent(changes, LEDGER_TABLE, source_rows, _LEDGER_KEY)
-    if not changes.has(FACT.name):
-        changes.replace(FACT.name, _build_fact(arrived, sample=True))
-        return
-    history = having_key_in(changes.read(LEDGER_TABLE), arrived, ORDERS.key)
-    stored = narrowed_to(changes.read(FACT.name), arrived, ORDERS.key)
-    rebuilt = _build_fact(history, sample=False)
-    compared = with_change_type(rebuilt, stored, FACT.key, FACT.attributes)
-    changed = compared.where("change_type != 'unchanged'").drop("change_type")
-    changes.upsert(FACT.name, changed, FACT.key)
-
-
-def _build_fact(source_rows: DataFrame, sample: bool) -> DataFrame:
-    extracts = Extracts(lambda source: source_rows.where(F.col("source") == source.name))
-    return DerivedStar(extracts, sample).table(FACT)
+    lacks_ledger = changes.has(FACT.name) and not changes.has(LEDGER_TABLE)
+    if lacks_ledger or INSERT_ONLY_MARK in changes.marks:
+        raise MissingLedgerError(
+            f"an insert-only load has written to {FACT.name} in {changes.location}; "
+            "merge all extracts into a new warehouse instead"
+        )
+    unique_rows = source_rows.dropDuplicates(_LEDGER_KEY)
+    history = arrived = insert_absent(changes, LEDGER_TABLE, unique_rows, _LEDGER_KEY)
+    stored = None
+    if changes.has(FACT.name):
+        history = changes.read_matching(LEDGER_TABLE, arrived, ORDERS.key)
+        stored = changes.read_narrowed(FACT.name, arrived, ORDERS.key)
+    extracts = Extracts(lambda source: history.where(F.col("source") == source.name))
+    return merge_changed(changes, FACT.name, DerivedStar(extracts).table(FACT), stored, FACT.key)
 
 
 def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:
@@ -81,14 +84,60 @@ def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:
 
 
 def merge_star_increment(extracts: Extracts, warehouse: Warehouse) -> None:
-    """Like ``merge_fact_increment``, and publish the increment's new dimension rows with it."""
+    """Like ``merge_fact_increment``, and publish the increment's new dimension rows with it.
+
+    Stored dimension rows never change. New products are translated by all category names so far.
+    The rows inserted and updated in each table are appended to an audit table.
+    """
+    with warehouse.transaction() as changes:
+        _merge_star(changes, extracts)
+
+
+def merge_csv_increment(folder: str, warehouse: Warehouse) -> None:
+    """``merge_star_increment`` for CSV files. One whose content was merged before is skipped."""
+    spark, identity = warehouse.spark, ["source", "checksum"]
+    files = find_csv_files(spark, folder)
     with warehouse.transaction() as changes:
-        inserts = (
-            partial(insert_absent, changes, table.name, build_dimension(extracts, table), table.key)
-            for table in DIMENSIONS
+        unseen = insert_absent(changes, MERGED_FILES_TABLE, describe_files(spark, files), identity)
+        wanted = set(map(tuple, unseen.select(identity).collect()))
+        new_files = [file for file in files if (file.source.name, file.checksum) in wanted]
+        extracts = read_csv_files(
+            spark, new_files, only_required=True, after=_last_row_pos(changes)
         )
-        concurrently(warehouse.spark, inserts)
-        merge_into_fact(changes, fact_source_rows(extracts))
+        _merge_star(changes, extracts)
+
+
+def _last_row_pos(changes: Transaction) -> int:
+    ledgers = [
+        changes.read(name) for name in (LEDGER_TABLE, TRANSLATIONS_TABLE) if changes.has(name)
+    ]
+    last = union_all(ledgers).agg(F.max("row_pos")).first()[0] if ledgers else None
+    return -1 if last is None else last
+
+
+def _merge_star(changes: Transaction, increment: Extracts) -> None:
+    insert_absent(changes, TRANSLATIONS_TABLE, increment.raw(CATEGORY_NAMES), ["row_pos"])
+    names = changes.read(TRANSLATIONS_TABLE)
+    extracts = Extracts(lambda source: names if source is CATEGORY_NAMES else increment.raw(source))
+
+    def merge(table: Table) -> Written:
+        if table is FACT:
+            return merge_into_fact(changes, fact_source_rows(extracts))
+        return insert_and_compare(changes, table.name, build_dimension(extracts, table), table.key)
+
+    writes = dict(zip(TABLES, concurrently(changes.spark, (partial(merge, t) for t in TABLES))))
+    check_keys(changes, {table: written.rows for table, written in writes.items()})
+    lines = [
+        {
+            "version": changes.version,
+            "table_name": table.name,
+            "rows_inserted": written.inserted,
+            "rows_updated": 0 if table in DIMENSIONS else written.differing,
+        }
+        for table, written in writes.items()
+    ]
+    schema = "version BIGINT, table_name STRING, rows_inserted BIGINT, rows_updated BIGINT"
+    changes.append(STAR_MERGE_AUDIT_TABLE, from_records(changes.spark, lines, schema))
 
 
 def merge_order_exports(extracts: Extracts, warehouse: Warehouse) -> None:

@@ -6,14 +6,13 @@ publishes in one step, so a failure or a stop leaves the warehouse as it was.
 
 import logging
 import time
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.operators.dedupe import require_unique_keys
-from martlet.operators.joins import narrowed_to
 from martlet.plans.audit import RUN_MARK, append_audit, count_records, last_load_report
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.tables import (
@@ -28,7 +27,7 @@ from martlet.plans.tables import (
 )
 from martlet.plans.unfit_integers import refuse_unfit_integers, unfit_integers
 from martlet.session import concurrently
-from martlet.sources.csv_folder import read_csv_folder
+from martlet.sources.csv_folder import CsvFile, describe_files, find_csv_files, read_csv_files
 from martlet.sources.extracts import Extracts
 from martlet.storage.database import Database
 from martlet.storage.warehouse import Snapshot, Warehouse
@@ -37,6 +36,9 @@ from martlet.storage.writes import Written, insert_absent, insert_and_compare
 log = logging.getLogger(__name__)
 
 QUARANTINE_TABLE = "quarantine_unfit_integers"
+LOADED_FILES_TABLE = "loaded_files"
+# Set once a load has written to the fact. It keeps no ledger, so no later merge could be right.
+INSERT_ONLY_MARK = "fact_has_insert_only_rows"
 
 
 def load_star(
@@ -45,34 +47,39 @@ def load_star(
     *,
     strict: bool = True,
     before_fact: Callable[[], None] = lambda: None,
+    files: Sequence[CsvFile] = (),
+    started: float | None = None,
 ) -> None:
     """Insert what is new in ``extracts`` into all five tables, and publish them together.
 
     An unfit integer makes a ``strict`` load raise ``UnfitIntegersError`` before anything is
     written; a lenient load stores null and lists the value in a quarantine table. ``before_fact``
     is called once the dimensions are written, and may stop the load by raising. Each run appends
-    one line per table to the audit table.
+    one line per table to the audit table, timed from the monotonic time at which it ``started``,
+    and records the ``files`` that the extracts were read from.
     """
-    spark, star, started = warehouse.spark, DerivedStar(extracts), time.monotonic()
+    spark, star, started = warehouse.spark, DerivedStar(extracts), started or time.monotonic()
     if strict:
         refuse_unfit_integers(extracts)
     with warehouse.transaction() as changes:
-        run_no = changes.next_number(RUN_MARK)
+        run_no = F.lit(changes.next_number(RUN_MARK)).alias("run_no")
+        changes.marks[INSERT_ONLY_MARK] = True
 
         def insert(table: Table) -> Written:
             written = insert_and_compare(changes, table.name, star.table(table), table.key)
             log.info("%s: %d of %d rows are new", table.name, written.inserted, written.offered)
             return written
 
-        def quarantine() -> None:
+        def keep_records() -> None:
+            if files:
+                changes.append(LOADED_FILES_TABLE, describe_files(spark, files).select("*", run_no))
             if not strict:
-                unfit = unfit_integers(extracts).withColumn("run_no", F.lit(run_no))
-                changes.append(QUARANTINE_TABLE, unfit)
+                changes.append(QUARANTINE_TABLE, unfit_integers(extracts).select("*", run_no))
 
         dimensions = concurrently(spark, (partial(insert, table) for table in DIMENSIONS))
         before_fact()
         fact, records, _ = concurrently(
-            spark, [partial(insert, FACT), partial(count_records, extracts), quarantine]
+            spark, [partial(insert, FACT), partial(count_records, extracts), keep_records]
         )
         writes = dict(zip(TABLES, [*dimensions, fact]))
         check = partial(check_keys, changes, {table: writes[table].rows for table in TABLES})
@@ -83,9 +90,14 @@ def load_star(
 def load_csv_folder(
     spark: SparkSession, input_folder: str, warehouse_location: str, *, strict: bool = True
 ) -> DataFrame:
-    """Load the eight CSV extracts of a folder into a warehouse, and report on the result."""
-    warehouse = Warehouse(spark, warehouse_location)
-    load_star(read_csv_folder(spark, input_folder), warehouse, strict=strict)
+    """Load the eight CSV extracts of a folder into a warehouse, and report on the result.
+
+    Strict or not, a malformed file raises ``MalformedCsvError`` before anything is written.
+    """
+    started, warehouse = time.monotonic(), Warehouse(spark, warehouse_location)
+    files = find_csv_files(spark, input_folder)
+    extracts = read_csv_files(spark, files, only_required=True)
+    load_star(extracts, warehouse, strict=strict, files=files, started=started)
     return last_load_report(warehouse)
 
 
@@ -93,6 +105,8 @@ def load_tables(extracts: Extracts, warehouse: Warehouse, *tables: Table) -> Non
     """Leniently insert what is new into just the given tables, and publish them together."""
     star = DerivedStar(extracts)
     with warehouse.transaction() as changes:
+        if FACT in tables:
+            changes.marks[INSERT_ONLY_MARK] = True
 
         def insert(table: Table) -> DataFrame:
             return insert_absent(changes, table.name, star.table(table), table.key)
@@ -122,7 +136,7 @@ def check_keys(changes: Snapshot, inserted: Mapping[Table, DataFrame]) -> None:
     """
     require_unique_keys(
         {
-            table.name: narrowed_to(changes.read(table.name), rows, table.key).select(*table.key)
+            table.name: changes.read_narrowed(table.name, rows, table.key).select(*table.key)
             for table, rows in inserted.items()
         }
     )

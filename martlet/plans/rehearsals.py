@@ -5,6 +5,7 @@ stored tables. They show what a reload, a merge, a failure or a restart would do
 anyone tries it on the warehouse that people read.
 """
 
+from collections.abc import Sequence
 from contextlib import suppress
 from datetime import date
 
@@ -14,18 +15,26 @@ from pyspark.sql import functions as F
 from martlet.operators.changes import with_change_type
 from martlet.operators.dedupe import count_keys
 from martlet.operators.frames import from_records, union_all
-from martlet.plans.audit import AUDIT_TABLE
-from martlet.plans.incremental import ORDER_STATE_TABLE, merge_fact_increment, merge_order_exports
+from martlet.plans.audit import AUDIT_TABLE, table_contents
+from martlet.plans.incremental import (
+    ORDER_STATE_TABLE,
+    merge_fact_increment,
+    merge_order_exports,
+    merge_star_increment,
+)
 from martlet.plans.load import check_keys, load_star
 from martlet.plans.star import DerivedStar
 from martlet.plans.surrogate_keys import extend_key_maps, read_key_maps
-from martlet.plans.tables import DIM_ORDERS, FACT, TABLES, Table
+from martlet.plans.tables import DIM_ORDERS, DIMENSIONS, FACT, TABLES, Table
 from martlet.plans.unfit_integers import UnfitIntegersError
 from martlet.sources.extracts import Extracts
+from martlet.storage.compaction import compact_warehouse
+from martlet.storage.scratch import materialize
 from martlet.storage.warehouse import Snapshot, Warehouse
 from martlet.storage.writes import insert_absent
 
 DEFAULT_CUTOFF = date(2023, 7, 1)
+DEFAULT_CUTOFFS = (DEFAULT_CUTOFF, date(2023, 10, 1), date(2024, 1, 1))
 
 
 class _PlannedStop(Exception):
@@ -154,6 +163,57 @@ def query_merge_late_rows_into_fact(
     return with_change_type(warehouse.read(FACT.name), earlier, FACT.key, FACT.attributes)
 
 
+def query_merge_star_increment(
+    spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """All five tables after the later rows are merged into them, and what that did to each row."""
+    extracts, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
+    merge_star_increment(extracts.before(cutoff), warehouse)
+    before = warehouse.snapshot()
+    merge_star_increment(extracts.since(cutoff), warehouse)
+    after = warehouse.snapshot()
+
+    def changes_in(table: Table) -> DataFrame:
+        rows, earlier = after.read(table.name), before.read(table.name)
+        compared = with_change_type(rows, earlier, table.key, table.attributes)
+        return compared.withColumn("table_name", F.lit(table.name))
+
+    tables = (FACT, *DIMENSIONS)
+    columns = dict.fromkeys(column for table in tables for column in table.columns)
+    return union_all(map(changes_in, tables)).select("table_name", *columns, "change_type")
+
+
+def query_compact_star_tables(
+    spark: SparkSession, folder: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
+) -> DataFrame:
+    """The rows and files of each table after several increments, and again after compaction."""
+    remaining, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
+    for cutoff in cutoffs:
+        merge_star_increment(remaining.before(cutoff), warehouse)
+        remaining = remaining.since(cutoff)
+    merge_star_increment(remaining, warehouse)
+
+    def state(published: Snapshot) -> DataFrame:
+        files = [
+            {"table_name": table.name, "files": len(published.read(table.name).inputFiles())}
+            for table in TABLES
+        ]
+        counts = from_records(spark, files, "table_name STRING, files BIGINT")
+        return counts.join(table_contents(published), "table_name", "left").fillna(0)
+
+    # Stored, because compaction removes the files that it is counted from.
+    before = materialize(state(warehouse.snapshot())).alias("earlier")
+    compact_warehouse(spark, warehouse.location)
+    return before.join(state(warehouse.snapshot()).alias("later"), "table_name").selectExpr(
+        "table_name",
+        "earlier.rows_stored AS rows_before",
+        "later.rows_stored AS rows_after",
+        "later.null_cells",
+        "earlier.files AS files_before",
+        "later.files AS files_after",
+    )
+
+
 def query_assign_surrogate_keys(
     spark: SparkSession, folder: str, cutoff: date = DEFAULT_CUTOFF
 ) -> DataFrame:

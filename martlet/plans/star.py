@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from martlet.errors import MartletError
 from martlet.functions.values import TEXT
 from martlet.operators.joins import lookup, salted_lookup
-from martlet.operators.sizing import hot_values, scanned_bytes
+from martlet.operators.sizing import hot_values
 from martlet.plans.dimensions import build_dimension, one_row_per_key
 from martlet.plans.rollups import ROLLUPS, order_details
 from martlet.plans.tables import (
@@ -36,8 +36,6 @@ from martlet.sources.catalog import ORDER_ITEMS, find_column, spellings
 from martlet.sources.extracts import Extracts
 from martlet.storage.warehouse import Warehouse
 
-# Below this size of the items, the orders are broadcast and there is no shuffle to be saved.
-SMALL_INPUT_BYTES = 8 * 2**20
 MAX_ROWS_PER_ORDER = 50_000
 
 
@@ -78,6 +76,13 @@ class Star(ABC):
         order, the item with the highest number decides.
         """
 
+    @abstractmethod
+    def items_with_order_value(self, column: str, *columns: str) -> DataFrame:
+        """``items(*columns)`` with an ``order_value``: the order-level ``column`` as in ``orders``.
+
+        ``columns`` must include the ``order_id``.
+        """
+
     @abstractmethod
     def items_agree_on(self, *columns: str) -> bool:
         """Whether all items of each order have the same values in these order-level ``columns``.
@@ -126,6 +131,10 @@ class StoredStar(Star):
         described = self._describe(orders, (DIM_ORDERS, DIM_CUSTOMERS), columns)
         return described.selectExpr(*columns, *measures)
 
+    def items_with_order_value(self, column: str, *columns: str) -> DataFrame:
+        values = self.orders("order_id", column).toDF("order_id", "order_value")
+        return lookup(self.items(*columns), values, ["order_id"])
+
     def items_agree_on(self, *columns: str) -> bool:
         variants = self.table(FACT, "order_id", *columns).distinct()
         return variants.groupBy("order_id").count().where("count > 1").isEmpty()
@@ -138,12 +147,10 @@ class DerivedStar(Star):
     the largest source, are joined to all of it at once. Normally they are shuffled a single time,
     by order, for deduplication and join alike. If a sample shows an order too large for one task,
     they are deduplicated by their full key instead, and that order is salted for the join.
-    Extracts that are costly to compute may forgo the ``sample`` and rely on adaptive execution.
     """
 
-    def __init__(self, extracts: Extracts, sample: bool = True):
+    def __init__(self, extracts: Extracts):
         self.extracts = extracts
-        self._may_sample = sample
 
     def table(self, table: Table, *columns: str) -> DataFrame:
         if table is FACT:
@@ -153,12 +160,10 @@ class DerivedStar(Star):
     def items(self, *columns: str) -> DataFrame:
         items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
         if (details := self._order_details(columns)) is not None:
-            if self._fits_by_order:
-                items = items.join(details, "order_id", "left")
-            elif self._hot_orders:
+            if self._hot_orders:
                 items = salted_lookup(items, details, "order_id", self._hot_orders, "order_item_id")
             else:
-                items = lookup(items, details, ["order_id"])
+                items = items.join(details, "order_id", "left")
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
@@ -171,24 +176,21 @@ class DerivedStar(Star):
             orders = orders.join(details, "order_id", "left")
         return orders.selectExpr(*columns, *measures)
 
+    def items_with_order_value(self, column: str, *columns: str) -> DataFrame:
+        items = self.items(*dict.fromkeys((*columns, column)))
+        return items.select(*columns, F.col(column).alias("order_value"))
+
     def items_agree_on(self, *columns: str) -> bool:
         return True
 
     @cached_property
-    def _hot_orders(self) -> list[str] | None:
-        """The orders too large for one task, or None if no sample is taken."""
-        items = self.extracts.raw(ORDER_ITEMS)
-        if not self._may_sample or scanned_bytes(items) < SMALL_INPUT_BYTES:
-            return None
-        return hot_values(items, TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
-
-    @property
-    def _fits_by_order(self) -> bool:
-        return self._hot_orders == []
+    def _hot_orders(self) -> list[str]:
+        """The orders too large for one task."""
+        return hot_values(self.extracts.raw(ORDER_ITEMS), TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
 
     def _first_items(self, *columns: str) -> DataFrame:
         items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
-        if self._fits_by_order:
+        if not self._hot_orders:
             items = items.repartition("order_id")
         return one_row_per_key(items, FACT.key)
 

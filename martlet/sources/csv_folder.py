@@ -2,12 +2,12 @@
 
 A source is every file or subfolder whose name contains the source's name, so ``orders.csv``,
 ``shop_orders_2023.csv.gz`` and ``orders/part-0001.csv`` all work. Files with other endings are
-ignored. Rows continue from file to file in the order of the paths. Each file's own header says where
-its columns are; others are ignored.
+ignored. Rows continue from file to file in the order of the paths. Each file's own header says
+where its columns are; others are ignored.
 
-Spark's CSV reader repairs a damaged file silently, by dropping or shifting values. So a scan by lines
-comes first. It refuses broken quoting and records longer than their header, and finds the files with
-line breaks inside quotes, whose records ``csv_records`` puts together.
+Spark's CSV reader repairs a damaged file silently, by dropping or shifting values. So a scan by
+lines comes first. It refuses broken quoting and records longer than their header, and finds the
+files with line breaks inside quotes, whose records ``csv_records`` puts together.
 """
 
 import csv
@@ -29,6 +29,7 @@ from martlet.functions import csv_text
 from martlet.functions.numbers import whole_quotient
 from martlet.operators.frames import from_records, union_all
 from martlet.operators.joins import lookup
+from martlet.operators.sizing import split_bytes
 from martlet.session import concurrently
 from martlet.sources.catalog import CATEGORY_NAMES, SOURCES, Source, find_column
 from martlet.sources.csv_records import join_records, summarize_splits
@@ -84,7 +85,7 @@ def read_csv_folder(spark: SparkSession, folder: str) -> Extracts:
 
 
 def find_csv_files(spark: SparkSession, folder: str) -> list[CsvFile]:
-    """The files of all sources, in order. Raises ``InputError`` if an input or a column is absent."""
+    """The files of all sources, in order. Raises ``InputError`` if an input or column is absent."""
     file_system = Files(spark, folder)
     names, root = file_system.names_in(folder), file_system.absolute(folder)
     entries = {source: _entries_of(source, folder, names) for source in SOURCES}
@@ -224,10 +225,9 @@ def _parse(
 
 
 def _with_row_pos(records: DataFrame, files: Sequence[CsvFile], after: int) -> DataFrame:
-    """Splits are numbered by where they start in the concatenated files, in steps no longer than one."""
+    """Splits are numbered by where they start in the concatenated files."""
     spark = records.sparkSession
-    settings = spark._jsparkSession.sessionState().conf()
-    step = max(1, min(settings.filesMaxPartitionBytes(), settings.filesOpenCostInBytes()))
+    step, _ = split_bytes(spark)
     first = (after >> _COUNTER_BITS) + 1
     starts = list(accumulate((file.size // step + 1 for file in files), initial=first))
     if starts[-1] > _SPLIT_NUMBERS:

@@ -18,7 +18,8 @@ _CASES = {"outside": False, "inside": True}
 def summarize_splits(lines: DataFrame) -> DataFrame:
     """Per split, whether it ``begins_inside`` quotes or ``is_broken``, and the ``records_before``.
 
-    ``lines`` has each ``line`` with its ``file_path``, ``file_block_start`` and a rising ``counter``.
+    ``lines`` has each ``line`` with its ``file_path``, ``file_block_start`` and a rising
+    ``counter``.
     """
     outcomes = []
     for case, begins_inside in _CASES.items():
@@ -46,7 +47,7 @@ def summarize_splits(lines: DataFrame) -> DataFrame:
 
 
 def join_records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFrame:
-    """Each ``record`` after the header of files that are not broken, placed as its first line is."""
+    """Each ``record`` after the header of unbroken files, placed as its first line is."""
     is_inside = _is_inside(F.col("begins_inside"))
     record_no = F.col("records_before") + F.count_if(_opens_record(is_inside)).over(_in_split())
     numbered = (
@@ -62,7 +63,11 @@ def join_records(lines: DataFrame, splits: DataFrame, line_end: str) -> DataFram
         numbered.where("is_part")
         .groupBy(*file, "record_no")
         .agg(F.sort_array(F.collect_list(F.struct(*place, "line"))).alias("parts"))
-        .select(*file, *(F.col("parts")[0][name] for name in place), F.array_join("parts.line", line_end))
+        .select(
+            *file, *(F.col("parts")[0][name] for name in place), F.array_join(
+                "parts.line", line_end
+            )
+        )
     )
     record = without_final_return(F.col("line")).alias("record")
     return whole.union(joined).select(*file, *place, record)
@@ -109,7 +114,9 @@ def _is_inside(at_first: Column) -> Column:
 
 
 def _of_case(outcome: str, is_inside: Column) -> Column:
-    return F.when(is_inside, F.col(f"{outcome}_if_inside")).otherwise(F.col(f"{outcome}_if_outside"))
+    return F.when(is_inside, F.col(f"{outcome}_if_inside")).otherwise(
+        F.col(f"{outcome}_if_outside")
+    )
 
 
 def _opens_record(is_inside: Column) -> Column:

@@ -33,7 +33,6 @@ def test_salted_extracts_and_the_stored_star_give_the_same_report(
     spark, awkward_folder, stored_star, monkeypatch, report
 ):
     wanted = report(stored_star).toArrow()
-    monkeypatch.setattr(star_module, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(star_module, "MAX_ROWS_PER_ORDER", 20)
     with session_settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         result = report(Star.derived(spark, awkward_folder))

@@ -1,30 +1,45 @@
 """The rules of the star and of its loads, on a few hand-written rows."""
 
+import time
 from decimal import Decimal
+from pathlib import Path
 
 import pytest
 
 from martlet.operators.dedupe import KeyViolationError
+from martlet.plans import load as load_module
 from martlet.plans import star as star_module
 from martlet.plans.audit import AUDIT_TABLE
 from martlet.plans.incremental import (
     MERGE_AUDIT_TABLE,
     ORDER_STATE_TABLE,
+    STAR_MERGE_AUDIT_TABLE,
     MissingLedgerError,
+    merge_csv_increment,
     merge_fact_increment,
     merge_order_exports,
     merge_star_increment,
 )
-from martlet.plans.load import QUARANTINE_TABLE, check_keys, load_csv_folder, load_star, load_tables
+from martlet.plans.load import (
+    LOADED_FILES_TABLE,
+    QUARANTINE_TABLE,
+    check_keys,
+    load_csv_folder,
+    load_star,
+    load_tables,
+)
 from martlet.plans.rehearsals import (
     DEFAULT_CUTOFF,
     query_assign_surrogate_keys,
+    query_compact_star_tables,
     query_strict_load_rollback,
 )
 from martlet.plans.star import DerivedStar, Star
 from martlet.plans.surrogate_keys import UNKNOWN_KEY, number_ids, query_publish_keyed_fact
 from martlet.plans.tables import DIM_PRODUCTS, DIM_SELLERS, DIMENSIONS, FACT, TABLES
 from martlet.plans.unfit_integers import UnfitIntegersError
+from martlet.sources.catalog import CATEGORY_NAMES, ORDER_ITEMS, PAYMENTS, PRODUCTS
+from martlet.sources.csv_folder import MalformedCsvError
 from martlet.sources.extracts import Extracts
 from tests.support import (
     LIKE_LARGE_TABLES,
@@ -44,6 +59,10 @@ def item(order_id, number="1", **columns) -> dict:
     return {"order_id": order_id, "order_item_id": number, **columns}
 
 
+def csv_of(source, *lines: str) -> str:
+    return "\n".join([",".join(source.columns), *lines])
+
+
 def by_order(spark, tmp_path, column: str, **tables) -> dict:
     extracts = extracts_of(spark, tmp_path, order_items=[item(name) for name in "abc"], **tables)
     return dict(tuples(DerivedStar(extracts).items("order_id", column)))
@@ -95,7 +114,6 @@ def test_only_the_first_translation_counts(spark, tmp_path):
 def test_large_items_are_shuffled_once_unless_an_order_is_hot(
     spark, awkward_folder, monkeypatch, rows_per_order, is_split
 ):
-    monkeypatch.setattr(star_module, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(star_module, "MAX_ROWS_PER_ORDER", rows_per_order)
     with session_settings(spark, LIKE_LARGE_TABLES):
         fact = Star.derived(spark, awkward_folder).table(FACT)
@@ -115,6 +133,36 @@ def test_a_csv_load_accounts_for_every_record(spark, tmp_path, warehouse):
     assert warehouse.read(AUDIT_TABLE).where("elapsed_seconds > 0").count() == 5
 
 
+def test_a_load_times_its_reading_and_records_the_files_it_took(
+    spark, tmp_path, warehouse, monkeypatch
+):
+    def slowly_found(*arguments):
+        monkeypatch.setattr(time, "monotonic", lambda: clock() + 1_000)
+        return find(*arguments)
+
+    clock, find = time.monotonic, load_module.find_csv_files
+    monkeypatch.setattr(load_module, "find_csv_files", slowly_found)
+    payments = csv_of(PAYMENTS, "a,1,voucher,1,10")
+    folder = write_csv_files(
+        tmp_path / "in", order_items=csv_of(ORDER_ITEMS, "a,1"), payments=payments
+    )
+    Path(folder, "payments.csv.bak").write_text(payments)
+    load_csv_folder(spark, folder, warehouse.location)
+    assert tuples(warehouse.read(FACT.name).select("payment_value")) == [(10,)]
+    assert [row["file"][-4:] for row in records(warehouse.read(LOADED_FILES_TABLE))] == [".csv"] * 8
+    assert warehouse.read(AUDIT_TABLE).where("elapsed_seconds > 1000").count() == 5
+
+
+@pytest.mark.parametrize("strict", [True, False])
+def test_a_malformed_file_stops_any_load_before_it_publishes(spark, tmp_path, warehouse, strict):
+    folder = write_csv_files(
+        tmp_path / "in", order_items=csv_of(ORDER_ITEMS, "a,1,p,s,,12,50,3.00")
+    )
+    with pytest.raises(MalformedCsvError, match="order_items.csv"):
+        load_csv_folder(spark, folder, warehouse.location, strict=strict)
+    assert warehouse.snapshot().tables == {}
+
+
 @pytest.mark.parametrize("faulty_key", ["'77'", "string(NULL)"])
 def test_a_faulty_key_added_to_a_large_table_stops_its_publication(spark, warehouse, faulty_key):
     warehouse.publish(DIM_SELLERS.name, spark.range(100_000).selectExpr("string(id) AS seller_id"))
@@ -158,12 +206,57 @@ def test_overlapping_and_repeated_increments_count_nothing_twice(spark, awkward_
     assert_same_table(warehouse.read(FACT.name), expected(FACT.name, awkward_folder))
 
 
-def test_merged_increments_make_a_whole_star(spark, awkward_folder, warehouse):
+def test_star_increments_are_audited_and_a_repeat_changes_nothing(
+    spark, awkward_folder, warehouse, monkeypatch
+):
+    salted, salted_lookup = [], star_module.salted_lookup
+    monkeypatch.setattr(star_module, "MAX_ROWS_PER_ORDER", 20)
     extracts = Extracts.from_parquet(spark, awkward_folder)
-    for increment in (extracts, extracts.since(DEFAULT_CUTOFF)):
-        merge_star_increment(increment, warehouse)
+    merge_star_increment(extracts.before(DEFAULT_CUTOFF), warehouse)
+    monkeypatch.setattr(
+        star_module, "salted_lookup", lambda *a: salted.append(a) or salted_lookup(*a)
+    )
+    for _ in range(2):
+        merge_star_increment(extracts.since(DEFAULT_CUTOFF), warehouse)
+    assert salted
+    assert_same_table(warehouse.read(FACT.name), expected(FACT.name, awkward_folder))
+
+    changes = expected("star_changes", awkward_folder).to_pylist()
+    for version, name, *counts in tuples(
+        warehouse.read(STAR_MERGE_AUDIT_TABLE).where("version > 1")
+    ):
+        kinds = [
+            row["change_type"] for row in changes if row["table_name"] == name and version == 2
+        ]
+        assert counts == [kinds.count("inserted"), kinds.count("updated")]
+
+
+def test_csv_increments_continue_each_other_and_count_once(tmp_path, warehouse):
+    first = {
+        "category_names": csv_of(CATEGORY_NAMES, "um,one"),
+        "order_items": csv_of(ORDER_ITEMS, "a,1"),
+        "payments": csv_of(PAYMENTS, "b,1,wallet,1,1", "a,1,voucher,1,10"),
+    }
+    second = {"products": csv_of(PRODUCTS, "p,um"), "payments": csv_of(PAYMENTS, "a,2,wallet,1,5")}
+    for name, contents in {"first": first, "second": second, "second again": second}.items():
+        merge_csv_increment(write_csv_files(tmp_path / name, **contents), warehouse)
+    assert tuples(warehouse.read(FACT.name).select("payment_type", "payment_value")) == [
+        ("voucher", 15)
+    ]
+    assert tuples(warehouse.read(DIM_PRODUCTS.name).select("product_category_name")) == [("one",)]
+
+
+def test_compaction_after_increments_keeps_every_row_in_fewer_files(spark, awkward_folder):
+    growth = {row["table_name"]: row for row in expected("star_growth", awkward_folder).to_pylist()}
+    lines = {
+        row["table_name"]: row for row in records(query_compact_star_tables(spark, awkward_folder))
+    }
     for table in TABLES:
-        assert_same_table(Star.stored(warehouse).table(table), expected(table.name, awkward_folder))
+        line = lines[table.name]
+        assert line["rows_before"] == line["rows_after"] == growth[table.name]["all_rows"]
+        assert line["files_before"] > line["files_after"] == 1
+    fact = expected(FACT.name, awkward_folder)
+    assert lines[FACT.name]["null_cells"] == sum(column.null_count for column in fact.columns)
 
 
 @pytest.mark.parametrize("other_orders", [1, 20_000])
@@ -183,7 +276,12 @@ def test_a_merge_writes_only_the_items_that_change(spark, tmp_path, warehouse, o
     assert sorted(tuples(written.select(*FACT.key, "payment_value"))) == [("a", 1, 5), ("a", 2, 5)]
 
 
-def test_an_insert_only_fact_cannot_be_merged_into(spark, tmp_path, warehouse):
+@pytest.mark.parametrize("began_by_merging", [False, True])
+def test_an_insert_only_fact_cannot_be_merged_into(spark, tmp_path, warehouse, began_by_merging):
+    if began_by_merging:
+        merge_fact_increment(
+            extracts_of(spark, tmp_path / "first", order_items=[item("b")]), warehouse
+        )
     extracts = extracts_of(spark, tmp_path, order_items=[item("a")])
     load_tables(extracts, warehouse, FACT)
     with pytest.raises(MissingLedgerError):
