@@ -11,7 +11,6 @@ from pyspark.sql import functions as F
 
 from martlet.functions.terms import is_called_off
 from martlet.operators.changes import with_change_type
-from martlet.operators.joins import having_key_in
 from martlet.session import concurrently
 from martlet.sources.catalog import DELIVERED, ESTIMATED, ORDERS
 from martlet.storage.warehouse import Snapshot, Transaction
@@ -51,7 +50,7 @@ def _update_deadlines(changes: Transaction, reports: DataFrame) -> DataFrame:
     """Folds the reports into what is known of their orders, and returns those orders."""
     known = reports.where("order_id IS NOT NULL").drop("extract_date")
     if changes.has(DEADLINES_TABLE):
-        known = known.unionByName(having_key_in(changes.read(DEADLINES_TABLE), known, ORDERS.key))
+        known = known.unionByName(changes.read_matching(DEADLINES_TABLE, known, ORDERS.key))
     deadlines = known.groupBy("order_id").agg(
         F.min("row_pos").alias("row_pos"),
         F.min_by("due_date", "row_pos").alias("due_date"),
@@ -72,7 +71,7 @@ def _raise_alerts(changes: Transaction, reports: DataFrame) -> None:
     due_date, resolved_on = F.col("due_date"), F.col("resolved_on")
     is_due = due_date < _clock(changes)
     is_overdue = is_due & (resolved_on.isNull() | (resolved_on > due_date))
-    just_due = changes.read(DEADLINES_TABLE).where(is_overdue & (due_date >= earlier_clock))
+    just_due = changes.read_where(DEADLINES_TABLE, is_overdue & (due_date >= earlier_clock))
     alerts = (
         with_news.unionByName(just_due)
         .drop("row_pos")

@@ -1,10 +1,11 @@
 """Feeding stored history to a streaming job, one delivery at a time.
 
-A new streaming job needs the past before it can follow the present. Splitting the past into
-deliveries keeps each batch within bounds. The job stops after each one, and resumes from its saved
-progress for the next.
+A new streaming job needs the past before it can follow the present. The job stops after each
+delivery, and resumes from its saved progress for the next. Where the history is cut is kept in the
+landing folder, so a backfill that was stopped goes on with the deliveries that are still missing.
 """
 
+import json
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -29,27 +30,31 @@ def backfill(
     warehouse: Warehouse,
     deliveries: int = DEFAULT_DELIVERIES,
 ) -> None:
-    """Deliver the job's feeds to a new ``landing`` in order, and let the job catch up each time.
+    """Deliver the job's feeds to the ``landing`` in order, and let the job catch up each time.
 
     A feed's history is ``<history_folder>/<table name>.parquet``. Deliveries are written aside and
-    then moved into place, so that no stream ever sees a part of one.
+    then moved into place, so that no stream ever sees a part of one. It is safe to run again.
     """
     spark, files = warehouse.spark, Files(warehouse.spark, landing.folder)
     aside = files.create_temporary_folder(landing.folder, "_backfill")
 
-    def prepare(feed: Feed) -> None:
+    def parts_of(feed: Feed) -> list[DataFrame]:
         rows = spark.read.schema(feed.schema).parquet(f"{history_folder}/{feed.table_name}.parquet")
-        writes = (
-            partial(part.write.parquet, f"{aside}/{_delivery_name(feed, number)}")
-            for number, part in enumerate(_split(rows, feed.order, deliveries))
-        )
-        concurrently(spark, writes)
+        plan = landing.backfill_plan(feed)
+        if not files.exists(plan):
+            files.create_text(plan, json.dumps(_cuts(rows, feed.order, deliveries)))
+        return _split(rows, feed.order, json.loads(files.read_text(plan)))
 
-    concurrently(spark, (partial(prepare, feed) for feed in job.feeds))
-    for number in range(deliveries):
-        for name in (_delivery_name(feed, number) for feed in job.feeds):
-            files.move(f"{aside}/{name}", f"{landing.folder}/{name}")
-        job.catch_up(landing, warehouse)
+    def deliver(feed: Feed, number: int, rows: DataFrame) -> None:
+        if not files.exists(target := landing.backfill_delivery(feed, number)):
+            rows.write.parquet(draft := f"{aside}/{feed.table_name}-{number}")
+            files.move(draft, target)
+
+    parts = concurrently(spark, (partial(parts_of, feed) for feed in job.feeds))
+    for number in range(max(map(len, parts))):
+        due = ((feed, own[number]) for feed, own in zip(job.feeds, parts) if number < len(own))
+        concurrently(spark, (partial(deliver, feed, number, rows) for feed, rows in due))
+        job.start(landing, warehouse, availableNow=True).awaitTermination()
 
 
 def backfill_and_report(spark: SparkSession, job: StreamJob, history_folder: str) -> DataFrame:
@@ -59,18 +64,20 @@ def backfill_and_report(spark: SparkSession, job: StreamJob, history_folder: str
     return job.report(warehouse.snapshot())
 
 
-def _delivery_name(feed: Feed, number: int) -> str:
-    return f"{feed.table_name}/backfill-{number}"
+def _cuts(rows: DataFrame, order: str, parts: int) -> list[int]:
+    """The values of ``order`` that cut the rows into parts of about equal size."""
+    shares = [part / parts for part in range(1, parts)]
+    if not shares:
+        return []
+    return rows.agg(
+        F.percentile_approx(order, shares, _CUT_ACCURACY)
+    ).first()[0] or [0] * len(shares)
 
 
-def _split(rows: DataFrame, order: str, parts: int) -> list[DataFrame]:
-    """Consecutive ranges of about equal size that together hold every row."""
-    if parts == 1:
-        return [rows]
-    shares = [part / parts for part in range(1, parts)]
-    cuts = rows.agg(F.percentile_approx(order, shares, _CUT_ACCURACY)).first()[0]
+def _split(rows: DataFrame, order: str, cuts: list[int]) -> list[DataFrame]:
+    """Consecutive ranges that together hold every row."""
     ranges = []
-    for cut in cuts or [0] * len(shares):
+    for cut in cuts:
         ranges.append(rows.where(F.col(order) <= cut))
         rows = rows.where(F.col(order) > cut)
     return [*ranges, rows]

@@ -2,19 +2,27 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+import json
+from collections.abc import Callable, Iterable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from martlet.errors import MartletError
 from martlet.sources.catalog import Source
 from martlet.sources.extracts import Extracts
+from martlet.storage.compaction import merge_recent_folders
 from martlet.storage.files import Files
 from martlet.storage.warehouse import Snapshot, Transaction, Warehouse
 
-# Every batch adds a folder to its tables. A table with more than this many is compacted.
+# Every batch adds a folder to its tables. Beyond this many, the small recent ones are merged.
 MAX_FOLDERS_PER_TABLE = 50
+DEFAULT_BATCH_BYTES = 8 * 2**30
+
+
+class UnfinishedBackfillError(MartletError):
+    """Part of the history has not been delivered, so a job's figures would be incomplete."""
 
 
 @dataclass(frozen=True)
@@ -34,17 +42,37 @@ class Feed:
 class Landing:
     """A folder into which Parquet files are delivered, anywhere under ``<folder>/<table name>/``.
 
-    Deliveries are expected whole and in order: no row precedes a row of an earlier delivery.
+    Files must appear whole, but may come in any order and more than once: a row is known by its
+    ``order`` column. A backlog is worked off in batches of about ``batch_bytes`` per table.
     """
 
     spark: SparkSession
     folder: str
+    batch_bytes: int = DEFAULT_BATCH_BYTES
 
     def stream(self, feed: Feed) -> DataFrame:
         """One table as a stream, which may start before the table's first delivery."""
         path = f"{self.folder}/{feed.table_name}"
         Files(self.spark, path).create_folder(path)
-        return self.spark.readStream.schema(feed.schema).parquet(path, recursiveFileLookup=True)
+        reader = self.spark.readStream.option("maxBytesPerTrigger", self.batch_bytes)
+        return reader.schema(feed.schema).parquet(path, recursiveFileLookup=True)
+
+    def backfill_plan(self, feed: Feed) -> str:
+        """The file that lists where a backfill cuts the table's history."""
+        return f"{self.folder}/_backfill_plans/{feed.table_name}.json"
+
+    def backfill_delivery(self, feed: Feed, number: int) -> str:
+        """The folder for one of the deliveries between those cuts."""
+        return f"{self.folder}/{feed.table_name}/backfill-{number}"
+
+    def require_whole_history(self, feeds: Iterable[Feed]) -> None:
+        """Raise ``UnfinishedBackfillError`` if a backfill has not made its last delivery."""
+        files = Files(self.spark, self.folder)
+        for feed in feeds:
+            if files.exists(plan := self.backfill_plan(feed)):
+                last = self.backfill_delivery(feed, len(json.loads(files.read_text(plan))))
+                if not files.exists(last):
+                    raise UnfinishedBackfillError(f"run the backfill of {self.folder} again")
 
     @property
     def extracts(self) -> Extracts:
@@ -63,7 +91,7 @@ class StreamJob:
     name: str
     feeds: tuple[Feed, ...]
     read: Callable[[Landing], DataFrame]
-    apply: Callable[[Transaction, DataFrame], None]
+    apply: Callable[[Transaction, DataFrame], object]
     report: Callable[[Snapshot], DataFrame]
 
     def start(
@@ -81,13 +109,19 @@ class StreamJob:
 
     def catch_up(self, landing: Landing, warehouse: Warehouse) -> None:
         """Process all that has been delivered since the last run, then stop."""
+        landing.require_whole_history(self.feeds)
         self.start(landing, warehouse, availableNow=True).awaitTermination()
 
+    def follow(self, landing: Landing, warehouse: Warehouse, interval: str) -> None:
+        """Process new deliveries at an ``interval`` such as ``5 minutes``, until stopped."""
+        landing.require_whole_history(self.feeds)
+        self.start(landing, warehouse, processingTime=interval).awaitTermination()
+
     def commit(self, warehouse: Warehouse, batch: DataFrame, batch_id: int) -> None:
         """Apply a batch once. Its id is published with its rows, so a replay finds it done."""
         mark = f"{self.name}_last_batch"
         with warehouse.transaction() as changes:
             if batch_id > changes.marks.get(mark, -1):
                 self.apply(changes, batch)
-                changes.compact(MAX_FOLDERS_PER_TABLE)
+                merge_recent_folders(changes, MAX_FOLDERS_PER_TABLE, DEFAULT_BATCH_BYTES)
                 changes.marks[mark] = batch_id

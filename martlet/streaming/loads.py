@@ -1,7 +1,5 @@
 """Continuous loads: the order dimension, the fact, and items from uploaded files."""
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,29 +16,45 @@ from martlet.sources.uploads import (
     check_uploads,
     rejected_files,
 )
-from martlet.storage.warehouse import Transaction
-from martlet.storage.writes import insert_absent
+from martlet.storage.warehouse import Snapshot, Transaction
+from martlet.storage.writes import insert_absent, insert_first, stored_for
 from martlet.streaming.backfill import backfill_and_report
 from martlet.streaming.job import Feed, StreamJob
 
+ORDER_POSITIONS_TABLE = "streamed_order_positions"
 UPLOADED_ITEMS_TABLE = "uploaded_order_items"
 
 _UPLOADS = Feed(UPLOADS_TABLE, UPLOADS_SCHEMA, order="file_no")
 
 
 def _insert_orders(changes: Transaction, exports: DataFrame) -> None:
-    first = keep_first(exports, ORDERS.key).selectExpr(
-        *DIM_ORDERS.columns, "row_pos AS source_row_pos"
-    )
-    insert_absent(changes, DIM_ORDERS.name, first, DIM_ORDERS.key)
+    """The positions of the rows kept lie in a side table, so the dimension is as a load writes it.
+
+    An order that a load has stored has no position, and is never replaced.
+    """
+    first, key = keep_first(exports, ORDERS.key), list(ORDERS.key)
+    positions = first.selectExpr("order_id", "row_pos AS source_row_pos")
+    known = stored_for(changes, ORDER_POSITIONS_TABLE, positions, key)
+    overtaken = first.join(known, key).where("row_pos < source_row_pos").drop("source_row_pos")
+    if not overtaken.isEmpty():
+        replaced = changes.upsert(DIM_ORDERS.name, overtaken.drop("row_pos"), key)
+        changes.upsert(ORDER_POSITIONS_TABLE, positions.join(replaced, key, "left_semi"), key)
+    inserted = insert_absent(changes, DIM_ORDERS.name, first.drop("row_pos"), key)
+    changes.append(ORDER_POSITIONS_TABLE, positions.join(inserted, key, "left_semi"))
+
+
+def _orders_with_positions(published: Snapshot) -> DataFrame:
+    positions = published.read(ORDER_POSITIONS_TABLE)
+    return published.read(DIM_ORDERS.name).join(positions, list(ORDERS.key), "left")
 
 
 def _insert_uploaded_items(changes: Transaction, uploads: DataFrame) -> None:
     # Cached, because scratch space is only freed when the application ends and a stream may not.
-    checked = check_uploads(uploads).cache()
+    checked = check_uploads(uploads.dropDuplicates(["file_no"])).cache()
     try:
-        changes.append(REJECTED_TABLE, rejected_files(checked))
-        insert_absent(changes, UPLOADED_ITEMS_TABLE, _first_items(checked), ORDER_ITEMS.key)
+        insert_absent(changes, REJECTED_TABLE, rejected_files(checked), ["file_no"])
+        items = _first_items(checked)
+        insert_first(changes, UPLOADED_ITEMS_TABLE, items, ORDER_ITEMS.key, "file_no")
     finally:
         checked.unpersist()
 
@@ -59,13 +73,13 @@ LOAD_ORDERS = StreamJob(
     feeds=(Feed.of(ORDERS),),
     read=lambda landing: landing.extracts.keyed(ORDERS, *DIM_ORDERS.columns),
     apply=_insert_orders,
-    report=lambda published: published.read(DIM_ORDERS.name),
+    report=_orders_with_positions,
 )
 MAINTAIN_FACT = StreamJob(
     "maintain_fact",
     feeds=tuple(map(Feed.of, (ORDER_ITEMS, ORDERS, PAYMENTS, REVIEWS))),
     read=lambda landing: fact_source_rows(landing.extracts),
-    apply=partial(merge_into_fact, all_new=True),
+    apply=merge_into_fact,
     report=lambda published: published.read(FACT.name),
 )
 INGEST_ITEM_UPLOADS = StreamJob(

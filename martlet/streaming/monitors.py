@@ -1,6 +1,7 @@
 """Live figures: revenue by month, orders by hour and review scores by day.
 
 Each batch adds its own effect to small stored totals; nothing is recomputed from the beginning.
+What has been counted is remembered, so a file that is delivered again changes nothing.
 """
 
 from functools import partial
@@ -14,20 +15,21 @@ from martlet.functions.numbers import MONEY, money_sum, ratio, sum_or_zero
 from martlet.functions.terms import is_low_score
 from martlet.operators.dedupe import keep_first
 from martlet.operators.frames import union_all
-from martlet.operators.joins import having_key_in
 from martlet.session import concurrently
 from martlet.sources.catalog import ORDER_ITEMS, ORDERS, PAYMENTS, PURCHASED, REVIEWS
 from martlet.storage.warehouse import Snapshot, Transaction
-from martlet.storage.writes import add_to_totals, insert_absent
+from martlet.storage.writes import add_to_totals, insert_absent, insert_first
 from martlet.streaming.backfill import backfill_and_report
 from martlet.streaming.job import Feed, Landing, StreamJob
 
 MONTHLY_REVENUE_TABLE = "live_monthly_revenue"
 COUNTED_ITEMS_TABLE = "live_revenue_items"
+COUNTED_PAYMENTS_TABLE = "live_revenue_payments"
 ORDER_MONTHS_TABLE = "live_revenue_order_months"
 HOURLY_ORDERS_TABLE = "live_hourly_orders"
 COUNTED_ORDERS_TABLE = "live_counted_orders"
 DAILY_SCORES_TABLE = "live_daily_scores"
+COUNTED_REVIEWS_TABLE = "live_counted_reviews"
 LATE_REVIEWS_TABLE = "late_reviews"
 
 REVIEW_GRACE_DAYS = 7
@@ -35,12 +37,17 @@ REVIEW_GRACE_DAYS = 7
 _HOURS_PER_DAY = 24
 
 
+def _not_counted_yet(changes: Transaction, table: str, rows: DataFrame) -> DataFrame:
+    """Each of the rows once, unless the table has its ``row_pos`` from an earlier batch."""
+    return insert_absent(changes, table, rows.dropDuplicates(["row_pos"]), ["row_pos"])
+
+
 def _items_and_payments(landing: Landing) -> DataFrame:
     items = landing.extracts.keyed(ORDER_ITEMS, "shipping_limit_date").select(
         "row_pos", *ORDER_ITEMS.key, month_start("shipping_limit_date").alias("month")
     )
     payments = landing.extracts.keyed(PAYMENTS, "payment_value").select(
-        "order_id", F.zeroifnull("payment_value").alias("paid")
+        "row_pos", "order_id", F.zeroifnull("payment_value").alias("paid")
     )
     return union_all([items, payments])
 
@@ -50,29 +57,39 @@ def _add_revenue(changes: Transaction, batch: DataFrame) -> None:
 
     An order is remembered as item counts per month and sums paid, a few rows however large it is.
     """
-    items = keep_first(batch.where("paid IS NULL"), ORDER_ITEMS.key).drop("row_pos", "paid")
-    new_items = insert_absent(changes, COUNTED_ITEMS_TABLE, items, ORDER_ITEMS.key)
+    items = keep_first(batch.where("paid IS NULL"), ORDER_ITEMS.key).drop("paid")
+    payments = batch.where("paid IS NOT NULL").select("row_pos", "order_id", "paid")
+    writes = (
+        partial(insert_first, changes, COUNTED_ITEMS_TABLE, items, ORDER_ITEMS.key, "row_pos"),
+        partial(_not_counted_yet, changes, COUNTED_PAYMENTS_TABLE, payments),
+    )
     news = (
-        union_all([new_items, batch.where("paid IS NOT NULL")])
+        union_all(concurrently(changes.spark, writes))
         .groupBy("order_id", "month")
-        .agg(F.count("order_item_id").alias("items"), money_sum("paid").alias("paid"))
+        .agg(
+            sum_or_zero("sign").alias("items"),
+            F.count("paid").alias("payments"),
+            money_sum("paid").alias("paid"),
+        )
     )
-    known = changes.read(ORDER_MONTHS_TABLE) if changes.has(ORDER_MONTHS_TABLE) else news.limit(0)
     added = changes.append(ORDER_MONTHS_TABLE, news)
-    effects = _revenue_effects(having_key_in(known, added, ORDERS.key), added)
+    effects = _revenue_effects(changes.read_matching(ORDER_MONTHS_TABLE, added, ORDERS.key), added)
     add_to_totals(changes, MONTHLY_REVENUE_TABLE, effects, ["month"])
 
 
 def _revenue_effects(known: DataFrame, added: DataFrame) -> DataFrame:
-    """What the orders contribute to each month now, and with a minus what they did before."""
+    """What the ``known`` orders give each month, less what they gave before ``added``."""
     items, payment = F.col("sign") * F.col("items"), F.col("payment")
+    counts, of_order = ("items", "payments", "paid"), Window.partitionBy("order_id", "sign")
+    undone = {name: -F.col(name) for name in counts}
+    is_paid = F.sum("payments").over(of_order) > 0
     return (
         known.withColumn("sign", F.explode(F.lit([1, -1])))
-        .unionByName(added.withColumn("sign", F.lit(1)))
+        .unionByName(added.withColumns({"sign": F.lit(-1), **undone}))
         .groupBy("order_id", "sign", "month")
-        .agg(F.sum("items").alias("items"), F.sum("paid").alias("paid"))
+        .agg(*(F.sum(name).alias(name) for name in counts))
         # An order is down to one row per month here, so its window is small.
-        .withColumn("payment", F.sum("paid").over(Window.partitionBy("order_id", "sign")))
+        .withColumn("payment", F.when(is_paid, F.sum("paid").over(of_order)))
         .where("items > 0")
         .select(
             "month",
@@ -86,17 +103,16 @@ def _revenue_effects(known: DataFrame, added: DataFrame) -> DataFrame:
 
 def _monthly_revenue(published: Snapshot) -> DataFrame:
     has_paid_items = F.col("unpaid_items") < F.col("items")
-    return published.read(MONTHLY_REVENUE_TABLE).withColumn(
-        "revenue", F.when(has_paid_items, F.col("revenue"))
-    )
+    months = published.read(MONTHLY_REVENUE_TABLE).where("items > 0")
+    return months.withColumn("revenue", F.when(has_paid_items, F.col("revenue")))
 
 
 def _add_orders(changes: Transaction, exports: DataFrame) -> None:
     first = keep_first(exports, ORDERS.key).select(
-        "order_id", hour_start(PURCHASED).alias("hour_start")
+        "order_id", "row_pos", hour_start(PURCHASED).alias("hour_start")
     )
-    new_orders = insert_absent(changes, COUNTED_ORDERS_TABLE, first, ORDERS.key)
-    counts = new_orders.dropna().selectExpr("hour_start", "1L AS orders")
+    new_orders = insert_first(changes, COUNTED_ORDERS_TABLE, first, ORDERS.key, "row_pos")
+    counts = new_orders.dropna().selectExpr("hour_start", "sign AS orders")
     add_to_totals(changes, HOURLY_ORDERS_TABLE, counts, ["hour_start"])
 
 
@@ -123,7 +139,8 @@ def _answered_reviews(landing: Landing) -> DataFrame:
     )
 
 
-def _add_reviews(changes: Transaction, reviews: DataFrame) -> None:
+def _add_reviews(changes: Transaction, batch: DataFrame) -> None:
+    reviews = _not_counted_yet(changes, COUNTED_REVIEWS_TABLE, batch)
     is_late = F.datediff("extract_date", "answer_date") > REVIEW_GRACE_DAYS
     counted_score = F.when(is_late, 0).otherwise(F.col("review_score"))
     counts = reviews.select(

@@ -10,7 +10,7 @@ from itertools import combinations
 import pyarrow.parquet as pq
 
 from martlet.functions.values import AMOUNT, INTEGER, MISSING_TOKENS, TEXT, TIME
-from martlet.sources.catalog import Source
+from martlet.sources.catalog import ORDER_ITEMS, Source
 
 REQUIRED_HEADERS = {
     "reviews": {"order_id", "review_score"},
@@ -166,3 +166,22 @@ def page_rank(weights: dict[tuple, int], iterations: int) -> dict[Hashable, tupl
         for (node, neighbour), weight in arcs.items():
             scores[neighbour] += 0.85 * previous[node] * weight / strength[node]
     return {node: (strength[node], scores[node]) for node in strength}
+
+
+def first_uploaded_items(folder: str) -> list[dict]:
+    first = {}
+    for record in uploaded_records(folder, ORDER_ITEMS):
+        key = (record["order_id"], record["order_item_id"])
+        if None not in key:
+            first.setdefault(
+                key, {name: record[name] for name in (*ORDER_ITEMS.columns, "file_no")}
+            )
+    return list(first.values())
+
+
+def rejected_uploads(folder: str, source_name: str) -> list[int]:
+    return sorted(
+        upload["file_no"]
+        for upload in uploads_in(folder)
+        if upload["source_name"] == source_name and upload_verdict(upload)["status"] != "ok"
+    )

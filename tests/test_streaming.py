@@ -3,17 +3,41 @@
 from dataclasses import replace
 from datetime import date, datetime
 from itertools import count
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from martlet.cli import STREAMS
 from martlet.operators.sizing import scanned_bytes
+from martlet.plans.load import load_tables
+from martlet.plans.tables import DIM_ORDERS
 from martlet.sources.catalog import DELIVERED, ESTIMATED, SOURCES
+from martlet.sources.uploads import REJECTED_TABLE
 from martlet.streaming import alerts, loads, monitors
 from martlet.streaming import job as job_module
 from martlet.streaming.backfill import backfill
-from martlet.streaming.job import Landing, StreamJob
-from tests.support import assert_same_table, expected, tuples, write_extracts
+from martlet.streaming.job import Landing, StreamJob, UnfinishedBackfillError
+from tests import brute_force
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    expected,
+    extracts_of,
+    records,
+    tuples,
+    write_extracts,
+)
+
+STATEMENTS = {
+    "load_orders": "streamed_orders",
+    "maintain_fact": "fact_order_items",
+    "monitor_revenue": "live_monthly_revenue",
+    "monitor_orders": "hourly_orders",
+    "monitor_reviews": "daily_review_scores",
+    "alert_overdue": "overdue_orders",
+}
 
 
 @pytest.fixture
@@ -61,6 +85,68 @@ def test_a_batch_replayed_after_a_crash_counts_once(landing, warehouse, deliver)
     assert tuples(job.report(warehouse.snapshot())) == [(datetime(2023, 5, 1), 1, 1, 0, 15)]
 
 
+@pytest.mark.parametrize("job", STREAMS.values(), ids=STREAMS)
+def test_crashes_redeliveries_and_late_first_rows_change_no_result(
+    awkward_folder, landing, warehouse, job
+):
+    def deliver_half(half: int, name: str) -> None:
+        for feed in job.feeds:
+            rows = pq.read_table(f"{awkward_folder}/{feed.table_name}.parquet").sort_by(feed.order)
+            Path(landing.folder, feed.table_name).mkdir(parents=True, exist_ok=True)
+            part = rows[len(rows) // 2 :] if half else rows[: len(rows) // 2]
+            pq.write_table(part, f"{landing.folder}/{feed.table_name}/{name}.parquet")
+
+    deliver_half(1, "later rows")
+    with pytest.raises(StreamingQueryException, match="made-up loss"):
+        CrashingAfterPublishing(**vars(job)).catch_up(landing, warehouse)
+    for half, name in ((0, "earlier rows"), (0, "earlier rows again"), (1, "later rows again")):
+        deliver_half(half, name)
+    job.catch_up(landing, warehouse)
+
+    if job is loads.INGEST_ITEM_UPLOADS:
+        wanted = brute_force.first_uploaded_items(awkward_folder)
+        rejected = [row["file_no"] for row in records(warehouse.read(REJECTED_TABLE))]
+        assert sorted(rejected) == brute_force.rejected_uploads(awkward_folder, "order_items")
+    else:
+        wanted = expected(STATEMENTS[job.name], awkward_folder).to_pylist()
+    assert_same_rows(records(job.report(warehouse.snapshot())), wanted)
+
+
+def test_a_backlog_is_worked_off_in_bounded_batches(landing, warehouse, deliver):
+    for name in "abc":
+        deliver(orders=[{"order_id": name}])
+    loads.LOAD_ORDERS.catch_up(replace(landing, batch_bytes=1), warehouse)
+    assert warehouse.snapshot().version == warehouse.read(DIM_ORDERS.name).count() == 3
+
+
+def test_a_stopped_backfill_is_noticed_and_finishes_when_run_again(
+    awkward_folder, landing, warehouse
+):
+    job = monitors.MONITOR_ORDERS
+    with pytest.raises(StreamingQueryException, match="made-up loss"):
+        backfill(CrashingAfterPublishing(**vars(job)), awkward_folder, landing, warehouse)
+    with pytest.raises(UnfinishedBackfillError):
+        job.catch_up(landing, warehouse)
+    backfill(job, awkward_folder, landing, warehouse, deliveries=2)
+    assert_same_table(job.report(warehouse.snapshot()), expected("hourly_orders", awkward_folder))
+
+
+def test_the_order_stream_and_the_load_share_a_dimension(
+    spark, tmp_path, landing, warehouse, deliver
+):
+    def load(name: str) -> None:
+        orders = [{"order_id": name, "order_status": "loaded"}]
+        load_tables(extracts_of(spark, tmp_path / name, orders=orders), warehouse, DIM_ORDERS)
+
+    load("a")
+    deliver(orders=[{"order_id": name, "order_status": "streamed"} for name in "ab"])
+    loads.LOAD_ORDERS.catch_up(landing, warehouse)
+    load("c")
+    orders = loads.LOAD_ORDERS.report(warehouse.snapshot()).orderBy("order_id")
+    statuses = tuples(orders.select("order_status", "source_row_pos"))
+    assert statuses == [("loaded", None), ("streamed", 3), ("loaded", None)]
+
+
 def test_an_item_is_stored_at_once_and_completed_later(landing, warehouse, deliver):
     def fact_after(**tables) -> list[tuple]:
         deliver(**tables)
@@ -82,8 +168,8 @@ def test_a_long_running_job_keeps_its_tables_compact(landing, warehouse, deliver
     for status in ("first", "second", "third", "fourth"):
         deliver(orders=[{"order_id": name, "order_status": status} for name in ("a", status)])
         loads.LOAD_ORDERS.catch_up(landing, warehouse)
-        (table,) = warehouse.snapshot().tables.values()
-        assert len(table.all_folders) <= 2
+        for name, table in warehouse.snapshot().tables.items():
+            assert len(table.all_folders) <= 2 and table.folders[0].startswith(f"{name}/{1:010d}")
     orders = loads.LOAD_ORDERS.report(warehouse.snapshot()).select("order_id", "order_status")
     assert sorted(tuples(orders))[0] == ("a", "first")
     assert orders.count() == 5

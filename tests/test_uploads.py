@@ -1,7 +1,7 @@
 """Uploaded CSV files against a character-by-character parser."""
 
 from martlet.quality import uploads
-from martlet.sources.catalog import ORDER_ITEMS, REVIEWS
+from martlet.sources.catalog import REVIEWS
 from martlet.sources.uploads import REJECTED_TABLE, read_uploads
 from martlet.streaming.loads import query_stream_ingest_item_csv_files
 from tests import brute_force
@@ -28,12 +28,12 @@ def test_reviews_keep_their_text_and_place(spark, folder):
     assert_same_rows(records(reviews), brute_force.uploaded_records(folder, REVIEWS))
 
 
+def test_review_files_that_are_not_ingested_are_quarantined(spark, awkward_folder, warehouse):
+    uploads.ingest_review_uploads(read_uploads(spark, awkward_folder), warehouse)
+    rejected = [row["file_no"] for row in records(warehouse.read(uploads.REJECTED_REVIEWS_TABLE))]
+    assert rejected and sorted(rejected) == brute_force.rejected_uploads(awkward_folder, "reviews")
+
+
 def test_streamed_items_are_the_first_record_of_each_key(spark, folder):
-    first = {}
-    for record in brute_force.uploaded_records(folder, ORDER_ITEMS):
-        key = (record["order_id"], record["order_item_id"])
-        if None not in key:
-            columns = (*ORDER_ITEMS.columns, "file_no")
-            first.setdefault(key, {name: record[name] for name in columns})
     items = query_stream_ingest_item_csv_files(spark, folder)
-    assert_same_rows(records(items), list(first.values()))
+    assert_same_rows(records(items), brute_force.first_uploaded_items(folder))
