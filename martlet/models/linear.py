@@ -17,6 +17,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from martlet.errors import MartletError
 from martlet.functions.numbers import at_least_zero
 from martlet.operators.frames import from_records
 from martlet.operators.joins import lookup
@@ -31,6 +32,10 @@ _INTERCEPT = "intercept"
 _LINEAR_LIMIT = 30
 
 
+class MissingModelError(MartletError):
+    """A model is to be applied before it has been trained."""
+
+
 @dataclass(frozen=True)
 class Family:
     """The ``target`` that is fitted in place of a label, and the way back to a ``prediction``."""
@@ -86,6 +91,8 @@ class LinearModel:
 
     def predict(self, published: Snapshot, observations: DataFrame) -> DataFrame:
         """The ``key``, ``label`` and ``prediction`` of each example, from the stored model."""
+        if not published.has(f"{self.name}_weights"):
+            raise MissingModelError(f"no {self.name} model is stored in {published.location}")
         weights = dict(published.read(f"{self.name}_weights").collect())
         linear = F.lit(weights.pop(_INTERCEPT))
         for feature, weight in weights.items():

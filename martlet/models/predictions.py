@@ -96,35 +96,48 @@ ITEM_FREIGHT = LinearModel(
 )
 
 
-def predict_low_review(
-    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """The chance that each later order scores 2 or less, from its delivery and its sellers."""
+def review_observations(star: Star) -> DataFrame:
+    """What ``LOW_REVIEW`` sees of each item."""
     kept = ("order_id", "order_item_id", "seller_id", "order_status", PURCHASED)
-    observations = star.items(*kept, SHIPPED, DELIVERED, ESTIMATED, "review_score").select(
+    return star.items(*kept, SHIPPED, DELIVERED, ESTIMATED, "review_score").select(
         *kept,
         is_low_score().alias("label"),
         F.isnull(DELIVERED).alias("undelivered"),
         F.isnull(SHIPPED).alias("unshipped"),
         (seconds_between(ESTIMATED, DELIVERED) / SECONDS_PER_DAY).alias("delay_days"),
     )
-    scored = _train_and_score(LOW_REVIEW, observations, warehouse, cutoff)
-    return scored.selectExpr("order_id", "prediction AS low_probability", "label AS is_low")
 
 
-def predict_delivery_days(
-    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
-) -> DataFrame:
-    """The days until each later order arrives, from only what is known when it is placed."""
+def delivery_days() -> Column:
+    """The days from purchase to delivery; null if the delivery is unknown or comes first."""
+    return elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY
+
+
+def delivery_observations(star: Star) -> DataFrame:
+    """What ``DELIVERY_DAYS`` sees of each item."""
     kept = ("order_id", "order_item_id", "seller_id", *_STATES, PURCHASED)
     promised_days = seconds_between(PURCHASED, ESTIMATED) / SECONDS_PER_DAY
-    observations = star.items(*kept, DELIVERED, ESTIMATED).select(
+    return star.items(*kept, DELIVERED, ESTIMATED).select(
         *kept,
-        (elapsed_seconds(PURCHASED, DELIVERED) / SECONDS_PER_DAY).alias("label"),
+        delivery_days().alias("label"),
         _route().alias("route"),
         _if_plausible(promised_days, up_to=365).alias("promised_days"),
     )
-    scored = _train_and_score(DELIVERY_DAYS, observations, warehouse, cutoff)
+
+
+def predict_low_review(
+    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The chance that each later order scores 2 or less, from its delivery and its sellers."""
+    scored = _train_and_score(LOW_REVIEW, review_observations(star), warehouse, cutoff)
+    return scored.selectExpr("order_id", "prediction AS low_probability", "label AS is_low")
+
+
+def predict_delivery_days(
+    star: Star, warehouse: Warehouse, cutoff: date = DEFAULT_CUTOFF
+) -> DataFrame:
+    """The days until each later order arrives, from only what is known when it is placed."""
+    scored = _train_and_score(DELIVERY_DAYS, delivery_observations(star), warehouse, cutoff)
     return scored.selectExpr("order_id", "prediction AS predicted_days", "label AS actual_days")
 
 
@@ -172,7 +185,8 @@ def _train_and_score(
         if model.family is LOGISTIC:
             publish_quality(changes, model.name, ranking_report(scored))
         else:
-            publish_quality(changes, model.name, error_report(earlier, scored))
+            examples = earlier.select(*model.key, "label").distinct()
+            publish_quality(changes, model.name, error_report(examples, scored))
     return scored
 
 

@@ -2,17 +2,15 @@
 
 import logging
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from martlet.functions.numbers import ratio, sum_or_zero
+from martlet.operators.ordered import running_totals, slice_by_range
 from martlet.storage.warehouse import Transaction
 
 log = logging.getLogger(__name__)
 
-# Probabilities are ranked to this many decimals, which bounds the list that one task accumulates.
-_RANKED_DECIMALS = 4
-
 
 def quality_table(model_name: str) -> str:
     """The table that holds a model's report."""
@@ -33,7 +31,7 @@ def error_report(training: DataFrame, scored: DataFrame) -> DataFrame:
     def mean_error(guess: str) -> Column:
         return F.avg(F.abs(F.col(guess) - label))
 
-    median = training.agg(F.percentile_approx(label, 0.5)).scalar()
+    median = _median(training.select(label.alias("value")).dropna()).scalar()
     return scored.withColumn("median", median).agg(
         F.count(label).alias("examples"),
         mean_error("prediction").alias("mean_absolute_error"),
@@ -45,12 +43,22 @@ def ranking_report(scored: DataFrame) -> DataFrame:
     """The area under the ROC curve of the probability ``prediction`` for the boolean ``label``."""
     label, positives, negatives = F.col("label"), F.col("positives"), F.col("negatives")
     pairs = F.sum(positives).cast("double") * F.sum(negatives)
+    levels = scored.groupBy("prediction").agg(
+        F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives")
+    )
+    beaten = F.col("running_negatives") - negatives / 2
+    sliced = slice_by_range(levels, "prediction")
+    return running_totals(sliced, [], ["prediction"], "negatives").agg(
+        sum_or_zero(positives + negatives).alias("examples"),
+        ratio(F.sum(positives * beaten), pairs).alias("area_under_roc"),
+    )
+
+
+def _median(values: DataFrame) -> DataFrame:
+    """The middle ``value``, or the mean of the two in the middle."""
+    histogram = slice_by_range(values.groupBy("value").count(), "value")
     return (
-        scored.groupBy(F.round("prediction", _RANKED_DECIMALS).alias("level"))
-        .agg(F.count_if(label).alias("positives"), F.count_if(~label).alias("negatives"))
-        .withColumn("beaten", F.sum(negatives).over(Window.orderBy("level")) - negatives / 2)
-        .agg(
-            sum_or_zero(positives + negatives).alias("examples"),
-            ratio(F.sum(positives * F.col("beaten")), pairs).alias("area_under_roc"),
-        )
+        running_totals(histogram, [], ["value"], "count")
+        .where("total_count BETWEEN 2 * (running_count - count) AND 2 * running_count")
+        .agg(F.avg("value"))
     )

@@ -7,6 +7,12 @@ mean confidence of the rules that lead to it from their products, plus that popu
 A product that no rule leads to scores by popularity alone. So the exact best products of a buyer
 are found among their rules' targets and the most popular products they lack, without scoring every
 product for every buyer.
+
+A best seller has many buyers and many rules, and following them all would cost the one times the
+other. So a long list of rules is followed only to some depth, the most appealing first, and what it
+names is scored exactly. The next rule then bounds the score of every other product. Only buyers for
+whom that bound is too high are scored again, at a greater depth. This is the threshold algorithm of
+Fagin, Lotem and Naor, "Optimal Aggregation Algorithms for Middleware" (2001).
 """
 
 from datetime import date
@@ -15,6 +21,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from martlet.functions.columns import all_present
 from martlet.functions.numbers import ratio
 from martlet.models.quality import publish_quality
 from martlet.operators.frames import union_all
@@ -31,11 +38,12 @@ from martlet.storage.warehouse import Warehouse
 RECOMMENDATIONS_TABLE = "recommendations"
 DEFAULT_CUTOFF = date(2023, 10, 1)
 
-# A product's confidences add up to less than 1, so it has fewer than 1 / MIN_CONFIDENCE rules.
-MIN_CONFIDENCE = 0.02
 # Imagined joint purchases with no product in particular, which keep thin evidence weak.
 CONFIDENCE_PRIOR = 10
 
+# The first round follows this many rules per product that is wanted, and each later one more.
+FIRST_DEPTH_FACTOR, _DEEPENING = 3, 8
+
 _RANKS_PER_ROW = 1_024
 
 
@@ -65,13 +73,14 @@ def recommend_products(
     rules = lookup(lookup(rules, ranks, ["item"]), ranks.toDF("target", "target_rank"), ["target"])
 
     def recommend() -> DataFrame:
-        best = _best_products(owned, popularity, length, rules)
+        best = best_by_rules(owned, popularity, rules.drop("item", "target"), length)
         columns = ("customer_unique_id", "position", "product_id", "score")
         return changes.replace(RECOMMENDATIONS_TABLE, best.toDF(*columns))
 
     def recommend_by_popularity() -> DataFrame:
         returning = having_key_in(owned, later, ["buyer"])
-        return materialize(_best_products(returning, popularity, length))
+        buyers = returning.groupBy("buyer").agg((F.count("*") + length).alias("n_popular"))
+        return materialize(_best(_candidates(returning, buyers), popularity, length))
 
     with warehouse.transaction() as changes:
         stored, baseline = concurrently(warehouse.spark, [recommend, recommend_by_popularity])
@@ -87,11 +96,8 @@ def _rules(history: DataFrame) -> DataFrame:
         "node AS item", "neighbour AS target", "shared - 1 AS repeats"
     )
     totals = links.groupBy("item").agg((F.sum("repeats") + CONFIDENCE_PRIOR).alias("total"))
-    return (
-        lookup(links, totals, ["item"])
-        .select("item", "target", ratio("repeats", "total").alias("confidence"))
-        .where(F.col("confidence") >= MIN_CONFIDENCE)
-    )
+    confidence = ratio("repeats", "total").alias("confidence")
+    return lookup(links, totals, ["item"]).select("item", "target", confidence)
 
 
 def _popularity(owned: DataFrame) -> DataFrame:
@@ -104,26 +110,100 @@ def _popularity(owned: DataFrame) -> DataFrame:
     )
 
 
-def _best_products(
-    owned: DataFrame, popularity: DataFrame, length: int, rules: DataFrame | None = None
+def best_by_rules(
+    owned: DataFrame, popularity: DataFrame, rules: DataFrame, length: int
 ) -> DataFrame:
-    """Each buyer's highest scoring products that they do not own; without rules, by popularity."""
-    buyers = owned.groupBy("buyer").agg(F.count("*").alias("owns"))
-    evidence = [
-        owned.withColumn("is_owned", F.lit(True)),
-        _popular_enough(buyers, length).withColumn("affinity", F.lit(0.0)),
-    ]
-    if rules is not None:
-        followed = lookup(lookup(owned, buyers, ["buyer"]), rules, ["rank"], "inner")
-        evidence.append(
-            followed.selectExpr("buyer", "target_rank AS rank", "confidence / owns AS affinity")
+    """The ``position``, ``item`` and ``score`` of each buyer's best products that they do not own.
+
+    ``owned`` has a ``buyer`` and a product's ``rank``, ``popularity`` each rank's ``item`` and
+    ``share``, and ``rules`` lead from a ``rank`` to a ``target_rank`` with a ``confidence``.
+    """
+    shares = popularity.selectExpr("rank AS target_rank", "share")
+    order = [F.desc("appeal"), "target_rank"]
+    rules = lookup(rules, shares, ["target_rank"]).selectExpr(
+        "rank", "target_rank", "confidence", "confidence + share AS appeal", "1 AS rules"
+    )
+    rules = materialize(
+        running_totals(slice_by_range(rules, "rank", *order), ["rank"], order, "rules")
+    )
+
+    settled, depth = [], FIRST_DEPTH_FACTOR * length
+    while True:
+        best, unsure = _best_to_depth(owned, popularity, rules, length, depth)
+        if unsure.isEmpty():
+            return union_all([*settled, best])
+        settled.append(lookup(best, unsure, ["buyer"], "left_anti"))
+        owned, depth = materialize(having_key_in(owned, unsure, ["buyer"])), depth * _DEEPENING
+
+
+def _best_to_depth(
+    owned: DataFrame, popularity: DataFrame, rules: DataFrame, length: int, depth: int
+) -> tuple[DataFrame, DataFrame]:
+    """The best products that rules up to ``depth`` name, and the buyers who may have better."""
+    place, is_cut = F.col("running_rules"), F.col("is_cut")
+    # What an unnamed product can get from one owned product: its next rule, or its share alone.
+    share = popularity.where(F.col("rank") == depth + 1).agg(
+        F.zeroifnull(F.max("share"))
+    ).first()[0]
+    ends = rules.where(place == depth + 1).select("rank", "appeal", "total_rules")
+    holdings = lookup(owned, ends, ["rank"])
+    # Whoever owns so much that exact scores would cost more than all the rules follows them all.
+    pays_to_cut = F.sum("total_rules") > F.count("appeal") * F.count("*") * depth
+    buyers = materialize(
+        holdings.groupBy("buyer").agg(
+            F.count("*").alias("owns"),
+            F.when(pays_to_cut, F.avg(F.greatest("appeal", F.lit(share)))).alias("bound"),
+            F.greatest(F.count("*") + length, F.when(pays_to_cut, depth)).alias("n_popular"),
         )
-    candidates = (
-        union_all(evidence)
+    )
+    holdings = lookup(holdings, buyers, ["buyer"]).select(
+        "buyer", "rank", "owns", all_present("appeal", "bound").alias("is_cut")
+    )
+    cut = holdings.where(is_cut)
+
+    def followed(starts: DataFrame, some_rules: DataFrame, key: list[str]) -> DataFrame:
+        reached = lookup(starts, some_rules, key, "inner")
+        return reached.selectExpr("buyer", "target_rank AS rank", "confidence / owns AS affinity")
+
+    named = followed(cut, rules.where(place <= depth), ["rank"]).drop("affinity")
+    candidates = materialize(
+        _candidates(owned, buyers, followed(holdings.where(~is_cut), rules, ["rank"]), named)
+    )
+    pairs = lookup(candidates.selectExpr("buyer", "rank AS target_rank"), cut, ["buyer"], "inner")
+    affinities = (
+        candidates.unionByName(followed(pairs, rules, ["rank", "target_rank"]))
+        .groupBy("buyer", "rank")
+        .agg(F.sum("affinity").alias("affinity"))
+    )
+    best = materialize(_best(affinities, popularity, length))
+    last = best.where(F.col("position") == length)
+    unsure = buyers.join(last, "buyer", "left").where(F.col("bound") > F.zeroifnull("score"))
+    return best, materialize(unsure.select("buyer"))
+
+
+def _candidates(owned: DataFrame, buyers: DataFrame, *evidence: DataFrame) -> DataFrame:
+    """The ``affinity`` of the products in ``evidence`` or a buyer's ``n_popular``, unless owned.
+
+    The popular ranks are listed in runs, so that a reseller's long list is never a single row.
+    """
+    needed, first = F.col("n_popular"), F.col("first_rank")
+    popular = buyers.withColumn(
+        "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
+    ).select(
+        "buyer",
+        F.explode(F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), needed))).alias("rank"),
+        F.lit(0.0).alias("affinity"),
+    )
+    return (
+        union_all([owned.withColumn("is_owned", F.lit(True)), popular, *evidence])
         .groupBy("buyer", "rank")
-        .agg(F.sum("affinity").alias("affinity"), F.count("is_owned").alias("owned"))
+        .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
+        .drop("owned")
     )
+
+
+def _best(candidates: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
     ranking = Window.partitionBy("buyer").orderBy(F.desc("score"), "rank")
     return (
         lookup(candidates, popularity, ["rank"], "inner")
@@ -133,18 +213,6 @@ def _best_products(
     )
 
 
-def _popular_enough(buyers: DataFrame, length: int) -> DataFrame:
-    """Per buyer, enough of the highest ranks to leave ``length`` products that they do not own.
-
-    The ranks are listed in runs, so that a reseller's long list is never held in a single row.
-    """
-    needed, first = F.col("owns") + length, F.col("first_rank")
-    last = F.least(first + (_RANKS_PER_ROW - 1), needed)
-    return buyers.withColumn(
-        "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
-    ).select("buyer", F.explode(F.sequence(first, last)).alias("rank"))
-
-
 def _hit_report(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
     offers = union_all(
         products.withColumn("by_model", F.lit(products is recommended))

@@ -1,6 +1,7 @@
 """Models: accuracy on held-out data, no leaks from the future, and sane output on dirty data."""
 
 import math
+import random
 import shutil
 from bisect import bisect_left, bisect_right
 from collections import Counter, defaultdict
@@ -13,12 +14,13 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
-from martlet.models import forecast, predictions, recommendations, segments
+from martlet.models import forecast, predictions, recommendations, scoring, segments
 from martlet.models.quality import quality_table
-from martlet.plans.star import Star
+from martlet.plans.star import DerivedStar, Star
 from martlet.sources.catalog import DELIVERED, PURCHASED
+from martlet.sources.extracts import Extracts
 from tests import brute_force
-from tests.support import expected, records, write_extracts
+from tests.support import expected, records, tuples, write_extracts
 
 CUTOFF = datetime(2023, 10, 1)
 PREDICTIONS = {
@@ -50,25 +52,30 @@ def assert_beats_median(pairs: list[tuple], training: list[float], factor: float
     baseline = fmean(abs(guess - actual) for _, actual in known)
     assert error <= factor * baseline
     wanted = {"examples": len(known), "mean_absolute_error": error, "baseline_error": baseline}
-    assert report == pytest.approx(wanted, rel=0.01)
+    assert report == pytest.approx(wanted, rel=1e-9)
 
 
-def test_low_reviews_are_ranked_above_the_others(spark, large_folder, warehouse):
-    scored = records(predictions.predict_low_review(Star.derived(spark, large_folder), warehouse))
+def area_under_roc(scored: list[dict]) -> float:
     low = [row["low_probability"] for row in scored if row["is_low"]]
     fine = sorted(row["low_probability"] for row in scored if row["is_low"] is False)
-    area = fmean(bisect_left(fine, p) + bisect_right(fine, p) for p in low) / 2 / len(fine)
+    return fmean(bisect_left(fine, p) + bisect_right(fine, p) for p in low) / 2 / len(fine)
+
+
+def test_low_reviews_are_ranked_above_the_others(spark, large_folder, warehouse):
+    scored = records(predictions.predict_low_review(Star.derived(spark, large_folder), warehouse))
+    area = area_under_roc(scored)
     assert area >= 0.75
-    assert report_of(warehouse, "low_review")["area_under_roc"] == pytest.approx(area, abs=1e-3)
+    assert report_of(warehouse, "low_review")["area_under_roc"] == pytest.approx(area, abs=1e-12)
 
 
 def test_delivery_predictions_beat_the_median(spark, large_folder, warehouse):
     star = Star.derived(spark, large_folder)
     scored = records(predictions.predict_delivery_days(star, warehouse))
+    with_items = set(expected("order_dataset", large_folder)["order_id"].to_pylist())
     training = [
         (row[DELIVERED] - row[PURCHASED]).total_seconds() / 86_400
         for row in split_at_cutoff("dim_orders_context", large_folder)[0]
-        if row[DELIVERED] and row[DELIVERED] >= row[PURCHASED]
+        if row["order_id"] in with_items and row[DELIVERED] and row[DELIVERED] >= row[PURCHASED]
     ]
     pairs = [(row["predicted_days"], row["actual_days"]) for row in scored]
     assert_beats_median(pairs, training, 0.8, report_of(warehouse, "delivery_days"))
@@ -111,6 +118,28 @@ def test_every_later_example_is_predicted_without_its_outcome(
     assert again == pytest.approx({key_of(row): row[column] for row in rows}, rel=1e-9)
 
 
+def test_stored_models_score_later_orders_well(spark, large_folder):
+    scored = records(scoring.query_score_new_orders(spark, large_folder))
+    assert area_under_roc(scored) >= 0.75
+    known = [row for row in scored if row["actual_days"] is not None]
+    best_guess = median(row["actual_days"] for row in known)
+    error = fmean(abs(row["predicted_days"] - row["actual_days"]) for row in known)
+    assert error <= 0.8 * fmean(abs(best_guess - row["actual_days"]) for row in known)
+
+
+def test_scoring_keeps_models_and_first_predictions(spark, awkward_folder, warehouse):
+    extracts = Extracts.from_parquet(spark, awkward_folder)
+    early, star = DerivedStar(extracts.before(date(2023, 7, 1))), DerivedStar(extracts)
+    scoring.train_order_models(early, warehouse)
+    models = warehouse.snapshot().tables
+    first, second, repeat = (
+        tuples(scoring.score_new_orders(seen, warehouse)) for seen in (early, star, star)
+    )
+    assert set() < set(first) < set(second) == set(repeat)
+    assert len({row[0] for row in repeat}) == len(repeat) and None not in sum(repeat, ())
+    assert all(warehouse.snapshot().tables[name] == table for name, table in models.items())
+
+
 def test_the_forecast_tracks_daily_totals(spark, large_folder, warehouse):
     rows = records(forecast.forecast_daily_orders(Star.derived(spark, large_folder), warehouse))
     errors = Counter()
@@ -196,8 +225,7 @@ def test_recommendations_are_the_best_of_all_products_that_a_buyer_lacks(spark,
         for product in products:
             for target, count in repeats[product].items():
                 confidence = count / (repeats[product].total() + recommendations.CONFIDENCE_PRIOR)
-                if confidence >= recommendations.MIN_CONFIDENCE:
-                    scores[target] += confidence / len(products)
+                scores[target] += confidence / len(products)
         lacking = {product: score for product, score in scores.items() if product not in products}
         best, rows = sorted(lacking.values(), reverse=True)[:10], lists[buyer]
         assert [row["position"] for row in rows] == list(range(1, len(best) + 1))
@@ -205,6 +233,36 @@ def test_recommendations_are_the_best_of_all_products_that_a_buyer_lacks(spark,
         assert [lacking.pop(row["product_id"]) for row in rows] == pytest.approx(best)
 
 
+def test_long_lists_of_rules_are_followed_only_as_deep_as_needed(spark, monkeypatch):
+    # Three best sellers lead to all other products. Buyers 0 to 2 have one of them, the rest two.
+    draw, ranks = random.Random(1), range(1, 401)
+    shares = {rank: 1e-4 / rank for rank in ranks}
+    rules = {(hub, rank): draw.random() / 400 for hub in (1, 2, 3) for rank in ranks if rank != hub}
+    baskets = [(1,), (2,), (3, 50), (1, 2), (1, 3), (2, 3)]
+    buyers_by_round, best_to_depth = [], recommendations._best_to_depth
+
+    def watched(owned, *others):
+        buyers_by_round.append({buyer for buyer, _ in tuples(owned.select("buyer", "rank"))})
+        return best_to_depth(owned, *others)
+
+    monkeypatch.setattr(recommendations, "_best_to_depth", watched)
+    holdings = [(buyer, rank) for buyer, basket in enumerate(baskets) for rank in basket]
+    best = recommendations.best_by_rules(
+        spark.createDataFrame(holdings, ["buyer", "rank"]),
+        spark.createDataFrame([(n, n, shares[n]) for n in ranks], ["item", "rank", "share"]),
+        spark.createDataFrame(
+            [(*pair, value) for pair, value in rules.items()], ["rank", "target_rank", "confidence"]
+        ),
+        length=5,
+    )
+    found = tuples(best.orderBy("position").select("buyer", "item"))
+    for buyer, basket in enumerate(baskets):
+        scores = {n: shares[n] + fmean(rules.get((own, n), 0) for own in basket) for n in ranks}
+        wanted = sorted(set(ranks) - set(basket), key=scores.get, reverse=True)[:5]
+        assert [item for who, item in found if who == buyer] == wanted
+    assert buyers_by_round[1] == {3, 4, 5}
+
+
 def test_segments_are_compact_in_the_standardized_measures(spark, folder, warehouse):
     rows = records(segments.cluster_buyers(Star.derived(spark, folder), warehouse))
     buyers = {row["customer_unique_id"]: row for row in expected("rfm_scores", folder).to_pylist()}
