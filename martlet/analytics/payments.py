@@ -14,6 +14,7 @@ from martlet.operators.ordered import SLICE, running_totals
 from martlet.plans.rollups import order_details
 from martlet.plans.star import DerivedStar, Star
 from martlet.sources.extracts import Extracts
+from martlet.storage.scratch import materialize
 
 _ITEM = ("order_id", "order_item_id", "seller_id")
 
@@ -54,12 +55,16 @@ def allocated_revenue_by_seller(star: Star) -> DataFrame:
 
 def _allocated_items(star: Star) -> DataFrame:
     run_no = whole_quotient("order_item_id", F.lit(_ITEMS_PER_RUN))
-    weighed = star.items(*_ITEM, "price", "freight_value", "payment_value").select(
-        *_ITEM,
-        "payment_value",
-        F.pmod(F.hash(run_no), _SLICES_PER_ORDER).alias(SLICE),
-        (at_least_zero(_charge()) * 100).cast("bigint").alias("cents"),
-        F.lit(1).alias("units"),
+    amounts = ("price", "freight_value", "payment_value")
+    weighed = materialize(
+        star.items_with_order_value("payment_value", *_ITEM, *amounts).select(
+            *_ITEM,
+            "payment_value",
+            "order_value",
+            F.pmod(F.hash(run_no), _SLICES_PER_ORDER).alias(SLICE),
+            (at_least_zero(_charge()) * 100).cast("bigint").alias("cents"),
+            F.lit(1).alias("units"),
+        )
     )
     shares = running_totals(weighed, ["order_id"], ["order_item_id"], "cents", "units").selectExpr(
         "*",
@@ -68,7 +73,7 @@ def _allocated_items(star: Star) -> DataFrame:
         "IF(total_cents > 0, total_cents, total_units) AS whole",
     )
     weight, so_far, whole = F.col("weight"), F.col("so_far"), F.col("whole")
-    paid = (F.col("payment_value") * 100).cast("bigint")
+    paid = (F.col("order_value") * 100).cast("bigint")
     cents = multiply_divide(paid, so_far, whole) - multiply_divide(paid, so_far - weight, whole)
     return shares.withColumns(
         {

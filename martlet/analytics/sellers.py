@@ -72,12 +72,12 @@ def _sales_by_seller(star: Star) -> DataFrame:
     ids = ("seller_id", "order_id", "product_id")
     is_late = F.col(SHIPPED) > F.col("shipping_limit_date")
     groups = (
-        star.items(*ids, "price", "review_score", "shipping_limit_date", SHIPPED)
+        star.items_with_order_value("review_score", *ids, "price", "shipping_limit_date", SHIPPED)
         .groupingSets([("seller_id", "order_id"), ("seller_id", "product_id")], *ids)
         .agg(
             F.count("*").alias("items"),
             F.sum("price").alias("price"),
-            F.max("review_score").alias("score"),
+            F.max("order_value").alias("score"),
             F.count(is_late).alias("timed"),
             F.count_if(is_late).alias("late"),
         )

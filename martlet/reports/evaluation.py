@@ -1,16 +1,18 @@
 """Ad hoc SQL over the star, and marking such SQL against the trusted questions.
 
 An assistant that turns questions into SQL is judged by its answers, not by its wording: a candidate
-is correct if it returns the trusted answer's rows, whatever its column names and row order.
+is correct if it returns the trusted answer's rows, whatever its column names. Where the question
+asks for an order, its rows must also come in that order, though ties and nulls may stand anywhere.
 """
 
 import json
+import re
 from collections.abc import Sequence
 from dataclasses import asdict, dataclass
 from functools import partial
 
 from py4j.protocol import Py4JJavaError
-from pyspark.errors import PySparkException
+from pyspark.errors import AnalysisException, PySparkException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DateType, NumericType, StructField, TimestampType
@@ -18,9 +20,10 @@ from pyspark.sql.types import DateType, NumericType, StructField, TimestampType
 from martlet.errors import MartletError
 from martlet.functions.numbers import sum_or_zero
 from martlet.operators.frames import from_records, union_all
+from martlet.plans.load import load_temporary
 from martlet.plans.star import Star
 from martlet.plans.tables import FACT, TABLES
-from martlet.reports.questions import QUESTIONS
+from martlet.reports.questions import QUESTIONS, Question
 from martlet.session import concurrently
 from martlet.storage.files import Files
 from martlet.storage.scratch import materialize
@@ -30,22 +33,30 @@ _COMPARED_NUMBER = "decimal(38,4)"
 # Spark rounds a mean of amounts to this scale. Others are rounded likewise first, to fall alike.
 _DECIMAL_MEAN_SCALE = 6
 _MARKS_SCHEMA = """
-    candidate STRING, question_no INT, verdict STRING, expected_rows BIGINT, returned_rows BIGINT,
-    matching_rows BIGINT, score DOUBLE, detail STRING
+    candidate_no BIGINT, candidate STRING, question_no INT, verdict STRING, expected_rows BIGINT,
+    returned_rows BIGINT, matching_rows BIGINT, score DOUBLE, detail STRING
 """
+# The SQLSTATE classes that blame a statement: unsupported features, cardinality violations, data
+# exceptions, syntax errors, and errors that it raises itself.
+_STATEMENT_FAULTS = ("0A", "21", "22", "42", "P0")
 
+_FINAL_SEMICOLON = r";(?:[\s;]|--[^\n]*$|/\*(?:(?!\*/).)*\*/)*\Z"
+# Ways to reach tables or code that a parsed plan does not list as relations.
+_INDIRECT_ACCESS = r"UnresolvedIdentifier|'(?:try_)?reflect\(|'java_method\("
 
-class UnknownQuestionError(MartletError):
-    """A candidate is offered for a question that does not exist."""
+
+class ForeignReadError(MartletError):
+    """A query reads something other than the five star tables."""
 
 
 @dataclass(frozen=True)
 class Candidate:
     """A Spark SQL query, offered under ``name`` as the answer to one of the questions."""
 
-    name: str
-    question_no: int
-    sql: str
+    name: str | None
+    question_no: int | None
+    sql: str | None
+    candidate_no: int | None = None
 
 
 @dataclass(frozen=True)
@@ -59,52 +70,74 @@ class _Mark:
 
 
 def read_candidates(spark: SparkSession, path: str) -> list[Candidate]:
-    """The candidates in a JSON list of objects with ``name``, ``question_no`` and ``sql``."""
-    return [Candidate(**entry) for entry in json.loads(Files(spark, path).read_text(path))]
+    """The candidates in a Parquet table, or in a ``.json`` list of objects with their fields.
+
+    They are collected, since each is a statement that this session has to plan.
+    """
+    if path.endswith(".json"):
+        return [Candidate(**entry) for entry in json.loads(Files(spark, path).read_text(path))]
+    table = spark.read.parquet(path).select("name", "question_no", "sql_text", "candidate_no")
+    return [Candidate(*row) for row in table.collect()]
 
 
 def run_sql(spark: SparkSession, star: Star, sql: str) -> DataFrame:
     """The result of one query that names star tables. Nothing is left registered in the session.
 
-    The query runs in brackets, where a command is a syntax error. That keeps a stray ``DROP`` or
-    ``INSERT`` from running, but it is no sandbox: a query can read whatever the session can.
+    The query runs in brackets, where a command is a syntax error, and one that names other tables
+    or files raises ``ForeignReadError``. That guards against mistakes, but it is no sandbox.
     """
+    parsed = spark._jsparkSession.sessionState().sqlParser().parsePlan(sql).toString()
+    named = set(re.findall(r"'UnresolvedRelation \[(.*?)\]", parsed))
+    defined = {name for names in re.findall(r"CTE \[(.*?)\]", parsed) for name in names.split(", ")}
+    foreign = set(map(str.lower, named)) - {*map(str.lower, defined), *(t.name for t in TABLES)}
+    if foreign or re.search(_INDIRECT_ACCESS, parsed, re.IGNORECASE):
+        raise ForeignReadError(f"the query reads {', '.join(sorted(foreign)) or 'indirectly'}")
+
     used = {FACT, *(table for table in TABLES if table.name in sql.lower())}
     frames = {table.name: star.table(table) for table in used}
     definitions = ", ".join(f"{name} AS (SELECT * FROM {{{name}}})" for name in frames)
-    body = sql.strip().rstrip(";").replace("{", "{{").replace("}", "}}")
+    body = re.sub(_FINAL_SEMICOLON, "", sql, flags=re.MULTILINE | re.DOTALL)
+    body = body.replace("{", "{{").replace("}", "}}")
     return spark.sql(f"WITH {definitions} (\n{body}\n)", **frames)
 
 
 def evaluate_candidates(
     spark: SparkSession, star: Star, candidates: Sequence[Candidate]
 ) -> DataFrame:
-    """One mark per candidate. A candidate that cannot run is marked, and never fails the job.
+    """One mark per candidate. One that cannot run is marked; a failure of the cluster is raised.
 
-    ``verdict`` is correct, wrong_rows, wrong_columns or failed. ``score`` gives partial credit: the
-    harmonic mean of the share of trusted rows found and the share of returned rows that are right.
+    ``verdict`` is correct, wrong_order, wrong_rows, wrong_columns, failed or unknown_question.
+    ``score`` gives partial credit: the harmonic mean of the share of trusted rows found and the
+    share of returned rows that are right, and one half for the right rows in a wrong order.
     """
-    numbers = sorted({candidate.question_no for candidate in candidates})
-    if unknown := [number for number in numbers if number not in QUESTIONS]:
-        raise UnknownQuestionError(f"there are no questions {unknown}")
+    numbers = sorted(QUESTIONS.keys() & {candidate.question_no for candidate in candidates})
 
     def trusted_answer(number: int) -> DataFrame:
         return materialize(QUESTIONS[number].answer(star))
 
     answers = dict(zip(numbers, concurrently(spark, (partial(trusted_answer, n) for n in numbers))))
 
-    def marked(candidate: Candidate) -> dict:
+    def mark(number: int | None, sql: str | None) -> _Mark:
+        if number not in answers:
+            return _Mark("unknown_question")
         try:
-            mark = _compare(answers[candidate.question_no], run_sql(spark, star, candidate.sql))
+            return _compare(QUESTIONS[number], answers[number], run_sql(spark, star, sql or ""))
+        except ForeignReadError as error:
+            return _Mark("failed", detail=str(error))
         except (PySparkException, Py4JJavaError) as error:
-            mark = _Mark("failed", detail=_cause_of(error))
-        return {"candidate": candidate.name, "question_no": candidate.question_no, **asdict(mark)}
+            if not (fault := _fault_of_statement(error)):
+                raise
+            return _Mark("failed", detail=fault)
+
+    def marked(candidate: Candidate) -> dict:
+        verdict = mark(candidate.question_no, candidate.sql)
+        return {**asdict(candidate), "candidate": candidate.name, **asdict(verdict)}
 
     marks = concurrently(spark, (partial(marked, candidate) for candidate in candidates))
     return from_records(spark, marks, _MARKS_SCHEMA)
 
 
-def _compare(expected: DataFrame, returned: DataFrame) -> _Mark:
+def _compare(question: Question, expected: DataFrame, returned: DataFrame) -> _Mark:
     """Compares the two as multisets in Spark, since a wrong candidate may return the whole fact."""
     width = len(expected.columns)
     if len(returned.columns) != width:
@@ -120,9 +153,18 @@ def _compare(expected: DataFrame, returned: DataFrame) -> _Mark:
         .agg(sum_or_zero("wanted"), sum_or_zero("given"), sum_or_zero(F.least("wanted", "given")))
         .first()
     )
-    if wanted == given == matching:
-        return _Mark("correct", wanted, given, matching, score=1.0)
-    return _Mark("wrong_rows", wanted, given, matching, score=2 * matching / (wanted + given))
+    if not wanted == given == matching:
+        return _Mark("wrong_rows", wanted, given, matching, score=2 * matching / (wanted + given))
+    if question.is_ordered and not _is_in_order(question, returned.toDF(*cells)):
+        return _Mark("wrong_order", wanted, given, matching, score=0.5)
+    return _Mark("correct", wanted, given, matching, score=1.0)
+
+
+def _is_in_order(question: Question, answer: DataFrame) -> bool:
+    """Only asked of an answer with the trusted rows, which are one per month, score or state."""
+    column = answer.columns[-1 if question.is_ranking else 0]
+    values = answer.select(column).toArrow()[column].drop_null().to_pylist()
+    return values == sorted(values, reverse=question.is_ranking)
 
 
 def _comparable(answer: DataFrame) -> DataFrame:
@@ -140,6 +182,18 @@ def _comparable(answer: DataFrame) -> DataFrame:
     return answer.withColumns({field.name: as_text(field) for field in answer.schema})
 
 
-def _cause_of(error: Exception) -> str:
-    condition = error.getCondition() if isinstance(error, PySparkException) else None
-    return condition or type(error).__name__
+def _fault_of_statement(error: Exception) -> str | None:
+    """The name of the error, if the statement is to blame for it and not the cluster or storage."""
+    state = re.search(r"SQLSTATE: (\w\w)", str(error))
+    if isinstance(error, AnalysisException) or (state and state[1] in _STATEMENT_FAULTS):
+        condition = re.search(r"\[([A-Z_][A-Z0-9_.]+)\]", str(error))
+        return condition[1] if condition else type(error).__name__
+    return None
+
+
+def query_evaluate_candidate_queries(spark: SparkSession, folder: str) -> DataFrame:
+    """The mark of every attempt in the folder's ``candidate_queries``, over the loaded star."""
+    candidates = read_candidates(spark, f"{folder}/candidate_queries.parquet")
+    return evaluate_candidates(
+        spark, Star.stored(load_temporary(spark, folder, *TABLES)), candidates
+    )

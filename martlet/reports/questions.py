@@ -25,6 +25,12 @@ class Question:
     wording: str
     answer: Report
     is_ranking: bool = False
+    is_series: bool = False
+
+    @property
+    def is_ordered(self) -> bool:
+        """Whether the order of the rows is part of the answer."""
+        return self.is_ranking or self.is_series
 
     @property
     def table_name(self) -> str:
@@ -38,7 +44,7 @@ QUESTIONS = {
         Question(2, "How many orders have been placed?", metrics.total_orders),
         Question(3, "How many unique customers are there?", metrics.total_customers),
         Question(4, "What is the average review score?", metrics.average_review_score),
-        Question(5, "What is the revenue of each month?", metrics.monthly_revenue),
+        Question(5, "What is the revenue of each month?", metrics.monthly_revenue, is_series=True),
         Question(
             6,
             "Which ten categories earn the most?",
@@ -50,9 +56,17 @@ QUESTIONS = {
         ),
         Question(8, "How do orders divide among payment types?", metrics.orders_by_payment_type),
         Question(
-            9, "How does order value vary with review score?", metrics.order_value_by_review_score
+            9,
+            "How does order value vary with review score?",
+            metrics.order_value_by_review_score,
+            is_series=True,
+        ),
+        Question(
+            10,
+            "How does freight vary with installments?",
+            metrics.freight_by_installments,
+            is_series=True,
         ),
-        Question(10, "How does freight vary with installments?", metrics.freight_by_installments),
         Question(
             11,
             "What does each customer state bring in?",

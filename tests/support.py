@@ -23,6 +23,14 @@ LIKE_LARGE_TABLES = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "2k",
     "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "2",
 }
+CANDIDATE_COLUMNS = pa.schema(
+    {
+        "candidate_no": pa.int64(),
+        "name": pa.string(),
+        "question_no": pa.int32(),
+        "sql_text": pa.string(),
+    }
+)
 
 
 def write_extracts(folder: Path, **tables: list[dict]) -> str:
@@ -40,6 +48,7 @@ def write_extracts(folder: Path, **tables: list[dict]) -> str:
         ]
         # Stored backwards, since the order of storage must mean nothing.
         pq.write_table(pa.Table.from_pylist(rows[::-1], schema), folder / f"raw_{name}.parquet")
+    pq.write_table(CANDIDATE_COLUMNS.empty_table(), folder / "candidate_queries.parquet")
     return str(folder)
 
 

@@ -3,23 +3,36 @@
 from datetime import datetime
 
 import pytest
+from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from martlet.analytics.payments import allocate_payments
 from martlet.analytics.revenue import revenue_cube
+from martlet.analytics.sellers import scorecard
 from martlet.plans import datasets
+from martlet.plans.incremental import merge_star_increment
 from martlet.plans.load import load_tables, load_temporary
 from martlet.plans.rehearsals import DEFAULT_CUTOFF
 from martlet.plans.star import DerivedStar, MissingColumnError, Star, StoredStar
 from martlet.plans.tables import DIM_PRODUCTS, FACT, TABLES
-from martlet.reports import metrics
+from martlet.reports import evaluation, metrics
 from martlet.reports.dashboards import TREND, refresh_dashboard
 from martlet.reports.evaluation import Candidate, evaluate_candidates, run_sql
 from martlet.reports.publishing import ReportError
 from martlet.reports.questions import WORDING_TABLE, answer_questions, answers_by_layout
+from martlet.reports.views import query_expose_star_to_sql, register_views
 from martlet.sources.catalog import LEGACY_SPELLINGS
 from martlet.sources.extracts import Extracts
 from martlet.storage.warehouse import Warehouse
-from tests.support import assert_same_table, expected, extracts_of, final_plan, records, tuples
+from tests.support import (
+    assert_same_rows,
+    assert_same_table,
+    expected,
+    extracts_of,
+    final_plan,
+    records,
+    tuples,
+)
 
 
 @pytest.fixture(scope="module")
@@ -65,6 +78,23 @@ def test_the_null_month_comes_last(small_star):
     assert months == [datetime(2023, 1, 1), datetime(2023, 2, 1), datetime(2023, 3, 1), None]
 
 
+@pytest.mark.parametrize(
+    ("report", "column", "descending"),
+    [
+        (metrics.orders_by_month, "month", False),
+        (metrics.order_value_by_review_score, "review_score", False),
+        (metrics.freight_by_installments, "payment_installments", False),
+        (metrics.revenue_by_customer_state, "revenue", True),
+    ],
+)
+def test_ordered_answers_treat_null_as_the_largest(
+    spark, sample_folder, report, column, descending
+):
+    values = [row[column] for row in records(report(Star.derived(spark, sample_folder)))]
+    assert len(values) > 5
+    assert values == sorted(values, key=lambda value: (value is None, value), reverse=descending)
+
+
 def test_a_top_list_reads_only_its_columns_and_sorts_no_table(loaded):
     plan = final_plan(metrics.top_sellers_by_revenue(Star.stored(loaded)))
     assert "TakeOrderedAndProject" in plan
@@ -142,6 +172,47 @@ def test_an_order_whose_items_disagree_counts_once_in_the_cube(reloaded_star):
     assert set(tuples(cube)) == set(tuples(wanted))
 
 
+def test_payments_and_scores_count_once_per_order_after_a_reload(reloaded_star):
+    parts = allocate_payments(reloaded_star).groupBy("order_id").sum("allocated_value")
+    assert dict(tuples(parts)) == dict(tuples(reloaded_star.orders("order_id", "payment_value")))
+    sales = reloaded_star.items("seller_id", "order_id").distinct()
+    scored = sales.join(reloaded_star.orders("order_id", "review_score"), "order_id")
+    wanted = dict(tuples(scored.groupBy("seller_id").avg("review_score")))
+    found = dict(tuples(scorecard(reloaded_star).select("seller_id", "average_score")))
+    assert found == pytest.approx({seller: wanted.get(seller) for seller in found})
+
+
+def test_plain_sql_sees_a_patched_star_as_the_reports_do(spark, awkward_folder, warehouse):
+    extracts, session = Extracts.from_parquet(spark, awkward_folder), spark.newSession()
+    for increment in (extracts.before(DEFAULT_CUTOFF), extracts.since(DEFAULT_CUTOFF)):
+        merge_star_increment(increment, warehouse)
+    assert warehouse.snapshot().tables[FACT.name].patches
+    register_views(session, warehouse.location)
+    assert_same_table(
+        session.sql(f"SELECT * FROM {FACT.name}"), expected(FACT.name, awkward_folder)
+    )
+    by_state = session.sql(
+        """SELECT customer_state, sum(payment_value) AS revenue
+        FROM fact_order_items JOIN dim_customers USING (customer_id) GROUP BY 1"""
+    )
+    wanted = metrics.revenue_by_customer_state(Star.stored(warehouse))
+    assert_same_rows(records(by_state), records(wanted))
+
+
+def test_the_views_are_described_before_and_after_a_merge(spark, awkward_folder):
+    lines = records(query_expose_star_to_sql(spark, awkward_folder))
+    changes = expected("star_changes", awkward_folder).to_pylist()
+    assert len(lines) == 76
+    for line in lines:
+        rows = [row for row in changes if row["table_name"] == line["table_name"]]
+        values = [value for row in rows if (value := row[line["column_name"]]) is not None]
+        if line["phase"] == "before":
+            assert line["visible_rows"] == sum(row["change_type"] != "inserted" for row in rows)
+        else:
+            assert (line["visible_rows"], line["filled_values"]) == (len(rows), len(values))
+            assert line["amount_total"] == (sum(values) if "decimal" in line["data_type"] else None)
+
+
 def test_one_month_of_the_item_dataset_is_read_alone(small_star, warehouse):
     datasets.publish_item_dataset(small_star, warehouse)
     january = warehouse.read(datasets.ITEM_DATASET).where("month = TIMESTAMP_NTZ '2023-01-01'")
@@ -156,12 +227,34 @@ def test_ad_hoc_sql_may_have_its_own_ctes_comments_and_braces(spark, small_star)
     assert spark.catalog.listTables() == []
 
 
-def test_candidates_are_marked_by_their_answers(spark, small_star):
+def test_a_failure_of_the_cluster_is_not_blamed_on_a_candidate(spark, small_star, monkeypatch):
+    def lose_executor(*_):
+        raise PySparkException("made-up loss of an executor")
+
+    monkeypatch.setattr(evaluation, "run_sql", lose_executor)
+    with pytest.raises(PySparkException, match="made-up loss"):
+        evaluate_candidates(spark, small_star, [Candidate("fine", 1, "SELECT 40")])
+
+
+def test_every_stored_candidate_gets_one_verdict(spark, sample_folder):
+    marks = records(evaluation.query_evaluate_candidate_queries(spark, sample_folder))
+    stored = evaluation.read_candidates(spark, f"{sample_folder}/candidate_queries.parquet")
+    assert [mark["candidate_no"] for mark in marks] == [one.candidate_no for one in stored]
+    assert len({mark["verdict"] for mark in marks}) == 6
+
+
+def test_candidates_are_marked_by_their_answers(spark, small_star, tmp_path):
+    file = tmp_path / "raw_payments.parquet"
     # The queries are made up for the test, in the manner of an assistant's attempts.
     by_month = """SELECT trunc(date(shipping_limit_date), 'MM'), sum(payment_value)
         FROM fact_order_items"""
     attempts = {
-        "other types": (5, f"{by_month} GROUP BY 1;", "correct", 1.0),
+        "other types": (5, f"{by_month} GROUP BY 1 ORDER BY 1; -- done", "correct", 1.0),
+        "backwards": (5, f"{by_month} GROUP BY 1 ORDER BY 1 DESC", "wrong_order", 0.5),
+        "no text": (1, None, "failed", 0.0),
+        "no question": (None, "SELECT 40", "unknown_question", 0.0),
+        "escapes its brackets": (1, "SELECT 40) EXCEPT (SELECT 1", "failed", 0.0),
+        "reads a file": (1, f"SELECT 38 + (SELECT count(*) FROM parquet.`{file}`)", "failed", 0.0),
         "one month of four": (5, f"{by_month} WHERE order_id = 'b' GROUP BY 1", "wrong_rows", 0.4),
         "right twice": (2, "SELECT 3 UNION ALL SELECT 3.0", "wrong_rows", 2 / 3),
         "all columns": (2, "SELECT * FROM fact_order_items", "wrong_columns", 0.0),
