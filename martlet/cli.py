@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from martlet.analytics import baskets, buyers, delivery, payments, revenue, sellers, sketches
 from martlet.errors import MartletError
-from martlet.models import forecast, predictions, recommendations, segments
+from martlet.models import forecast, predictions, recommendations, scoring, segments
 from martlet.plans import audit, datasets, history, incremental, load, surrogate_keys
 from martlet.plans.star import Star
 from martlet.quality import consistency, integrity, profile, quarantine, uploads
@@ -21,6 +21,7 @@ from martlet.session import session_builder
 from martlet.sources.csv_folder import read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.sources.uploads import read_uploads
+from martlet.storage.compaction import compact_warehouse
 from martlet.storage.database import DEFAULT_CONNECTIONS, Database
 from martlet.storage.warehouse import Warehouse
 from martlet.streaming import alerts, loads, monitors
@@ -116,7 +117,10 @@ def _output(warehouse: Warehouse, args: Arguments) -> Warehouse:
 
 def _load(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Insert what is new in the extracts into the five star tables, and publish them together."""
-    load.load_star(_extracts(warehouse.spark, args), warehouse, strict=args.mode == "strict")
+    spark, strict = warehouse.spark, args.mode == "strict"
+    if args.format == "csv":
+        return load.load_csv_folder(spark, args.input, warehouse.location, strict=strict)
+    load.load_star(Extracts.from_parquet(spark, args.input), warehouse, strict=strict)
     return audit.last_load_report(warehouse)
 
 
@@ -126,8 +130,13 @@ def _update(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
 
 
 def _merge(warehouse: Warehouse, args: Arguments) -> None:
-    """Merge an increment of Parquet extracts, whose row_pos continues, into a stored table."""
-    MERGES[args.name](Extracts.from_parquet(warehouse.spark, args.input), warehouse)
+    """Merge an increment: Parquet extracts whose row_pos continues, or for the star CSV files."""
+    if args.format == "parquet":
+        MERGES[args.name](Extracts.from_parquet(warehouse.spark, args.input), warehouse)
+    elif args.name == "star":
+        incremental.merge_csv_increment(args.input, warehouse)
+    else:
+        raise MartletError("only the whole star can be merged from CSV files")
 
 
 def _rekey(warehouse: Warehouse, args: Arguments) -> DataFrame:
@@ -179,6 +188,11 @@ def _model(warehouse: Warehouse, args: Arguments) -> DataFrame:
     return MODELS[args.name](Star.stored(warehouse), _output(warehouse, args), args.cutoff)
 
 
+def _score(warehouse: Warehouse, args: Arguments) -> DataFrame:
+    """Predict the orders that have no prediction yet, with the models stored in the output."""
+    return scoring.score_new_orders(Star.stored(warehouse), _output(warehouse, args), args.since)
+
+
 def _sql(warehouse: Warehouse, args: Arguments) -> DataFrame:
     """Run a Spark SQL query over the star tables."""
     return evaluation.run_sql(warehouse.spark, Star.stored(warehouse), args.query)
@@ -196,7 +210,7 @@ def _stream(warehouse: Warehouse, args: Arguments) -> DataFrame:
     if args.history:
         backfill(job, args.history, landing, warehouse)
     if args.every:
-        job.start(landing, warehouse, processingTime=args.every).awaitTermination()
+        job.follow(landing, warehouse, args.every)
     else:
         job.catch_up(landing, warehouse)
     return job.report(warehouse.snapshot())
@@ -213,9 +227,7 @@ def _show(warehouse: Warehouse, args: Arguments) -> DataFrame | None:
 
 def _compact(warehouse: Warehouse, args: Arguments) -> None:
     """Rewrite the tables that have grown by additions, and list the folders no longer needed."""
-    with warehouse.transaction() as changes:
-        changes.compact(args.max_folders)
-    for folder in warehouse.obsolete_folders():
+    for folder in compact_warehouse(warehouse.spark, warehouse.location):
         print(folder)
 
 
@@ -238,7 +250,9 @@ def _parser() -> argparse.ArgumentParser:
     for sub in (load_command, command(_update, EXTRACT_JOBS), command(_inspect, EXTRACT_REPORTS)):
         sub.add_argument("--input", required=True, help="the folder of the extracts")
         sub.add_argument("--format", choices=["csv", "parquet"], default="csv")
-    command(_merge, MERGES).add_argument("--input", required=True, help="the increment's folder")
+    merge_command = command(_merge, MERGES)
+    merge_command.add_argument("--input", required=True, help="the increment's folder")
+    merge_command.add_argument("--format", choices=["csv", "parquet"], default="parquet")
     command(_uploads, UPLOAD_JOBS).add_argument(
         "--input", required=True, help="the folder of raw_csv_files.parquet"
     )
@@ -249,13 +263,15 @@ def _parser() -> argparse.ArgumentParser:
         command(_analyze, ANALYSES),
         command(_publish, DATASETS),
         model_command := command(_model, MODELS),
+        score_command := command(_score),
     ]
     for sub in reporting:
         sub.add_argument("--output", required=True, help="the location to publish the results in")
     model_command.add_argument("--cutoff", required=True, type=date.fromisoformat)
+    score_command.add_argument("--since", required=True, type=date.fromisoformat)
 
     command(_sql).add_argument("query")
-    command(_evaluate).add_argument("candidates", help="a JSON list of name, question_no and sql")
+    command(_evaluate).add_argument("candidates", help="a Parquet table or a .json list of them")
     stream_command = command(_stream, STREAMS)
     stream_command.add_argument("--landing", required=True, help="the folder that files arrive in")
     stream_command.add_argument("--every", metavar="INTERVAL", help="such as '5 minutes'")
@@ -267,9 +283,7 @@ def _parser() -> argparse.ArgumentParser:
     export_command.add_argument("--connections", type=int, default=DEFAULT_CONNECTIONS)
     command(_rekey)
     command(_show).add_argument("table", nargs="?")
-    command(_compact).add_argument(
-        "--max-folders", type=int, default=1, help="leave tables of this many folders alone"
-    )
+    command(_compact)
     return parser
 
 

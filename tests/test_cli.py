@@ -5,6 +5,7 @@ import json
 import pytest
 
 from martlet import cli
+from martlet.storage import files
 from martlet.storage.warehouse import Warehouse
 from tests.support import write_csv_files
 
@@ -95,11 +96,19 @@ def test_every_stream_starts_from_an_empty_history(empty_folder, warehouse, tmp_
     assert warehouse.snapshot().tables
 
 
-def test_keys_are_given_used_and_compacted(spark, inputs, location, capsys):
+def test_scoring_without_stored_models_says_so(location, tmp_path, capsys):
+    places = ["--warehouse", location, "--output", str(tmp_path)]
+    assert cli.main(["score", "--since", "2023-01-01", *places]) == 1
+    assert "no delivery_days model" in capsys.readouterr().err
+
+
+def test_keys_are_given_used_and_compacted(spark, inputs, location, capsys, monkeypatch):
     for _ in range(2):
         update = ["update", "surrogate_keys", "--input", inputs]
         assert cli.main([*update, "--warehouse", location]) == 0
     assert cli.main(["rekey", "--warehouse", location]) == 0
     assert "seller_key" in capsys.readouterr().out
+    # Each command is a run of its own, and removes nothing that an earlier one wrote.
+    monkeypatch.setattr(files, "_OWN_FOLDERS", set())
     assert cli.main(["compact", "--warehouse", location]) == 0
     assert capsys.readouterr().out.count(f"{location}/dim_sellers_keys/") == 2
