@@ -163,7 +163,7 @@ class _Codec:
         return pa.ListArray.from_arrays(bounds.astype(np.int32), ids)
 
     def _encode_words(self, words: list[bytes]) -> list[bytes]:
-        """The ids of each word, as the bytes of 32-bit numbers. A word that is a token stays one."""
+        """Each word's ids, as the bytes of 32-bit numbers. A word that is a token stays one."""
         found, short = {}, []
         for word in words:
             if word in self._ranks:
@@ -224,10 +224,12 @@ def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
 
 
 def query_bpe_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Each document's number of tokens, with digests of its ids and of the bytes decoded from them."""
+    """Each document's number of tokens, with digests of its ids and of their decoded bytes."""
     return encode(read_table(spark, folder), read_ranks(), verify=True).select(
         "doc_id",
         F.size("token_ids").cast("bigint").alias("n_tokens"),
-        F.sha2(F.array_join(F.col("token_ids").cast("array<string>"), " "), 256).alias("ids_sha256"),
+        F.sha2(
+            F.array_join(F.col("token_ids").cast("array<string>"), " "), 256
+        ).alias("ids_sha256"),
         F.sha2("decoded", 256).alias("decoded_sha256"),
     )

@@ -51,7 +51,9 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame
 
     def phrases(words: Column) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.size(words) - window_words + 1, F.lit(1)))
-        windows = F.transform(starts, lambda at: F.array_join(F.slice(words, at, window_words), " "))
+        windows = F.transform(
+            starts, lambda at: F.array_join(F.slice(words, at, window_words), " ")
+        )
         return F.when(F.size(words) > 0, F.array_distinct(windows))
 
     return benchmark.select("item_id", F.explode(let(plain_words("text"), phrases)).alias("phrase"))
@@ -60,10 +62,10 @@ def benchmark_windows(benchmark: DataFrame, window_words: int = 10) -> DataFrame
 def contamination(
     index: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
-    """For each row of a stored index, its key, id and ``n_words``, and what it has of the benchmark.
+    """For each row of a stored index, its key, id and ``n_words``, and its part of the benchmark.
 
-    ``n_hit`` counts its words inside any occurrence of a window, and ``items`` lists the items whose
-    windows occur. With a ``slop``, an occurrence may have that many other words in between.
+    ``n_hit`` counts its words inside any occurrence of a window, and ``items`` lists the items
+    whose windows occur. With a ``slop``, an occurrence may have that many other words in between.
 
     Null and empty texts have no words, on either side, and texts of any length are read whole. An
     item without an id causes hits but is not listed, and rows with one ``item_id`` are one item.
@@ -92,7 +94,7 @@ def drop_contaminated(
 
 
 def query_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of each document lie in ten-word passages of the benchmark, and of which items."""
+    """How many words of each document lie in ten-word benchmark passages, and of which items."""
     index = staged(build_index(read_table(spark, folder)))
     return contamination(index, read_table(spark, folder, "benchmark")).select(
         *("doc_id", "n_words", "n_hit"),

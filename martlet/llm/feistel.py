@@ -25,7 +25,7 @@ class Feistel:
     inverse: bool = False
 
     def permute(self, digits: Column, radices: Column) -> Column:
-        """Map an array of ``digits``, each below its entry in ``radices``, to another such array."""
+        """Map an array of ``digits``, each below its entry in ``radices``, to another one."""
         rounds = list(range(ROUNDS))[:: -1 if self.inverse else 1]
         return let(
             radices,

@@ -5,7 +5,8 @@ list of the most frequent word is spread evenly, and a search runs on every segm
 lie between ASCII characters other than letters and digits, and A-Z is folded.
 
 An index is a DataFrame that can be stored as Parquet. It has one row per ``segment`` and ``term``,
-with the term's ``positions`` in the segment. The row of the empty term lists the segment's ``docs``.
+with the term's ``positions`` in the segment. The row of the empty term lists the segment's
+``docs``.
 """
 
 import math
@@ -152,13 +153,17 @@ class _PostingLists:
             phrase = np.repeat(possible[some], counts)
             anchors = self._postings[ranges(self._starts[rarest[some]], counts)] & 0xFFFFFFFF
             starts = (anchors - offsets[bounds[phrase]])[:, None] - np.arange(slop + 1)
-            phrase, start = np.divmod(np.unique((phrase[:, None] << 32 | starts)[starts >= 0]), 2**32)
+            phrase, start = np.divmod(
+                np.unique((phrase[:, None] << 32 | starts)[starts >= 0]), 2**32
+            )
 
             rank = 1
             while len(unchecked := np.flatnonzero(lengths[phrase] > rank)):
                 first = bounds[phrase[unchecked]]
                 expected = start[unchecked] + offsets[first + rank]
-                is_absent = self._next(codes[first + offsets[first + rank]], expected) > expected + slop
+                is_absent = self._next(
+                    codes[first + offsets[first + rank]], expected
+                ) > expected + slop
                 phrase, start = (np.delete(side, unchecked[is_absent]) for side in (phrase, start))
                 rank += 1
 
@@ -168,7 +173,9 @@ class _PostingLists:
 
     def _next(self, terms: np.ndarray, positions: np.ndarray) -> np.ndarray:
         """Each term's first position from the given one on, or a number beyond any position."""
-        found = self._postings[np.searchsorted(self._postings, (terms.astype(int) << 32) + positions)]
+        found = self._postings[
+            np.searchsorted(self._postings, (terms.astype(int) << 32) + positions)
+        ]
         return np.minimum(found - (terms.astype(int) << 32), 2**32 - 2)
 
     def _ends(

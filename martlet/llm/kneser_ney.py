@@ -22,7 +22,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.llm import packets
-from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, owners, ranges, run_bounds, split_words
+from martlet.llm.arrays import (
+    WHITE_SPACE,
+    bounds_of,
+    chunks,
+    owners,
+    ranges,
+    run_bounds,
+    split_words,
+)
 from martlet.llm.corpus import keyed, staged
 from martlet.llm.packets import ID_BITS, ID_MASK, Packet, deliver, received, scatter, sent, total_of
 
@@ -76,7 +84,7 @@ class Counts:
         self._spared = np.add.reduceat(taken, bounds[:-1]) / totals
 
     def probabilities(self, keys: np.ndarray, of_lower_order: np.ndarray | float) -> np.ndarray:
-        """Each n-gram's discounted share of its context, plus what is spared for the lower order."""
+        """Each n-gram's discounted share of its context, plus its part by the lower order."""
         own = _looked_up(self._keys, self._own, keys, 0.0)
         return own + _looked_up(self._contexts, self._spared, keys >> ID_BITS, 1.0) * of_lower_order
 
@@ -96,7 +104,7 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, vocabulary_size: int = 500_000) -> LanguageModel:
-    """Count every trigram of every row. Words beyond the most frequent count as the unknown word."""
+    """Count every trigram of every row. Words beyond the most frequent are the unknown word."""
     if not 0 < vocabulary_size <= ID_MASK - _FIRST_WORD:
         raise ValueError(f"a vocabulary has 1 to {ID_MASK - _FIRST_WORD} words")
     texts = keyed(docs).select("text")
@@ -119,7 +127,9 @@ def train(docs: DataFrame, vocabulary_size: int = 500_000) -> LanguageModel:
     # Every id but the start mark can be predicted.
     probabilities = lowest.probabilities(ids, 1 / (len(ids) - 1))
     spread = bigrams.mapInArrow(
-        lambda batches: sent(_to_all_their_shards(batches, Vocabulary(*shared.value))), packets.SCHEMA
+        lambda batches: sent(
+            _to_all_their_shards(batches, Vocabulary(*shared.value))
+        ), packets.SCHEMA
     )
     return LanguageModel(vocabulary, trigrams.union(spread), probabilities, discounts, n_unknown)
 
@@ -139,7 +149,9 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
     # A small model is cut finer than its size demands, so that scoring has tasks enough.
     partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_shards = max(math.ceil(n_tokens / _TOKENS_PER_SHARD), min(partitions, _SPARE_SHARDS))
-    mass = bounds_of(np.concatenate([[n_tokens - frequencies.sum(), texts.count(), 1], frequencies]))
+    mass = bounds_of(
+        np.concatenate([[n_tokens - frequencies.sum(), texts.count(), 1], frequencies])
+    )
     words = known["word"].combine_chunks().cast(pa.large_binary())
     return Vocabulary(words, mass / mass[-1], n_shards), n_types - len(known)
 
@@ -205,7 +217,9 @@ def _discounts(shards: DataFrame) -> dict[int, tuple[float, ...]]:
     return {order: estimate(order) for order in (UNIGRAMS, BIGRAMS, TRIGRAMS)}
 
 
-def _looked_up(keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float) -> np.ndarray:
+def _looked_up(
+    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
+) -> np.ndarray:
     if not len(keys):
         return np.full(len(wanted), default)
     places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)

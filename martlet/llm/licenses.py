@@ -82,7 +82,9 @@ def _prepared(templates: Sequence[Template], gram_words: int, min_similarity: fl
 
 def _grams(rows: DataFrame, words: str, sizes: Sequence[int]) -> DataFrame:
     """In place of the ``words``, the hash of the ``gram`` of each ``size`` at each ``place``."""
-    shifted = (F.slice(words, step + 1, F.size(words)).alias(f"w{step}") for step in range(sizes[-1]))
+    shifted = (
+        F.slice(words, step + 1, F.size(words)).alias(f"w{step}") for step in range(sizes[-1])
+    )
     placed = rows.select("*", F.posexplode(F.arrays_zip(*shifted)).alias("place", "ahead"))
 
     def gram(size: int) -> Column:

@@ -26,7 +26,7 @@ _PIVOTS = 8
 
 
 def with_roots(rows: DataFrame, roots: DataFrame) -> DataFrame:
-    """Add the ``root`` of each row's ``node``, which is the node itself unless ``roots`` lists it."""
+    """Add the ``root`` of each row's ``node``: the node itself, unless ``roots`` lists it."""
     return lookup(rows, roots, ["node"]).withColumn("root", F.coalesce("root", "node"))
 
 
@@ -61,8 +61,8 @@ def roots_by_blocks(
     """The smallest node, ``root``, that similar pairs of one bucket connect with each ``node``.
 
     ``members`` has a ``bucket``, a document key ``node`` and its ``weight``. ``payloads`` has each
-    node's ``payload``, from which ``matcher_for`` builds the comparison. Buckets are cut into blocks
-    of about ``block_weight``, and no task compares more than two blocks at a time.
+    node's ``payload``, from which ``matcher_for`` builds the comparison. Buckets are cut into
+    blocks of about ``block_weight``, and no task compares more than two blocks at a time.
     """
 
     def blocks_for(weight: Column) -> Column:

@@ -22,7 +22,16 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
 from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, ranges, split_words
-from martlet.llm.corpus import KEY, KEY_TYPE, id_of, keyed, packed_once, read_table, staged, with_text
+from martlet.llm.corpus import (
+    KEY,
+    KEY_TYPE,
+    id_of,
+    keyed,
+    packed_once,
+    read_table,
+    staged,
+    with_text,
+)
 from martlet.llm.linking import Matcher, roots_by_blocks, with_roots
 from martlet.operators.dedupe import keep_first
 from martlet.operators.joins import lookup
@@ -116,7 +125,7 @@ def drop_near_duplicates(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
 
 
 def hamming_roots(signatures: DataFrame, layout: SignatureLayout) -> DataFrame:
-    """The ``root`` of each ``node`` whose ``signature`` is within the layout's distance of others."""
+    """The ``root`` of each ``node`` whose ``signature`` is near enough to another."""
     place, width = F.col("place"), _SYMBOL.itemsize
     before = place % layout.chunk_symbols
     after = layout.chunk_symbols - 1 - before

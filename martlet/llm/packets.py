@@ -1,8 +1,8 @@
 """Sorted n-grams in compressed packets, so that an n-gram costs a shuffle a few bytes, not a row.
 
-An n-gram is one 64-bit key with ``ID_BITS`` for each word. A packet holds sorted keys and columns of
-numbers that go with them. Each word is stored as its difference from the key before, as long as the
-words to its left are the same, and every byte plane is entropy-coded on its own.
+An n-gram is one 64-bit key with ``ID_BITS`` for each word. A packet holds sorted keys and columns
+of numbers that go with them. Each word is stored as its difference from the key before, as long as
+the words to its left are the same, and every byte plane is entropy-coded on its own.
 """
 
 from collections.abc import Callable, Iterable, Iterator
@@ -29,7 +29,7 @@ _PENDING_KEYS = 2**21
 
 
 class Packet(NamedTuple):
-    """A ``payload`` for the task at ``address``, which gets packets in the order of their ``kind``."""
+    """A ``payload`` for the task at ``address``, which gets its packets sorted by ``kind``."""
 
     address: int
     kind: int

@@ -39,7 +39,9 @@ def _digits_of(value: Column) -> Column:
 def _laid_out_like(value: Column, characters: Column, replaced: str = "[0-9]") -> Column:
     """``value`` with ``characters``, in order, in place of those that match ``replaced``."""
     gaps = F.split(value, replaced)
-    return F.array_join(F.zip_with(gaps, characters, lambda gap, new: F.concat_ws("", gap, new)), "")
+    return F.array_join(
+        F.zip_with(gaps, characters, lambda gap, new: F.concat_ws("", gap, new)), ""
+    )
 
 
 def _permuted_digits(numerals: Column, cipher: Feistel, kept: Column | int) -> Column:
@@ -108,10 +110,14 @@ def _ip_address(value: Column, cipher: Feistel) -> Column:
     octets = F.split(value, r"\.").cast("array<int>")
 
     def by_width(one: int, two: int, three: int) -> Column:
-        return F.transform(octets, lambda n: F.when(n < 10, one).when(n < 100, two).otherwise(three))
+        return F.transform(
+            octets, lambda n: F.when(n < 10, one).when(n < 100, two).otherwise(three)
+        )
 
     lowest = by_width(0, 10, 100)
-    ranks = cipher.permute(F.zip_with(octets, lowest, lambda n, low: n - low), by_width(10, 90, 156))
+    ranks = cipher.permute(
+        F.zip_with(octets, lowest, lambda n, low: n - low), by_width(10, 90, 156)
+    )
     replaced = F.zip_with(ranks, lowest, lambda rank, low: (rank + low).cast("string"))
     return F.when(F.array_max(octets) <= 255, F.array_join(replaced, "."))
 
@@ -175,7 +181,9 @@ FORMATS = (
         _SECRET_LABEL + r"(?=[\w+/-]{0,63}\d)[\w+/-]{8,}+",
         partial(_between_affixes, f"({_SECRET_LABEL})(.*)()"),
     ),
-    Format("iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban),
+    Format(
+        "iban", r"[A-Z]{2}\d\d(?:[A-Z0-9]{11,30}| [A-Z\d]{4}(?: \d{4}){1,6}(?: \d{1,3})?)", _iban
+    ),
     Format("card", r"[2-6]\d{3}(?:\d{9,15}|(?:[ -]\d{4}){3}|[ -]\d{6}[ -]\d{5})", _card),
     Format("ssn", r"\d{3}-\d\d-\d{4}", _social_security_number),
     Format(

@@ -67,7 +67,9 @@ def _rewritten(docs: DataFrame, secret: str, formats: Sequence[Format], inverse:
 
     result = f"result_{uuid4().hex}"
     return (
-        docs.withColumn(result, let(F.transform(all_matches("text", pattern), replacement), applied))
+        docs.withColumn(
+            result, let(F.transform(all_matches("text", pattern), replacement), applied)
+        )
         .withColumns({name: F.col(result)[name] for name in ("text", "pii_kinds")})
         .drop(result)
     )

@@ -38,12 +38,13 @@ def remove_repeats(docs: DataFrame, window: int = 400, runs_per_task: int = 4_09
     """For each row, its key, id and ``n_bytes``, the ``spans`` removed, and the ``kept`` bytes.
 
     A byte of the UTF-8 text is removed if it lies in a string of ``window`` bytes that also starts
-    elsewhere, in any document or its own. All occurrences go, overlapping ones too, and none crosses
-    documents. Spans are maximal and run from byte ``start`` up to ``end``. They may cut a character,
-    so ``kept`` is binary. Runs count as equal by a 128-bit hash; all else is compared byte by byte.
+    elsewhere, in any document or its own. All occurrences go, overlapping ones too, and none
+    crosses documents. Spans are maximal and run from byte ``start`` up to ``end``. They may cut a
+    character, so ``kept`` is binary. Runs count as equal by a 128-bit hash; all else is compared
+    byte by byte.
 
-    Null and empty texts have no bytes, and texts of any length are read whole. A repeated row is one
-    more occurrence of its text. Null ids are ids like any other. Further columns are ignored.
+    Null and empty texts have no bytes, and texts of any length are read whole. A repeated row is
+    one more occurrence of its text. Null ids are ids like any other. Further columns are ignored.
     """
     found = repeated_windows(docs, window, runs_per_task).select(KEY, F.struct("start", "end"))
     by_document = found.toDF(KEY, "span").groupBy(KEY).agg(F.collect_set("span").alias("spans"))
@@ -58,7 +59,7 @@ def remove_repeats(docs: DataFrame, window: int = 400, runs_per_task: int = 4_09
 
 
 def repeated_windows(docs: DataFrame, window: int, runs_per_task: int) -> DataFrame:
-    """Stretches of each ``doc_key``, from ``start`` up to ``end``, whose windows are all repeated."""
+    """Stretches of each ``doc_key``, from ``start`` up to ``end``, of repeated windows only."""
     if window < 2 * _DIGIT_BYTES or runs_per_task < 2:
         raise ValueError(f"a window needs {2 * _DIGIT_BYTES} bytes and a task two runs at least")
     pieces, reach, found = _pieces(docs, window), window // 2, []
@@ -69,11 +70,15 @@ def repeated_windows(docs: DataFrame, window: int, runs_per_task: int) -> DataFr
         )
         runs = staged(with_company(staged(runs), "core").drop("size"))
         variants = runs.groupBy("core", "digest").agg(
-            F.count("*").alias("copies"), F.min(F.struct(KEY, "start", "end", "anchor")).alias("run")
+            F.count("*").alias("copies"), F.min(
+                F.struct(KEY, "start", "end", "anchor")
+            ).alias("run")
         )
         variants = staged(variants.select("core", "digest", "copies", "run.*"))
         copied = variants.where("copies > 1").select("core", "digest")
-        found.append(lookup(runs, copied, ["core", "digest"], "left_semi").select(KEY, "start", "end"))
+        found.append(
+            lookup(runs, copied, ["core", "digest"], "left_semi").select(KEY, "start", "end")
+        )
 
         rivals = staged(with_company(variants.drop("digest", "copies"), "core"))
         is_crowded = (F.col("size") > runs_per_task) & F.lit(reach > 1)
@@ -81,7 +86,9 @@ def repeated_windows(docs: DataFrame, window: int, runs_per_task: int) -> DataFr
             _with_content(rivals.where(~is_crowded), docs)
             .repartition("core")
             .sortWithinPartitions("core")
-            .mapInArrow(partial(_sorted_runs, window=window), f"{KEY} {KEY_TYPE}, start int, end int")
+            .mapInArrow(
+                partial(_sorted_runs, window=window), f"{KEY} {KEY_TYPE}, start int, end int"
+            )
         )
         if rivals.where(is_crowded).isEmpty():
             return union_all(found)
@@ -89,7 +96,7 @@ def repeated_windows(docs: DataFrame, window: int, runs_per_task: int) -> DataFr
 
 
 def _pieces(docs: DataFrame, window: int) -> DataFrame:
-    """Texts cut into overlapping pieces of bounded size, so that each window lies in exactly one."""
+    """Texts cut into overlapping pieces of bounded size, with each window in exactly one."""
 
     def cut(content: Column) -> Column:
         def piece(start: Column) -> Column:

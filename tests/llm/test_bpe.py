@@ -21,7 +21,9 @@ from tests.support import assert_same_rows, records, tuples
 
 
 def encoder(ranks: dict[bytes, int]):
-    encoding = tiktoken.Encoding("t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+    encoding = tiktoken.Encoding(
+        "t", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={}
+    )
     return encoding.encode_ordinary
 
 
@@ -32,7 +34,10 @@ def test_ids_equal_the_librarys_and_decode_to_the_text(spark, file):
     texts = [
         "I'll say it's 12345.678 <|endoftext|>   done  \n\n ",
         prose(1, 3_000).replace(" ", ""),
-        *(sign * size for sign in "a= " for size in range(MAX_RECURSIVE_BYTES - 1, MAX_RECURSIVE_BYTES + 2)),
+        *(
+            sign * size
+            for sign in "a= " for size in range(MAX_RECURSIVE_BYTES - 1, MAX_RECURSIVE_BYTES + 2)
+        ),
         *("".join(draw.choices(signs, k=200)) for _ in range(50)),
     ]
     rows, ids_of = odd_rows() + numbered(texts), encoder(ranks)
@@ -50,7 +55,9 @@ def test_every_established_character_is_split_as_the_library_splits_it(spark):
     ranks = read_ranks()
     # The two pattern engines know different versions of Unicode, both newer than Python's.
     signs = [s for s in map(chr, range(0x34000)) if unicodedata.category(s) not in ("Cn", "Cs")]
-    texts = ["".join(f"{sign}'s" for sign in signs[at : at + 512]) for at in range(0, len(signs), 512)]
+    texts = [
+        "".join(f"{sign}'s" for sign in signs[at : at + 512]) for at in range(0, len(signs), 512)
+    ]
     found = dict(tuples(encode(frame(spark, numbered(texts)), ranks)))
     ids_of = encoder(ranks)
     assert [hex(ord(text[0])) for n, text in enumerate(texts) if found[n] != ids_of(text)] == []

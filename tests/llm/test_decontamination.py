@@ -41,7 +41,9 @@ def test_the_sample_equals_a_plain_join_of_all_windows(spark, sample_folder):
 
 def test_short_items_overlaps_and_document_borders(spark, tmp_path):
     words = prose(1, 14).split()
-    items = (*(prose(n, 12) for n in range(2, 10)), " ".join(words), "Be it", "é", "la " * 11, "", None)
+    items = (
+        *(prose(n, 12) for n in range(2, 10)), " ".join(words), "Be it", "é", "la " * 11, "", None
+    )
     texts = [
         " ".join(words[:7]),
         " ".join(words[7:]),
@@ -77,7 +79,9 @@ def test_searches_equal_a_scan_over_many_segments_and_blocks(spark, slop):
                 wanted += [(number, phrase, start, ends[-1])] if all(ends) else []
 
     index = staged(build_index(frame(spark, numbered(texts)), segment_bytes=300))
-    queries = spark.createDataFrame([(phrase,) for phrase in [*phrases, "?", None]], "phrase string")
+    queries = spark.createDataFrame(
+        [(phrase,) for phrase in [*phrases, "?", None]], "phrase string"
+    )
     found = find_phrases(index, queries, slop, block_bytes=100)
     assert sorted(tuples(found.select("doc_key.id", "phrase", "start", "end"))) == sorted(wanted)
 

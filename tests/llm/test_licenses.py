@@ -64,7 +64,9 @@ def test_notices_survive_a_few_edits_and_keep_their_places(spark):
         NOTICES["lgpl"],
     ]
     spans = {
-        row["doc_id"]: [tuple(span.values()) for span in row["spans"] if "notice" in span["template"]]
+        row["doc_id"]: [
+            tuple(span.values()) for span in row["spans"] if "notice" in span["template"]
+        ]
         for row in records(scan_licenses(frame(spark, numbered(texts))))
     }
     size, names = len(words), ("mit notice", "mit")
@@ -83,7 +85,9 @@ def test_clashing_columns_and_empty_tables(spark):
     assert records(scan_licenses(frame(spark, []))) == []
 
 
-@pytest.mark.parametrize("templates", [[], [Template("a", "a", "--")], [Template("a", "a", "x")] * 2])
+@pytest.mark.parametrize(
+    "templates", [[], [Template("a", "a", "--")], [Template("a", "a", "x")] * 2]
+)
 def test_unusable_templates_are_refused(spark, templates):
     with pytest.raises(ValueError):
         scan_licenses(frame(spark, []), templates)

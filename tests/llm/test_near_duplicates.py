@@ -29,7 +29,11 @@ from tests.support import assert_same_rows, records, tuples
 def assert_equals_all_pairs(spark, folder: str) -> None:
     texts = {row["doc_id"]: row["text"] for row in stored_rows(folder)}
     wanted = [
-        {"doc_id": n, "n_shingles": len(shingles(texts[n])), "component_id": root, "kept": n == root}
+        {
+            "doc_id": n, "n_shingles": len(
+                shingles(texts[n])
+            ), "component_id": root, "kept": n == root
+        }
         for n, root in near_duplicate_roots(texts, 85).items()
     ]
     assert_same_rows(records(query_near_duplicates(spark, folder)), wanted)
@@ -74,7 +78,9 @@ def test_the_hamming_join_finds_pairs_whose_errors_are_spread_over_all_chunks(sp
 
 def test_odd_rows_and_an_empty_table(spark):
     rows = odd_rows()
-    copies = [rows[9] | {"doc_id": 99}, rows[5] | {"doc_id": 98, "text": edited(rows[5]["text"], 1, 9)}]
+    copies = [
+        rows[9] | {"doc_id": 99}, rows[5] | {"doc_id": 98, "text": edited(rows[5]["text"], 1, 9)}
+    ]
     docs = with_clashing_columns(frame(spark, rows + copies))
     wanted = with_clashing_columns(frame(spark, rows[:9] + rows[10:-1] + copies[:1]))
     assert_same_rows(records(drop_near_duplicates(docs)), records(wanted))

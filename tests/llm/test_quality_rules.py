@@ -46,7 +46,7 @@ def two_sources() -> list[dict]:
     texts = [prose(n, 50).replace(" ", " # " if n >= 60 else " ") for n in range(123)]
     rows = numbered(texts)
     for row in rows[60:120]:
-        row |= {"source": "code", "lang": None}
+        row.update(source="code", lang=None)
     rows[121] |= {"source": "small"}
     rows[122] |= {"source": None, "lang": None}
     return rows

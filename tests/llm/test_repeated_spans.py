@@ -24,9 +24,13 @@ def outcomes(rows: list[dict], window: int) -> list[dict]:
     return [
         {
             "doc_id": row["doc_id"],
-            "spans": [{"start": run.start(), "end": run.end()} for run in re.finditer(b"\x01+", gone)],
+            "spans": [
+                {"start": run.start(), "end": run.end()} for run in re.finditer(b"\x01+", gone)
+            ],
             "n_bytes": len(gone),
-            "kept": bytes(code for code, mark in zip((row["text"] or "").encode(), gone) if not mark),
+            "kept": bytes(
+                code for code, mark in zip((row["text"] or "").encode(), gone) if not mark
+            ),
         }
         for row, gone in zip(rows, removed_bytes([row["text"] for row in rows], window))
     ]

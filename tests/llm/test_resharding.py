@@ -78,7 +78,9 @@ def test_only_shards_that_give_or_take_are_written(spark, tmp_path):
     assert result.rewritten == [1, 3, 4]
     assert sorted(path.name for path in tmp_path.glob("new/shard=*")) == ["shard=1", "shard=4"]
     moves = Counter((row["old_shard"], row["shard"]) for row in rows)
-    assert moves == pytest.approx({(0, 0): 100, (2, 2): 100, (3, 4): 100, (1, 1): 70, (1, 4): 30}, abs=2)
+    assert moves == pytest.approx(
+        {(0, 0): 100, (2, 2): 100, (3, 4): 100, (1, 1): 70, (1, 4): 30}, abs=2
+    )
     assert sorted(row["doc_id"] for row in rows) == list(range(400))
     assert_gapless(rows)
 
