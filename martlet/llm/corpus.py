@@ -26,10 +26,9 @@ def read_table(spark: SparkSession, folder: str, name: str = "documents") -> Dat
 
 def doc_key() -> Column:
     """The key of a row that has a ``doc_id`` and a ``text``."""
-    return F.struct(
-        F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID)).alias("id"),
-        F.xxhash64("text").alias("text_hash"),
-    ).alias(KEY)
+    number = F.coalesce(F.col("doc_id").cast("bigint"), F.lit(_NULL_ID))
+    # With any other type than a stored key's, a join would cast it and shuffle the texts again.
+    return F.struct(number, F.xxhash64("text")).cast(KEY_TYPE).alias(KEY)
 
 
 def id_of(key: Column) -> Column:
