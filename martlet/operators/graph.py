@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from martlet.operators.joins import lookup
-from martlet.storage.scratch import materialize
+from martlet.storage.scratch import discard, materialize
 
 _ITERATIONS_PER_WRITE = 5
 
@@ -31,7 +31,8 @@ def component_roots(edges: DataFrame, one: str, other: str) -> DataFrame:
     links = edges.select(F.greatest(one, other).alias("high"), F.least(one, other).alias("low"))
     links = materialize(links.where("high != low").distinct())
     while not _is_forest_of_stars(links):
-        links = materialize(_small_star(_large_star(links)))
+        earlier, links = links, materialize(_small_star(_large_star(links)))
+        discard(earlier)
     return links.toDF("node", "root")
 
 
@@ -76,9 +77,11 @@ def page_rank(
     receiver = F.col("neighbour").alias("node")
     inflow = F.sum(F.col("score") * F.col(weight) / F.col("strength"))
     new_score = ((1 - damping) * even_share + damping * inflow).alias("score")
-    ranked = nodes.withColumn("score", F.lit(even_share))
+    ranked, stored = nodes.withColumn("score", F.lit(even_share)), []
     for done in range(iterations):
         if done and done % _ITERATIONS_PER_WRITE == 0:
             ranked = materialize(ranked)
+            discard(*stored)
+            stored = [ranked]
         ranked = lookup(arcs, ranked, ["node"], "inner").groupBy(receiver).agg(strength, new_score)
     return ranked

@@ -89,7 +89,7 @@ def passing_key_filter(rows: DataFrame, others: DataFrame, key: Sequence[str]) -
         .agg(F.array(*words).alias("filter_words"))
     )
     word = F.col("filter_words")[slot.cast("int")]
-    is_in_filter = (row_no == F.col("filter_row")) & (mask.bitwiseAND(word) == mask)
+    is_in_filter = (row_no == F.col("filter_row")) & (mask.bitwiseAND(F.bitwise_not(word)) == 0)
     return rows.join(F.broadcast(key_filter), is_in_filter, "left_semi")
 
 

@@ -1,6 +1,7 @@
 """Shared scratch space for intermediate results."""
 
 import tempfile
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -9,6 +10,8 @@ from martlet.storage.files import Files
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_FOLDERS: WeakKeyDictionary[DataFrame, str] = WeakKeyDictionary()
+
 
 class NoSharedFolderError(MartletError):
     """The session runs on a cluster and names no folder that all executors share."""
@@ -36,5 +39,14 @@ def materialize(rows: DataFrame) -> DataFrame:
     """
     spark = rows.sparkSession
     folder = f"{scratch_folder(spark, 'step')}/rows"
-    rows.write.parquet(folder)
-    return spark.read.schema(rows.schema).parquet(folder)
+    Files(spark, folder).write_folder(rows, folder)
+    stored = spark.read.schema(rows.schema).parquet(folder)
+    _FOLDERS[stored] = folder
+    return stored
+
+
+def discard(*stored: DataFrame) -> None:
+    """Free the space of frames that ``materialize`` returned, once nothing will read them again."""
+    for rows in stored:
+        folder = _FOLDERS.pop(rows)
+        Files(rows.sparkSession, folder).remove_if_own(folder)

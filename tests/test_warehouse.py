@@ -5,6 +5,7 @@ from collections import Counter
 from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
+from urllib.parse import urlparse
 
 import pytest
 from hypothesis import given, settings, strategies
@@ -15,6 +16,7 @@ from martlet.storage.compaction import compact_warehouse, merge_recent_folders
 from martlet.storage.scratch import (
     CHECKPOINT_SETTING,
     NoSharedFolderError,
+    discard,
     materialize,
     scratch_folder,
 )
@@ -211,6 +213,15 @@ def test_intermediate_results_go_to_the_shared_folder(spark):
     assert file.startswith(Path(spark.conf.get(CHECKPOINT_SETTING)).as_uri())
 
 
+def test_only_materialized_frames_can_be_discarded(spark, warehouse):
+    stored, published = materialize(spark.range(1)), warehouse.publish("things", spark.range(1))
+    files = [Path(urlparse(uri).path) for uri in stored.inputFiles()]
+    discard(stored)
+    assert files and not any(file.exists() for file in files)
+    with pytest.raises(KeyError):
+        discard(published)
+
+
 def test_a_cluster_must_name_its_shared_folder():
     cluster = SimpleNamespace(
         conf={}, sparkContext=SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
