@@ -14,6 +14,7 @@ from martlet.storage.scratch import materialize
 
 KEY = "doc_key"
 KEY_TYPE = "struct<id: bigint, text_hash: bigint>"
+MAX_BROADCAST_ROWS = 1_000_000
 
 _NULL_ID = 2**63 - 1
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
@@ -52,6 +53,13 @@ def with_text(wanted: DataFrame, docs: DataFrame) -> DataFrame:
     return _one_per_key(texts, F.col(KEY)["id"]).join(wanted, KEY)
 
 
+def join_stored(rows: DataFrame, table: DataFrame, key: list[str], how: str = "inner") -> DataFrame:
+    """Join a stored table of short rows. Texts are shuffled only if it is too long to broadcast."""
+    if table.count() <= MAX_BROADCAST_ROWS:
+        return rows.join(F.broadcast(table), key, how)
+    return lookup(rows, table, key, how)
+
+
 def packed(docs: DataFrame) -> DataFrame:
     """The ``doc_key``, and all columns inside one ``row``, where no name can clash with others."""
     return docs.select(doc_key(), F.struct("*").alias("row"))
@@ -65,7 +73,7 @@ def packed_once(docs: DataFrame) -> DataFrame:
 def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     """The rows of ``docs``, with all their columns, whose ``doc_key`` is not in ``rejected``."""
     keys = staged(rejected.select(KEY).distinct())
-    return lookup(packed(docs), keys, [KEY], "left_anti").select("row.*")
+    return join_stored(packed(docs), keys, [KEY], "left_anti").select("row.*")
 
 
 def staged(rows: DataFrame) -> DataFrame:

@@ -11,6 +11,7 @@ from martlet.llm.corpus import KEY, read_table, staged, without
 from martlet.llm.expressions import covered_length, let, listed, plain_words
 from martlet.llm.inverted_index import build_index, find_phrases, indexed_documents
 from martlet.operators.joins import lookup
+from martlet.storage.scratch import discard
 
 # The same report by a plain join of all windows, in DuckDB's dialect.
 CONTAMINATION_SQL = r"""
@@ -89,8 +90,10 @@ def drop_contaminated(
     docs: DataFrame, benchmark: DataFrame, window_words: int = 10, slop: int = 0
 ) -> DataFrame:
     """The rows in which ``contamination`` would find no hit, with all their columns."""
-    windows = benchmark_windows(benchmark, window_words)
-    return without(docs, find_phrases(staged(build_index(docs)), windows, slop))
+    index = staged(build_index(docs))
+    matches = find_phrases(index, benchmark_windows(benchmark, window_words), slop)
+    discard(index)
+    return without(docs, matches)
 
 
 def query_benchmark_contamination(spark: SparkSession, folder: str) -> DataFrame:
