@@ -90,6 +90,10 @@ class Star(ABC):
         They may not after several loads, which give a late item newer values than those stored.
         """
 
+    def order_values(self, column: str) -> DataFrame:
+        """Every value that some item has in an order-level ``column``, at least once."""
+        return self.items(column)
+
     def _describe(
         self, rows: DataFrame, dimensions: Sequence[Table], columns: Collection[str]
     ) -> DataFrame:
@@ -183,6 +187,9 @@ class DerivedStar(Star):
     def items_agree_on(self, *columns: str) -> bool:
         return True
 
+    def order_values(self, column: str) -> DataFrame:
+        return self.orders(column)
+
     @cached_property
     def _hot_orders(self) -> list[str]:
         """The orders too large for one task."""

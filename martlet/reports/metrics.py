@@ -30,7 +30,8 @@ def total_orders(star: Star) -> DataFrame:
 
 def total_customers(star: Star) -> DataFrame:
     """The number of customer records that bought something; one person may have several."""
-    return star.items("customer_id").agg(F.count_distinct("customer_id").alias("total_customers"))
+    customers = F.count_distinct("customer_id").alias("total_customers")
+    return star.order_values("customer_id").agg(customers)
 
 
 def average_review_score(star: Star) -> DataFrame:
