@@ -37,6 +37,8 @@ from martlet.llm.packets import ID_BITS, ID_MASK, Packet, deliver, received, sca
 UNKNOWN, START, END = range(3)
 UNIGRAMS, BIGRAMS, TRIGRAMS = range(1, 4)
 CHUNK_BYTES = 6 * 2**20
+# The vocabulary is broadcast, so its words are bounded in length as well as in number.
+MAX_WORD_BYTES = 64
 
 _FIRST_WORD = END + 1
 _TOKENS_PER_SHARD = 2_000_000
@@ -104,7 +106,7 @@ class LanguageModel:
 
 
 def train(docs: DataFrame, vocabulary_size: int = 500_000) -> LanguageModel:
-    """Count every trigram of every row. Words beyond the most frequent are the unknown word."""
+    """Count every trigram of every row. Words too rare or too long are the unknown word."""
     if not 0 < vocabulary_size <= ID_MASK - _FIRST_WORD:
         raise ValueError(f"a vocabulary has 1 to {ID_MASK - _FIRST_WORD} words")
     texts = keyed(docs).select("text")
@@ -143,7 +145,8 @@ def _vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
     partial_counts = texts.mapInArrow(word_counts, "word binary, n bigint")
     counts = staged(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
     n_types, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    known = counts.orderBy(F.desc("n"), "word").limit(size).toArrow()
+    eligible = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
+    known = eligible.orderBy(F.desc("n"), "word").limit(size).toArrow()
     frequencies = known["n"].to_numpy()
 
     # A small model is cut finer than its size demands, so that scoring has tasks enough.

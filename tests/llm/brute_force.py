@@ -80,7 +80,8 @@ def kneser_ney(trusted: list[str | None], vocabulary_size: int) -> Callable[[str
     """The perplexity of a text under the textbook trigram model of the trusted texts."""
     frequencies = Counter(word for text in trusted for word in spaced_words(text))
     ranked = sorted(frequencies, key=lambda word: (-frequencies[word], word.encode()))
-    known, n_unknown = set(ranked[:vocabulary_size]), len(ranked[vocabulary_size:])
+    known = set([word for word in ranked if len(word.encode()) <= 64][:vocabulary_size])
+    n_unknown = len(ranked) - len(known)
 
     def trigrams(text: str | None) -> list[tuple]:
         words = [word if word in known else None for word in spaced_words(text)]

@@ -27,7 +27,7 @@ def test_packets_give_back_what_was_packed(entries):
 @pytest.mark.parametrize("vocabulary_size", [2_000, 500_000])
 def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, vocabulary_size):
     sample = stored_rows(sample_folder)
-    trusted, rows = sample[:200] + odd_rows()[:4], sample[150:300] + odd_rows()
+    trusted, rows = sample[:200] + odd_rows()[:7], sample[150:300] + odd_rows()
     perplexity = kneser_ney([row["text"] for row in trusted], vocabulary_size)
     model = train(frame(spark, trusted), vocabulary_size)
     found = records(score(with_clashing_columns(frame(spark, rows)), model))
