@@ -12,6 +12,8 @@ from martlet.functions.columns import ColumnOrName
 SPACED_WORD = r"[^\x20\x09-\x0D]+"
 PLAIN_WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
 
+MAX_WORDING = 50_000
+
 
 def let(value: Column, body: Callable[[Column], Column]) -> Column:
     """``body(value)``, with ``value`` computed once even where a lambda uses it per element."""
@@ -28,6 +30,19 @@ def plain_words(text: ColumnOrName) -> Column:
     return all_matches(F.translate(text, ascii_uppercase, ascii_lowercase), PLAIN_WORD)
 
 
+def word_edits(words: Column, wording: Column) -> Column:
+    """The edit distance in words; null if the ``wording`` has over ``MAX_WORDING`` of them.
+
+    Each word is spelt as one character, by its first place in the wording.
+    """
+
+    def character(word: Column) -> Column:
+        return F.decode(F.unhex(F.hex(F.array_position(wording, word) + 0x1000)), "UTF-16BE")
+
+    one, other = (F.array_join(F.transform(side, character), "") for side in (words, wording))
+    return F.when(F.size(wording) <= MAX_WORDING, F.levenshtein(one, other))
+
+
 def covered_length(spans: Column) -> Column:
     """How many places lie in at least one of the ``spans``, each from ``start`` up to ``end``."""
 

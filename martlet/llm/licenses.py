@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.llm.corpus import KEY, keyed, read_table, staged, with_text
-from martlet.llm.expressions import PLAIN_WORD, let, listed, plain_words
+from martlet.llm.expressions import MAX_WORDING, PLAIN_WORD, let, listed, plain_words, word_edits
 from martlet.llm.license_templates import MAIN_TITLES, TEMPLATES, Template
 from martlet.operators.frames import from_records
 from martlet.operators.joins import lookup
@@ -22,7 +22,6 @@ from martlet.operators.joins import lookup
 # Shorter templates are titles, in which a single word tells one license from another.
 MIN_WORDS_FOR_EDITS = 12
 # The templates are broadcast, so their size is checked.
-MAX_WORDS_PER_TEMPLATE = 30_000
 MAX_WORDS_OF_ALL_TEMPLATES = 1_000_000
 
 
@@ -61,8 +60,8 @@ def _prepared(templates: Sequence[Template], gram_words: int, min_similarity: fl
     edit_share, known = 1 - Fraction(str(min_similarity)), []
     for name, label, text in templates:
         words = re.findall(PLAIN_WORD, text.encode().lower().decode())
-        if not 0 < len(words) <= MAX_WORDS_PER_TEMPLATE:
-            raise ValueError(f"template {name} must have 1 to {MAX_WORDS_PER_TEMPLATE} words")
+        if not 0 < len(words) <= MAX_WORDING:
+            raise ValueError(f"template {name} must have 1 to {MAX_WORDING} words")
         max_edits = int(len(words) * edit_share) if len(words) >= MIN_WORDS_FOR_EDITS else 0
         known.append(
             {
@@ -160,21 +159,11 @@ def _verified(words: Column) -> Column:
             described = F.struct(start.alias("start"), end.alias("end"), *names, similarity)
             return F.when(edits <= candidate["max_edits"], described)
 
-        return let(_word_edits(found, candidate["wording"]), if_close)
+        return let(word_edits(found, candidate["wording"]), if_close)
 
     return F.sort_array(F.filter(F.transform("candidates", span), lambda one: one.isNotNull()))
 
 
-def _word_edits(words: Column, wording: Column) -> Column:
-    """The edit distance in words. Each is spelt as one character, by its place in ``wording``."""
-
-    def character(word: Column) -> Column:
-        return F.decode(F.unhex(F.hex(F.array_position(wording, word) + 0x1000)), "UTF-16BE")
-
-    one, other = (F.array_join(F.transform(side, character), "") for side in (words, wording))
-    return F.levenshtein(one, other)
-
-
 def _without_outranked(spans: Column) -> Column:
     def outranks(other: Column, span: Column) -> Column:
         shared = F.least(span["end"], other["end"]) - F.greatest(span["start"], other["start"])
