@@ -19,6 +19,11 @@ GROUP = ("lang", "source")
 REPEAT_WINDOW = 5
 # A sketch is exact up to this many documents, and beyond that within about 0.04% in rank.
 SKETCH_SIZE = 8_192
+# Sketches are randomised. Signals enter them in so many steps per ``min_spread``, which nearly
+# always gives the same limits from run to run.
+_STEPS_PER_SPREAD = 20
+# The partial sketches of a group are merged by this many tasks before they meet in one.
+_SALTS = 64
 
 
 class Signal(NamedTuple):
@@ -107,11 +112,15 @@ def _repeated_words(words: Column) -> Column:
 
 def sketch_signals(measured: DataFrame) -> DataFrame:
     """Per language and source, ``n_docs`` with words and a sketch of each signal over them all."""
-    sketches = (
-        F.kll_sketch_agg_double(signal.value(), SKETCH_SIZE).alias(signal.name)
-        for signal in SIGNALS
-    )
-    return measured.groupBy(*GROUP).agg(F.count_if(F.col("n_words") > 0).alias("n_docs"), *sketches)
+
+    def sketch(signal: Signal) -> Column:
+        step = signal.min_spread / _STEPS_PER_SPREAD
+        rounded = F.rint(signal.value() / step) * step
+        return F.kll_sketch_agg_double(rounded, SKETCH_SIZE).alias(signal.name)
+
+    salted = measured.withColumn("salt", F.spark_partition_id() % _SALTS).groupBy(*GROUP, "salt")
+    n_docs = F.count_if(F.col("n_words") > 0).alias("n_docs")
+    return merge_sketches(salted.agg(n_docs, *map(sketch, SIGNALS)), *GROUP)
 
 
 def merge_sketches(sketches: DataFrame, *by: str) -> DataFrame:
@@ -140,7 +149,9 @@ def adaptive_limits(sketches: DataFrame, fence: float = 3.0, min_docs: int = 50)
         return F.when(F.col("n_docs") >= max(needed, 1), F.struct(*map(range_of, SIGNALS)))
 
     language = F.struct("lang").alias("language")
-    of_group = merge_sketches(sketches, *GROUP).select(*GROUP, language, limits(min_docs).alias("own"))
+    of_group = merge_sketches(sketches, *GROUP).select(
+        *GROUP, language, limits(min_docs).alias("own")
+    )
     of_language = merge_sketches(sketches, "lang").select(language, limits(min_docs).alias("wider"))
     of_corpus = merge_sketches(sketches).select(limits(1)).scalar()
     return lookup(of_group, of_language, ["language"]).select(
