@@ -151,7 +151,8 @@ class _Codec:
         self._database.close()
 
     def encode(self, texts: Sequence[str], pattern: str) -> pa.ListArray:
-        words = list(map(regex.compile(pattern).findall, texts))
+        splitter = regex.compile(pattern)
+        words = [splitter.findall(text, concurrent=False) for text in texts]
         if len(self._known) > _REMEMBERED_WORDS:
             self._known.clear()
         new = [word for word in set().union(*words) if word not in self._known]
@@ -181,10 +182,8 @@ class _Codec:
         tokens = self._byte_ids[np.frombuffer(b"".join(words), np.uint8)]
         successors = np.roll(tokens, -1)
         successors[np.cumsum(lengths) - 1] = -1
-        rows = {"word": owners(lengths), "place": ranges(0, lengths).astype(np.int32)}
-        self._database.register(
-            "single_bytes", pa.table({**rows, "token": tokens, "successor": successors})
-        )
+        rows = {**_places("word", lengths), "token": tokens, "successor": successors}
+        self._database.register("single_bytes", pa.table(rows))
         merged = self._database.execute(MERGE_PAIRS_SQL).fetchnumpy()
         bounds = bounds_of(np.bincount(merged["word"])) * merged["token"].itemsize
         return binary_array(merged["token"], bounds).to_pylist()
@@ -192,8 +191,7 @@ class _Codec:
     def decode(self, ids: pa.ListArray) -> pa.Array:
         lengths, decoded = ids.value_lengths().to_numpy(), []
         for some in portions(lengths, _CHUNK_TOKENS):
-            tokens = ids[some].flatten()
-            rows = {"doc": owners(lengths[some]), "place": np.arange(len(tokens)), "token": tokens}
+            rows = {**_places("doc", lengths[some]), "token": ids[some].flatten()}
             self._database.register("encoded", pa.table(rows))
             found = self._database.sql(DECODE_SQL).to_arrow_table()
             order = pc.index_in(np.arange(len(lengths[some])), found["doc"].combine_chunks())
@@ -201,6 +199,11 @@ class _Codec:
         return pc.if_else(lengths > 0, pa.chunked_array(decoded, pa.binary()).combine_chunks(), b"")
 
 
+def _places(owner: str, lengths: np.ndarray) -> dict[str, np.ndarray]:
+    """For sequences of these lengths, the columns of each element's ``owner`` and its place."""
+    return {owner: owners(lengths).astype(np.int32), "place": ranges(0, lengths).astype(np.int32)}
+
+
 def _merge_long_word(word: bytes, ranks: Mapping[bytes, int]) -> list[int]:
     """Contract the leftmost pair of the lowest rank again and again, in ``n log n`` steps."""
     size = len(word)
