@@ -36,7 +36,7 @@ from martlet.llm.packets import ID_BITS, ID_MASK, Packet, deliver, received, sca
 
 UNKNOWN, START, END = range(3)
 UNIGRAMS, BIGRAMS, TRIGRAMS = range(1, 4)
-CHUNK_BYTES = 6 * 2**20
+CHUNK_BYTES = 2 * 2**20
 # The vocabulary is broadcast, so its words are bounded in length as well as in number.
 MAX_WORD_BYTES = 64
 
@@ -57,11 +57,14 @@ class Vocabulary(NamedTuple):
     def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The keys of all trigrams in order, and each text's number of them."""
         terms, codes, bounds = split_words(texts, WHITE_SPACE, fold_case=False)
-        places = pc.index_in(terms, self.words).fill_null(UNKNOWN - _FIRST_WORD).to_numpy()
+        # Looking the vocabulary up in the terms takes a far smaller hash table than the reverse.
+        places = pc.index_in(self.words, terms).fill_null(len(terms)).to_numpy()
+        of_terms = np.full(len(terms) + 1, UNKNOWN)
+        of_terms[places] = np.arange(len(places)) + _FIRST_WORD
         lengths = np.diff(bounds)
         starts = bounds_of(lengths + 3)
         ids = np.full(starts[-1], START, np.int64)
-        ids[ranges(starts[:-1] + 2, lengths)] = places[codes] + _FIRST_WORD
+        ids[ranges(starts[:-1] + 2, lengths)] = of_terms[codes]
         ids[starts[1:] - 1] = END
         keys = ids[1:-1] << 2 * ID_BITS | ids[:-2] << ID_BITS | ids[2:]
         return keys[ids[2:] != START], lengths + 1

@@ -25,7 +25,7 @@ _ARROW_SCHEMA = pa.schema(
     {"address": pa.int64(), "kind": pa.int32(), "origin": pa.int64(), "payload": pa.binary()}
 )
 _WORD_SHIFTS = (2 * ID_BITS, ID_BITS, 0)
-_PENDING_KEYS = 2**21
+_PENDING_KEYS = 2**20
 
 
 class Packet(NamedTuple):

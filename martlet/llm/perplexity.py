@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from martlet.llm import packets
 from martlet.llm.arrays import chunks, owners, run_bounds
-from martlet.llm.corpus import KEY, KEY_TYPE, keyed, read_table, staged
+from martlet.llm.corpus import KEY, KEY_TYPE, join_stored, keyed, read_table, staged
 from martlet.llm.kneser_ney import (
     BIGRAMS,
     CHUNK_BYTES,
@@ -30,8 +30,9 @@ from martlet.llm.kneser_ney import (
     bigrams_of,
     train,
 )
-from martlet.llm.packets import ID_MASK, Packet, deliver, received, scatter, sent, summed, total_of
-from martlet.operators.joins import having_key_in, lookup
+from martlet.llm.packets import ID_MASK, Packet, deliver, scatter, sent, summed, total_of
+from martlet.operators.frames import union_all
+from martlet.operators.joins import lookup
 
 _DOCUMENTS, _QUESTIONS, _ANSWERS = range(TRIGRAMS + 1, TRIGRAMS + 4)
 # Costs are added up as whole numbers, so that they do not depend on the partitioning.
@@ -39,31 +40,36 @@ _UNITS_PER_NAT = 2**20
 _DEMAND_SAMPLE, _SEED = 0.02, 1
 
 
-def score(docs: DataFrame, model: LanguageModel) -> DataFrame:
+def score(docs: DataFrame, model: LanguageModel, rounds: int = 2) -> DataFrame:
     """For each row, its key, id and ``lang``, its ``n_words`` and their ``perplexity``.
 
-    The end of the text is predicted too. A text without words has no perplexity.
+    The end of the text is predicted too, and a text without words has no perplexity. All trigrams
+    take about as much disk as the corpus. So it is scored in ``rounds``, one part after another.
     """
     texts = keyed(docs, "lang")
     context = docs.sparkSession.sparkContext
     vocabulary = context.broadcast(tuple(model.vocabulary))
-    lower_orders = context.broadcast((model.unigram_probabilities, model.discounts, model.n_unknown))
+    smoothing = context.broadcast((model.unigram_probabilities, model.discounts, model.n_unknown))
     copies = _copies_of_shards(texts, vocabulary)
-
-    # Sorting makes a task that is run again form the same chunks.
-    questions = texts.sortWithinPartitions(KEY, "lang").mapInArrow(
-        lambda batches: sent(_questions(batches, Vocabulary(*vocabulary.value), copies)),
-        packets.SCHEMA,
-    )
-    shards = model.shards.mapInArrow(lambda batches: sent(_copied(batches, copies)), packets.SCHEMA)
-    answers = deliver(
-        questions.union(shards), lambda _, arrived: sent(_answers(arrived, *lower_orders.value))
-    )
-    return deliver(
-        answers,
-        lambda _, arrived: [_perplexities(arrived)],
-        f"{KEY} {KEY_TYPE}, doc_id bigint, lang string, n_words bigint, perplexity double",
-    )
+    shards = _copied(model.shards, copies)
+
+    def scored(part: DataFrame) -> DataFrame:
+        # Sorting makes a task that is run again form the same chunks.
+        questions = part.sortWithinPartitions(KEY, "lang").mapInArrow(
+            lambda batches: sent(_questions(batches, Vocabulary(*vocabulary.value), copies)),
+            packets.SCHEMA,
+        )
+        answers = deliver(
+            questions.union(shards), lambda _, arrived: sent(_answers(arrived, *smoothing.value))
+        )
+        return deliver(
+            answers,
+            lambda _, arrived: [_perplexities(arrived)],
+            f"{KEY} {KEY_TYPE}, doc_id bigint, lang string, n_words bigint, perplexity double",
+        )
+
+    turn = F.pmod(F.xxhash64(KEY), F.lit(rounds))
+    return union_all(staged(scored(texts.where(turn == number))) for number in range(rounds))
 
 
 def classify(
@@ -71,20 +77,22 @@ def classify(
 ) -> DataFrame:
     """The ``score`` of each row under a model of the ``trusted`` documents, and the verdict on it.
 
-    A row is ``kept`` if its perplexity is at most its language's ``threshold``. On a log scale, that
-    lies ``fence`` times the distance between the quartiles above the upper one; so a fence of zero
-    rejects a quarter. A text that the model was trained on ``is_trusted`` and scores too well, so
-    the quartiles are those of all other documents. A language with fewer than ``min_docs`` of these
-    takes the threshold of the corpus, and where there is none, every row with words is kept.
+    A row is ``kept`` if its perplexity is at most its language's ``threshold``. On a log scale,
+    that lies ``fence`` times the distance between the quartiles above the upper one; so a fence of
+    zero rejects a quarter. A text that the model was trained on ``is_trusted`` and scores too well,
+    so the quartiles are sketched over all the others. A language with fewer than ``min_docs`` of
+    these takes the threshold of the corpus, and where there is none, every row with words is kept.
 
     Null and empty texts are not kept, and texts of any length are scored whole. A null language is
     a language. Repeated rows and null ids count like any other row. Further columns are ignored.
     """
     text_hash = F.col(KEY)["text_hash"].alias("text_hash")
     trained_on = keyed(trusted).select(text_hash, F.lit(True).alias("is_trusted")).distinct()
-    scores = staged(score(docs, train(trusted))).select("*", text_hash)
+    scores = score(docs, train(trusted)).select("*", text_hash)
     scores = staged(
-        lookup(scores, trained_on, ["text_hash"]).withColumn("is_trusted", F.isnotnull("is_trusted"))
+        lookup(scores, trained_on, ["text_hash"]).withColumn(
+            "is_trusted", F.isnotnull("is_trusted")
+        )
     )
 
     quartiles = F.percentile_approx(F.log("perplexity"), [0.25, 0.75])
@@ -102,7 +110,7 @@ def classify(
 
 
 def _copies_of_shards(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    """To how many tasks each shard goes. The sample only balances the work, and changes no result."""
+    """To how many tasks each shard goes. The sample balances the work, and changes no result."""
 
     def demand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known = Vocabulary(*vocabulary.value)
@@ -119,10 +127,11 @@ def _copies_of_shards(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
     return np.maximum(1, np.round(loads / max(loads.sum(), 1) * tasks)).astype(np.int64)
 
 
-def _copied(batches: Iterable[pa.RecordBatch], copies: np.ndarray) -> Iterator[Packet]:
-    for packet in received(batches):
-        for copy in range(copies[packet.address]):
-            yield packet._replace(address=packet.address + copy * len(copies))
+def _copied(shards: DataFrame, copies: np.ndarray) -> DataFrame:
+    """Each packet once per copy of its shard. The copies lie one number of shards apart."""
+    address, step = F.col("address"), F.lit(len(copies)).cast("bigint")
+    last = address + (F.lit(copies)[address.cast("int")] - 1) * step
+    return shards.withColumn("address", F.explode(F.sequence(address, last, step)))
 
 
 def _distinct_trigrams(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
@@ -158,7 +167,7 @@ def _answers(
     discounts: dict[int, tuple[float, ...]],
     n_unknown: int,
 ) -> Iterator[Packet]:
-    """A shard's counts arrive first. Then each chunk's trigrams are priced and summed by document."""
+    """A shard's counts arrive first. Then each chunk's trigrams are priced, by document."""
     orders = {order: Counts(*total_of([]), discounts[order]) for order in (BIGRAMS, TRIGRAMS)}
 
     def answer(question: Packet) -> Packet:
@@ -192,4 +201,5 @@ def query_perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity and verdict, trusting all that are labelled good and not toxic."""
     docs = read_table(spark, folder)
     good = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    return classify(docs, having_key_in(docs.select("doc_id", "text"), good, ["doc_id"])).drop(KEY)
+    trusted = join_stored(docs, staged(good.select("doc_id").distinct()), ["doc_id"])
+    return classify(docs, trusted).drop(KEY)
