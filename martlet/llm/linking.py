@@ -48,8 +48,12 @@ def unsettled_members(members: DataFrame, roots: DataFrame) -> DataFrame:
 
 
 def merged_roots(roots: DataFrame, links: DataFrame) -> DataFrame:
-    """``roots`` after adding stored ``links``, whose two columns are their ends."""
-    return roots if links.isEmpty() else component_roots(roots.union(links), "node", "root")
+    """``roots`` after adding stored ``links``, whose two columns are roots so far."""
+    if links.isEmpty():
+        return roots
+    joined = component_roots(links, *links.columns)
+    moved = lookup(roots, joined.toDF("root", "new_root"), ["root"])
+    return staged(joined.union(moved.select("node", F.coalesce("new_root", "root"))))
 
 
 def roots_by_blocks(
