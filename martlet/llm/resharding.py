@@ -2,7 +2,7 @@
 
 A minimum-cost flow over the shards' sizes says how many bytes go where. Each old shard is cut into
 small blocks by a hash of its documents, and whole blocks are dealt out to make up those amounts.
-Only the shards that give or take a block are written again.
+Only the shards that give or take a block are written again. Nothing is collected but shard sizes.
 """
 
 import math
@@ -13,22 +13,21 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from martlet.llm.corpus import KEY, packed, read_table, staged
+from martlet.llm.corpus import KEY, join_stored, packed, read_table, staged
 from martlet.llm.transfers import Transfer, plan_transfers
 from martlet.operators.frames import from_records
-from martlet.operators.joins import lookup
 from martlet.operators.ordered import running_totals, slice_by_range
+from martlet.operators.sizing import split_bytes
 from martlet.storage.scratch import scratch_folder
 
 NO_SHARD = -1
 BLOCKS_PER_SHARD = 1_024
-MAX_BROADCAST_ROWS = 1_000_000
 _ID_BYTES = 8
 
 
 @dataclass(frozen=True)
 class Resharding:
-    """The planned ``transfers``, the shards ``rewritten`` or emptied, and all ``rows`` as placed."""
+    """The planned ``transfers``, the shards ``rewritten`` or emptied, and all placed ``rows``."""
 
     transfers: list[Transfer]
     rewritten: list[int]
@@ -46,7 +45,7 @@ def sharded_by_file(docs: DataFrame) -> DataFrame:
     files = slice_by_range(rows.select("file", F.lit(1).alias("files")).distinct(), "file")
     ranks = staged(running_totals(files, [], ["file"], "files").select("file", "running_files"))
     shard = (F.col("running_files") - 1).cast("int")
-    return _unpacked(_joined(rows, ranks, ["file"]), shard=shard)
+    return _unpacked(join_stored(rows, ranks, ["file"]), shard=shard)
 
 
 def reshard(
@@ -54,16 +53,16 @@ def reshard(
     capacities: int | Mapping[int, int],
     location: str,
     zones: Mapping[int, Hashable] | None = None,
-    file_bytes: int = 256 * 2**20,
+    file_bytes: int | None = None,
 ) -> Resharding:
     """Fit ``docs``, which have a ``shard``, into new shards, and write the shards that change.
 
     ``capacities`` gives the bytes of each new shard, or is a number of equally full shards. A shard
     misses its planned size by at most half a block at either end of each transfer. A block is about
     a thousandth of a shard, but never less than a document, however long. Changed shards go to
-    ``location/shard=N``, which must not exist, in files of about ``file_bytes``; no old file is
-    touched. Rows gain their ``old_shard``, their new ``shard`` and a gapless ``slot`` in it, in
-    place of any columns so named.
+    ``location/shard=N``, which must not exist, in files of about ``file_bytes``, by default as
+    much as the session reads in one task. No old file is touched. Rows gain their ``old_shard``,
+    their new ``shard`` and a gapless ``slot`` in it, in place of any columns so named.
 
     No row is lost. A null text has no bytes, a null shard counts as ``NO_SHARD``, and repeated rows
     move together and take neighbouring slots. An empty table gives no transfers and no rows.
@@ -80,6 +79,7 @@ def reshard(
         capacities = {shard: (total + shard) // capacities for shard in range(capacities)}
     transfers = plan_transfers(sizes, capacities, zones)
 
+    file_bytes = file_bytes or split_bytes(docs.sparkSession)[1]
     block_bytes = max(1, min(total // (BLOCKS_PER_SHARD * len(capacities)), file_bytes // 4))
     n_blocks = math.ceil(max(sizes.values(), default=1) / block_bytes)
     rows = rows.withColumn("block", F.pmod(F.xxhash64("old_shard", KEY), F.lit(n_blocks)))
@@ -129,18 +129,11 @@ def _placed_blocks(rows: DataFrame, transfers: Sequence[Transfer], file_bytes: i
 def _placed_rows(rows: DataFrame, blocks: DataFrame) -> DataFrame:
     in_block = Window.partitionBy("shard", "file", "first_slot").orderBy(KEY)
     slot = F.col("first_slot") + F.row_number().over(in_block) - 1
-    by_file = _joined(rows, blocks, ["old_shard", "block"]).repartition("shard", "file")
+    by_file = join_stored(rows, blocks, ["old_shard", "block"]).repartition("shard", "file")
     places = {name: F.col(name) for name in ("old_shard", "slot", "shard")}
     return _unpacked(by_file.withColumn("slot", slot), **places)
 
 
-def _joined(rows: DataFrame, table: DataFrame, key: list[str]) -> DataFrame:
-    """Join a stored table. The texts are shuffled for it only if it is too large to broadcast."""
-    if table.count() <= MAX_BROADCAST_ROWS:
-        return rows.join(F.broadcast(table), key)
-    return lookup(rows, table, key, "inner")
-
-
 def _unpacked(rows: DataFrame, **columns: Column) -> DataFrame:
     row = F.col("row")
     for name, column in columns.items():
