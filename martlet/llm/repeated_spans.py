@@ -14,6 +14,7 @@ reach, down to a reach of one, where the core is the window.
 
 from collections.abc import Iterator
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -26,6 +27,7 @@ from martlet.llm.corpus import KEY, KEY_TYPE, keyed, read_table, staged, with_co
 from martlet.llm.expressions import let
 from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup
+from martlet.storage.scratch import discard
 
 _DIGIT_BYTES = 8
 _MIXER = np.uint64(0x9E3779B97F4A7C15)
@@ -68,7 +70,9 @@ def repeated_windows(docs: DataFrame, window: int, runs_per_task: int) -> DataFr
             partial(_runs, window=window, reach=reach),
             f"{KEY} {KEY_TYPE}, start int, end int, anchor int, core bigint, digest binary",
         )
-        runs = staged(with_company(staged(runs), "core").drop("size"))
+        all_runs = staged(runs)
+        runs = staged(with_company(all_runs, "core").drop("size"))
+        discard(all_runs)
         variants = runs.groupBy("core", "digest").agg(
             F.count("*").alias("copies"), F.min(
                 F.struct(KEY, "start", "end", "anchor")
@@ -145,11 +149,17 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterato
         suffixes = ranges(bounds[:-1], np.diff(bounds) - window + 1)
         edges = run_bounds(lowest[suffixes])
         starts, ends = suffixes[edges[:-1]], suffixes[edges[1:] - 1] + window
-        anchors = lowest[starts] & 0xFFFFFFFF
-        cores = [xxh3_64_intdigest(data[at : at + core_bytes]) for at in anchors.tolist()]
         digests = [xxh3_128_digest(data[at:end]) for at, end in zip(starts.tolist(), ends.tolist())]
-
         piece = np.searchsorted(bounds, starts, "right") - 1
+
+        # Periodic text has a long series of equal runs. The second then stands for all the rest.
+        is_again = np.array([one == other for one, other in pairwise(digests)], bool)
+        is_again &= piece[1:] == piece[:-1]
+        own = np.delete(np.arange(len(starts)), 2 + np.flatnonzero(is_again[1:] & is_again[:-1]))
+        starts, ends, piece = starts[own], np.maximum.reduceat(ends, own), piece[own]
+
+        anchors = lowest[starts] & 0xFFFFFFFF
+        cores = [xxh3_64_intdigest(data[at : at + core_bytes]) for at in anchors.tolist()]
         shift = pieces["start"].to_numpy()[piece] - bounds[piece]
         yield pa.record_batch(
             {
@@ -158,7 +168,7 @@ def _runs(batches: Iterator[pa.RecordBatch], window: int, reach: int) -> Iterato
                 "end": (ends + shift).astype(np.int32),
                 "anchor": (anchors - starts).astype(np.int32),
                 "core": np.array(cores, np.uint64).view(np.int64),
-                "digest": pa.array(digests, pa.binary()),
+                "digest": pa.array(digests, pa.binary()).take(own),
             }
         )
 
