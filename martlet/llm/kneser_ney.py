@@ -1,232 +1,161 @@
-"""A sharded trigram model with interpolated modified Kneser-Ney smoothing.
+"""A distributed trigram model with interpolated modified Kneser-Ney smoothing.
 
 It follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Language Modeling"
 (1998). A text is its words between ASCII white space, after two start marks and before an end mark.
-No n-gram is pruned.
+No word or n-gram is pruned, and none is collected. Each is known by a 64-bit hash.
 
-The trigram ``u v w`` has the key ``(v, u, w)``, and shards are ranges of keys with about equal
-shares of the text. A shard holds all trigrams of its contexts and the bigrams ``v w``, which is all
-it takes to compute their probabilities. A frequent ``v`` stretches over several shards. Only the
-vocabulary with one probability per word is ever collected, and its size is a parameter.
+The model is one table of weights, such that a text's log probability is that of as many unseen
+words plus the weights of its unigrams, bigrams and trigrams. An n-gram has up to two: what its last
+word gains over backing off, and as a context, the share that it leaves to the lower order.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from typing import NamedTuple
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh3_64_intdigest
 
-from martlet.llm import packets
-from martlet.llm.arrays import (
-    WHITE_SPACE,
-    bounds_of,
-    chunks,
-    owners,
-    ranges,
-    run_bounds,
-    split_words,
-)
+from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, owners, ranges, split_words
 from martlet.llm.corpus import keyed, staged
-from martlet.llm.packets import ID_BITS, ID_MASK, Packet, deliver, received, scatter, sent, total_of
+from martlet.operators.frames import union_all
+from martlet.operators.joins import lookup
+from martlet.storage.scratch import discard
 
-UNKNOWN, START, END = range(3)
-UNIGRAMS, BIGRAMS, TRIGRAMS = range(1, 4)
 CHUNK_BYTES = 2 * 2**20
-# The vocabulary is broadcast, so its words are bounded in length as well as in number.
-MAX_WORD_BYTES = 64
-
-_FIRST_WORD = END + 1
-_TOKENS_PER_SHARD = 2_000_000
-_SPARE_SHARDS = 256
-# For counts of 0, 1, 2 and more, where there is too little text to estimate them.
-_DEFAULT_DISCOUNTS = (0.0, 0.5, 1.0, 1.5)
-
-
-class Vocabulary(NamedTuple):
-    """The known ``words``, and each id's place in the training text's cumulative ``mass``."""
-
-    words: pa.Array
-    mass: np.ndarray
-    n_shards: int
-
-    def trigrams(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-        """The keys of all trigrams in order, and each text's number of them."""
-        terms, codes, bounds = split_words(texts, WHITE_SPACE, fold_case=False)
-        # Looking the vocabulary up in the terms takes a far smaller hash table than the reverse.
-        places = pc.index_in(self.words, terms).fill_null(len(terms)).to_numpy()
-        of_terms = np.full(len(terms) + 1, UNKNOWN)
-        of_terms[places] = np.arange(len(places)) + _FIRST_WORD
-        lengths = np.diff(bounds)
-        starts = bounds_of(lengths + 3)
-        ids = np.full(starts[-1], START, np.int64)
-        ids[ranges(starts[:-1] + 2, lengths)] = of_terms[codes]
-        ids[starts[1:] - 1] = END
-        keys = ids[1:-1] << 2 * ID_BITS | ids[:-2] << ID_BITS | ids[2:]
-        return keys[ids[2:] != START], lengths + 1
-
-    def shard_of(self, v: np.ndarray, u: np.ndarray | int) -> np.ndarray:
-        """The shard of the contexts ``u v``. For one ``v`` it rises with ``u``."""
-        place = self.mass[v] + np.diff(self.mass)[v] * self.mass[u]
-        return np.minimum(place * self.n_shards, self.n_shards - 1).astype(np.int32)
-
-    def shard_of_trigrams(self, keys: np.ndarray) -> np.ndarray:
-        return self.shard_of(keys >> 2 * ID_BITS, keys >> ID_BITS & ID_MASK)
-
-
-class Counts:
-    """The counts of one order, for whole contexts, and the probabilities that follow from them."""
-
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, discounts: tuple[float, ...]):
-        bounds, taken = run_bounds(keys >> ID_BITS), np.take(discounts, np.minimum(counts, 3))
-        totals = np.add.reduceat(counts, bounds[:-1])
-        self._keys, self._own = keys, (counts - taken) / np.repeat(totals, np.diff(bounds))
-        self._contexts = keys[bounds[:-1]] >> ID_BITS
-        self._spared = np.add.reduceat(taken, bounds[:-1]) / totals
-
-    def probabilities(self, keys: np.ndarray, of_lower_order: np.ndarray | float) -> np.ndarray:
-        """Each n-gram's discounted share of its context, plus its part by the lower order."""
-        own = _looked_up(self._keys, self._own, keys, 0.0)
-        return own + _looked_up(self._contexts, self._spared, keys >> ID_BITS, 1.0) * of_lower_order
+# Weights are whole numbers, so that their sums do not depend on the partitioning.
+UNITS_PER_NAT = 2**20
+
+# No word holds a space, so none is taken for a mark.
+_START, _END = xxh3_64_intdigest(b"<s> "), xxh3_64_intdigest(b"</s> ")
+# For counts of 1, 2 and more, where there is too little text to estimate them.
+_DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``shards`` of counts, with what every shard needs besides.
-
-    ``n_unknown`` is how many different training words share the probability of the unknown word.
-    """
+    """The stored ``weights``, as ``gram`` and ``weight``, and an unseen word's log probability."""
 
-    vocabulary: Vocabulary
-    shards: DataFrame
-    unigram_probabilities: np.ndarray
-    discounts: dict[int, tuple[float, ...]]
-    n_unknown: int
+    weights: DataFrame
+    log_unseen: float
 
 
-def train(docs: DataFrame, vocabulary_size: int = 500_000) -> LanguageModel:
-    """Count every trigram of every row. Words too rare or too long are the unknown word."""
-    if not 0 < vocabulary_size <= ID_MASK - _FIRST_WORD:
-        raise ValueError(f"a vocabulary has 1 to {ID_MASK - _FIRST_WORD} words")
+def train(docs: DataFrame) -> LanguageModel:
+    """Count every trigram ``u v w`` of every row, however rare or long its words are."""
     texts = keyed(docs).select("text")
-    vocabulary, n_unknown = _vocabulary(texts, vocabulary_size)
-    shared = docs.sparkSession.sparkContext.broadcast(tuple(vocabulary))
-
-    def counted(rows: DataFrame, count: Callable) -> DataFrame:
-        parts = rows.mapInArrow(
-            lambda batches: sent(count(batches, Vocabulary(*shared.value))), packets.SCHEMA
-        )
-        return staged(deliver(parts, lambda address, arrived: sent(_added_up(address, arrived))))
-
-    trigrams = counted(texts, _trigram_counts).withColumn("kind", F.lit(TRIGRAMS))
-    bigrams = counted(trigrams, _bigram_counts).withColumn("kind", F.lit(BIGRAMS))
-    unigrams = counted(bigrams, _unigram_counts).withColumn("kind", F.lit(UNIGRAMS))
-    discounts = _discounts(trigrams.union(bigrams).union(unigrams))
-
-    ids = np.arange(len(vocabulary.mass) - 1)
-    lowest = Counts(*total_of(received(unigrams.toArrow().to_batches())), discounts[UNIGRAMS])
-    # Every id but the start mark can be predicted.
-    probabilities = lowest.probabilities(ids, 1 / (len(ids) - 1))
-    spread = bigrams.mapInArrow(
-        lambda batches: sent(
-            _to_all_their_shards(batches, Vocabulary(*shared.value))
-        ), packets.SCHEMA
-    )
-    return LanguageModel(vocabulary, trigrams.union(spread), probabilities, discounts, n_unknown)
-
-
-def _vocabulary(texts: DataFrame, size: int) -> tuple[Vocabulary, int]:
-    def word_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for rows in chunks(batches, "text", CHUNK_BYTES):
-            terms, codes, _ = split_words(rows["text"], WHITE_SPACE, fold_case=False)
-            yield pa.record_batch({"word": terms.cast(pa.binary()), "n": np.bincount(codes)})
-
-    partial_counts = texts.mapInArrow(word_counts, "word binary, n bigint")
-    counts = staged(partial_counts.groupBy("word").agg(F.sum("n").alias("n")))
-    n_types, n_tokens = counts.agg(F.count("*"), F.zeroifnull(F.sum("n"))).first()
-    eligible = counts.where(F.octet_length("word") <= MAX_WORD_BYTES)
-    known = eligible.orderBy(F.desc("n"), "word").limit(size).toArrow()
-    frequencies = known["n"].to_numpy()
-
-    # A small model is cut finer than its size demands, so that scoring has tasks enough.
-    partitions = int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    n_shards = max(math.ceil(n_tokens / _TOKENS_PER_SHARD), min(partitions, _SPARE_SHARDS))
-    mass = bounds_of(
-        np.concatenate([[n_tokens - frequencies.sum(), texts.count(), 1], frequencies])
-    )
-    words = known["word"].combine_chunks().cast(pa.large_binary())
-    return Vocabulary(words, mass / mass[-1], n_shards), n_types - len(known)
-
-
-def _trigram_counts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Packet]:
+    partial = texts.mapInArrow(_trigram_counts, "u bigint, v bigint, w bigint, n bigint")
+    trigrams = staged(partial.groupBy("u", "v", "w").agg(F.sum("n").alias("n")))
+    # The lower orders count the different words that come before an n-gram.
+    bigrams = staged(trigrams.groupBy("v", "w").agg(F.count("*").alias("n")))
+    unigrams = staged(bigrams.groupBy("w").agg(F.count("*").alias("n")))
+
+    discounts = _discounts(unigrams)
+    n_types, total, taken = unigrams.agg(F.count("*"), *_totals(discounts)).first()
+    # The unseen word and the end mark can be predicted even without any training text.
+    uniform = 1 / (max(n_types, 1) + 1)
+    log_unseen = math.log(uniform * taken / total if total else uniform)
+    shared = {"total": F.lit(total), "taken": F.lit(taken), "lower": F.lit(uniform)}
+    words = _smoothed(unigrams.withColumnRenamed("w", "gram").withColumns(shared), discounts)
+
+    pairs, after_one = _interpolated(bigrams, ["v", "w"], words)
+    pairs = staged(pairs)
+    weights = [_weights(rows) for rows in (words, after_one, pairs)]
+    discard(unigrams, bigrams, after_one)
+
+    triples, after_two = _interpolated(trigrams, ["u", "v", "w"], pairs)
+    weights += [_weights(rows) for rows in (triples, after_two)]
+    discard(trigrams, pairs, after_two)
+    return LanguageModel(union_all(weights), log_unseen)
+
+
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The key of every unigram, bigram and trigram of the texts, and the number of its text."""
+    words, text_no, place = _marked_words(texts)
+    pairs = _extended(np.roll(words, 1), words)
+    triples = _extended(np.roll(pairs, 1), words)
+    is_whole = np.concatenate([place >= 1, place >= 1, place >= 2])
+    keys = np.concatenate([words, pairs, triples]).view(np.int64)
+    return keys[is_whole], np.tile(text_no, 3)[is_whole]
+
+
+def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The hashes of all words and marks in order, each with its text and its place in that."""
+    terms, codes, bounds = split_words(texts, WHITE_SPACE, fold_case=False)
+    hashes = np.fromiter(map(xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms))
+    lengths = np.diff(bounds)
+    starts = bounds_of(lengths + 3)
+    words = np.full(starts[-1], _START, np.uint64)
+    words[ranges(starts[:-1] + 2, lengths)] = hashes[codes]
+    words[starts[1:] - 1] = _END
+    return words, owners(lengths + 3), ranges(0, lengths + 3)
+
+
+def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
+    """The keys of n-grams after one more word each. ``_key`` does the same for columns."""
+    return (keys << 1 | keys >> 63) ^ words
+
+
+def _key(words: list[str]) -> Column:
+    def extended(key: Column, word: Column) -> Column:
+        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(word)
+
+    return reduce(extended, map(F.col, words))
+
+
+def _trigram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for rows in chunks(batches, "text", CHUNK_BYTES):
-        keys, counts = np.unique(vocabulary.trigrams(rows["text"])[0], return_counts=True)
-        yield from scatter(vocabulary.shard_of_trigrams(keys), TRIGRAMS, 0, keys, counts)
-
-
-def _bigram_counts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Packet]:
-    """The number of different words before each bigram, sent to the first shard of its context."""
-    for packet in received(batches):
-        keys, counts = np.unique(bigrams_of(packets.unpack(packet.payload)[0]), return_counts=True)
-        yield from scatter(vocabulary.shard_of(keys >> ID_BITS, 0), BIGRAMS, 0, keys, counts)
-
-
-def _unigram_counts(batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary) -> Iterator[Packet]:
-    """The number of different words before each word."""
-    for packet in received(batches):
-        keys, counts = np.unique(packets.unpack(packet.payload)[0] & ID_MASK, return_counts=True)
-        yield from scatter(keys % math.isqrt(vocabulary.n_shards), UNIGRAMS, 0, keys, counts)
-
-
-def _added_up(address: int, arrived: Iterable[Packet]) -> Iterator[Packet]:
-    yield Packet(address, 0, 0, packets.pack(*total_of(arrived)))
-
-
-def _to_all_their_shards(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary
-) -> Iterator[Packet]:
-    for packet in received(batches):
-        keys, counts = packets.unpack(packet.payload)
-        copies = vocabulary.shard_of(keys >> ID_BITS, -1) - packet.address + 1
-        copied = owners(copies)
-        yield from scatter(ranges(packet.address, copies), BIGRAMS, 0, keys[copied], counts[copied])
-
-
-def bigrams_of(trigrams: np.ndarray) -> np.ndarray:
-    """The keys of the last two words of each trigram."""
-    return trigrams >> 2 * ID_BITS << ID_BITS | trigrams & ID_MASK
-
-
-def _discounts(shards: DataFrame) -> dict[int, tuple[float, ...]]:
-    """For each order, the discounts that follow from how many n-grams have the counts 1 to 4."""
-
-    def rare_counts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for packet in received(batches):
-            grams = np.bincount(np.minimum(packets.unpack(packet.payload)[1], 5), minlength=6)
-            yield pa.record_batch({"kind": [packet.kind] * 6, "count": range(6), "grams": grams})
-
-    tallies = shards.mapInArrow(rare_counts, "kind bigint, count bigint, grams bigint")
-    totals = tallies.groupBy("kind", "count").sum("grams").collect()
-
-    def estimate(order: int) -> tuple[float, ...]:
-        n = {count: grams for kind, count, grams in totals if kind == order}
-        if not all(n.get(count) for count in range(1, 5)):
-            return _DEFAULT_DISCOUNTS
-        scale = n[1] / (n[1] + 2 * n[2])
-        found = [count - (count + 1) * scale * n[count + 1] / n[count] for count in range(1, 4)]
-        return (0.0, *found) if min(found) > 0 else _DEFAULT_DISCOUNTS
-
-    return {order: estimate(order) for order in (UNIGRAMS, BIGRAMS, TRIGRAMS)}
-
-
-def _looked_up(
-    keys: np.ndarray, values: np.ndarray, wanted: np.ndarray, default: float
-) -> np.ndarray:
-    if not len(keys):
-        return np.full(len(wanted), default)
-    places = np.minimum(np.searchsorted(keys, wanted), len(keys) - 1)
-    return np.where(keys[places] == wanted, values[places], default)
+        words, _, place = _marked_words(rows["text"])
+        columns = [np.roll(words, back)[place >= 2] for back in (2, 1, 0)]
+        _, firsts, n = np.unique(reduce(_extended, columns), return_index=True, return_counts=True)
+        u, v, w = (column[firsts].view(np.int64) for column in columns)
+        yield pa.record_batch({"u": u, "v": v, "w": w, "n": n})
+
+
+def _discounts(counts: DataFrame) -> tuple[float, ...]:
+    """The discounts that follow from how many n-grams of one order have the counts 1 to 4."""
+    n = dict(counts.where("n <= 4").groupBy("n").count().collect())
+    if len(n) < 4:
+        return _DEFAULT_DISCOUNTS
+    scale = n[1] / (n[1] + 2 * n[2])
+    found = tuple(count - (count + 1) * scale * n[count + 1] / n[count] for count in range(1, 4))
+    return found if min(found) > 0 else _DEFAULT_DISCOUNTS
+
+
+def _totals(discounts: tuple[float, ...]) -> tuple[Column, Column]:
+    """Aggregates for a context: the ``total`` of its counts, and how much of it is ``taken``."""
+    level = F.least("n", F.lit(3))
+    taken = sum(F.count_if(level == n) * discount for n, discount in enumerate(discounts, start=1))
+    return F.sum("n").alias("total"), taken.alias("taken")
+
+
+def _interpolated(
+    counts: DataFrame, words: list[str], lower_order: DataFrame
+) -> tuple[DataFrame, DataFrame]:
+    """One order's smoothed n-grams, and its stored contexts with the ``factor`` of backing off."""
+    discounts, context = _discounts(counts), _key(words[:-1]).alias("gram")
+    totals = counts.groupBy(context).agg(*_totals(discounts))
+    contexts = staged(totals.withColumn("factor", F.col("taken") / F.col("total")))
+
+    grams = counts.select(context, _key(words[1:]).alias("suffix"), "w", "n")
+    grams = lookup(grams, contexts.drop("factor"), ["gram"], "inner")
+    grams = grams.withColumn("gram", _key(["gram", "w"]))
+    chances = lower_order.selectExpr("gram AS suffix", "chance AS lower")
+    return _smoothed(lookup(grams, chances, ["suffix"], "inner"), discounts), contexts
+
+
+def _smoothed(grams: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
+    """Each ``gram``'s ``chance``, and the ``factor`` by which that beats backing off."""
+    n, (once, twice, more) = F.col("n"), discounts
+    own = n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
+    backed_off = F.col("taken") * F.col("lower")
+    chance, factor = (own + backed_off) / F.col("total"), 1 + own / backed_off
+    return grams.select("gram", chance.alias("chance"), factor.alias("factor"))
+
+
+def _weights(factors: DataFrame) -> DataFrame:
+    weight = F.rint(F.log("factor") * UNITS_PER_NAT).cast("int")
+    return staged(factors.select("gram", weight.alias("weight")))

@@ -1,75 +1,57 @@
 """Rejecting documents that a language model of trusted text finds too surprising.
 
-Scoring is a join of the corpus's trigrams with the model's sharded counts. Each chunk of documents
-sends every shard the trigrams that belong to it, and gets back their cost per document. No task
-holds more than one shard, and a shard that is much in demand is copied to several tasks.
+Scoring is a join of the corpus's n-grams with the model's weights, which are then added up by text.
+Each chunk of documents lists an n-gram once, so a frequent one makes few rows.
 """
 
-import math
 from collections.abc import Iterable, Iterator
-from itertools import groupby
-from operator import attrgetter
 
 import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast, TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from martlet.llm import packets
-from martlet.llm.arrays import chunks, owners, run_bounds
-from martlet.llm.corpus import KEY, KEY_TYPE, join_stored, keyed, read_table, staged
-from martlet.llm.kneser_ney import (
-    BIGRAMS,
-    CHUNK_BYTES,
-    TRIGRAMS,
-    UNKNOWN,
-    Counts,
-    LanguageModel,
-    Vocabulary,
-    bigrams_of,
-    train,
-)
-from martlet.llm.packets import ID_MASK, Packet, deliver, scatter, sent, summed, total_of
+from martlet.llm.arrays import chunks, run_bounds
+from martlet.llm.corpus import KEY, join_stored, keyed, read_table, staged
+from martlet.llm.expressions import SPACED_WORD
+from martlet.llm.kneser_ney import CHUNK_BYTES, UNITS_PER_NAT, LanguageModel, ngrams, train
 from martlet.operators.frames import union_all
-from martlet.operators.joins import lookup
-
-_DOCUMENTS, _QUESTIONS, _ANSWERS = range(TRIGRAMS + 1, TRIGRAMS + 4)
-# Costs are added up as whole numbers, so that they do not depend on the partitioning.
-_UNITS_PER_NAT = 2**20
-_DEMAND_SAMPLE, _SEED = 0.02, 1
+from martlet.operators.joins import lookup, passing_key_filter
 
 
 def score(docs: DataFrame, model: LanguageModel, rounds: int = 2) -> DataFrame:
     """For each row, its key, id and ``lang``, its ``n_words`` and their ``perplexity``.
 
-    The end of the text is predicted too, and a text without words has no perplexity. All trigrams
-    take about as much disk as the corpus. So it is scored in ``rounds``, one part after another.
+    The end of the text is predicted too, and a text without words has no perplexity. All n-grams
+    take more disk than the corpus. So they are joined in ``rounds``, one part after another.
     """
-    texts = keyed(docs, "lang")
-    context = docs.sparkSession.sparkContext
-    vocabulary = context.broadcast(tuple(model.vocabulary))
-    smoothing = context.broadcast((model.unigram_probabilities, model.discounts, model.n_unknown))
-    copies = _copies_of_shards(texts, vocabulary)
-    shards = _copied(model.shards, copies)
-
-    def scored(part: DataFrame) -> DataFrame:
-        # Sorting makes a task that is run again form the same chunks.
-        questions = part.sortWithinPartitions(KEY, "lang").mapInArrow(
-            lambda batches: sent(_questions(batches, Vocabulary(*vocabulary.value), copies)),
-            packets.SCHEMA,
-        )
-        answers = deliver(
-            questions.union(shards), lambda _, arrived: sent(_answers(arrived, *smoothing.value))
+    texts = keyed(docs, "lang").withColumn("text_hash", F.col(KEY)["text_hash"])
+
+    def weighed(turn: int) -> DataFrame:
+        weights = model.weights.where(F.pmod("gram", F.lit(rounds)) == turn)
+        grams = texts.select("text_hash", "text").mapInArrow(
+            lambda batches: _occurrences(batches, turn, rounds), "gram bigint, texts array<bigint>"
         )
-        return deliver(
-            answers,
-            lambda _, arrived: [_perplexities(arrived)],
-            f"{KEY} {KEY_TYPE}, doc_id bigint, lang string, n_words bigint, perplexity double",
+        return (
+            lookup(passing_key_filter(grams, weights, ["gram"]), weights, ["gram"], "inner")
+            .select(F.explode("texts").alias("text_hash"), "weight")
+            .groupBy("text_hash")
+            .agg(F.sum("weight").alias("weight"))
         )
 
-    turn = F.pmod(F.xxhash64(KEY), F.lit(rounds))
-    return union_all(staged(scored(texts.where(turn == number))) for number in range(rounds))
+    counted = F.regexp_count("text", F.lit(SPACED_WORD)).cast("bigint")
+    rows, n_words = staged(texts.withColumn("n_words", counted).drop("text")), F.col("n_words")
+    parts = [staged(weighed(turn)) for turn in range(rounds)]
+    # Every copy of a text has added the same weights to its sum.
+    of_texts = (
+        union_all([*parts, rows.select("text_hash", F.lit(1).alias("copies"))])
+        .groupBy("text_hash")
+        .agg(F.expr("zeroifnull(sum(weight)) DIV sum(copies)").alias("weight"))
+    )
+    perplexity = F.exp(-model.log_unseen - F.col("weight") / UNITS_PER_NAT / (n_words + 1))
+    return lookup(rows, of_texts, ["text_hash"]).select(
+        KEY, "doc_id", "lang", n_words, F.when(n_words > 0, perplexity).alias("perplexity")
+    )
 
 
 def classify(
@@ -109,92 +91,17 @@ def classify(
     )
 
 
-def _copies_of_shards(texts: DataFrame, vocabulary: Broadcast) -> np.ndarray:
-    """To how many tasks each shard goes. The sample balances the work, and changes no result."""
-
-    def demand(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        known = Vocabulary(*vocabulary.value)
-        for rows in chunks(batches, "text", CHUNK_BYTES):
-            keys, *_ = _distinct_trigrams(*known.trigrams(rows["text"]))
-            shards, counts = np.unique(known.shard_of_trigrams(keys), return_counts=True)
-            yield pa.record_batch({"shard": shards, "n": counts})
-
-    sampled = texts.sample(_DEMAND_SAMPLE, _SEED).mapInArrow(demand, "shard int, n bigint")
-    loads = np.zeros(Vocabulary(*vocabulary.value).n_shards)
-    for shard, load in sampled.groupBy("shard").sum("n").collect():
-        loads[shard] = load
-    tasks = max(len(loads), int(texts.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    return np.maximum(1, np.round(loads / max(loads.sum(), 1) * tasks)).astype(np.int64)
-
-
-def _copied(shards: DataFrame, copies: np.ndarray) -> DataFrame:
-    """Each packet once per copy of its shard. The copies lie one number of shards apart."""
-    address, step = F.col("address"), F.lit(len(copies)).cast("bigint")
-    last = address + (F.lit(copies)[address.cast("int")] - 1) * step
-    return shards.withColumn("address", F.explode(F.sequence(address, last, step)))
-
-
-def _distinct_trigrams(keys: np.ndarray, lengths: np.ndarray) -> tuple[np.ndarray, ...]:
-    """Each trigram in order, once per document that has it, with that document and its count."""
-    order = np.argsort(keys, kind="stable")
-    keys, docs = keys[order], owners(lengths)[order]
-    is_first = np.zeros(len(keys) + 1, bool)
-    is_first[run_bounds(keys)] = is_first[run_bounds(docs)] = True
-    bounds = np.flatnonzero(is_first)
-    return keys[bounds[:-1]], docs[bounds[:-1]], np.diff(bounds)
-
-
-def _questions(
-    batches: Iterable[pa.RecordBatch], vocabulary: Vocabulary, copies: np.ndarray
-) -> Iterator[Packet]:
-    partition = TaskContext.get().partitionId()
-    for number, rows in enumerate(chunks(batches, "text", CHUNK_BYTES)):
-        chunk, turn = partition << 32 | number, partition + number
-        keys, lengths = vocabulary.trigrams(rows["text"])
-        keys, docs, counts = _distinct_trigrams(keys, lengths)
-        tasks = np.arange(len(copies)) + turn % copies * len(copies)
-        addresses = tasks[vocabulary.shard_of_trigrams(keys)]
-        yield from scatter(addresses, _QUESTIONS, chunk, keys, docs, counts)
-
-        listing = rows.drop_columns("text").append_column("n_words", pa.array(lengths - 1))
-        payload = listing.schema.serialize().to_pybytes() + listing.serialize().to_pybytes()
-        yield Packet(-1 - chunk, _DOCUMENTS, chunk, payload)
-
-
-def _answers(
-    arrived: Iterable[Packet],
-    unigram_probabilities: np.ndarray,
-    discounts: dict[int, tuple[float, ...]],
-    n_unknown: int,
-) -> Iterator[Packet]:
-    """A shard's counts arrive first. Then each chunk's trigrams are priced, by document."""
-    orders = {order: Counts(*total_of([]), discounts[order]) for order in (BIGRAMS, TRIGRAMS)}
-
-    def answer(question: Packet) -> Packet:
-        keys, docs, counts = packets.unpack(question.payload)
-        words = keys & ID_MASK
-        chance = orders[BIGRAMS].probabilities(bigrams_of(keys), unigram_probabilities[words])
-        chance = orders[TRIGRAMS].probabilities(keys, chance)
-        nats = (words == UNKNOWN) * math.log(n_unknown + 1) - np.log(chance)
-        costs = np.rint(nats * _UNITS_PER_NAT).astype(np.int64) * counts
-        return Packet(question.origin, _ANSWERS, 0, packets.pack(*summed(docs, costs)))
-
-    for kind, of_kind in groupby(arrived, attrgetter("kind")):
-        if kind == _QUESTIONS:
-            yield from map(answer, of_kind)
-        elif kind == _DOCUMENTS:
-            yield from (listing._replace(address=listing.origin) for listing in of_kind)
-        else:
-            orders[kind] = Counts(*total_of(of_kind), discounts[kind])
-
-
-def _perplexities(arrived: Iterator[Packet]) -> pa.RecordBatch:
-    """A chunk's list of documents arrives first, and then the answers of the shards."""
-    listing = pa.ipc.open_stream(next(arrived).payload).read_next_batch()
-    _, costs = total_of(arrived)
-    n_words = listing["n_words"].to_numpy()
-    perplexity = np.exp(costs / _UNITS_PER_NAT / (n_words + 1))
-    return listing.append_column("perplexity", pa.array(perplexity, mask=n_words == 0))
+def _occurrences(
+    batches: Iterable[pa.RecordBatch], part: int, n_parts: int
+) -> Iterator[pa.RecordBatch]:
+    """For each chunk, every ``gram`` of one part of the keys, and the text of each occurrence."""
+    for rows in chunks(batches, "text", CHUNK_BYTES):
+        keys, text_no = ngrams(rows["text"])
+        wanted = np.flatnonzero(keys % n_parts == part)
+        order = wanted[np.argsort(keys[wanted])]
+        bounds, hashes = run_bounds(keys[order]), rows["text_hash"].to_numpy()[text_no[order]]
+        texts = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)
+        yield pa.record_batch({"gram": keys[order[bounds[:-1]]], "texts": texts})
 
 
 def query_perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:

@@ -76,16 +76,12 @@ def removed_bytes(texts: list[str | None], window: int) -> list[bytearray]:
     return marks
 
 
-def kneser_ney(trusted: list[str | None], vocabulary_size: int) -> Callable[[str], float]:
+def kneser_ney(trusted: list[str | None]) -> Callable[[str], float]:
     """The perplexity of a text under the textbook trigram model of the trusted texts."""
-    frequencies = Counter(word for text in trusted for word in spaced_words(text))
-    ranked = sorted(frequencies, key=lambda word: (-frequencies[word], word.encode()))
-    known = set([word for word in ranked if len(word.encode()) <= 64][:vocabulary_size])
-    n_unknown = len(ranked) - len(known)
+    known = {word for text in trusted for word in spaced_words(text)}
 
     def trigrams(text: str | None) -> list[tuple]:
-        words = [word if word in known else None for word in spaced_words(text)]
-        return windows(["<s> ", "<s> ", *words, "</s> "], 3)
+        return windows(["<s> ", "<s> ", *spaced_words(text), "</s> "], 3)
 
     counts = {3: Counter(gram for text in trusted for gram in trigrams(text))}
     counts[2] = Counter(gram[1:] for gram in counts[3])
@@ -110,7 +106,7 @@ def kneser_ney(trusted: list[str | None], vocabulary_size: int) -> Callable[[str
         return (own + spared[gram[:-1]] * chance(gram[1:])) / totals[gram[:-1]]
 
     def perplexity(text: str) -> float:
-        shares = [chance(gram) / (1 if gram[-1] else n_unknown + 1) for gram in trigrams(text)]
+        shares = [chance(gram) for gram in trigrams(text)]
         return math.exp(-sum(map(math.log, shares)) / len(shares))
 
     return perplexity

@@ -11,7 +11,14 @@ from martlet.llm.kneser_ney import train
 from martlet.llm.packets import ID_BITS, ID_MASK, pack, unpack
 from martlet.llm.perplexity import classify, query_perplexity_filter, score
 from tests.llm.brute_force import kneser_ney, spaced_words
-from tests.llm.corpora import frame, odd_rows, stored_rows, with_clashing_columns, write_corpus
+from tests.llm.corpora import (
+    frame,
+    numbered,
+    odd_rows,
+    stored_rows,
+    with_clashing_columns,
+    write_corpus,
+)
 from tests.support import records
 
 IDS = st.sampled_from([0, 1, 255, 256, ID_MASK])
@@ -24,12 +31,12 @@ def test_packets_give_back_what_was_packed(entries):
     assert np.array_equal(unpack(pack(keys, values)), [keys, values])
 
 
-@pytest.mark.parametrize("vocabulary_size", [2_000, 500_000])
-def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, vocabulary_size):
+@pytest.mark.parametrize("n_trusted", [3, 200])
+def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, n_trusted):
     sample = stored_rows(sample_folder)
-    trusted, rows = sample[:200] + odd_rows()[:7], sample[150:300] + odd_rows()
-    perplexity = kneser_ney([row["text"] for row in trusted], vocabulary_size)
-    model = train(frame(spark, trusted), vocabulary_size)
+    trusted, rows = sample[:n_trusted] + odd_rows()[:7], sample[150:300] + odd_rows()
+    perplexity = kneser_ney([row["text"] for row in trusted])
+    model = train(frame(spark, trusted))
     found = records(score(with_clashing_columns(frame(spark, rows)), model))
 
     assert Counter((row["doc_id"], row["n_words"]) for row in found) == Counter(
@@ -39,6 +46,19 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, vo
     assert sorted(filter(None, (row["perplexity"] for row in found))) == pytest.approx(wanted, 1e-5)
 
 
+def test_the_rarest_and_the_longest_trusted_words_beat_unseen_ones(spark):
+    # Made-up words, each used once.
+    words = [f"w{number:06}" for number in range(520_000)] + ["x" * 100]
+    trusted = [" ".join(words[start : start + 1_000]) for start in range(0, len(words), 1_000)]
+    texts = ["w000500 w000501", "w519500 w519501", "never seen", "x" * 100, "y" * 100, "y"]
+    probes = frame(spark, numbered(texts))
+    found = records(score(probes, train(frame(spark, numbered(trusted)))).orderBy("doc_id"))
+
+    early, late, unseen, long, long_unseen, short_unseen = (row["perplexity"] for row in found)
+    assert early == late < unseen
+    assert long < long_unseen == short_unseen
+
+
 def test_held_out_junk_is_rejected_and_held_out_prose_is_kept(spark, large_folder):
     docs = spark.read.parquet(f"{large_folder}/documents.parquet")
     quality = {row["doc_id"]: row["quality"] for row in stored_rows(large_folder, "labels")}
