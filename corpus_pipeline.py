@@ -48,8 +48,13 @@ def decontaminate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFram
 
 
 def tokenize(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Each document's id, its ``token_ids`` and their number."""
-    return encode(docs, read_ranks()).withColumn("n_tokens", F.size("token_ids").cast("bigint"))
+    """Each document's id, its ``token_ids``, their number and a digest of their decoded bytes."""
+    return encode(docs, read_ranks(), verify=True).select(
+        "doc_id",
+        "token_ids",
+        F.size("token_ids").cast("bigint").alias("n_tokens"),
+        F.sha2("decoded", 256).alias("decoded_sha256"),
+    )
 
 
 STAGES = [

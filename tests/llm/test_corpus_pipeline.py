@@ -1,6 +1,8 @@
 """The stages of the corpus pipeline, one after another."""
 
-from corpus_pipeline import STAGES, run
+from hashlib import sha256
+
+from corpus_pipeline import STAGES, run, tokenize
 from martlet.llm.bpe import decode, read_ranks
 from martlet.llm.corpus import staged
 from tests.llm.corpora import (
@@ -49,6 +51,15 @@ def test_each_stage_takes_out_what_was_planted_for_it(spark, tmp_path):
     assert set(decoded) == {(number, text.encode()) for number, text, _ in kept}
 
 
+def test_the_last_stage_decodes_its_tokens_back_to_the_text(spark, tmp_path):
+    texts = [prose(1, 50), "İK ß é 😀\n", "", None]
+    found = tokenize(spark, frame(spark, numbered(texts)), str(tmp_path))
+    assert dict(tuples(found.select("doc_id", "decoded_sha256"))) == {
+        number: sha256((text or "").encode()).hexdigest() for number, text in enumerate(texts)
+    }
+
+
 def test_an_empty_corpus_gives_no_tokens(spark, tmp_path):
     result = run(spark, write_corpus(tmp_path, []))
-    assert result.columns == ["doc_id", "token_ids", "n_tokens"] and records(result) == []
+    assert result.columns == ["doc_id", "token_ids", "n_tokens", "decoded_sha256"]
+    assert records(result) == []
