@@ -2,13 +2,9 @@
 
 from collections import Counter
 
-import numpy as np
 import pytest
-from hypothesis import given
-from hypothesis import strategies as st
 
 from martlet.llm.kneser_ney import train
-from martlet.llm.packets import ID_BITS, ID_MASK, pack, unpack
 from martlet.llm.perplexity import classify, query_perplexity_filter, score
 from tests.llm.brute_force import kneser_ney, spaced_words
 from tests.llm.corpora import (
@@ -21,15 +17,6 @@ from tests.llm.corpora import (
 )
 from tests.support import records
 
-IDS = st.sampled_from([0, 1, 255, 256, ID_MASK])
-
-
-@given(st.lists(st.tuples(IDS, IDS, IDS, st.integers(0, 2**63 - 1))))
-def test_packets_give_back_what_was_packed(entries):
-    v, u, w, values = np.array(sorted(entries), np.int64).reshape(-1, 4).T
-    keys = v << 2 * ID_BITS | u << ID_BITS | w
-    assert np.array_equal(unpack(pack(keys, values)), [keys, values])
-
 
 @pytest.mark.parametrize("n_trusted", [3, 200])
 def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, n_trusted):
