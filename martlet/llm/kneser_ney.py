@@ -16,17 +16,29 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, owners, ranges, split_words
+from martlet.llm.arrays import (
+    WHITE_SPACE,
+    bounds_of,
+    chunks,
+    owners,
+    ranges,
+    run_bounds,
+    split_words,
+)
 from martlet.llm.corpus import keyed, staged
+from martlet.llm.shards import by_shard, flattened, shard_rows, shards_for
 from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup
 from martlet.storage.scratch import discard
 
 CHUNK_BYTES = 2 * 2**20
+# A word and its space, as a guess that only sizes the shards.
+WORD_BYTES = 6
 # Weights are whole numbers, so that their sums do not depend on the partitioning.
 UNITS_PER_NAT = 2**20
 
@@ -35,6 +47,9 @@ _START, _END = xxh3_64_intdigest(b"<s> "), xxh3_64_intdigest(b"</s> ")
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
+_PARTIAL_COUNTS = "shard int, u array<bigint>, v array<bigint>, w array<bigint>, n array<bigint>"
+_TRIGRAMS = "u bigint, v bigint, w bigint, n bigint, n1 bigint, n2 bigint, n3 bigint, total bigint"
+
 
 @dataclass(frozen=True)
 class LanguageModel:
@@ -47,10 +62,12 @@ class LanguageModel:
 def train(docs: DataFrame) -> LanguageModel:
     """Count every trigram ``u v w`` of every row, however rare or long its words are."""
     texts = keyed(docs).select("text")
-    partial = texts.mapInArrow(_trigram_counts, "u bigint, v bigint, w bigint, n bigint")
-    trigrams = staged(partial.groupBy("u", "v", "w").agg(F.sum("n").alias("n")))
+    n_shards = shards_for(text_bytes(texts) // WORD_BYTES)
+    partial = texts.mapInArrow(lambda batches: _trigram_counts(batches, n_shards), _PARTIAL_COUNTS)
+    trigrams = staged(partial.groupBy("shard").applyInArrow(_trigrams_in_context, _TRIGRAMS))
     # The lower orders count the different words that come before an n-gram.
-    bigrams = staged(trigrams.groupBy("v", "w").agg(F.count("*").alias("n")))
+    suffixes = by_shard(trigrams.select(_key(["v", "w"]).alias("key"), "v"), n_shards)
+    bigrams = staged(suffixes.applyInArrow(_bigram_counts, "v bigint, w bigint, n bigint"))
     unigrams = staged(bigrams.groupBy("w").agg(F.count("*").alias("n")))
 
     discounts = _discounts(unigrams)
@@ -66,20 +83,25 @@ def train(docs: DataFrame) -> LanguageModel:
     weights = [_weights(rows) for rows in (words, after_one, pairs)]
     discard(unigrams, bigrams, after_one)
 
-    triples, after_two = _interpolated(trigrams, ["u", "v", "w"], pairs)
-    weights += [_weights(rows) for rows in (triples, after_two)]
-    discard(trigrams, pairs, after_two)
+    weights += [_weights(rows) for rows in _highest_order(trigrams, pairs, n_shards)]
+    discard(trigrams, pairs)
     return LanguageModel(union_all(weights), log_unseen)
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The key of every unigram, bigram and trigram of the texts, and the number of its text."""
+def text_bytes(texts: DataFrame) -> int:
+    """The size of every ``text`` together, with a word's worth for each end mark."""
+    size = F.octet_length("text").cast("bigint") + WORD_BYTES
+    return texts.agg(F.zeroifnull(F.sum(size))).first()[0]
+
+
+def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The key of every unigram, bigram and trigram, the number of its text, and words per text."""
     words, text_no, place = _marked_words(texts)
     pairs = _extended(np.roll(words, 1), words)
     triples = _extended(np.roll(pairs, 1), words)
     is_whole = np.concatenate([place >= 1, place >= 1, place >= 2])
     keys = np.concatenate([words, pairs, triples]).view(np.int64)
-    return keys[is_whole], np.tile(text_no, 3)[is_whole]
+    return keys[is_whole], np.tile(text_no, 3)[is_whole], np.bincount(text_no) - 3
 
 
 def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -106,13 +128,48 @@ def _key(words: list[str]) -> Column:
     return reduce(extended, map(F.col, words))
 
 
-def _trigram_counts(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _trigram_counts(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
+    """Each chunk's counts, in the shards of their contexts."""
     for rows in chunks(batches, "text", CHUNK_BYTES):
         words, _, place = _marked_words(rows["text"])
         columns = [np.roll(words, back)[place >= 2] for back in (2, 1, 0)]
-        _, firsts, n = np.unique(reduce(_extended, columns), return_index=True, return_counts=True)
-        u, v, w = (column[firsts].view(np.int64) for column in columns)
-        yield pa.record_batch({"u": u, "v": v, "w": w, "n": n})
+        keys = reduce(_extended, columns)
+        order = np.argsort(keys)
+        bounds = run_bounds(keys[order])
+        u, v, w = (column[order[bounds[:-1]]].view(np.int64) for column in columns)
+        yield shard_rows(_pair_keys(u, v), n_shards, {"u": u, "v": v, "w": w, "n": np.diff(bounds)})
+
+
+def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
+    return _extended(firsts.view(np.uint64), seconds.view(np.uint64)).view(np.int64)
+
+
+def _trigrams_in_context(shard: pa.Table) -> pa.Table:
+    """Each trigram's count ``n``, and how many of its context occur once, twice and more often.
+
+    Just one trigram of each context has the ``total`` of their counts.
+    """
+    merged = flattened(shard).group_by(["u", "v", "w"], use_threads=False).aggregate([("n", "sum")])
+    u, v, w, n = (merged[name].to_numpy() for name in ("u", "v", "w", "n_sum"))
+    context = pa.array(_pair_keys(u, v)).dictionary_encode().indices.to_numpy()
+
+    def summed(values: np.ndarray) -> np.ndarray:
+        return np.bincount(context, values).astype(np.int64)[context]
+
+    levels = {f"n{level}": summed(np.minimum(n, 3) == level) for level in (1, 2, 3)}
+    # Contexts are numbered as they first appear.
+    is_repeat = np.diff(np.maximum.accumulate(context), prepend=-1) == 0
+    total = pa.array(summed(n), mask=is_repeat)
+    return pa.table({"u": u, "v": v, "w": w, "n": n, **levels, "total": total})
+
+
+def _bigram_counts(shard: pa.Table) -> pa.Table:
+    groups = flattened(shard).group_by(["key", "v"], use_threads=False)
+    counts = groups.aggregate([([], "count_all")])
+    v = counts["v"].to_numpy()
+    # Combining a pair's key with its first word again leaves the second.
+    w = _pair_keys(v, counts["key"].to_numpy())
+    return pa.table({"v": v, "w": w, "n": counts["count_all"]})
 
 
 def _discounts(counts: DataFrame) -> tuple[float, ...]:
@@ -147,11 +204,37 @@ def _interpolated(
     return _smoothed(lookup(grams, chances, ["suffix"], "inner"), discounts), contexts
 
 
+def _highest_order(
+    trigrams: DataFrame, pairs: DataFrame, n_shards: int
+) -> tuple[DataFrame, DataFrame]:
+    """The ``factor`` of each trigram, and that of backing off from each of their contexts."""
+    discounts = _discounts(trigrams)
+    taken = sum(F.col(f"n{n}") * discount for n, discount in enumerate(discounts, start=1))
+    contexts = trigrams.where(F.isnotnull("total")).select(
+        _key(["u", "v"]).alias("gram"), (taken / F.col("total")).alias("factor")
+    )
+
+    def factors(shard: pa.Table, of_pairs: pa.Table) -> pa.Table:
+        rows, lower_order = flattened(shard), flattened(of_pairs)
+        lower = lower_order["chance"].take(pc.index_in(rows["key"], lower_order["key"]))
+        gain = pc.divide(rows["own"], pc.multiply(rows["taken"], lower))
+        return pa.table({"gram": rows["gram"], "factor": pc.add(gain, 1)})
+
+    keys = _key(["v", "w"]).alias("key"), _key(["u", "v", "w"]).alias("gram")
+    grams = trigrams.select(*keys, _discounted(discounts).alias("own"), taken.alias("taken"))
+    chances = pairs.selectExpr("gram AS key", "chance")
+    both = by_shard(grams, n_shards).cogroup(by_shard(chances, n_shards))
+    return both.applyInArrow(factors, "gram bigint, factor double"), contexts
+
+
+def _discounted(discounts: tuple[float, ...]) -> Column:
+    n, (once, twice, more) = F.col("n"), discounts
+    return n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
+
+
 def _smoothed(grams: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
     """Each ``gram``'s ``chance``, and the ``factor`` by which that beats backing off."""
-    n, (once, twice, more) = F.col("n"), discounts
-    own = n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
-    backed_off = F.col("taken") * F.col("lower")
+    own, backed_off = _discounted(discounts), F.col("taken") * F.col("lower")
     chance, factor = (own + backed_off) / F.col("total"), 1 + own / backed_off
     return grams.select("gram", chance.alias("chance"), factor.alias("factor"))
 

@@ -1,22 +1,31 @@
 """Rejecting documents that a language model of trusted text finds too surprising.
 
 Scoring is a join of the corpus's n-grams with the model's weights, which are then added up by text.
-Each chunk of documents lists an n-gram once, so a frequent one makes few rows.
+Each chunk of documents lists an n-gram once, so a frequent one crowds no shard. The weights found
+are grouped with their chunk again, and no single occurrence of an n-gram is ever shuffled.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
-from martlet.llm.arrays import chunks, run_bounds
+from martlet.llm.arrays import bounds_of, run_bounds
 from martlet.llm.corpus import KEY, join_stored, keyed, read_table, staged
-from martlet.llm.expressions import SPACED_WORD
-from martlet.llm.kneser_ney import CHUNK_BYTES, UNITS_PER_NAT, LanguageModel, ngrams, train
+from martlet.llm.kneser_ney import (
+    CHUNK_BYTES,
+    UNITS_PER_NAT,
+    WORD_BYTES,
+    LanguageModel,
+    ngrams,
+    text_bytes,
+    train,
+)
+from martlet.llm.shards import by_shard, flattened, shard_rows, shards_for
 from martlet.operators.frames import union_all
-from martlet.operators.joins import lookup, passing_key_filter
+from martlet.operators.joins import lookup
 
 
 def score(docs: DataFrame, model: LanguageModel, rounds: int = 2) -> DataFrame:
@@ -25,31 +34,30 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int = 2) -> DataFrame:
     The end of the text is predicted too, and a text without words has no perplexity. All n-grams
     take more disk than the corpus. So they are joined in ``rounds``, one part after another.
     """
-    texts = keyed(docs, "lang").withColumn("text_hash", F.col(KEY)["text_hash"])
+    texts = keyed(docs, "lang")
+    sums = StructType(list(texts.drop("text").schema)).add("n_words", "long").add("weight", "long")
+    round_bytes = text_bytes(texts) // rounds
+    # A chunk has about two different n-grams for each of its words.
+    n_shards = shards_for(model.weights.count() + 2 * round_bytes // WORD_BYTES)
+    n_chunks = rounds * (round_bytes // CHUNK_BYTES + 1)
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)))
 
     def weighed(turn: int) -> DataFrame:
-        weights = model.weights.where(F.pmod("gram", F.lit(rounds)) == turn)
-        grams = texts.select("text_hash", "text").mapInArrow(
-            lambda batches: _occurrences(batches, turn, rounds), "gram bigint, texts array<bigint>"
+        by_chunk = texts.where(F.col("chunk") % rounds == turn).groupBy("chunk")
+        wanted = by_chunk.applyInArrow(
+            lambda chunk: _distinct_grams(chunk, n_shards),
+            "shard int, grams array<bigint>, chunk bigint",
         )
-        return (
-            lookup(passing_key_filter(grams, weights, ["gram"]), weights, ["gram"], "inner")
-            .select(F.explode("texts").alias("text_hash"), "weight")
-            .groupBy("text_hash")
-            .agg(F.sum("weight").alias("weight"))
+        found = (
+            wanted.groupBy("shard")
+            .cogroup(by_shard(model.weights.withColumnRenamed("gram", "key"), n_shards))
+            .applyInArrow(_weights_of_grams, "shard int, chunk bigint, weights array<int>")
         )
+        return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(_weights_of_texts, sums)
 
-    counted = F.regexp_count("text", F.lit(SPACED_WORD)).cast("bigint")
-    rows, n_words = staged(texts.withColumn("n_words", counted).drop("text")), F.col("n_words")
-    parts = [staged(weighed(turn)) for turn in range(rounds)]
-    # Every copy of a text has added the same weights to its sum.
-    of_texts = (
-        union_all([*parts, rows.select("text_hash", F.lit(1).alias("copies"))])
-        .groupBy("text_hash")
-        .agg(F.expr("zeroifnull(sum(weight)) DIV sum(copies)").alias("weight"))
-    )
+    n_words = F.col("n_words")
     perplexity = F.exp(-model.log_unseen - F.col("weight") / UNITS_PER_NAT / (n_words + 1))
-    return lookup(rows, of_texts, ["text_hash"]).select(
+    return union_all(staged(weighed(turn)) for turn in range(rounds)).select(
         KEY, "doc_id", "lang", n_words, F.when(n_words > 0, perplexity).alias("perplexity")
     )
 
@@ -91,17 +99,34 @@ def classify(
     )
 
 
-def _occurrences(
-    batches: Iterable[pa.RecordBatch], part: int, n_parts: int
-) -> Iterator[pa.RecordBatch]:
-    """For each chunk, every ``gram`` of one part of the keys, and the text of each occurrence."""
-    for rows in chunks(batches, "text", CHUNK_BYTES):
-        keys, text_no = ngrams(rows["text"])
-        wanted = np.flatnonzero(keys % n_parts == part)
-        order = wanted[np.argsort(keys[wanted])]
-        bounds, hashes = run_bounds(keys[order]), rows["text_hash"].to_numpy()[text_no[order]]
-        texts = pa.ListArray.from_arrays(bounds.astype(np.int32), hashes)
-        yield pa.record_batch({"gram": keys[order[bounds[:-1]]], "texts": texts})
+def _distinct_grams(chunk: pa.Table, n_shards: int) -> pa.Table:
+    """For each shard, the ``grams`` that a chunk's texts have in it, in ascending order."""
+    keys = np.sort(ngrams(chunk["text"])[0])
+    keys = keys[run_bounds(keys)[:-1]]
+    rows = pa.table(shard_rows(keys, n_shards, {"grams": keys}))
+    return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
+
+
+def _weights_of_grams(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+    """The ``weights`` in place of the wanted ``grams``; zero for those that the model lacks."""
+    known = flattened(shard).group_by("key", use_threads=False).aggregate([("weight", "sum")])
+    places = pc.index_in(pc.list_flatten(wanted["grams"]), known["key"].combine_chunks())
+    weights = known["weight_sum"].cast(pa.int32()).take(places).fill_null(0).combine_chunks()
+    bounds = bounds_of(pc.list_value_length(wanted["grams"]).to_numpy()).astype(np.int32)
+    lists = pa.ListArray.from_arrays(bounds, weights)
+    return wanted.select(["shard", "chunk"]).append_column("weights", lists)
+
+
+def _weights_of_texts(chunk: pa.Table, found: pa.Table) -> pa.Table:
+    """A chunk's rows with ``n_words`` and the ``weight`` of all n-grams in place of the text."""
+    keys, text_no, n_words = ngrams(chunk["text"])
+    order = np.argsort(keys)
+    weights = pc.list_flatten(found.sort_by("shard")["weights"]).to_numpy()
+    sums = np.zeros(len(chunk), np.int64)
+    occurrences = np.diff(run_bounds(keys[order]))
+    np.add.at(sums, text_no[order], np.repeat(weights.astype(np.int64), occurrences))
+    rows = chunk.drop_columns(["text", "chunk"])
+    return rows.append_column("n_words", pa.array(n_words)).append_column("weight", pa.array(sums))
 
 
 def query_perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:

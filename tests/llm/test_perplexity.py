@@ -4,6 +4,8 @@ from collections import Counter
 
 import pytest
 
+from martlet.llm import perplexity as scoring
+from martlet.llm import shards
 from martlet.llm.kneser_ney import train
 from martlet.llm.perplexity import classify, query_perplexity_filter, score
 from tests.llm.brute_force import kneser_ney, spaced_words
@@ -15,7 +17,7 @@ from tests.llm.corpora import (
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import records
+from tests.support import records, traffic
 
 
 @pytest.mark.parametrize("n_trusted", [3, 200])
@@ -33,6 +35,27 @@ def test_perplexities_equal_those_of_the_textbook_model(spark, sample_folder, n_
     assert sorted(filter(None, (row["perplexity"] for row in found))) == pytest.approx(wanted, 1e-5)
 
 
+def test_far_fewer_rows_are_shuffled_than_words_are_scored(spark, sample_folder):
+    sample = stored_rows(sample_folder)
+    model = train(frame(spark, sample[:200]))
+    with traffic(spark) as moved:
+        found = records(score(frame(spark, sample[100:400]), model))
+    assert 0 < moved["shuffled_rows"] < sum(row["n_words"] for row in found) / 20
+
+
+def test_scores_do_not_depend_on_shards_chunks_or_rounds(spark, sample_folder, monkeypatch):
+    sample = stored_rows(sample_folder)
+
+    def scores(rounds: int) -> list[dict]:
+        model = train(frame(spark, sample[:60]))
+        return records(score(frame(spark, sample[40:100]), model, rounds).orderBy("doc_id"))
+
+    wanted = scores(1)
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 1_000)
+    monkeypatch.setattr(scoring, "CHUNK_BYTES", 5_000)
+    assert scores(3) == wanted
+
+
 def test_the_rarest_and_the_longest_trusted_words_beat_unseen_ones(spark):
     # Made-up words, each used once.
     words = [f"w{number:06}" for number in range(520_000)] + ["x" * 100]

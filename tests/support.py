@@ -1,6 +1,7 @@
 """Building small extracts, and comparing results."""
 
 import math
+from collections import Counter
 from collections.abc import Iterator
 from contextlib import contextmanager
 from datetime import date
@@ -125,6 +126,21 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
             spark.conf.set(name, value)
 
 
+@contextmanager
+def traffic(spark: SparkSession) -> Iterator[Counter]:
+    """What the jobs of a block shuffle and write. It is filled in when the block ends."""
+    context, moved = spark.sparkContext._jsc.sc(), Counter()
+    first = context.dagScheduler().nextStageId()
+    yield moved
+    context.listenerBus().waitUntilEmpty()
+    for number in range(first, context.dagScheduler().nextStageId()):
+        if spark.sparkContext.statusTracker().getStageInfo(number):
+            stage = context.statusStore().lastStageAttempt(number)
+            moved["shuffled_rows"] += stage.shuffleWriteRecords()
+            moved["shuffled_bytes"] += stage.shuffleWriteBytes()
+            moved["written_rows"] += stage.outputRecords()
+
+
 def final_plan(frame: DataFrame) -> str:
     """The physical plan that a run of the frame ends up with."""
     frame.toArrow()
