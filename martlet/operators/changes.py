@@ -16,8 +16,17 @@ def with_change_type(
 
     A row is updated if one of the ``compared`` columns differs, null equalling null.
     """
-    differs = ~F.equal_null("stored", F.struct(*compared))
-    return _classify(offered, stored, key, compared, differs)
+    return _classify(offered, stored, key, compared, _differs(compared))
+
+
+def as_stored(stored: DataFrame, key: Sequence[str], compared: Sequence[str]) -> DataFrame:
+    """The key of each row, and its ``compared`` columns in one named ``stored``."""
+    return stored.select(*key, F.struct(*compared).alias("stored"))
+
+
+def compared_with_stored(rows: DataFrame, compared: Sequence[str]) -> DataFrame:
+    """``with_change_type`` for rows that already have their ``as_stored`` column, null if new."""
+    return _labelled(rows, _differs(compared))
 
 
 def with_version_change(
@@ -41,11 +50,15 @@ def _classify(
     compared: Sequence[str],
     is_updated: Column,
 ) -> DataFrame:
+    return _labelled(offered.join(as_stored(stored, key, compared), list(key), "left"), is_updated)
+
+
+def _differs(compared: Sequence[str]) -> Column:
+    return ~F.equal_null("stored", F.struct(*compared))
+
+
+def _labelled(rows: DataFrame, is_updated: Column) -> DataFrame:
     change_type = (
         F.when(F.isnull("stored"), "inserted").when(is_updated, "updated").otherwise("unchanged")
     )
-    return (
-        offered.join(stored.select(*key, F.struct(*compared).alias("stored")), list(key), "left")
-        .withColumn("change_type", change_type)
-        .drop("stored")
-    )
+    return rows.withColumn("change_type", change_type).drop("stored")

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.values import is_missing
-from martlet.operators.dedupe import keep_last
+from martlet.operators.dedupe import keep_last, repeats_position
 from martlet.operators.frames import from_records, union_all
 from martlet.plans.dimensions import build_dimension
 from martlet.plans.load import INSERT_ONLY_MARK, check_keys
@@ -67,14 +67,24 @@ def merge_into_fact(changes: Transaction, source_rows: DataFrame) -> Written:
             f"an insert-only load has written to {FACT.name} in {changes.location}; "
             "merge all extracts into a new warehouse instead"
         )
-    unique_rows = source_rows.dropDuplicates(_LEDGER_KEY)
-    history = arrived = insert_absent(changes, LEDGER_TABLE, unique_rows, _LEDGER_KEY)
+    history = arrived = _extend_ledger(changes, source_rows)
     stored = None
     if changes.has(FACT.name):
-        history = changes.read_matching(LEDGER_TABLE, arrived, ORDERS.key)
-        stored = changes.read_narrowed(FACT.name, arrived, ORDERS.key)
-    extracts = Extracts(lambda source: history.where(F.col("source") == source.name))
-    return merge_changed(changes, FACT.name, DerivedStar(extracts).table(FACT), stored, FACT.key)
+        history = changes.read_filtered(LEDGER_TABLE, arrived, ORDERS.key)
+        stored = changes.read_filtered(FACT.name, arrived, ORDERS.key)
+    star = DerivedStar(Extracts(lambda source: history.where(F.col("source") == source.name)))
+    return merge_changed(changes, FACT.name, star.fact_changes(stored, arrived), FACT.key)
+
+
+def _extend_ledger(changes: Transaction, source_rows: DataFrame) -> DataFrame:
+    """Store and return the rows not seen before. They are shuffled only if some were."""
+    positions = source_rows.select(_LEDGER_KEY)
+    if changes.has(LEDGER_TABLE):
+        positions = positions.union(changes.read(LEDGER_TABLE).select(_LEDGER_KEY))
+    if not repeats_position(positions, *_LEDGER_KEY):
+        return changes.append(LEDGER_TABLE, source_rows)
+    unique_rows = source_rows.dropDuplicates(_LEDGER_KEY)
+    return insert_absent(changes, LEDGER_TABLE, unique_rows, _LEDGER_KEY)
 
 
 def merge_fact_increment(extracts: Extracts, warehouse: Warehouse) -> None:
@@ -123,7 +133,10 @@ def _merge_star(changes: Transaction, increment: Extracts) -> None:
     def merge(table: Table) -> Written:
         if table is FACT:
             return merge_into_fact(changes, fact_source_rows(extracts))
-        return insert_and_compare(changes, table.name, build_dimension(extracts, table), table.key)
+        rows, stored = build_dimension(extracts, table), None
+        if changes.has(table.name):
+            stored = changes.read_filtered(table.name, extracts.keyed(table.source), table.key)
+        return insert_and_compare(changes, table.name, rows, table.key, stored)
 
     writes = dict(zip(TABLES, concurrently(changes.spark, (partial(merge, t) for t in TABLES))))
     check_keys(changes, {table: written.rows for table, written in writes.items()})

@@ -13,11 +13,13 @@ from abc import ABC, abstractmethod
 from collections.abc import Callable, Collection, Mapping, Sequence
 from functools import cache, cached_property
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from martlet.errors import MartletError
 from martlet.functions.values import TEXT
+from martlet.operators.changes import as_stored, compared_with_stored
+from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup, salted_lookup
 from martlet.operators.sizing import hot_values
 from martlet.plans.dimensions import build_dimension, one_row_per_key
@@ -164,12 +166,40 @@ class DerivedStar(Star):
     def items(self, *columns: str) -> DataFrame:
         items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
         if (details := self._order_details(columns)) is not None:
-            if self._hot_orders:
-                items = salted_lookup(items, details, "order_id", self._hot_orders, "order_item_id")
-            else:
-                items = items.join(details, "order_id", "left")
+            items = _with_details(items, details, self._hot_orders)
         return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
 
+    def fact_changes(self, stored: DataFrame | None, orders: DataFrame | None = None) -> DataFrame:
+        """The fact with each item's ``change_type`` against a ``stored`` fact, if there is one.
+
+        The stored items take the same shuffle as the raw ones, so that the finished rows need none
+        to meet them. Given ``orders``, only the items of these order ids are worked out.
+        """
+        if stored is None:
+            return self.table(FACT).withColumn("change_type", F.lit("inserted"))
+        hot = [*self._hot_orders, *hot_values(stored, "order_id", MAX_ROWS_PER_ORDER)]
+        raw = self.extracts.keyed(ORDER_ITEMS)
+        items = union_all([raw, as_stored(stored, FACT.key, FACT.attributes)])
+        if not hot:
+            items = items.repartition("order_id")
+        # An item's stored row, if it has one, comes right before its first raw row.
+        copies = Window.partitionBy(*FACT.key).orderBy("is_raw", "row_pos")
+        items = (
+            items.withColumn("is_raw", F.isnull("stored"))
+            .withColumn("copy_no", F.row_number().over(copies))
+            .where("copy_no <= 2")
+            .withColumn("stored", F.lag("stored").over(copies))
+            .where("is_raw AND (copy_no = 1 OR stored IS NOT NULL)")
+        )
+        details = self._order_details(FACT.columns)
+        if orders is None:
+            items = _with_details(items, details, hot)
+        else:
+            wanted = orders.select("order_id").distinct().withColumn("is_wanted", F.lit(True))
+            details = wanted.join(details, "order_id", "left")
+            items = _with_details(items, details, hot).where("is_wanted")
+        return compared_with_stored(items.select(*FACT.columns, "stored"), FACT.attributes)
+
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
         if measures:
             items = self._first_items(*ORDER_ITEMS.columns)
@@ -208,6 +238,12 @@ class DerivedStar(Star):
         return self._describe(order_details(self.extracts, rolled_up), (DIM_CUSTOMERS,), columns)
 
 
+def _with_details(items: DataFrame, details: DataFrame, hot_orders: Sequence[str]) -> DataFrame:
+    if hot_orders:
+        return salted_lookup(items, details, "order_id", hot_orders, "order_item_id")
+    return items.join(details, "order_id", "left")
+
+
 def _per_order(items: DataFrame, measures: Mapping[str, Column]) -> DataFrame:
     if not measures:
         return items.select("order_id").distinct()

@@ -23,8 +23,11 @@ def compact_warehouse(spark: SparkSession, location: str) -> list[str]:
             n_files = math.ceil(sum(map(changes.size_of, table.all_folders)) / FILE_BYTES) or 1
             rows = changes.read(name)
             is_fragmented = not table.partitioned_by and len(rows.inputFiles()) >= 2 * n_files
-            if table.patches or is_fragmented:
+            if table.patches:
+                # Applying patches leaves partitions too uneven to be merely joined end to end.
                 changes.replace(name, rows.repartition(n_files))
+            elif is_fragmented:
+                changes.replace(name, rows.coalesce(n_files))
     return warehouse.free_obsolete_folders()
 
 

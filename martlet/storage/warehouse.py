@@ -24,8 +24,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 
 from martlet.errors import MartletError
 from martlet.operators.dedupe import keep_last
-from martlet.operators.joins import is_far_larger, lookup, passing_key_filter
-from martlet.storage.files import Files
+from martlet.operators.joins import is_far_larger, lookup, passing_key_filter, without_keys_in
+from martlet.storage.files import DENSE_CODEC, Files
 from martlet.storage.scratch import scratch_folder
 
 
@@ -71,7 +71,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """The rows of a table. Raises ``UnknownTableError`` if this version has none so named."""
-        return self._current_rows(name, lambda scanned: scanned)
+        return self._current_rows(self._table(name))
 
     def read_narrowed(self, name: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
         """At least those rows of a table whose ``key`` occurs in ``others``.
@@ -79,9 +79,16 @@ class Snapshot:
         A large table and its patches are filtered as they are scanned, before they meet in a
         shuffle. So ``key`` must be part of the key by which rows are superseded.
         """
-        if not is_far_larger(rows := self.read(name), others):
-            return rows
-        return self._current_rows(name, lambda scanned: passing_key_filter(scanned, others, key))
+        table = self._table(name)
+        if not is_far_larger(self._scan(table.schema, table.all_folders), others):
+            return self.read(name)
+        return self.read_filtered(name, others, key)
+
+    def read_filtered(self, name: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
+        """Like ``read_narrowed``, whatever the sizes. Of a ``key``, all rows pass or none."""
+        return self._current_rows(
+            self._table(name), lambda scanned: passing_key_filter(scanned, others, key)
+        )
 
     def read_matching(self, name: str, others: DataFrame, key: Sequence[str]) -> DataFrame:
         """Like ``read_narrowed``, but exactly those rows."""
@@ -95,7 +102,7 @@ class Snapshot:
         table = self.tables[name]
         ever = self._scan(table.schema, table.all_folders).where(condition)
         rows = self._current_rows(
-            name, lambda scanned: passing_key_filter(scanned, ever, table.key)
+            table, lambda scanned: passing_key_filter(scanned, ever, table.key)
         )
         return rows.where(condition)
 
@@ -107,15 +114,23 @@ class Snapshot:
     def _files(self) -> Files:
         return Files(self.spark, self.location)
 
-    def _current_rows(self, name: str, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    def _table(self, name: str) -> StoredTable:
         if not self.has(name):
             raise UnknownTableError(f"no table {name} is published in {self.location}")
-        table = self.tables[name]
-        rows = narrow(self._scan(table.schema, table.folders))
+        return self.tables[name]
+
+    def _current_rows(
+        self, table: StoredTable, narrow: Callable[[DataFrame], DataFrame] | None = None
+    ) -> DataFrame:
+        rows = self._scan(table.schema, table.folders)
         if not table.patches:
-            return rows
-        patched = narrow(self._with_age(table, table.patches))
-        untouched = rows.join(patched, table.key, "left_anti")
+            return narrow(rows) if narrow else rows
+        patched = self._with_age(table, table.patches)
+        if narrow:
+            patched = narrow(patched)
+            untouched = narrow(rows).join(patched, table.key, "left_anti")
+        else:
+            untouched = without_keys_in(rows, patched, table.key)
         if len(table.patches) > 1:
             patched = keep_last(patched, table.key, "file_path")
         return patched.drop("file_path").unionByName(untouched)
@@ -161,6 +176,15 @@ class Transaction(Snapshot):
         self.tables[name] = replace(table, key=list(key), patches=[*table.patches, folder])
         return self._scan(table.schema, [folder])
 
+    @contextmanager
+    def draft(self, name: str, rows: DataFrame) -> Iterator[DataFrame]:
+        """``rows`` computed once for several writes to a table, and freed when the block ends."""
+        folder = self._write(name, rows)
+        try:
+            yield self._scan(_schema_of(rows), [folder])
+        finally:
+            self._files.remove_if_own(f"{self.location}/{folder}")
+
     def merge_last_folders(self, name: str, how_many: int) -> None:
         """Rewrite a table's newest appended folders as one."""
         table = self.tables[name]
@@ -188,7 +212,7 @@ class Transaction(Snapshot):
 
     def _write(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> str:
         folder = f"{name}/{self.version:010d}-{next(self._write_numbers):04d}-{uuid4().hex}"
-        self._files.write_folder(rows, f"{self.location}/{folder}", partition_by)
+        self._files.write_folder(rows, f"{self.location}/{folder}", partition_by, DENSE_CODEC)
         return folder
 
 

@@ -35,14 +35,25 @@ def insert_absent(
 
 
 def insert_and_compare(
-    changes: Transaction, name: str, rows: DataFrame, key: Sequence[str]
+    changes: Transaction,
+    name: str,
+    rows: DataFrame,
+    key: Sequence[str],
+    stored: DataFrame | None = None,
 ) -> Written:
-    """Like ``insert_absent``, and count the rows turned away although their values differ."""
+    """Like ``insert_absent``, and count the rows turned away although their values differ.
+
+    ``stored`` is for a caller that has narrowed the table to the keys of ``rows`` already.
+    """
     values = [column for column in rows.columns if column not in key]
-    stored = stored_for(changes, name, rows, key)
-    offered, counts = _counting(with_change_type(rows, stored, key, values))
-    new_rows = offered.where("change_type = 'inserted'").drop("change_type")
-    return Written(changes.append(name, new_rows), **counts.get)
+    stored = stored_for(changes, name, rows, key) if stored is None else stored
+    return insert_new(changes, name, with_change_type(rows, stored, key, values))
+
+
+def insert_new(changes: Transaction, name: str, compared: DataFrame) -> Written:
+    """Add the rows whose ``change_type`` says that they are new, and count the others."""
+    offered, counts = _counting(compared)
+    return Written(changes.append(name, _of_type(offered, "inserted")), **counts.get)
 
 
 def insert_first(
@@ -65,14 +76,20 @@ def insert_first(
 
 
 def merge_changed(
-    changes: Transaction, name: str, rows: DataFrame, stored: DataFrame | None, key: Sequence[str]
+    changes: Transaction, name: str, compared: DataFrame, key: Sequence[str]
 ) -> Written:
-    """Add those ``rows`` that are new or differ from the table's ``stored`` rows of their keys."""
-    values = [column for column in rows.columns if column not in key]
-    stored = rows.limit(0) if stored is None else stored
-    offered, counts = _counting(with_change_type(rows, stored, key, values))
-    changed = offered.where("change_type != 'unchanged'").drop("change_type")
-    return Written(changes.upsert(name, changed, key), **counts.get)
+    """Add the rows whose ``change_type`` says that they are new or differ from the table's.
+
+    Only the latter become a patch, since every reader has to match a patch against the table.
+    """
+    if not changes.has(name):
+        return insert_new(changes, name, compared)
+    offered, counts = _counting(compared)
+    with changes.draft(name, offered.where("change_type != 'unchanged'")) as changed:
+        rows = changes.append(name, _of_type(changed, "inserted"))
+        if counts.get["differing"]:
+            rows = rows.union(changes.upsert(name, _of_type(changed, "updated"), key))
+    return Written(rows, **counts.get)
 
 
 def merge_newer(
@@ -108,6 +125,10 @@ def stored_for(changes: Transaction, name: str, rows: DataFrame, key: Sequence[s
     return changes.read_narrowed(name, rows, key) if changes.has(name) else rows.limit(0)
 
 
+def _of_type(compared: DataFrame, change_type: str) -> DataFrame:
+    return compared.where(F.col("change_type") == change_type).drop("change_type")
+
+
 def _counting(offered: DataFrame) -> tuple[DataFrame, Observation]:
     counts, change_type = Observation(), F.col("change_type")
     observed = offered.observe(
