@@ -31,7 +31,7 @@ from martlet.sources.csv_folder import CsvFile, describe_files, find_csv_files,
 from martlet.sources.extracts import Extracts
 from martlet.storage.database import Database
 from martlet.storage.warehouse import Snapshot, Warehouse
-from martlet.storage.writes import Written, insert_absent, insert_and_compare
+from martlet.storage.writes import Written, insert_absent, insert_and_compare, insert_new
 
 log = logging.getLogger(__name__)
 
@@ -66,7 +66,11 @@ def load_star(
         changes.marks[INSERT_ONLY_MARK] = True
 
         def insert(table: Table) -> Written:
-            written = insert_and_compare(changes, table.name, star.table(table), table.key)
+            if table is FACT and changes.has(FACT.name):
+                stored = changes.read_narrowed(FACT.name, extracts.keyed(FACT.source), FACT.key)
+                written = insert_new(changes, FACT.name, star.fact_changes(stored))
+            else:
+                written = insert_and_compare(changes, table.name, star.table(table), table.key)
             log.info("%s: %d of %d rows are new", table.name, written.inserted, written.offered)
             return written
 

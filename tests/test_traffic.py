@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from martlet.operators.dedupe import repeats_position
+from martlet.plans import rehearsals
 from martlet.plans.incremental import merge_fact_increment
 from martlet.plans.rehearsals import DEFAULT_CUTOFF
 from martlet.plans.tables import FACT
@@ -58,3 +59,11 @@ def test_merging_and_compacting_shuffle_an_item_once_each(spark, orders_folder,
         compact_warehouse(spark, warehouse.location)
     assert N_ITEMS <= moved["shuffled_rows"] < 2.5 * N_ITEMS
     assert_same_table(warehouse.read(FACT.name), expected(FACT.name, orders_folder))
+
+
+def test_a_reload_does_not_shuffle_the_finished_items_again(spark, orders_folder):
+    with traffic(spark) as moved:
+        audit = rehearsals.query_reload_star_schema(spark, orders_folder)
+    # The raw items of three loads, the stored ones of two, and two checks of the keys make six.
+    assert moved["shuffled_rows"] < 6.5 * N_ITEMS
+    assert_same_table(audit, expected("reload_audit", orders_folder))
