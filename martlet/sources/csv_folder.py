@@ -34,7 +34,7 @@ from martlet.session import concurrently
 from martlet.sources.catalog import CATEGORY_NAMES, SOURCES, Source, find_column
 from martlet.sources.csv_records import join_records, summarize_splits
 from martlet.sources.extracts import Extracts
-from martlet.storage.files import Files
+from martlet.storage.files import DENSE_CODEC, Files
 from martlet.storage.scratch import materialize
 
 BROKEN_QUOTING, LONG_RECORD = "broken_quoting", "long_record"
@@ -113,13 +113,21 @@ def read_csv_files(
     ``MalformedCsvError`` for a fault in a file whose records span several lines.
     """
 
-    def parse(source: Source) -> DataFrame:
-        its_files = [file for file in files if file.source is source]
-        if not its_files:
+    def files_of(source: Source) -> list[CsvFile]:
+        return [file for file in files if file.source is source]
+
+    def records_of(source: Source) -> DataFrame | None:
+        columns = source.required if only_required else source.columns
+        return _records(spark, files_of(source), columns) if files_of(source) else None
+
+    def parse(source: Source, records: DataFrame | None) -> DataFrame:
+        if records is None:
             return from_records(spark, [], source.schema)
-        return _parse(spark, its_files, source.required if only_required else source.columns, after)
+        return _parse(records, files_of(source), after)
 
-    parsed = concurrently(spark, (partial(parse, source) for source in SOURCES))
+    # The quoting of every file is checked before the first is copied.
+    checked = concurrently(spark, (partial(records_of, source) for source in SOURCES))
+    parsed = concurrently(spark, (partial(parse, *pair) for pair in zip(SOURCES, checked)))
     return Extracts(lambda source: parsed[SOURCES.index(source)])
 
 
@@ -192,9 +200,7 @@ def _checked(source: Source, summary: Row) -> CsvFile:
     return CsvFile(source, summary.file_path, summary.file_size, summary.checksum, layout)
 
 
-def _parse(
-    spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str], after: int
-) -> DataFrame:
+def _records(spark: SparkSession, files: Sequence[CsvFile], columns: Sequence[str]) -> DataFrame:
     source, layouts = files[0].source, defaultdict(list)
     for file in files:
         layouts[file.layout].append(_literal(unquote(file.uri)))
@@ -209,16 +215,19 @@ def _parse(
         absent = (name for name in source.columns if name not in places)
         return rows.withColumns({name: F.lit(None).cast("string") for name in absent})
 
-    records = union_all(read(layout, paths) for layout, paths in layouts.items())
-    parsed = materialize(
-        _with_row_pos(records, files, after).select(
-            "row_pos",
-            *source.columns,
-            F.to_date("file_modification_time").alias("extract_date"),
-            F.when(F.col("is_long"), F.col("file_path")).alias("faulty_file"),
-        )
+    return union_all(read(layout, paths) for layout, paths in layouts.items())
+
+
+def _parse(records: DataFrame, files: Sequence[CsvFile], after: int) -> DataFrame:
+    source = files[0].source
+    numbered = _with_row_pos(records, files, after).select(
+        "row_pos",
+        *source.columns,
+        F.to_date("file_modification_time").alias("extract_date"),
+        F.when(F.col("is_long"), F.col("file_path")).alias("faulty_file"),
     )
-    if any(layout.has_multiline_records for layout in layouts):
+    parsed = materialize(numbered, DENSE_CODEC)
+    if any(file.layout.has_multiline_records for file in files):
         if uri := parsed.agg(F.min("faulty_file")).first()[0]:
             raise MalformedCsvError(source, uri, LONG_RECORD)
     return parsed.drop("faulty_file")

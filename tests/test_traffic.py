@@ -9,9 +9,18 @@ from martlet.plans import rehearsals
 from martlet.plans.incremental import merge_fact_increment
 from martlet.plans.rehearsals import DEFAULT_CUTOFF
 from martlet.plans.tables import FACT
+from martlet.sources.catalog import ORDER_ITEMS, SELLERS
+from martlet.sources.csv_folder import MalformedCsvError, read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.storage.compaction import compact_warehouse
-from tests.support import assert_same_table, expected, session_settings, traffic, write_extracts
+from tests.support import (
+    assert_same_table,
+    expected,
+    session_settings,
+    traffic,
+    write_csv_files,
+    write_extracts,
+)
 
 N_ORDERS, ITEMS_PER_ORDER = 200, 50
 N_ITEMS = N_ORDERS * ITEMS_PER_ORDER
@@ -67,3 +76,18 @@ def test_a_reload_does_not_shuffle_the_finished_items_again(spark, orders_folder
     # The raw items of three loads, the stored ones of two, and two checks of the keys make six.
     assert moved["shuffled_rows"] < 6.5 * N_ITEMS
     assert_same_table(audit, expected("reload_audit", orders_folder))
+
+
+def test_broken_quoting_is_found_before_any_file_is_copied(spark, tmp_path):
+    # Made-up files. The sellers' is cut off on purpose.
+    folder = write_csv_files(
+        tmp_path,
+        order_items=",".join(ORDER_ITEMS.columns) + "\na,1\n",
+        sellers=",".join(SELLERS.columns) + '\n"cut off\n',
+    )
+    with traffic(spark) as sound_and_broken, pytest.raises(MalformedCsvError):
+        read_csv_folder(spark, folder)
+    (tmp_path / "order_items.csv").write_text(",".join(ORDER_ITEMS.columns))
+    with traffic(spark) as broken_alone, pytest.raises(MalformedCsvError):
+        read_csv_folder(spark, folder)
+    assert sound_and_broken["written_rows"] == broken_alone["written_rows"]
