@@ -174,15 +174,21 @@ def query_merge_star_increment(
     after = warehouse.snapshot()
 
     def changes_in(table: Table) -> DataFrame:
-        rows, earlier = after.read(table.name), before.read(table.name)
-        compared = with_change_type(rows, earlier, table.key, table.attributes)
-        return compared.withColumn("table_name", F.lit(table.name))
+        return _changes(table, before, after).withColumn("table_name", F.lit(table.name))
 
     tables = (FACT, *DIMENSIONS)
     columns = dict.fromkeys(column for table in tables for column in table.columns)
     return union_all(map(changes_in, tables)).select("table_name", *columns, "change_type")
 
 
+def _changes(table: Table, before: Snapshot, after: Snapshot) -> DataFrame:
+    """Every row with its ``change_type``. Only rows that were written anew can have changed."""
+    kept, written = after.read_since(table.name, before)
+    earlier = before.read_filtered(table.name, written, table.key)
+    compared = with_change_type(written, earlier, table.key, table.attributes)
+    return compared.unionByName(kept.withColumn("change_type", F.lit("unchanged")))
+
+
 def query_compact_star_tables(
     spark: SparkSession, folder: str, cutoffs: Sequence[date] = DEFAULT_CUTOFFS
 ) -> DataFrame:

@@ -106,6 +106,18 @@ class Snapshot:
         )
         return rows.where(condition)
 
+    def read_since(self, name: str, earlier: Snapshot) -> tuple[DataFrame, DataFrame]:
+        """A table's rows in two parts: those that lie where ``earlier`` read them, and the rest.
+
+        Folders never change, so every row of the first part was a row of the earlier table too.
+        """
+        table, known = self._table(name), earlier._table(name).folders
+        kept = self._scan(table.schema, [folder for folder in table.folders if folder in known])
+        if table.patches:
+            kept = without_keys_in(kept, self._scan(table.schema, table.patches), table.key)
+        added = [folder for folder in table.folders if folder not in known]
+        return kept, self._current_rows(replace(table, folders=added))
+
     def size_of(self, folder: str) -> int:
         """The bytes in one of a table's folders."""
         return self._files.size_of(f"{self.location}/{folder}")

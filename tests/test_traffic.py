@@ -91,3 +91,10 @@ def test_broken_quoting_is_found_before_any_file_is_copied(spark, tmp_path):
     with traffic(spark) as broken_alone, pytest.raises(MalformedCsvError):
         read_csv_folder(spark, folder)
     assert sound_and_broken["written_rows"] == broken_alone["written_rows"]
+
+
+def test_listing_the_changes_of_the_star_leaves_untouched_rows_in_place(spark, orders_folder):
+    changes = rehearsals.query_merge_star_increment(spark, orders_folder)
+    with traffic(spark) as moved:
+        assert_same_table(changes, expected("star_changes", orders_folder))
+    assert moved["shuffled_rows"] < N_ITEMS
