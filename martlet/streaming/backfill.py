@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from martlet.session import concurrently
-from martlet.storage.files import Files
+from martlet.storage.files import DENSE_CODEC, Files
 from martlet.storage.scratch import scratch_folder
 from martlet.storage.warehouse import Warehouse
 from martlet.streaming.job import Feed, Landing, StreamJob
@@ -47,7 +47,8 @@ def backfill(
 
     def deliver(feed: Feed, number: int, rows: DataFrame) -> None:
         if not files.exists(target := landing.backfill_delivery(feed, number)):
-            rows.write.parquet(draft := f"{aside}/{feed.table_name}-{number}")
+            draft = f"{aside}/{feed.table_name}-{number}"
+            rows.write.parquet(draft, compression=DENSE_CODEC)
             files.move(draft, target)
 
     parts = concurrently(spark, (partial(parts_of, feed) for feed in job.feeds))

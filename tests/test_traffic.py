@@ -13,6 +13,7 @@ from martlet.sources.catalog import ORDER_ITEMS, SELLERS
 from martlet.sources.csv_folder import MalformedCsvError, read_csv_folder
 from martlet.sources.extracts import Extracts
 from martlet.storage.compaction import compact_warehouse
+from martlet.streaming.loads import query_stream_maintain_fact
 from tests.support import (
     assert_same_table,
     expected,
@@ -98,3 +99,10 @@ def test_listing_the_changes_of_the_star_leaves_untouched_rows_in_place(spark, o
     with traffic(spark) as moved:
         assert_same_table(changes, expected("star_changes", orders_folder))
     assert moved["shuffled_rows"] < N_ITEMS
+
+
+def test_a_stream_does_not_shuffle_its_history_with_every_batch(spark, orders_folder):
+    with traffic(spark) as moved:
+        fact = query_stream_maintain_fact(spark, orders_folder)
+        assert_same_table(fact, expected(FACT.name, orders_folder))
+    assert moved["shuffled_rows"] < 1.5 * N_ITEMS
