@@ -26,12 +26,13 @@ from martlet.functions.numbers import ratio
 from martlet.models.quality import publish_quality
 from martlet.operators.frames import union_all
 from martlet.operators.graph import both_directions
-from martlet.operators.joins import having_key_in, lookup
+from martlet.operators.joins import having_key_in, lookup, passing_key_filter, split_by_key_filter
 from martlet.operators.ordered import running_totals, slice_by_range
 from martlet.operators.pairs import repeated_pairs
 from martlet.plans.star import Star
 from martlet.session import concurrently
 from martlet.sources.catalog import PURCHASED
+from martlet.storage.files import DENSE_CODEC
 from martlet.storage.scratch import materialize
 from martlet.storage.warehouse import Warehouse
 
@@ -45,6 +46,12 @@ CONFIDENCE_PRIOR = 10
 FIRST_DEPTH_FACTOR, _DEEPENING = 3, 8
 
 _RANKS_PER_ROW = 1_024
+# Most candidates are among the most popular products. So many of these are broadcast.
+BROADCAST_RANKS = 100_000
+# A buyer's candidates are spread over one task for every so many popular products that they need.
+_POPULAR_PER_TASK = 64
+
+_stored = partial(materialize, codec=DENSE_CODEC)
 
 
 def recommend_products(
@@ -55,7 +62,7 @@ def recommend_products(
     The report counts the buyers who later bought a recommended product, beside those who would
     have bought one of the most popular products instead.
     """
-    purchases = materialize(
+    purchases = _stored(
         star.items("customer_unique_id", "order_id", "product_id", PURCHASED)
         .dropna()
         .withColumn(PURCHASED, F.to_date(PURCHASED) < cutoff)
@@ -69,7 +76,7 @@ def recommend_products(
     )
     # From here on a product goes by its rank, which is far shorter than its id.
     ranks = popularity.select("item", "rank")
-    owned = materialize(lookup(bought, ranks, ["item"]).drop("item"))
+    owned = _stored(lookup(bought, ranks, ["item"]).drop("item"))
     rules = lookup(lookup(rules, ranks, ["item"]), ranks.toDF("target", "target_rank"), ["target"])
 
     def recommend() -> DataFrame:
@@ -78,9 +85,10 @@ def recommend_products(
         return changes.replace(RECOMMENDATIONS_TABLE, best.toDF(*columns))
 
     def recommend_by_popularity() -> DataFrame:
-        returning = having_key_in(owned, later, ["buyer"])
+        returning = having_key_in(passing_key_filter(owned, later, ["buyer"]), later, ["buyer"])
         buyers = returning.groupBy("buyer").agg((F.count("*") + length).alias("n_popular"))
-        return materialize(_best(_candidates(returning, buyers), popularity, length))
+        candidates = _stored(_candidates(lookup(returning, buyers, ["buyer"]), buyers))
+        return _best(candidates, popularity, length)
 
     with warehouse.transaction() as changes:
         stored, baseline = concurrently(warehouse.spark, [recommend, recommend_by_popularity])
@@ -91,7 +99,7 @@ def recommend_products(
 
 def _rules(history: DataFrame) -> DataFrame:
     """From ``item`` to ``target`` with a ``confidence``. A first joint order may be chance."""
-    pairs = materialize(repeated_pairs(history.select("basket", "item")))
+    pairs = _stored(repeated_pairs(history.select("basket", "item")))
     links = both_directions(pairs, "item_a", "item_b").selectExpr(
         "node AS item", "neighbour AS target", "shared - 1 AS repeats"
     )
@@ -105,7 +113,7 @@ def _popularity(owned: DataFrame) -> DataFrame:
     order = [F.desc("buyers"), "item"]
     products = owned.groupBy("item").agg(F.count("*").alias("buyers"), F.lit(1).alias("products"))
     ranked = running_totals(slice_by_range(products, *order), [], order, "buyers", "products")
-    return materialize(
+    return _stored(
         ranked.selectExpr("item", "running_products AS rank", "buyers / total_buyers AS share")
     )
 
@@ -123,7 +131,7 @@ def best_by_rules(
     rules = lookup(rules, shares, ["target_rank"]).selectExpr(
         "rank", "target_rank", "confidence", "confidence + share AS appeal", "1 AS rules"
     )
-    rules = materialize(
+    rules = _stored(
         running_totals(slice_by_range(rules, "rank", *order), ["rank"], order, "rules")
     )
 
@@ -133,7 +141,7 @@ def best_by_rules(
         if unsure.isEmpty():
             return union_all([*settled, best])
         settled.append(lookup(best, unsure, ["buyer"], "left_anti"))
-        owned, depth = materialize(having_key_in(owned, unsure, ["buyer"])), depth * _DEEPENING
+        owned, depth = _stored(having_key_in(owned, unsure, ["buyer"])), depth * _DEEPENING
 
 
 def _best_to_depth(
@@ -149,7 +157,7 @@ def _best_to_depth(
     holdings = lookup(owned, ends, ["rank"])
     # Whoever owns so much that exact scores would cost more than all the rules follows them all.
     pays_to_cut = F.sum("total_rules") > F.count("appeal") * F.count("*") * depth
-    buyers = materialize(
+    buyers = _stored(
         holdings.groupBy("buyer").agg(
             F.count("*").alias("owns"),
             F.when(pays_to_cut, F.avg(F.greatest("appeal", F.lit(share)))).alias("bound"),
@@ -157,60 +165,82 @@ def _best_to_depth(
         )
     )
     holdings = lookup(holdings, buyers, ["buyer"]).select(
-        "buyer", "rank", "owns", all_present("appeal", "bound").alias("is_cut")
+        "buyer", "rank", "owns", "n_popular", all_present("appeal", "bound").alias("is_cut")
     )
     cut = holdings.where(is_cut)
 
     def followed(starts: DataFrame, some_rules: DataFrame, key: list[str]) -> DataFrame:
         reached = lookup(starts, some_rules, key, "inner")
-        return reached.selectExpr("buyer", "target_rank AS rank", "confidence / owns AS affinity")
+        affinity = "confidence / owns AS affinity"
+        return reached.selectExpr("buyer", "n_popular", "target_rank AS rank", affinity)
 
     named = followed(cut, rules.where(place <= depth), ["rank"]).drop("affinity")
-    candidates = materialize(
-        _candidates(owned, buyers, followed(holdings.where(~is_cut), rules, ["rank"]), named)
+    candidates = _stored(
+        _candidates(holdings, buyers, followed(holdings.where(~is_cut), rules, ["rank"]), named)
     )
-    pairs = lookup(candidates.selectExpr("buyer", "rank AS target_rank"), cut, ["buyer"], "inner")
-    affinities = (
-        candidates.unionByName(followed(pairs, rules, ["rank", "target_rank"]))
+    # Only buyers whose rules were cut have anything to add to their candidates.
+    bounded = buyers.where(F.isnotnull("bound"))
+    lacking, whole = split_by_key_filter(candidates, bounded, ["buyer"])
+    pairs = lookup(lacking.selectExpr("buyer", "rank AS target_rank"), cut, ["buyer"], "inner")
+    completed = (
+        union_all([lacking, followed(pairs, rules, ["rank", "target_rank"])])
         .groupBy("buyer", "rank")
         .agg(F.sum("affinity").alias("affinity"))
     )
-    best = materialize(_best(affinities, popularity, length))
+    best = _best(whole.unionByName(completed), popularity, length)
     last = best.where(F.col("position") == length)
-    unsure = buyers.join(last, "buyer", "left").where(F.col("bound") > F.zeroifnull("score"))
-    return best, materialize(unsure.select("buyer"))
+    last = passing_key_filter(last, bounded, ["buyer"])
+    unsure = bounded.join(last, "buyer", "left").where(F.col("bound") > F.zeroifnull("score"))
+    return best, _stored(unsure.select("buyer"))
 
 
 def _candidates(owned: DataFrame, buyers: DataFrame, *evidence: DataFrame) -> DataFrame:
     """The ``affinity`` of the products in ``evidence`` or a buyer's ``n_popular``, unless owned.
 
     The popular ranks are listed in runs, so that a reseller's long list is never a single row.
+    Every input has its buyer's ``n_popular``. An ordinary buyer's candidates end up together, so
+    that ranking them later shuffles only the best.
     """
     needed, first = F.col("n_popular"), F.col("first_rank")
     popular = buyers.withColumn(
         "first_rank", F.explode(F.sequence(F.lit(1), needed, F.lit(_RANKS_PER_ROW)))
     ).select(
         "buyer",
+        needed,
         F.explode(F.sequence(first, F.least(first + (_RANKS_PER_ROW - 1), needed))).alias("rank"),
         F.lit(0.0).alias("affinity"),
     )
+    part = F.pmod("rank", F.ceil(needed / _POPULAR_PER_TASK)).alias("part")
     return (
         union_all([owned.withColumn("is_owned", F.lit(True)), popular, *evidence])
-        .groupBy("buyer", "rank")
+        .select("buyer", part, "rank", "affinity", "is_owned")
+        .repartition("buyer", "part")
+        .groupBy("buyer", "part", "rank")
         .agg(F.zeroifnull(F.sum("affinity")).alias("affinity"), F.count("is_owned").alias("owned"))
         .where("owned = 0")
-        .drop("owned")
+        .drop("owned", "part")
+        .sortWithinPartitions("buyer", "rank")
     )
 
 
 def _best(candidates: DataFrame, popularity: DataFrame, length: int) -> DataFrame:
     ranking = Window.partitionBy("buyer").orderBy(F.desc("score"), "rank")
-    return (
-        lookup(candidates, popularity, ["rank"], "inner")
+    best = _stored(
+        _by_rank(candidates, popularity.select("rank", "share"))
         .withColumn("score", F.col("affinity") + F.col("share"))
-        .select("buyer", F.row_number().over(ranking).alias("position"), "item", "score")
+        .select("buyer", F.row_number().over(ranking).alias("position"), "rank", "score")
         .where(F.col("position") <= length)
     )
+    named = _by_rank(best, popularity.select("rank", "item"))
+    return named.select("buyer", "position", "item", "score")
+
+
+def _by_rank(rows: DataFrame, products: DataFrame) -> DataFrame:
+    """An inner join that reads ``rows`` twice, and shuffles only those of less popular products."""
+    is_popular = F.col("rank") <= BROADCAST_RANKS
+    popular = rows.where(is_popular).join(F.broadcast(products.where(is_popular)), "rank")
+    others = lookup(rows.where(~is_popular), products.where(~is_popular), ["rank"], "inner")
+    return popular.unionByName(others)
 
 
 def _hit_report(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -> DataFrame:
@@ -218,9 +248,9 @@ def _hit_report(recommended: DataFrame, baseline: DataFrame, later: DataFrame) -
         products.withColumn("by_model", F.lit(products is recommended))
         for products in (recommended, baseline)
     )
-    by_model = F.col("by_model")
+    by_model, purchase = F.col("by_model"), ["buyer", "item"]
     return (
-        having_key_in(offers, later, ["buyer", "item"])
+        having_key_in(passing_key_filter(offers, later, purchase), later, purchase)
         .select("buyer", by_model)
         .distinct()
         .agg(F.count_if(by_model).alias("hits"), F.count_if(~by_model).alias("baseline_hits"))

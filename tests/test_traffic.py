@@ -4,6 +4,7 @@ from datetime import date
 
 import pytest
 
+from martlet.models import recommendations
 from martlet.operators.dedupe import repeats_position
 from martlet.plans import rehearsals
 from martlet.plans.incremental import merge_fact_increment
@@ -19,6 +20,7 @@ from tests.support import (
     expected,
     session_settings,
     traffic,
+    tuples,
     write_csv_files,
     write_extracts,
 )
@@ -106,3 +108,17 @@ def test_a_stream_does_not_shuffle_its_history_with_every_batch(spark, orders_fo
         fact = query_stream_maintain_fact(spark, orders_folder)
         assert_same_table(fact, expected(FACT.name, orders_folder))
     assert moved["shuffled_rows"] < 1.5 * N_ITEMS
+
+
+def test_candidates_are_shuffled_once_to_be_gathered_and_once_to_be_ranked(spark, monkeypatch):
+    monkeypatch.setattr(recommendations, "BROADCAST_RANKS", 40)
+    n_buyers, length = 500, 30
+    owned = spark.range(n_buyers).selectExpr("id AS buyer", "1L AS rank")
+    popularity = spark.range(1, 51).selectExpr("id AS item", "id AS rank", "1e-2 / id AS share")
+    rules = spark.createDataFrame([(1, 50, 0.5)], ["rank", "target_rank", "confidence"])
+    with traffic(spark) as moved:
+        best = recommendations.best_by_rules(owned, popularity, rules, length)
+        found = tuples(best.select("buyer", "position", "item"))
+    wanted = list(enumerate([50, *range(2, length + 1)], start=1))
+    assert sorted(found) == [(buyer, *offer) for buyer in range(n_buyers) for offer in wanted]
+    assert moved["shuffled_rows"] < 3 * n_buyers * length
