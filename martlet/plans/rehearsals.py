@@ -158,9 +158,9 @@ def query_merge_late_rows_into_fact(
     """The fact after the later rows are merged into it, and what that did to each item."""
     extracts, warehouse = Extracts.from_parquet(spark, folder), Warehouse.temporary(spark)
     merge_fact_increment(extracts.before(cutoff), warehouse)
-    earlier = warehouse.read(FACT.name)
+    before = warehouse.snapshot()
     merge_fact_increment(extracts.since(cutoff), warehouse)
-    return with_change_type(warehouse.read(FACT.name), earlier, FACT.key, FACT.attributes)
+    return _changes(FACT, before, warehouse.snapshot())
 
 
 def query_merge_star_increment(

@@ -122,3 +122,10 @@ def test_candidates_are_shuffled_once_to_be_gathered_and_once_to_be_ranked(spark
     wanted = list(enumerate([50, *range(2, length + 1)], start=1))
     assert sorted(found) == [(buyer, *offer) for buyer in range(n_buyers) for offer in wanted]
     assert moved["shuffled_rows"] < 3 * n_buyers * length
+
+
+def test_listing_the_changes_of_the_fact_leaves_untouched_items_in_place(spark, orders_folder):
+    changes = rehearsals.query_merge_late_rows_into_fact(spark, orders_folder)
+    with traffic(spark) as moved:
+        assert_same_table(changes, expected("fact_changes", orders_folder))
+    assert moved["shuffled_rows"] < N_ITEMS
