@@ -10,6 +10,7 @@ from martlet.plans import rehearsals
 from martlet.plans.incremental import merge_fact_increment
 from martlet.plans.rehearsals import DEFAULT_CUTOFF
 from martlet.plans.tables import FACT
+from martlet.reports.views import query_expose_star_to_sql
 from martlet.sources.catalog import ORDER_ITEMS, SELLERS
 from martlet.sources.csv_folder import MalformedCsvError, read_csv_folder
 from martlet.sources.extracts import Extracts
@@ -129,3 +130,11 @@ def test_listing_the_changes_of_the_fact_leaves_untouched_items_in_place(spark,
     with traffic(spark) as moved:
         assert_same_table(changes, expected("fact_changes", orders_folder))
     assert moved["shuffled_rows"] < N_ITEMS
+
+
+def test_sql_reads_a_merged_fact_without_shuffling_it(spark, orders_folder):
+    seen = query_expose_star_to_sql(spark, orders_folder)
+    with traffic(spark) as moved:
+        counts = set(tuples(seen.select("phase", "table_name", "visible_rows")))
+    assert ("after", FACT.name, N_ITEMS) in counts
+    assert moved["shuffled_rows"] < N_ITEMS / 10
