@@ -164,10 +164,15 @@ class DerivedStar(Star):
         return build_dimension(self.extracts, table, *columns)
 
     def items(self, *columns: str) -> DataFrame:
-        items = self._first_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
-        if (details := self._order_details(columns)) is not None:
+        details, dimensions = self._order_details(columns), (DIM_SELLERS, DIM_PRODUCTS)
+        # Items that keep their order id are narrowest before the order's details are added.
+        is_wide = details is not None and "order_id" in columns
+        early, late = (dimensions, ()) if is_wide else ((), dimensions)
+        items = self._raw_items(*_among(ORDER_ITEMS.columns, _with_dimension_keys(columns)))
+        items = self._first_items(self._describe(items, early, columns))
+        if details is not None:
             items = _with_details(items, details, self._hot_orders)
-        return self._describe(items, (DIM_SELLERS, DIM_PRODUCTS), columns).selectExpr(*columns)
+        return self._describe(items, late, columns).selectExpr(*columns)
 
     def fact_changes(self, stored: DataFrame | None, orders: DataFrame | None = None) -> DataFrame:
         """The fact with each item's ``change_type`` against a ``stored`` fact, if there is one.
@@ -202,7 +207,7 @@ class DerivedStar(Star):
 
     def orders(self, *columns: str, **measures: Column) -> DataFrame:
         if measures:
-            items = self._first_items(*ORDER_ITEMS.columns)
+            items = self._first_items(self._raw_items(*ORDER_ITEMS.columns))
         else:
             items = self.extracts.keyed(ORDER_ITEMS, *FACT.key)
         orders = _per_order(items, measures)
@@ -225,8 +230,10 @@ class DerivedStar(Star):
         """The orders too large for one task."""
         return hot_values(self.extracts.raw(ORDER_ITEMS), TEXT.read("order_id"), MAX_ROWS_PER_ORDER)
 
-    def _first_items(self, *columns: str) -> DataFrame:
-        items = self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
+    def _raw_items(self, *columns: str) -> DataFrame:
+        return self.extracts.keyed(ORDER_ITEMS, *FACT.key, *columns)
+
+    def _first_items(self, items: DataFrame) -> DataFrame:
         if not self._hot_orders:
             items = items.repartition("order_id")
         return one_row_per_key(items, FACT.key)

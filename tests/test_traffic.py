@@ -1,5 +1,6 @@
 """Loads and merges move a row no more often than they must, when nothing can be broadcast."""
 
+import re
 from datetime import date
 
 import pytest
@@ -7,8 +8,10 @@ import pytest
 from martlet.models import recommendations
 from martlet.operators.dedupe import repeats_position
 from martlet.plans import rehearsals
+from martlet.plans.datasets import item_dataset
 from martlet.plans.incremental import merge_fact_increment
 from martlet.plans.rehearsals import DEFAULT_CUTOFF
+from martlet.plans.star import Star
 from martlet.plans.tables import FACT
 from martlet.reports.views import query_expose_star_to_sql
 from martlet.sources.catalog import ORDER_ITEMS, SELLERS
@@ -19,6 +22,7 @@ from martlet.streaming.loads import query_stream_maintain_fact
 from tests.support import (
     assert_same_table,
     expected,
+    final_plan,
     session_settings,
     traffic,
     tuples,
@@ -138,3 +142,9 @@ def test_sql_reads_a_merged_fact_without_shuffling_it(spark, orders_folder):
         counts = set(tuples(seen.select("phase", "table_name", "visible_rows")))
     assert ("after", FACT.name, N_ITEMS) in counts
     assert moved["shuffled_rows"] < N_ITEMS / 10
+
+
+def test_items_are_not_shuffled_again_once_they_carry_their_orders_details(spark, awkward_folder):
+    plan = final_plan(item_dataset(Star.derived(spark, awkward_folder)))
+    last_join = re.search(r"Join \[(\w+)", plan)
+    assert last_join[1] == "order_id"
