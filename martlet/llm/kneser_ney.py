@@ -4,88 +4,112 @@ It follows Chen and Goodman, "An Empirical Study of Smoothing Techniques for Lan
 (1998). A text is its words between ASCII white space, after two start marks and before an end mark.
 No word or n-gram is pruned, and none is collected. Each is known by a 64-bit hash.
 
-The model is one table of weights, such that a text's log probability is that of as many unseen
-words plus the weights of its unigrams, bigrams and trigrams. An n-gram has up to two: what its last
-word gains over backing off, and as a context, the share that it leaves to the lower order.
+The model holds each n-gram's ``own`` count after the discount. A word or pair also has, as a
+context, the ``total`` count of what follows it, and how much of that the discounts have ``taken``.
+Most n-grams occur once and so have the same numbers, which are stored once for all of them. The
+orders are interpolated only when a text is scored, so training never joins them.
 """
 
 import math
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from functools import reduce
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martlet.llm.arrays import (
-    WHITE_SPACE,
-    bounds_of,
-    chunks,
-    owners,
-    ranges,
-    run_bounds,
-    split_words,
-)
+from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, distinct, hash_words, ranges
 from martlet.llm.corpus import keyed, staged
-from martlet.llm.shards import by_shard, flattened, shard_rows, shards_for
+from martlet.llm.shards import SHARD_FILES, flattened, shard_of, shard_rows, shards_for
 from martlet.operators.frames import union_all
-from martlet.operators.joins import lookup
-from martlet.storage.scratch import discard
+from martlet.storage.scratch import discard, materialize_buckets
 
 CHUNK_BYTES = 2 * 2**20
 # A word and its space, as a guess that only sizes the shards.
 WORD_BYTES = 6
-# Weights are whole numbers, so that their sums do not depend on the partitioning.
+# Less text than this is not worth a round of its own.
+ROUND_BYTES = 48 * 2**20
+# Weights are whole numbers, so that their sums do not depend on the order of adding.
 UNITS_PER_NAT = 2**20
 
+LENGTHS = (1, 2, 3)
+SHARES = "own array<double>, taken array<double>, total array<double>"
+
+_MAX_ROUNDS = 4
 # No word holds a space, so none is taken for a mark.
-_START, _END = xxh3_64_intdigest(b"<s> "), xxh3_64_intdigest(b"</s> ")
+_START, _END = (np.uint64(xxh3_64_intdigest(mark)).view(np.int64) for mark in (b"<s> ", b"</s> "))
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_PARTIAL_COUNTS = "shard int, u array<bigint>, v array<bigint>, w array<bigint>, n array<bigint>"
-_TRIGRAMS = "u bigint, v bigint, w bigint, n bigint, n1 bigint, n2 bigint, n3 bigint, total bigint"
+_NEIGHBOURS = "shard int, " + ", ".join(f"{name} array<bigint>" for name in "uvwxn")
+# An n-gram's count; how many of its followers count one, two and more; and their sum.
+_TALLIES = ("n", "n1", "n2", "n3", "total")
+# Those of an n-gram that occurs once. A row of such n-grams has nulls instead.
+_TALLIES_OF_ONCE = (1, 1, 0, 0, 1)
+_COUNTS = "shard int, length int, " + ", ".join(f"{x} array<bigint>" for x in ("keys", *_TALLIES))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The stored ``weights``, as ``gram`` and ``weight``, and an unseen word's log probability."""
+    """The stored ``grams``, bucketed by ``shard``, and the numbers that all words have in common.
+
+    A row has ascending ``keys`` of one ``length`` in one of the ``n_shards``, and ``SHARES`` for
+    each key or once for all. Every word, seen or not, gets a ``spare`` part of the ``total`` count
+    of all words.
+    """
+
+    grams: DataFrame
+    n_shards: int
+    spare: float
+    total: int
 
-    weights: DataFrame
-    log_unseen: float
+    @property
+    def log_unseen(self) -> float:
+        """The log probability of an unseen word."""
+        return math.log(self.spare / self.total)
 
 
 def train(docs: DataFrame) -> LanguageModel:
-    """Count every trigram ``u v w`` of every row, however rare or long its words are."""
+    """Count every trigram of every row, however rare or long its words are.
+
+    The shuffled words take several times the disk of their texts. So the shards are counted in a
+    few rounds, each of which reads the texts again.
+    """
     texts = keyed(docs).select("text")
-    n_shards = shards_for(text_bytes(texts) // WORD_BYTES)
-    partial = texts.mapInArrow(lambda batches: _trigram_counts(batches, n_shards), _PARTIAL_COUNTS)
-    trigrams = staged(partial.groupBy("shard").applyInArrow(_trigrams_in_context, _TRIGRAMS))
-    # The lower orders count the different words that come before an n-gram.
-    suffixes = by_shard(trigrams.select(_key(["v", "w"]).alias("key"), "v"), n_shards)
-    bigrams = staged(suffixes.applyInArrow(_bigram_counts, "v bigint, w bigint, n bigint"))
-    unigrams = staged(bigrams.groupBy("w").agg(F.count("*").alias("n")))
-
-    discounts = _discounts(unigrams)
-    n_types, total, taken = unigrams.agg(F.count("*"), *_totals(discounts)).first()
+    n_bytes = text_bytes(texts)
+    n_shards, rounds = shards_for(2 * n_bytes // WORD_BYTES), rounds_for(n_bytes, _MAX_ROUNDS)
+
+    def counted(turn: int) -> DataFrame:
+        dealt = partial(_neighbours, n_shards=n_shards, rounds=rounds, turn=turn)
+        shards = texts.mapInArrow(dealt, _NEIGHBOURS).groupBy("shard")
+        counts = shards.applyInArrow(lambda shard: _counts(shard, n_shards), _COUNTS)
+        return staged(counts, **SHARD_FILES)
+
+    parts = [counted(turn) for turn in range(rounds)]
+    of_words = union_all(parts).where("length = 1").groupBy("shard")
+    words = staged(
+        of_words.applyInArrow(lambda shard: _word_counts(shard, n_shards), _COUNTS), **SHARD_FILES
+    )
+    whole = [words, *(part.where("length > 1") for part in parts)]
+    frequencies, total = _count_frequencies(union_all(whole))
+    discounts = {length: _discounts(frequencies[length]) for length in LENGTHS}
+
+    def discounted() -> Iterator[DataFrame]:
+        shares = partial(_shares, discounts=discounts)
+        for counts, stored in zip(whole, [words, *parts]):
+            yield counts.mapInArrow(shares, f"shard int, length int, keys array<bigint>, {SHARES}")
+            discard(stored)
+
+    grams = materialize_buckets(discounted(), "shard", n_shards, **SHARD_FILES)
+    n_types, once, twice = sum(frequencies[1].values()), *(frequencies[1].get(n, 0) for n in (1, 2))
     # The unseen word and the end mark can be predicted even without any training text.
     uniform = 1 / (max(n_types, 1) + 1)
-    log_unseen = math.log(uniform * taken / total if total else uniform)
-    shared = {"total": F.lit(total), "taken": F.lit(taken), "lower": F.lit(uniform)}
-    words = _smoothed(unigrams.withColumnRenamed("w", "gram").withColumns(shared), discounts)
-
-    pairs, after_one = _interpolated(bigrams, ["v", "w"], words)
-    pairs = staged(pairs)
-    weights = [_weights(rows) for rows in (words, after_one, pairs)]
-    discard(unigrams, bigrams, after_one)
-
-    weights += [_weights(rows) for rows in _highest_order(trigrams, pairs, n_shards)]
-    discard(trigrams, pairs)
-    return LanguageModel(union_all(weights), log_unseen)
+    taken = _taken([once, twice, n_types - once - twice], discounts[1]) if total else 1
+    return LanguageModel(grams, n_shards, uniform * taken, total or 1)
 
 
 def text_bytes(texts: DataFrame) -> int:
@@ -94,151 +118,183 @@ def text_bytes(texts: DataFrame) -> int:
     return texts.agg(F.zeroifnull(F.sum(size))).first()[0]
 
 
-def ngrams(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The key of every unigram, bigram and trigram, the number of its text, and words per text."""
-    words, text_no, place = _marked_words(texts)
-    pairs = _extended(np.roll(words, 1), words)
-    triples = _extended(np.roll(pairs, 1), words)
-    is_whole = np.concatenate([place >= 1, place >= 1, place >= 2])
-    keys = np.concatenate([words, pairs, triples]).view(np.int64)
-    return keys[is_whole], np.tile(text_no, 3)[is_whole], np.bincount(text_no) - 3
+def rounds_for(n_bytes: int, most: int) -> int:
+    """The number of rounds for so much text. It is bounded, so reading again stays linear work."""
+    return min(n_bytes // ROUND_BYTES + 1, most)
 
 
-def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """The hashes of all words and marks in order, each with its text and its place in that."""
-    terms, codes, bounds = split_words(texts, WHITE_SPACE, fold_case=False)
-    hashes = np.fromiter(map(xxh3_64_intdigest, terms.to_pylist()), np.uint64, len(terms))
-    lengths = np.diff(bounds)
-    starts = bounds_of(lengths + 3)
-    words = np.full(starts[-1], _START, np.uint64)
-    words[ranges(starts[:-1] + 2, lengths)] = hashes[codes]
-    words[starts[1:] - 1] = _END
-    return words, owners(lengths + 3), ranges(0, lengths + 3)
+def ngrams(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
+    """For each length, the n-gram that ends at each word or mark; and the bounds of the texts.
 
+    N-grams come as their keys and the keys that decide their shards. A trigram is with its context.
+    """
+    words, bounds = _marked_words(texts)
+    pairs = _key(np.roll(words, 1), words)
+    contexts = np.roll(pairs, 1)
+    return [(words, words), (pairs, pairs), (_key(contexts, words), contexts)], bounds
 
-def _extended(keys: np.ndarray, words: np.ndarray) -> np.ndarray:
-    """The keys of n-grams after one more word each. ``_key`` does the same for columns."""
-    return (keys << 1 | keys >> 63) ^ words
 
+def weights(shares: list[dict[str, np.ndarray]], spare: float, total: int) -> np.ndarray:
+    """By how many units each word's log probability beats an unseen word's without a context.
 
-def _key(words: list[str]) -> Column:
-    def extended(key: Column, word: Column) -> Column:
-        return F.shiftleft(key, 1).bitwiseOR(F.shiftrightunsigned(key, 63)).bitwiseXOR(word)
+    ``shares`` has those of the ``ngrams`` of each length. The result is void at the start marks.
+    """
 
-    return reduce(extended, map(F.col, words))
+    def units(factors: np.ndarray) -> np.ndarray:
+        return np.rint(np.log(factors) * UNITS_PER_NAT)
 
+    weight, chance = units(1 + shares[0]["own"] / spare), (shares[0]["own"] + spare) / total
+    for shorter, grams in zip(shares, shares[1:]):
+        taken, followers = (np.roll(shorter[name], 1) for name in ("taken", "total"))
+        backed_off = taken * chance
+        weight += units(taken / followers) + units(1 + grams["own"] / backed_off)
+        chance = (grams["own"] + backed_off) / followers
+    return weight.astype(np.int64)
 
-def _trigram_counts(batches: Iterable[pa.RecordBatch], n_shards: int) -> Iterator[pa.RecordBatch]:
-    """Each chunk's counts, in the shards of their contexts."""
-    for rows in chunks(batches, "text", CHUNK_BYTES):
-        words, _, place = _marked_words(rows["text"])
-        columns = [np.roll(words, back)[place >= 2] for back in (2, 1, 0)]
-        keys = reduce(_extended, columns)
-        order = np.argsort(keys)
-        bounds = run_bounds(keys[order])
-        u, v, w = (column[order[bounds[:-1]]].view(np.int64) for column in columns)
-        yield shard_rows(_pair_keys(u, v), n_shards, {"u": u, "v": v, "w": w, "n": np.diff(bounds)})
 
+def gram_rows(
+    length: int, homes: np.ndarray, n_shards: int, columns: dict[str, np.ndarray]
+) -> pa.Table:
+    """The ``shard_rows`` of n-grams of one ``length``, in the shards of their ``homes``."""
+    rows = pa.table(shard_rows(homes, n_shards, columns))
+    return rows.add_column(1, "length", pa.repeat(pa.scalar(length, pa.int32()), len(rows)))
 
-def _pair_keys(firsts: np.ndarray, seconds: np.ndarray) -> np.ndarray:
-    return _extended(firsts.view(np.uint64), seconds.view(np.uint64)).view(np.int64)
 
+def _marked_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The hashes of all words and marks in order, and the bounds of the texts among them."""
+    hashes, bounds = hash_words(texts, WHITE_SPACE)
+    lengths = np.diff(bounds)
+    starts = bounds_of(lengths + 3)
+    words = np.full(starts[-1], _START, np.int64)
+    words[ranges(starts[:-1] + 2, lengths)] = hashes
+    words[starts[1:] - 1] = _END
+    return words, starts
 
-def _trigrams_in_context(shard: pa.Table) -> pa.Table:
-    """Each trigram's count ``n``, and how many of its context occur once, twice and more often.
 
-    Just one trigram of each context has the ``total`` of their counts.
-    """
-    merged = flattened(shard).group_by(["u", "v", "w"], use_threads=False).aggregate([("n", "sum")])
-    u, v, w, n = (merged[name].to_numpy() for name in ("u", "v", "w", "n_sum"))
-    context = pa.array(_pair_keys(u, v)).dictionary_encode().indices.to_numpy()
+def _key(*words: np.ndarray) -> np.ndarray:
+    """The keys of the n-grams of these words. The first may be the keys of n-grams themselves."""
+    unsigned = (column.view(np.uint64) for column in words)
+    return reduce(lambda keys, word: (keys << 1 | keys >> 63) ^ word, unsigned).view(np.int64)
 
-    def summed(values: np.ndarray) -> np.ndarray:
-        return np.bincount(context, values).astype(np.int64)[context]
 
-    levels = {f"n{level}": summed(np.minimum(n, 3) == level) for level in (1, 2, 3)}
-    # Contexts are numbered as they first appear.
-    is_repeat = np.diff(np.maximum.accumulate(context), prepend=-1) == 0
-    total = pa.array(summed(n), mask=is_repeat)
-    return pa.table({"u": u, "v": v, "w": w, "n": n, **levels, "total": total})
+def _neighbours(
+    batches: Iterable[pa.RecordBatch], n_shards: int, rounds: int, turn: int
+) -> Iterator[pa.RecordBatch]:
+    """How often each pair ``v w`` of this turn's shards stands between ``u`` and ``x``."""
+    for rows in chunks(batches, "text", CHUNK_BYTES):
+        words, _ = _marked_words(rows["text"])
+        is_due = (np.arange(n_shards) % rounds == turn)[
+            shard_of(_key(words[:-1], words[1:]), n_shards)
+        ]
+        places = np.flatnonzero(is_due & (words[:-1] != _END))
+        columns = [words.take(places + step, mode="wrap") for step in (-1, 0, 1, 2)]
+        found = distinct(_key(*columns))
+        u, v, w, x = (column[found.places] for column in columns)
+        n = np.bincount(found.codes)
+        yield shard_rows(_key(v, w), n_shards, {"u": u, "v": v, "w": w, "x": x, "n": n})
+
+
+def _counts(shard: pa.Table, n_shards: int) -> pa.Table:
+    """The tallies of a shard's pairs and of the trigrams they start, and its part of the words'.
+
+    The lower orders count the different words that come before an n-gram.
+    """
+    u, v, w, x, n = (column.to_numpy() for column in flattened(shard).columns)
+    pairs, goes_on = distinct(_key(v, w)), np.flatnonzero(w != _END)
+    triples = distinct(_key(v, w, x)[goes_on])
+    contexts = pairs.codes[goes_on[triples.places]]
+    of_triples = {"keys": triples.values, "n": _sums(triples.codes, n[goes_on], len(contexts))}
+
+    arrivals = distinct(_key(u, v, w)).places
+    endings = pairs.codes[arrivals[w[arrivals] != _START]]
+    of_pairs = _tallies(pairs.values, endings, contexts, of_triples["n"])
+
+    words = distinct(np.concatenate([v[pairs.places], w[pairs.places]]))
+    firsts, seconds = np.split(words.codes, 2)
+    of_words = _tallies(words.values, seconds[of_pairs["n"] > 0], firsts, of_pairs["n"])
+    return pa.concat_tables(
+        [
+            gram_rows(1, words.values, n_shards, of_words),
+            *_rows_by_frequency(2, pairs.values, n_shards, of_pairs),
+            *_rows_by_frequency(3, pairs.values[contexts], n_shards, of_triples),
+        ],
+        promote_options="default",
+    )
 
 
-def _bigram_counts(shard: pa.Table) -> pa.Table:
-    groups = flattened(shard).group_by(["key", "v"], use_threads=False)
-    counts = groups.aggregate([([], "count_all")])
-    v = counts["v"].to_numpy()
-    # Combining a pair's key with its first word again leaves the second.
-    w = _pair_keys(v, counts["key"].to_numpy())
-    return pa.table({"v": v, "w": w, "n": counts["count_all"]})
+def _rows_by_frequency(
+    length: int, homes: np.ndarray, n_shards: int, counts: dict[str, np.ndarray]
+) -> Iterator[pa.Table]:
+    """The mere keys of the n-grams that occur once, and then the others with their tallies."""
+    is_once = (counts["n"] == 1) & (counts.get("total", 1) == 1)
+    for is_listed, names in ((is_once, ["keys"]), (~is_once, counts)):
+        columns = {name: counts[name][is_listed] for name in names}
+        yield gram_rows(length, homes[is_listed], n_shards, columns)
+
+
+def _tallies(
+    keys: np.ndarray, endings: np.ndarray, contexts: np.ndarray, n: np.ndarray
+) -> dict[str, np.ndarray]:
+    """The tallies of ``keys``, as ``endings`` and ``contexts`` of longer n-grams counted ``n``."""
+    levels = {"n1": n == 1, "n2": n == 2, "n3": n >= 3, "total": n}
+    followers = {name: _sums(contexts, values, len(keys)) for name, values in levels.items()}
+    return {"keys": keys, "n": np.bincount(endings, minlength=len(keys)), **followers}
+
+
+def _sums(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
+    return np.bincount(codes, values, size).astype(np.int64)
+
+
+def _word_counts(shard: pa.Table, n_shards: int) -> pa.Table:
+    """The tallies of a shard's words, added up from their parts."""
+    parts = flattened(shard.drop_columns("length"))
+    keys, _, codes = distinct(parts["keys"].to_numpy())
+    tallies = {name: _sums(codes, parts[name].to_numpy(), len(keys)) for name in _TALLIES}
+    return gram_rows(1, keys, n_shards, {"keys": keys, **tallies})
+
+
+def _count_frequencies(counts: DataFrame) -> tuple[dict[int, dict[int, int]], int]:
+    """Per length, how many n-grams have the counts 1 to 4 and more; and the words' total count."""
+    alike = F.when(F.isnull("n"), F.size("keys")).otherwise(1).alias("alike")
+    rows = (
+        counts.select("length", alike, "n")
+        .withColumn("n", F.explode_outer("n"))
+        .fillna({"n": 1})
+        .where("n > 0")
+        .groupBy("length", F.least("n", F.lit(5)).alias("level"))
+        .agg(F.sum("alike").alias("grams"), F.sum("n").alias("total"))
+        .collect()
+    )
+    frequencies = {n: {row.level: row.grams for row in rows if row.length == n} for n in LENGTHS}
+    return frequencies, sum(row.total for row in rows if row.length == 1)
 
 
-def _discounts(counts: DataFrame) -> tuple[float, ...]:
+def _discounts(n: dict[int, int]) -> tuple[float, ...]:
     """The discounts that follow from how many n-grams of one order have the counts 1 to 4."""
-    n = dict(counts.where("n <= 4").groupBy("n").count().collect())
-    if len(n) < 4:
+    if not n.keys() >= {1, 2, 3, 4}:
         return _DEFAULT_DISCOUNTS
     scale = n[1] / (n[1] + 2 * n[2])
     found = tuple(count - (count + 1) * scale * n[count + 1] / n[count] for count in range(1, 4))
     return found if min(found) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _totals(discounts: tuple[float, ...]) -> tuple[Column, Column]:
-    """Aggregates for a context: the ``total`` of its counts, and how much of it is ``taken``."""
-    level = F.least("n", F.lit(3))
-    taken = sum(F.count_if(level == n) * discount for n, discount in enumerate(discounts, start=1))
-    return F.sum("n").alias("total"), taken.alias("taken")
-
-
-def _interpolated(
-    counts: DataFrame, words: list[str], lower_order: DataFrame
-) -> tuple[DataFrame, DataFrame]:
-    """One order's smoothed n-grams, and its stored contexts with the ``factor`` of backing off."""
-    discounts, context = _discounts(counts), _key(words[:-1]).alias("gram")
-    totals = counts.groupBy(context).agg(*_totals(discounts))
-    contexts = staged(totals.withColumn("factor", F.col("taken") / F.col("total")))
-
-    grams = counts.select(context, _key(words[1:]).alias("suffix"), "w", "n")
-    grams = lookup(grams, contexts.drop("factor"), ["gram"], "inner")
-    grams = grams.withColumn("gram", _key(["gram", "w"]))
-    chances = lower_order.selectExpr("gram AS suffix", "chance AS lower")
-    return _smoothed(lookup(grams, chances, ["suffix"], "inner"), discounts), contexts
-
-
-def _highest_order(
-    trigrams: DataFrame, pairs: DataFrame, n_shards: int
-) -> tuple[DataFrame, DataFrame]:
-    """The ``factor`` of each trigram, and that of backing off from each of their contexts."""
-    discounts = _discounts(trigrams)
-    taken = sum(F.col(f"n{n}") * discount for n, discount in enumerate(discounts, start=1))
-    contexts = trigrams.where(F.isnotnull("total")).select(
-        _key(["u", "v"]).alias("gram"), (taken / F.col("total")).alias("factor")
-    )
-
-    def factors(shard: pa.Table, of_pairs: pa.Table) -> pa.Table:
-        rows, lower_order = flattened(shard), flattened(of_pairs)
-        lower = lower_order["chance"].take(pc.index_in(rows["key"], lower_order["key"]))
-        gain = pc.divide(rows["own"], pc.multiply(rows["taken"], lower))
-        return pa.table({"gram": rows["gram"], "factor": pc.add(gain, 1)})
-
-    keys = _key(["v", "w"]).alias("key"), _key(["u", "v", "w"]).alias("gram")
-    grams = trigrams.select(*keys, _discounted(discounts).alias("own"), taken.alias("taken"))
-    chances = pairs.selectExpr("gram AS key", "chance")
-    both = by_shard(grams, n_shards).cogroup(by_shard(chances, n_shards))
-    return both.applyInArrow(factors, "gram bigint, factor double"), contexts
-
-
-def _discounted(discounts: tuple[float, ...]) -> Column:
-    n, (once, twice, more) = F.col("n"), discounts
-    return n - F.when(n == 1, once).when(n == 2, twice).otherwise(more)
-
-
-def _smoothed(grams: DataFrame, discounts: tuple[float, ...]) -> DataFrame:
-    """Each ``gram``'s ``chance``, and the ``factor`` by which that beats backing off."""
-    own, backed_off = _discounted(discounts), F.col("taken") * F.col("lower")
-    chance, factor = (own + backed_off) / F.col("total"), 1 + own / backed_off
-    return grams.select("gram", chance.alias("chance"), factor.alias("factor"))
-
-
-def _weights(factors: DataFrame) -> DataFrame:
-    weight = F.rint(F.log("factor") * UNITS_PER_NAT).cast("int")
-    return staged(factors.select("gram", weight.alias("weight")))
+def _taken(levels: list, discounts: tuple[float, ...]) -> np.ndarray | float:
+    """What the discounts take from so many n-grams that count one, two and more."""
+    return sum(grams * discount for grams, discount in zip(levels, discounts))
+
+
+def _shares(
+    batches: Iterable[pa.RecordBatch], discounts: dict[int, tuple[float, ...]]
+) -> Iterator[pa.RecordBatch]:
+    """Each row with its ``SHARES`` in place of the tallies. Trigrams have only their ``own``."""
+    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
+        tallies = (pc.list_flatten(row[name]).to_numpy() for name in _TALLIES)
+        n, *levels, total = tallies if row["n"][0].is_valid else np.vstack(_TALLIES_OF_ONCE)
+        length = row["length"][0].as_py()
+        own = n - np.array([0, *discounts[length]])[np.minimum(n, 3)]
+        taken = _taken(levels, discounts.get(length + 1, ()))
+        # Nothing follows the end mark, so it leaves all to the lower order.
+        taken, total = (np.where(total > 0, values, 1.0) for values in (taken, total))
+        shares = {"own": own, "taken": taken, "total": total}
+        lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in shares.items()}
+        yield pa.record_batch({name: row[name] for name in ("shard", "length", "keys")} | lists)

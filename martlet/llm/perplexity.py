@@ -1,8 +1,8 @@
 """Rejecting documents that a language model of trusted text finds too surprising.
 
-Scoring is a join of the corpus's n-grams with the model's weights, which are then added up by text.
-Each chunk of documents lists an n-gram once, so a frequent one crowds no shard. The weights found
-are grouped with their chunk again, and no single occurrence of an n-gram is ever shuffled.
+Scoring is a join of the corpus's n-grams with the model, which stays in its buckets. Each chunk of
+documents lists an n-gram once, so a frequent one crowds no shard. The shares found are grouped with
+their chunk again, and no single occurrence of an n-gram is ever shuffled.
 """
 
 import numpy as np
@@ -12,48 +12,69 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.llm.arrays import bounds_of, run_bounds
+from martlet.llm.arrays import bounds_of, distinct, run_bounds, sorted_hashes
 from martlet.llm.corpus import KEY, join_stored, keyed, read_table, staged
 from martlet.llm.kneser_ney import (
     CHUNK_BYTES,
+    LENGTHS,
+    SHARES,
     UNITS_PER_NAT,
     WORD_BYTES,
     LanguageModel,
+    gram_rows,
     ngrams,
+    rounds_for,
     text_bytes,
     train,
+    weights,
 )
-from martlet.llm.shards import by_shard, flattened, shard_rows, shards_for
+from martlet.llm.shards import shard_of, shards_for
 from martlet.operators.frames import union_all
-from martlet.operators.joins import lookup
+from martlet.operators.joins import lookup, narrowed_to
 
+_MAX_ROUNDS = 11
+# An n-gram that the model lacks has nothing of its own, and leaves all to the lower order.
+_UNKNOWN = {"own": 0.0, "taken": 1.0, "total": 1.0}
 
-def score(docs: DataFrame, model: LanguageModel, rounds: int = 2) -> DataFrame:
+
+def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> DataFrame:
     """For each row, its key, id and ``lang``, its ``n_words`` and their ``perplexity``.
 
     The end of the text is predicted too, and a text without words has no perplexity. All n-grams
-    take more disk than the corpus. So they are joined in ``rounds``, one part after another.
+    take more disk than the corpus. So they are joined in ``rounds``, one part after another; by
+    default in up to eleven, as the size of the corpus demands.
     """
     texts = keyed(docs, "lang")
     sums = StructType(list(texts.drop("text").schema)).add("n_words", "long").add("weight", "long")
-    round_bytes = text_bytes(texts) // rounds
-    # A chunk has about two different n-grams for each of its words.
-    n_shards = shards_for(model.weights.count() + 2 * round_bytes // WORD_BYTES)
-    n_chunks = rounds * (round_bytes // CHUNK_BYTES + 1)
+    n_bytes = text_bytes(texts)
+    rounds = rounds_for(n_bytes, _MAX_ROUNDS) if rounds is None else rounds
+    n_chunks = rounds * (n_bytes // rounds // CHUNK_BYTES + 1)
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)))
 
+    grams, n_shards, spare, total = model.grams, model.n_shards, model.spare, model.total
+    # A chunk has about two different n-grams for each of its words. Where these would crowd the
+    # shards of a small model, each shard has copies that serve a part of the chunks.
+    copies = shards_for(2 * n_bytes // WORD_BYTES // rounds // n_shards)
+    group = ["shard", "copy"] if copies > 1 else ["shard"]
+    if copies > 1:
+        grams = grams.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
+    copy = F.expr(f"int(chunk DIV {rounds} % {copies})")
+
     def weighed(turn: int) -> DataFrame:
         by_chunk = texts.where(F.col("chunk") % rounds == turn).groupBy("chunk")
         wanted = by_chunk.applyInArrow(
             lambda chunk: _distinct_grams(chunk, n_shards),
-            "shard int, grams array<bigint>, chunk bigint",
+            "shard int, length int, keys array<bigint>, chunk bigint",
         )
         found = (
-            wanted.groupBy("shard")
-            .cogroup(by_shard(model.weights.withColumnRenamed("gram", "key"), n_shards))
-            .applyInArrow(_weights_of_grams, "shard int, chunk bigint, weights array<int>")
+            wanted.withColumn("copy", copy)
+            .groupBy(group)
+            .cogroup(grams.groupBy(group))
+            .applyInArrow(_shares_of_grams, f"shard int, length int, chunk bigint, {SHARES}")
+        )
+        return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
+            lambda chunk, shares: _weights_of_texts(chunk, shares, n_shards, spare, total), sums
         )
-        return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(_weights_of_texts, sums)
 
     n_words = F.col("n_words")
     perplexity = F.exp(-model.log_unseen - F.col("weight") / UNITS_PER_NAT / (n_words + 1))
@@ -100,31 +121,71 @@ def classify(
 
 
 def _distinct_grams(chunk: pa.Table, n_shards: int) -> pa.Table:
-    """For each shard, the ``grams`` that a chunk's texts have in it, in ascending order."""
-    keys = np.sort(ngrams(chunk["text"])[0])
-    keys = keys[run_bounds(keys)[:-1]]
-    rows = pa.table(shard_rows(keys, n_shards, {"grams": keys}))
+    """For each shard and length, the ascending ``keys`` that a chunk's texts have there."""
+    parts = []
+    for length, (keys, homes) in zip(LENGTHS, ngrams(chunk["text"])[0]):
+        if homes is keys:
+            keys = homes = np.sort(keys)
+        else:
+            keys, order = sorted_hashes(keys)
+            homes = homes[order]
+        firsts = run_bounds(keys)[:-1]
+        parts.append(gram_rows(length, homes[firsts], n_shards, {"keys": keys[firsts]}))
+    rows = pa.concat_tables(parts)
     return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
 
 
-def _weights_of_grams(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-    """The ``weights`` in place of the wanted ``grams``; zero for those that the model lacks."""
-    known = flattened(shard).group_by("key", use_threads=False).aggregate([("weight", "sum")])
-    places = pc.index_in(pc.list_flatten(wanted["grams"]), known["key"].combine_chunks())
-    weights = known["weight_sum"].cast(pa.int32()).take(places).fill_null(0).combine_chunks()
-    bounds = bounds_of(pc.list_value_length(wanted["grams"]).to_numpy()).astype(np.int32)
-    lists = pa.ListArray.from_arrays(bounds, weights)
-    return wanted.select(["shard", "chunk"]).append_column("weights", lists)
-
-
-def _weights_of_texts(chunk: pa.Table, found: pa.Table) -> pa.Table:
+def _share_names(length: int) -> list[str]:
+    """The longest n-grams are no contexts."""
+    return ["own"] if length == LENGTHS[-1] else list(_UNKNOWN)
+
+
+def _joined(lists: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
+    """The lists of these rows end to end."""
+    return np.concatenate([lists[row].values.to_numpy() for row in rows.tolist()])
+
+
+def _shares_of_grams(wanted: pa.Table, shard: pa.Table) -> pa.Table:
+    """The model's shares in place of the wanted ``keys``."""
+    askers, lengths = wanted.select(["shard", "length", "chunk"]), wanted["length"].to_numpy()
+    for name in _UNKNOWN:
+        askers = askers.append_column(name, pa.nulls(len(askers), pa.list_(pa.float64())))
+    parts, sizes = [askers[:0]], pc.list_value_length(wanted["keys"]).to_numpy()
+    for length in np.unique(lengths):
+        asking = np.flatnonzero(lengths == length)
+        keys, order = sorted_hashes(_joined(wanted["keys"], asking))
+        shares = {name: np.full(len(keys), _UNKNOWN[name]) for name in _share_names(length)}
+        for row in np.flatnonzero(shard["length"].to_numpy() == length).tolist():
+            known = shard["keys"][row].values.to_numpy()
+            places = np.searchsorted(known[:-1], keys)
+            hits = np.flatnonzero(known[places] == keys)
+            targets, places = order[hits], places[hits]
+            for name, values in shares.items():
+                stored = shard[name][row].values.to_numpy()
+                values[targets] = stored[places] if len(stored) > 1 else stored
+        rows, bounds = askers.take(asking), bounds_of(sizes[asking]).astype(np.int32)
+        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in shares.items()}
+        parts.append(pa.table(dict(zip(rows.column_names, rows.columns)) | lists, rows.schema))
+    return pa.concat_tables(parts)
+
+
+def _weights_of_texts(
+    chunk: pa.Table, found: pa.Table, n_shards: int, spare: float, total: int
+) -> pa.Table:
     """A chunk's rows with ``n_words`` and the ``weight`` of all n-grams in place of the text."""
-    keys, text_no, n_words = ngrams(chunk["text"])
-    order = np.argsort(keys)
-    weights = pc.list_flatten(found.sort_by("shard")["weights"]).to_numpy()
-    sums = np.zeros(len(chunk), np.int64)
-    occurrences = np.diff(run_bounds(keys[order]))
-    np.add.at(sums, text_no[order], np.repeat(weights.astype(np.int64), occurrences))
+    (grams, bounds), shares = ngrams(chunk["text"]), []
+    by_shard = np.argsort(found["shard"].to_numpy())
+    for length, (keys, homes) in zip(LENGTHS, grams):
+        answers = by_shard[found["length"].to_numpy()[by_shard] == length]
+        _, places, codes = distinct(keys)
+        as_asked = np.argsort(shard_of(homes[places], n_shards), kind="stable")
+        slots = np.empty_like(as_asked)
+        slots[as_asked] = np.arange(len(slots))
+        slots = slots[codes]
+        shares.append({name: _joined(found[name], answers)[slots] for name in _share_names(length)})
+    of_words = weights(shares, spare, total)
+    of_words[bounds[:-1]] = of_words[bounds[:-1] + 1] = 0
+    n_words, sums = np.diff(bounds) - 3, np.add.reduceat(of_words, bounds[:-1])
     rows = chunk.drop_columns(["text", "chunk"])
     return rows.append_column("n_words", pa.array(n_words)).append_column("weight", pa.array(sums))
 
@@ -133,5 +194,8 @@ def query_perplexity_filter(spark: SparkSession, folder: str) -> DataFrame:
     """Each document's perplexity and verdict, trusting all that are labelled good and not toxic."""
     docs = read_table(spark, folder)
     good = read_table(spark, folder, "labels").where("quality = 1 AND toxic = 0")
-    trusted = join_stored(docs, staged(good.select("doc_id").distinct()), ["doc_id"])
-    return classify(docs, trusted).drop(KEY)
+    number = F.col("doc_id").cast("bigint")
+    ids = staged(good.select(number).distinct())
+    # Where the ids are too many to broadcast, few other texts are shuffled with the trusted ones.
+    likely = narrowed_to(docs.withColumn("doc_id", number), ids, ["doc_id"])
+    return classify(docs, join_stored(likely, ids, ["doc_id"])).drop(KEY)

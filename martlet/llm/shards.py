@@ -4,52 +4,42 @@ Spark's cost per row far exceeds that of such a row's content. So the rows that
 ``shard`` are put into array columns, and Spark groups those.
 """
 
-from collections.abc import Iterable, Iterator
-
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
 
 from martlet.llm.arrays import run_bounds
+from martlet.storage.files import DENSE_CODEC
 
 KEYS_PER_SHARD = 2**20
 
+# Version 2 of Parquet stores ascending ``keys`` as differences. Rows are large and are read a row
+# group at a time, so groups are kept small.
+SHARD_FILES = {
+    "compression": DENSE_CODEC,
+    "parquet.writer.version": "v2",
+    "parquet.enable.dictionary#keys.list.element": "false",
+    "parquet.block.size": str(8 * 2**20),
+    "parquet.page.size.row.check.min": "1",
+    "parquet.page.size.row.check.max": "1",
+}
+
 
 def shards_for(n_keys: int) -> int:
     """The number of shards at which one of them fits easily into a task's memory."""
     return n_keys // KEYS_PER_SHARD + 1
 
 
-def by_shard(rows: DataFrame, n_shards: int) -> GroupedData:
-    """Numeric ``rows`` without nulls, grouped by the shard of their ``key``. See ``flattened``."""
-
-    def listed(batches: list[pa.RecordBatch]) -> pa.RecordBatch:
-        table = pa.Table.from_batches(batches)
-        columns = {name: table[name].to_numpy() for name in table.column_names}
-        return shard_rows(columns["key"], n_shards, columns)
-
-    def dealt(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        pending, size = [], 0
-        for batch in batches:
-            pending.append(batch)
-            if (size := size + len(batch)) >= KEYS_PER_SHARD:
-                yield listed(pending)
-                pending, size = [], 0
-        if size:
-            yield listed(pending)
-
-    arrays = ", ".join(f"{name} array<{data_type}>" for name, data_type in rows.dtypes)
-    return rows.mapInArrow(dealt, f"shard int, {arrays}").groupBy("shard")
+def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
+    """The shard of each key. Shards rise with the keys, read as signed 64-bit numbers."""
+    shards = ((keys.view(np.int64) >> 32) + 2**31) * n_shards >> 32
+    return shards.astype(np.min_scalar_type(n_shards))
 
 
 def shard_rows(keys: np.ndarray, n_shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
-    """A row for each ``shard`` of the keys, with its part of the ``columns`` in their order.
-
-    Shards rise with the keys, read as signed 64-bit numbers.
-    """
-    shards = ((keys.view(np.int64) >> 32) + 2**31) * n_shards >> 32
-    order = np.argsort(shards.astype(np.min_scalar_type(n_shards)), kind="stable")
+    """A row for each ``shard`` of the keys, with its part of the ``columns`` in their order."""
+    shards = shard_of(keys, n_shards)
+    order = np.argsort(shards, kind="stable")
     bounds = run_bounds(shards[order]).astype(np.int32)
     parts = {name: pa.ListArray.from_arrays(bounds, columns[name][order]) for name in columns}
     return pa.record_batch({"shard": shards[order[bounds[:-1]]].astype(np.int32), **parts})

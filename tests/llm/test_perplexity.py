@@ -1,14 +1,20 @@
 """The language model, and the filter built on it."""
 
 from collections import Counter
+from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from martlet.llm import kneser_ney as training
 from martlet.llm import perplexity as scoring
 from martlet.llm import shards
+from martlet.llm.arrays import WHITE_SPACE, distinct, hash_words
 from martlet.llm.kneser_ney import train
 from martlet.llm.perplexity import classify, query_perplexity_filter, score
-from tests.llm.brute_force import kneser_ney, spaced_words
+from martlet.storage.scratch import CHECKPOINT_SETTING
+from tests.llm.brute_force import kneser_ney, spaced_words, windows
 from tests.llm.corpora import (
     frame,
     numbered,
@@ -56,6 +62,49 @@ def test_scores_do_not_depend_on_shards_chunks_or_rounds(spark, sample_folder, m
     assert scores(3) == wanted
 
 
+def test_the_stored_model_is_smaller_than_its_keys_and_is_not_shuffled(spark, sample_folder):
+    def files() -> set[Path]:
+        return set(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
+
+    sample, before, tables = stored_rows(sample_folder), files(), spark.catalog.listTables()
+    texts = [spaced_words(row["text"]) for row in sample]
+    n_grams = len({gram for words in texts for size in (1, 2, 3) for gram in windows(words, size)})
+    model = train(frame(spark, sample))
+    assert n_grams < sum(file.stat().st_size for file in files() - before) < 8 * n_grams
+    assert spark.catalog.listTables() == tables
+    with traffic(spark) as moved:
+        assert len(records(score(frame(spark, sample[:3]), model))) == 3
+    assert 0 < moved["shuffled_bytes"] < n_grams
+
+
+def test_training_in_rounds_gives_the_textbook_model(spark, sample_folder, monkeypatch):
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 5_000)
+    monkeypatch.setattr(training, "ROUND_BYTES", 10_000)
+    sample = stored_rows(sample_folder)
+    perplexity = kneser_ney([row["text"] for row in sample[:60]])
+    rows = numbered([row["text"] for row in sample[40:100]])
+    found = score(frame(spark, rows), train(frame(spark, sample[:60])), rounds=1).orderBy("doc_id")
+    wanted = [perplexity(row["text"]) for row in rows]
+    assert [row["perplexity"] for row in records(found)] == pytest.approx(wanted, 1e-5)
+
+
+def test_every_byte_of_a_word_and_its_place_count_in_the_hash():
+    # Made-up words that differ in one byte, in their length or in the order of their halves.
+    words = ["\0" * n + "a" + "\0" * rest for n in range(20) for rest in range(20)]
+    words += ["\0" * n for n in range(1, 20)] + ["a" * 8 + "b" * 8, "b" * 8 + "a" * 8]
+    hashes, bounds = hash_words(pa.array([" ".join(words), "", "\n\t".join(words)]), WHITE_SPACE)
+    assert bounds.tolist() == [0, len(words), len(words), 2 * len(words)]
+    assert hashes[: len(words)].tolist() == hashes[len(words) :].tolist()
+    assert len(set(hashes)) == len(words)
+
+
+def test_hashes_that_differ_only_in_their_lowest_bits_stay_distinct():
+    hashes = np.array([3, -1, 2**62 + 1, 1, 3, 2**62, -2, 1])
+    values, places, codes = distinct(hashes)
+    assert values.tolist() == hashes[places].tolist() == sorted(set(hashes))
+    assert values[codes].tolist() == hashes.tolist()
+
+
 def test_the_rarest_and_the_longest_trusted_words_beat_unseen_ones(spark):
     # Made-up words, each used once.
     words = [f"w{number:06}" for number in range(520_000)] + ["x" * 100]
