@@ -6,8 +6,8 @@ No word or n-gram is pruned, and none is collected. Each is known by a 64-bit ha
 
 The model holds each n-gram's ``own`` count after the discount. A word or pair also has, as a
 context, the ``total`` count of what follows it, and how much of that the discounts have ``taken``.
-Most n-grams occur once and so have the same numbers, which are stored once for all of them. The
-orders are interpolated only when a text is scored, so training never joins them.
+N-grams with the same numbers are of one *kind*, and the numbers are stored once for all of them.
+The orders are interpolated only when a text is scored, so training never joins them.
 """
 
 import math
@@ -18,13 +18,32 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from martlet.llm.arrays import WHITE_SPACE, bounds_of, chunks, distinct, hash_words, ranges
+from martlet.llm.arrays import (
+    WHITE_SPACE,
+    bounds_of,
+    chunks,
+    distinct,
+    distinct_rows,
+    hash_words,
+    ranges,
+    run_bounds,
+)
 from martlet.llm.corpus import keyed, staged
-from martlet.llm.shards import SHARD_FILES, flattened, shard_of, shard_rows, shards_for
+from martlet.llm.shards import (
+    SHARD_FILES,
+    Vectors,
+    array_vectors,
+    binary_vectors,
+    flattened,
+    joined_vectors,
+    shard_of,
+    shard_rows,
+    shards_for,
+)
 from martlet.operators.frames import union_all
 from martlet.storage.scratch import discard, materialize_buckets
 
@@ -45,21 +64,23 @@ _START, _END = (np.uint64(xxh3_64_intdigest(mark)).view(np.int64) for mark in (b
 # For counts of 1, 2 and more, where there is too little text to estimate them.
 _DEFAULT_DISCOUNTS = (0.5, 1.0, 1.5)
 
-_NEIGHBOURS = "shard int, " + ", ".join(f"{name} array<bigint>" for name in "uvwxn")
+_NEIGHBOURS = "shard int, " + ", ".join(f"{name} binary" for name in "uvwxn")
 # An n-gram's count; how many of its followers count one, two and more; and their sum.
 _TALLIES = ("n", "n1", "n2", "n3", "total")
 # Those of an n-gram that occurs once. A row of such n-grams has nulls instead.
 _TALLIES_OF_ONCE = (1, 1, 0, 0, 1)
-_COUNTS = "shard int, length int, " + ", ".join(f"{x} array<bigint>" for x in ("keys", *_TALLIES))
+_GRAMS = "shard int, length int, keys array<bigint>, kinds array<int>"
+# For each kind in a row, how many keys are ``alike`` in being of it, and its tallies.
+_COUNTS = f"{_GRAMS}, " + ", ".join(f"{name} array<bigint>" for name in ("alike", *_TALLIES))
 
 
 @dataclass(frozen=True)
 class LanguageModel:
     """The stored ``grams``, bucketed by ``shard``, and the numbers that all words have in common.
 
-    A row has ascending ``keys`` of one ``length`` in one of the ``n_shards``, and ``SHARES`` for
-    each key or once for all. Every word, seen or not, gets a ``spare`` part of the ``total`` count
-    of all words.
+    A row has ascending ``keys`` of one ``length`` in one of the ``n_shards``. Their ``kinds`` are
+    places in the row's ``SHARES``; a row of n-grams that occur once needs none. Every word, seen or
+    not, gets a ``spare`` part of the ``total`` count of all words.
     """
 
     grams: DataFrame
@@ -80,7 +101,7 @@ def train(docs: DataFrame) -> LanguageModel:
     few rounds, each of which reads the texts again.
     """
     texts = keyed(docs).select("text")
-    n_bytes = text_bytes(texts)
+    n_bytes = texts.agg(F.zeroifnull(F.sum(text_size()))).first()[0]
     n_shards, rounds = shards_for(2 * n_bytes // WORD_BYTES), rounds_for(n_bytes, _MAX_ROUNDS)
 
     def counted(turn: int) -> DataFrame:
@@ -101,7 +122,7 @@ def train(docs: DataFrame) -> LanguageModel:
     def discounted() -> Iterator[DataFrame]:
         shares = partial(_shares, discounts=discounts)
         for counts, stored in zip(whole, [words, *parts]):
-            yield counts.mapInArrow(shares, f"shard int, length int, keys array<bigint>, {SHARES}")
+            yield counts.mapInArrow(shares, f"{_GRAMS}, {SHARES}")
             discard(stored)
 
     grams = materialize_buckets(discounted(), "shard", n_shards, **SHARD_FILES)
@@ -112,10 +133,9 @@ def train(docs: DataFrame) -> LanguageModel:
     return LanguageModel(grams, n_shards, uniform * taken, total or 1)
 
 
-def text_bytes(texts: DataFrame) -> int:
-    """The size of every ``text`` together, with a word's worth for each end mark."""
-    size = F.octet_length("text").cast("bigint") + WORD_BYTES
-    return texts.agg(F.zeroifnull(F.sum(size))).first()[0]
+def text_size() -> Column:
+    """The bytes of a ``text``, with a word's worth for the end mark."""
+    return F.octet_length("text").cast("bigint") + WORD_BYTES
 
 
 def rounds_for(n_bytes: int, most: int) -> int:
@@ -153,10 +173,14 @@ def weights(shares: list[dict[str, np.ndarray]], spare: float, total: int) -> np
 
 
 def gram_rows(
-    length: int, homes: np.ndarray, n_shards: int, columns: dict[str, np.ndarray]
+    length: int,
+    homes: np.ndarray,
+    n_shards: int,
+    columns: dict[str, np.ndarray],
+    vectors: Vectors = array_vectors,
 ) -> pa.Table:
     """The ``shard_rows`` of n-grams of one ``length``, in the shards of their ``homes``."""
-    rows = pa.table(shard_rows(homes, n_shards, columns))
+    rows = pa.table(shard_rows(homes, n_shards, columns, vectors))
     return rows.add_column(1, "length", pa.repeat(pa.scalar(length, pa.int32()), len(rows)))
 
 
@@ -190,8 +214,8 @@ def _neighbours(
         columns = [words.take(places + step, mode="wrap") for step in (-1, 0, 1, 2)]
         found = distinct(_key(*columns))
         u, v, w, x = (column[found.places] for column in columns)
-        n = np.bincount(found.codes)
-        yield shard_rows(_key(v, w), n_shards, {"u": u, "v": v, "w": w, "x": x, "n": n})
+        counted = {"u": u, "v": v, "w": w, "x": x, "n": np.bincount(found.codes)}
+        yield shard_rows(_key(v, w), n_shards, counted, binary_vectors)
 
 
 def _counts(shard: pa.Table, n_shards: int) -> pa.Table:
@@ -199,7 +223,7 @@ def _counts(shard: pa.Table, n_shards: int) -> pa.Table:
 
     The lower orders count the different words that come before an n-gram.
     """
-    u, v, w, x, n = (column.to_numpy() for column in flattened(shard).columns)
+    u, v, w, x, n = (joined_vectors(shard[name], range(len(shard)), np.int64) for name in "uvwxn")
     pairs, goes_on = distinct(_key(v, w)), np.flatnonzero(w != _END)
     triples = distinct(_key(v, w, x)[goes_on])
     contexts = pairs.codes[goes_on[triples.places]]
@@ -214,7 +238,7 @@ def _counts(shard: pa.Table, n_shards: int) -> pa.Table:
     of_words = _tallies(words.values, seconds[of_pairs["n"] > 0], firsts, of_pairs["n"])
     return pa.concat_tables(
         [
-            gram_rows(1, words.values, n_shards, of_words),
+            _rows_by_kind(1, words.values, n_shards, of_words),
             *_rows_by_frequency(2, pairs.values, n_shards, of_pairs),
             *_rows_by_frequency(3, pairs.values[contexts], n_shards, of_triples),
         ],
@@ -227,9 +251,28 @@ def _rows_by_frequency(
 ) -> Iterator[pa.Table]:
     """The mere keys of the n-grams that occur once, and then the others with their tallies."""
     is_once = (counts["n"] == 1) & (counts.get("total", 1) == 1)
-    for is_listed, names in ((is_once, ["keys"]), (~is_once, counts)):
-        columns = {name: counts[name][is_listed] for name in names}
-        yield gram_rows(length, homes[is_listed], n_shards, columns)
+    rows = gram_rows(length, homes[is_once], n_shards, {"keys": counts["keys"][is_once]})
+    alike = pc.list_value_length(rows["keys"]).to_numpy().astype(np.int64)
+    yield rows.append_column("alike", array_vectors(alike, np.arange(len(rows) + 1)))
+    rest = np.flatnonzero(~is_once)
+    of_rest = {name: values[rest] for name, values in counts.items()}
+    yield _rows_by_kind(length, homes[rest], n_shards, of_rest)
+
+
+def _rows_by_kind(
+    length: int, homes: np.ndarray, n_shards: int, counts: dict[str, np.ndarray]
+) -> pa.Table:
+    """The rows of n-grams that come in the order of their shards, with equal tallies only once."""
+    shards, names = shard_of(homes, n_shards), [name for name in _TALLIES if name in counts]
+    places, kinds = distinct_rows(shards, *(counts[name] for name in names))
+    of_kinds = {"alike": np.bincount(kinds)} | {name: counts[name][places] for name in names}
+    bounds = run_bounds(shards)
+    kinds = kinds - np.repeat(kinds[bounds[:-1]], np.diff(bounds))
+    return (
+        gram_rows(length, homes[places], n_shards, of_kinds)
+        .add_column(2, "keys", array_vectors(counts["keys"], bounds))
+        .add_column(3, "kinds", array_vectors(kinds, bounds))
+    )
 
 
 def _tallies(
@@ -248,21 +291,21 @@ def _sums(codes: np.ndarray, values: np.ndarray, size: int) -> np.ndarray:
 def _word_counts(shard: pa.Table, n_shards: int) -> pa.Table:
     """The tallies of a shard's words, added up from their parts."""
     parts = flattened(shard.drop_columns("length"))
-    keys, _, codes = distinct(parts["keys"].to_numpy())
-    tallies = {name: _sums(codes, parts[name].to_numpy(), len(keys)) for name in _TALLIES}
-    return gram_rows(1, keys, n_shards, {"keys": keys, **tallies})
+    n_keys, n_kinds = (pc.list_value_length(shard[name]).to_numpy() for name in ("keys", "alike"))
+    kinds = parts["kinds"] + np.repeat(bounds_of(n_kinds)[:-1], n_keys)
+    keys, _, codes = distinct(parts["keys"])
+    tallies = {name: _sums(codes, parts[name][kinds], len(keys)) for name in _TALLIES}
+    return _rows_by_kind(1, keys, n_shards, {"keys": keys, **tallies})
 
 
 def _count_frequencies(counts: DataFrame) -> tuple[dict[int, dict[int, int]], int]:
     """Per length, how many n-grams have the counts 1 to 4 and more; and the words' total count."""
-    alike = F.when(F.isnull("n"), F.size("keys")).otherwise(1).alias("alike")
+    kinds = F.arrays_zip("alike", F.coalesce("n", F.array(F.lit(1))).alias("n"))
     rows = (
-        counts.select("length", alike, "n")
-        .withColumn("n", F.explode_outer("n"))
-        .fillna({"n": 1})
+        counts.select("length", F.inline(kinds))
         .where("n > 0")
         .groupBy("length", F.least("n", F.lit(5)).alias("level"))
-        .agg(F.sum("alike").alias("grams"), F.sum("n").alias("total"))
+        .agg(F.sum("alike").alias("grams"), F.expr("sum(n * alike)").alias("total"))
         .collect()
     )
     frequencies = {n: {row.level: row.grams for row in rows if row.length == n} for n in LENGTHS}
@@ -297,4 +340,5 @@ def _shares(
         taken, total = (np.where(total > 0, values, 1.0) for values in (taken, total))
         shares = {"own": own, "taken": taken, "total": total}
         lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in shares.items()}
-        yield pa.record_batch({name: row[name] for name in ("shard", "length", "keys")} | lists)
+        grams = {name: row[name] for name in ("shard", "length", "keys", "kinds")}
+        yield pa.record_batch(grams | lists)

@@ -5,10 +5,12 @@ documents lists an n-gram once, so a frequent one crowds no shard. The shares fo
 their chunk again, and no single occurrence of an n-gram is ever shuffled.
 """
 
+from itertools import pairwise
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -17,24 +19,28 @@ from martlet.llm.corpus import KEY, join_stored, keyed, read_table, staged
 from martlet.llm.kneser_ney import (
     CHUNK_BYTES,
     LENGTHS,
-    SHARES,
     UNITS_PER_NAT,
     WORD_BYTES,
     LanguageModel,
     gram_rows,
     ngrams,
     rounds_for,
-    text_bytes,
+    text_size,
     train,
     weights,
 )
-from martlet.llm.shards import shard_of, shards_for
+from martlet.llm.shards import binary_vectors, joined_vectors, shard_of, shards_for
 from martlet.operators.frames import union_all
 from martlet.operators.joins import lookup, narrowed_to
+from martlet.storage.scratch import discard
 
 _MAX_ROUNDS = 11
+_KEY_BYTES = 8
+# In cutting the ids into ranges, an id counts once for so many bytes of its text.
+_BYTES_PER_COUNT = 1_024
 # An n-gram that the model lacks has nothing of its own, and leaves all to the lower order.
 _UNKNOWN = {"own": 0.0, "taken": 1.0, "total": 1.0}
+_FOUND = "shard int, length int, chunk bigint, " + ", ".join(f"{name} binary" for name in _UNKNOWN)
 
 
 def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> DataFrame:
@@ -46,9 +52,11 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> D
     """
     texts = keyed(docs, "lang")
     sums = StructType(list(texts.drop("text").schema)).add("n_words", "long").add("weight", "long")
-    n_bytes = text_bytes(texts)
+    sizes = staged(texts.select("doc_id", text_size().alias("size")))
+    n_bytes = sizes.agg(F.zeroifnull(F.sum("size"))).first()[0]
     rounds = rounds_for(n_bytes, _MAX_ROUNDS) if rounds is None else rounds
-    n_chunks = rounds * (n_bytes // rounds // CHUNK_BYTES + 1)
+    parts, n_chunks = _even_parts(sizes, rounds), n_bytes // rounds // CHUNK_BYTES + 1
+    discard(sizes)
     texts = texts.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)))
 
     grams, n_shards, spare, total = model.grams, model.n_shards, model.spare, model.total
@@ -58,19 +66,19 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> D
     group = ["shard", "copy"] if copies > 1 else ["shard"]
     if copies > 1:
         grams = grams.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    copy = F.expr(f"int(chunk DIV {rounds} % {copies})")
+    copy = F.expr(f"int(chunk % {copies})")
 
-    def weighed(turn: int) -> DataFrame:
-        by_chunk = texts.where(F.col("chunk") % rounds == turn).groupBy("chunk")
+    def weighed(part: Column) -> DataFrame:
+        by_chunk = texts.where(part).groupBy("chunk")
         wanted = by_chunk.applyInArrow(
             lambda chunk: _distinct_grams(chunk, n_shards),
-            "shard int, length int, keys array<bigint>, chunk bigint",
+            "shard int, length int, keys binary, chunk bigint",
         )
         found = (
             wanted.withColumn("copy", copy)
             .groupBy(group)
             .cogroup(grams.groupBy(group))
-            .applyInArrow(_shares_of_grams, f"shard int, length int, chunk bigint, {SHARES}")
+            .applyInArrow(_shares_of_grams, _FOUND)
         )
         return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
             lambda chunk, shares: _weights_of_texts(chunk, shares, n_shards, spare, total), sums
@@ -78,7 +86,7 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> D
 
     n_words = F.col("n_words")
     perplexity = F.exp(-model.log_unseen - F.col("weight") / UNITS_PER_NAT / (n_words + 1))
-    return union_all(staged(weighed(turn)) for turn in range(rounds)).select(
+    return union_all(staged(weighed(part)) for part in parts).select(
         KEY, "doc_id", "lang", n_words, F.when(n_words > 0, perplexity).alias("perplexity")
     )
 
@@ -120,6 +128,26 @@ def classify(
     )
 
 
+def _even_parts(sizes: DataFrame, n_parts: int) -> list[Column]:
+    """Conditions that deal out all rows in parts of similar total ``size``.
+
+    The parts are ranges of ids, so that reading one can skip the row groups that hold none of it.
+    Rows without an id, or with one that would fill a part alone, are dealt out by their hash.
+    """
+    if n_parts == 1:
+        return [F.lit(True)]
+    number, count = F.col("doc_id"), (F.col("size") / _BYTES_PER_COUNT + F.rand(0)).cast("int")
+    ids = sizes.select(F.explode(F.array_repeat(number, count)).alias("doc_id"))
+    quantiles = F.percentile_approx(number, [turn / n_parts for turn in range(n_parts + 1)])
+    cuts = ids.agg(quantiles).first()[0] or [0] * (n_parts + 1)
+    by_hash = number.isNull() | number.isin([low for low, high in pairwise(cuts) if low == high])
+    starts = [F.lit(True), *(number >= cut for cut in cuts[1:-1]), F.lit(False)]
+    return [
+        (by_hash | (start & ~end)) & (~by_hash | (F.pmod(F.hash(KEY), n_parts) == turn))
+        for turn, (start, end) in enumerate(pairwise(starts))
+    ]
+
+
 def _distinct_grams(chunk: pa.Table, n_shards: int) -> pa.Table:
     """For each shard and length, the ascending ``keys`` that a chunk's texts have there."""
     parts = []
@@ -130,7 +158,8 @@ def _distinct_grams(chunk: pa.Table, n_shards: int) -> pa.Table:
             keys, order = sorted_hashes(keys)
             homes = homes[order]
         firsts = run_bounds(keys)[:-1]
-        parts.append(gram_rows(length, homes[firsts], n_shards, {"keys": keys[firsts]}))
+        wanted = {"keys": keys[firsts]}
+        parts.append(gram_rows(length, homes[firsts], n_shards, wanted, binary_vectors))
     rows = pa.concat_tables(parts)
     return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
 
@@ -140,32 +169,27 @@ def _share_names(length: int) -> list[str]:
     return ["own"] if length == LENGTHS[-1] else list(_UNKNOWN)
 
 
-def _joined(lists: pa.ChunkedArray, rows: np.ndarray) -> np.ndarray:
-    """The lists of these rows end to end."""
-    return np.concatenate([lists[row].values.to_numpy() for row in rows.tolist()])
-
-
 def _shares_of_grams(wanted: pa.Table, shard: pa.Table) -> pa.Table:
     """The model's shares in place of the wanted ``keys``."""
     askers, lengths = wanted.select(["shard", "length", "chunk"]), wanted["length"].to_numpy()
     for name in _UNKNOWN:
-        askers = askers.append_column(name, pa.nulls(len(askers), pa.list_(pa.float64())))
-    parts, sizes = [askers[:0]], pc.list_value_length(wanted["keys"]).to_numpy()
+        askers = askers.append_column(name, pa.nulls(len(askers), pa.binary()))
+    parts, sizes = [askers[:0]], pc.binary_length(wanted["keys"]).to_numpy() // _KEY_BYTES
     for length in np.unique(lengths):
         asking = np.flatnonzero(lengths == length)
-        keys, order = sorted_hashes(_joined(wanted["keys"], asking))
+        keys, _, codes = distinct(joined_vectors(wanted["keys"], asking, np.int64))
         shares = {name: np.full(len(keys), _UNKNOWN[name]) for name in _share_names(length)}
         for row in np.flatnonzero(shard["length"].to_numpy() == length).tolist():
             known = shard["keys"][row].values.to_numpy()
             places = np.searchsorted(known[:-1], keys)
             hits = np.flatnonzero(known[places] == keys)
-            targets, places = order[hits], places[hits]
+            kinds = shard["kinds"][row]
+            places = kinds.values.to_numpy()[places[hits]] if kinds.is_valid else 0
             for name, values in shares.items():
-                stored = shard[name][row].values.to_numpy()
-                values[targets] = stored[places] if len(stored) > 1 else stored
-        rows, bounds = askers.take(asking), bounds_of(sizes[asking]).astype(np.int32)
-        lists = {name: pa.ListArray.from_arrays(bounds, values) for name, values in shares.items()}
-        parts.append(pa.table(dict(zip(rows.column_names, rows.columns)) | lists, rows.schema))
+                values[hits] = shard[name][row].values.to_numpy()[places]
+        rows, bounds = askers.take(asking), bounds_of(sizes[asking])
+        found = {name: binary_vectors(values[codes], bounds) for name, values in shares.items()}
+        parts.append(pa.table(dict(zip(rows.column_names, rows.columns)) | found, rows.schema))
     return pa.concat_tables(parts)
 
 
@@ -178,11 +202,14 @@ def _weights_of_texts(
     for length, (keys, homes) in zip(LENGTHS, grams):
         answers = by_shard[found["length"].to_numpy()[by_shard] == length]
         _, places, codes = distinct(keys)
-        as_asked = np.argsort(shard_of(homes[places], n_shards), kind="stable")
-        slots = np.empty_like(as_asked)
-        slots[as_asked] = np.arange(len(slots))
-        slots = slots[codes]
-        shares.append({name: _joined(found[name], answers)[slots] for name in _share_names(length)})
+        # Keys that decide their own shards were asked for in ascending order.
+        if homes is not keys:
+            as_asked = np.argsort(shard_of(homes[places], n_shards), kind="stable")
+            slots = np.empty_like(as_asked)
+            slots[as_asked] = np.arange(len(slots))
+            codes = slots[codes]
+        names = _share_names(length)
+        shares.append({name: joined_vectors(found[name], answers, float)[codes] for name in names})
     of_words = weights(shares, spare, total)
     of_words[bounds[:-1]] = of_words[bounds[:-1] + 1] = 0
     n_words, sums = np.diff(bounds) - 3, np.add.reduceat(of_words, bounds[:-1])

@@ -1,16 +1,23 @@
 """Grouping billions of rows of a few numbers each, by ranges of a hashed ``key``.
 
 Spark's cost per row far exceeds that of such a row's content. So the rows that a task has for one
-``shard`` are put into array columns, and Spark groups those.
+``shard`` are put into vectors, and Spark groups those. Vectors that are stored are arrays, which
+Parquet encodes well. Those that only go from one task to the next are binary, since Spark would
+convert an array number by number on its way from Arrow and back.
 """
 
+from collections.abc import Callable, Iterable
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 
-from martlet.llm.arrays import run_bounds
+from martlet.llm.arrays import binary_array, run_bounds
 from martlet.storage.files import DENSE_CODEC
 
+# Cuts numbers into the rows of a column, at given bounds.
+Vectors = Callable[[np.ndarray, np.ndarray], pa.Array]
+
 KEYS_PER_SHARD = 2**20
 
 # Version 2 of Parquet stores ascending ``keys`` as differences. Rows are large and are read a row
@@ -36,16 +43,33 @@ def shard_of(keys: np.ndarray, n_shards: int) -> np.ndarray:
     return shards.astype(np.min_scalar_type(n_shards))
 
 
-def shard_rows(keys: np.ndarray, n_shards: int, columns: dict[str, np.ndarray]) -> pa.RecordBatch:
+def array_vectors(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between consecutive ``bounds``, as an array column."""
+    return pa.ListArray.from_arrays(bounds.astype(np.int32), numbers)
+
+
+def binary_vectors(numbers: np.ndarray, bounds: np.ndarray) -> pa.Array:
+    """The numbers between consecutive ``bounds``, as a binary column."""
+    return binary_array(numbers, bounds * numbers.itemsize).cast(pa.binary())
+
+
+def joined_vectors(vectors: pa.ChunkedArray, rows: Iterable[int], dtype: type) -> np.ndarray:
+    """The numbers in some rows of ``binary_vectors``, end to end."""
+    return np.frombuffer(b"".join(vectors[row].as_buffer() for row in rows), dtype)
+
+
+def shard_rows(
+    keys: np.ndarray, n_shards: int, columns: dict[str, np.ndarray], vectors: Vectors
+) -> pa.RecordBatch:
     """A row for each ``shard`` of the keys, with its part of the ``columns`` in their order."""
     shards = shard_of(keys, n_shards)
     order = np.argsort(shards, kind="stable")
-    bounds = run_bounds(shards[order]).astype(np.int32)
-    parts = {name: pa.ListArray.from_arrays(bounds, columns[name][order]) for name in columns}
+    bounds = run_bounds(shards[order])
+    parts = {name: vectors(columns[name][order], bounds) for name in columns}
     return pa.record_batch({"shard": shards[order[bounds[:-1]]].astype(np.int32), **parts})
 
 
-def flattened(group: pa.Table) -> pa.Table:
-    """The plain rows of one shard's group."""
+def flattened(group: pa.Table) -> dict[str, np.ndarray]:
+    """For each column of one shard's group, its arrays end to end."""
     names = (name for name in group.column_names if name != "shard")
-    return pa.table({name: pc.list_flatten(group[name]) for name in names})
+    return {name: pc.list_flatten(group[name]).to_numpy() for name in names}

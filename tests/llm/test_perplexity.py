@@ -5,6 +5,7 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from martlet.llm import kneser_ney as training
@@ -19,11 +20,12 @@ from tests.llm.corpora import (
     frame,
     numbered,
     odd_rows,
+    prose,
     stored_rows,
     with_clashing_columns,
     write_corpus,
 )
-from tests.support import records, traffic
+from tests.support import assert_same_rows, records, traffic
 
 
 @pytest.mark.parametrize("n_trusted", [3, 200])
@@ -62,6 +64,34 @@ def test_scores_do_not_depend_on_shards_chunks_or_rounds(spark, sample_folder, m
     assert scores(3) == wanted
 
 
+def test_a_round_does_not_read_the_row_groups_of_other_rounds(spark, tmp_path):
+    docs = frame(spark, numbered([prose(seed, 30) for seed in range(2_000)]))
+    model = train(docs.where("doc_id < 20"))
+    pq.write_table(docs.toArrow(), tmp_path / "docs.parquet", row_group_size=20)
+
+    def read_rows(rounds: int) -> int:
+        with traffic(spark) as moved:
+            assert len(records(score(spark.read.parquet(str(tmp_path)), model, rounds))) == 2_000
+        return moved["read_rows"]
+
+    assert 2_000 < read_rows(6) < read_rows(2) + 2_000
+
+
+def test_rounds_score_each_row_once_whatever_its_id(spark):
+    ids = [None] * 30 + [7] * 60 + [-(2**63), 2**63 - 1, *range(40)]
+    rows = numbered([prose(seed, 200) for seed in range(len(ids))])
+    docs = frame(spark, [row | {"doc_id": number} for row, number in zip(rows, ids)])
+    model = train(docs.where("doc_id < 5"))
+    for scored in (docs, docs.where("doc_id IS NULL")):
+        assert_same_rows(records(score(scored, model, 5)), records(score(scored, model, 1)))
+
+
+def test_equal_shares_are_stored_once(spark):
+    texts = [f"a{number} b{number} c{number}" for number in range(500)]
+    rows = records(train(frame(spark, numbered(texts * 2))).grams)
+    assert 0 < sum(len(row["own"]) for row in rows) < sum(len(row["keys"]) for row in rows) / 100
+
+
 def test_the_stored_model_is_smaller_than_its_keys_and_is_not_shuffled(spark, sample_folder):
     def files() -> set[Path]:
         return set(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))

@@ -128,7 +128,7 @@ def session_settings(spark: SparkSession, values: dict[str, str]) -> Iterator[No
 
 @contextmanager
 def traffic(spark: SparkSession) -> Iterator[Counter]:
-    """What the jobs of a block shuffle and write. It is filled in when the block ends."""
+    """What the jobs of a block read, shuffle and write. It is filled in when the block ends."""
     context, moved = spark.sparkContext._jsc.sc(), Counter()
     first = context.dagScheduler().nextStageId()
     yield moved
@@ -136,6 +136,7 @@ def traffic(spark: SparkSession) -> Iterator[Counter]:
     for number in range(first, context.dagScheduler().nextStageId()):
         if spark.sparkContext.statusTracker().getStageInfo(number):
             stage = context.statusStore().lastStageAttempt(number)
+            moved["read_rows"] += stage.inputRecords()
             moved["shuffled_rows"] += stage.shuffleWriteRecords()
             moved["shuffled_bytes"] += stage.shuffleWriteBytes()
             moved["written_rows"] += stage.outputRecords()
