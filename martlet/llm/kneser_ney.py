@@ -18,7 +18,7 @@ from functools import partial, reduce
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
@@ -29,6 +29,7 @@ from martlet.llm.arrays import (
     distinct,
     distinct_rows,
     hash_words,
+    owners,
     ranges,
     run_bounds,
 )
@@ -56,9 +57,11 @@ ROUND_BYTES = 48 * 2**20
 UNITS_PER_NAT = 2**20
 
 LENGTHS = (1, 2, 3)
-SHARES = "own array<double>, taken array<double>, total array<double>"
 
-_MAX_ROUNDS = 4
+# The parts of the shards that the rounds count. The first find the disk still free of counts.
+_ROUND_PARTS = (4, 3, 2)
+# Starting a task costs about as much as its work on one shard or chunk in a round.
+_GROUPS_PER_TASK = 6
 # No word holds a space, so none is taken for a mark.
 _START, _END = (np.uint64(xxh3_64_intdigest(mark)).view(np.int64) for mark in (b"<s> ", b"</s> "))
 # For counts of 1, 2 and more, where there is too little text to estimate them.
@@ -79,8 +82,8 @@ class LanguageModel:
     """The stored ``grams``, bucketed by ``shard``, and the numbers that all words have in common.
 
     A row has ascending ``keys`` of one ``length`` in one of the ``n_shards``. Their ``kinds`` are
-    places in the row's ``SHARES``; a row of n-grams that occur once needs none. Every word, seen or
-    not, gets a ``spare`` part of the ``total`` count of all words.
+    places in the row's shares, ``own``, ``taken`` and ``total``; a row of n-grams that occur once
+    needs none. Every word, seen or not, gets a ``spare`` part of the ``total`` count of all words.
     """
 
     grams: DataFrame
@@ -102,10 +105,13 @@ def train(docs: DataFrame) -> LanguageModel:
     """
     texts = keyed(docs).select("text")
     n_bytes = texts.agg(F.zeroifnull(F.sum(text_size()))).first()[0]
-    n_shards, rounds = shards_for(2 * n_bytes // WORD_BYTES), rounds_for(n_bytes, _MAX_ROUNDS)
+    n_shards = shards_for(2 * n_bytes // WORD_BYTES)
+    rounds = rounds_for(n_bytes, len(_ROUND_PARTS))
+    of_parts = owners(np.array(_ROUND_PARTS[:rounds]))
+    turns = of_parts[np.arange(n_shards) * len(of_parts) // n_shards]
 
     def counted(turn: int) -> DataFrame:
-        dealt = partial(_neighbours, n_shards=n_shards, rounds=rounds, turn=turn)
+        dealt = partial(_neighbours, is_due=turns == turn)
         shards = texts.mapInArrow(dealt, _NEIGHBOURS).groupBy("shard")
         counts = shards.applyInArrow(lambda shard: _counts(shard, n_shards), _COUNTS)
         return staged(counts, **SHARD_FILES)
@@ -120,12 +126,12 @@ def train(docs: DataFrame) -> LanguageModel:
     discounts = {length: _discounts(frequencies[length]) for length in LENGTHS}
 
     def discounted() -> Iterator[DataFrame]:
-        shares = partial(_shares, discounts=discounts)
         for counts, stored in zip(whole, [words, *parts]):
-            yield counts.mapInArrow(shares, f"{_GRAMS}, {SHARES}")
+            yield counts.select("shard", "length", "keys", "kinds", *_shares(discounts))
             discard(stored)
 
-    grams = materialize_buckets(discounted(), "shard", n_shards, **SHARD_FILES)
+    n_buckets = tasks_for(docs.sparkSession, n_shards)
+    grams = materialize_buckets(discounted(), "shard", n_buckets, **SHARD_FILES)
     n_types, once, twice = sum(frequencies[1].values()), *(frequencies[1].get(n, 0) for n in (1, 2))
     # The unseen word and the end mark can be predicted even without any training text.
     uniform = 1 / (max(n_types, 1) + 1)
@@ -143,6 +149,12 @@ def rounds_for(n_bytes: int, most: int) -> int:
     return min(n_bytes // ROUND_BYTES + 1, most)
 
 
+def tasks_for(spark: SparkSession, n_groups: int) -> int:
+    """The number of tasks for so many shards or chunks. Beyond one per core, each takes several."""
+    busy_cores = min(n_groups, spark.sparkContext.defaultParallelism)
+    return max(busy_cores, math.ceil(n_groups / _GROUPS_PER_TASK))
+
+
 def ngrams(texts: pa.Array) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
     """For each length, the n-gram that ends at each word or mark; and the bounds of the texts.
 
@@ -201,16 +213,13 @@ def _key(*words: np.ndarray) -> np.ndarray:
     return reduce(lambda keys, word: (keys << 1 | keys >> 63) ^ word, unsigned).view(np.int64)
 
 
-def _neighbours(
-    batches: Iterable[pa.RecordBatch], n_shards: int, rounds: int, turn: int
-) -> Iterator[pa.RecordBatch]:
-    """How often each pair ``v w`` of this turn's shards stands between ``u`` and ``x``."""
+def _neighbours(batches: Iterable[pa.RecordBatch], is_due: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """How often each pair ``v w`` of a shard that ``is_due`` stands between ``u`` and ``x``."""
+    n_shards = len(is_due)
     for rows in chunks(batches, "text", CHUNK_BYTES):
         words, _ = _marked_words(rows["text"])
-        is_due = (np.arange(n_shards) % rounds == turn)[
-            shard_of(_key(words[:-1], words[1:]), n_shards)
-        ]
-        places = np.flatnonzero(is_due & (words[:-1] != _END))
+        shards = shard_of(_key(words[:-1], words[1:]), n_shards)
+        places = np.flatnonzero(is_due[shards] & (words[:-1] != _END))
         columns = [words.take(places + step, mode="wrap") for step in (-1, 0, 1, 2)]
         found = distinct(_key(*columns))
         u, v, w, x = (column[found.places] for column in columns)
@@ -321,24 +330,29 @@ def _discounts(n: dict[int, int]) -> tuple[float, ...]:
     return found if min(found) > 0 else _DEFAULT_DISCOUNTS
 
 
-def _taken(levels: list, discounts: tuple[float, ...]) -> np.ndarray | float:
+def _taken(levels: Iterable, discounts: Iterable) -> Column | float:
     """What the discounts take from so many n-grams that count one, two and more."""
     return sum(grams * discount for grams, discount in zip(levels, discounts))
 
 
-def _shares(
-    batches: Iterable[pa.RecordBatch], discounts: dict[int, tuple[float, ...]]
-) -> Iterator[pa.RecordBatch]:
-    """Each row with its ``SHARES`` in place of the tallies. Trigrams have only their ``own``."""
-    for row in (batch.slice(number, 1) for batch in batches for number in range(len(batch))):
-        tallies = (pc.list_flatten(row[name]).to_numpy() for name in _TALLIES)
-        n, *levels, total = tallies if row["n"][0].is_valid else np.vstack(_TALLIES_OF_ONCE)
-        length = row["length"][0].as_py()
-        own = n - np.array([0, *discounts[length]])[np.minimum(n, 3)]
-        taken = _taken(levels, discounts.get(length + 1, ()))
+def _shares(discounts: dict[int, tuple[float, ...]]) -> list[Column]:
+    """The shares that follow from a row's tallies. Trigrams have only their ``own``."""
+    n, n1, n2, n3, total = (
+        F.when(F.isnull("n"), F.array(F.lit(once))).otherwise(F.coalesce(name, F.array()))
+        for name, once in zip(_TALLIES, _TALLIES_OF_ONCE)
+    )
+    # By length and count. Nothing is taken from a count of zero, or beyond the longest n-grams.
+    rates = F.lit([*([0.0, *discounts[length]] for length in LENGTHS), [0.0] * 4])
+    own_rates, next_rates = rates[F.col("length") - 1], rates[F.col("length")]
+    followers = F.arrays_zip(n1.alias("n1"), n2.alias("n2"), n3.alias("n3"), total.alias("total"))
+
+    def taken(kind: Column) -> Column:
+        levels, of_levels = zip(*((kind[f"n{count}"], next_rates[count]) for count in (1, 2, 3)))
         # Nothing follows the end mark, so it leaves all to the lower order.
-        taken, total = (np.where(total > 0, values, 1.0) for values in (taken, total))
-        shares = {"own": own, "taken": taken, "total": total}
-        lists = {name: pa.ListArray.from_arrays([0, len(x)], x) for name, x in shares.items()}
-        grams = {name: row[name] for name in ("shard", "length", "keys", "kinds")}
-        yield pa.record_batch(grams | lists)
+        return F.when(kind["total"] > 0, _taken(levels, of_levels)).otherwise(1.0)
+
+    return [
+        F.transform(n, lambda count: count - own_rates[F.least(count, F.lit(3))]).alias("own"),
+        F.transform(followers, taken).alias("taken"),
+        F.transform(total, lambda count: F.greatest(count, F.lit(1.0))).alias("total"),
+    ]

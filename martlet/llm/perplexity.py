@@ -2,7 +2,7 @@
 
 Scoring is a join of the corpus's n-grams with the model, which stays in its buckets. Each chunk of
 documents lists an n-gram once, so a frequent one crowds no shard. The shares found are grouped with
-their chunk again, and no single occurrence of an n-gram is ever shuffled.
+their chunk again, once for each kind, and no single occurrence of an n-gram is ever shuffled.
 """
 
 from itertools import pairwise
@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from martlet.llm.arrays import bounds_of, distinct, run_bounds, sorted_hashes
+from martlet.llm.arrays import bounds_of, find_hashes, owners, ranges, representatives, run_bounds
 from martlet.llm.corpus import KEY, join_stored, keyed, read_table, staged
 from martlet.llm.kneser_ney import (
     CHUNK_BYTES,
@@ -25,6 +25,7 @@ from martlet.llm.kneser_ney import (
     gram_rows,
     ngrams,
     rounds_for,
+    tasks_for,
     text_size,
     train,
     weights,
@@ -35,12 +36,13 @@ from martlet.operators.joins import lookup, narrowed_to
 from martlet.storage.scratch import discard
 
 _MAX_ROUNDS = 11
-_KEY_BYTES = 8
+_KEY_BYTES = _SHARE_BYTES = 8
 # In cutting the ids into ranges, an id counts once for so many bytes of its text.
 _BYTES_PER_COUNT = 1_024
 # An n-gram that the model lacks has nothing of its own, and leaves all to the lower order.
 _UNKNOWN = {"own": 0.0, "taken": 1.0, "total": 1.0}
-_FOUND = "shard int, length int, chunk bigint, " + ", ".join(f"{name} binary" for name in _UNKNOWN)
+_ANSWER = ("kinds", *_UNKNOWN)
+_FOUND = "shard int, length int, chunk int, " + ", ".join(f"{name} binary" for name in _ANSWER)
 
 
 def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> DataFrame:
@@ -57,7 +59,8 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> D
     rounds = rounds_for(n_bytes, _MAX_ROUNDS) if rounds is None else rounds
     parts, n_chunks = _even_parts(sizes, rounds), n_bytes // rounds // CHUNK_BYTES + 1
     discard(sizes)
-    texts = texts.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)))
+    texts = texts.withColumn("chunk", F.pmod(F.xxhash64(KEY), F.lit(n_chunks)).cast("int"))
+    n_tasks = tasks_for(docs.sparkSession, n_chunks)
 
     grams, n_shards, spare, total = model.grams, model.n_shards, model.spare, model.total
     # A chunk has about two different n-grams for each of its words. Where these would crowd the
@@ -66,19 +69,20 @@ def score(docs: DataFrame, model: LanguageModel, rounds: int | None = None) -> D
     group = ["shard", "copy"] if copies > 1 else ["shard"]
     if copies > 1:
         grams = grams.withColumn("copy", F.explode(F.sequence(F.lit(0), F.lit(copies - 1))))
-    copy = F.expr(f"int(chunk % {copies})")
+    copy = F.col("chunk") % copies
 
     def weighed(part: Column) -> DataFrame:
-        by_chunk = texts.where(part).groupBy("chunk")
+        by_chunk = texts.where(part).repartitionById(n_tasks, "chunk").groupBy("chunk")
         wanted = by_chunk.applyInArrow(
             lambda chunk: _distinct_grams(chunk, n_shards),
-            "shard int, length int, keys binary, chunk bigint",
+            "shard int, length int, keys binary, chunk int",
         )
         found = (
             wanted.withColumn("copy", copy)
             .groupBy(group)
             .cogroup(grams.groupBy(group))
             .applyInArrow(_shares_of_grams, _FOUND)
+            .repartitionById(n_tasks, "chunk")
         )
         return by_chunk.cogroup(found.groupBy("chunk")).applyInArrow(
             lambda chunk, shares: _weights_of_texts(chunk, shares, n_shards, spare, total), sums
@@ -149,17 +153,12 @@ def _even_parts(sizes: DataFrame, n_parts: int) -> list[Column]:
 
 
 def _distinct_grams(chunk: pa.Table, n_shards: int) -> pa.Table:
-    """For each shard and length, the ascending ``keys`` that a chunk's texts have there."""
+    """For each shard and length, the different ``keys`` that a chunk's texts have there."""
     parts = []
     for length, (keys, homes) in zip(LENGTHS, ngrams(chunk["text"])[0]):
-        if homes is keys:
-            keys = homes = np.sort(keys)
-        else:
-            keys, order = sorted_hashes(keys)
-            homes = homes[order]
-        firsts = run_bounds(keys)[:-1]
-        wanted = {"keys": keys[firsts]}
-        parts.append(gram_rows(length, homes[firsts], n_shards, wanted, binary_vectors))
+        places, _ = representatives(keys)
+        wanted = {"keys": keys[places]}
+        parts.append(gram_rows(length, homes[places], n_shards, wanted, binary_vectors))
     rows = pa.concat_tables(parts)
     return rows.append_column("chunk", pa.repeat(chunk["chunk"][0], len(rows)))
 
@@ -170,29 +169,50 @@ def _share_names(length: int) -> list[str]:
 
 
 def _shares_of_grams(wanted: pa.Table, shard: pa.Table) -> pa.Table:
-    """The model's shares in place of the wanted ``keys``."""
+    """In place of a row's wanted ``keys`` their ``kinds``, and the shares of each of these once."""
     askers, lengths = wanted.select(["shard", "length", "chunk"]), wanted["length"].to_numpy()
-    for name in _UNKNOWN:
+    for name in _ANSWER:
         askers = askers.append_column(name, pa.nulls(len(askers), pa.binary()))
     parts, sizes = [askers[:0]], pc.binary_length(wanted["keys"]).to_numpy() // _KEY_BYTES
     for length in np.unique(lengths):
         asking = np.flatnonzero(lengths == length)
-        keys, _, codes = distinct(joined_vectors(wanted["keys"], asking, np.int64))
-        shares = {name: np.full(len(keys), _UNKNOWN[name]) for name in _share_names(length)}
-        for row in np.flatnonzero(shard["length"].to_numpy() == length).tolist():
-            known = shard["keys"][row].values.to_numpy()
-            places = np.searchsorted(known[:-1], keys)
-            hits = np.flatnonzero(known[places] == keys)
-            kinds = shard["kinds"][row]
-            places = kinds.values.to_numpy()[places[hits]] if kinds.is_valid else 0
-            for name, values in shares.items():
-                values[hits] = shard[name][row].values.to_numpy()[places]
-        rows, bounds = askers.take(asking), bounds_of(sizes[asking])
-        found = {name: binary_vectors(values[codes], bounds) for name, values in shares.items()}
+        kinds, shares = _kinds_of(joined_vectors(wanted["keys"], asking, np.int64), length, shard)
+        asker, bounds = owners(sizes[asking]), bounds_of(sizes[asking])
+        listed, chosen = representatives(asker * len(shares["own"]) + kinds)
+        starts = np.searchsorted(listed, bounds)
+        codes = np.empty(len(kinds), np.min_scalar_type(np.diff(starts).max()))
+        codes[listed] = ranges(0, np.diff(starts))
+        found = {name: binary_vectors(shares[name][kinds[listed]], starts) for name in shares}
+        found["kinds"] = binary_vectors(codes.take(chosen), bounds)
+        rows = askers.take(asking)
         parts.append(pa.table(dict(zip(rows.column_names, rows.columns)) | found, rows.schema))
     return pa.concat_tables(parts)
 
 
+def _kinds_of(
+    keys: np.ndarray, length: int, shard: pa.Table
+) -> tuple[np.ndarray, dict[str, np.ndarray]]:
+    """Each key's place in the shares of a shard's kinds, and those shares, the unknown's first."""
+    kinds = np.zeros(len(keys), np.int64)
+    shares = {name: np.array([_UNKNOWN[name]]) for name in _share_names(length)}
+    for row in np.flatnonzero(shard["length"].to_numpy() == length).tolist():
+        hits, places = find_hashes(shard["keys"][row].values.to_numpy(), keys)
+        stored = shard["kinds"][row]
+        in_row = stored.values.to_numpy()[places] if stored.is_valid else 0
+        kinds[hits] = len(shares["own"]) + in_row
+        for name, values in shares.items():
+            shares[name] = np.concatenate([values, shard[name][row].values.to_numpy()])
+    return kinds, shares
+
+
+def _share_places(found: pa.Table, answers: np.ndarray, sizes: np.ndarray) -> np.ndarray:
+    """For rows that answer so many keys each, every key's place in their shares end to end."""
+    vectors = (found["kinds"][row].as_buffer() for row in answers)
+    kinds = [np.frombuffer(data, f"u{len(data) // size}") for data, size in zip(vectors, sizes)]
+    n_kinds = pc.binary_length(found["own"]).to_numpy()[answers] // _SHARE_BYTES
+    return np.repeat(bounds_of(n_kinds)[:-1], sizes) + np.concatenate(kinds)
+
+
 def _weights_of_texts(
     chunk: pa.Table, found: pa.Table, n_shards: int, spare: float, total: int
 ) -> pa.Table:
@@ -201,13 +221,12 @@ def _weights_of_texts(
     by_shard = np.argsort(found["shard"].to_numpy())
     for length, (keys, homes) in zip(LENGTHS, grams):
         answers = by_shard[found["length"].to_numpy()[by_shard] == length]
-        _, places, codes = distinct(keys)
-        # Keys that decide their own shards were asked for in ascending order.
-        if homes is not keys:
-            as_asked = np.argsort(shard_of(homes[places], n_shards), kind="stable")
-            slots = np.empty_like(as_asked)
-            slots[as_asked] = np.arange(len(slots))
-            codes = slots[codes]
+        places, chosen = representatives(keys)
+        shards = shard_of(homes[places], n_shards)
+        as_asked, codes = np.argsort(shards, kind="stable"), np.empty_like(chosen)
+        sizes = np.diff(run_bounds(shards[as_asked]))
+        codes[places[as_asked]] = _share_places(found, answers, sizes)
+        codes = codes.take(chosen)
         names = _share_names(length)
         shares.append({name: joined_vectors(found[name], answers, float)[codes] for name in names})
     of_words = weights(shares, spare, total)

@@ -8,9 +8,9 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from martlet.llm import arrays, shards
 from martlet.llm import kneser_ney as training
 from martlet.llm import perplexity as scoring
-from martlet.llm import shards
 from martlet.llm.arrays import WHITE_SPACE, distinct, hash_words
 from martlet.llm.kneser_ney import train
 from martlet.llm.perplexity import classify, query_perplexity_filter, score
@@ -92,6 +92,22 @@ def test_equal_shares_are_stored_once(spark):
     assert 0 < sum(len(row["own"]) for row in rows) < sum(len(row["keys"]) for row in rows) / 100
 
 
+def test_equal_shares_return_to_a_chunk_once(spark):
+    # Made-up words, each used once.
+    texts = [f"a{number} b{number} c{number}" for number in range(500)]
+    model = train(frame(spark, numbered(texts)))
+    chunk = pa.table({"text": texts, "chunk": [0] * len(texts)})
+    wanted = scoring._distinct_grams(chunk, model.n_shards)
+    assert scoring._shares_of_grams(wanted, model.grams.toArrow()).nbytes < wanted.nbytes / 4
+
+
+def test_a_task_serves_several_shards_of_a_large_model(spark, monkeypatch):
+    monkeypatch.setattr(shards, "KEYS_PER_SHARD", 100)
+    texts = [prose(seed, 400) for seed in range(spark.sparkContext.defaultParallelism)]
+    model = train(frame(spark, numbered(texts)))
+    assert model.grams.groupBy("shard").count().rdd.getNumPartitions() < model.n_shards / 4
+
+
 def test_the_stored_model_is_smaller_than_its_keys_and_is_not_shuffled(spark, sample_folder):
     def files() -> set[Path]:
         return set(Path(spark.conf.get(CHECKPOINT_SETTING)).rglob("*.parquet"))
@@ -135,6 +151,19 @@ def test_hashes_that_differ_only_in_their_lowest_bits_stay_distinct():
     assert values[codes].tolist() == hashes.tolist()
 
 
+@pytest.mark.parametrize("spacing", [1, 2**20, 2**53])
+def test_hashes_are_matched_exactly_however_they_crowd(spacing):
+    drawn = np.random.default_rng(1).integers(-900, 900, 2_000) * spacing
+    hashes = np.concatenate([drawn, [-(2**63), 2**63 - 1]])
+    places, chosen = arrays.representatives(hashes)
+    assert sorted(hashes[places]) == sorted(set(hashes)) and set(chosen) == set(places)
+    assert hashes[chosen].tolist() == hashes.tolist()
+    for known in map(np.unique, (hashes[:1], hashes[:500], hashes[-500:], hashes[-2:])):
+        hits, found = arrays.find_hashes(known, hashes)
+        assert hits.tolist() == np.flatnonzero(np.isin(hashes, known)).tolist()
+        assert known[found].tolist() == hashes[hits].tolist()
+
+
 def test_the_rarest_and_the_longest_trusted_words_beat_unseen_ones(spark):
     # Made-up words, each used once.
     words = [f"w{number:06}" for number in range(520_000)] + ["x" * 100]
